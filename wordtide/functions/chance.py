@@ -1,0 +1,12 @@
+"""Randomness that survives retries and repartitioning."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def uniform_hash(seed: int, *keys: Column | str) -> Column:
+    """A number strictly between 0 and 1 that depends only on the seed and the keys."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12)
+    return (bits + 0.5) / float(2**52)
