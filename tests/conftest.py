@@ -1,10 +1,15 @@
-"""The session and the folders of periodicals tables that the tests share."""
+"""The session and the corpora that the tests share."""
 
 import os
+import shutil
 
 import pytest
 
-from wordtide import create_session
+from tests import small_library
+from tests.support import settings
+from wordtide import Corpus, build_corpus, create_session
+from wordtide.operators.catalog import first_records
+from wordtide.operators.lookup import BROADCAST_LIMIT
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +33,47 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def raw_corpus(spark):
+    return Corpus.from_texts(
+        first_records(small_library.records(spark)), small_library.texts(spark)
+    )
+
+
+@pytest.fixture(scope="session")
+def built_folder(spark, tmp_path_factory):
+    """The small library as a stored corpus, which no test may change."""
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    records, texts = small_library.records(spark), small_library.texts(spark)
+    return build_corpus(folder, records, small_library.FIELDS, texts=texts).root
+
+
+@pytest.fixture(scope="session")
+def stored_corpus(spark, built_folder):
+    return Corpus.open(spark, built_folder)
+
+
+@pytest.fixture(params=["raw_corpus", "stored_corpus"])
+def corpus(request):
+    """The small library, once as raw texts and once built and stored."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def corpus_folder(built_folder, tmp_path):
+    """A copy of the stored corpus for one test to change."""
+    return str(shutil.copytree(built_folder, tmp_path / "corpus"))
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    """Behave as with tables that are all too large to broadcast or to coalesce."""
+    values = {
+        BROADCAST_LIMIT: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, values):
+        yield

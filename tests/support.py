@@ -1,14 +1,22 @@
 """Comparing results, and building small inputs."""
 
+import gzip
 import inspect
 import math
 import os
+from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wordtide.filesystem import Location
 from wordtide.queries.periodicals import SCHEMAS
 
 
@@ -36,8 +44,12 @@ def rows_of(result):
 
 
 def assert_rows(result, expected):
-    """The DataFrame holds exactly these rows, in any order, floats within a tolerance."""
-    actual, expected = rows_of(result), _sorted(map(tuple, expected))
+    assert_same(result.collect(), expected)
+
+
+def assert_same(actual, expected):
+    """Both hold the same rows, in any order, floats within a tolerance."""
+    actual, expected = _sorted(map(tuple, actual)), _sorted(map(tuple, expected))
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -45,10 +57,12 @@ def assert_rows(result, expected):
 
 def duck(data_dir):
     """A DuckDB connection with the periodicals tables as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"autoinstall_known_extensions": False})
     for name in SCHEMAS:
         path = f"{data_dir}/{name}.parquet"
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        connection.read_parquet(
+            f"{path}/*.parquet" if os.path.isdir(path) else path
+        ).create_view(name)
     return connection
 
 
@@ -68,6 +82,53 @@ def queries_in(module):
     }
 
 
+def write_files(folder, files):
+    """Write `{relative path: text or bytes}` below `folder`, and return the folder as a string."""
+    for name, content in files.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def folder_text(folder):
+    """The visible files of a folder that Spark wrote, joined in name order."""
+    files = sorted(path for path in Path(folder).iterdir() if path.name[0] not in "._")
+    content = b"".join(path.read_bytes() for path in files)
+    return (gzip.decompress(content) if files[0].suffix == ".gz" else content).decode()
+
+
+@contextmanager
+def settings(spark, values):
+    """Set session options that are otherwise at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(number):
+    """Kill the enclosed job just before its `number`th commit, after it wrote the tables."""
+    create_text, commits = Location.create_text, count(1)
+
+    def create_or_stop(location, text):
+        if next(commits) == number:
+            raise Stopped("Stopped on purpose")
+        create_text(location, text)
+
+    with mock.patch.object(Location, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="Stopped on purpose"):
+            yield
+
+
 def _sorted(rows):
     def exact_cells_first(row):
         exact = [repr(cell) for cell in row if not _is_inexact(cell)]

@@ -6,7 +6,8 @@ requests in a server's logs. Here the requests stay rows:
     flatten    validates each request and splits its series into search and comparison *sides*
     scopes     finds which documents each different set of metadata limits covers
     postings   finds where each different term occurs, in one scan per count table
-    answers    joins the two, and derives each request's measures
+    sides      joins the two into the base counts of each different side
+    answers    pairs up each request's sides and derives its measures
 
 Work that requests share, such as a popular term or a common denominator, is done once.
 """

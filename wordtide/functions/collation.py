@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from enum import Enum
 
 from pyspark.sql import Column
@@ -31,6 +32,18 @@ def stem(word: Column | str) -> Column:
     )
 
 
+def may_have_stem(word: Column | str, stems: Iterable[str]) -> Column:
+    """A cheap test that every word with one of these stems passes, to spare stemming the rest.
+
+    A stem is the start of its word, except for its last letter, or the last two of "ble".
+    """
+    bare = [key.replace("'s", "") for key in stems]
+    starts = [key[:1] + key[1 : -2 if key.endswith("ble") else -1] for key in bare]
+    length = min(map(len, starts), default=0)
+    start = F.substring(F.replace(F.lower(word), F.lit("'s")), 1, length)
+    return F.translate(start, ACCENTED, UNACCENTED).isin(sorted({s[:length] for s in starts}))
+
+
 class Collation(Enum):
     """How search terms are compared with the words of a corpus."""
 

@@ -20,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
-_NEXT_STRING_VALUE = rf'\G((?:"{_STRING_BODY}"\s*+:|[^"]++)*+)"({_STRING_BODY}")'
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]+)*+)({_NUMBER})(?!\s*:)'
+_NEXT_STRING_VALUE = rf'\G((?:"{_STRING_BODY}"\s*:|[^"]+)*+)"({_STRING_BODY}")'
 
 
 def parse_object(text: Column) -> Column:

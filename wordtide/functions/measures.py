@@ -64,6 +64,11 @@ class Measure:
     formula: Callable[..., Column] = lambda count: count
     set_size: Callable[[Column], Column] | None = None
 
+    @property
+    def needs_comparison(self) -> bool:
+        """Whether asking for it brings in the comparison set, and with it that set's groups."""
+        return self.column not in (WORD_COUNT, TEXT_COUNT)
+
 
 _WORDS = (WORD_COUNT, TOTAL_WORDS)
 _TEXTS = (TEXT_COUNT, TOTAL_TEXTS)

@@ -64,12 +64,13 @@ def _replace_longest_suffix(table: str, condition: str) -> Step:
     """Only the longest suffix is tried; if its stem fails the condition, the word stays."""
     suffixes = [rule.split(":")[0] for rule in table.split()]
     choices = "|".join("(?<=[st])ion" if suffix == "ion" else suffix for suffix in suffixes)
+    ending = f"(?:{choices})$"
 
     def step(word: Column) -> Column:
-        suffix = F.regexp_extract(word, f"(?:{choices})$", 0)
-        stem = F.regexp_replace(word, f"(?:{choices})$", "")
-        replacement = F.try_element_at(F.str_to_map(F.lit(table), F.lit(" ")), suffix)
-        return F.coalesce(F.when(stem.rlike(condition), F.concat(stem, replacement)), word)
+        stem = F.regexp_replace(word, ending, "")
+        replacement = F.str_to_map(F.lit(table), F.lit(" "))[F.regexp_extract(word, ending, 0)]
+        applies = word.rlike(ending) & stem.rlike(condition)
+        return F.when(applies, F.concat(stem, replacement)).otherwise(word)
 
     return step
 

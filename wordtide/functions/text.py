@@ -33,7 +33,9 @@ def decode_utf8(raw: Column) -> Column:
 
 def single_line(text: Column) -> Column:
     """The text with one space for each tab, carriage return and line feed."""
-    return F.regexp_replace(text, r"[\t\r\n]", " ")
+    for separator in "\t\r\n":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return text
 
 
 def percent_decode(text: Column) -> Column:

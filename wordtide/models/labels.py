@@ -1,4 +1,4 @@
-"""Predicting a missing catalog field from word counts, with multinomial naive Bayes.
+"""Predicting a missing catalog field from word counts, with naive Bayes.
 
 Training is one aggregation and prediction one join, so the vocabulary needs no cap and the model
 is an ordinary table.
@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.distribution import broadcast_if_small
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ngrams import add_up
 from wordtide.session import materialize
 from wordtide.store import Store
@@ -23,30 +23,35 @@ log = logging.getLogger(__name__)
 
 MAX_LABELS = 1000
 
+# A word is used if the G² of its spread over the labels is this many times what chance gives.
+# Without this selection, the noise of the many rare words drowns out the few telling ones.
+MIN_EVIDENCE = 3.0
+
+# The weight of the prior belief that a word is equally common under all labels.
+SHRINKAGE = 3.0
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A trained model. `words` has each `word` with its `log_odds`, one per label."""
+    """A trained model.
+
+    `words` has each telling `word` with its `log_odds`: per label, the logarithm of how much more
+    common it is there than overall.
+    """
 
     labels: Sequence[str]
     log_priors: Sequence[float]
     words: DataFrame
 
     @classmethod
-    def train(cls, weights: DataFrame, labelled: DataFrame, smoothing: float = 0.5) -> NaiveBayes:
+    def train(cls, weights: DataFrame, labelled: DataFrame) -> NaiveBayes:
         """Learn from `(filename, word, weight)` rows and `(filename, label)` rows."""
         sizes = labelled.groupBy("label").count().orderBy("label").limit(MAX_LABELS + 1).collect()
         if len(sizes) > MAX_LABELS:
             raise ValueError(f"a field with over {MAX_LABELS} values is no set of classes")
         labels = [label for label, _ in sizes]
-        sums = [F.sum(F.when(F.col("label") == label, F.col("weight")).otherwise(0)) for label in labels]
-        masses = F.array(*[total + smoothing for total in sums]).cast("array<double>")
-        per_word = weights.join(labelled, "filename").groupBy("word").agg(masses.alias("masses"))
-        totals = F.array(*[F.sum(F.col("masses")[place]) for place in range(len(labels))])
-        sized = per_word.withColumn("totals", per_word.agg(totals.cast("array<double>")).scalar())
-        log_odds = F.zip_with("masses", "totals", lambda mass, total: F.ln(mass / total))
-        words = sized.select("word", log_odds.alias("log_odds"))
-        return cls(labels, [math.log(size) for _, size in sizes], words)
+        examples = look_up(weights, labelled.select("filename", "label"), "filename")
+        return cls(labels, [math.log(size) for _, size in sizes], _telling_words(examples, labels))
 
     @classmethod
     def load(cls, store: Store) -> NaiveBayes:
@@ -65,7 +70,7 @@ class NaiveBayes:
             for place, prior in enumerate(self.log_priors)
         ]
         scored = (
-            weights.join(broadcast_if_small(self.words), "word", "left")
+            look_up(weights, self.words, "word", "left")
             .groupBy("filename")
             .agg(F.array(*scores).cast("array<double>").alias("scores"))
         )
@@ -94,7 +99,9 @@ def fill_missing_labels(
     weights = materialize(word_weights(counts), "word-weights")
     split = F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
     with_words = documents.join(weights.select("filename").distinct(), "filename")
-    cases = materialize(with_words.select("line_no", "filename", split.alias("split"), "label"), "cases")
+    cases = materialize(
+        with_words.select("line_no", "filename", split.alias("split"), "label"), "cases"
+    )
 
     NaiveBayes.train(weights, cases.where(F.col("split") == "train")).stage(store)
     predicted = cases.join(NaiveBayes.load(store).predict(weights), "filename")
@@ -107,3 +114,25 @@ def fill_missing_labels(
     line = F.to_json(F.struct("filename", F.col("predicted").alias(field))).alias("line")
     store.commit({"supplement": predictions.where(F.isnull("label")).select("line_no", line)})
     return store
+
+
+def _telling_words(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
+    def per_label(values: Iterable[Column]) -> Column:
+        return F.array(*values).cast("array<double>")
+
+    def compared(formula: Callable[[Column, Column], Column]) -> Column:
+        return F.zip_with("observed", "expected", formula)
+
+    under = [F.when(F.col("label") == label, F.col("weight")).otherwise(0) for label in labels]
+    words = examples.groupBy("word").agg(
+        per_label(map(F.sum, under)).alias("observed"), F.sum("weight").alias("overall")
+    )
+    shares = per_label(F.sum(F.get("observed", n)) / F.sum("overall") for n in range(len(labels)))
+    words = words.withColumn("shares", words.agg(shares).scalar()).withColumn(
+        "expected", F.transform("shares", lambda share: share * F.col("overall"))
+    )
+    terms = compared(lambda seen, due: F.when(seen > 0, 2 * seen * F.ln(seen / due)).otherwise(0))
+    evidence = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+    log_odds = compared(lambda seen, due: F.ln((seen + SHRINKAGE) / (due + SHRINKAGE)))
+    telling = words.where(evidence > MIN_EVIDENCE * (len(labels) - 1))
+    return telling.select("word", log_odds.alias("log_odds"))

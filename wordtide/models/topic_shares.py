@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.distribution import broadcast_if_small
+from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.ngrams import add_up
 from wordtide.session import materialize
 
@@ -24,23 +24,31 @@ MAX_TOPICS = 10_000
 MAX_CELLS_IN_TASK = 2_000_000
 
 
-def model_from_counts(topic_words: DataFrame, smoothing: float = 0.01) -> tuple[DataFrame, list[int]]:
+def model_from_counts(
+    topic_words: DataFrame, smoothing: float = 0.01
+) -> tuple[DataFrame, list[int]]:
     """The model behind `(word, topic, freq)` counts, and the topic at each place of `weights`."""
-    counts = materialize(add_up(topic_words.where(F.col("freq") > 0), "word", "topic"), "topic-words")
+    counts = materialize(
+        add_up(topic_words.where(F.col("freq") > 0), "word", "topic"), "topic-words"
+    )
     n_words = counts.agg(F.count_distinct("word")).scalar()
     masses = add_up(counts, "topic").select("topic", F.col("freq") + n_words * smoothing)
     mass = dict(masses.orderBy("topic").limit(MAX_TOPICS + 1).collect())
     if len(mass) > MAX_TOPICS:
         raise ValueError(f"a model can have at most {MAX_TOPICS} topics")
     by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "freq"))).alias("by_topic")
-    masses_in_order = F.map_entries(F.str_to_map(F.lit(",".join(f"{t}:{m}" for t, m in mass.items()))))
+    masses_in_order = F.map_entries(
+        F.str_to_map(F.lit(",".join(f"{t}:{m}" for t, m in mass.items())))
+    )
 
     def weight(topic: Column) -> Column:
         count = F.coalesce(F.try_element_at("by_topic", topic["key"].cast("int")), F.lit(0))
         return (count + smoothing) / topic["value"].cast("double")
 
     weights = F.transform(masses_in_order, weight).alias("weights")
-    return materialize(counts.groupBy("word").agg(by_topic).select("word", weights), "topic-model"), list(mass)
+    return materialize(
+        counts.groupBy("word").agg(by_topic).select("word", weights), "topic-model"
+    ), list(mass)
 
 
 def estimate_shares(
@@ -53,18 +61,18 @@ def estimate_shares(
     """
     n_words, n_topics = model.agg(F.count("*"), F.max(F.size("weights"))).first()
     longest = MAX_CELLS_IN_TASK // (n_topics or 1)
-    lookup = broadcast_if_small(model)
-    known = add_up(counts.join(lookup, "word", "left_semi"), key, "word")
+    lookup = Lookup.of(model)
+    known = add_up(lookup.join(counts, "word", "left_semi"), key, "word")
     if n_words <= longest:
         return _solve_in_tasks(known, lookup, key, iterations)
 
     known = materialize(known, "model-words")
     large = known.groupBy(key).count().where(F.col("count") > longest).select(key)
-    large = broadcast_if_small(materialize(large, "large-documents"))
-    shares = _solve_in_tasks(known.join(large, key, "left_anti"), lookup, key, iterations)
-    if large.isEmpty():
+    large = Lookup.of(materialize(large, "large-documents"))
+    shares = _solve_in_tasks(large.join(known, key, "left_anti"), lookup, key, iterations)
+    if large.table.isEmpty():
         return shares
-    rows = materialize(known.join(large, key, "left_semi").join(lookup, "word"), "large-documents")
+    rows = materialize(lookup.join(large.join(known, key), "word"), "large-documents")
     return shares.union(_solve_across_tasks(rows, key, n_topics, iterations))
 
 
@@ -75,7 +83,7 @@ def list_shares(shares: DataFrame, topics: Sequence[int]) -> DataFrame:
     return listed.select(shares.columns[0], topic, "share")
 
 
-def _solve_in_tasks(known: DataFrame, model: DataFrame, key: str, iterations: int) -> DataFrame:
+def _solve_in_tasks(known: DataFrame, model: Lookup, key: str, iterations: int) -> DataFrame:
     def solve(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         names = rows[key].combine_chunks().dictionary_encode()
         document = names.indices.to_numpy()
@@ -100,20 +108,26 @@ def _solve_in_tasks(known: DataFrame, model: DataFrame, key: str, iterations: in
         if held:
             yield from solve(pa.Table.from_batches(held))
 
-    rows = known.join(model, "word").select(key, "freq", "weights")
+    rows = model.join(known, "word").select(key, "freq", "weights")
     by_document = rows.repartition(key).sortWithinPartitions(key)
     schema = f"{key} {dict(known.dtypes)[key]}, shares array<double>"
     return by_document.mapInArrow(solve_whole_documents, schema)
 
 
 def _solve_across_tasks(rows: DataFrame, key: str, n_topics: int, iterations: int) -> DataFrame:
-    shares = rows.select(key, F.array_repeat(F.lit(1 / n_topics), n_topics).alias("shares")).distinct()
+    shares = rows.select(
+        key, F.array_repeat(F.lit(1 / n_topics), n_topics).alias("shares")
+    ).distinct()
     for _ in range(iterations):
-        weighted = rows.join(broadcast_if_small(shares), key).select(
+        weighted = look_up(rows, shares, key).select(
             key, "freq", F.zip_with("shares", "weights", lambda s, w: s * w).alias("parts")
         )
         scale = F.col("freq") / F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
-        received = [F.sum(F.col("parts")[t] * F.col("scale")) / F.sum("freq") for t in range(n_topics)]
-        updated = weighted.withColumn("scale", scale).groupBy(key).agg(F.array(*received).alias("shares"))
+        received = [
+            F.sum(F.col("parts")[t] * F.col("scale")) / F.sum("freq") for t in range(n_topics)
+        ]
+        updated = (
+            weighted.withColumn("scale", scale).groupBy(key).agg(F.array(*received).alias("shares"))
+        )
         shares = materialize(updated, "shares")
     return shares

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wordtide.functions.chance import uniform_hash
-from wordtide.operators.distribution import broadcast_if_small
+from wordtide.operators.distribution import spread_by
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ngrams import add_up
 from wordtide.operators.vocabulary import number_words
 from wordtide.session import materialize
@@ -34,15 +35,17 @@ class TopicOptions:
             corpus's size. Shares and counts are then computed for every document.
         model_words: The most words that get weights of their own, which bounds the model's size.
             All other words follow their document's shares.
+        min_documents: Words in fewer documents are too rare to learn weights for.
         max_document_share: Words in a larger share of the documents are too common to tell
-            topics apart, and get no weights either.
+            topics apart. In a tiny corpus, up to four times `min_documents` are allowed.
     """
 
     n_topics: int = 20
     seed: int = 0
-    iterations: int = 20
+    iterations: int = 10
     batch_size: int = 4000
     model_words: int = 50_000
+    min_documents: int = 5
     max_document_share: float = 0.1
 
 
@@ -64,7 +67,7 @@ def fit_topics(
     documents = materialize(_as_vectors(counts, vocabulary, key, n_words), "topic-vectors")
 
     if n_words:
-        lda = _train(documents, n_documents, options)
+        lda = _train(documents, key, n_documents, options)
         weights = _weights_by_word(lda, vocabulary)
         shared = lda.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
     else:
@@ -79,18 +82,21 @@ def fit_topics(
 
 
 def _telling_words(counts: DataFrame, n_documents: int, options: TopicOptions) -> DataFrame:
-    """The model's words with ids from 1: in at least two documents, but not in too many."""
+    """The model's words with ids from 1: neither too rare nor too common."""
     spread = counts.groupBy("word").agg(F.count("*").alias("freq"))
-    most = max(options.max_document_share * n_documents, 20)
-    return number_words(spread.where(F.col("freq").between(2, most)), options.model_words)
+    most = max(options.max_document_share * n_documents, 4 * options.min_documents)
+    usable = spread.where(F.col("freq").between(options.min_documents, most))
+    return number_words(usable, options.model_words)
 
 
 def _as_vectors(counts: DataFrame, vocabulary: DataFrame, key: str, size: int) -> DataFrame:
     """Each document's `modelled_words`, and its `features` of at most `size` entries."""
-    ids = broadcast_if_small(vocabulary.select("word", (F.col("word_id") - 1).alias("index")))
+    ids = vocabulary.select("word", (F.col("word_id") - 1).alias("index"))
     # Damping keeps the few enormous documents from claiming topics for themselves.
-    entry = F.when(F.isnotnull("index"), F.struct("index", F.log2(F.col("freq") + 1).alias("value")))
-    documents = counts.join(ids, "word", "left").groupBy(key).agg(
+    entry = F.when(
+        F.isnotnull("index"), F.struct("index", F.log2(F.col("freq") + 1).alias("value"))
+    )
+    documents = look_up(counts, ids, "word", "left").groupBy(key).agg(
         F.sum("freq").alias("modelled_words"), F.sort_array(F.collect_list(entry)).alias("entries")
     )
     # MLlib has no SQL constructor for sparse vectors, but reads their stored form from JSON.
@@ -104,7 +110,7 @@ def _as_vectors(counts: DataFrame, vocabulary: DataFrame, key: str, size: int) -
     return documents.select(key, "modelled_words", vector.alias("features"))
 
 
-def _train(documents: DataFrame, n_documents: int, options: TopicOptions) -> LDAModel:
+def _train(documents: DataFrame, key: str, n_documents: int, options: TopicOptions) -> LDAModel:
     learner = LDA(
         k=options.n_topics,
         seed=options.seed,
@@ -114,8 +120,8 @@ def _train(documents: DataFrame, n_documents: int, options: TopicOptions) -> LDA
         learningDecay=0.51,
         optimizeDocConcentration=False,
     )
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return learner.fit(documents.repartition(cores, documents.columns[0]).sortWithinPartitions(documents.columns[0]))
+    # A fixed arrangement of the documents makes the seeded mini-batches repeatable.
+    return learner.fit(spread_by(documents, key).sortWithinPartitions(key))
 
 
 def _weights_by_word(lda: LDAModel, vocabulary: DataFrame) -> DataFrame:
@@ -146,14 +152,19 @@ def _divide_counts(
             odds = batch["shares"].flatten().to_numpy() * batch["weights"].flatten().to_numpy()
             reach = odds.reshape(-1, n_topics).cumsum(axis=1)
             freq, offset = (batch[name].to_numpy()[:, None] for name in ("freq", "offset"))
-            given = np.minimum(np.floor(reach / reach[:, -1:] * freq + offset).astype("int64"), freq)
+            given = np.minimum(
+                np.floor(reach / reach[:, -1:] * freq + offset).astype("int64"), freq
+            )
             given[:, -1:] = freq
             per_topic = np.diff(given, axis=1, prepend=0)
             row, topic = np.nonzero(per_topic)
             names = {name: batch[name].take(row) for name in (key, "word")}
-            yield pa.record_batch({**names, "topic": topic.astype("int32"), "freq": per_topic[row, topic]})
+            yield pa.record_batch(
+                {**names, "topic": topic.astype("int32"), "freq": per_topic[row, topic]}
+            )
 
-    rows = counts.join(shares, key).join(broadcast_if_small(model), "word", "left").select(
+    with_shares = look_up(counts, shares.select(key, "shares"), key)
+    rows = look_up(with_shares, model, "word", "left").select(
         key,
         "word",
         "freq",
@@ -161,4 +172,6 @@ def _divide_counts(
         F.coalesce("weights", F.array_repeat(F.lit(1.0), n_topics)).alias("weights"),
         uniform_hash(options.seed, key, "word").alias("offset"),
     )
-    return rows.mapInArrow(divide, f"{key} {dict(counts.dtypes)[key]}, word string, topic int, freq long")
+    return rows.mapInArrow(
+        divide, f"{key} {dict(counts.dtypes)[key]}, word string, topic int, freq long"
+    )

@@ -168,7 +168,9 @@ def _texts_by_field(fields: Sequence[Field], coerce: bool) -> Column:
     def strict(name: Column, kind: Column) -> Column:
         given = F.col("record")[name]
         value = F.when(~(kind["single"] & json_values.is_list(given)), given)
-        return F.when(kind["shaped"], json_values.texts(value)).otherwise(json_values.strings(value))
+        return F.when(
+            kind["shaped"], json_values.texts(value)
+        ).otherwise(json_values.strings(value))
 
     kinds = {f.name: {"single": f.is_unique, "shaped": bool(_shape(f))} for f in fields}
     kind_by_name = F.from_json(F.lit(json.dumps(kinds)), "map<string,map<string,boolean>>")

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from wordtide.operators.columns import list_columns
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import number_rows_within, top_rows_within
 
 
@@ -15,8 +16,7 @@ def count_categories(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """`(field_name, category, n_docs)` for all fields in one pass. Nulls are left out."""
     entries = []
     for name in fields:
-        is_list = isinstance(documents.schema[name].dataType, ArrayType)
-        values = F.array_distinct(name) if is_list else F.array(name)
+        values = F.array_distinct(name) if name in list_columns(documents) else F.array(name)
         entries += [F.lit(name), values.cast("array<string>")]
     lists = F.create_map(*entries) if entries else F.lit(None).cast("map<string,array<string>>")
     return (
@@ -51,9 +51,9 @@ def with_category_ids(catalog: DataFrame, categories: DataFrame, field: str, key
     """Add `<field>__id`, so that a limit such as `{"$lte": 10}` picks the ten commonest values."""
     name = f"{field}__id"
     ids = categories.where(F.col("field_name") == field).select("category", "category_id")
-    if not isinstance(catalog.schema[field].dataType, ArrayType):
-        return catalog.join(ids.toDF(field, name), field, "left")
-    listed = catalog.select(key, F.explode(field).alias("category")).join(ids, "category")
+    if field not in list_columns(catalog):
+        return look_up(catalog, ids.toDF(field, name), field, "left")
+    listed = look_up(catalog.select(key, F.explode(field).alias("category")), ids, "category")
     per_document = listed.groupBy(key).agg(F.collect_set("category_id").alias(name))
     return catalog.join(per_document, key, "left")
 

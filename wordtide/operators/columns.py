@@ -1,4 +1,4 @@
-"""Two uses of Spark's generators: evaluating a column once, and turning columns into rows."""
+"""Small helpers for a DataFrame's columns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def list_columns(frame: DataFrame) -> list[str]:
+    """The names of the columns that hold lists, as multi-valued fields do."""
+    return [column.name for column in frame.schema if isinstance(column.dataType, ArrayType)]
+
+
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row.
 
@@ -23,7 +28,9 @@ def as_rows(cells: Mapping[str, Sequence[Column]], schema: str) -> Column:
     """A generator of one row per entry: its name, then its cells, named and typed by `schema`."""
     row_type = StructType.fromDDL(schema)
     rows = [
-        F.struct(*[c.cast(to.dataType).alias(to.name) for c, to in zip((F.lit(name), *row), row_type)])
+        F.struct(
+            *[c.cast(to.dataType).alias(to.name) for c, to in zip((F.lit(name), *row), row_type)]
+        )
         for name, row in cells.items()
     ]
     return F.inline(F.array(*rows).cast(ArrayType(row_type)))

@@ -13,7 +13,10 @@ from wordtide.functions.collation import Collation
 from wordtide.functions.logic import any_of
 from wordtide.functions.measures import BASE_COUNTS, Measure, never_zero
 from wordtide.operators.distribution import join_on_groups, union_all
-from wordtide.operators.tallies import tally_groups
+from wordtide.operators.lookup import look_up
+from wordtide.operators.matching import expand_terms
+from wordtide.operators.ngrams import add_up
+from wordtide.operators.tallies import catalog_with, tally_groups
 from wordtide.request import CountRequest, Selection
 
 LimitMapping = Mapping[str, Any]
@@ -68,6 +71,31 @@ def count_named_series(
     return result.select(name.alias(column), *result.columns[1:])
 
 
+def count_spellings(
+    corpus: Corpus, words: Sequence[str], groups: Sequence[str], collations: Sequence[Collation]
+) -> DataFrame:
+    """Search each word on its own under each collation, in one scan.
+
+    Returns `term`, `words_collation`, the single-valued `groups`, `word_count`, `text_count` and
+    `n_spellings`, the number of different words that matched.
+    """
+    if corpus.vocabulary is None:
+        matches = expand_terms(
+            corpus.unigrams.withColumnRenamed("word1", "word"), words, collations
+        )
+    else:
+        spellings = expand_terms(corpus.vocabulary, words, collations).drop("freq")
+        matches = look_up(corpus.unigrams, spellings, "word_id")
+    search = ["term", "words_collation"]
+    documents = catalog_with(corpus, set(groups)).select(corpus.key, *groups)
+    found = add_up(matches, *search, corpus.key, "word").join(documents, corpus.key)
+    return found.groupBy(*search, *groups).agg(
+        F.sum("freq").alias("word_count"),
+        F.count_distinct(corpus.key).alias("text_count"),
+        F.count_distinct("word").alias("n_spellings"),
+    )
+
+
 def answer(corpus: Corpus | Sequence[Corpus], request: CountRequest) -> DataFrame:
     """Answer a validated request; see `count`."""
     series = ["series_no"] if request.numbers_series else []
@@ -86,11 +114,7 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
     """
 
     def tally(names: Mapping[Selection, str], groups: Sequence[str]) -> DataFrame:
-        selections = {name: selection for selection, name in names.items()}
-        parts = [
-            tally_groups(corpus, selections, groups, request.collation, request.keep_unlisted)
-            for corpus in corpora
-        ]
+        parts = [tally_groups(corpus, request, names, groups) for corpus in corpora]
         if len(parts) == 1:
             return parts[0]
         sums = [F.sum(name).alias(name) for name in parts[0].columns if name not in groups]
@@ -100,7 +124,9 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
     comparisons = _named("_comparison", [series.comparison for series in request.series])
     side_by_side = request.shared_groups == request.groups
     if side_by_side or not comparisons:
-        comparisons = {selection: searches.get(selection, n) for selection, n in comparisons.items()}
+        comparisons = {
+            selection: searches.get(selection, n) for selection, n in comparisons.items()
+        }
         wide = tally(searches | comparisons, request.groups)
     else:
         parents = tally(comparisons, request.shared_groups)
@@ -108,7 +134,9 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
 
     rows = []
     for number, series in enumerate(request.series, 1):
-        sides = [searches[series.search], *([comparisons[series.comparison]] if comparisons else [])]
+        sides = [
+            searches[series.search], *([comparisons[series.comparison]] if comparisons else [])
+        ]
         tallied = [f"{side}_{unit}" for side in sides for unit in ("words", "texts")]
         counts = [F.coalesce(t, F.lit(0)).alias(name) for t, name in zip(tallied, BASE_COUNTS)]
         found = any_of(F.isnotnull(f"{side}_words") for side in sides[: 2 if side_by_side else 1])
@@ -117,7 +145,9 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
     return (long.where("_found") if request.groups else long).drop("_found")
 
 
-def with_set_sizes(counts: DataFrame, measures: Sequence[Measure], within: Sequence[str]) -> DataFrame:
+def with_set_sizes(
+    counts: DataFrame, measures: Sequence[Measure], within: Sequence[str]
+) -> DataFrame:
     """Add the totals that log-likelihood measures need, taken over rows with equal `within`."""
     sizes = {
         f"_size_{name}": measure.set_size(never_zero(F.col(name)))

@@ -1,4 +1,4 @@
-"""Decisions about where rows live: spreading, broadcasting and joining on group keys."""
+"""Spreading small scans, and combining results."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.logic import all_of
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
-_BYTES_PER_CELL = 16
-
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits. Large inputs are not shuffled."""
@@ -20,25 +17,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def is_small(table: DataFrame) -> bool:
-    """Measure whether `table` may be broadcast. It is read once, so it should be a stored one."""
-    cells = F.concat_ws("", *[F.col(name).cast("string") for name in table.columns])
-    row_bytes = F.octet_length(cells) + _BYTES_PER_CELL * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a lookup table whose measured size allows it.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core, for rows that are few in bytes but slow to process.
 
-    A larger one is left to a shuffle join, whose hot partitions adaptive execution splits.
+    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
     """
-    return F.broadcast(table) if is_small(table) else table
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Give each left row the other columns of its group's one right row; null is a group too.
 
-    Without groups, `right` is a grand total and travels as a scalar subquery.
+    Both sides are shuffled for this join alone, so adaptive execution can broadcast `right` if it
+    proves small and split hot groups if not. Without groups, `right` is a grand total and travels
+    as a scalar subquery.
     """
     added = [name for name in right.columns if name not in groups]
     if not groups:

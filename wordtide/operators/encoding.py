@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.logic import any_of
 from wordtide.functions.tokens import TOKEN_PATTERN
-from wordtide.operators.distribution import broadcast_if_small, union_all
+from wordtide.operators.distribution import union_all
+from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.ngrams import add_up, word_pairs, words
 from wordtide.store import Store
 
@@ -21,12 +22,12 @@ from wordtide.store import Store
 class WordCodec:
     """Translates between words and ids under one vocabulary.
 
-    Word frequencies are always skewed, so the vocabulary is broadcast whenever its measured size
-    allows. Tokens then become integers, and are added up, before anything is shuffled.
+    A vocabulary of the usual size is broadcast, so tokens become integers, and are added up, before
+    anything is shuffled.
     """
 
     def __init__(self, vocabulary: DataFrame, pattern: str = TOKEN_PATTERN) -> None:
-        self._vocabulary = broadcast_if_small(vocabulary.select("word", "word_id"))
+        self._vocabulary = Lookup.of(vocabulary.select("word", "word_id"))
         self._pattern = pattern
 
     def encode_texts(self, texts: DataFrame, bigrams: bool = True) -> dict[str, DataFrame]:
@@ -42,12 +43,13 @@ class WordCodec:
 
     def encode_unigrams(self, counts: DataFrame) -> DataFrame:
         """Encode and add up `(doc_id, word, freq)` rows, dropping unknown words."""
-        return add_up(counts.join(self._vocabulary, "word"), "doc_id", "word_id")
+        return add_up(self._vocabulary.join(counts, "word"), "doc_id", "word_id")
 
     def encode_bigrams(self, counts: DataFrame) -> DataFrame:
         """Encode and add up `(doc_id, word1, word2, freq)` rows whose words are both known."""
-        known = counts.join(self._lookup("word1"), "word1").join(self._lookup("word2"), "word2")
-        return add_up(known, "doc_id", "word1_id", "word2_id")
+        for name in ("word1", "word2"):
+            counts = self._lookup(name).join(counts, name)
+        return add_up(counts, "doc_id", "word1_id", "word2_id")
 
     def decode(self, counts: DataFrame) -> DataFrame:
         """Replace each word id by its word, dropping rows with unknown ids."""
@@ -55,10 +57,11 @@ class WordCodec:
 
     def check(self, counts: DataFrame, registry: DataFrame) -> DataFrame:
         """Add `reason`: why a row of encoded counts is unusable, or null if it is sound."""
-        looked_up = self._with_words(counts, "left").join(
-            registry.select("doc_id", "filename"), "doc_id", "left"
+        spelled = self._with_words(counts, "left")
+        looked_up = look_up(spelled, registry.select("doc_id", "filename"), "doc_id", "left")
+        unknown_word = any_of(
+            F.isnull(name.removesuffix("_id")) for name in word_id_columns(counts)
         )
-        unknown_word = any_of(F.isnull(name.removesuffix("_id")) for name in word_id_columns(counts))
         reason = (
             F.when(F.coalesce("freq", F.lit(0)) < 1, "bad_count")
             .when(F.isnull("filename"), "unknown_document")
@@ -68,11 +71,11 @@ class WordCodec:
 
     def _with_words(self, counts: DataFrame, how: str) -> DataFrame:
         for name in word_id_columns(counts):
-            counts = counts.join(self._lookup(name.removesuffix("_id")), name, how)
+            counts = self._lookup(name.removesuffix("_id")).join(counts, name, how)
         return counts
 
-    def _lookup(self, name: str) -> DataFrame:
-        return self._vocabulary.toDF(name, f"{name}_id")
+    def _lookup(self, name: str) -> Lookup:
+        return self._vocabulary.named(name, f"{name}_id")
 
 
 def word_id_columns(counts: DataFrame) -> list[str]:
@@ -82,7 +85,7 @@ def word_id_columns(counts: DataFrame) -> list[str]:
 
 def with_doc_ids(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows whose `filename` is registered, with its `doc_id`."""
-    return rows.join(registry.select("filename", "doc_id"), "filename")
+    return look_up(rows, registry.select("filename", "doc_id"), "filename")
 
 
 def count_by_filename(rows: DataFrame, registry: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def sort_for_lookup(counts: DataFrame) -> DataFrame:
 
 
 def stack_counts(tables: Mapping[str, DataFrame] | Store) -> DataFrame:
-    """`unigrams` and `bigrams` as `(doc_id, word1_id, word2_id, freq)`; unigrams lack `word2_id`."""
+    """Both count tables as `(doc_id, word1_id, word2_id, freq)`; unigrams have no `word2_id`."""
     unigrams, bigrams = tables.get("unigrams"), tables.get("bigrams")
     if unigrams is not None:
         no_word = F.lit(None).cast("bigint")

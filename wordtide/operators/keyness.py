@@ -12,6 +12,7 @@ from wordtide.functions.collation import Collation
 from wordtide.functions.measures import ABSENT_COUNT, log_likelihood, never_zero
 from wordtide.operators.counting import count
 from wordtide.operators.distribution import join_on_groups
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import top_rows_within
 from wordtide.session import materialize
 
@@ -27,34 +28,22 @@ def distinctive_words(
     """
     inside = count(corpus, groups=[field, "unigram"], measures="WordCount", collation=collation)
     inside = materialize(inside, "words-by-value")
-    overall = inside.groupBy("unigram").agg(F.sum("word_count").alias("overall"))
-    whole = overall.agg(F.sum("overall").alias("all_words"), F.count("*").alias("all_types"))
-    compared = (
-        inside.where(F.isnotnull(field))
-        .join(overall, "unigram")
-        .withColumn("total_words", F.col("overall") - F.col("word_count"))
-    )
-    per_value = compared.groupBy(field).agg(
-        F.sum("word_count").alias("own_words"),
-        F.count("*").alias("own_types"),
-        F.count_if(F.col("total_words") == 0).alias("exclusive_types"),
-    )
-    absent_inside = (F.col("all_types") - F.col("own_types")) * ABSENT_COUNT
-    absent_outside = F.col("exclusive_types") * ABSENT_COUNT
-    sizes = join_on_groups(per_value, whole, []).select(
-        field,
-        (F.col("own_words") + absent_inside).alias("size_inside"),
-        (F.col("all_words") - F.col("own_words") + absent_outside).alias("size_outside"),
+    # A word's `sole_user` is the only value that has it, if there is just one.
+    per_word = inside.groupBy("unigram").agg(
+        F.sum("word_count").alias("overall"),
+        F.when(F.count("*") == 1, F.any_value(field)).alias("sole_user"),
     )
+    per_word = materialize(per_word, "words-overall")
+    sizes = materialize(_set_sizes(inside, per_word, field), "set-sizes")
+    compared = look_up(look_up(inside, sizes, field), per_word.drop("sole_user"), "unigram")
+    compared = compared.withColumn("total_words", F.col("overall") - F.col("word_count"))
     score = log_likelihood(
         F.col("word_count"),
         never_zero(F.col("total_words")),
         F.col("size_inside"),
         F.col("size_outside"),
     )
-    scored = compared.join(sizes, field).select(
-        field, "unigram", "word_count", "total_words", score.alias("dunning")
-    )
+    scored = compared.select(field, "unigram", "word_count", "total_words", score.alias("dunning"))
     overused = scored.where(F.col("dunning") > 0)
     return top_rows_within(overused, [field], [F.desc("dunning"), "unigram"], k)
 
@@ -62,6 +51,22 @@ def distinctive_words(
 def strongest_changes(scores: DataFrame, keys: Sequence[str], k: int = 100) -> DataFrame:
     """The `k` most `rising` and `falling` rows of a result with a `dunning` column."""
     score = F.col("dunning")
-    directed = scores.withColumn("direction", F.when(score > 0, "rising").when(score < 0, "falling"))
+    directed = scores.withColumn(
+        "direction", F.when(score > 0, "rising").when(score < 0, "falling")
+    )
     ranked = top_rows_within(directed, ["direction"], [F.abs(score).desc(), *keys], k)
     return ranked.where(score != 0)
+
+
+def _set_sizes(inside: DataFrame, per_word: DataFrame, field: str) -> DataFrame:
+    """Per value, the counts inside and outside summed over every word, zeros as `ABSENT_COUNT`."""
+    own = inside.groupBy(field).agg(F.sum("word_count").alias("words"), F.count("*").alias("types"))
+    exclusive = per_word.groupBy(F.col("sole_user").alias(field)).agg(F.count("*").alias("only"))
+    whole = per_word.agg(F.sum("overall").alias("all_words"), F.count("*").alias("all_types"))
+    absent_inside = (F.col("all_types") - F.col("types")) * ABSENT_COUNT
+    absent_outside = F.coalesce("only", F.lit(0)) * ABSENT_COUNT
+    return join_on_groups(own.join(exclusive, field, "left"), whole, []).select(
+        field,
+        (F.col("words") + absent_inside).alias("size_inside"),
+        (F.col("all_words") - F.col("words") + absent_outside).alias("size_outside"),
+    )

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.errors import RequestError
-from wordtide.functions.collation import Collation
+from wordtide.functions.collation import Collation, may_have_stem, stem
 from wordtide.functions.logic import any_of
-from wordtide.operators.distribution import broadcast_if_small, union_all
+from wordtide.operators.columns import with_computed
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.vocabulary import with_match_keys
 from wordtide.request import Term
+from wordtide.session import materialize
 
 # The most spellings that are written into a query as literals. Beyond it a join finds them.
 MAX_LISTED_SPELLINGS = 2000
@@ -45,9 +47,9 @@ class TermMatcher:
         self._keys = term_keys(table.sparkSession, words, collation)
 
         searched = {place for term in terms for place, word in enumerate(term, 1) if word}
-        dictionary = self._dictionary(vocabulary, {*searched, *grouped})
-        self._spellings = self._look_up(dictionary) if dictionary is not None and words else None
-        self._add_keys({*grouped, *(searched if self._spellings is None else ())}, dictionary)
+        known = self._known_words(vocabulary, {*searched, *grouped})
+        self._spellings = self._look_up(known) if known is not None and words else None
+        self._add_keys({*grouped, *(searched if self._spellings is None else ())}, known)
 
     def spelling(self, position: int) -> str:
         """The column of `table` that identifies the exact word at this position."""
@@ -74,22 +76,24 @@ class TermMatcher:
         spellings = [spelling for key in keys for spelling in self._spellings.get(key, ())]
         return F.col(self.spelling(position)).isin(spellings) if spellings else F.lit(False)
 
-    def _dictionary(self, vocabulary: DataFrame | None, positions: set[int]) -> DataFrame | None:
-        """`(spelling, key)` rows, unless keys are cheap enough to compute for every row."""
+    def _known_words(self, vocabulary: DataFrame | None, positions: set[int]) -> DataFrame | None:
+        """The table's different words, unless keys are cheap enough to compute for every row."""
         if not positions or not (self._encoded or self._collation is Collation.STEM):
             return None
         if not self._encoded:
-            in_table = union_all(self.table.select(f"word{p}").toDF("word") for p in positions)
-            words, spelling = in_table.distinct(), "word"
-        elif vocabulary is None:
+            in_table = F.explode(F.array(*[f"word{position}" for position in positions]))
+            return self.table.select(in_table.alias("word")).distinct()
+        if vocabulary is None:
             raise RequestError("the corpus has no vocabulary, so its words cannot be searched")
-        else:
-            words, spelling = vocabulary, "word_id"
+        return vocabulary
+
+    def _dictionary(self, words: DataFrame) -> DataFrame:
         keyed = with_match_keys(words, [self._collation])
+        spelling = "word_id" if self._encoded else "word"
         return keyed.select(spelling, self._collation.column).toDF("spelling", "key")
 
-    def _look_up(self, dictionary: DataFrame) -> dict[str, list] | None:
-        wanted = dictionary.where(F.col("key").isin(sorted(set(self._keys.values()))))
+    def _look_up(self, words: DataFrame) -> dict[str, list] | None:
+        wanted = self._dictionary(words_with_keys(words, self._collation, self._keys.values()))
         found = wanted.orderBy("spelling").limit(MAX_LISTED_SPELLINGS + 1).collect()
         if len(found) > MAX_LISTED_SPELLINGS:
             return None
@@ -98,15 +102,24 @@ class TermMatcher:
             spellings[key].append(spelling)
         return spellings
 
-    def _add_keys(self, positions: set[int], dictionary: DataFrame | None) -> None:
-        if positions and self._encoded:
-            dictionary = broadcast_if_small(dictionary)
-        for position in sorted(positions):
-            spelling, key = self.spelling(position), f"key{position}"
-            if dictionary is None:
-                self.table = self.table.withColumn(key, self._collation.key(F.col(spelling)))
-            else:
-                self.table = self.table.join(dictionary.toDF(spelling, key), spelling, "left")
+    def _add_keys(self, positions: set[int], words: DataFrame | None) -> None:
+        names = {f"key{position}": self.spelling(position) for position in sorted(positions)}
+        if words is None:
+            keys = {key: self._collation.key(F.col(word)) for key, word in names.items()}
+            self.table = self.table.withColumns(keys)
+        elif names:
+            dictionary = self._dictionary(words)
+            lookup = Lookup.of(dictionary if self._encoded else materialize(dictionary, "stems"))
+            for key, spelling in names.items():
+                self.table = lookup.named(spelling, key).join(self.table, spelling, "left")
+
+
+def words_with_keys(words: DataFrame, collation: Collation, keys: Iterable[str]) -> DataFrame:
+    """The rows whose `word` has one of these match keys, with the collation's key column."""
+    keys = sorted(set(keys))
+    if collation is Collation.STEM and collation.column not in words.columns:
+        words = with_computed(words.where(may_have_stem("word", keys)), stem=stem("word"))
+    return with_match_keys(words, [collation]).where(F.col(collation.column).isin(keys))
 
 
 def term_keys(spark: SparkSession, words: Collection[str], collation: Collation) -> dict[str, str]:
@@ -123,14 +136,18 @@ def expand_terms(
     vocabulary: DataFrame, terms: Collection[str], collations: Collection[Collation] = Collation
 ) -> DataFrame:
     """The vocabulary rows that each `term` matches under each `words_collation`."""
+    spark = vocabulary.sparkSession
+    keys = {c: term_keys(spark, set(terms), c) for c in {*collations, Collation.STEM}}
     matches = [
         F.when(
             F.col(collation.column) == key,
             F.struct(F.lit(term).alias("term"), F.lit(collation.value).alias("words_collation")),
         )
         for collation in collations
-        for term, key in term_keys(vocabulary.sparkSession, set(terms), collation).items()
+        for term, key in keys[collation].items()
     ]
     no_match = F.lit(None).cast("struct<term:string,words_collation:string>")
     matched = F.inline(F.array_compact(F.array(no_match, *matches)))
-    return with_match_keys(vocabulary, collations).select(matched, *vocabulary.columns)
+    # The test looks at folded words, so it also passes the spellings of the stricter collations.
+    similar = vocabulary.where(may_have_stem("word", keys[Collation.STEM].values()))
+    return with_match_keys(similar, collations).select(matched, *vocabulary.columns)

@@ -16,7 +16,9 @@ def words(texts: DataFrame, keys: Sequence[str] = (), pattern: str = TOKEN_PATTE
     return texts.select(*keys, word, F.lit(1).cast("bigint").alias("freq"))
 
 
-def word_pairs(texts: DataFrame, keys: Sequence[str] = (), pattern: str = TOKEN_PATTERN) -> DataFrame:
+def word_pairs(
+    texts: DataFrame, keys: Sequence[str] = (), pattern: str = TOKEN_PATTERN
+) -> DataFrame:
     """One `(*keys, word1, word2, freq)` row per token and its successor, with a `freq` of 1.
 
     A text's last token has a null `word2`, so one pass serves both unigram and bigram counts.

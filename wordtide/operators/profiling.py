@@ -88,7 +88,9 @@ def profile_fields(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
         if not field.is_public:
             continue
         known = F.lit(None)
-        if field.datatype == "time" and isinstance(documents.schema[field.name].dataType, IntegralType):
+        if field.datatype == "time" and isinstance(
+            documents.schema[field.name].dataType, IntegralType
+        ):
             known = F.when(F.col(field.name) > 0, F.col(field.name))
         described = (field.name, field.datatype, field.stored_as, field.is_unique)
         known = known.cast("bigint")

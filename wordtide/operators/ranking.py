@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.operators.lookup import look_up
 from wordtide.session import materialize
 
 Order = Sequence[Column | str]
@@ -39,7 +40,7 @@ def number_rows_within(frame: DataFrame, group: str, order: Order, name: str) ->
     """Number each group's rows from 1, however large a group is. `group` is never null."""
     numbered = number_rows(frame, [group, *order], name)
     offsets = numbered.groupBy(group).agg((F.min(name) - 1).alias("_offset"))
-    rebased = numbered.join(offsets, group).withColumn(name, F.col(name) - F.col("_offset"))
+    rebased = look_up(numbered, offsets, group).withColumn(name, F.col(name) - F.col("_offset"))
     return rebased.select(*numbered.columns)
 
 

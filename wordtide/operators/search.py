@@ -36,7 +36,9 @@ def search_documents(
     matches = tally.rows.where(tally.includes(selection)).select(
         *_fields(corpus), hits.alias("hits"), length.alias("nwords"), _density(hits, length)
     )
-    best_first = F.desc("score") if selection.terms or selection.topic else uniform_hash(0, corpus.key)
+    best_first = (
+        F.desc("score") if selection.terms or selection.topic else uniform_hash(0, corpus.key)
+    )
     return top_rows(matches, [best_first, corpus.arrival_order], k)
 
 
@@ -86,7 +88,9 @@ def top_documents_by_group(
         tally.hits(_ALL_WORDS).alias("nwords"),
         F.stack(F.lit(len(selections)), *cells).alias("series", "hits"),
     )
-    scored = matches.where(F.isnotnull("hits")).select("*", _density(F.col("hits"), F.col("nwords")))
+    scored = matches.where(F.isnotnull("hits")).select(
+        "*", _density(F.col("hits"), F.col("nwords"))
+    )
     return top_rows_within(scored, ["series", *groups], [F.desc("score"), corpus.arrival_order], k)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.distribution import join_on_groups, union_all
+from wordtide.operators.lookup import look_up
 from wordtide.session import materialize
 
 # 2**14 registers give HyperLogLog a standard error of 0.8%.
@@ -27,7 +28,7 @@ def estimate_vocabulary(documents: DataFrame, words: DataFrame, field: str) -> D
     approx_texts)`, where `extent` is the field's name or `corpus`. `word_count` is exact.
     """
     sketches = (
-        words.join(documents.select("filename", field), "filename")
+        look_up(words, documents.select("filename", field), "filename")
         .groupBy(field)
         .agg(
             F.sum("freq").alias("word_count"),
@@ -40,7 +41,9 @@ def estimate_vocabulary(documents: DataFrame, words: DataFrame, field: str) -> D
         F.hll_union_agg("words").alias("words"),
         F.hll_union_agg("texts").alias("texts"),
     )
-    extents = [sketches.withColumn("extent", F.lit(field)), merged.withColumn("extent", F.lit("corpus"))]
+    extents = [
+        sketches.withColumn("extent", F.lit(field)), merged.withColumn("extent", F.lit("corpus"))
+    ]
     return union_all(extents).select(
         "extent",
         field,
@@ -79,7 +82,9 @@ def frequent_rows(items: DataFrame, min_share: float) -> DataFrame:
             tables = [shrink(held), pa.table({"seen": [seen]})]
             yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
-    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in items.dtypes), "freq long, seen long"])
+    schema = ", ".join(
+        [*(f"`{name}` {kind}" for name, kind in items.dtypes), "freq long, seen long"]
+    )
     sums = items.mapInArrow(summarize, schema).groupBy(*names).agg(
         F.sum("freq").alias("approx_freq"), F.sum("seen").alias("seen")
     )

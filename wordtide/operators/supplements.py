@@ -7,12 +7,13 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wordtide.errors import FieldError
 from wordtide.fields import Field
 from wordtide.operators.catalog import DROPPED_VALUES, conform_records, one_per_key
-from wordtide.operators.distribution import broadcast_if_small, union_all
+from wordtide.operators.columns import list_columns
+from wordtide.operators.distribution import union_all
+from wordtide.operators.lookup import Lookup, look_up
 from wordtide.session import materialize
 
 
@@ -28,41 +29,35 @@ def supplement_rows(
 
 def repeated_keys(records: DataFrame, key: str) -> DataFrame:
     """The keys with several records: how many, and the `line_no` of the one that is used."""
-    per_key = records.groupBy(key).agg(F.count("*").alias("n_lines"), F.min("line_no").alias("line_no"))
+    per_key = records.groupBy(key).agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("line_no")
+    )
     return per_key.where(F.col("n_lines") > 1)
 
 
-def attach(documents: DataFrame, supplement: DataFrame, key: str) -> DataFrame:
+def attach(
+    documents: DataFrame, supplement: DataFrame, key: str, flag: str | None = None
+) -> DataFrame:
     """Add the columns of a supplement that has one row per `key`. No document is lost or doubled.
 
-    Uncovered documents get null, or an empty list. If the key is a multi-valued field, every new
-    field lists the values of all the document's keys.
+    Uncovered documents get null, or an empty list, and false in the column `flag` if one is named.
+    If the key is a multi-valued field, every new field lists the values of all the document's keys.
     """
-    added = [column for column in supplement.schema if column.name != key]
     if key not in documents.columns:
         raise FieldError(f"the catalog has no field '{key}' to attach to")
+    added = [name for name in (*supplement.columns, flag) if name not in (key, None)]
     taken = {name.lower() for name in documents.columns}
-    if clashes := [column.name for column in added if column.name.lower() in taken]:
+    if clashes := [name for name in added if name.lower() in taken]:
         raise FieldError(f"the catalog already has the fields {', '.join(clashes)}")
-    if not added:
-        return documents
 
     keyed = supplement.withColumnRenamed(key, "_key")
-    lists = [column.name for column in added if isinstance(column.dataType, ArrayType)]
-    if isinstance(documents.schema[key].dataType, ArrayType):
-        values = F.explode(F.col(key).cast("array<string>")).alias("_key")
-        gathered = {column.name: F.collect_set(column.name) for column in added}
-        gathered |= {name: F.array_distinct(F.flatten(gathered[name])) for name in lists}
-        per_document = (
-            documents.select("filename", values)
-            .join(keyed, "_key")
-            .groupBy("filename")
-            .agg(*[F.sort_array(column).alias(name) for name, column in gathered.items()])
-        )
-        joined, lists = documents.join(per_document, "filename", "left"), list(gathered)
-    else:
-        joined = documents.join(keyed, F.col(key).cast("string") == F.col("_key"), "left")
-    return joined.drop("_key").withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    if key in list_columns(documents):
+        keyed, key = _gather_per_document(documents, keyed, key), "filename"
+    anchored = documents.withColumn("_key", F.col(key).cast("string"))
+    joined = look_up(anchored, keyed.withColumn("_covered", F.lit(True)), "_key", "left")
+    filled = {name: F.coalesce(name, F.array()) for name in list_columns(keyed)}
+    flags = {flag: F.isnotnull("_covered")} if flag else {}
+    return joined.withColumns(filled | flags).drop("_key", "_covered")
 
 
 def follow_chain(documents: DataFrame, cells: DataFrame) -> DataFrame:
@@ -78,8 +73,7 @@ def follow_chain(documents: DataFrame, cells: DataFrame) -> DataFrame:
         links.where(F.isnotnull("link.cell") & (F.col("field_name") != "filename")), "links"
     )
     by_document = F.col("key_field") == "filename"
-    # Many documents share a library or a town, but the tables keyed on those are usually small.
-    by_field = broadcast_if_small(links.where(~by_document))
+    by_field = Lookup.of(links.where(~by_document))
 
     offers = (
         links.where(by_document)
@@ -92,7 +86,7 @@ def follow_chain(documents: DataFrame, cells: DataFrame) -> DataFrame:
         gained = offers.select("filename", "field_name", value, F.lit(depth).alias("depth"))
         levels.append(materialize(gained, f"chain-depth-{depth}"))
         as_keys = levels[-1].toDF("filename", "key_field", "key_value", "depth")
-        reached = as_keys.join(by_field, ["key_field", "key_value"])
+        reached = by_field.join(as_keys, ["key_field", "key_value"])
         if reached.isEmpty():
             break
         offers = (
@@ -101,3 +95,14 @@ def follow_chain(documents: DataFrame, cells: DataFrame) -> DataFrame:
             .join(union_all(levels), ["filename", "field_name"], "left_anti")
         )
     return union_all(levels)
+
+
+def _gather_per_document(documents: DataFrame, keyed: DataFrame, field: str) -> DataFrame:
+    """A supplement keyed on a list field, as one of lists that is keyed on filename."""
+    listed = documents.select(
+        "filename", F.explode(F.col(field).cast("array<string>")).alias("_key")
+    )
+    gathered = {name: F.collect_set(name) for name in keyed.columns if name != "_key"}
+    gathered |= {name: F.array_distinct(F.flatten(gathered[name])) for name in list_columns(keyed)}
+    lists = [F.sort_array(values).alias(name) for name, values in gathered.items()]
+    return look_up(listed, keyed, "_key").groupBy(F.col("filename").alias("_key")).agg(*lists)

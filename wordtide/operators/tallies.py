@@ -1,28 +1,32 @@
 """The two base counts, occurrences and documents, for several selections at once.
 
-Counts are first added up per document and only then joined to the catalog. However many rows a
-document has, it reaches the join as one row (or one per word, when grouping by word), and all
-selections that read the same table share one scan of it.
+Counts are added up per document before they are shuffled to meet the catalog, so however many
+rows a document has, it arrives as one. When results are split by word or topic, the chosen
+documents are looked up from the counts instead. Selections that read the same table share one
+scan of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from wordtide.corpus import Corpus
 from wordtide.errors import RequestError
 from wordtide.functions.collation import Collation
 from wordtide.functions.logic import all_of, any_of
 from wordtide.operators.categories import with_category_ids
+from wordtide.operators.columns import list_columns
 from wordtide.operators.distribution import union_all
 from wordtide.operators.limits import passes
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.matching import TermMatcher
-from wordtide.request import TOPIC, WORD_GROUPS, FieldLimit, Selection, Term
+from wordtide.request import TOPIC, WORD_GROUPS, CountRequest, FieldLimit, Selection, Term
+from wordtide.session import materialize
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,8 @@ class DocumentTally:
 
     `rows` has one row per document and combination of `groups`. A document counts fully towards
     each value of a multi-valued group, and once however often the value is listed. With
-    `keep_unlisted`, a document without any value counts towards null.
+    `keep_unlisted`, a document without any value counts towards null. Unless `counts_texts`, a
+    document's hits may be spread over several rows, which can save a shuffle.
     """
 
     def __init__(
@@ -56,29 +61,25 @@ class DocumentTally:
         collation: Collation,
         groups: Sequence[str] = (),
         keep_unlisted: bool = False,
+        counts_texts: bool = True,
     ) -> None:
-        splits = [group for group in groups if group in WORD_GROUPS or group == TOPIC]
-        fields = [group for group in groups if group not in splits]
+        self._corpus, self._collation = corpus, collation
+        self._splits = [group for group in groups if group in WORD_GROUPS or group == TOPIC]
         counted = dict.fromkeys(Occurrences.counted_by(selection) for selection in selections)
         required = dict.fromkeys(Occurrences((t,)) for s in selections for t in s.required)
         self._counted = {what: f"_hits_{index}" for index, what in enumerate(counted)}
         self._required = {what: f"_holds_{index}" for index, what in enumerate(required)}
-        self._whole_documents = not splits
-
-        rows = _catalog_with(corpus, {*fields, *(f for s in selections for f in s.fields)})
-        hits = {name: what for what, name in self._counted.items()}
-        holds = {name: what for what, name in self._required.items()}
-        if splits:
-            if holds:
-                rows = rows.join(_add_up(corpus, holds, [], collation), corpus.key, "left")
-            rows = _add_up(corpus, hits, splits, collation).join(rows, corpus.key)
+
+        grouped_fields = [group for group in groups if group not in self._splits]
+        fields = {*grouped_fields, *(field for s in selections for field in s.fields)}
+        catalog = catalog_with(corpus, fields)
+        if self._splits:
+            documents = self._selected(catalog.select(*sorted({corpus.key, *fields})), selections)
+            rows = self._split_documents(documents, counts_texts)
         else:
-            if ALL_WORDS in counted and "nwords" in rows.columns:
-                del hits[self._counted[ALL_WORDS]]
-                self._counted[ALL_WORDS] = "nwords"
-            if hits or holds:
-                rows = rows.join(_add_up(corpus, hits | holds, [], collation), corpus.key, "left")
-        self._lists = [name for name in fields if isinstance(rows.schema[name].dataType, ArrayType)]
+            rows = self._whole_documents(catalog)
+
+        self._lists = [name for name in grouped_fields if name in list_columns(catalog)]
         for name in self._lists:
             # The field stays a list, of one value, so that limits on it test this row's value.
             values = F.transform(F.array_distinct(F.array_compact(name)), lambda v: F.array(v))
@@ -91,36 +92,69 @@ class DocumentTally:
 
     def includes(self, selection: Selection) -> Column:
         """Whether a row belongs to the selection."""
+        chosen = self._chooses_document(selection, self.rows.schema)
         what = Occurrences.counted_by(selection)
-        needed = [self._required[Occurrences((term,))] for term in selection.required]
-        if what != ALL_WORDS or not self._whole_documents:
-            needed.append(self._counted[what])
-        return all_of([passes(selection.limits, self.rows.schema), *map(F.isnotnull, needed)])
+        if what == ALL_WORDS and not self._splits:
+            return chosen
+        return chosen & F.isnotnull(self._counted[what])
 
     def hits(self, selection: Selection) -> Column:
         """A row's occurrences of what the selection counts."""
         return F.coalesce(self._counted[Occurrences.counted_by(selection)], F.lit(0))
 
+    def _chooses_document(self, selection: Selection, schema: StructType) -> Column:
+        held = [F.isnotnull(self._required[Occurrences((term,))]) for term in selection.required]
+        return all_of([passes(selection.limits, schema), *held])
+
+    def _whole_documents(self, catalog: DataFrame) -> DataFrame:
+        if ALL_WORDS in self._counted and "nwords" in catalog.columns:
+            self._counted[ALL_WORDS] = "nwords"
+        wanted = (*self._counted.items(), *self._required.items())
+        return self._with_sums(catalog, {name: what for what, name in wanted if name != "nwords"})
+
+    def _selected(self, catalog: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+        documents = self._with_sums(catalog, {name: what for what, name in self._required.items()})
+        chosen = documents.where(
+            any_of(self._chooses_document(s, catalog.schema) for s in selections)
+        )
+        return materialize(chosen, "selected-documents") if self._required else chosen
+
+    def _split_documents(self, documents: DataFrame, counts_texts: bool) -> DataFrame:
+        key, lookup = self._corpus.key, Lookup.of(documents)
+        columns = {name: what for what, name in self._counted.items()}
+        hits = _scan(self._corpus, columns, self._splits, self._collation)
+        if not lookup.is_small:
+            hits = _sum_up(hits, columns)
+        elif counts_texts:
+            hits = _sum_up(lookup.join(hits, key, "left_semi"), columns)
+        return lookup.join(hits, key)
+
+    def _with_sums(self, catalog: DataFrame, columns: Mapping[str, Occurrences]) -> DataFrame:
+        if not columns:
+            return catalog
+        sums = _sum_up(_scan(self._corpus, columns, [], self._collation), columns)
+        return catalog.join(sums, self._corpus.key, "left")
+
 
 def tally_groups(
-    corpus: Corpus,
-    selections: Mapping[str, Selection],
-    groups: Sequence[str],
-    collation: Collation,
-    keep_unlisted: bool = False,
+    corpus: Corpus, request: CountRequest, names: Mapping[Selection, str], groups: Sequence[str]
 ) -> DataFrame:
     """One row per group in which any selection is found, with `<name>_words` and `<name>_texts`.
 
-    `<name>_words` is null where that selection has no document in the group.
+    `<name>_words` is null where that selection has no document in the group, and `<name>_texts`
+    if the request has no use for it.
     """
-    tally = DocumentTally(corpus, list(selections.values()), collation, groups, keep_unlisted)
-    members = {name: tally.includes(selection) for name, selection in selections.items()}
-    hits = [F.when(members[name], tally.hits(s)).alias(name) for name, s in selections.items()]
-    rows = tally.rows.where(any_of(members.values())).select(*map(tally.group, groups), *hits)
-    return rows.groupBy(*groups).agg(
-        *[F.sum(name).alias(f"{name}_words") for name in selections],
-        *[F.count(name).alias(f"{name}_texts") for name in selections],
+    tally = DocumentTally(
+        corpus, list(names), request.collation, groups, request.keep_unlisted, request.counts_texts
     )
+    members = {selection: tally.includes(selection) for selection in names}
+    hits = [F.when(members[s], tally.hits(s)).alias(name) for s, name in names.items()]
+    rows = tally.rows.where(any_of(members.values())).select(*map(tally.group, groups), *hits)
+    counts = []
+    for name in names.values():
+        texts = F.count(name) if request.counts_texts else F.lit(None).cast("bigint")
+        counts += [F.sum(name).alias(f"{name}_words"), texts.alias(f"{name}_texts")]
+    return rows.groupBy(*groups).agg(*counts)
 
 
 def catalog_with_lengths(corpus: Corpus) -> DataFrame:
@@ -130,31 +164,8 @@ def catalog_with_lengths(corpus: Corpus) -> DataFrame:
     return tally.rows.select(*fields, tally.hits(Selection()).alias("nwords"))
 
 
-def count_spellings(
-    corpus: Corpus, words: Sequence[str], groups: Sequence[str], collation: Collation
-) -> DataFrame:
-    """Search each word on its own, and also count the different spellings that it matched.
-
-    Returns `term`, the single-valued `groups`, `word_count`, `text_count` and `n_spellings`.
-    """
-    terms = {word: (word,) for word in words}
-    matcher = TermMatcher(corpus.unigrams, corpus.vocabulary, collation, terms.values())
-    matched = [F.when(matcher.matches([term], 1), word) for word, term in terms.items()]
-    per_spelling = (
-        matcher.table.where(matcher.matches(list(terms.values()), 1))
-        .withColumn("term", F.explode(F.array_compact(F.array(*matched))))
-        .groupBy("term", corpus.key, F.col(matcher.spelling(1)).alias("spelling"))
-        .agg(F.sum("freq").alias("freq"))
-    )
-    documents = _catalog_with(corpus, set(groups)).select(corpus.key, *groups)
-    return per_spelling.join(documents, corpus.key).groupBy("term", *groups).agg(
-        F.sum("freq").alias("word_count"),
-        F.count_distinct(corpus.key).alias("text_count"),
-        F.count_distinct("spelling").alias("n_spellings"),
-    )
-
-
-def _catalog_with(corpus: Corpus, fields: set[str]) -> DataFrame:
+def catalog_with(corpus: Corpus, fields: set[str]) -> DataFrame:
+    """The catalog, with any `<field>__id` among `fields` added. Unknown fields are refused."""
     catalog = corpus.catalog
     for name in sorted(fields.difference(catalog.columns)):
         field = name.removesuffix("__id")
@@ -164,10 +175,10 @@ def _catalog_with(corpus: Corpus, fields: set[str]) -> DataFrame:
     return catalog
 
 
-def _add_up(
+def _scan(
     corpus: Corpus, columns: Mapping[str, Occurrences], splits: Sequence[str], collation: Collation
 ) -> DataFrame:
-    """Sum each column's occurrences per document and split; null where there are none."""
+    """The count rows that any column wants: key, splits, and `freq` under the columns that do."""
     grouped = {WORD_GROUPS[split] for split in splits if split != TOPIC}
     keys = [s if s == TOPIC else F.col(f"key{WORD_GROUPS[s]}").alias(s) for s in splits]
     sources = {name: _source(corpus, what, splits) for name, what in columns.items()}
@@ -183,8 +194,12 @@ def _add_up(
                 wanted[name] &= passes(what.topic, table.schema)
         hits = [F.when(wanted[name], F.col("freq")).alias(name) for name in served]
         scans.append(matcher.table.where(any_of(wanted.values())).select(corpus.key, *keys, *hits))
-    sums = [F.sum(name).alias(name) for name in columns]
-    return union_all(scans).groupBy(corpus.key, *splits).agg(*sums)
+    return union_all(scans)
+
+
+def _sum_up(hits: DataFrame, columns: Collection[str]) -> DataFrame:
+    keys = [name for name in hits.columns if name not in columns]
+    return hits.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in columns])
 
 
 def _gram_size(what: Occurrences, splits: Sequence[str]) -> int:

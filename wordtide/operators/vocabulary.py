@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.collation import Collation
-from wordtide.operators.distribution import broadcast_if_small
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import number_rows
 from wordtide.session import materialize
 
@@ -44,7 +44,9 @@ def extend_vocabulary(
     )
 
 
-def with_match_keys(vocabulary: DataFrame, collations: Iterable[Collation] = Collation) -> DataFrame:
+def with_match_keys(
+    vocabulary: DataFrame, collations: Iterable[Collation] = Collation
+) -> DataFrame:
     """Add the key column of each collation, unless it is already stored."""
     missing = [collation for collation in collations if collation.column not in vocabulary.columns]
     return vocabulary.select("*", *[c.key(F.col("word")).alias(c.column) for c in missing])
@@ -64,14 +66,13 @@ def searchable_words(
 def with_family_sizes(stemmed: DataFrame) -> DataFrame:
     """Add `family_size`, the number of words that share the word's `stem`."""
     families = stemmed.groupBy("stem").agg(F.count("*").alias("family_size"))
-    return stemmed.join(families, "stem")
+    return look_up(stemmed, families, "stem")
 
 
 def vocabulary_coverage(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
     """Per document of the `(key, word, freq)` counts: `n_tokens`, and the `nwords` known ones."""
-    known = broadcast_if_small(vocabulary.select("word", "word_id"))
     return (
-        counts.join(known, "word", "left")
+        look_up(counts, vocabulary.select("word", "word_id"), "word", "left")
         .groupBy(key)
         .agg(
             F.sum("freq").alias("n_tokens"),

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.errors import RequestError
 from wordtide.fields import Field
 from wordtide.operators import encoding
-from wordtide.operators.catalog import number_documents, prepare_documents
+from wordtide.operators.catalog import conform_records, number_documents, prepare_documents
+from wordtide.operators.distribution import union_all
 from wordtide.operators.lengths import add_lengths, measure_documents, uncounted
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.ngrams import word_frequencies
 from wordtide.operators.vocabulary import DEFAULT_SIZE, extend_vocabulary, with_match_keys
 from wordtide.plans import layout
+from wordtide.session import materialize
+from wordtide.sources.catalog import accepted, read_catalog
+from wordtide.sources.texts import read_text_dir, read_text_lines
 from wordtide.store import Store
 
 
@@ -42,15 +48,17 @@ def import_corpus(
     layout.declare_fields(draft, fields)
     entries = registry.select("doc_id", "filename", F.col("completed").alias("_completed"))
     if records is not None:
-        entries = entries.join(prepare_documents(records, fields).drop("line_no"), "filename", "left")
+        entries = entries.join(
+            prepare_documents(records, fields).drop("line_no"), "filename", "left"
+        )
     catalog = uncounted(entries).withColumn("completed", F.col("_completed")).drop("_completed")
 
     tables = {"vocabulary": vocabulary}
     if counts is not None:
-        finished = registry.where("completed")
-        kept = encoding.split_counts(counts.join(finished, "doc_id", "left_semi"))
+        finished = Lookup.of(registry.where("completed").select("doc_id"))
+        kept = encoding.split_counts(finished.join(counts, "doc_id", "left_semi"))
         tables |= {name: encoding.sort_for_lookup(rows) for name, rows in kept.items()}
-        tables["leftovers"] = counts.join(finished, "doc_id", "left_anti")
+        tables["leftovers"] = finished.join(counts, "doc_id", "left_anti")
     written = draft.stage(tables)
     if counts is not None:
         catalog = add_lengths(catalog, measure_documents(written))
@@ -81,7 +89,8 @@ def append_documents(folder: str, records: DataFrame, texts: DataFrame) -> Store
     counted = written["deliveries"].join(pending, "doc_id", "left_semi")
     reports = {"unclaimed": encoding.unregistered(written["deliveries"])}
     if "leftovers" in store:
-        reports["leftovers"] = store.read("leftovers").join(counted, "doc_id", "left_anti")
+        recounted = Lookup.of(counted.select("doc_id"))
+        reports["leftovers"] = recounted.join(store.read("leftovers"), "doc_id", "left_anti")
     measured = measure_documents(written | {"deliveries": counted})
     layout.stage_catalog(store, add_lengths(catalog, measured), beside=reports)
     store.forget("deliveries")
@@ -89,6 +98,24 @@ def append_documents(folder: str, records: DataFrame, texts: DataFrame) -> Store
     return store
 
 
+def append_from_files(
+    spark: SparkSession,
+    folder: str,
+    catalog_path: str,
+    bundles_path: str | None = None,
+    text_dir: str | None = None,
+) -> Store:
+    """`append_documents` for a JSON-lines catalog with line bundles, a tree of texts or both."""
+    if not (bundles_path or text_dir):
+        raise RequestError("name the line bundles or the folder of texts to append")
+    fields = layout.declared_fields(Store(spark, folder))
+    records = conform_records(accepted(read_catalog(spark, catalog_path)), fields)
+    texts = [read_text_lines(spark, bundles_path)[0]] if bundles_path else []
+    if text_dir:
+        texts.append(materialize(read_text_dir(spark, text_dir), "gathered-texts"))
+    return append_documents(folder, records, union_all(texts))
+
+
 def grow_vocabulary(folder: str, texts: DataFrame, max_size: int = DEFAULT_SIZE) -> Store:
     """Add the new words of `texts` to the corpus's vocabulary, before appending those texts.
 
@@ -96,7 +123,9 @@ def grow_vocabulary(folder: str, texts: DataFrame, max_size: int = DEFAULT_SIZE)
     """
     store = Store(texts.sparkSession, folder)
     old = with_match_keys(store.read("vocabulary"))
-    extended = extend_vocabulary(old, word_frequencies(texts, layout.token_pattern(store)), max_size)
+    extended = extend_vocabulary(
+        old, word_frequencies(texts, layout.token_pattern(store)), max_size
+    )
     added = with_match_keys(extended.where("is_new").drop("is_new"))
     store.commit({"vocabulary": old.unionByName(added)})
     return store

@@ -17,11 +17,12 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.errors import RequestError
 from wordtide.fields import Field
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators import catalog, encoding, ngrams
 from wordtide.operators.categories import rank_categories
-from wordtide.operators.distribution import union_all
+from wordtide.operators.distribution import spread, union_all
 from wordtide.operators.lengths import add_lengths, measure_documents, uncounted
 from wordtide.operators.vocabulary import DEFAULT_SIZE, number_words, with_match_keys
 from wordtide.plans import layout
@@ -75,9 +76,11 @@ def build_corpus(
             if the inputs have changed since.
     """
     if (texts is None) == (feature_counts is None):
-        raise ValueError("give either texts or feature_counts")
+        raise RequestError("a build takes either texts or feature counts")
     store = Store(records.sparkSession, folder)
-    draft = _open_draft(store, fields, options, resume, "texts" if feature_counts is None else "counts")
+    draft = _open_draft(
+        store, fields, options, resume, "texts" if feature_counts is None else "counts"
+    )
     if feature_counts is None:
         _build_from_texts(draft, lambda: records, texts, options)
     else:
@@ -105,7 +108,7 @@ def build_corpus_from_files(
     """
     fields = read_fields(spark, fields_path)
     if bool(bundles_path or text_dir) == bool(counts_path):
-        raise ValueError("give either bundles_path and text_dir (one or both) or counts_path")
+        raise RequestError("a build takes either texts or feature counts")
     store = Store(spark, folder)
     paths = [catalog_path, bundles_path, text_dir, counts_path]
     draft = _open_draft(store, fields, options, resume, paths)
@@ -169,18 +172,26 @@ def _stage_ids(
     draft: Store, records: Callable[[], DataFrame], words: DataFrame, options: BuildOptions
 ) -> None:
     fields = layout.declared_fields(draft)
-    frequencies = ngrams.add_up(words, "word")
-    _stage(
-        draft,
-        documents=lambda: catalog.number_documents(catalog.prepare_documents(records(), fields)),
-        vocabulary=lambda: with_match_keys(number_words(frequencies, options.vocabulary_size)),
-    )
+
+    def documents() -> DataFrame:
+        return catalog.number_documents(catalog.prepare_documents(records(), fields))
+
+    def vocabulary() -> DataFrame:
+        numbered = number_words(ngrams.add_up(words, "word"), options.vocabulary_size)
+        return with_match_keys(spread(numbered))
+
+    _stage(draft, documents=documents, vocabulary=vocabulary)
 
 
 def _stage_counts(draft: Store, encoded: dict[str, DataFrame], **reports: DataFrame) -> None:
     tables = {name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()}
     names = layout.categorical_names(draft)
-    _stage(draft, **tables, **reports, categories=lambda: rank_categories(draft.read("documents"), names))
+    _stage(
+        draft,
+        **tables,
+        **reports,
+        categories=lambda: rank_categories(draft.read("documents"), names),
+    )
 
 
 def _build_from_texts(
@@ -217,7 +228,9 @@ def _build_from_counts(
 
 def _finish(store: Store, draft: Store) -> Store:
     counted = {name: draft.get(name) for name in ("deliveries", "unigrams", "bigrams")}
-    tables = {"catalog": add_lengths(uncounted(draft.read("documents")), measure_documents(counted))}
+    tables = {
+        "catalog": add_lengths(uncounted(draft.read("documents")), measure_documents(counted))
+    }
     if "deliveries" in draft:
         tables["unclaimed"] = encoding.unregistered(counted["deliveries"])
     draft.stage(tables)

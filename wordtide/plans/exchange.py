@@ -80,8 +80,12 @@ def load_encoded_counts(
             table: split_cells(batch.where(F.col("table") == table), ENCODED_COUNTS[table])
             for table in paths
         }
-        checked = materialize(union_all(codec.check(rows, catalog) for rows in parsed.values()), name)
-        tables = {"rejected_lines": checked.where(F.isnotnull("reason")).select("line", "freq", "reason")}
+        checked = materialize(
+            union_all(codec.check(rows, catalog) for rows in parsed.values()), name
+        )
+        tables = {
+            "rejected_lines": checked.where(F.isnotnull("reason")).select("line", "freq", "reason")
+        }
         for table, rows in parsed.items():
             sound = checked.where(F.isnull("reason") & (F.col("table") == table))
             summed = add_up(sound, "doc_id", *encoding.word_id_columns(rows))

@@ -21,7 +21,6 @@ from wordtide.corpus import current_catalog
 from wordtide.fields import Field, catalog_fields
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.categories import rank_categories
-from wordtide.operators.distribution import broadcast_if_small
 from wordtide.operators.encoding import WordCodec
 from wordtide.operators.supplements import attach
 from wordtide.store import Store, Tables
@@ -109,12 +108,11 @@ def own_records(store: Store) -> DataFrame:
 def stage_catalog(store: Store, records: DataFrame, beside: Tables | None = None) -> None:
     """Stage changed `own_records` as the catalog, with its supplements and category dictionaries.
 
-    Supplements are attached anew, so a corrected author brings that author's traits along. The tables
-    in `beside` are written at the same time.
+    Supplements are attached anew, so a corrected author brings that author's traits along. The
+    tables in `beside` are written at the same time.
     """
     for supplement in supplements(store):
-        rows = broadcast_if_small(store.read(supplement.table))
-        records = attach(records, rows, supplement.key).fillna(False, [supplement.flag])
+        records = attach(records, store.read(supplement.table), supplement.key, supplement.flag)
     catalog = store.stage({"catalog": records, **(beside or {})})["catalog"]
     store.forget("arrivals", "categories")
     if names := categorical_names(store):

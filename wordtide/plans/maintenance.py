@@ -37,7 +37,7 @@ def store_vocabulary(folder: str, vocabulary: DataFrame) -> Store:
 
 
 def add_topics(folder: str, topic_words: DataFrame) -> Store:
-    """Store a topic model's `(doc_id, word_id, topic, freq)` counts, so requests can use `topic`."""
+    """Store `(doc_id, word_id, topic, freq)` counts, so that requests can use `topic`."""
     store = Store(topic_words.sparkSession, folder)
     counts = topic_words.where(F.col("freq") > 0)
     by_word = encoding.sort_for_lookup(add_up(counts, "doc_id", "word_id", "topic"))

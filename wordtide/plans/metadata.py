@@ -8,12 +8,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wordtide.errors import FieldError
 from wordtide.fields import Field, catalog_fields, format_fields
 from wordtide.filesystem import Location
 from wordtide.operators import catalog, profiling
+from wordtide.operators.columns import list_columns
 from wordtide.operators.lengths import LENGTHS, uncounted
 from wordtide.operators.supplements import repeated_keys, supplement_rows
 from wordtide.plans import layout
@@ -69,7 +69,9 @@ def merge_records(folder: str, lines: DataFrame) -> DataFrame:
     replaced = changes.drop("line_no").join(identity, "filename")
     inserted = uncounted(catalog.number_documents(changes, old))
     kept = old.join(changes, "filename", "left_anti")
-    layout.stage_catalog(store, kept.unionByName(replaced).unionByName(inserted).select(*old.columns))
+    layout.stage_catalog(
+        store, kept.unionByName(replaced).unionByName(inserted).select(*old.columns)
+    )
     store.commit()
     return replaced.select("filename", F.lit("replaced").alias("outcome")).union(
         inserted.select("filename", F.lit("inserted"))
@@ -109,8 +111,8 @@ def _add_supplement(
     if not re.fullmatch(r"[A-Za-z]\w*", name):
         raise FieldError(f"{name!r} cannot name a supplement; use letters, digits and underscores")
     store = Store(parsed.sparkSession, folder)
-    schema = store.read("catalog").schema
-    if key not in schema.names:
+    documents = store.read("catalog")
+    if key not in documents.columns:
         raise FieldError(f"the catalog has no field '{key}' to attach to")
 
     usable = accepted(parsed, key)
@@ -119,12 +121,12 @@ def _add_supplement(
         fields = profiling.collect_fields(profiling.infer_fields(usable, key))
     rows = supplement_rows(usable, key, fields, coerce=guessed)
     attached = catalog_fields(fields)
-    if isinstance(schema[key].dataType, ArrayType):
+    if key in list_columns(documents):
         attached = [replace(field, is_unique=False) for field in attached]
     supplement = layout.Supplement(name, key, attached)
     store.stage(
         {
-            supplement.table: rows.withColumn(supplement.flag, F.lit(True)),
+            supplement.table: rows,
             f"{name}_rejected": rejected(parsed),
             f"{name}_repeated_keys": repeated_keys(usable, key),
         }

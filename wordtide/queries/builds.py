@@ -65,7 +65,9 @@ def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     finished_before = registry.select("doc_id", F.col("completed").alias("finished_before"))
     outcome = F.when(F.col("finished_before"), "kept").when(F.col("completed"), "added")
     catalog, leftovers = store.read("catalog"), summarize_documents(store.read("leftovers"))
-    stored = [(catalog[n] + F.coalesce(leftovers[n], F.lit(0))).alias(n) for n in ("nwords", "nbigrams")]
+    stored = [
+        (catalog[n] + F.coalesce(leftovers[n], F.lit(0))).alias(n) for n in ("nwords", "nbigrams")
+    ]
     return (
         catalog.join(finished_before, "doc_id", "left")
         .join(leftovers, "doc_id", "left")

@@ -27,7 +27,9 @@ def audit_corpus_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_doc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the kept id registry by the catalog's new filenames, and store it."""
-    registry, records = table(spark, data_dir, "text_ids"), table(spark, data_dir, "catalog_records")
+    registry, records = table(spark, data_dir, "text_ids"), table(
+        spark, data_dir, "catalog_records"
+    )
     store = Store(spark, scratch_folder(spark, "registry"))
     store.commit({"registry": catalog.extend_registry(registry, records)})
     return store.read("registry").select("filename", "doc_id", "is_new")

@@ -70,10 +70,11 @@ declared AS (
 
 CONFORM_CATALOG = rf"""WITH {_DECLARED_VALUES},
 listed AS (
-    SELECT *, [t FOR t IN [{json_text("e")} FOR e IN {json_elements("value")}] IF t IS NOT NULL] AS ts
+    SELECT *,
+        [t FOR t IN [{json_text("e")} FOR e IN {json_elements("value")}] IF t IS NOT NULL] AS ts
     FROM declared),
 joined AS (
-    SELECT *, CASE WHEN is_unique AND len(ts) > 1 THEN [array_to_string(ts, '--')] ELSE ts END AS given
+    SELECT *, if(is_unique AND len(ts) > 1, [array_to_string(ts, '--')], ts) AS given
     FROM listed),
 typed AS (
     SELECT *, [CASE
@@ -107,7 +108,7 @@ _AXES = _BUCKETS | CYCLES
 _AXIS_VALUE = f"CASE axis {' '.join(f'WHEN {n!r} THEN {sql}' for n, sql in _AXES.items())} END"
 _DERIVATIONS = f"""derivations AS (
     SELECT DISTINCT field_name, concat_ws('_', entry.resolution, entry.aggregate) AS axis
-    FROM (SELECT field_name, unnest(derived) AS entry FROM field_descriptions WHERE datatype = 'time')
+    FROM (SELECT *, unnest(derived) AS entry FROM field_descriptions WHERE datatype = 'time')
     WHERE axis IN {tuple(_AXES)})"""
 
 PREPARE_CATALOG = f"""WITH {_DECLARED_VALUES}, {_DERIVATIONS}

@@ -25,7 +25,9 @@ def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "unknown_word": {"word": "zzqx"},
     }
     corpus = counted_corpus(spark, data_dir)
-    return count_named_series(corpus, "request", requests, groups=[], measures=SIZE, collation="lowercase")
+    return count_named_series(
+        corpus, "request", requests, groups=[], measures=SIZE, collation="lowercase"
+    )
 
 
 def filter_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,9 @@ def cooccurring_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinctive_words_by_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set each publication apart from all other documents."""
     ranked = distinctive_words(counted_corpus(spark, data_dir), "publication", 10, "lowercase")
-    return ranked.select("publication", "unigram", "rank_no", "word_count", "total_words", "dunning")
+    return ranked.select(
+        "publication", "unigram", "rank_no", "word_count", "total_words", "dunning"
+    )
 
 
 def phrase_change_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:

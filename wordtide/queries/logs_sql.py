@@ -16,7 +16,9 @@ def _listed(key: str) -> str:
 
 SEARCHES = rf"""decoded AS (
     SELECT line, try(url_decode(sent)) AS request
-    FROM (SELECT line, regexp_extract(line, 'counts\.py/?\?query=([^ ]*)', 1) AS sent FROM access_log)
+    FROM (
+        SELECT line, regexp_extract(line, 'counts\.py/?\?query=([^ ]*)', 1) AS sent
+        FROM access_log)
     WHERE regexp_full_match(sent, '([^%]|%[0-9a-fA-F]{{2}})+')),
 series AS (
     SELECT *, unnest(listed) AS limits, generate_subscripts(listed, 1) AS series_no

@@ -16,7 +16,8 @@ TEXT_COUNT = f"""WITH {COUNTED}
 SELECT publication, text_count FROM {grouped("publication", _is("fever"))} WHERE text_count > 0"""
 
 COMPARE_DEFAULT = f"""WITH {COUNTED}
-SELECT year, word_count, total_words FROM {grouped("year", _is("snow"), "lower(genre) = 'poetry'")}"""
+SELECT year, word_count, total_words
+FROM {grouped("year", _is("snow"), "lower(genre) = 'poetry'")}"""
 
 WORDS_PER_MILLION = f"""WITH {COUNTED}
 SELECT publication, {shared.PER_MILLION} FROM {grouped("publication", _is("trade"))}"""

@@ -24,31 +24,32 @@ def with_date(rows: str, text: str = "pub_date") -> str:
     """The rows with `parsed`, the timestamp that `text` stands for."""
     return rf"""(
     SELECT * EXCLUDE (t, iso, us, named, y, m, d),
-        CASE WHEN y > 0 AND iso.h < '24' AND iso.n < '60' AND iso.s < '60' THEN try(make_timestamp(
-            y, m, d, ('0' || iso.h)::INT, ('0' || iso.n)::INT, ('0' || iso.s)::INT)) END AS parsed
+        CASE WHEN y > 0 AND concat(iso.h) < '24' AND concat(iso.s) < '60' THEN try(make_timestamp(
+            y, m, d, concat(0, iso.h)::INT, concat(0, iso.n)::INT, concat(0, iso.s)::INT))
+        END AS parsed
     FROM (
-        SELECT *, trim({text}, ' ') AS t,
-            regexp_extract(t,
-                '^(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:[T ](\d\d):(\d\d)(?::(\d\d))?Z?)?)?)?$',
-                ['y', 'm', 'd', 'h', 'n', 's']) AS raw,
-            {{'y': raw.y, 'm': raw.m, 'd': raw.d, 'h': coalesce(raw.h, ''),
-              'n': coalesce(raw.n, ''), 's': coalesce(raw.s, '')}} AS iso,
-            regexp_extract(t, '^(\d\d?)/(\d\d?)/(\d{{4}})$', ['m', 'd', 'y']) AS us,
-            regexp_extract(regexp_replace(lower(t), '^(\d\d?) ([a-z]+) ', '\2 \1, '),
-                '^([a-z]+) (\d\d?), (\d{{4}})$', ['m', 'd', 'y']) AS named,
-            nullif(concat(iso.y, us.y, named.y), '')::INT AS y,
+        SELECT *, nullif(concat(iso.y, us.y, named.y), '')::INT AS y,
             CASE WHEN named.m <> '' THEN list_position(
                     [named.m IN (name, name[:3]) FOR name IN {_MONTHS}], true)
                 ELSE coalesce(nullif(concat(iso.m, us.m), '')::INT, 1) END AS m,
             coalesce(nullif(concat(iso.d, us.d, named.d), '')::INT, 1) AS d
-        FROM {rows}))"""
+        FROM (
+            SELECT *, trim({text}, ' ') AS t,
+                regexp_extract(t,
+                    '^(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:[T ](\d\d):(\d\d)(?::(\d\d))?Z?)?)?)?$',
+                    ['y', 'm', 'd', 'h', 'n', 's']) AS iso,
+                regexp_extract(t, '^(\d\d?)/(\d\d?)/(\d{{4}})$', ['m', 'd', 'y']) AS us,
+                regexp_extract(regexp_replace(lower(t), '^(\d\d?) ([a-z]+) ', '\2 \1, '),
+                    '^([a-z]+) (\d\d?), (\d{{4}})$', ['m', 'd', 'y']) AS named
+            FROM {rows})))"""
 
 
 def json_object(text: str) -> str:
     """`text` as JSON if it is one strict object. DuckDB alone would allow trailing commas."""
     outside_strings = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '""', 'g')"""
     return rf"""CASE WHEN json_valid({text}) AND regexp_matches({text}, '^\s*\{{')
-        AND NOT regexp_matches({outside_strings}, ',\s*[\]}}]|(?i:nan|inf)') THEN {text}::JSON END"""
+        AND NOT regexp_matches({outside_strings}, ',\s*[\]}}]|(?i:nan|inf)')
+        THEN {text}::JSON END"""
 
 
 def json_string(value: str) -> str:
@@ -81,7 +82,7 @@ def member(name: str, record: str = "record") -> str:
 
 def rate(numerator: str, denominator: str, per: int = 1) -> str:
     """A quotient in which 0/0 is 0."""
-    return f"CASE WHEN {numerator} = 0 THEN 0 ELSE {per} * {numerator} / nullif({denominator}, 0) END"
+    return f"if({numerator} = 0, 0, {per} * {numerator} / nullif({denominator}, 0))"
 
 
 DOCS = f"""docs AS (
@@ -145,7 +146,8 @@ first_lines AS (
 def json_date_text(value: str) -> str:
     """The date text in a JSON value, where a whole number is a year."""
     return f"""coalesce({json_string(value)},
-        CASE WHEN regexp_full_match({value}::TEXT, '[0-9]{{1,4}}') THEN lpad({value}::TEXT, 4, '0') END)"""
+        CASE WHEN regexp_full_match({value}::TEXT, '[0-9]{{1,4}}')
+            THEN lpad({value}::TEXT, 4, '0') END)"""
 
 
 def json_joined(value: str) -> str:

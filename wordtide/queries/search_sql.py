@@ -20,7 +20,9 @@ SEARCH_DOCUMENTS = f"WITH {COUNTED} " + _best(
     "words", "lower(word) IN ('telegraph', 'electric')", "lower(lang) = 'en'"
 )
 
-TOP_DOCUMENTS = f"WITH {TOKENIZED} " + _best("pairs", "lower(word1 || ' ' || word2) = 'the railway'")
+TOP_DOCUMENTS = f"WITH {TOKENIZED} " + _best(
+    "pairs", "lower(word1 || ' ' || word2) = 'the railway'"
+)
 
 _HITS_PER_TERM = """SELECT filename, lower(word) AS term, sum(freq)::BIGINT AS hits
     FROM words WHERE term IN ('railway', 'canal') GROUP BY ALL"""

@@ -58,7 +58,9 @@ def attach_supplement_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_by_author_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often authors of each gender and occupation write "mother" or "father"."""
-    lines = accepted(parse_json_lines(_files(spark, data_dir, "authors/%.json"), "author"), "author")
+    lines = accepted(
+        parse_json_lines(_files(spark, data_dir, "authors/%.json"), "author"), "author"
+    )
     traits = supplement_rows(lines, "author", AUTHOR_FIELDS)
     return count(
         counted_corpus(spark, data_dir, attach(documents(spark, data_dir), traits, "author")),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.collation import Collation
-from wordtide.operators.counting import count, count_named_series
+from wordtide.operators.counting import count, count_named_series, count_spellings
 from wordtide.operators.distribution import union_named
-from wordtide.operators.tallies import count_spellings
 from wordtide.queries.periodicals import counted_corpus, text_corpus
 
 HITS = ["WordCount", "TextCount"]
@@ -47,24 +46,24 @@ def filter_gram_position(spark: SparkSession, data_dir: str) -> DataFrame:
         measures=HITS,
         collation="lowercase",
     )
-    neighbour = F.when(F.col("side") == "after_public", F.col("bigram2")).otherwise(F.col("bigram1"))
+    neighbour = F.when(
+        F.col("side") == "after_public", F.col("bigram2")
+    ).otherwise(F.col("bigram1"))
     return pairs.select("side", neighbour.alias("neighbour"), "word_count", "text_count")
 
 
 def match_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses of "Café" by genre: as written, in any case, and also without the accent."""
-    corpus = counted_corpus(spark, data_dir)
-    by_collation = {
-        name: count(corpus, limits={"word": "Café"}, groups="genre", measures=HITS, collation=name)
-        for name in ("Case_Sensitive", "lowercase", "Case_Insensitive")
-    }
-    return union_named("words_collation", by_collation)
+    collations = [Collation.EXACT, Collation.LOWERCASE, Collation.INSENSITIVE]
+    counts = count_spellings(counted_corpus(spark, data_dir), ["Café"], ["genre"], collations)
+    return counts.drop("term", "n_spellings")
 
 
 def match_stem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses of three words in all their inflections, by genre."""
     words = ["connected", "Trading", "wars"]
-    return count_spellings(counted_corpus(spark, data_dir), words, ["genre"], Collation.STEM)
+    counts = count_spellings(counted_corpus(spark, data_dir), words, ["genre"], [Collation.STEM])
+    return counts.drop("words_collation")
 
 
 def docs_with_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from wordtide.models.topic_shares import estimate_shares, list_shares, model_fro
 from wordtide.models.topics import TopicOptions, fit_topics
 from wordtide.operators.counting import count
 from wordtide.operators.encoding import WordCodec, with_doc_ids
+from wordtide.operators.lookup import look_up
 from wordtide.queries.periodicals import documents, table
 from wordtide.session import scratch_folder
 from wordtide.sources.counts import counted_words
@@ -47,7 +48,7 @@ def fit_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store twelve topics from the longer words of the English documents."""
     english = documents(spark, data_dir).where(F.lower("lang") == "en")
     words = _lower_case_words(spark, data_dir).where(F.col("word").rlike(r"^[a-z]{4,}\z"))
-    counts = words.join(english, "filename", "left_semi")
+    counts = look_up(words, english.select("filename"), "filename")
     options = TopicOptions(n_topics=12, seed=42)
     return fit_topics(counts, scratch_folder(spark, "topics"), options=options).read("shares")
 

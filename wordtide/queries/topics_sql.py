@@ -36,7 +36,8 @@ given AS (
 model AS (
     SELECT word, topic,
         (coalesce(n, 0) + 0.01) / (total + 0.01 * (SELECT count(DISTINCT word) FROM given)) AS p
-    FROM (SELECT DISTINCT word, unnest((SELECT list(DISTINCT topic) FROM given)) AS topic FROM given)
+    FROM (
+        SELECT DISTINCT word, unnest((SELECT list(DISTINCT topic) FROM given)) AS topic FROM given)
     JOIN (SELECT topic, sum(n) AS total FROM given GROUP BY topic) USING (topic)
     LEFT JOIN given USING (word, topic)),
 kept AS MATERIALIZED (

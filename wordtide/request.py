@@ -24,7 +24,7 @@ from typing import Any
 
 from wordtide.errors import RequestError
 from wordtide.functions.collation import Collation
-from wordtide.functions.measures import TEXT_COUNT, TOTAL_TEXTS, WORD_COUNT, Measure, find_measure
+from wordtide.functions.measures import TEXT_COUNT, TOTAL_TEXTS, Measure, find_measure
 
 OPERATORS = ("$eq", "$ne", "$gt", "$gte", "$lt", "$lte", "$grep")
 TOPIC = "topic"
@@ -32,6 +32,10 @@ TOPIC = "topic"
 # Groups that split counts by word, with the word's position in its n-gram.
 WORD_GROUPS = {"unigram": 1, "bigram1": 1, "bigram2": 2}
 
+# The values of a JSON request's `method` that ask for counts, and those that ask for documents.
+COUNT_METHODS = ("data", "json", "return_json", "tsv", "return_tsv", "DataFrame", "return_pickle")
+DOCUMENT_METHODS = ("search_results", "return_books")
+
 _TERM_KEYS = ("word", "unigram", "bigram")
 _POSITION_KEY = re.compile(r"(?:words?|bigram)([12])")
 
@@ -149,8 +153,8 @@ class CountRequest:
         names = tuple(group.removeprefix("*") for group in starred_groups)
         if len(set(names)) < len(names):
             raise RequestError("a group is named twice")
-        chosen = _measures(measures)
-        compared = any(measure.column not in (WORD_COUNT, TEXT_COUNT) for measure in chosen)
+        chosen = read_measures(measures)
+        compared = any(measure.needs_comparison for measure in chosen)
         series = tuple(
             Series(
                 Selection.from_limits(entry),
@@ -169,7 +173,9 @@ class CountRequest:
             numbers_series=isinstance(limits, (list, tuple)),
             keep_unlisted=keep_unlisted,
         )
-        pairs = {"bigram1", "bigram2"} & set(names) or 2 in {s.gram_size for s in request.selections}
+        pairs = {"bigram1", "bigram2"} & set(names) or 2 in {
+            s.gram_size for s in request.selections
+        }
         if "unigram" in names and pairs:
             raise RequestError("word pairs are grouped by bigram1 and bigram2, not by unigram")
         return request
@@ -178,6 +184,8 @@ class CountRequest:
     def from_json(cls, request: object) -> CountRequest:
         """Validate a request in the form that chart clients send, already decoded from JSON."""
         request = _mapping(request)
+        if request.get("method", "data") not in COUNT_METHODS:
+            raise RequestError(f"the method {request['method']!r} does not ask for counts")
         return cls.create(
             groups=request.get("groups"),
             measures=request.get("counttype"),
@@ -206,6 +214,17 @@ def read_collation(name: object) -> Collation:
         raise RequestError(f"unknown collation {name!r}") from None
 
 
+def read_measures(names: object) -> tuple[Measure, ...]:
+    """The different measures with these names, in order."""
+    found = {name: find_measure(name) for name in _names(names, "measures")}
+    if not found:
+        raise RequestError("the request names no measures")
+    for name, measure in found.items():
+        if measure is None:
+            raise RequestError(f"unknown measure '{name}'")
+    return tuple(dict.fromkeys(found.values()))
+
+
 def _comparison(limits: Mapping[str, Any], explicit: object) -> Selection:
     """The explicit limits; else the search without its starred limits; else without its words."""
     if explicit is not None:
@@ -216,16 +235,6 @@ def _comparison(limits: Mapping[str, Any], explicit: object) -> Selection:
     return Selection.from_limits({key: limits[key] for key in limits if key not in dropped})
 
 
-def _measures(names: object) -> tuple[Measure, ...]:
-    found = {name: find_measure(name) for name in _names(names, "measures")}
-    if not found:
-        raise RequestError("the request names no measures")
-    for name, measure in found.items():
-        if measure is None:
-            raise RequestError(f"unknown measure '{name}'")
-    return tuple(dict.fromkeys(found.values()))
-
-
 def _metadata_limit(key: str, value: object) -> FieldLimit | Limits:
     if key.lower() in ("$and", "$or"):
         branches = tuple(

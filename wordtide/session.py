@@ -23,7 +23,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def create_session(name: str = "wordtide", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    name: str = "wordtide", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()

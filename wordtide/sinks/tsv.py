@@ -1,4 +1,4 @@
-"""Unquoted tab-separated text. Spark's CSV writer always quotes or trims, so lines are built here."""
+"""Unquoted tab-separated text. Lines are built here, because Spark's CSV writer quotes."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wordtide.filesystem import Location
 from wordtide.functions.text import single_line
+from wordtide.operators.columns import list_columns
 from wordtide.session import run_together
 
 # Sorts before Spark's `part-` files, so that the folder's files in name order are the whole text.
@@ -32,7 +32,9 @@ def backslash_escaped(text: Column) -> Column:
 def tsv_records(frame: DataFrame, protect: Callable[[Column], Column] = single_line) -> DataFrame:
     """One `line` per row. Null is an empty cell, and `protect` deals with separators in text."""
     cells = [
-        F.coalesce(protect(frame[name]) if kind == "string" else frame[name].cast("string"), F.lit(""))
+        F.coalesce(
+            protect(frame[name]) if kind == "string" else frame[name].cast("string"), F.lit("")
+        )
         for name, kind in frame.dtypes
     ]
     return frame.select(F.concat_ws("\t", *cells).alias("line"))
@@ -43,7 +45,9 @@ def write_tsv(frame: DataFrame, folder: str, compress: bool = False) -> None:
     tsv_records(frame).write.text(folder, compression="gzip" if compress else "none")
 
 
-def write_tsv_tables(tables: dict[str, DataFrame], folder: str, compress: bool = False) -> dict[str, str]:
+def write_tsv_tables(
+    tables: dict[str, DataFrame], folder: str, compress: bool = False
+) -> dict[str, str]:
     """`write_tsv` for each table, side by side; returns each one's folder below `folder`."""
     folders = {name: f"{folder}/{name}" for name in tables}
     writes = [partial(write_tsv, tables[name], folders[name], compress) for name in tables]
@@ -53,7 +57,7 @@ def write_tsv_tables(tables: dict[str, DataFrame], folder: str, compress: bool =
 
 def export_catalog(catalog: DataFrame, folder: str, compress: bool = False) -> dict[str, str]:
     """Write the single-valued fields to `catalog`, and `doc_id` and value for each list field."""
-    lists = [column.name for column in catalog.schema if isinstance(column.dataType, ArrayType)]
+    lists = list_columns(catalog)
     outputs = {name: catalog.select("doc_id", F.explode(F.array_compact(name))) for name in lists}
     return write_tsv_tables({"catalog": catalog.drop(*lists), **outputs}, folder, compress)
 

@@ -30,7 +30,7 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
 
     Raw tabs and line feeds, which JSON forbids inside strings but exports often hold, are deleted.
     """
-    record = json_values.parse_object(F.regexp_replace("line", r"[\t\n]", ""))
+    record = json_values.parse_object(F.replace(F.replace("line", F.lit("\t")), F.lit("\n")))
     filename = F.nullif(json_values.as_string(F.col("record")["filename"]), F.lit(""))
     parsed = with_computed(lines, record=record).withColumn("filename", filename)
     return _with_status(parsed, "filename")
@@ -49,7 +49,9 @@ def accepted(parsed: DataFrame, key: str = "filename") -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The other lines as they came, with their status as the `reason`."""
     origin = [name for name in ("file_path", "line_no", "line") if name in parsed.columns]
-    return parsed.where(F.col("status") != ACCEPTED).select(*origin, F.col("status").alias("reason"))
+    return parsed.where(F.col("status") != ACCEPTED).select(
+        *origin, F.col("status").alias("reason")
+    )
 
 
 def with_first_flag(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ ENCODED_COUNTS = {
 def read_feature_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read `filename`, `ngram`, `freq` lines, where spaces separate the words of an n-gram.
 
-    Every line gives a row, with its `file_path`, the `line` itself and the `reason` why it is
+    Every line gives a row, with its `file_uri`, the `line` itself and the `reason` why it is
     unusable, which is null for sound rows.
     """
     rows = split_cells(read_lines(spark, path), FEATURE_COUNTS)
@@ -37,7 +37,11 @@ def rejection_reason() -> Column:
 
 def with_rejection_reason(features: DataFrame) -> DataFrame:
     """Add `reason`, unless the reader already has."""
-    return features if "reason" in features.columns else features.withColumn("reason", rejection_reason())
+    return (
+        features
+        if "reason" in features.columns
+        else features.withColumn("reason", rejection_reason())
+    )
 
 
 def counted_words(features: DataFrame) -> DataFrame:

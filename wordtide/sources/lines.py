@@ -19,22 +19,24 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 def line_text() -> Column:
     """The `line` in a text source's `value`, without invalid UTF-8 and the CR of a CRLF ending."""
-    return F.regexp_replace(decode_utf8(F.col("value")), r"\r\z", "").alias("line")
+    # Plain replacing is several times faster than a regular expression, and no line holds an LF.
+    ended = F.concat(decode_utf8(F.col("value")), F.lit("\n"))
+    return F.replace(F.replace(ended, F.lit("\r\n")), F.lit("\n")).alias("line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`(file_path, line)` for each line, with `file_path` relative to `path`."""
+    """`(file_uri, line)` for each line."""
     files = spark.read.options(**TEXT_OPTIONS).text(path)
-    return files.select(_relative_path(spark, path), line_text())
+    return files.select(F.col("_metadata.file_path").alias("file_uri"), line_text())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lines` with a `line_no` that runs from 1 through the files in order of their paths.
+    """`(line_no, file_path, line)`, numbered from 1 through the files in order of their paths.
 
     Use it where the order matters: for headers, and to tell a first record from a repeat.
     """
     placed = spark.read.options(**TEXT_OPTIONS).text(path).select(
-        _relative_path(spark, path),
+        relative_path(spark, path, "_metadata.file_path"),
         line_text(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -61,10 +63,10 @@ def split_cells(lines: DataFrame, schema: str) -> DataFrame:
     return cells.select(*lines.columns, *columns, F.size("_cells").alias("n_cells"))
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
+def relative_path(spark: SparkSession, root: str, uri: str = "file_uri") -> Column:
     """A scanned file's decoded path below `root`; its name, if `root` is a file or a pattern."""
     folder = unquote(urlsplit(Location(spark, root).uri()).path).rstrip("/") + "/"
-    address = F.regexp_replace("_metadata.file_path", "^[^:/]+:(?://[^/]*)?", "")
+    address = F.regexp_replace(uri, "^[^:/]+:(?://[^/]*)?", "")
     full = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     below = F.when(full.startswith(folder), F.substr(full, F.lit(len(folder) + 1)))
     return below.otherwise(F.substring_index(full, "/", -1)).alias("file_path")

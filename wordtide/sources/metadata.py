@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.operators.lookup import look_up
 from wordtide.sources.catalog import ACCEPTED
 from wordtide.sources.lines import read_numbered_lines
 
@@ -61,7 +62,7 @@ def _split_under_headers(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_no"),
         F.split(F.min_by("line", "line_no"), "\t").alias("header"),
     )
-    data = lines.where(F.col("line") != "").join(headers, "file_path")
+    data = look_up(lines.where(F.col("line") != ""), headers, "file_path")
     below = data.where(F.col("line_no") > F.col("header_no"))
     return below.withColumn("cells", F.split("line", "\t"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.functions.logic import all_of
-from wordtide.operators.distribution import broadcast_if_small, union_all
+from wordtide.operators.distribution import union_all
+from wordtide.operators.lookup import look_up
 from wordtide.store import Store
 
 
@@ -52,22 +52,25 @@ def recall(history: DataFrame | None, batch: DataFrame, keys: Sequence[str]) ->
     """
     if history is None:
         return batch.limit(0)
-    wanted = broadcast_if_small(batch.select(*keys).distinct())
-    return _match(history, wanted, keys, "left_semi")
+    wanted = _keyed(batch, keys).select("_key").distinct()
+    return look_up(_keyed(history, keys), wanted, "_key", "left_semi").drop("_key")
 
 
 def unseen(batch: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose keys, nulls included, are not among `earlier`."""
-    return _match(batch, earlier, keys, "left_anti")
+    known = _keyed(earlier, keys).select("_key").distinct()
+    return _keyed(batch, keys).join(known, "_key", "left_anti").drop("_key")
 
 
-def add_to_totals(totals: DataFrame | None, increments: DataFrame, groups: Sequence[str]) -> DataFrame:
+def add_to_totals(
+    totals: DataFrame | None, increments: DataFrame, groups: Sequence[str]
+) -> DataFrame:
     """Running totals per group, after adding every other column of `increments` to them."""
     rows = increments if totals is None else union_all([totals, increments])
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in groups]
     return rows.groupBy(*groups).agg(*sums)
 
 
-def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(renamed, all_of(F.equal_null(key, f"_other_{key}") for key in keys), how)
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inside a struct, null equals null."""
+    return rows.withColumn("_key", F.struct(*keys))

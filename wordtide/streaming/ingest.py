@@ -36,7 +36,9 @@ def ingest_texts(texts: DataFrame, folder: str, every: str | None = None) -> Str
     return run_into_store(texts, store, "texts", stage, every)
 
 
-def ingest_feature_counts(features: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def ingest_feature_counts(
+    features: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Encode the single words in a stream of `(filename, ngram, freq)` rows.
 
     Suppliers send long works page by page, so rows are taken for completed documents too.

@@ -44,7 +44,7 @@ def track_words(
         earlier = recall(store.get("seen"), arrived, ["filename"])
         fresh = unseen(arrived, earlier, ["filename", "digest"])
         holders = fresh.where(F.col("hits") > 0).select("filename", *groups).distinct()
-        new_holders = unseen(holders, earlier.where(F.col("hits") > 0).dropDuplicates(["filename"]), ["filename"])
+        new_holders = unseen(holders, earlier.where(F.col("hits") > 0), ["filename"])
         increments = fresh.select(*groups, "hits", F.lit(0), "n_tokens").union(
             new_holders.select(*groups, F.lit(0), F.lit(1), F.lit(0))
         )
