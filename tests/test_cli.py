@@ -22,6 +22,7 @@ DELIVERY = {
     "later/input.txt": "three\tᏣᎳᎩ\n",
     "corrections": '{"filename": "three", "lang": "chr", "searchstring": "3"}',
     "scripts.tsv": "lang\tscript\nchr\tCherokee\nar\tArabic\n",
+    "encoded/unigrams/part": "1\t1\t7\n",
     "logs/access.log": f"192.0.2.1 GET /counts.py?query={quote(json.dumps(REQUEST))}\n",
 }
 
@@ -51,6 +52,11 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
         tmp_path / "hits"
     ) == "rank_no\tfilename\tsearchstring\n1\tthree\t3\n2\tone\t1\n"
     assert "|NULL |1 " in run("answer-logs @corpus @logs @answers")
+    run("export-searches @logs @searches")
+    assert folder_text(tmp_path / "searches") == "192.0.2.1\t\t1\t\t\tᏣᎳᎩ\t\t\n"
+    assert "1\tᏣᎳᎩ\t2\n" in folder_text(run("export-vocabulary @corpus @words").strip())
+    run("load-counts @corpus @encoded --replace")
+    assert "|7 " in run("query @corpus", json.dumps(REQUEST))
     run("export-catalog @corpus @export --gzip")
     assert folder_text(tmp_path / "export" / "catalog").count("\n") == 3
 

@@ -132,7 +132,7 @@ def test_appending_gives_the_answers_of_one_build_however_often_it_runs(spark, t
     assert contents(again) == once
     assert_rows(again.read("unclaimed"), [("stray", 1), (None, 1)])
 
-    compacted = maintenance.compact_corpus(spark, folder)
+    compacted = maintenance.compact_store(spark, folder)
     assert len(compacted.folders("unigrams")) == 1
     assert contents(compacted) == once
     assert_answers_like(Corpus.open(spark, folder), DOCUMENTS)
@@ -185,9 +185,10 @@ def test_a_stopped_load_takes_each_file_once(spark, tmp_path):
         exchange.load_encoded_counts(spark, delivery, folder, replace=True)
     assert_rows(count(Corpus.open(spark, folder), groups=[], measures="WordCount"), [(103,)])
     exchange.load_encoded_counts(spark, delivery, folder, replace=True)
+    write_files(tmp_path / "delivery", {"unigrams/late.txt": "1\t7\t10\n"})
     store = exchange.load_encoded_counts(spark, delivery, folder)
-    assert_rows(exchange.decode_counts(store), [("done", "a", None, 3), ("redone", "a", '"', 5)])
-    assert_rows(count(Corpus.from_store(store), groups=[], measures="WordCount"), [(3,)])
+    assert_rows(exchange.decode_counts(store), [("done", "a", None, 13), ("redone", "a", '"', 5)])
+    assert_rows(count(Corpus.from_store(store), groups=[], measures="WordCount"), [(13,)])
 
 
 def test_an_encoded_delivery_lists_what_it_covers(spark, tmp_path):

@@ -38,7 +38,7 @@ def test_every_point_has_its_own_best_documents(corpus):
         for row in densest(word, [d for d in DOCUMENTS if tag in d["tags"]], 2)
     ]
     best = top_documents_by_group(corpus, searches, ["tags"], k=2)
-    assert_rows(best.select("series", "tags", "filename", "score", "rank_no"), expected)
+    assert_rows(best.select("search", "tags", "filename", "score", "rank_no"), expected)
 
 
 @pytest.mark.parametrize("order", [{}, {"ordertype": "random", "counttype": "TextPercent"}])

@@ -58,20 +58,19 @@ def empty_corpus(stored_corpus, spark, folder):
     ).root
 
 
-def test_a_batch_that_spark_replays_after_its_commit_is_skipped(
-    spark, tmp_path, folder, monkeypatch
-):
+def test_a_batch_that_spark_replays_after_its_commit_is_skipped(spark, tmp_path, folder):
     spark.range(3).write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
-    for attempt in ("first", "second"):
-        # With a new checkpoint, Spark delivers batch 0 again, as if its own commit had been lost.
-        store = Store(spark, folder)
-        monkeypatch.setattr(
-            store, "checkpoint_folder", lambda _, name=attempt: str(tmp_path / name)
-        )
-        run_into_store(
-            stream, store, "ids", lambda batch, to=store: to.stage(append={"ids": batch})
-        ).awaitTermination()
+
+    def copy_into(store):
+        query = run_into_store(stream, store, "ids", lambda rows: store.stage(append={"ids": rows}))
+        query.awaitTermination()
+
+    copy_into(Store(spark, folder))
+    # With a new checkpoint, Spark delivers batch 0 again, as if its own commit had been lost.
+    restarted = Store(spark, folder)
+    restarted.properties["streams"]["ids"]["checkpoint"] = "_streams/forgetful"
+    copy_into(restarted)
     assert_rows(Store(spark, folder).read("ids"), [(0,), (1,), (2,)])
 
 
@@ -85,7 +84,7 @@ def test_streamed_texts_give_the_answers_of_a_build(spark, run_interrupted, empt
 
     append_documents(empty_corpus, small_library.records(spark), small_library.texts(spark))
     assert_answers_like(
-        Corpus.from_store(maintenance.compact_corpus(spark, empty_corpus)), DOCUMENTS
+        Corpus.from_store(maintenance.compact_store(spark, empty_corpus)), DOCUMENTS
     )
 
 

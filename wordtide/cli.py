@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.corpus import Corpus
 from wordtide.errors import FieldError, RequestError, StoreError
 from wordtide.operators.profiling import profile_fields
-from wordtide.plans import append, build, layout, maintenance, metadata, requests
+from wordtide.operators.vocabulary import DEFAULT_SIZE
+from wordtide.plans import append, build, exchange, layout, maintenance, metadata, requests
 from wordtide.session import create_session
 from wordtide.sinks import nested_json, tsv
+from wordtide.sinks.word_list import write_word_list
 from wordtide.sources.catalog import read_fields
 from wordtide.sources.lines import read_lines, read_numbered_lines
 from wordtide.store import Store
@@ -66,6 +68,11 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _load_counts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load id-encoded count files, or continue a stopped load."""
+    exchange.load_encoded_counts(spark, options.delivery, options.corpus, options.replace)
+
+
 def _merge_records(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert new and corrected catalog records."""
     outcomes = metadata.merge_records(options.corpus, read_numbered_lines(spark, options.catalog))
@@ -114,9 +121,19 @@ def _export_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     tsv.export_catalog(Corpus.open(spark, options.corpus).catalog, options.output, options.gzip)
 
 
+def _export_vocabulary(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the vocabulary as the next edition of a word list."""
+    print(write_word_list(Store(spark, options.corpus).read("vocabulary"), options.folder))
+
+
+def _export_searches(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write one tab-separated line per search in a folder of access logs."""
+    requests.export_searches(spark, options.logs, options.output)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge appended counts, and list the folders that are no longer used."""
-    print(*maintenance.compact_corpus(spark, options.corpus).unused_folders(), sep="\n")
+    print(*maintenance.compact_store(spark, options.corpus).unused_folders(), sep="\n")
 
 
 def _show(result: DataFrame) -> None:
@@ -129,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     corpus = {"corpus": "the corpus's folder"}
     catalog = {"catalog": "JSON-lines catalog: a file or a folder"}
     fields = {"fields": "JSON file of field descriptions"}
+    logs = {"logs": "plain and gzipped access logs"}
     output = {"output": "a new folder"}
 
     def add(name: str, run: Command, /, **positional: str) -> argparse.ArgumentParser:
@@ -145,11 +163,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--text-dir", help="a folder tree with one text per file")
     building.add_argument("--counts", help="files of lines: filename, n-gram and count")
     building.add_argument(
-        "--vocabulary-size", type=int, default=build.DEFAULT_SIZE, help="0 keeps every word"
+        "--vocabulary-size", type=int, default=DEFAULT_SIZE, help="0 keeps every word"
     )
     building.add_argument("--no-bigrams", action="store_true", help="store no word pairs")
     building.add_argument("--restart", action="store_true", help="ignore a stopped build's stages")
 
+    command = add("load-counts", _load_counts, **corpus, delivery="holds unigrams/ and bigrams/")
+    command.add_argument("--replace", action="store_true", help="drop the corpus's earlier counts")
+
     add("merge-records", _merge_records, **corpus, **catalog)
     command = add(
         "add-metadata", _add_metadata, **corpus, name="its name", files="a file or folder"
@@ -164,9 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="a new folder; by default the first rows are printed")
     command.add_argument("--format", choices=["tsv", "json", "parquet"], default="tsv")
 
-    add("answer-logs", _answer_logs, **corpus, logs="plain and gzipped access logs", **output)
-    add("export-catalog", _export_catalog, **corpus, **output).add_argument(
-        "--gzip", action="store_true"
-    )
+    add("answer-logs", _answer_logs, **corpus, **logs, **output)
+    add("export-searches", _export_searches, **logs, **output)
+    add("export-vocabulary", _export_vocabulary, **corpus, folder="the word list's folder")
+    command = add("export-catalog", _export_catalog, **corpus, **output)
+    command.add_argument("--gzip", action="store_true", help="compress the files")
     add("compact", _compact, **corpus)
     return parser

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordtide.functions.constants import constant
+
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
@@ -41,7 +43,7 @@ def parse_date(text: Column | str) -> Column:
     reordered = lower = F.lower(trimmed)
     for form, rewriting in _OTHER_FORMS.items():
         reordered = F.regexp_replace(reordered, form, rewriting)
-    months = F.str_to_map(F.lit(",".join(f"{name}:{n}" for name, n in _MONTH_NUMBERS.items())))
+    months = constant(_MONTH_NUMBERS, "map<string,string>")
     month = F.coalesce(F.try_element_at(months, F.regexp_extract(lower, "[a-z]+", 0)), F.lit("0"))
     iso = F.when(trimmed.rlike(_ISO_DATE), F.replace(trimmed, F.lit("Z"))).when(
         lower.rlike("|".join(_OTHER_FORMS)), F.regexp_replace(reordered, "[a-z]+", month)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.constants import constant
 from wordtide.operators.lookup import look_up
 from wordtide.operators.ngrams import add_up
 from wordtide.session import materialize
@@ -75,7 +76,7 @@ class NaiveBayes:
             .agg(F.array(*scores).cast("array<double>").alias("scores"))
         )
         best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
-        labels = F.lit(list(self.labels)).cast("array<string>")
+        labels = constant(self.labels, "array<string>")
         return scored.select("filename", F.get(labels, best).alias("predicted"))
 
 

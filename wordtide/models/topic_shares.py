@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.constants import constant
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.ngrams import add_up
 from wordtide.session import materialize
@@ -28,27 +29,22 @@ def model_from_counts(
     topic_words: DataFrame, smoothing: float = 0.01
 ) -> tuple[DataFrame, list[int]]:
     """The model behind `(word, topic, freq)` counts, and the topic at each place of `weights`."""
-    counts = materialize(
-        add_up(topic_words.where(F.col("freq") > 0), "word", "topic"), "topic-words"
-    )
+    positive = topic_words.where(F.col("freq") > 0)
+    counts = materialize(add_up(positive, "word", "topic"), "topic-words")
     n_words = counts.agg(F.count_distinct("word")).scalar()
-    masses = add_up(counts, "topic").select("topic", F.col("freq") + n_words * smoothing)
-    mass = dict(masses.orderBy("topic").limit(MAX_TOPICS + 1).collect())
-    if len(mass) > MAX_TOPICS:
+    masses = add_up(counts, "topic").withColumn("mass", F.col("freq") + n_words * smoothing)
+    topics = [row.asDict() for row in masses.orderBy("topic").limit(MAX_TOPICS + 1).collect()]
+    if len(topics) > MAX_TOPICS:
         raise ValueError(f"a model can have at most {MAX_TOPICS} topics")
-    by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "freq"))).alias("by_topic")
-    masses_in_order = F.map_entries(
-        F.str_to_map(F.lit(",".join(f"{t}:{m}" for t, m in mass.items())))
-    )
 
     def weight(topic: Column) -> Column:
-        count = F.coalesce(F.try_element_at("by_topic", topic["key"].cast("int")), F.lit(0))
-        return (count + smoothing) / topic["value"].cast("double")
+        count = F.coalesce(F.col("by_topic")[topic["topic"]], F.lit(0))
+        return (count + smoothing) / topic["mass"]
 
-    weights = F.transform(masses_in_order, weight).alias("weights")
-    return materialize(
-        counts.groupBy("word").agg(by_topic).select("word", weights), "topic-model"
-    ), list(mass)
+    by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "freq"))).alias("by_topic")
+    weights = F.transform(constant(topics, "array<struct<topic:int,mass:double>>"), weight)
+    model = counts.groupBy("word").agg(by_topic).select("word", weights.alias("weights"))
+    return materialize(model, "topic-model"), [topic["topic"] for topic in topics]
 
 
 def estimate_shares(
@@ -56,8 +52,8 @@ def estimate_shares(
 ) -> DataFrame:
     """`(key, shares)` for each document of the `(key, word, freq)` counts that has model words.
 
-    Documents are independent, so all iterations of a document run inside one task, after a single
-    shuffle. The rare ones too large for that take one distributed pass per iteration instead.
+    Documents are independent, so all iterations of one run inside a task, with no shuffle between
+    them. The rare ones too large for that take one distributed pass per iteration instead.
     """
     n_words, n_topics = model.agg(F.count("*"), F.max(F.size("weights"))).first()
     longest = MAX_CELLS_IN_TASK // (n_topics or 1)
@@ -79,7 +75,7 @@ def estimate_shares(
 def list_shares(shares: DataFrame, topics: Sequence[int]) -> DataFrame:
     """One `(key, topic, share)` row for each element of `shares`."""
     listed = shares.select(shares.columns[0], F.posexplode("shares").alias("place", "share"))
-    topic = F.lit(list(topics)).cast("array<int>")[F.col("place")].alias("topic")
+    topic = constant(topics, "array<int>")[F.col("place")].alias("topic")
     return listed.select(shares.columns[0], topic, "share")
 
 
@@ -98,6 +94,7 @@ def _solve_in_tasks(known: DataFrame, model: Lookup, key: str, iterations: int)
         yield pa.record_batch({key: names.dictionary, "shares": pa.array(list(shares))})
 
     def solve_whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold back each batch's last document, which may continue in the next batch."""
         held: list[pa.RecordBatch] = []
         for batch in filter(len, batches):
             last_starts_at = batch[key].index(batch[key][-1]).as_py()
@@ -108,26 +105,23 @@ def _solve_in_tasks(known: DataFrame, model: Lookup, key: str, iterations: int)
         if held:
             yield from solve(pa.Table.from_batches(held))
 
-    rows = model.join(known, "word").select(key, "freq", "weights")
-    by_document = rows.repartition(key).sortWithinPartitions(key)
+    if model.is_small:
+        rows = model.join(known.repartition(key), "word")
+    else:
+        rows = model.join(known, "word").repartition(key)
+    by_document = rows.select(key, "freq", "weights").sortWithinPartitions(key)
     schema = f"{key} {dict(known.dtypes)[key]}, shares array<double>"
     return by_document.mapInArrow(solve_whole_documents, schema)
 
 
 def _solve_across_tasks(rows: DataFrame, key: str, n_topics: int, iterations: int) -> DataFrame:
-    shares = rows.select(
-        key, F.array_repeat(F.lit(1 / n_topics), n_topics).alias("shares")
-    ).distinct()
+    equal = F.array_repeat(F.lit(1 / n_topics), n_topics)
+    parts = F.zip_with("shares", "weights", lambda share, weight: share * weight)
+    scale = F.col("freq") / F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
+    received = [F.sum(F.get("parts", t) * F.col("scale")) / F.sum("freq") for t in range(n_topics)]
+
+    shares = rows.select(key).distinct().withColumn("shares", equal)
     for _ in range(iterations):
-        weighted = look_up(rows, shares, key).select(
-            key, "freq", F.zip_with("shares", "weights", lambda s, w: s * w).alias("parts")
-        )
-        scale = F.col("freq") / F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
-        received = [
-            F.sum(F.col("parts")[t] * F.col("scale")) / F.sum("freq") for t in range(n_topics)
-        ]
-        updated = (
-            weighted.withColumn("scale", scale).groupBy(key).agg(F.array(*received).alias("shares"))
-        )
-        shares = materialize(updated, "shares")
+        divided = look_up(rows, shares, key).withColumn("parts", parts).withColumn("scale", scale)
+        shares = materialize(divided.groupBy(key).agg(F.array(*received).alias("shares")), "shares")
     return shares

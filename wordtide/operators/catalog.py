@@ -6,7 +6,6 @@ also carry `record`, a map of marked values (see `wordtide.functions.json_values
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 
 from wordtide.fields import STORAGE_TYPES, Field, catalog_fields
 from wordtide.functions import json_values
+from wordtide.functions.constants import constant
 from wordtide.functions.dates import TIME_AXES, parse_date, year_as_date_text
 from wordtide.functions.text import cast_if_shaped
 from wordtide.operators.columns import with_computed
@@ -168,12 +168,11 @@ def _texts_by_field(fields: Sequence[Field], coerce: bool) -> Column:
     def strict(name: Column, kind: Column) -> Column:
         given = F.col("record")[name]
         value = F.when(~(kind["single"] & json_values.is_list(given)), given)
-        return F.when(
-            kind["shaped"], json_values.texts(value)
-        ).otherwise(json_values.strings(value))
+        numbers_too = F.when(kind["shaped"], json_values.texts(value))
+        return numbers_too.otherwise(json_values.strings(value))
 
     kinds = {f.name: {"single": f.is_unique, "shaped": bool(_shape(f))} for f in fields}
-    kind_by_name = F.from_json(F.lit(json.dumps(kinds)), "map<string,map<string,boolean>>")
+    kind_by_name = constant(kinds, "map<string,map<string,boolean>>")
     return F.transform_values(kind_by_name, coerced if coerce else strict)
 
 

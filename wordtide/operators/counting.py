@@ -80,9 +80,8 @@ def count_spellings(
     `n_spellings`, the number of different words that matched.
     """
     if corpus.vocabulary is None:
-        matches = expand_terms(
-            corpus.unigrams.withColumnRenamed("word1", "word"), words, collations
-        )
+        spelled = corpus.unigrams.withColumnRenamed("word1", "word")
+        matches = expand_terms(spelled, words, collations)
     else:
         spellings = expand_terms(corpus.vocabulary, words, collations).drop("freq")
         matches = look_up(corpus.unigrams, spellings, "word_id")
@@ -122,25 +121,17 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
 
     searches = _named("_search", [series.search for series in request.series])
     comparisons = _named("_comparison", [series.comparison for series in request.series])
-    side_by_side = request.shared_groups == request.groups
-    if side_by_side or not comparisons:
-        comparisons = {
-            selection: searches.get(selection, n) for selection, n in comparisons.items()
-        }
-        wide = tally(searches | comparisons, request.groups)
-    else:
+    if request.has_starred_group and comparisons:
         parents = tally(comparisons, request.shared_groups)
         wide = join_on_groups(tally(searches, request.groups), parents, request.shared_groups)
+    else:
+        searches = comparisons = comparisons | searches
+        wide = tally(searches, request.groups)
 
-    rows = []
-    for number, series in enumerate(request.series, 1):
-        sides = [
-            searches[series.search], *([comparisons[series.comparison]] if comparisons else [])
-        ]
-        tallied = [f"{side}_{unit}" for side in sides for unit in ("words", "texts")]
-        counts = [F.coalesce(t, F.lit(0)).alias(name) for t, name in zip(tallied, BASE_COUNTS)]
-        found = any_of(F.isnotnull(f"{side}_words") for side in sides[: 2 if side_by_side else 1])
-        rows.append(F.struct(F.lit(number).alias("series_no"), *counts, found.alias("_found")))
+    rows = [
+        _series_row(request, number, searches[series.search], comparisons.get(series.comparison))
+        for number, series in enumerate(request.series, 1)
+    ]
     long = wide.select(*request.groups, F.inline(F.array(*rows)))
     return (long.where("_found") if request.groups else long).drop("_found")
 
@@ -173,3 +164,13 @@ def value_of(measure: Measure) -> Column:
 def _named(prefix: str, selections: Sequence[Selection | None]) -> dict[Selection, str]:
     distinct = dict.fromkeys(selection for selection in selections if selection is not None)
     return {selection: f"{prefix}_{index}" for index, selection in enumerate(distinct)}
+
+
+def _series_row(request: CountRequest, number: int, search: str, comparison: str | None) -> Column:
+    """One series' base counts, picked from the tallies with these names."""
+    sides = [search, comparison] if comparison else [search]
+    tallies = [f"{side}_{unit}" for side in sides for unit in ("words", "texts")]
+    counts = [F.coalesce(tally, F.lit(0)).alias(name) for tally, name in zip(tallies, BASE_COUNTS)]
+    deciding = [search] if request.has_starred_group else sides
+    found = any_of(F.isnotnull(f"{side}_words") for side in deciding)
+    return F.struct(F.lit(number).alias("series_no"), *counts, found.alias("_found"))

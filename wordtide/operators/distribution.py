@@ -22,7 +22,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -47,9 +47,10 @@ class WordCodec:
 
     def encode_bigrams(self, counts: DataFrame) -> DataFrame:
         """Encode and add up `(doc_id, word1, word2, freq)` rows whose words are both known."""
+        known = counts
         for name in ("word1", "word2"):
-            counts = self._lookup(name).join(counts, name)
-        return add_up(counts, "doc_id", "word1_id", "word2_id")
+            known = self._lookup(name).join(known, name, keys_like=counts)
+        return add_up(known, "doc_id", "word1_id", "word2_id")
 
     def decode(self, counts: DataFrame) -> DataFrame:
         """Replace each word id by its word, dropping rows with unknown ids."""
@@ -57,8 +58,8 @@ class WordCodec:
 
     def check(self, counts: DataFrame, registry: DataFrame) -> DataFrame:
         """Add `reason`: why a row of encoded counts is unusable, or null if it is sound."""
-        spelled = self._with_words(counts, "left")
-        looked_up = look_up(spelled, registry.select("doc_id", "filename"), "doc_id", "left")
+        documents = Lookup.of(registry.select("doc_id", "filename"))
+        looked_up = documents.join(self._with_words(counts, "left"), "doc_id", "left", counts)
         unknown_word = any_of(
             F.isnull(name.removesuffix("_id")) for name in word_id_columns(counts)
         )
@@ -70,9 +71,10 @@ class WordCodec:
         return looked_up.select(*counts.columns, reason.alias("reason"))
 
     def _with_words(self, counts: DataFrame, how: str) -> DataFrame:
+        spelled = counts
         for name in word_id_columns(counts):
-            counts = self._lookup(name.removesuffix("_id")).join(counts, name, how)
-        return counts
+            spelled = self._lookup(name.removesuffix("_id")).join(spelled, name, how, counts)
+        return spelled
 
     def _lookup(self, name: str) -> Lookup:
         return self._vocabulary.named(name, f"{name}_id")

@@ -51,11 +51,9 @@ def distinctive_words(
 def strongest_changes(scores: DataFrame, keys: Sequence[str], k: int = 100) -> DataFrame:
     """The `k` most `rising` and `falling` rows of a result with a `dunning` column."""
     score = F.col("dunning")
-    directed = scores.withColumn(
-        "direction", F.when(score > 0, "rising").when(score < 0, "falling")
-    )
-    ranked = top_rows_within(directed, ["direction"], [F.abs(score).desc(), *keys], k)
-    return ranked.where(score != 0)
+    direction = F.when(score > 0, "rising").otherwise("falling")
+    changed = scores.where(score != 0).withColumn("direction", direction)
+    return top_rows_within(changed, ["direction"], [F.abs(score).desc(), *keys], k)
 
 
 def _set_sizes(inside: DataFrame, per_word: DataFrame, field: str) -> DataFrame:

@@ -37,6 +37,12 @@ def passes(limit: Limits | FieldLimit, schema: StructType) -> Column:
     return _value_passes(F.col(limit.field), data_type, limit)
 
 
+def holds_numbers(data_type: DataType) -> bool:
+    """Whether a field's values, or those in its list, are numbers."""
+    value_type = data_type.elementType if isinstance(data_type, ArrayType) else data_type
+    return isinstance(value_type, NumericType)
+
+
 def text_as_number(text: Column) -> Column:
     """The number that a text such as ` 007` or `-12.5` stands for; null for `12a`."""
     return cast_if_shaped(F.trim(text), DECIMAL, "double")
@@ -62,7 +68,7 @@ def _comparable(
     """The value in each form that is needed, with the operands to compare in that form."""
     texts = [F.lit(operand) for operand in operands if isinstance(operand, str)]
     numbers = [F.lit(operand) for operand in operands if not isinstance(operand, str)]
-    if isinstance(data_type, NumericType):
+    if holds_numbers(data_type):
         return [(value, numbers + [text_as_number(text) for text in texts])]
     text = value.cast("string")
     as_text = [(F.lower(text), [F.lower(operand) for operand in texts])] if texts else []

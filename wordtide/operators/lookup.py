@@ -7,7 +7,6 @@ such partitions only when both sides come straight from a shuffle, so it is not
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from wordtide.functions.constants import constant
+
 # The session setting that bounds a broadcast table's measured size in bytes, and its default.
 BROADCAST_LIMIT = "spark.wordtide.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -49,12 +50,22 @@ class Lookup:
         """The same table with these column names."""
         return replace(self, table=self.table.toDF(*names))
 
-    def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """`rows.join(table, on, how)` for an inner, left, left semi or left anti join."""
+    def join(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        keys_like: DataFrame | None = None,
+    ) -> DataFrame:
+        """`rows.join(table, on, how)` for an inner, left, left semi or left anti join.
+
+        Hot keys are found by sampling `rows`. Where those take a shuffle to compute, `keys_like`
+        names the cheaper rows that they come from.
+        """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
-        pieces = _pieces_per_key(rows, keys)
+        pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys)
         # The salt does not depend on the order of rows, so a retried task places them alike.
         content = [rows[c.name] for c in rows.schema if not isinstance(c.dataType, MapType)]
         salt = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *content), pieces))
@@ -80,13 +91,16 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     # Fewer than `in_all` keys can each have more than one piece's share.
     hot = sampled.select("key", F.ceil(share * in_all).alias("n")).where(F.col("n") > 1).collect()
     pieces = dict(sorted(hot, key=lambda row: -row["n"]))
-    listed = F.from_json(F.lit(json.dumps(pieces)), "map<string,int>")[fingerprint.cast("string")]
+    listed = constant(pieces, "map<string,int>")[fingerprint.cast("string")]
     return F.when(fingerprint.isin(list(pieces)), listed).otherwise(1)
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         return sum((_bytes(value[part.name], part.dataType) for part in data_type), _CELL_BYTES)
+    if isinstance(data_type, MapType):
+        keys = _bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        return keys + _bytes(F.map_values(value), ArrayType(data_type.valueType))
     if isinstance(data_type, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda n, v: n + _bytes(v, data_type.elementType))
     elif isinstance(data_type, (StringType, BinaryType)):

@@ -75,7 +75,7 @@ def top_documents_by_group(
 ) -> DataFrame:
     """`search_documents` for every point of a chart, in one pass over the counts.
 
-    `searches` maps each line's label, returned as `series`, to its limits.
+    `searches` maps each line's label, returned as `search`, to its limits.
     """
     selections = {label: Selection.from_limits(limits) for label, limits in searches.items()}
     wanted = [*selections.values(), _ALL_WORDS]
@@ -86,16 +86,17 @@ def top_documents_by_group(
     matches = tally.rows.select(
         *map(tally.group, dict.fromkeys([*groups, *_fields(corpus)])),
         tally.hits(_ALL_WORDS).alias("nwords"),
-        F.stack(F.lit(len(selections)), *cells).alias("series", "hits"),
+        F.stack(F.lit(len(selections)), *cells).alias("search", "hits"),
     )
     scored = matches.where(F.isnotnull("hits")).select(
         "*", _density(F.col("hits"), F.col("nwords"))
     )
-    return top_rows_within(scored, ["series", *groups], [F.desc("score"), corpus.arrival_order], k)
+    return top_rows_within(scored, ["search", *groups], [F.desc("score"), corpus.arrival_order], k)
 
 
 def _fields(corpus: Corpus) -> list[str]:
-    return [name for name in corpus.catalog.columns if name not in ("nwords", "hits", "score")]
+    computed = ("search", "hits", "nwords", "score")
+    return [name for name in corpus.catalog.columns if name not in computed]
 
 
 def _density(hits: Column, length: Column) -> Column:

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wordtide.operators.distribution import join_on_groups, union_all
+from wordtide.operators.distribution import join_on_groups, union_named
 from wordtide.operators.lookup import look_up
 from wordtide.session import materialize
 
@@ -41,10 +42,7 @@ def estimate_vocabulary(documents: DataFrame, words: DataFrame, field: str) -> D
         F.hll_union_agg("words").alias("words"),
         F.hll_union_agg("texts").alias("texts"),
     )
-    extents = [
-        sketches.withColumn("extent", F.lit(field)), merged.withColumn("extent", F.lit("corpus"))
-    ]
-    return union_all(extents).select(
+    return union_named("extent", {field: sketches, "corpus": merged}).select(
         "extent",
         field,
         "word_count",
@@ -56,9 +54,10 @@ def estimate_vocabulary(documents: DataFrame, words: DataFrame, field: str) -> D
 def frequent_rows(items: DataFrame, min_share: float) -> DataFrame:
     """The values that make up at least `min_share` of the rows, by Misra-Gries summaries.
 
-    Adds `approx_freq` and `total`, the exact number of rows. Nothing below half that share is
-    reported, and an estimate falls short by at most a quarter of `min_share * total`. Summaries
-    add up without losing this bound (Agarwal et al., "Mergeable summaries", 2012).
+    Adds `approx_freq` and `total`, the exact number of rows. An estimate is never too high and
+    falls short by at most a quarter of `min_share * total`, so values within that margin of the
+    share may be reported too. The tasks' summaries add up without losing this bound (Agarwal et
+    al., "Mergeable summaries", 2012).
     """
     names, counters = items.columns, math.ceil(4 / min_share)
 
@@ -82,12 +81,10 @@ def frequent_rows(items: DataFrame, min_share: float) -> DataFrame:
             tables = [shrink(held), pa.table({"seen": [seen]})]
             yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
-    schema = ", ".join(
-        [*(f"`{name}` {kind}" for name, kind in items.dtypes), "freq long, seen long"]
-    )
-    sums = items.mapInArrow(summarize, schema).groupBy(*names).agg(
-        F.sum("freq").alias("approx_freq"), F.sum("seen").alias("seen")
-    )
+    schema = StructType(items.schema.fields[:]).add("freq", "long").add("seen", "long")
+    summaries = items.mapInArrow(summarize, schema.toNullable()).groupBy(*names)
+    sums = summaries.agg(F.sum("freq").alias("approx_freq"), F.sum("seen").alias("seen"))
     sums = materialize(sums, "frequent-rows")
     counted = join_on_groups(sums, sums.agg(F.sum("seen").alias("total")), [])
-    return counted.where(F.col("approx_freq") >= F.col("total") * (min_share * 0.6)).drop("seen")
+    lowest_possible = F.col("total") * (min_share - 1 / counters)
+    return counted.where(F.col("approx_freq") >= lowest_possible).drop("seen")

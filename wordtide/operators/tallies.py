@@ -124,8 +124,8 @@ class DocumentTally:
         columns = {name: what for what, name in self._counted.items()}
         hits = _scan(self._corpus, columns, self._splits, self._collation)
         if not lookup.is_small:
-            hits = _sum_up(hits, columns)
-        elif counts_texts:
+            return lookup.join(_sum_up(hits, columns), key, keys_like=hits)
+        if counts_texts:
             hits = _sum_up(lookup.join(hits, key, "left_semi"), columns)
         return lookup.join(hits, key)
 

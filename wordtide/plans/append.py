@@ -83,17 +83,17 @@ def append_documents(folder: str, records: DataFrame, texts: DataFrame) -> Store
     codec = layout.word_codec(store)
     encoded = codec.encode_texts(encoding.with_doc_ids(texts, pending), layout.keeps_bigrams(store))
     written = store.stage(
-        replace={"deliveries": encoding.count_by_filename(texts, catalog)},
+        replace={"offered": encoding.count_by_filename(texts, catalog)},
         append={name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()},
     )
-    counted = written["deliveries"].join(pending, "doc_id", "left_semi")
-    reports = {"unclaimed": encoding.unregistered(written["deliveries"])}
+    counted = written["offered"].join(pending, "doc_id", "left_semi")
+    reports = {"unclaimed": encoding.unregistered(written["offered"])}
     if "leftovers" in store:
         recounted = Lookup.of(counted.select("doc_id"))
         reports["leftovers"] = recounted.join(store.read("leftovers"), "doc_id", "left_anti")
     measured = measure_documents(written | {"deliveries": counted})
     layout.stage_catalog(store, add_lengths(catalog, measured), beside=reports)
-    store.forget("deliveries")
+    store.forget("offered")
     store.commit()
     return store
 

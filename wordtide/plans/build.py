@@ -12,7 +12,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +76,11 @@ def build_corpus(
     """
     if (texts is None) == (feature_counts is None):
         raise RequestError("a build takes either texts or feature counts")
-    store = Store(records.sparkSession, folder)
-    draft = _open_draft(
-        store, fields, options, resume, "texts" if feature_counts is None else "counts"
-    )
+    source = "texts" if feature_counts is None else "feature counts"
+    build = _Build(Store(records.sparkSession, folder), fields, options, [source], resume)
     if feature_counts is None:
-        _build_from_texts(draft, lambda: records, texts, options)
-    else:
-        _build_from_counts(draft, lambda: records, feature_counts, options)
-    return _finish(store, draft)
+        return build.from_texts(records, texts)
+    return build.from_feature_counts(records, feature_counts)
 
 
 def build_corpus_from_files(
@@ -100,140 +95,131 @@ def build_corpus_from_files(
     options: BuildOptions = BuildOptions(),
     resume: bool = True,
 ) -> Store:
-    """`build_corpus` for a raw delivery: a JSON-lines catalog and its field descriptions, with
-    line bundles, a folder tree of texts or both, or else with feature-count files.
+    """`build_corpus` for a raw delivery of files.
 
-    Unreadable descriptions are refused before any work. Bad lines never stop the build; they are
-    kept in the tables `rejected_records` and `skipped_lines`.
+    The catalog is JSON lines. Texts come as line bundles, as a folder tree or both, unless
+    `counts_path` holds feature counts instead. Unreadable field descriptions are refused before
+    any work. Bad lines never stop the build; they are kept in the tables `rejected_records` and
+    `skipped_lines`.
     """
     fields = read_fields(spark, fields_path)
     if bool(bundles_path or text_dir) == bool(counts_path):
         raise RequestError("a build takes either texts or feature counts")
-    store = Store(spark, folder)
     paths = [catalog_path, bundles_path, text_dir, counts_path]
-    draft = _open_draft(store, fields, options, resume, paths)
-
-    @cache
-    def parsed() -> DataFrame:
-        return read_catalog(spark, catalog_path)
-
-    def records() -> DataFrame:
-        return catalog.conform_records(accepted(parsed()), fields)
+    build = _Build(Store(spark, folder), fields, options, paths, resume)
 
-    inputs = {"rejected_records": lambda: rejected(parsed())}
+    inputs = {"catalog_lines": lambda: read_catalog(spark, catalog_path)}
+    texts = []
     if bundles_path:
-        bundled, tabless = read_text_lines(spark, bundles_path)
-        inputs["skipped_lines"] = tabless
+        bundled, inputs["skipped_lines"] = read_text_lines(spark, bundles_path)
+        texts.append(bundled)
     if text_dir:
         # Small files are slow to open, so they are gathered once and not read in every pass.
-        inputs["gathered_texts"] = lambda: read_text_dir(spark, text_dir)
-    _stage(draft, **inputs)
+        inputs["single_texts"] = lambda: read_text_dir(spark, text_dir)
+    read = build.stage(**inputs)
+    if text_dir:
+        texts.append(read["single_texts"])
 
+    records = catalog.conform_records(accepted(read["catalog_lines"]), fields)
+    build.stage(rejected_records=rejected(read["catalog_lines"]))
     if counts_path:
-        _build_from_counts(draft, records, counts.read_feature_counts(spark, counts_path), options)
-    else:
-        sources = [bundled] if bundles_path else []
-        texts = union_all(sources + ([draft.read("gathered_texts")] if text_dir else []))
-        _build_from_texts(draft, records, texts, options)
-    return _finish(store, draft)
+        return build.from_feature_counts(records, counts.read_feature_counts(spark, counts_path))
+    return build.from_texts(records, union_all(texts))
 
 
 def build_catalog(folder: str, records: DataFrame, fields: Sequence[Field]) -> Store:
     """Store a corpus that has documents and metadata but no counts."""
     store = Store(records.sparkSession, folder)
-    draft = _open_draft(store, fields, BuildOptions(), resume=False, inputs="catalog")
+    draft = store.draft("catalog")
+    layout.declare_fields(draft, fields)
     documents = catalog.number_documents(catalog.prepare_documents(records, fields))
     layout.stage_catalog(draft, uncounted(documents))
     store.publish(draft)
     return store
 
 
-def _open_draft(
-    store: Store, fields: Sequence[Field], options: BuildOptions, resume: bool, inputs: object
-) -> Store:
-    settings = json.dumps([inputs, asdict(options), [field.description() for field in fields]])
-    draft = store.draft("build-" + hashlib.sha256(settings.encode()).hexdigest()[:16])
-    if not resume:
-        draft.forget(*draft.tables)
-    layout.declare_fields(draft, fields)
-    draft.properties["token_pattern"] = options.token_pattern
-    return draft
-
-
-def _stage(draft: Store, **tables: DataFrame | Callable[[], DataFrame]) -> None:
-    """Make and commit those of the tables that an earlier attempt did not finish."""
-    missing = {name: make for name, make in tables.items() if name not in draft}
-    if missing:
-        log.info("building %s", ", ".join(missing))
-        draft.commit(missing)
-
-
-def _stage_ids(
-    draft: Store, records: Callable[[], DataFrame], words: DataFrame, options: BuildOptions
-) -> None:
-    fields = layout.declared_fields(draft)
-
-    def documents() -> DataFrame:
-        return catalog.number_documents(catalog.prepare_documents(records(), fields))
-
-    def vocabulary() -> DataFrame:
-        numbered = number_words(ngrams.add_up(words, "word"), options.vocabulary_size)
-        return with_match_keys(spread(numbered))
-
-    _stage(draft, documents=documents, vocabulary=vocabulary)
-
-
-def _stage_counts(draft: Store, encoded: dict[str, DataFrame], **reports: DataFrame) -> None:
-    tables = {name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()}
-    names = layout.categorical_names(draft)
-    _stage(
-        draft,
-        **tables,
-        **reports,
-        categories=lambda: rank_categories(draft.read("documents"), names),
-    )
-
-
-def _build_from_texts(
-    draft: Store, records: Callable[[], DataFrame], texts: DataFrame, options: BuildOptions
-) -> None:
-    # Tokenizing again costs less than shuffling and storing tokens as strings between the passes.
-    _stage_ids(draft, records, ngrams.words(texts, pattern=options.token_pattern), options)
-    documents = draft.read("documents")
-    claimed = encoding.with_doc_ids(texts, documents)
-    _stage_counts(
-        draft,
-        layout.word_codec(draft).encode_texts(claimed, options.bigrams),
-        deliveries=encoding.count_by_filename(texts, documents),
-    )
-
-
-def _build_from_counts(
-    draft: Store, records: Callable[[], DataFrame], features: DataFrame, options: BuildOptions
-) -> None:
-    words = counts.counted_words(features)
-    _stage_ids(draft, records, words, options)
-    documents, codec = draft.read("documents"), layout.word_codec(draft)
-    encoded = {"unigrams": codec.encode_unigrams(encoding.with_doc_ids(words, documents))}
-    if options.bigrams:
-        pairs = encoding.with_doc_ids(counts.counted_pairs(features), documents)
-        encoded["bigrams"] = codec.encode_bigrams(pairs)
-    _stage_counts(
-        draft,
-        encoded,
-        unclaimed=encoding.unregistered(encoding.count_by_filename(features, documents)),
-        rejected_counts=counts.with_rejection_reason(features).where(F.isnotnull("reason")),
-    )
-
-
-def _finish(store: Store, draft: Store) -> Store:
-    counted = {name: draft.get(name) for name in ("deliveries", "unigrams", "bigrams")}
-    tables = {
-        "catalog": add_lengths(uncounted(draft.read("documents")), measure_documents(counted))
-    }
-    if "deliveries" in draft:
-        tables["unclaimed"] = encoding.unregistered(counted["deliveries"])
-    draft.stage(tables)
-    draft.forget("documents", "deliveries", "gathered_texts")
-    store.publish(draft)
-    return store
+class _Build:
+    """The stages of one build: ids, then counts, then the catalog with its lengths."""
+
+    def __init__(
+        self,
+        store: Store,
+        fields: Sequence[Field],
+        options: BuildOptions,
+        sources: Sequence[str | None],
+        resume: bool,
+    ) -> None:
+        self._store, self._fields, self._options = store, fields, options
+        settings = json.dumps([sources, asdict(options), [field.description() for field in fields]])
+        self._draft = store.draft("build-" + hashlib.sha256(settings.encode()).hexdigest()[:16])
+        if not resume:
+            self._draft.forget(*self._draft.tables)
+        layout.declare_fields(self._draft, fields)
+        self._draft.properties["token_pattern"] = options.token_pattern
+
+    def stage(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """These tables as stored, after making those that an earlier attempt did not finish."""
+        missing = {name: table for name, table in tables.items() if name not in self._draft}
+        if missing:
+            log.info("building %s", ", ".join(missing))
+            self._draft.commit(missing)
+        return {name: self._draft.read(name) for name in tables}
+
+    def from_texts(self, records: DataFrame, texts: DataFrame) -> Store:
+        """Finish the build with `(filename, text)` rows."""
+        # Tokenizing in each pass costs less than shuffling and storing tokens as strings.
+        words = ngrams.words(texts, pattern=self._options.token_pattern)
+        documents, codec = self._assign_ids(records, words)
+        claimed = encoding.with_doc_ids(texts, documents)
+        counted = self._count(
+            documents,
+            codec.encode_texts(claimed, self._options.bigrams),
+            deliveries=encoding.count_by_filename(texts, documents),
+        )
+        unclaimed = encoding.unregistered(counted["deliveries"])
+        return self._publish(documents, counted, unclaimed=unclaimed)
+
+    def from_feature_counts(self, records: DataFrame, features: DataFrame) -> Store:
+        """Finish the build with `(filename, ngram, freq)` rows."""
+        words = counts.counted_words(features)
+        documents, codec = self._assign_ids(records, words)
+        encoded = {"unigrams": codec.encode_unigrams(encoding.with_doc_ids(words, documents))}
+        if self._options.bigrams:
+            pairs = encoding.with_doc_ids(counts.counted_pairs(features), documents)
+            encoded["bigrams"] = codec.encode_bigrams(pairs)
+        counted = self._count(
+            documents,
+            encoded,
+            unclaimed=encoding.unregistered(encoding.count_by_filename(features, documents)),
+            rejected_counts=counts.with_rejection_reason(features).where(F.isnotnull("reason")),
+        )
+        return self._publish(documents, counted)
+
+    def _assign_ids(
+        self, records: DataFrame, words: DataFrame
+    ) -> tuple[DataFrame, encoding.WordCodec]:
+        def documents() -> DataFrame:
+            return catalog.number_documents(catalog.prepare_documents(records, self._fields))
+
+        def vocabulary() -> DataFrame:
+            numbered = number_words(ngrams.add_up(words, "word"), self._options.vocabulary_size)
+            return with_match_keys(spread(numbered))
+
+        stored = self.stage(documents=documents, vocabulary=vocabulary)
+        return stored["documents"], layout.word_codec(self._draft)
+
+    def _count(
+        self, documents: DataFrame, encoded: dict[str, DataFrame], **reports: DataFrame
+    ) -> dict[str, DataFrame]:
+        tables = {name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()}
+        names = layout.categorical_names(self._draft)
+        return self.stage(**tables, **reports, categories=lambda: rank_categories(documents, names))
+
+    def _publish(
+        self, documents: DataFrame, counted: dict[str, DataFrame], **reports: DataFrame
+    ) -> Store:
+        measured = add_lengths(uncounted(documents), measure_documents(counted))
+        self._draft.stage({"catalog": measured, **reports})
+        self._draft.forget("catalog_lines", "single_texts", "documents", "deliveries")
+        self._store.publish(self._draft)
+        return self._store

@@ -7,6 +7,7 @@ files.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators import encoding
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lengths import measure_documents, uncounted
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ngrams import add_up
 from wordtide.plans import layout
 from wordtide.session import materialize
@@ -76,21 +78,7 @@ def load_encoded_counts(
     target = store.draft(name) if replace else store
 
     def load(batch: DataFrame) -> None:
-        parsed = {
-            table: split_cells(batch.where(F.col("table") == table), ENCODED_COUNTS[table])
-            for table in paths
-        }
-        checked = materialize(
-            union_all(codec.check(rows, catalog) for rows in parsed.values()), name
-        )
-        tables = {
-            "rejected_lines": checked.where(F.isnotnull("reason")).select("line", "freq", "reason")
-        }
-        for table, rows in parsed.items():
-            sound = checked.where(F.isnull("reason") & (F.col("table") == table))
-            summed = add_up(sound, "doc_id", *encoding.word_id_columns(rows))
-            tables[table] = encoding.sort_for_lookup(summed)
-        written = target.stage(append=tables)
+        written = target.stage(append=_sort_out(batch, paths, catalog, codec))
         target.stage(append={"arrivals": measure_documents(written)})
 
     run_into_store(lines, target, name, load).awaitTermination()
@@ -108,7 +96,25 @@ def decode_counts(store: Store) -> DataFrame:
     spelled = [codec.decode(counts) for counts in encoding.split_counts(stacked).values()]
     named = union_all(counts.withColumnRenamed("word", "word1") for counts in spelled)
     documents = store.read("catalog").select("doc_id", "filename")
-    return named.join(documents, "doc_id").select("filename", "word1", "word2", "freq")
+    return look_up(named, documents, "doc_id").select("filename", "word1", "word2", "freq")
+
+
+def _sort_out(
+    lines: DataFrame, tables: Iterable[str], registry: DataFrame, codec: encoding.WordCodec
+) -> dict[str, DataFrame]:
+    """The sound counts among `(table, line)` rows by table, and the `rejected_lines`."""
+    is_in = {table: F.col("table") == table for table in tables}
+    parsed = {t: split_cells(lines.where(is_in[t]), ENCODED_COUNTS[t]) for t in is_in}
+    checked = union_all(codec.check(rows, registry) for rows in parsed.values())
+    is_sound = F.isnull("reason")
+    checked = materialize(checked.withColumn("line", F.when(~is_sound, F.col("line"))), "checked")
+
+    outputs = {"rejected_lines": checked.where(~is_sound).select("line", "freq", "reason")}
+    for table, rows in parsed.items():
+        sound = checked.where(is_sound & is_in[table])
+        summed = add_up(sound, "doc_id", *encoding.word_id_columns(rows))
+        outputs[table] = encoding.sort_for_lookup(summed)
+    return outputs
 
 
 def _count_folders(spark: SparkSession, delivery: str) -> dict[str, str]:

@@ -12,19 +12,19 @@ from wordtide.operators.vocabulary import with_match_keys
 from wordtide.store import Store
 
 
-def compact_corpus(spark: SparkSession, folder: str) -> Store:
-    """Merge the counts that appends and streams added into one word-ordered table each.
+def compact_store(spark: SparkSession, folder: str) -> Store:
+    """Merge the many folders that appends and streams leave into one per table.
 
-    No result changes. Documents that a stream has delivered count as completed from now on.
+    Counts are added up and put in word order again. No result changes, but documents that a
+    stream has delivered count as completed from now on.
     """
     store = Store(spark, folder)
     tables = {"catalog": current_catalog(store)} if "arrivals" in store else {}
-    for name in ("unigrams", "bigrams"):
-        if len(store.folders(name)) > 1:
-            counts = store.read(name)
-            merged = add_up(counts, "doc_id", *encoding.word_id_columns(counts))
-            tables[name] = encoding.sort_for_lookup(merged)
     store.forget("arrivals")
+    tables |= {name: store.read(name) for name in store.tables if len(store.folders(name)) > 1}
+    for name in {"unigrams", "bigrams"}.intersection(tables):
+        merged = add_up(tables[name], "doc_id", *encoding.word_id_columns(tables[name]))
+        tables[name] = encoding.sort_for_lookup(merged)
     store.commit(tables)
     return store
 

@@ -98,11 +98,13 @@ def add_tsv_metadata(
     key: str | None = None,
     fields: Sequence[Field] | None = None,
 ) -> Store:
-    """`add_json_metadata` for tab-separated files with headers, keyed on their first column
-    unless `key` names another."""
-    field = key or first_column_name(lines) or "filename"
-    parsed = parse_tsv_lines(lines, field, key_by_name=key is not None)
-    return _add_supplement(folder, name, parsed, field, fields)
+    """`add_json_metadata` for tab-separated files with headers.
+
+    By default `key` is the name of the first column. A file that has no column of that name is
+    keyed on its first one.
+    """
+    key = key or first_column_name(lines) or "filename"
+    return _add_supplement(folder, name, parse_tsv_lines(lines, key), key, fields)
 
 
 def _add_supplement(

@@ -42,5 +42,5 @@ def top_documents_per_point(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = {word: {"word": word} for word in ("railway", "canal")}
     corpus = counted_corpus(spark, data_dir)
     best = search.top_documents_by_group(corpus, searches, ["year"], k=5, collation="lowercase")
-    dated = best.where(F.isnotnull("year")).withColumnRenamed("series", "term")
+    dated = best.where(F.isnotnull("year")).withColumnRenamed("search", "term")
     return dated.select("term", "year", "rank_no", "filename", "searchstring", "hits", "score")

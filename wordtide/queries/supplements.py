@@ -30,8 +30,8 @@ AUTHOR_FIELDS = (
 
 def add_metadata_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog, add the scanning details keyed on filename, and read them back."""
-    lines = _files(spark, data_dir, "scans/%.tsv")
-    store = add_tsv_metadata(_stored_catalog(spark, data_dir), "scans", lines, fields=SCAN_FIELDS)
+    folder, lines = _stored_catalog(spark, data_dir), _files(spark, data_dir, "scans/%.tsv")
+    store = add_tsv_metadata(folder, "scans", lines, "filename", SCAN_FIELDS)
     covered = F.col("has_scans").alias("covered")
     return store.read("catalog").select("filename", covered, "library", "ocr_score", "paper_state")
 

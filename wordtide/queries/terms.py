@@ -46,9 +46,8 @@ def filter_gram_position(spark: SparkSession, data_dir: str) -> DataFrame:
         measures=HITS,
         collation="lowercase",
     )
-    neighbour = F.when(
-        F.col("side") == "after_public", F.col("bigram2")
-    ).otherwise(F.col("bigram1"))
+    follows = F.col("side") == "after_public"
+    neighbour = F.when(follows, F.col("bigram2")).otherwise(F.col("bigram1"))
     return pairs.select("side", neighbour.alias("neighbour"), "word_count", "text_count")
 
 

@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import product
-from typing import Any
+from typing import Any, NamedTuple
 
 from wordtide.errors import RequestError
 from wordtide.functions.collation import Collation
@@ -117,8 +117,7 @@ class Selection:
         return {limit.field for limit in self.limits.field_limits()}
 
 
-@dataclass(frozen=True)
-class Series:
+class Series(NamedTuple):
     """One line of a chart: a search set, and a comparison set if a measure needs one."""
 
     search: Selection
@@ -164,7 +163,10 @@ class CountRequest:
         )
         if not series:
             raise RequestError("the list of search limits is empty")
-        request = cls(
+        phrases = any(side and side.gram_size == 2 for both in series for side in both)
+        if "unigram" in names and (phrases or "bigram1" in names or "bigram2" in names):
+            raise RequestError("word pairs are grouped by bigram1 and bigram2, not by unigram")
+        return cls(
             series,
             names,
             tuple(group for group in starred_groups if not group.startswith("*")),
@@ -173,12 +175,6 @@ class CountRequest:
             numbers_series=isinstance(limits, (list, tuple)),
             keep_unlisted=keep_unlisted,
         )
-        pairs = {"bigram1", "bigram2"} & set(names) or 2 in {
-            s.gram_size for s in request.selections
-        }
-        if "unigram" in names and pairs:
-            raise RequestError("word pairs are grouped by bigram1 and bigram2, not by unigram")
-        return request
 
     @classmethod
     def from_json(cls, request: object) -> CountRequest:
@@ -195,10 +191,9 @@ class CountRequest:
         )
 
     @property
-    def selections(self) -> list[Selection]:
-        """The different search and comparison sets."""
-        sets = (side for series in self.series for side in (series.search, series.comparison))
-        return list(dict.fromkeys(side for side in sets if side is not None))
+    def has_starred_group(self) -> bool:
+        """Whether the search set is split more finely than the comparison set."""
+        return self.groups != self.shared_groups
 
     @property
     def counts_texts(self) -> bool:

@@ -32,18 +32,18 @@ def parse_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_tsv_lines(lines: DataFrame, key: str, key_by_name: bool = False) -> DataFrame:
+def parse_tsv_lines(lines: DataFrame, key: str) -> DataFrame:
     """Data lines in the form that `parse_json_lines` gives, every value being a string.
 
-    A line's `key` is its first cell or, with `key_by_name`, its cell under that header.
+    A line's `key` is its cell under that name or, in a file without such a column, its first cell.
     """
 
     def cell_under(name: Column) -> Column:
-        return _cell(F.array_position("header", name).cast("int") - 1)
+        return _cell(F.greatest(F.array_position("header", name).cast("int") - 1, F.lit(0)))
 
     names = F.array_distinct("header")
     values = F.transform(names, lambda name: F.concat(F.lit('"'), cell_under(name)))
-    key_value = cell_under(F.lit(key)) if key_by_name else _cell(F.lit(0))
+    key_value = cell_under(F.lit(key))
     return _split_under_headers(lines).select(
         *lines.columns,
         F.map_from_arrays(names, values).alias("record"),

@@ -108,12 +108,11 @@ class Store:
         self.properties = {**(self.properties if keep_others else {}), **draft.properties}
         self.commit()
 
-    def checkpoint_folder(self, stream: str) -> str:
-        """Where the named stream keeps its progress, which belongs with the tables it fills."""
-        return f"{self._log}_streams/{stream}"
-
     def unused_folders(self) -> list[str]:
-        """Table folders that the latest commit does not list, for a retention job to expire."""
+        """Table folders that the latest commit does not list, for a retention job to expire.
+
+        Jobs and readers that are still running, or waiting to be resumed, may need them.
+        """
         tables = [name for name in Location(self.spark, self.root).names() if name[0] not in "_."]
         found = {
             f"{self.root}/{table}/{part}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,23 +24,25 @@ def run_into_store(
     """Start a query that lets `stage_batch` stage each batch's changes, and commits them.
 
     The batch's number is committed with its tables. Spark replays a batch if it stopped before
-    noting its own progress; that batch is recognised and skipped.
+    noting its own progress; that batch is recognised and skipped. The commit also names the
+    stream's checkpoint, so a store that is rebuilt does not inherit the old one's progress.
 
     With `every`, such as "5 minutes", the query keeps running. Without it, the query takes what
     has arrived since its last run and ends.
     """
+    fresh = {"checkpoint": f"_streams/{name}-{uuid.uuid4().hex[:12]}", "last_batch": -1}
+    progress = store.properties.setdefault("streams", {}).setdefault(name, fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        applied = store.properties.setdefault("applied_batches", {})
-        if batch_id > applied.get(name, -1):
+        if batch_id > progress["last_batch"]:
             stage_batch(batch)
-            applied[name] = batch_id
+            progress["last_batch"] = batch_id
             store.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", store.checkpoint_folder(name))
+        .option("checkpointLocation", f"{store.root}/{progress['checkpoint']}")
         .trigger(**trigger)
         .start()
     )

@@ -54,7 +54,5 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _winners(store: Store) -> DataFrame:
     records = store.read("records")
-    if len(store.folders("records")) == 1:
-        return records
     latest = one_per_key(records, "filename", F.max_by, n_versions=F.sum("n_versions"))
     return latest.select(*records.columns)

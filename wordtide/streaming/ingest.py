@@ -1,7 +1,7 @@
 """Counting a stream into a stored corpus, whose documents and vocabulary are fixed.
 
 Every delivered row counts once, so rows of one filename add up, also across batches. Each batch
-can be searched as soon as it is committed. `wordtide.plans.maintenance.compact_corpus` merges the
+can be searched as soon as it is committed. `wordtide.plans.maintenance.compact_store` merges the
 batches' tables.
 """
 

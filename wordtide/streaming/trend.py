@@ -13,6 +13,7 @@ from wordtide.functions.measures import ratio
 from wordtide.functions.tokens import tokenize
 from wordtide.operators.columns import with_computed
 from wordtide.operators.distribution import spread
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.matching import term_keys
 from wordtide.session import materialize
 from wordtide.store import Store
@@ -36,11 +37,12 @@ def track_words(
     """
     store = Store(texts.sparkSession, folder)
     keys = sorted(set(term_keys(texts.sparkSession, words, collation).values()))
-    grouped_documents = documents.select("filename", *groups)
+    grouped_documents = Lookup.of(documents.select("filename", *groups))
 
     def stage(batch: DataFrame) -> None:
-        tallies = _tally_texts(spread(batch), keys, collation).join(grouped_documents, "filename")
-        arrived = materialize(tallies, "arrived-texts")
+        tallies = _tally_texts(spread(batch), keys, collation)
+        grouped = grouped_documents.join(tallies, "filename", keys_like=batch)
+        arrived = materialize(grouped, "arrived-texts")
         earlier = recall(store.get("seen"), arrived, ["filename"])
         fresh = unseen(arrived, earlier, ["filename", "digest"])
         holders = fresh.where(F.col("hits") > 0).select("filename", *groups).distinct()
