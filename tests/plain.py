@@ -148,9 +148,14 @@ def _passes(document, limits):
     return all(passes_one(k, v) for k, v in limits.items() if k not in (*_WORD_KEYS, "hasword"))
 
 
+@cache
+def _keys_of(text, key):
+    return [key(token) for token in tokens(text)]
+
+
 def _grams(document, size, key):
     for text in document["texts"]:
-        words = [key(token) for token in tokens(text)]
+        words = _keys_of(text, key)
         yield from zip(*(words[start:] for start in range(size)))
 
 

@@ -4,6 +4,7 @@ import gzip
 import inspect
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -73,6 +74,16 @@ def assert_matches_sql(result, sql, data_dir):
         assert_rows(result, expected.fetchall())
 
 
+def run_cases_together(request, test, compute):
+    """Futures of `compute(**parameters)` for the selected cases of a test, by case id.
+
+    Spark spends a small query's time planning on one core, so several run well side by side.
+    """
+    cases = [item.callspec for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {case.id: pool.submit(compute, **case.params) for case in cases}
+
+
 def queries_in(module):
     """The module's public functions by name."""
     return {

@@ -41,7 +41,9 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
     run("add-metadata @corpus scripts @scripts.tsv")
     assert "replaced" in run("merge-records @corpus @corrections")
     assert "/corpus/unigrams/" in run("compact @corpus")
-    assert "script" in run("fields @corpus")
+    fields = run("fields @corpus")
+    assert "script" in fields
+    assert sorted(run("query @corpus", '{"method": "returnPossibleFields"}')) == sorted(fields)
 
     run("query @corpus --output @chart --format json", json.dumps(REQUEST))
     assert sorted(folder_text(tmp_path / "chart").splitlines()) == [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import plain, small_library
 from tests.small_library import DOCUMENTS, REQUESTS, expected_rows
-from tests.support import assert_rows, assert_same, frame, rows_of
+from tests.support import assert_rows, assert_same, frame, rows_of, run_cases_together
 from wordtide import Collation, Corpus, CountRequest, RequestError, answer, count
 from wordtide.batch import scopes
 from wordtide.batch.answers import answer_requests, validate_requests
@@ -19,10 +19,20 @@ from wordtide.operators.keyness import distinctive_words
 from wordtide.session import materialize
 
 
+@pytest.fixture(scope="module")
+def answers(request, raw_corpus, stored_corpus):
+    def ask_both(name):
+        asked = CountRequest.from_json(REQUESTS[name])
+        return [answer(corpus, asked).collect() for corpus in (raw_corpus, stored_corpus)]
+
+    return run_cases_together(request, test_request, ask_both)
+
+
 @pytest.mark.parametrize("name", REQUESTS)
-def test_request(corpus, name):
-    request = REQUESTS[name]
-    assert_rows(answer(corpus, CountRequest.from_json(request)), expected_rows(request))
+def test_request(answers, name):
+    from_texts, from_store = answers[name].result()
+    assert_same(from_texts, expected_rows(REQUESTS[name]))
+    assert_same(from_store, expected_rows(REQUESTS[name]))
 
 
 def test_measures_have_their_published_values(spark):
@@ -66,6 +76,7 @@ BAD_REQUESTS = {
     "unknown field 'size'": {"search_limits": {"$or": [{"size": 1}]}},
     "unknown operator": {"search_limits": {"year": {"$near": 1}}},
     "unknown collation": {"words_collation": ["stem"]},
+    "pattern is invalid": {"search_limits": {"author": {"$grep": "a{"}}},
     "too long": {"search_limits": {"word": "the cat saw"}},
     "cannot mix": {"search_limits": {"word": ["cat", "the cat"]}},
     "is blank": {"search_limits": {"word": " "}},
@@ -193,9 +204,8 @@ def test_a_batch_answers_every_request_as_if_it_came_alone(
 
 def test_a_batch_keeps_errors_and_merges_repeats(spark, raw_corpus):
     # Damaged requests, made up for the test.
-    pattern = {**bad_request("topic"), "groups": [], "search_limits": {"author": {"$grep": "a{"}}}
     errors = {json.dumps(bad_request(message)): message for message in BAD_REQUESTS}
-    errors |= {json.dumps(pattern): "pattern is invalid", "[]": "expected an object"}
+    errors["[]"] = "expected an object"
     errors |= dict.fromkeys(["undefined", '{"groups": NaN}', "[" * 50_000, None], "not valid JSON")
     repeats = ['{"groups": [], "counttype": "TextCount"}', '{"counttype":"TextCount","groups":[]}']
 

@@ -11,6 +11,7 @@ from tests.support import assert_rows, rows_of
 from wordtide import Corpus, sample_documents, search_documents
 from wordtide.operators.search import top_documents_by_group
 from wordtide.plans.requests import respond
+from wordtide.store import Store
 
 
 def densest(word, documents, k):
@@ -42,10 +43,11 @@ def test_every_point_has_its_own_best_documents(corpus):
 
 
 @pytest.mark.parametrize("order", [{}, {"ordertype": "random", "counttype": "TextPercent"}])
-def test_a_search_without_words_covers_all_documents_within_its_limits(stored_corpus, order):
+def test_a_search_without_words_covers_all_documents_within_its_limits(spark, built_folder, order):
     request = {"method": "search_results", "search_limits": [{"author": "Bell"}], **order}
     labels = [(d["searchstring"],) for d in DOCUMENTS if d["author"] == "Bell"]
-    assert_rows(respond(stored_corpus, request)[0].select("searchstring"), labels)
+    found, _ = respond(Store(spark, built_folder), request)
+    assert_rows(found.select("searchstring"), labels)
 
 
 @pytest.fixture(scope="module")

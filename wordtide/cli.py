@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.corpus import Corpus
 from wordtide.errors import FieldError, RequestError, StoreError
-from wordtide.operators.profiling import profile_fields
 from wordtide.operators.vocabulary import DEFAULT_SIZE
-from wordtide.plans import append, build, exchange, layout, maintenance, metadata, requests
+from wordtide.plans import append, build, exchange, maintenance, metadata, requests
 from wordtide.session import create_session
 from wordtide.sinks import nested_json, tsv
 from wordtide.sinks.word_list import write_word_list
@@ -92,13 +91,12 @@ def _add_metadata(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _fields(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the public fields and their ranges."""
-    store = Store(spark, options.corpus)
-    _show(profile_fields(store.read("catalog"), layout.stored_fields(store)))
+    _show(maintenance.describe_fields(Store(spark, options.corpus)))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer one JSON request for counts or documents."""
-    result, groups = requests.respond(Corpus.open(spark, options.corpus), options.request)
+    """Answer one JSON request for counts, documents or fields."""
+    result, groups = requests.respond(Store(spark, options.corpus), options.request)
     if not options.output:
         _show(result.orderBy(*groups) if groups else result)
     elif options.format == "tsv":

@@ -1,10 +1,11 @@
-"""Lists and mappings as constant columns."""
+"""From Python values to constant columns, and back."""
 
 from __future__ import annotations
 
 import json
+from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,3 +15,8 @@ def constant(value: object, data_type: str) -> Column:
     `F.lit` would take a call into the JVM for every element, and knows no mappings.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def evaluate(spark: SparkSession, expression: Column) -> Any:
+    """The value of an expression that reads no table. Spark works it out without a job."""
+    return spark.sql("VALUES (1)").select(expression).first()[0]

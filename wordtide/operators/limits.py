@@ -7,12 +7,14 @@ passes `$ne` and fails every other test. A list passes if one of its elements do
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
+from wordtide.errors import RequestError
+from wordtide.functions.constants import constant, evaluate
 from wordtide.functions.logic import all_of, any_of
 from wordtide.functions.text import DECIMAL, cast_if_shaped
 from wordtide.request import FieldLimit, Limits, Value
@@ -37,6 +39,22 @@ def passes(limit: Limits | FieldLimit, schema: StructType) -> Column:
     return _value_passes(F.col(limit.field), data_type, limit)
 
 
+def check_patterns(spark: SparkSession, limits: Iterable[FieldLimit]) -> None:
+    """Refuse `$grep` patterns that do not compile, before any task meets them."""
+    tests = [test for limit in limits for test in limit.tests]
+    patterns = [str(value) for name, values in tests if name == "$grep" for value in values]
+    if patterns:
+        invalid = F.filter(constant(patterns, "array<string>"), is_invalid_pattern)
+        if found := evaluate(spark, invalid):
+            raise RequestError(f"a $grep pattern is invalid: {found[0]}")
+
+
+def is_invalid_pattern(pattern: Column) -> Column:
+    """Whether Java fails to compile the regular expression."""
+    arguments = (F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit(""))
+    return F.try_reflect(*arguments).isNull()
+
+
 def holds_numbers(data_type: DataType) -> bool:
     """Whether a field's values, or those in its list, are numbers."""
     value_type = data_type.elementType if isinstance(data_type, ArrayType) else data_type

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordtide.errors import RequestError
 from wordtide.functions.collation import Collation, may_have_stem, stem
-from wordtide.functions.constants import constant
+from wordtide.functions.constants import constant, evaluate
 from wordtide.functions.logic import any_of
 from wordtide.operators.columns import with_computed
 from wordtide.operators.lookup import Lookup
@@ -127,8 +127,7 @@ def term_keys(spark: SparkSession, words: Collection[str], collation: Collation)
     words = sorted(words)
     if collation is Collation.EXACT or not words:
         return dict(zip(words, words))
-    listed = constant(words, "array<string>")
-    (keys,) = spark.sql("VALUES (1)").select(F.transform(listed, collation.key)).first()
+    keys = evaluate(spark, F.transform(constant(words, "array<string>"), collation.key))
     return dict(zip(words, keys))
 
 

@@ -22,7 +22,7 @@ from wordtide.functions.logic import all_of, any_of
 from wordtide.operators.categories import with_category_ids
 from wordtide.operators.columns import list_columns
 from wordtide.operators.distribution import union_all
-from wordtide.operators.limits import passes
+from wordtide.operators.limits import check_patterns, passes
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.matching import TermMatcher
 from wordtide.request import TOPIC, WORD_GROUPS, CountRequest, FieldLimit, Selection, Term
@@ -71,7 +71,9 @@ class DocumentTally:
         self._required = {what: f"_holds_{index}" for index, what in enumerate(required)}
 
         grouped_fields = [group for group in groups if group not in self._splits]
-        fields = {*grouped_fields, *(field for s in selections for field in s.fields)}
+        limits = [limit for selection in selections for limit in selection.limits.field_limits()]
+        check_patterns(corpus.catalog.sparkSession, limits)
+        fields = {*grouped_fields, *(limit.field for limit in limits)}
         catalog = catalog_with(corpus, fields)
         if self._splits:
             documents = self._selected(catalog.select(*sorted({corpus.key, *fields})), selections)

@@ -14,7 +14,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.errors import RequestError
 from wordtide.fields import Field
@@ -191,7 +190,7 @@ class _Build:
             documents,
             encoded,
             unclaimed=encoding.unregistered(encoding.count_by_filename(features, documents)),
-            rejected_counts=counts.with_rejection_reason(features).where(F.isnotnull("reason")),
+            rejected_counts=counts.rejected_counts(features),
         )
         return self._publish(documents, counted)
 

@@ -1,4 +1,4 @@
-"""Upkeep of a stored corpus."""
+"""Upkeep and inspection of a stored corpus."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wordtide.corpus import current_catalog
 from wordtide.operators import encoding
 from wordtide.operators.ngrams import add_up
+from wordtide.operators.profiling import profile_fields
 from wordtide.operators.vocabulary import with_match_keys
+from wordtide.plans import layout
 from wordtide.store import Store
 
 
@@ -58,3 +60,8 @@ def describe_documents(store: Store) -> DataFrame:
     summary = summarize_counts(store).drop("nwords", "nbigrams")
     described = current_catalog(store).join(summary, "doc_id", "left")
     return described.fillna(0, ["distinct_words", "distinct_bigrams"])
+
+
+def describe_fields(store: Store) -> DataFrame:
+    """`profile_fields` for a stored corpus, supplements included."""
+    return profile_fields(store.read("catalog"), layout.stored_fields(store))

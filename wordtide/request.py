@@ -32,9 +32,10 @@ TOPIC = "topic"
 # Groups that split counts by word, with the word's position in its n-gram.
 WORD_GROUPS = {"unigram": 1, "bigram1": 1, "bigram2": 2}
 
-# The values of a JSON request's `method` that ask for counts, and those that ask for documents.
+# The values of a JSON request's `method` that ask for counts, for documents and for the fields.
 COUNT_METHODS = ("data", "json", "return_json", "tsv", "return_tsv", "DataFrame", "return_pickle")
 DOCUMENT_METHODS = ("search_results", "return_books")
+FIELDS_METHOD = "returnPossibleFields"
 
 _TERM_KEYS = ("word", "unigram", "bigram")
 _POSITION_KEY = re.compile(r"(?:words?|bigram)([12])")
@@ -111,11 +112,6 @@ class Selection:
         """The number of words in each term; 0 when no word is searched."""
         return len(self.terms[0]) if self.terms else 0
 
-    @property
-    def fields(self) -> set[str]:
-        """The catalog fields that the limits read."""
-        return {limit.field for limit in self.limits.field_limits()}
-
 
 class Series(NamedTuple):
     """One line of a chart: a search set, and a comparison set if a measure needs one."""

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Every job is correct under any settings. These keep skewed joins split even where that costs
-# one more shuffle.
+# No result depends on these. They split skewed joins even where that costs one more shuffle, and
+# shorten the time it takes to plan and compile a request.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

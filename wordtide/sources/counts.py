@@ -44,6 +44,11 @@ def with_rejection_reason(features: DataFrame) -> DataFrame:
     )
 
 
+def rejected_counts(features: DataFrame) -> DataFrame:
+    """The unusable rows, with their `reason`."""
+    return with_rejection_reason(features).where(F.isnotnull("reason"))
+
+
 def counted_words(features: DataFrame) -> DataFrame:
     """The usable single-word rows as `(filename, word, freq)`. A word is never tokenized again."""
     single = _usable(features).where(~F.col("ngram").contains(" "))
