@@ -12,12 +12,13 @@ from wordtide.corpus import Corpus
 from wordtide.functions.collation import Collation
 from wordtide.functions.logic import any_of
 from wordtide.functions.measures import BASE_COUNTS, Measure, never_zero
-from wordtide.operators.distribution import join_on_groups, union_all
-from wordtide.operators.lookup import look_up
+from wordtide.operators.distribution import union_all, with_totals
+from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.matching import expand_terms
 from wordtide.operators.ngrams import add_up
 from wordtide.operators.tallies import catalog_with, tally_groups
 from wordtide.request import CountRequest, Selection
+from wordtide.session import materialize
 
 LimitMapping = Mapping[str, Any]
 
@@ -123,7 +124,7 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
     comparisons = _named("_comparison", [series.comparison for series in request.series])
     if request.has_starred_group and comparisons:
         parents = tally(comparisons, request.shared_groups)
-        wide = join_on_groups(tally(searches, request.groups), parents, request.shared_groups)
+        wide = _with_parents(tally(searches, request.groups), parents, request.shared_groups)
     else:
         searches = comparisons = comparisons | searches
         wide = tally(searches, request.groups)
@@ -152,7 +153,7 @@ def with_set_sizes(
     for name in {name for measure in measures for name in measure.inputs}:
         sizes.setdefault(f"_size_{name}", F.sum(name))
     totals = counts.groupBy(*within).agg(*[size.alias(name) for name, size in sizes.items()])
-    return join_on_groups(counts, totals, within)
+    return counts.join(totals, list(within)) if within else with_totals(counts, totals)
 
 
 def value_of(measure: Measure) -> Column:
@@ -166,6 +167,18 @@ def _named(prefix: str, selections: Sequence[Selection | None]) -> dict[Selectio
     return {selection: f"{prefix}_{index}" for index, selection in enumerate(distinct)}
 
 
+def _with_parents(children: DataFrame, parents: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give each row its parent group's tallies. One parent may have most of the rows."""
+    if not groups:
+        return with_totals(children, parents)
+    # Inside a struct null equals null, so the null group finds its parent too.
+    key = F.struct(*groups)
+    lookup = Lookup.of(materialize(parents.withColumn("_parent", key).drop(*groups), "parents"))
+    keyed = children.withColumn("_parent", key)
+    rows = keyed if lookup.is_small else materialize(keyed, "children")
+    return lookup.join(rows, "_parent", "left").drop("_parent")
+
+
 def _series_row(request: CountRequest, number: int, search: str, comparison: str | None) -> Column:
     """One series' base counts, picked from the tallies with these names."""
     sides = [search, comparison] if comparison else [search]

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.logic import all_of
-
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits. Large inputs are not shuffled."""
@@ -25,20 +23,10 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
 
 
-def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Give each left row the other columns of its group's one right row; null is a group too.
-
-    Both sides are shuffled for this join alone, so adaptive execution can broadcast `right` if it
-    proves small and split hot groups if not. Without groups, `right` is a grand total and travels
-    as a scalar subquery.
-    """
-    added = [name for name in right.columns if name not in groups]
-    if not groups:
-        total = right.select(F.struct(*added)).scalar()
-        return left.withColumn("_total", total).select(*left.columns, "_total.*")
-    keys = {name: f"_group_{index}" for index, name in enumerate(groups)}
-    same_group = all_of(F.equal_null(name, key) for name, key in keys.items())
-    return left.join(right.withColumnsRenamed(keys), same_group, "left").drop(*keys.values())
+def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give every row the columns of an ungrouped aggregate, as a scalar subquery and not a join."""
+    total = totals.select(F.struct("*")).scalar()
+    return rows.withColumn("_total", total).select(*rows.columns, "_total.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

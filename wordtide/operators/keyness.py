@@ -11,7 +11,7 @@ from wordtide.corpus import Corpus
 from wordtide.functions.collation import Collation
 from wordtide.functions.measures import ABSENT_COUNT, log_likelihood, never_zero
 from wordtide.operators.counting import count
-from wordtide.operators.distribution import join_on_groups
+from wordtide.operators.distribution import with_totals
 from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import top_rows_within
 from wordtide.session import materialize
@@ -63,7 +63,7 @@ def _set_sizes(inside: DataFrame, per_word: DataFrame, field: str) -> DataFrame:
     whole = per_word.agg(F.sum("overall").alias("all_words"), F.count("*").alias("all_types"))
     absent_inside = (F.col("all_types") - F.col("types")) * ABSENT_COUNT
     absent_outside = F.coalesce("only", F.lit(0)) * ABSENT_COUNT
-    return join_on_groups(own.join(exclusive, field, "left"), whole, []).select(
+    return with_totals(own.join(exclusive, field, "left"), whole).select(
         field,
         (F.col("words") + absent_inside).alias("size_inside"),
         (F.col("all_words") - F.col("words") + absent_outside).alias("size_outside"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.operators.distribution import join_on_groups, union_named
+from wordtide.operators.distribution import union_named, with_totals
 from wordtide.operators.lookup import look_up
 from wordtide.session import materialize
 
@@ -85,6 +85,6 @@ def frequent_rows(items: DataFrame, min_share: float) -> DataFrame:
     summaries = items.mapInArrow(summarize, schema.toNullable()).groupBy(*names)
     sums = summaries.agg(F.sum("freq").alias("approx_freq"), F.sum("seen").alias("seen"))
     sums = materialize(sums, "frequent-rows")
-    counted = join_on_groups(sums, sums.agg(F.sum("seen").alias("total")), [])
+    counted = with_totals(sums, sums.agg(F.sum("seen").alias("total")))
     lowest_possible = F.col("total") * (min_share - 1 / counters)
     return counted.where(F.col("approx_freq") >= lowest_possible).drop("seen")

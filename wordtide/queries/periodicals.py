@@ -33,7 +33,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows take far longer to process than to read.
-_COSTLY_ROWS = ("texts", "documents", "access_log")
+_COSTLY_ROWS = ("texts", "documents", "catalog_lines", "access_log")
 
 # The columns of `catalog_records`.
 FIELDS = (
