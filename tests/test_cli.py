@@ -3,6 +3,8 @@
 import json
 from urllib.parse import quote
 
+import pytest
+
 from tests.support import folder_text, write_files
 from wordtide.cli import main
 
@@ -36,7 +38,8 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     run("guess-fields @catalog @fields.json")
-    run("build @corpus @catalog @fields.json --bundles @bundles --text-dir @raw")
+    summary = run("build @corpus @catalog @fields.json --bundles @bundles --text-dir @raw")
+    assert "rejected_records: 1 rows\nskipped_lines: 1 rows\n" in summary
     run("append @corpus @later/catalog --bundles @later/input.txt")
     run("add-metadata @corpus scripts @scripts.tsv")
     assert "replaced" in run("merge-records @corpus @corrections")
@@ -63,6 +66,16 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
     assert folder_text(tmp_path / "export" / "catalog").count("\n") == 3
 
 
-def test_a_bad_request_ends_with_a_message(spark, built_folder, capsys):
-    assert main(["query", built_folder, '{"groups": "colour", "counttype": "WordCount"}']) == 1
-    assert "unknown field 'colour'" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["query", "@", '{"groups": "colour", "counttype": "WordCount"}'], "unknown field"),
+        (["query", "@", '{"groups": [], "counttype": "WordCount"}', "--output", "@"], "exists"),
+        (["merge-records", "@", "@/missing"], "does not exist"),
+        (["fields", "@/missing"], "has no table"),
+    ],
+)
+def test_a_mistake_ends_with_one_line_that_names_it(built_folder, capsys, arguments, message):
+    assert main([word.replace("@", built_folder) for word in arguments]) == 1
+    (line,) = capsys.readouterr().err.splitlines()
+    assert message in line

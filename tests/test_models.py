@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, settings
+from wordtide import Corpus, count
 from wordtide.models import topic_shares
 from wordtide.models.labels import NaiveBayes, fill_missing_labels, word_weights
 from wordtide.models.topics import TopicOptions, fit_topics
@@ -114,6 +115,10 @@ def test_learned_topics_find_the_themes_and_divide_every_count(spark, tmp_path):
     assert_rows(add_up(store.read("topics"), "filename"), rows_of(add_up(counts, "filename")))
     assert topic_shares.estimate_shares(counts, store.read("model")).count() == 300
 
+    corpus = Corpus(store.read("shares"), topic_words=store.read("topic_words"))
+    by_topic = count(corpus, limits={"word": "hapax"}, groups="topic", measures="WordCount")
+    assert sum(row.word_count for row in by_topic.collect()) == 3
+
 
 def test_too_little_text_gives_equal_shares(spark, tmp_path):
     store = fit_topics(

@@ -85,7 +85,7 @@ def test_catalog_lines_are_accepted_or_rejected_with_a_reason(spark, tmp_path):
 
 def test_field_descriptions_survive_a_file(spark, tmp_path):
     fields = [
-        Field("année", "time", derived=(("week", "year"), ("day", None))),
+        Field("année", "time", "numeric", derived=(("week", "year"), ("day", None))),
         Field("tags", is_unique=False),
     ]
     root = write_files(tmp_path, {"fields.json": format_fields(fields)})

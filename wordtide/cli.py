@@ -8,10 +8,12 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.corpus import Corpus
 from wordtide.errors import FieldError, RequestError, StoreError
+from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.vocabulary import DEFAULT_SIZE
 from wordtide.plans import append, build, exchange, maintenance, metadata, requests
 from wordtide.session import create_session
@@ -26,6 +28,22 @@ Command = Callable[[SparkSession, argparse.Namespace], object]
 # How many rows are printed when a result has no output folder.
 _SHOWN_ROWS = 200
 
+# Spark's errors that mean a mistaken argument, and how each is reported.
+_PATH_PROBLEMS = {
+    "PATH_NOT_FOUND": "{path} does not exist",
+    "PATH_ALREADY_EXISTS": "{outputPath} already exists; name a new folder",
+}
+
+# The tables whose sizes tell how a build went.
+_BUILD_SUMMARY = (
+    "catalog",
+    "vocabulary",
+    "rejected_records",
+    "rejected_counts",
+    "skipped_lines",
+    "unclaimed",
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -37,6 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (FieldError, RequestError, StoreError, FileExistsError, FileNotFoundError) as error:
         print(f"wordtide: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_PROBLEMS:
+            raise
+        path = error.getMessageParameters()
+        print(f"wordtide: {_PATH_PROBLEMS[error.getCondition()].format(**path)}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -47,7 +71,8 @@ def _guess_fields(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a corpus from files, or continue a stopped build."""
-    build.build_corpus_from_files(
+    size, bigrams = options.vocabulary_size or None, not options.no_bigrams
+    store = build.build_corpus_from_files(
         spark,
         options.corpus,
         catalog_path=options.catalog,
@@ -55,9 +80,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         bundles_path=options.bundles,
         text_dir=options.text_dir,
         counts_path=options.counts,
-        options=build.BuildOptions(options.vocabulary_size or None, not options.no_bigrams),
+        options=build.BuildOptions(size, bigrams, options.token_pattern),
         resume=not options.restart,
     )
+    for table in _BUILD_SUMMARY:
+        if table in store:
+            print(f"{table}: {store.read(table).count()} rows")
 
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,6 +166,13 @@ def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _json_argument(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"not valid JSON: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordtide", description="Word statistics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -163,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument(
         "--vocabulary-size", type=int, default=DEFAULT_SIZE, help="0 keeps every word"
     )
+    building.add_argument("--token-pattern", default=TOKEN_PATTERN, help="a regular expression")
     building.add_argument("--no-bigrams", action="store_true", help="store no word pairs")
     building.add_argument("--restart", action="store_true", help="ignore a stopped build's stages")
 
@@ -179,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("fields", _fields, **corpus)
     command = add("query", _query, **corpus)
-    command.add_argument("request", type=json.loads, help="the request as JSON")
+    command.add_argument("request", type=_json_argument, help="the request as JSON")
     command.add_argument("--output", help="a new folder; by default the first rows are printed")
     command.add_argument("--format", choices=["tsv", "json", "parquet"], default="tsv")
 

@@ -60,7 +60,7 @@ class Field:
             raise FieldError(f"{self.name!r} cannot name a field")
         if self.datatype not in DATATYPES:
             raise FieldError(f"field '{self.name}' has the unknown datatype {self.datatype!r}")
-        if self.storage_type not in STORAGE_TYPES:
+        if not self.is_date and self.stored_as not in STORAGE_TYPES:
             raise FieldError(f"field '{self.name}' has the unknown type {self.storage_type!r}")
         if not isinstance(self.is_unique, bool):
             raise FieldError(f"'unique' must be true or false for field '{self.name}'")

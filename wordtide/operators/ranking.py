@@ -49,8 +49,8 @@ def top_rows(frame: DataFrame, order: Order, k: int, name: str = "rank_no") -> D
     if k > SMALL_TOP_K:
         ranked = number_rows(frame, order, name).where(F.col(name) <= k)
         return ranked.withColumn(name, F.col(name).cast("int"))
-    best = frame.orderBy(*order).limit(k)
-    return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    best = frame.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_rows_within(
