@@ -105,6 +105,14 @@ def test_only_tables_within_the_measured_limit_are_broadcast(spark):
         assert Lookup.of(table.limit(9)).is_small
 
 
+def test_a_large_table_is_narrowed_to_what_a_batch_needs(spark):
+    with settings(spark, {BROADCAST_LIMIT: "1000"}):
+        large, batch = Lookup.of(spark.range(1000)), spark.range(995, 1005)
+        narrowed = large.narrowed_to(batch, "id")
+    assert narrowed.is_small and not large.is_small
+    assert_rows(narrowed.join(batch, "id"), [(number,) for number in range(995, 1000)])
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_numbering_is_dense_across_partitions(spark):
     numbered = ranking.number_rows(spark.range(5000), [F.desc("id")], "number", after=10)

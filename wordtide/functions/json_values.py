@@ -56,7 +56,8 @@ def _last_value_wins(record: Column) -> Column:
         F.reverse(F.map_entries(record)),
         lambda entry, index: F.array_position(keys, entry["key"]) > index,
     )
-    return F.when(F.array_distinct(keys) == keys, record).otherwise(F.map_from_entries(latest))
+    has_repeats = F.size(F.array_distinct(F.map_keys(record))) < F.size(record)
+    return F.when(has_repeats, F.map_from_entries(latest)).otherwise(record)
 
 
 def is_list(value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.logic import any_of
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.distribution import union_all
-from wordtide.operators.lookup import Lookup, look_up
+from wordtide.operators.lookup import Lookup
 from wordtide.operators.ngrams import add_up, word_pairs, words
 from wordtide.store import Store
 
@@ -58,7 +58,7 @@ class WordCodec:
 
     def check(self, counts: DataFrame, registry: DataFrame) -> DataFrame:
         """Add `reason`: why a row of encoded counts is unusable, or null if it is sound."""
-        documents = Lookup.of(registry.select("doc_id", "filename"))
+        documents = doc_id_lookup(registry)
         looked_up = documents.join(self._with_words(counts, "left"), "doc_id", "left", counts)
         unknown_word = any_of(
             F.isnull(name.removesuffix("_id")) for name in word_id_columns(counts)
@@ -85,9 +85,14 @@ def word_id_columns(counts: DataFrame) -> list[str]:
     return [name for name in ("word_id", "word1_id", "word2_id") if name in counts.columns]
 
 
+def doc_id_lookup(registry: DataFrame) -> Lookup:
+    """The registry's ids, to be joined on `filename`."""
+    return Lookup.of(registry.select("filename", "doc_id"))
+
+
 def with_doc_ids(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows whose `filename` is registered, with its `doc_id`."""
-    return look_up(rows, registry.select("filename", "doc_id"), "filename")
+    return doc_id_lookup(registry).join(rows, "filename")
 
 
 def count_by_filename(rows: DataFrame, registry: DataFrame) -> DataFrame:

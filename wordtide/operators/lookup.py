@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wordtide.functions.constants import constant
+from wordtide.session import materialize
 
 # The session setting that bounds a broadcast table's measured size in bytes, and its default.
 BROADCAST_LIMIT = "spark.wordtide.broadcastLimit"
@@ -50,6 +51,16 @@ class Lookup:
         """The same table with these column names."""
         return replace(self, table=self.table.toDF(*names))
 
+    def narrowed_to(self, batch: DataFrame, on: str) -> Lookup:
+        """The part of a large table that one batch needs, which may well be small.
+
+        While the batch's keys can be broadcast, the table is only scanned and never shuffled.
+        """
+        if self.is_small:
+            return self
+        keys = materialize(batch.select(on).distinct(), "batch-keys")
+        return Lookup.of(materialize(look_up(self.table, keys, on, "left_semi"), "narrowed"))
+
     def join(
         self,
         rows: DataFrame,

@@ -18,7 +18,7 @@ from wordtide.operators.ngrams import word_frequencies
 from wordtide.operators.vocabulary import DEFAULT_SIZE, extend_vocabulary, with_match_keys
 from wordtide.plans import layout
 from wordtide.session import materialize
-from wordtide.sources.catalog import accepted, read_catalog
+from wordtide.sources.catalog import accepted, read_catalog, rejected
 from wordtide.sources.texts import read_text_dir, read_text_lines
 from wordtide.store import Store
 
@@ -48,9 +48,8 @@ def import_corpus(
     layout.declare_fields(draft, fields)
     entries = registry.select("doc_id", "filename", F.col("completed").alias("_completed"))
     if records is not None:
-        entries = entries.join(
-            prepare_documents(records, fields).drop("line_no"), "filename", "left"
-        )
+        described = prepare_documents(records, fields).drop("line_no")
+        entries = entries.join(described, "filename", "left")
     catalog = uncounted(entries).withColumn("completed", F.col("_completed")).drop("_completed")
 
     tables = {"vocabulary": vocabulary}
@@ -74,28 +73,7 @@ def append_documents(folder: str, records: DataFrame, texts: DataFrame) -> Store
     `completed` marks are one commit, so a stopped run loses nothing and a repeated one adds
     nothing. Texts with unregistered filenames are reported in the table `unclaimed`.
     """
-    store = Store(texts.sparkSession, folder)
-    known = layout.own_records(store)
-    new = number_documents(prepare_documents(records, layout.declared_fields(store)), known)
-    catalog = known.unionByName(uncounted(new))
-
-    pending = catalog.where(~F.col("completed"))
-    codec = layout.word_codec(store)
-    encoded = codec.encode_texts(encoding.with_doc_ids(texts, pending), layout.keeps_bigrams(store))
-    written = store.stage(
-        replace={"offered": encoding.count_by_filename(texts, catalog)},
-        append={name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()},
-    )
-    counted = written["offered"].join(pending, "doc_id", "left_semi")
-    reports = {"unclaimed": encoding.unregistered(written["offered"])}
-    if "leftovers" in store:
-        recounted = Lookup.of(counted.select("doc_id"))
-        reports["leftovers"] = recounted.join(store.read("leftovers"), "doc_id", "left_anti")
-    measured = measure_documents(written | {"deliveries": counted})
-    layout.stage_catalog(store, add_lengths(catalog, measured), beside=reports)
-    store.forget("offered")
-    store.commit()
-    return store
+    return _append(Store(texts.sparkSession, folder), records, texts)
 
 
 def append_from_files(
@@ -105,15 +83,22 @@ def append_from_files(
     bundles_path: str | None = None,
     text_dir: str | None = None,
 ) -> Store:
-    """`append_documents` for a JSON-lines catalog with line bundles, a tree of texts or both."""
+    """`append_documents` for a JSON-lines catalog with line bundles, a tree of texts or both.
+
+    The delivery's bad lines are kept in the tables `rejected_records` and `skipped_lines`.
+    """
     if not (bundles_path or text_dir):
         raise RequestError("name the line bundles or the folder of texts to append")
-    fields = layout.declared_fields(Store(spark, folder))
-    records = conform_records(accepted(read_catalog(spark, catalog_path)), fields)
-    texts = [read_text_lines(spark, bundles_path)[0]] if bundles_path else []
+    store, parsed = Store(spark, folder), read_catalog(spark, catalog_path)
+    texts, set_aside = [], {"rejected_records": rejected(parsed)}
+    if bundles_path:
+        bundled, set_aside["skipped_lines"] = read_text_lines(spark, bundles_path)
+        texts.append(bundled)
     if text_dir:
-        texts.append(materialize(read_text_dir(spark, text_dir), "gathered-texts"))
-    return append_documents(folder, records, union_all(texts))
+        texts.append(materialize(read_text_dir(spark, text_dir), "single-texts"))
+    store.stage(set_aside)
+    records = conform_records(accepted(parsed), layout.declared_fields(store))
+    return _append(store, records, union_all(texts))
 
 
 def grow_vocabulary(folder: str, texts: DataFrame, max_size: int = DEFAULT_SIZE) -> Store:
@@ -123,9 +108,32 @@ def grow_vocabulary(folder: str, texts: DataFrame, max_size: int = DEFAULT_SIZE)
     """
     store = Store(texts.sparkSession, folder)
     old = with_match_keys(store.read("vocabulary"))
-    extended = extend_vocabulary(
-        old, word_frequencies(texts, layout.token_pattern(store)), max_size
-    )
+    frequencies = word_frequencies(texts, layout.token_pattern(store))
+    extended = extend_vocabulary(old, frequencies, max_size)
     added = with_match_keys(extended.where("is_new").drop("is_new"))
     store.commit({"vocabulary": old.unionByName(added)})
     return store
+
+
+def _append(store: Store, records: DataFrame, texts: DataFrame) -> Store:
+    known = layout.own_records(store)
+    new = number_documents(prepare_documents(records, layout.declared_fields(store)), known)
+    catalog = known.unionByName(uncounted(new))
+
+    pending = catalog.where(~F.col("completed"))
+    wanted = encoding.doc_id_lookup(pending).narrowed_to(texts, "filename").join(texts, "filename")
+    encoded = layout.word_codec(store).encode_texts(wanted, layout.keeps_bigrams(store))
+    written = store.stage(
+        replace={"offered": encoding.count_by_filename(texts, catalog)},
+        append={name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()},
+    )
+    counted = written["offered"].join(pending, "doc_id", "left_semi")
+    reports = {"unclaimed": encoding.unregistered(written["offered"])}
+    if "leftovers" in store:
+        recounted = Lookup.of(counted.select("doc_id"))
+        reports["leftovers"] = recounted.join(store.read("leftovers"), "doc_id", "left_anti")
+    measured = measure_documents(written | {"deliveries": counted})
+    layout.stage_catalog(store, add_lengths(catalog, measured), beside=reports)
+    store.forget("offered")
+    store.commit()
+    return store

@@ -26,12 +26,13 @@ def ingest_texts(texts: DataFrame, folder: str, every: str | None = None) -> Str
     The table `deliveries` records each batch's filenames; skipped ones have no `doc_id`.
     """
     store = Store(texts.sparkSession, folder)
-    pending = store.read("catalog").where(~F.col("completed"))
+    pending = encoding.doc_id_lookup(store.read("catalog").where(~F.col("completed")))
     codec, bigrams = layout.word_codec(store), layout.keeps_bigrams(store)
 
     def stage(batch: DataFrame) -> None:
-        encoded = codec.encode_texts(encoding.with_doc_ids(spread(batch), pending), bigrams)
-        _stage_counts(store, encoded, deliveries=encoding.count_by_filename(batch, pending))
+        documents = pending.narrowed_to(batch, "filename")
+        encoded = codec.encode_texts(documents.join(spread(batch), "filename"), bigrams)
+        _stage_counts(store, encoded, deliveries=encoding.count_by_filename(batch, documents.table))
 
     return run_into_store(texts, store, "texts", stage, every)
 
@@ -44,10 +45,10 @@ def ingest_feature_counts(
     Suppliers send long works page by page, so rows are taken for completed documents too.
     """
     store = Store(features.sparkSession, folder)
-    catalog, codec = store.read("catalog"), layout.word_codec(store)
+    registry, codec = encoding.doc_id_lookup(store.read("catalog")), layout.word_codec(store)
 
     def stage(batch: DataFrame) -> None:
-        words = encoding.with_doc_ids(counted_words(batch), catalog)
+        words = registry.narrowed_to(batch, "filename").join(counted_words(batch), "filename")
         _stage_counts(store, {"unigrams": codec.encode_unigrams(words)})
 
     return run_into_store(features, store, "feature_counts", stage, every)

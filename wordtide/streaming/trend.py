@@ -41,18 +41,12 @@ def track_words(
 
     def stage(batch: DataFrame) -> None:
         tallies = _tally_texts(spread(batch), keys, collation)
-        grouped = grouped_documents.join(tallies, "filename", keys_like=batch)
-        arrived = materialize(grouped, "arrived-texts")
+        lookup = grouped_documents.narrowed_to(batch, "filename")
+        arrived = materialize(lookup.join(tallies, "filename", keys_like=batch), "arrived-texts")
         earlier = recall(store.get("seen"), arrived, ["filename"])
         fresh = unseen(arrived, earlier, ["filename", "digest"])
-        holders = fresh.where(F.col("hits") > 0).select("filename", *groups).distinct()
-        new_holders = unseen(holders, earlier.where(F.col("hits") > 0), ["filename"])
-        increments = fresh.select(*groups, "hits", F.lit(0), "n_tokens").union(
-            new_holders.select(*groups, F.lit(0), F.lit(1), F.lit(0))
-        )
-        increments = increments.toDF(*groups, "word_count", "text_count", "total_words")
+        trend = add_to_totals(store.get("trend"), _increments(fresh, earlier, groups), groups)
         rate = ratio(F.col("word_count"), F.col("total_words"), per=1e6)
-        trend = add_to_totals(store.get("trend"), increments, groups)
         store.stage({"trend": trend.withColumn("words_per_million", rate)}, append={"seen": fresh})
 
     return run_into_store(texts, store, "trend", stage, every)
@@ -71,3 +65,13 @@ def _tally_texts(texts: DataFrame, keys: Sequence[str], collation: Collation) ->
         )
         .distinct()
     )
+
+
+def _increments(fresh: DataFrame, earlier: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """What new texts add to the trend. A document adds to `text_count` with its first hit only."""
+    has_hits = F.col("hits") > 0
+    holders = fresh.where(has_hits).select("filename", *groups).distinct()
+    first_hits = unseen(holders, earlier.where(has_hits), ["filename"])
+    words = fresh.select(*groups, "hits", F.lit(0), "n_tokens")
+    texts = first_hits.select(*groups, F.lit(0), F.lit(1), F.lit(0))
+    return words.union(texts).toDF(*groups, "word_count", "text_count", "total_words")
