@@ -161,6 +161,15 @@ def test_missing_labels_are_predicted_from_training_documents_only(spark, tmp_pa
     assert supplied == {str(number): f"theme {number % 3}" for number in range(1, 300, 7)}
 
 
+def test_one_enormous_document_does_not_claim_every_word_for_its_label(spark, tmp_path):
+    rows = planted_counts()
+    serial = [("3", word, 10**12) for word in {word for _, word, _ in rows}]
+    documents = labelled_documents(spark, lambda number: f"theme {number % 3}")
+    counts, held_out = frame(spark, COUNTS, rows + serial), F.col("line_no") % 5 == 0
+    store = fill_missing_labels(documents, counts, held_out, str(tmp_path), "theme")
+    assert store.properties["test_accuracy"] > 0.95
+
+
 def test_without_training_documents_nothing_is_predicted(spark, tmp_path):
     documents, counts = labelled_documents(spark, lambda _: None), frame(
         spark, COUNTS, [("1", "a", 1)]

@@ -31,6 +31,10 @@ MIN_EVIDENCE = 3.0
 # The weight of the prior belief that a word is equally common under all labels.
 SHRINKAGE = 3.0
 
+# No training document weighs more than this many average ones. A long serial would otherwise make
+# every word in it look typical of its label.
+MAX_INFLUENCE = 2.0
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -46,12 +50,18 @@ class NaiveBayes:
 
     @classmethod
     def train(cls, weights: DataFrame, labelled: DataFrame) -> NaiveBayes:
-        """Learn from `(filename, word, weight)` rows and `(filename, label)` rows."""
+        """Learn from `word_weights` and `(filename, label, length)` rows.
+
+        A document's `length` is the sum of its weights.
+        """
         sizes = labelled.groupBy("label").count().orderBy("label").limit(MAX_LABELS + 1).collect()
         if len(sizes) > MAX_LABELS:
             raise ValueError(f"a field with over {MAX_LABELS} values is no set of classes")
         labels = [label for label, _ in sizes]
-        examples = look_up(weights, labelled.select("filename", "label"), "filename")
+        longest = labelled.agg(F.avg("length") * MAX_INFLUENCE).scalar()
+        scale = F.least(F.lit(1.0), longest / F.col("length")).alias("scale")
+        examples = look_up(weights, labelled.select("filename", "label", scale), "filename")
+        examples = examples.withColumn("weight", F.col("weight") * F.col("scale"))
         return cls(labels, [math.log(size) for _, size in sizes], _telling_words(examples, labels))
 
     @classmethod
@@ -81,7 +91,7 @@ class NaiveBayes:
 
 
 def word_weights(counts: DataFrame) -> DataFrame:
-    """`(filename, word, weight)` from counts. Logarithms keep long works from dominating."""
+    """`(filename, word, weight)` from counts. Logarithms keep one word from dominating."""
     summed = add_up(counts, "filename", "word")
     return summed.select("filename", "word", F.log1p("freq").alias("weight"))
 
@@ -99,10 +109,9 @@ def fill_missing_labels(
     store = Store(documents.sparkSession, folder)
     weights = materialize(word_weights(counts), "word-weights")
     split = F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
-    with_words = documents.join(weights.select("filename").distinct(), "filename")
-    cases = materialize(
-        with_words.select("line_no", "filename", split.alias("split"), "label"), "cases"
-    )
+    lengths = weights.groupBy("filename").agg(F.sum("weight").alias("length"))
+    described = documents.select("line_no", "filename", split.alias("split"), "label")
+    cases = materialize(described.join(lengths, "filename"), "cases")
 
     NaiveBayes.train(weights, cases.where(F.col("split") == "train")).stage(store)
     predicted = cases.join(NaiveBayes.load(store).predict(weights), "filename")

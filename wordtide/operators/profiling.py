@@ -29,11 +29,10 @@ def infer_fields(parsed: DataFrame, key: str = "filename") -> DataFrame:
     """
     value, name = F.col("value"), F.col("field_name")
     entries = parsed.select(F.explode("record").alias("field_name", "value")).where(name != key)
-    items = entries.select(
-        name,
-        json_values.is_list(value).alias("listed"),
-        F.explode_outer(json_values.elements(value)).alias("value"),
-    )
+    # In a step of its own, or every element's row would carry a copy of the whole list.
+    flagged = entries.withColumn("listed", json_values.is_list(value))
+    elements = F.explode_outer(json_values.elements(value)).alias("value")
+    items = flagged.select(name, "listed", elements)
     per_value = items.groupBy(name, json_values.as_text(value).alias("text")).agg(
         F.count("*").alias("n"),
         F.bool_or("listed").alias("listed"),
