@@ -202,6 +202,14 @@ def test_a_batch_answers_every_request_as_if_it_came_alone(
     assert_same(answers, expected)
 
 
+def test_a_batch_understands_category_ids(spark, stored_corpus):
+    asked = {**REQUESTS["totals"], "search_limits": {"author__id": [1, 2]}, "groups": "tags__id"}
+    alone = answer(stored_corpus, CountRequest.from_json(asked)).collect()
+    batched = answer_requests(stored_corpus, validated(spark, stored_corpus, [json.dumps(asked)]))
+    expected = [plain.as_batch_row((1, row[:1], row[1:])) for row in alone]
+    assert_rows(batched.drop("request_id"), expected)
+
+
 def test_a_batch_keeps_errors_and_merges_repeats(spark, raw_corpus):
     # Damaged requests, made up for the test.
     errors = {json.dumps(bad_request(message)): message for message in BAD_REQUESTS}

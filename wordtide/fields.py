@@ -33,6 +33,9 @@ RESERVED_NAMES = frozenset(
     "word hasword unigram bigram bigram1 bigram2 word1 word2 words1 words2 topic".split()
 )
 
+# In requests, a categorical field's name with this ending stands for its values' ranks.
+ID_SUFFIX = "__id"
+
 # Fields become columns, so a longer list is a mistake, such as data used as JSON keys.
 MAX_FIELDS = 2000
 
@@ -123,7 +126,7 @@ def is_usable_name(name: object) -> bool:
     """Whether `name` can be a Spark column and a request key without quoting or ambiguity."""
     if not isinstance(name, str) or name.lower() in RESERVED_NAMES:
         return False
-    return re.fullmatch(r"(?![_*$])[^.`]+(?<!__id)", name) is not None
+    return re.fullmatch(f"(?![_*$])[^.`]+(?<!{ID_SUFFIX})", name) is not None
 
 
 def catalog_fields(declared: Iterable[Field]) -> list[Field]:

@@ -1,4 +1,4 @@
-"""Randomness that survives retries and repartitioning."""
+"""Values derived from hashes, which survive retries and repartitioning."""
 
 from __future__ import annotations
 
@@ -10,3 +10,8 @@ def uniform_hash(seed: int, *keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends only on the seed and the keys."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12)
     return (bits + 0.5) / float(2**52)
+
+
+def fingerprint(*columns: Column | str) -> Column:
+    """A 128-bit key that stands for the columns' values in joins."""
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wordtide.functions.chance import uniform_hash
+from wordtide.functions.hashing import uniform_hash
 from wordtide.operators.distribution import spread_by
 from wordtide.operators.lookup import look_up
 from wordtide.operators.ngrams import add_up

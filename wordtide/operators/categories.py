@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.fields import ID_SUFFIX
 from wordtide.operators.columns import list_columns
 from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import number_rows_within, top_rows_within
@@ -49,7 +50,7 @@ def top_categories(
 
 def with_category_ids(catalog: DataFrame, categories: DataFrame, field: str, key: str) -> DataFrame:
     """Add `<field>__id`, so that a limit such as `{"$lte": 10}` picks the ten commonest values."""
-    name = f"{field}__id"
+    name = f"{field}{ID_SUFFIX}"
     ids = categories.where(F.col("field_name") == field).select("category", "category_id")
     if field not in list_columns(catalog):
         return look_up(catalog, ids.toDF(field, name), field, "left")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.corpus import Corpus
-from wordtide.functions.chance import uniform_hash
 from wordtide.functions.collation import Collation
+from wordtide.functions.hashing import uniform_hash
 from wordtide.functions.measures import ratio
 from wordtide.operators.ranking import top_rows, top_rows_within
 from wordtide.operators.tallies import DocumentTally

@@ -9,7 +9,7 @@ scan of it.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.corpus import Corpus
 from wordtide.errors import RequestError
+from wordtide.fields import ID_SUFFIX
 from wordtide.functions.collation import Collation
 from wordtide.functions.logic import all_of, any_of
 from wordtide.operators.categories import with_category_ids
@@ -115,13 +116,14 @@ class DocumentTally:
         return self._with_sums(catalog, {name: what for what, name in wanted if name != "nwords"})
 
     def _selected(self, catalog: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+        """The documents of any selection, stored if finding them takes a scan of the counts."""
         documents = self._with_sums(catalog, {name: what for what, name in self._required.items()})
-        chosen = documents.where(
-            any_of(self._chooses_document(s, catalog.schema) for s in selections)
-        )
+        in_any = any_of(self._chooses_document(s, catalog.schema) for s in selections)
+        chosen = documents.where(in_any)
         return materialize(chosen, "selected-documents") if self._required else chosen
 
     def _split_documents(self, documents: DataFrame, counts_texts: bool) -> DataFrame:
+        """Broadcast documents filter the hits before any shuffle; otherwise sums come first."""
         key, lookup = self._corpus.key, Lookup.of(documents)
         columns = {name: what for what, name in self._counted.items()}
         hits = _scan(self._corpus, columns, self._splits, self._collation)
@@ -159,18 +161,19 @@ def tally_groups(
     return rows.groupBy(*groups).agg(*counts)
 
 
-def catalog_with_lengths(corpus: Corpus) -> DataFrame:
-    """The catalog with each document's `nwords`, added up now unless it is stored."""
+def with_lengths(corpus: Corpus) -> Corpus:
+    """The corpus with each document's `nwords` in its catalog, added up now unless it is stored."""
     tally = DocumentTally(corpus, [Selection()], Collation.EXACT)
     fields = [name for name in corpus.catalog.columns if name != "nwords"]
-    return tally.rows.select(*fields, tally.hits(Selection()).alias("nwords"))
+    length = tally.hits(Selection()).alias("nwords")
+    return replace(corpus, catalog=tally.rows.select(*fields, length))
 
 
 def catalog_with(corpus: Corpus, fields: set[str]) -> DataFrame:
     """The catalog, with any `<field>__id` among `fields` added. Unknown fields are refused."""
     catalog = corpus.catalog
     for name in sorted(fields.difference(catalog.columns)):
-        field = name.removesuffix("__id")
+        field = name.removesuffix(ID_SUFFIX)
         if field not in catalog.columns or corpus.categories is None:
             raise RequestError(f"unknown field '{name}'")
         catalog = with_category_ids(catalog, corpus.categories, field, corpus.key)
