@@ -103,6 +103,17 @@ def test_typed_records_take_dates_of_any_type(spark):
     assert_rows(catalog.prepare_documents(records, fields), [(1, "f", 7, 1900, None, None, None)])
 
 
+def test_typed_records_are_converted_to_their_declared_types(spark):
+    schema = "line_no long, filename string, n string, code int, names array<string>, tag string"
+    rows = [(1, "a", "12", 7, ["x", None, "y"], "sea"), (2, "b", "12a", None, [], None)]
+    fields = [Field("n", "etc", "integer"), Field("code"), Field("names")]
+    fields.append(Field("tag", is_unique=False))
+    assert_rows(
+        catalog.prepare_documents(frame(spark, schema, rows), fields),
+        [(1, "a", 12, "7", "x--y", ["sea"]), (2, "b", None, None, None, [])],
+    )
+
+
 def test_elements_keep_their_original_positions(spark):
     parsed = accepted(
         parse_catalog_lines(lines_with(spark, ['[null, "", 1.0, ["x"], ""]', '"one"', "[]"]))

@@ -25,6 +25,18 @@ from wordtide.store import Store
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
+_ARGUMENTS = {
+    "corpus": "the corpus's folder",
+    "catalog": "a JSON-lines catalog: a file or a folder",
+    "fields": "a JSON file of field descriptions",
+    "delivery": "a folder that holds unigrams/ and bigrams/",
+    "name": "the supplement's name",
+    "files": "the supplement: a file or a folder",
+    "logs": "a folder of plain and gzipped access logs",
+    "word_list": "the folder of the word list's editions",
+    "output": "a new folder",
+}
+
 # How many rows are printed when a result has no output folder.
 _SHOWN_ROWS = 200
 
@@ -149,7 +161,7 @@ def _export_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export_vocabulary(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the vocabulary as the next edition of a word list."""
-    print(write_word_list(Store(spark, options.corpus).read("vocabulary"), options.folder))
+    print(write_word_list(Store(spark, options.corpus).read("vocabulary"), options.word_list))
 
 
 def _export_searches(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,53 +188,51 @@ def _json_argument(text: str) -> object:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordtide", description="Word statistics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    corpus = {"corpus": "the corpus's folder"}
-    catalog = {"catalog": "JSON-lines catalog: a file or a folder"}
-    fields = {"fields": "JSON file of field descriptions"}
-    logs = {"logs": "plain and gzipped access logs"}
-    output = {"output": "a new folder"}
 
-    def add(name: str, run: Command, /, **positional: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *positional: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument, meaning in positional.items():
-            command.add_argument(argument, help=meaning)
+        for argument in positional:
+            command.add_argument(argument, help=_ARGUMENTS[argument])
         return command
 
-    add("guess-fields", _guess_fields, **catalog, **fields)
-    building = add("build", _build, **corpus, **catalog, **fields)
-    for command in (building, add("append", _append, **corpus, **catalog)):
+    _add_writing_commands(add)
+    _add_reading_commands(add)
+    return parser
+
+
+def _add_writing_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    add("guess-fields", _guess_fields, "catalog", "fields")
+    building = add("build", _build, "corpus", "catalog", "fields")
+    for command in (building, add("append", _append, "corpus", "catalog")):
         command.add_argument("--bundles", help="files of lines: filename, tab, text")
         command.add_argument("--text-dir", help="a folder tree with one text per file")
     building.add_argument("--counts", help="files of lines: filename, n-gram and count")
-    building.add_argument(
-        "--vocabulary-size", type=int, default=DEFAULT_SIZE, help="0 keeps every word"
-    )
+    building.add_argument("--vocabulary-size", type=int, default=DEFAULT_SIZE, help="0 keeps all")
     building.add_argument("--token-pattern", default=TOKEN_PATTERN, help="a regular expression")
     building.add_argument("--no-bigrams", action="store_true", help="store no word pairs")
     building.add_argument("--restart", action="store_true", help="ignore a stopped build's stages")
 
-    command = add("load-counts", _load_counts, **corpus, delivery="holds unigrams/ and bigrams/")
+    command = add("load-counts", _load_counts, "corpus", "delivery")
     command.add_argument("--replace", action="store_true", help="drop the corpus's earlier counts")
 
-    add("merge-records", _merge_records, **corpus, **catalog)
-    command = add(
-        "add-metadata", _add_metadata, **corpus, name="its name", files="a file or folder"
-    )
+    add("merge-records", _merge_records, "corpus", "catalog")
+    command = add("add-metadata", _add_metadata, "corpus", "name", "files")
     command.add_argument("--format", choices=["tsv", "json"], default="tsv")
     command.add_argument("--key", help="by default a TSV's first column, or filename")
     command.add_argument("--fields", help="field descriptions; by default they are guessed")
+    add("compact", _compact, "corpus")
 
-    add("fields", _fields, **corpus)
-    command = add("query", _query, **corpus)
+
+def _add_reading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    add("fields", _fields, "corpus")
+    command = add("query", _query, "corpus")
     command.add_argument("request", type=_json_argument, help="the request as JSON")
     command.add_argument("--output", help="a new folder; by default the first rows are printed")
     command.add_argument("--format", choices=["tsv", "json", "parquet"], default="tsv")
 
-    add("answer-logs", _answer_logs, **corpus, **logs, **output)
-    add("export-searches", _export_searches, **logs, **output)
-    add("export-vocabulary", _export_vocabulary, **corpus, folder="the word list's folder")
-    command = add("export-catalog", _export_catalog, **corpus, **output)
+    add("answer-logs", _answer_logs, "corpus", "logs", "output")
+    add("export-searches", _export_searches, "logs", "output")
+    add("export-vocabulary", _export_vocabulary, "corpus", "word_list")
+    command = add("export-catalog", _export_catalog, "corpus", "output")
     command.add_argument("--gzip", action="store_true", help="compress the files")
-    add("compact", _compact, **corpus)
-    return parser

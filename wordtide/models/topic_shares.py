@@ -72,6 +72,11 @@ def estimate_shares(
     return shares.union(_solve_across_tasks(rows, key, n_topics, iterations))
 
 
+def equal_shares(n_topics: int) -> Column:
+    """The shares of a document about which nothing is known."""
+    return F.array_repeat(F.lit(1 / n_topics), n_topics)
+
+
 def list_shares(shares: DataFrame, topics: Sequence[int]) -> DataFrame:
     """One `(key, topic, share)` row for each element of `shares`."""
     listed = shares.select(shares.columns[0], F.posexplode("shares").alias("place", "share"))
@@ -115,12 +120,11 @@ def _solve_in_tasks(known: DataFrame, model: Lookup, key: str, iterations: int)
 
 
 def _solve_across_tasks(rows: DataFrame, key: str, n_topics: int, iterations: int) -> DataFrame:
-    equal = F.array_repeat(F.lit(1 / n_topics), n_topics)
     parts = F.zip_with("shares", "weights", lambda share, weight: share * weight)
     scale = F.col("freq") / F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
     received = [F.sum(F.get("parts", t) * F.col("scale")) / F.sum("freq") for t in range(n_topics)]
 
-    shares = rows.select(key).distinct().withColumn("shares", equal)
+    shares = rows.select(key).distinct().withColumn("shares", equal_shares(n_topics))
     for _ in range(iterations):
         divided = look_up(rows, shares, key).withColumn("parts", parts).withColumn("scale", scale)
         shares = materialize(divided.groupBy(key).agg(F.array(*received).alias("shares")), "shares")

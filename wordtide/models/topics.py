@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wordtide.functions.hashing import uniform_hash
+from wordtide.models.topic_shares import equal_shares
 from wordtide.operators.distribution import spread_by
 from wordtide.operators.lookup import look_up
 from wordtide.operators.ngrams import add_up
@@ -31,8 +32,8 @@ class TopicOptions:
         n_topics: How many topics to learn.
         seed: Seeds the training and the division of counts among topics.
         iterations: How many mini-batches to learn from.
-        batch_size: The documents per mini-batch, which makes training cost independent of the
-            corpus's size. Shares and counts are then computed for every document.
+        batch_size: The documents per mini-batch. Shares and counts are computed for every
+            document once the model is trained.
         model_words: The most words that get weights of their own, which bounds the model's size.
             All other words follow their document's shares.
         min_documents: Words in fewer documents are too rare to learn weights for.
@@ -71,9 +72,8 @@ def fit_topics(
         weights = _weights_by_word(lda, vocabulary)
         shared = lda.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
     else:
-        equal = F.array_repeat(F.lit(1 / options.n_topics), options.n_topics)
-        weights = vocabulary.select("word", equal.alias("weights"))
-        shared = documents.withColumn("shares", equal)
+        weights = vocabulary.select("word", equal_shares(options.n_topics).alias("weights"))
+        shared = documents.withColumn("shares", equal_shares(options.n_topics))
     written = store.stage({"model": weights, "shares": _describe_shares(shared, key, options)})
     divided = _divide_counts(counts, written["shares"], written["model"], key, options)
     topic_words = store.stage({"topic_words": divided})["topic_words"]
@@ -93,9 +93,8 @@ def _as_vectors(counts: DataFrame, vocabulary: DataFrame, key: str, size: int) -
     """Each document's `modelled_words`, and its `features` of at most `size` entries."""
     ids = vocabulary.select("word", (F.col("word_id") - 1).alias("index"))
     # Damping keeps the few enormous documents from claiming topics for themselves.
-    entry = F.when(
-        F.isnotnull("index"), F.struct("index", F.log2(F.col("freq") + 1).alias("value"))
-    )
+    damped = F.log2(F.col("freq") + 1).alias("value")
+    entry = F.when(F.isnotnull("index"), F.struct("index", damped))
     documents = look_up(counts, ids, "word", "left").groupBy(key).agg(
         F.sum("freq").alias("modelled_words"), F.sort_array(F.collect_list(entry)).alias("entries")
     )
@@ -134,7 +133,8 @@ def _weights_by_word(lda: LDAModel, vocabulary: DataFrame) -> DataFrame:
 
 
 def _describe_shares(documents: DataFrame, key: str, options: TopicOptions) -> DataFrame:
-    equal = F.array_repeat(F.lit(1 / options.n_topics), options.n_topics)
+    """MLlib gives all zeros to a document without model words; it gets equal shares here."""
+    equal = equal_shares(options.n_topics)
     shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(equal)
     top_topic = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
     described = documents.select(key, "modelled_words", shares.alias("shares"))
@@ -169,7 +169,7 @@ def _divide_counts(
         "word",
         "freq",
         "shares",
-        F.coalesce("weights", F.array_repeat(F.lit(1.0), n_topics)).alias("weights"),
+        F.coalesce("weights", equal_shares(n_topics)).alias("weights"),
         uniform_hash(options.seed, key, "word").alias("offset"),
     )
     return rows.mapInArrow(

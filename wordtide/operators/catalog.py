@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType
 
 from wordtide.fields import STORAGE_TYPES, Field, catalog_fields
 from wordtide.functions import json_values
@@ -54,7 +54,8 @@ def prepare_documents(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def project_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Keep the declared columns of typed records, replacing each date by its time axes.
 
-    Axes that the records already hold are kept, and a field that they lack is null.
+    Axes that the records already hold are kept, a field that they lack is null, and a column of
+    another type is converted as `conform_records` would.
     """
     types = {column.name: column.dataType for column in records.schema}
     dates = {
@@ -63,10 +64,7 @@ def project_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
         if field.is_date and field.name in types
     }
     dated = _with_time_axes(records, dates)
-    columns = [
-        field.name if field.name in dated.columns else _no_value(field).alias(field.name)
-        for field in catalog_fields(fields)
-    ]
+    columns = [_as_declared(dated, field).alias(field.name) for field in catalog_fields(fields)]
     return dated.select("line_no", "filename", *columns)
 
 
@@ -160,8 +158,7 @@ def _texts_by_field(fields: Sequence[Field], coerce: bool) -> Column:
 
     def coerced(name: Column, kind: Column) -> Column:
         def joined_if_single(texts: Column) -> Column:
-            several = kind["single"] & (F.size(texts) > 1)
-            return F.when(several, F.array(F.array_join(texts, VALUE_JOINER))).otherwise(texts)
+            return F.when(kind["single"], _joined(texts)).otherwise(texts)
 
         return F.transform(F.array(json_values.texts(F.col("record")[name])), joined_if_single)[0]
 
@@ -184,6 +181,26 @@ def _converter(field: Field) -> Callable[[Column], Column]:
     return lambda text: cast_if_shaped(text, _shape(field), STORAGE_TYPES[field.stored_as][0])
 
 
-def _no_value(field: Field) -> Column:
-    element = STORAGE_TYPES[field.stored_as][0]
-    return F.lit(None).cast(element if field.is_unique else f"array<{element}>")
+def _as_declared(records: DataFrame, field: Field) -> Column:
+    """The field's column with its declared type, as a list or not."""
+    wanted = STORAGE_TYPES[field.stored_as][0]
+    wanted = wanted if field.is_unique else f"array<{wanted}>"
+    if field.name not in records.columns:
+        return F.lit(None).cast(wanted)
+    value, given = F.col(field.name), records.schema[field.name].dataType
+    if given.simpleString() == wanted or (wanted == "bigint" and isinstance(given, IntegralType)):
+        return value
+    if field.is_unique and isinstance(given, NumericType):
+        return value.try_cast(wanted)
+
+    listed = value if isinstance(given, ArrayType) else F.array(value)
+    texts = F.array_compact(listed.cast("array<string>"))
+    if field.is_unique:
+        texts = _joined(texts)
+    values = F.array_compact(F.transform(texts, _converter(field))) if _shape(field) else texts
+    return F.get(values, 0) if field.is_unique else values
+
+
+def _joined(texts: Column) -> Column:
+    """Several texts as a list of one."""
+    return F.when(F.size(texts) > 1, F.array(F.array_join(texts, VALUE_JOINER))).otherwise(texts)

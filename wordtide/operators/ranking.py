@@ -25,7 +25,7 @@ def number_rows(frame: DataFrame, order: Order, name: str, after: int = 0) -> Da
     """Add the consecutive numbers `after + 1, ...` in the given total order.
 
     The rows are range-sorted and written once with their place in their partition. A row's number
-    is that place plus the sizes of the partitions before it.
+    is that place plus the sizes of the partitions before it, and only those sizes are collected.
     """
     placed = frame.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
     placed = materialize(placed, f"numbered-{name}")

@@ -85,6 +85,7 @@ def group_by_unigram(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_by_bigram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency tables of word pairs: by both words, by the first and by the second."""
     corpus = text_corpus(spark, data_dir)
+    # Tokenizing three times costs less than shuffling every document's pairs to share them.
     groupings = {"both": ["bigram1", "bigram2"], "first": ["bigram1"], "second": ["bigram2"]}
     tables = {
         name: count(corpus, groups=groups, measures=HITS, collation="lowercase")
