@@ -161,6 +161,7 @@ def _grams(document, size, key):
 
 def _count_side(documents, limits, groups, key):
     """The words and the documents found in each group."""
+    limits = {name.lstrip("*"): limit for name, limit in limits.items()}
 
     def phrases(*names):
         return [tuple(map(key, term.split())) for n in names for term in _listed(limits.get(n, []))]
@@ -237,7 +238,7 @@ def answer(documents, request):
     shared = [group for group in request["groups"] if group in groups]
     rows = []
     for number, limits in enumerate(_listed(request.get("search_limits", {})), 1):
-        found = _count_side(documents, {k.lstrip("*"): v for k, v in limits.items()}, groups, key)
+        found = _count_side(documents, limits, groups, key)
         totals = {}
         if set(request["counttype"]) - {"WordCount", "TextCount"}:
             dropped = [name for name in limits if name[0] == "*"] or _WORD_KEYS

@@ -126,6 +126,50 @@ REQUESTS = {
 }
 
 
+_OPERANDS = {
+    "author": ["ames", "Bell", "", "c"],
+    "issue": [5, 7.5, 10, "007", "12a"],
+    "year": [1880, 1900, "1910", "x"],
+    "tags": ["SEA", "war", ""],
+}
+
+
+def _random_limit(chance, depth):
+    if depth and chance.random() < 0.3:
+        branches = [_random_limit(chance, depth - 1) for _ in range(chance.randrange(4))]
+        return {chance.choice(["$or", "$and"]): branches}
+    field = chance.choice(list(_OPERANDS))
+    operators = chance.sample(["$eq", "$ne", "$gt", "$gte", "$lt", "$lte"], chance.randint(1, 2))
+    return {field: {op: chance.sample(_OPERANDS[field], chance.randrange(3)) for op in operators}}
+
+
+def _random_limits(chance, allows_pairs):
+    words = chance.sample(["the", "Cat", "cats", "dog", "CAFÉ", ".", "zzqx"], chance.randrange(4))
+    terms = [{"word": words}, {"hasword": words[:1], "word": words[1:]}, {"*hasword": "the cat"}]
+    if allows_pairs:
+        terms += [{"word": [f"the {word}" for word in words]}, {"word2": words}]
+    ((name, limit),) = _random_limit(chance, depth=2).items()
+    return {chance.choice(["", "", "*"]) + name: limit, **chance.choice(terms)}
+
+
+def random_request(seed):
+    """A valid request that combines limits, terms, groups and measures at random."""
+    chance = random.Random(seed)
+    by_word = chance.choice([[], [], ["unigram"], ["bigram2"], ["bigram1", "bigram2"]])
+    names = chance.sample(list(_OPERANDS), chance.randrange(3)) + by_word
+    sets = [_random_limits(chance, "unigram" not in names) for _ in range(3)]
+    return {
+        "search_limits": chance.choice([sets[0], sets[:2]]),
+        **chance.choice([{}, {}, {"compare_limits": sets[2]}]),
+        "groups": [chance.choice(["", "", "*"]) + name for name in names],
+        "counttype": chance.sample(f"{_ALL_COUNTS} {_RATES} Dunning DunningTexts".split(), 2),
+        "words_collation": chance.choice(list(plain.KEYS)),
+    }
+
+
+REQUESTS |= {f"random {seed}": random_request(seed) for seed in range(20)}
+
+
 def expected_rows(request, documents=DOCUMENTS):
     """The rows that `wordtide.answer` should give."""
     numbered = isinstance(request["search_limits"], list)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these. They split skewed joins even where that costs one more shuffle, and
-# shorten the time it takes to plan and compile a request.
+# No result depends on these. They split skewed joins even where that costs one more shuffle,
+# shorten the time it takes to plan and compile a request, and leave the web page off.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
