@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,10 @@ class Location:
         """The absolute, percent-encoded address, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The address under which Arrow's file systems, inside tasks, find the same place."""
+        return re.sub("^s3a:", "s3:", self.uri().rstrip("/"))
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():
@@ -40,13 +45,17 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """`create_bytes`, in UTF-8."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make a new file that appears whole or not at all. An existing file is left alone."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         draft = self._make_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+import zipfile
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.filesystem import Location
+
 T = TypeVar("T")
 
 # No result depends on these. They split skewed joins even where that costs one more shuffle,
@@ -24,6 +31,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
 
 def create_session(
     name: str = "wordtide", settings: Mapping[str, str] | None = None
@@ -63,3 +73,27 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the application's Python tasks import this library, however it was submitted."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, source in _sources(resources.files(__package__), __package__):
+                archive.writestr(name, source)
+        location = Location(spark, f"{scratch_folder(spark, 'library')}.zip")
+        location.create_bytes(content.getvalue())
+        context.addPyFile(location.uri())
+        _shipped_to.add(context.applicationId)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
