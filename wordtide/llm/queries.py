@@ -5,13 +5,17 @@ Each applies one operator to a whole table, and reports on every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm import quality
 from wordtide.llm.additive_model import AdditiveModel
+from wordtide.llm.jaccard_join import near_duplicate_groups
+from wordtide.llm.neighbours import nearest_neighbours
 from wordtide.llm.packing import pack_documents
+from wordtide.llm.secret_scan import PATTERNS, Span, fit_secret_tagger, secret_spans
 from wordtide.llm.sentence_pieces import decode_pieces, encode_pieces
+from wordtide.llm.substring_dedup import cut_repeated_passages
 from wordtide.llm.token_files import read_token_files, write_token_files
 from wordtide.llm.tokenizing import ids_checksum, vocabulary_path
 from wordtide.llm.warc import describe_payloads, read_warc, write_warc
@@ -66,6 +70,26 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_FROM).cast("int"))
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with the number and a digest of those that the patterns found."""
+    docs = table(spark, data_dir, "documents")
+    spans = secret_spans(F.col("text"), fit_secret_tagger(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(some: Column) -> Column:
+        texts = F.transform(some, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
+        return F.array_join(texts, ",")
+
+    return docs.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
     docs = table(spark, data_dir, "documents")
@@ -79,3 +103,22 @@ def export_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(docs, folder, vocabulary_path(WORD_VOCABULARY), end_id=1)
     checksum = ids_checksum(F.col("ids")).alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and its group of near duplicates."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def cut_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    cut = cut_repeated_passages(table(spark, data_dir, "documents"))
+    uneven_space = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), uneven_space, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to each one whose id is divisible by 20."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
