@@ -14,7 +14,7 @@ from wordtide.llm.jaccard_join import near_duplicate_groups
 from wordtide.llm.neighbours import nearest_neighbours
 from wordtide.llm.packing import pack_documents
 from wordtide.llm.secret_scan import PATTERNS, Span, fit_secret_tagger, secret_spans
-from wordtide.llm.sentence_pieces import decode_pieces, encode_pieces
+from wordtide.llm.sentence_pieces import encode_and_check
 from wordtide.llm.substring_dedup import cut_repeated_passages
 from wordtide.llm.token_files import read_token_files, write_token_files
 from wordtide.llm.tokenizing import ids_checksum, vocabulary_path
@@ -40,16 +40,10 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Additi
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    model_path = vocabulary_path(PIECE_MODEL)
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("ids", F.explode(F.array(encode_pieces(F.col("text"), model_path))))
-    decoded = decode_pieces(F.col("ids"), model_path)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    checked = encode_and_check(F.col("text"), vocabulary_path(PIECE_MODEL))
+    encoded = table(spark, data_dir, "documents").select("doc_id", checked.alias("checked"))
+    n_tokens = F.size("checked.ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "checked.*")
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

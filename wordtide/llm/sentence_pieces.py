@@ -14,7 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from wordtide.llm.arrays import from_binary, offsets_of, ranges, row_numbers, slices_within, to_binary
+from wordtide.llm.arrays import (
+    from_binary,
+    offsets_of,
+    ranges,
+    row_numbers,
+    slices_within,
+    to_binary,
+)
 from wordtide.llm.chunk_cache import ENCODED_AT_ONCE, ChunkCache
 from wordtide.llm.piece_model import PieceModel
 from wordtide.llm.tasks import map_column, map_text
@@ -41,13 +48,23 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     A null list is empty, and control ids stand for nothing. Null ids and those outside the
     vocabulary read as the unknown piece, and stray bytes as U+FFFD.
     """
+    return map_column(ids, lambda lists: load_codec(model_path).decode(lists), "string")
 
-    def decode(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = (lists[part] for part in slices_within(sizes, _IDS_AT_ONCE))
-        return pa.concat_arrays([load_codec(model_path).decode(part) for part in parts])
 
-    return map_column(ids, decode, "string")
+def encode_and_check(text: Column, model_path: str) -> Column:
+    """A struct of a text's `ids` and `round_trip`, whether they decode to that very text.
+
+    One Python worker does both, so the ids need not travel back for the check.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = load_codec(model_path)
+        ids = codec.encode(texts)
+        same = pc.equal(codec.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    checked = "struct<ids:array<int>, round_trip:boolean>"
+    return map_text(text, there_and_back, checked, ENCODED_AT_ONCE)
 
 
 class PieceCodec:
@@ -73,6 +90,10 @@ class PieceCodec:
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+        parts = slices_within(counts, _IDS_AT_ONCE)
+        return pa.concat_arrays([self._decode(lists[part], counts[part]) for part in parts])
+
+    def _decode(self, lists: pa.Array, counts: np.ndarray) -> pa.Array:
         ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
         is_known = (ids >= 0) & (ids < self._processor.vocab_size())
         ids = np.where(is_known, ids, self._processor.unk_id())

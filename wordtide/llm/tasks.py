@@ -23,12 +23,15 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 TEXT_BYTES_AT_ONCE = 2**20
 _ROW_BYTES = 16
 
+# Spark's default of 64 MiB is held several times over, on both sides and outside the JVM's heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order of `schema`."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -42,7 +45,7 @@ def map_partitions(
 
 def map_column(column: Column, function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column that `function` computes from Arrow arrays of another."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(lambda values: function(values), data_type)(column)
 
 
@@ -115,6 +118,13 @@ def partitions_for(spark: SparkSession, amount: float, per_task: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_task))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and make Arrow batches small unless the session has its own limit."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def _slices(texts: pa.Array, at_once: int) -> Iterator[slice]:
     return slices_within(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, at_once)
 
