@@ -34,6 +34,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The whole file, decoded as UTF-8."""
         if not self.exists():
@@ -60,3 +64,7 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+    def remove(self) -> None:
+        """Delete this folder with all that it holds. Only for what this run itself has made."""
+        self._system.delete(self._path, True)

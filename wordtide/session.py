@@ -9,6 +9,8 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -31,6 +33,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -63,7 +66,24 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
-    return write_table(frame, scratch_folder(frame.sparkSession, label))
+    path = scratch_folder(frame.sparkSession, label)
+    written = write_table(frame, path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return written
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Once this block has succeeded, remove the tables that `materialize` made within it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+    for path in made:
+        Location(spark, path).remove()
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
@@ -71,7 +91,8 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

@@ -1,7 +1,11 @@
-"""Line files, plain or compressed, at any depth under a path."""
+"""Line files, plain or compressed, at any depth under a path and whatever their names.
+
+A line ends at LF or CRLF. Invalid UTF-8 becomes U+FFFD, and every valid character stays.
+"""
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,23 +15,23 @@ from pyspark.sql.types import StructType
 from wordtide.filesystem import Location
 from wordtide.functions.text import decode_utf8
 from wordtide.operators.columns import with_computed
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import number_rows
+from wordtide.sources import awkward_files, tree
+
+log = logging.getLogger(__name__)
 
 # Only a line feed ends a line. By default Spark would also split at a lone carriage return.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def line_text() -> Column:
-    """The `line` in a text source's `value`, without invalid UTF-8 and the CR of a CRLF ending."""
-    # Plain replacing is several times faster than a regular expression, and no line holds an LF.
-    ended = F.concat(decode_utf8(F.col("value")), F.lit("\n"))
-    return F.replace(F.replace(ended, F.lit("\r\n")), F.lit("\n")).alias("line")
-
+def read_lines(spark: SparkSession, path: str, are_texts: bool = False) -> DataFrame:
+    """`(file_path, line)` for each line.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`(file_uri, line)` for each line."""
-    files = spark.read.options(**TEXT_OPTIONS).text(path)
-    return files.select(F.col("_metadata.file_path").alias("file_uri"), line_text())
+    Lines that `are_texts` lose invalid bytes and U+FFFD, and nothing else: not even a byte-order
+    mark at the start of a file, or a lone CR at its end.
+    """
+    return _placed_lines(spark, path, are_texts).select("file_path", "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,19 +39,21 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Use it where the order matters: for headers, and to tell a first record from a repeat.
     """
-    placed = spark.read.options(**TEXT_OPTIONS).text(path).select(
-        relative_path(spark, path, "_metadata.file_path"),
-        line_text(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-    )
+    placed = _placed_lines(spark, path, are_texts=False)
     numbered = number_rows(placed, ["file_path", "block", "place"], "line_no")
     return numbered.select("line_no", "file_path", "line")
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """A stream of the `line`s of files as they appear; `options` go to Spark's file source."""
-    return spark.readStream.options(**TEXT_OPTIONS, **options).text(path).select(line_text())
+    """A stream of the `line`s of files as they appear; `options` go to Spark's file source.
+
+    To a stream, a name that starts with `_` or `.` means that the file is still being written. It
+    is reported, and read once it is renamed.
+    """
+    if _has_hidden_content(spark, path):
+        log.warning("%s has files named _* or .*, which are not read until they are renamed", path)
+    files = spark.readStream.options(**TEXT_OPTIONS, **options).text(path)
+    return files.select(_line(F.concat("value", F.lit("\n")), are_texts=False))
 
 
 def split_cells(lines: DataFrame, schema: str) -> DataFrame:
@@ -63,10 +69,47 @@ def split_cells(lines: DataFrame, schema: str) -> DataFrame:
     return cells.select(*lines.columns, *columns, F.size("_cells").alias("n_cells"))
 
 
-def relative_path(spark: SparkSession, root: str, uri: str = "file_uri") -> Column:
+def _placed_lines(spark: SparkSession, path: str, are_texts: bool) -> DataFrame:
+    """`(file_path, block, place, line)`. Spark's splittable reader takes all the files it can."""
+    lines = spark.read.options(**TEXT_OPTIONS).text(path).select(
+        _relative_path(spark, path),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        _line(F.concat("value", F.lit("\n")), are_texts),
+    )
+    if not (are_texts or _has_hidden_content(spark, path)):
+        return lines
+    if not tree.can_list(spark, path):
+        if _has_hidden_content(spark, path):
+            raise OSError(f"Arrow cannot reach the files named _* or .* in {path}; rename them")
+        return lines
+    files, uri = awkward_files.find_awkward_files(spark, path, check_ends=are_texts)
+    if files.isEmpty():
+        return lines
+    raw = awkward_files.read_raw_lines(files, uri)
+    others = raw.withColumn("line", _line(F.col("value"), are_texts)).drop("value")
+    return look_up(lines, files.select("file_path"), "file_path", "left_anti").unionByName(others)
+
+
+def _line(with_ending: Column, are_texts: bool) -> Column:
+    text = decode_utf8(with_ending) if are_texts else F.make_valid_utf8(with_ending.cast("string"))
+    # Plain replacing is several times faster than a regular expression, and only the end has an LF.
+    return F.replace(F.replace(text, F.lit("\r\n")), F.lit("\n")).alias("line")
+
+
+def _has_hidden_content(spark: SparkSession, path: str) -> bool:
+    """Whether more bytes lie under `path` than in the files that Spark lists there."""
+    location = Location(spark, path)
+    if not location.exists():
+        return False
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return location.size() > (listed.agg(F.sum("length")).first()[0] or 0)
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
     """A scanned file's decoded path below `root`; its name, if `root` is a file or a pattern."""
     folder = unquote(urlsplit(Location(spark, root).uri()).path).rstrip("/") + "/"
-    address = F.regexp_replace(uri, "^[^:/]+:(?://[^/]*)?", "")
+    address = F.regexp_replace("_metadata.file_path", "^[^:/]+:(?://[^/]*)?", "")
     full = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     below = F.when(full.startswith(folder), F.substr(full, F.lit(len(folder) + 1)))
     return below.otherwise(F.substring_index(full, "/", -1)).alias("file_path")
