@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.constants import constant
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.ngrams import add_up
-from wordtide.session import materialize
+from wordtide.session import materialize, ship_library
 
 MAX_TOPICS = 10_000
 
@@ -84,39 +84,53 @@ def list_shares(shares: DataFrame, topics: Sequence[int]) -> DataFrame:
     return listed.select(shares.columns[0], topic, "share")
 
 
+def whole_documents(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Hold back each batch's last document, which may continue in the next batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_starts_at = batch[key].index(batch[key][-1]).as_py()
+        if last_starts_at or (held and held[-1][key][-1] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_starts_at]])
+            held = []
+        held.append(batch[last_starts_at:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def solve_documents(
+    rows: pa.RecordBatch, key: str, iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For `(key, freq, weights)` rows: each document's shares, and each row's `freq` by topic."""
+    document = rows[key].dictionary_encode().indices.to_numpy()
+    starts, freq = np.flatnonzero(np.diff(document, prepend=-1)), rows["freq"].to_numpy()
+    weights = rows["weights"].flatten().to_numpy().reshape(len(freq), -1)
+    shares = np.full((len(starts), weights.shape[1]), 1 / weights.shape[1])
+
+    def divided() -> np.ndarray:
+        odds = weights * shares[document]
+        odds *= (freq / np.einsum("wt->w", odds))[:, None]
+        return odds
+
+    for _ in range(iterations):
+        shares = np.add.reduceat(divided(), starts)
+        shares /= shares.sum(axis=1, keepdims=True)
+    return shares, divided()
+
+
 def _solve_in_tasks(known: DataFrame, model: Lookup, key: str, iterations: int) -> DataFrame:
-    def solve(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        names = rows[key].combine_chunks().dictionary_encode()
-        document = names.indices.to_numpy()
-        starts = np.flatnonzero(np.diff(document, prepend=-1))
-        freq = rows["freq"].to_numpy()
-        weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(freq), -1)
-        shares = np.full((len(starts), weights.shape[1]), 1 / weights.shape[1])
-        for _ in range(iterations):
-            scale = freq / np.einsum("wt,wt->w", weights, shares[document])
-            shares *= np.add.reduceat(weights * scale[:, None], starts)
-            shares /= shares.sum(axis=1, keepdims=True)
-        yield pa.record_batch({key: names.dictionary, "shares": pa.array(list(shares))})
-
-    def solve_whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hold back each batch's last document, which may continue in the next batch."""
-        held: list[pa.RecordBatch] = []
-        for batch in filter(len, batches):
-            last_starts_at = batch[key].index(batch[key][-1]).as_py()
-            if last_starts_at or (held and held[-1][key][-1] != batch[key][0]):
-                yield from solve(pa.Table.from_batches([*held, batch[:last_starts_at]]))
-                held = []
-            held.append(batch[last_starts_at:])
-        if held:
-            yield from solve(pa.Table.from_batches(held))
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_documents(batches, key):
+            shares, _ = solve_documents(rows, key, iterations)
+            yield pa.record_batch({key: rows[key].unique(), "shares": pa.array(list(shares))})
 
+    ship_library(known.sparkSession)
     if model.is_small:
         rows = model.join(known.repartition(key), "word")
     else:
         rows = model.join(known, "word").repartition(key)
     by_document = rows.select(key, "freq", "weights").sortWithinPartitions(key)
     schema = f"{key} {dict(known.dtypes)[key]}, shares array<double>"
-    return by_document.mapInArrow(solve_whole_documents, schema)
+    return by_document.mapInArrow(solve, schema)
 
 
 def _solve_across_tasks(rows: DataFrame, key: str, n_topics: int, iterations: int) -> DataFrame:

@@ -1,28 +1,38 @@
-"""Learning topics from word counts, with MLlib's online latent Dirichlet allocation."""
+"""Learning topics from word counts, by expectation maximisation over every document and word.
+
+The model is that of probabilistic latent semantic analysis (Hofmann 1999), and stays a distributed
+table throughout. Each round estimates all documents' shares under the current model, and adds up
+the occurrences that this gives to each word and topic.
+
+Nothing is left out of training, but counts are weighted. A word weighs less the closer it comes to
+being in every document or in only one, and neither a repeated word nor a long document weighs in
+full proportion, so that the few enormous ones cannot claim topics for themselves.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wordtide.functions.hashing import uniform_hash
-from wordtide.models.topic_shares import equal_shares
+from wordtide.models import topic_shares
+from wordtide.operators.columns import with_computed
 from wordtide.operators.distribution import spread_by
-from wordtide.operators.lookup import look_up
+from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.ngrams import add_up
-from wordtide.operators.vocabulary import number_words
-from wordtide.session import materialize
+from wordtide.session import materialize, scratch_scope, ship_library
 from wordtide.store import Store
 
+# A word in this many documents has a quarter of the weight that its rarity alone would give it.
+_FEW_DOCUMENTS = 5
+# At most this share of a word's weight follows the evidence, so that no topic is ever ruled out.
+_MOST_TRUST = 0.99
+
 
 @dataclass(frozen=True)
 class TopicOptions:
@@ -30,24 +40,15 @@ class TopicOptions:
 
     Attributes:
         n_topics: How many topics to learn.
-        seed: Seeds the training and the division of counts among topics.
-        iterations: How many mini-batches to learn from.
-        batch_size: The documents per mini-batch. Shares and counts are computed for every
-            document once the model is trained.
-        model_words: The most words that get weights of their own, which bounds the model's size.
-            All other words follow their document's shares.
-        min_documents: Words in fewer documents are too rare to learn weights for.
-        max_document_share: Words in a larger share of the documents are too common to tell
-            topics apart. In a tiny corpus, up to four times `min_documents` are allowed.
+        seed: Seeds the first model and the division of counts among topics.
+        rounds: How many passes to make over all documents.
+        iterations: How often a document's shares are refined within one pass.
     """
 
     n_topics: int = 20
     seed: int = 0
-    iterations: int = 10
-    batch_size: int = 4000
-    model_words: int = 50_000
-    min_documents: int = 5
-    max_document_share: float = 0.1
+    rounds: int = 8
+    iterations: int = 15
 
 
 def fit_topics(
@@ -61,91 +62,52 @@ def fit_topics(
         topics        key, topic, freq
     """
     store = Store(counts.sparkSession, folder)
-    counts = materialize(add_up(counts, key, "word"), "topic-input")
-    n_documents = counts.select(key).distinct().count()
-    vocabulary = _telling_words(counts, n_documents, options)
-    n_words = vocabulary.count()
-    documents = materialize(_as_vectors(counts, vocabulary, key, n_words), "topic-vectors")
-
-    if n_words:
-        lda = _train(documents, key, n_documents, options)
-        weights = _weights_by_word(lda, vocabulary)
-        shared = lda.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
-    else:
-        weights = vocabulary.select("word", equal_shares(options.n_topics).alias("weights"))
-        shared = documents.withColumn("shares", equal_shares(options.n_topics))
-    written = store.stage({"model": weights, "shares": _describe_shares(shared, key, options)})
-    divided = _divide_counts(counts, written["shares"], written["model"], key, options)
-    topic_words = store.stage({"topic_words": divided})["topic_words"]
-    store.commit({"topics": add_up(topic_words, key, "topic")})
+    with scratch_scope(store.spark):
+        counts = materialize(add_up(counts, key, "word"), "topic-input")
+        written = store.stage(dict(zip(("model", "shares"), learn_model(counts, key, options))))
+        divided = divide_counts(counts, written["shares"], written["model"], key, options)
+        topic_words = store.stage({"topic_words": divided})["topic_words"]
+        store.commit({"topics": add_up(topic_words, key, "topic")})
     return store
 
 
-def _telling_words(counts: DataFrame, n_documents: int, options: TopicOptions) -> DataFrame:
-    """The model's words with ids from 1: neither too rare nor too common."""
-    spread = counts.groupBy("word").agg(F.count("*").alias("freq"))
-    most = max(options.max_document_share * n_documents, 4 * options.min_documents)
-    usable = spread.where(F.col("freq").between(options.min_documents, most))
-    return number_words(usable, options.model_words)
-
-
-def _as_vectors(counts: DataFrame, vocabulary: DataFrame, key: str, size: int) -> DataFrame:
-    """Each document's `modelled_words`, and its `features` of at most `size` entries."""
-    ids = vocabulary.select("word", (F.col("word_id") - 1).alias("index"))
-    # Damping keeps the few enormous documents from claiming topics for themselves.
-    damped = F.log2(F.col("freq") + 1).alias("value")
-    entry = F.when(F.isnotnull("index"), F.struct("index", damped))
-    documents = look_up(counts, ids, "word", "left").groupBy(key).agg(
-        F.sum("freq").alias("modelled_words"), F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-    # MLlib has no SQL constructor for sparse vectors, but reads their stored form from JSON.
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.col("entries.value").alias("values"),
-    )
-    vector = F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
-    return documents.select(key, "modelled_words", vector.alias("features"))
-
-
-def _train(documents: DataFrame, key: str, n_documents: int, options: TopicOptions) -> LDAModel:
-    learner = LDA(
-        k=options.n_topics,
-        seed=options.seed,
-        maxIter=options.iterations,
-        subsamplingRate=min(1.0, options.batch_size / n_documents),
-        learningOffset=1.0,
-        learningDecay=0.51,
-        optimizeDocConcentration=False,
-    )
-    # A fixed arrangement of the documents makes the seeded mini-batches repeatable.
-    return learner.fit(spread_by(documents, key).sortWithinPartitions(key))
-
-
-def _weights_by_word(lda: LDAModel, vocabulary: DataFrame) -> DataFrame:
-    """The trained matrix, of at most `model_words` rows, as a table."""
-    matrix = lda.topicsMatrix().toArray()
-    weights = pa.array(list(matrix / matrix.sum(axis=0)))
-    table = pa.table({"word_id": np.arange(1, len(matrix) + 1), "weights": weights})
-    rows = vocabulary.sparkSession.createDataFrame(table)
-    return vocabulary.join(rows, "word_id").select("word", "weights")
-
-
-def _describe_shares(documents: DataFrame, key: str, options: TopicOptions) -> DataFrame:
-    """MLlib gives all zeros to a document without model words; it gets equal shares here."""
-    equal = equal_shares(options.n_topics)
-    shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(equal)
+def learn_model(counts: DataFrame, key: str, options: TopicOptions) -> tuple[DataFrame, DataFrame]:
+    """The `model` and the `shares` for stored counts with one row per document and word."""
+    sizes = F.sum("freq").alias("modelled_words"), F.count("*").alias("n")
+    lengths = counts.groupBy(key).agg(*sizes)
+    lengths = materialize(lengths, "topic-lengths")
+    n_holding = F.count("*")
+    rarity = F.ln((lengths.count() + 1) / n_holding)
+    worth = (rarity * _evidence(n_holding)).alias("worth")
+    words = counts.groupBy("word").agg(worth, n_holding.alias("uses"))
+    words = materialize(words, "topic-vocabulary")
+    parts = materialize(_weighted_parts(counts, lengths, words, key, options), "topic-documents")
+
+    topics = range(options.n_topics)
+    mass = F.col("worth") * F.col("uses")
+    first = [mass * (1 + uniform_hash(options.seed, "word", F.lit(t)) / 5) for t in topics]
+    # While training, a rare word stays near neutral. It would only echo its own documents' shares.
+    trust = _MOST_TRUST * _evidence(F.col("uses"))
+    by_word = words.withColumn("given", F.array(*first))
+    model = Lookup.of(_as_model(by_word, trust, options))
+    for _ in range(options.rounds):
+        by_word = materialize(_expected_counts(parts, model, "word", options), "topic-counts")
+        model = replace(model, table=_as_model(by_word, trust, options))
+
+    total = F.aggregate("given", F.lit(0.0), lambda a, b: a + b)
+    shares = F.transform("given", lambda part: part / total).alias("shares")
+    described = lengths.join(_expected_counts(parts, model, key, options), key)
     top_topic = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-    described = documents.select(key, "modelled_words", shares.alias("shares"))
-    return described.withColumn("top_topic", top_topic)
+    described = described.select(key, "modelled_words", shares)
+    learned = _as_model(by_word, F.lit(_MOST_TRUST), options)
+    return learned, described.withColumn("top_topic", top_topic)
 
 
-def _divide_counts(
+def divide_counts(
     counts: DataFrame, shares: DataFrame, model: DataFrame, key: str, options: TopicOptions
 ) -> DataFrame:
-    """Give each occurrence to a topic by systematic sampling: unbiased, and exact in total."""
-    n_topics = options.n_topics
+    """Split each row's `freq` by `topic` with systematic sampling: unbiased, and exact in total."""
+    n_topics, names = options.n_topics, [name for name in counts.columns if name != "freq"]
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,20 +120,61 @@ def _divide_counts(
             given[:, -1:] = freq
             per_topic = np.diff(given, axis=1, prepend=0)
             row, topic = np.nonzero(per_topic)
-            names = {name: batch[name].take(row) for name in (key, "word")}
+            kept = {name: batch[name].take(row) for name in names}
             yield pa.record_batch(
-                {**names, "topic": topic.astype("int32"), "freq": per_topic[row, topic]}
+                {**kept, "topic": topic.astype("int32"), "freq": per_topic[row, topic]}
             )
 
     with_shares = look_up(counts, shares.select(key, "shares"), key)
-    rows = look_up(with_shares, model, "word", "left").select(
-        key,
-        "word",
-        "freq",
-        "shares",
-        F.coalesce("weights", equal_shares(n_topics)).alias("weights"),
-        uniform_hash(options.seed, key, "word").alias("offset"),
-    )
-    return rows.mapInArrow(
-        divide, f"{key} {dict(counts.dtypes)[key]}, word string, topic int, freq long"
-    )
+    rows = Lookup.of(model).join(with_shares, "word", keys_like=counts)
+    rows = rows.withColumn("offset", uniform_hash(options.seed, *names))
+    schema = f"{counts.select(*names).schema.toNullable().toDDL()}, topic int, freq long"
+    return rows.mapInArrow(divide, schema)
+
+
+def _weighted_parts(
+    counts: DataFrame, lengths: DataFrame, words: DataFrame, key: str, options: TopicOptions
+) -> DataFrame:
+    """`(key, part, entries)`. A document with too many words for one task has several parts."""
+    sized = look_up(counts, lengths.select(key, "n"), key)
+    rows = Lookup.of(words.drop("uses")).join(sized, "word", keys_like=counts)
+    n_parts = F.ceil(F.col("n") * options.n_topics / topic_shares.MAX_CELLS_IN_TASK)
+    part = F.xxhash64(key, F.pmod(F.xxhash64(key, "word"), n_parts))
+    weight = F.log2(F.col("freq") + 1) * F.col("worth") / F.sqrt("n")
+    entries = F.sort_array(F.collect_list(F.struct("word", weight.alias("freq")))).alias("entries")
+    return spread_by(rows.groupBy(key, part.alias("part")).agg(entries), "part")
+
+
+def _expected_counts(parts: DataFrame, model: Lookup, by: str, options: TopicOptions) -> DataFrame:
+    """`(by, uses, given)`: the weight that the model gives each topic, by word or by document."""
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in topic_shares.whole_documents(batches, "part"):
+            _, given = topic_shares.solve_documents(rows, "part", options.iterations)
+            names = rows[by].dictionary_encode()
+            sums = [np.bincount(names.indices.to_numpy(), column) for column in (None, *given.T)]
+            yield pa.record_batch([names.dictionary, *sums], [by, "uses", *columns])
+
+    ship_library(parts.sparkSession)
+    rows = model.join(parts.select("*", F.inline("entries")).drop("entries"), "word")
+    if not model.is_small:
+        rows = rows.repartition("part").sortWithinPartitions("part")
+    columns = [f"topic_{topic}" for topic in range(options.n_topics)]
+    schema = f"{by} {dict(rows.dtypes)[by]}, uses long, {' double, '.join(columns)} double"
+    sums = rows.select(by, "part", "freq", "weights").mapInArrow(expect, schema).groupBy(by)
+    return sums.agg(F.sum("uses").alias("uses"), F.array(*map(F.sum, columns)).alias("given"))
+
+
+def _as_model(by_word: DataFrame, trust: Column, options: TopicOptions) -> DataFrame:
+    """`(word, weights)` from stored `given` weights, of which all but `trust` is spread evenly."""
+    even = F.aggregate("given", F.lit(0.0), lambda a, b: a + b) / options.n_topics
+    rows = with_computed(by_word, trust=trust, spread=(1 - trust) * even)
+    given = [F.get("given", topic) for topic in range(options.n_topics)]
+    smoothed = [weight * F.col("trust") + F.col("spread") for weight in given]
+    totals = rows.agg(*map(F.sum, smoothed)).first()
+    weights = [weight / (total or 1.0) for weight, total in zip(smoothed, totals)]
+    return rows.select("word", F.array(*weights).alias("weights"))
+
+
+def _evidence(n_documents: Column) -> Column:
+    return (n_documents / (n_documents + _FEW_DOCUMENTS)) ** 2
