@@ -17,7 +17,7 @@ from wordtide.llm.jaccard_join import (
     near_duplicate_groups,
     similar_pairs,
 )
-from wordtide.llm.pigeonhole import Similarity, cheapest_reaches
+from wordtide.llm.pigeonhole import Similarity, cheapest_turns
 
 
 def shingles(text, width):
@@ -83,8 +83,8 @@ def test_bands_and_tolerances_cover_every_pair_of_sizes(percent):
 
 def test_allocation_takes_deletions_where_they_spare_a_long_list():
     first, second = np.array([1, 900, 2, 5, 5]), np.array([0, 0, 3, 9, 1])
-    reaches = cheapest_reaches(first, second, np.array([3, 2]), total=np.array([4, 2]))
-    assert reaches.tolist() == [2, 0, 2, 0, 2]
+    turns = cheapest_turns(first, second, n_segments=np.array([3, 2]))
+    assert turns.tolist() == [[0, 1], [4, 5], [2, 3], [2, 3], [0, 1]]
 
 
 @pytest.mark.parametrize("percent, width", [(80, 5), (60, 2)])
@@ -111,7 +111,8 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     draw, original = random.Random(1), words("crowd", 150)
     crowd = [" ".join(edited(draw, original, 2)) for _ in range(500)]
     fringe = [" ".join(edited(draw, original, 5)) for _ in range(15)]
-    texts = [*fringe, *crowd, *[" ".join(original)] * 100, *(" ".join(words(n, 150)) for n in range(50))]
+    unrelated = [" ".join(words(n, 150)) for n in range(50)]
+    texts = [*fringe, *crowd, *[" ".join(original)] * 100, *unrelated]
     verify, n_candidates = SegmentIndex._verify, []
 
     def counting(index, visits, hosts):

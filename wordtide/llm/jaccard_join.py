@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
 from wordtide.llm.parcels import meet_by_key
-from wordtide.llm.pigeonhole import DELETION, GUEST, POSTINGS, Census, Indexing, Similarity
+from wordtide.llm.pigeonhole import DELETION, GUEST, NEVER, POSTINGS, Census, Indexing, Similarity
 from wordtide.llm.rows import nest, one_per_id, texts_by_id
 from wordtide.llm.tasks import (
     Batches,
@@ -38,7 +38,8 @@ from wordtide.llm.tasks import (
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.session import materialize
 
-SHINGLES_PER_BLOCK = 500_000
+SHINGLES_PER_BLOCK = 300_000
+_SHINGLES_KEPT_TOGETHER = SHINGLES_PER_BLOCK // 4
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,7 +79,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     docs = one_per_id(docs)
     groups = near_duplicate_groups(docs, similarity)
     surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return look_up(nest(docs), materialize(surplus, "surplus"), "doc_id", "left_anti").select("row.*")
+    kept = look_up(nest(docs), materialize(surplus, "surplus"), "doc_id", "left_anti")
+    return kept.select("row.*")
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,16 +119,17 @@ class SegmentIndex:
 
     def links_to_hubs(self) -> DataFrame:
         """The links from each set to the most popular set that probes the same subset."""
-        probes = self.postings.where((F.col("reach") > 0) & (F.col("role") < DELETION))
+        probes = self.postings.where((F.col("subset_turn") != NEVER) & (F.col("role") < DELETION))
         hub = F.max_by("doc_id", F.col("popularity") + _tie_breaker())
         hubs = probes.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("n"))
         hubs = materialize(hubs.where(F.col("n") > 1).drop("n"), "hubs")
         pairs = look_up(probes.select("key", "doc_id"), hubs, "key")
         pairs = pairs.where(F.col("doc_id") != F.col("hub")).select("hub", "doc_id").distinct()
         partner = F.struct("doc_id", F.col("doc_id").alias("component_id"))
-        visits = pairs.groupBy("hub", self._block()).agg(F.collect_list(partner).alias("partners"))
+        by_block = pairs.groupBy("hub", self._block("doc_id"))
+        visits = by_block.agg(F.collect_list(partner).alias("partners"))
         visits = materialize(visits.withColumnRenamed("hub", "doc_id"), "visits")
-        return self._verify(visits, visits.select(F.explode("partners.doc_id").alias("doc_id")))
+        return self._verify(visits, visits.select("block", F.inline("partners")))
 
     def links_between(self, components: DataFrame | None) -> DataFrame:
         """Enough links to join all the components that links join; without components, every link.
@@ -134,60 +137,77 @@ class SegmentIndex:
         Both sets of a pair would find it, so only the one in the smaller component looks. The
         members of a large group therefore make no candidates at all.
         """
-        placed = self._standings(components)
-        is_probe = F.col("reach") > (F.col("role") >= DELETION).cast("int")
-        standing = F.struct("component_size", "component_id")
-        lists = placed.groupBy("key").agg(
-            F.min(F.when(is_probe, standing)).alias("lowest_probe"),
-            F.max(standing).alias("highest"),
-            F.collect_set(self._block()).alias("blocks"),
+        placed, standing = self._standings(components), F.col("standing")
+        housed = look_up(placed, self._blocks_by_neighbourhood(placed), "doc_id")
+        pages = housed.groupBy("key", "role", "block").agg(
+            F.collect_list(F.struct("doc_id", "role", "size", standing)).alias("members"),
+            F.max("size").alias("size"),
+            F.max(standing).alias("standing"),
         )
-        lists = materialize(lists.where(F.col("lowest_probe") < F.col("highest")), "open-lists")
-        placed = look_up(placed, lists, "key")
-        hosts = placed.where(standing > F.col("lowest_probe"))
-        member = F.struct("doc_id", "size", "role", standing.alias("standing"))
-        pages = hosts.groupBy("key", self._block()).agg(F.collect_list(member).alias("members"))
-        probes = placed.where(is_probe & (standing < F.col("highest")))
-
-        def is_candidate(other: Column) -> Column:
-            distance = (F.col("role").bitwiseOR(other["role"]) >= DELETION).cast("int")
-            sizes = F.col("size").cast("long"), other["size"]
+        pages = materialize(pages.withColumn("page", F.struct("key", "role", "block")), "pages")
+        outline = F.collect_list(F.struct("page", "role", "size", "standing")).alias("outline")
+        outlines = materialize(pages.groupBy("key").agg(outline), "outlines")
+
+        def is_sought(other: Column) -> Column:
+            """Of a member, or of a page by the greatest size and standing on it."""
+            turn = F.when(other["role"] < DELETION, F.col("subset_turn"))
+            turn = turn.otherwise(F.col("deletion_turn")).cast("long")
+            sizes, percent = (F.col("size").cast("long"), other["size"]), self.similarity.percent
             return (
                 (standing < other["standing"])
                 & (F.col("role").bitwiseAND(other["role"]) == 0)
-                & (distance < F.col("reach"))
-                & (100 * F.least(*sizes) >= self.similarity.percent * F.greatest(*sizes))
+                & (turn != NEVER)
+                & (turn * (100 + percent) <= sum(sizes) * (100 - percent))
+                & (percent * sizes[0] <= 100 * sizes[1].cast("long"))
             )
 
         def as_partner(other: Column) -> Column:
             component = other["standing"]["component_id"].alias("component_id")
             return F.struct(other["doc_id"].alias("doc_id"), component)
 
-        found = F.transform(F.filter("members", is_candidate), as_partner)
+        probes = look_up(placed.where(F.col("subset_turn") != NEVER), outlines, "key")
+        probes = probes.withColumn("page", F.explode(F.filter("outline", is_sought)["page"]))
+        probes = materialize(probes.drop("outline"), "probes")
+        pages = pages.select("page", "members")
+        found = F.transform(F.filter("members", is_sought), as_partner)
         partners = F.array_distinct(F.flatten(F.collect_set(found))).alias("partners")
-        met = probes.withColumn("block", F.explode("blocks")).join(pages, ["key", "block"])
-        visits = met.groupBy("doc_id", "block").agg(partners).where(F.size("partners") > 0)
-        return self._verify(materialize(visits, "visits"), hosts.select("doc_id"))
+        visits = probes.join(pages, "page").groupBy("doc_id", "page.block").agg(partners)
+        hosts = pages.join(probes, "page", "left_semi").select("page.block", F.inline("members"))
+        return self._verify(materialize(visits.where(F.size("partners") > 0), "visits"), hosts)
 
     def _standings(self, components: DataFrame | None) -> DataFrame:
-        """The postings with their components, in the lists that hold more than one component."""
+        """The postings in lists of several components, with their component's size and id."""
         postings = self.postings.drop("popularity")
+        alone = F.struct(F.lit(1).cast("long").alias("n"), F.col("doc_id").alias("component_id"))
         if components is None:
-            return postings.withColumns({"component_id": F.col("doc_id"), "component_size": F.lit(1)})
-        placed = look_up(postings, components, "doc_id", "left").withColumns(
-            {
-                "component_id": F.coalesce("component_id", "doc_id"),
-                "component_size": F.coalesce("component_size", F.lit(1)),
-            }
-        )
-        is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
-        mixed = placed.groupBy("key").agg(is_mixed).where("is_mixed").select("key")
-        lookup = Lookup.of(materialize(mixed, "mixed-keys"))
+            return postings.withColumn("standing", alone)
+        standing = F.struct(F.col("component_size").alias("n"), "component_id").alias("standing")
+        placed = look_up(postings, components.select("doc_id", standing), "doc_id", "left")
+        placed = placed.withColumn("standing", F.coalesce("standing", alone))
+        name = F.col("standing.component_id")
+        mixed = placed.groupBy("key").agg((F.min(name) < F.max(name)).alias("is_mixed"))
+        lookup = Lookup.of(materialize(mixed.where("is_mixed").select("key"), "mixed-keys"))
         return materialize(lookup.join(placed, "key", "left_semi", postings), "mixed-lists")
 
+    def _blocks_by_neighbourhood(self, placed: DataFrame) -> DataFrame:
+        """`(doc_id, block)`, with each set beside the largest component in the lists it probes.
+
+        A set just outside a large group has much of the group for candidates. Kept together, they
+        take it one visit for some hundreds, where blocks by id would take one visit for each.
+        """
+        highest = materialize(placed.groupBy("key").agg(F.max("standing").alias("top")), "tops")
+        sought = F.when(F.col("subset_turn") != NEVER, F.col("top")).otherwise(F.col("standing"))
+        per_set = F.max(sought)["component_id"].alias("home"), F.max("size").alias("size")
+        homes = look_up(placed, highest, "key").groupBy("doc_id").agg(*per_set)
+        homes = materialize(homes, "homes")
+        n_parts = F.ceil(F.sum("size") / _SHINGLES_KEPT_TOGETHER).alias("n_parts")
+        divided = look_up(homes, materialize(homes.groupBy("home").agg(n_parts), "parts"), "home")
+        part = F.pmod(F.xxhash64("doc_id"), "n_parts")
+        return divided.select("doc_id", self._block("home", part))
+
     def _verify(self, visits: DataFrame, hosts: DataFrame) -> DataFrame:
-        """The links among `(doc_id, block, partners)`, whose partners are all among `hosts`."""
-        residents = hosts.distinct().select("doc_id", self._block())
+        """The links among `(doc_id, block, partners)`, whose partners are that block's `hosts`."""
+        residents = hosts.select("doc_id", "block").distinct()
         guests = visits.unionByName(residents, allowMissingColumns=True)
         # Texts are never broadcast. A hub goes to every block, so its visits may be a hot key.
         rows = Lookup(self.texts, is_small=False).join(guests, "doc_id", keys_like=visits)
@@ -198,8 +218,8 @@ class SegmentIndex:
         links = visit_blocks(rows, self.n_blocks, compare, "a long, b long, similarity double")
         return materialize(links, "links")
 
-    def _block(self) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.lit(self.n_blocks)).cast("int").alias("block")
+    def _block(self, *keys: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.n_blocks)).cast("int").alias("block")
 
 
 def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,7 +241,8 @@ def _open_sets(shared: DataFrame) -> DataFrame:
         enough = F.sum(F.when(own, F.col("shared"))) >= F.max(F.when(own, F.col("needed")))
         return F.coalesce(enough, F.lit(False))
 
-    sets = shared.groupBy("doc_id").agg(is_open(0).alias("at_home"), is_open(GUEST).alias("as_guest"))
+    roles = is_open(0).alias("at_home"), is_open(GUEST).alias("as_guest")
+    sets = shared.groupBy("doc_id").agg(*roles)
     return materialize(sets.where(F.col("at_home") | F.col("as_guest")), "open-sets")
 
 
@@ -240,7 +261,8 @@ def _compare(similarity: Similarity, hosts: pa.RecordBatch, visitors: Batches) -
 
     for batch in visitors:
         links = []
-        for doc_id, text, partners in zip(batch["doc_id"].to_pylist(), batch["text"], batch["partners"]):
+        visits = zip(batch["doc_id"].to_pylist(), batch["text"], batch["partners"])
+        for doc_id, text, partners in visits:
             own, reached = similarity.shingles(text.as_py()), set()
             for partner_id, component in (partner.values() for partner in partners.as_py()):
                 if component not in reached:

@@ -7,6 +7,9 @@ segment by less than that reach. Reach 1 is a probe for the same segment subset,
 for subsets one deletion apart. Any such allocation finds every partner, so each set takes the one
 whose index lists are shortest.
 
+A set's steps of reach have *turns*, cheapest first. H depends on both sizes, so the step with turn
+`t` looks only for partners so large that H is at least `t`. The dearest steps thus skip the most.
+
 A pair meets in the band of its smaller set, where the larger one may be a *guest*.
 """
 
@@ -34,7 +37,10 @@ _FREQUENT = 16
 # More segments than H + 1 let a set pass over those that are empty or hold only boilerplate.
 _SPARE_SEGMENTS = 0.2
 
-POSTINGS = "key long, doc_id long, size int, role tinyint, reach tinyint, popularity float"
+# A posting looks for subsets in its `subset_turn` and for deletions in its `deletion_turn`.
+NEVER = -1
+POSTINGS = """key long, doc_id long, size int, role tinyint, subset_turn int, deletion_turn int,
+    popularity float"""
 
 
 @dataclass(frozen=True)
@@ -91,7 +97,8 @@ class Similarity:
         A signature is a sum over the subset, so deleting a shingle is a subtraction.
         """
         counts, owner = self.n_segments(sizes, as_guest), row_numbers(sizes)
-        home = offsets_of(counts)[owner] + (hashes % counts.astype(np.uint64)[owner]).astype(np.int64)
+        segment = (hashes % counts.astype(np.uint64)[owner]).astype(np.int64)
+        home = offsets_of(counts)[owner] + segment
         sums = mix(ranges(self._band(sizes, as_guest) << 40, counts))
         np.add.at(sums, home, hashes)
         return counts, sums, home
@@ -149,7 +156,7 @@ class Census:
 
 @dataclass(frozen=True)
 class Indexing:
-    """Finds how long the index lists of each set's subsets and deletions are, and allocates by that.
+    """Measures the index lists of each set's subsets and deletions, and allocates by that.
 
     A result counts the matches that reach 1 would find (`same`) and those that reach 2 would add
     (`near`). For frequent keys these are estimates, which only steer the allocation. Only entries
@@ -199,36 +206,40 @@ class Indexing:
             sets = equal_runs(heads["doc_id"], heads["role"] & GUEST)
             shape = heads["size"][sets[:-1]].astype(np.int64), heads["role"][sets[:-1]] & GUEST
 
-            # Segments without results match nothing, and have a reach of 2 for free.
+            # Segments without results match nothing, and take the first turns for free.
             n_segments, n_listed = self.similarity.n_segments(*shape), np.diff(sets)
-            missing = self.similarity.tolerance(*shape) + 1 - 2 * (n_segments - n_listed)
-            reach = cheapest_reaches(same, near, n_listed, missing)
-            cost = np.add.reduceat(same * (reach > 0) + near * (reach > 1), sets[:-1])
-            popularity = np.add.reduceat(np.log1p(same), sets[:-1]) / n_segments
-
-            segment = row_numbers(np.diff(segments))
-            owner = row_numbers(n_listed)[segment]
-            columns = *(rows[name] for name in ("key", "doc_id", "size", "role")), reach[segment]
-            kept = cost[owner] > 0
-            yield [column[kept] for column in (*columns, popularity[owner].astype(np.float32))]
+            owner = row_numbers(n_listed)
+            turns = cheapest_turns(same, near, n_listed) + 2 * (n_segments - n_listed)[owner, None]
+            turns[turns > self.similarity.tolerance(*shape)[owner, None]] = NEVER
+            finds = ((turns != NEVER) & (np.column_stack([same, near]) > 0)).any(axis=1)
+            is_open = np.logical_or.reduceat(finds, sets[:-1])
+            popularity = np.float32(np.add.reduceat(np.log1p(same), sets[:-1]) / n_segments)
+
+            segment, is_deletion = row_numbers(np.diff(segments)), rows["role"] >= DELETION
+            first, second = turns[segment].T
+            columns = (
+                *(rows[name] for name in ("key", "doc_id", "size", "role")),
+                np.where(is_deletion, second, first),
+                np.where(is_deletion, NEVER, second),
+                popularity[owner[segment]],
+            )
+            yield [column[is_open[owner[segment]]] for column in columns]
 
     def _results(self, entries: np.ndarray, same: np.ndarray, near: np.ndarray) -> np.ndarray:
         results = records(self.result, *(entries[name] for name in self.entry.names), same, near)
         return results[(same + near > 0) & (entries["role"] < _WITNESS)]
 
 
-def cheapest_reaches(
-    first_cost: np.ndarray, second_cost: np.ndarray, n_segments: np.ndarray, total: np.ndarray
-) -> np.ndarray:
-    """For the segments of many sets, reaches that add up to each set's `total`, chosen greedily.
+def cheapest_turns(first: np.ndarray, second: np.ndarray, n_segments: np.ndarray) -> np.ndarray:
+    """The turns of each segment's two steps within its set, chosen greedily by their costs.
 
     A second step that is cheaper than the first shares its price with it, as they go together.
     """
-    average = (first_cost + second_cost) / 2
-    prices = np.column_stack([np.minimum(first_cost, average), np.maximum(second_cost, average)])
-    owner = row_numbers(2 * n_segments)
-    steps = np.lexsort([prices.ravel(), owner])[ranges(0, 2 * n_segments) < total[owner]]
-    return np.bincount(steps // 2, minlength=len(first_cost)).astype(np.int8)
+    average = (first + second) / 2
+    prices = np.column_stack([np.minimum(first, average), np.maximum(second, average)])
+    turns = np.empty(prices.size, np.int64)
+    turns[np.lexsort([prices.ravel(), row_numbers(2 * n_segments)])] = ranges(0, 2 * n_segments)
+    return turns.reshape(-1, 2)
 
 
 def _keep_back_frequent(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
