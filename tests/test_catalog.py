@@ -1,12 +1,14 @@
 """Preparing and describing catalogs, on untidy records made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_rows, frame, numbered_lines
+from tests.support import assert_rows, evaluate, frame, numbered_lines
 from wordtide import Field, FieldError
+from wordtide.fields import format_fields, parse_fields
+from wordtide.functions.dates import parse_date
 from wordtide.operators import catalog, categories, profiling, supplements
 from wordtide.plans import layout, metadata
 from wordtide.sources.catalog import accepted, parse_catalog_lines, read_fields
@@ -146,12 +148,71 @@ def test_fields_are_guessed_and_written_once(spark, tmp_path):
         ],
     )
     assert [field.name for field in read_fields(spark, path)] == [
-        "N", "date", "searchstring", "tags", "update"
+        "N", "date", "n", "searchstring", "tags", "update", "word"
     ]
     with pytest.raises(FileExistsError):
         metadata.describe_catalog(lines, path)
 
 
+def test_thousands_of_keys_are_all_described(spark, tmp_path):
+    lines = numbered_lines(spark, [f'{{"filename": "f", "key {n}": {n}}}' for n in range(2500)])
+    assert metadata.describe_catalog(lines, f"{tmp_path}/fields.json").count() == 2500
+    assert len(read_fields(spark, f"{tmp_path}/fields.json")) == 2500
+
+
+def test_further_date_formats_are_tried_after_the_usual_ones(spark):
+    formats = ("%B %Y", "%Y/%m/%d", "%b. %d, %Y", "%Y-%m-%dT%H:%M:%S%z", "%d/%m/%Y", "(%Y)%%")
+    cases = {
+        " MARCH 1893 ": datetime(1893, 3, 1),
+        "1893/4/07": datetime(1893, 4, 7),
+        "May. 7, 1893": datetime(1893, 5, 7),
+        "1893-04-07T23:30:15-05:00": datetime(1893, 4, 7, 23, 30, 15),
+        "4/7/1893": datetime(1893, 4, 7),
+        "14/7/1893": datetime(1893, 7, 14),
+        "(1893)%": datetime(1893, 1, 1),
+    }
+    unreadable = ["1893/02/29", "Mar 1893", "Mayx 7, 1893", "March 0000"]
+    unreadable.append("1893-04-07T24:00:00+01:00")
+    cases |= dict.fromkeys([*unreadable, None])
+    assert evaluate(spark, parse_date("value", formats), cases) == list(cases.values())
+    assert evaluate(spark, parse_date("value"), ["March 1893"]) == [None]
+
+    declared = Field("v", "time", derived=(("year", None),), date_formats=formats)
+    fields = parse_fields(format_fields([declared]))
+    parsed = accepted(parse_catalog_lines(lines_with(spark, ['"March 1893"'])))
+    typed = frame(spark, "line_no long, filename string, v string", [(1, "f", "March 1893")])
+    prepared = catalog.conform_records(parsed, fields), catalog.prepare_documents(typed, fields)
+    for records in prepared:
+        assert_rows(records.select("v_year"), [(1893,)])
+    for mistaken in ("%m/%d", "%Y %Y", "%Y %q"):
+        with pytest.raises(FieldError, match="date format"):
+            Field("v", "time", date_formats=(mistaken,))
+
+
+def test_an_audit_by_hand(spark):
+    texts = [("sound", "a"), ("twice", "a"), ("twice", "b"), ("blank", " ")]
+    texts += [("stray", "a"), ("", "a")]
+    records = [
+        (1, "sound", "label", "1900"),
+        (2, "twice", "label", None),
+        (3, "blank", "", " "),
+        (4, "bare", "label", "soon"),
+        (5, "bare", None, "1900"),
+    ]
+    found = profiling.audit_inputs(
+        frame(spark, "filename string, text string", texts),
+        frame(spark, "line_no long, filename string, searchstring string, day string", records),
+        date_field="day",
+    )
+    expected = [
+        *(("twice", problem, 2, 1) for problem in ("repeated_text", "conflicting_text")),
+        *(("blank", problem, 1, 1) for problem in ("no_tokens", "no_searchstring")),
+        *(("bare", problem, 0, 2) for problem in ("no_text", "repeated_record", "bad_date")),
+        ("stray", "no_record", 1, 0),
+    ]
+    assert_rows(found, expected)
+
+
 def test_new_ids_continue_above_the_largest(spark):
     registry = frame(
         spark,

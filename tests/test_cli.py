@@ -41,6 +41,7 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
     summary = run("build @corpus @catalog @fields.json --bundles @bundles --text-dir @raw")
     assert "rejected_records: 1 rows\nskipped_lines: 1 rows\n" in summary
     run("append @corpus @later/catalog --bundles @later/input.txt")
+    assert "replaced" in run("update @corpus @later/catalog --bundles @later/input.txt")
     run("add-metadata @corpus scripts @scripts.tsv")
     assert "replaced" in run("merge-records @corpus @corrections")
     assert "/corpus/unigrams/" in run("compact @corpus")
@@ -57,6 +58,7 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
         tmp_path / "hits"
     ) == "rank_no\tfilename\tsearchstring\n1\tthree\t3\n2\tone\t1\n"
     assert "|NULL |1 " in run("answer-logs @corpus @logs @answers")
+    assert "unknown_corpus" in run("route-logs @logs @routed --database main @corpus")
     run("export-searches @logs @searches")
     assert folder_text(tmp_path / "searches") == "192.0.2.1\t\t1\t\t\tᏣᎳᎩ\t\t\n"
     assert "1\tᏣᎳᎩ\t2\n" in folder_text(run("export-vocabulary @corpus @words").strip())

@@ -18,7 +18,7 @@ from tests.support import (
     write_files,
 )
 from wordtide import BuildOptions, Corpus, Field, FieldError, RequestError, StoreError, count
-from wordtide.plans import append, build, exchange, layout, maintenance, metadata
+from wordtide.plans import append, build, exchange, layout, maintenance, metadata, topics
 from wordtide.store import Store
 
 COUNT_TABLES = ("vocabulary", "unigrams", "bigrams")
@@ -68,7 +68,7 @@ def test_a_build_numbers_documents_and_reports_unclaimed_texts(spark, built_fold
 
 def test_a_stopped_build_resumes_and_leaves_the_old_corpus_readable(spark, built_folder, tmp_path):
     old = contents(build_library(spark, tmp_path, DOCUMENTS[:5]))
-    with stopping_at_commit(2):
+    with stopping_at_commit(3):
         build_library(spark, tmp_path)
     assert contents(Store(spark, str(tmp_path))) == old
 
@@ -289,7 +289,7 @@ def test_stored_topics_can_be_limited_and_grouped(spark, tmp_path):
     folder = import_interrupted_build(spark, tmp_path, [(1, 7, None, 10), (1, 8, None, 10)]).root
     rows = [(1, 7, 0, 2), (1, 7, 0, 1), (1, 7, 1, 4), (1, 8, 1, 1), (1, 8, 2, 0)]
     topic_words = frame(spark, "doc_id long, word_id long, topic int, freq long", rows)
-    corpus = Corpus.from_store(maintenance.add_topics(folder, topic_words))
+    corpus = Corpus.from_store(topics.add_topics(folder, topic_words))
     assert_rows(count(corpus, groups="*topic", measures="WordsRatio"), [(0, 0.15), (1, 0.25)])
     assert_rows(
         count(corpus, limits={"word": "A", "topic": 1}, groups=[], measures="WordsRatio"), [(0.8,)]

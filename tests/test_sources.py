@@ -6,12 +6,13 @@ from datetime import datetime
 from urllib.parse import quote
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, evaluate, settings, write_files
 from wordtide import Field, FieldError
 from wordtide.fields import format_fields
-from wordtide.sources import access_log, catalog, counts, metadata, texts
+from wordtide.sources import access_log, catalog, counts, metadata, texts, tree
 from wordtide.sources.lines import read_numbered_lines
 
 
@@ -31,6 +32,41 @@ def test_bundles_split_at_the_first_tab(spark, tmp_path):
     assert_rows(skipped.select("line"), [("",), ("no tab",)])
 
 
+def test_bundles_of_any_name_are_read_and_nothing_is_trimmed(spark, tmp_path):
+    hidden = ["_late/input.txt", "2/_input.txt", "2/.input.txt.bak", "2/.notes.crc"]
+    files = {name: "a\tb\r\n" for name in ["1/input.txt", *hidden]}
+    files |= {"marked": "\ufeffa\tb\n", "open": "a\tb\r\nc\td\r", "_old.gz": gzip.compress(b"a\tb")}
+    files |= {"_SUCCESS": "", ".gone.crc": b"crc\0\t\n"}
+    root = write_files(tmp_path, files)
+    expected = [(name, "a", "b") for name in ["1/input.txt", *hidden, "open", "_old.gz"]]
+    untrimmed = [("marked", "\ufeffa", "b"), ("open", "c", "d\r")]
+    assert_rows(texts.read_text_lines(spark, root)[0], expected + untrimmed)
+    assert_rows(texts.read_text_lines(spark, f"{root}/2/_input.txt")[0], [("_input.txt", "a", "b")])
+
+
+def test_only_texts_lose_the_replacement_character(spark, tmp_path):
+    files = {
+        "counts": "f\t\ufffd\t1\nf\tca\ufffdt\t1\nf\tcat\t1",
+        "catalog": '{"filename": "a"}\n{"filename": "a\ufffd"}',
+        "towns": "id\ttown\nx\tM\ufffdnster",
+    }
+    root = write_files(tmp_path, files)
+    summary = counts.summarize_delivery(counts.read_feature_counts(spark, f"{root}/counts"))
+    assert_rows(summary.select("rejected_rows", "distinct_ngrams"), [(0, 3)])
+    flagged = catalog.with_first_flag(catalog.read_catalog(spark, f"{root}/catalog"))
+    assert_rows(flagged.select("filename", "is_first"), [("a", True), ("a\ufffd", True)])
+    cells = metadata.read_metadata_cells(spark, f"{root}/towns")
+    assert_rows(cells.select("cell"), [("M\ufffdnster",)])
+    as_bundle, _ = texts.read_text_lines(spark, f"{root}/towns")
+    assert_rows(as_bundle.select("text"), [("town",), ("Mnster",)])
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(tree, "ENTRIES_PER_BATCH", 10)
+    root = write_files(tmp_path, {f"flat/{number}": "x" for number in range(25)})
+    assert list(map(len, tree.list_folder(fs.LocalFileSystem(), root, "flat"))) == [10, 10, 5]
+
+
 def test_a_folder_tree_loses_no_file(spark, tmp_path):
     files = {
         "top.txt": b"a\tb\r\nc\xff",
@@ -53,9 +89,11 @@ def test_a_folder_tree_loses_no_file(spark, tmp_path):
         texts.read_text_dir(spark, str(tmp_path / "missing"))
 
 
-def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
-    lines = [f"line {number}" for number in range(3000)]
-    root = write_files(tmp_path, {"a": "\n".join(lines[:500]), "b/c": "\n".join(lines[500:])})
+def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tree, "BYTES_PER_TASK", 995)
+    lines = [f"line {number}" for number in range(4000)]
+    parts = {"a": lines[:500], "b/c": lines[500:3000], "c/_d": lines[3000:]}
+    root = write_files(tmp_path, {name: "\n".join(part) for name, part in parts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert_rows(read_numbered_lines(spark, root).drop("file_path"), enumerate(lines, 1))
 
@@ -103,8 +141,8 @@ def test_field_descriptions_survive_a_file(spark, tmp_path):
         '[{"field": "a"}]',
         '[{"field": "a", "datatype": "colour"}]',
         '[{"field": "a", "datatype": "etc", "type": "blob"}]',
-        '[{"field": "nwords", "datatype": "etc"}]',
-        '[{"field": "a", "datatype": "etc"}, {"field": "A", "datatype": "etc"}]',
+        '[{"field": "filename", "datatype": "etc"}]',
+        '[{"field": "a", "datatype": "etc"}, {"field": "a", "datatype": "time"}]',
     ],
 )
 def test_unreadable_field_descriptions_are_refused(spark, tmp_path, content):

@@ -3,18 +3,22 @@
 import json
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 from urllib.parse import quote
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import small_library
 from tests.small_library import DOCUMENTS, FIELDS, assert_answers_like, expected_rows
-from tests.support import assert_rows, frame, stopping_at_commit
+from tests.support import assert_rows, frame, numbered_lines, stopping_at_commit
 from wordtide import Corpus, Field
-from wordtide.plans import maintenance
+from wordtide.filesystem import Location
+from wordtide.plans import maintenance, metadata
 from wordtide.plans.append import append_documents, import_corpus
+from wordtide.session import materialize
 from wordtide.store import Store
-from wordtide.streaming.batches import run_into_store
+from wordtide.streaming.batches import as_history, recall, run_into_store
 from wordtide.streaming.catalog import read_records, upsert_records
 from wordtide.streaming.ingest import ingest_feature_counts, ingest_texts
 from wordtide.streaming.search_log import track_searches
@@ -88,6 +92,58 @@ def test_streamed_texts_give_the_answers_of_a_build(spark, run_interrupted, empt
     )
 
 
+def test_upkeep_between_batches_loses_no_later_row(spark, tmp_path, folder):
+    registry = frame(spark, "doc_id long, filename string, completed boolean", [(1, "a", False)])
+    vocabulary = frame(spark, "word_id long, word string, freq long", [(7, "x", 0)])
+    import_corpus(folder, registry, vocabulary)
+    notes = [Field("note", "etc")]
+    lines = numbered_lines(spark, ['{"filename": "a", "note": "new"}'])
+    upkeep = [
+        lambda: maintenance.compact_store(spark, folder),
+        lambda: metadata.add_json_metadata(folder, "notes", lines, "filename", notes),
+        lambda: metadata.merge_records(folder, lines),
+        lambda: maintenance.compact_store(spark, folder),
+    ]
+    for job in upkeep:
+        frame(spark, TEXTS, [("a", "x x")]).write.parquet(str(tmp_path / "in"), "append")
+        stream = spark.readStream.schema(TEXTS).parquet(str(tmp_path / "in"))
+        ingest_texts(stream, folder).awaitTermination()
+        job()
+    with stopping_at_commit(1):
+        maintenance.compact_store(spark, folder)
+    store = Store(spark, folder)
+    assert_rows(store.read("catalog").select("completed", "n_texts", "nwords"), [(False, 4, 8)])
+    assert_rows(store.read("unigrams"), [(1, 7, 8)])
+    assert_rows(store.read("bigrams"), [(1, 7, 7, 4)])
+
+
+def test_a_long_stream_keeps_few_folders_and_reads_only_what_it_touches(spark, tmp_path, folder):
+    spark.range(3000, numPartitions=30).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1)
+    store, day, scratch, n_folders = Store(spark, folder), F.expr("id DIV 100"), [], []
+
+    def stage(batch):
+        arrived = materialize(batch, "arrived")
+        scratch.extend(arrived.inputFiles())
+        store.stage(append={"seen": as_history(arrived, day)})
+        n_folders.append(len(store.folders("seen")))
+
+    run_into_store(stream.parquet(str(tmp_path / "in")), store, "ids", stage).awaitTermination()
+    history = Store(spark, folder).read("seen")
+    assert_rows(history.select("id"), [(number,) for number in range(3000)])
+    assert len(n_folders) == 30 and max(n_folders) <= 10
+    assert scratch and not any(Location(spark, file).exists() for file in scratch)
+
+    # A history file that the batch does not touch is damaged on purpose: reading it would fail.
+    (untouched,) = Path(store.folders("seen")[-1]).glob("*.parquet")
+    wanted = spark.read.parquet(store.folders("seen")[0]).select("id").limit(1).collect()
+    content = bytearray(untouched.read_bytes())
+    content[4:60] = bytes(56)
+    untouched.write_bytes(content)
+    untouched.with_name(f".{untouched.name}.crc").unlink()
+    assert_rows(recall(history, frame(spark, "id long", wanted), ["id"], day), wanted)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_streamed_counts_add_up_across_batches(spark, run_interrupted, empty_corpus):
     name = DOCUMENTS[0]["filename"]

@@ -80,8 +80,9 @@ def test_terms_expand_to_every_spelling_with_their_key(spark):
 
 def test_the_neighbours_of_an_unknown_word_form_no_pair(spark):
     codec = encoding.WordCodec(frame(spark, WORD_LIST, [(1, "a", 0), (2, "b", 0)]))
-    encoded = codec.encode_texts(
-        frame(spark, "doc_id long, text string", [(7, "a ? b a"), (7, "b a"), (8, None)])
-    )
+    rows = [("f", "a ? b a"), ("f", "b a"), ("g", None), ("stray", "a b")]
+    registry = frame(spark, "doc_id long, filename string", [(7, "f"), (8, "g")])
+    texts = frame(spark, "filename string, text string", rows)
+    encoded = codec.encode_texts(texts, encoding.doc_id_lookup(registry))
     assert_rows(encoding.stack_counts(encoded), [(7, 1, None, 3), (7, 2, None, 2), (7, 2, 1, 2)])
     assert_rows(codec.decode(encoded["bigrams"]).select("word1", "word2"), [("b", "a")])

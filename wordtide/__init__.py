@@ -6,9 +6,15 @@ from wordtide.fields import Field
 from wordtide.functions.collation import Collation
 from wordtide.operators.counting import answer, count
 from wordtide.operators.search import sample_documents, search_documents
-from wordtide.plans.append import append_documents
+from wordtide.plans.append import append_documents, update_corpus
 from wordtide.plans.build import BuildOptions, build_corpus, build_corpus_from_files
-from wordtide.plans.metadata import add_json_metadata, add_tsv_metadata, merge_records
+from wordtide.plans.metadata import (
+    add_json_metadata,
+    add_table_metadata,
+    add_tsv_metadata,
+    merge_records,
+)
+from wordtide.plans.topics import learn_topics
 from wordtide.request import CountRequest
 from wordtide.session import create_session
 
@@ -22,6 +28,7 @@ __all__ = [
     "RequestError",
     "StoreError",
     "add_json_metadata",
+    "add_table_metadata",
     "add_tsv_metadata",
     "answer",
     "append_documents",
@@ -29,7 +36,9 @@ __all__ = [
     "build_corpus_from_files",
     "count",
     "create_session",
+    "learn_topics",
     "merge_records",
     "sample_documents",
     "search_documents",
+    "update_corpus",
 ]

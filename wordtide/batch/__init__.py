@@ -8,6 +8,7 @@ requests in a server's logs. Here the requests stay rows:
     postings   finds where each different term occurs, in one scan per count table
     sides      joins the two into the base counts of each different side
     answers    pairs up each request's sides and derives its measures
+    routing    does all that for each of several corpora
 
 Work that requests share, such as a popular term or a common denominator, is done once.
 """

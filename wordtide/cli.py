@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.corpus import Corpus
 from wordtide.errors import FieldError, RequestError, StoreError
 from wordtide.functions.tokens import TOKEN_PATTERN
-from wordtide.operators.vocabulary import DEFAULT_SIZE
-from wordtide.plans import append, build, exchange, maintenance, metadata, requests
+from wordtide.models.topics import TopicOptions
+from wordtide.plans import append, build, exchange, maintenance, metadata, requests, topics
 from wordtide.session import create_session
 from wordtide.sinks import nested_json, tsv
 from wordtide.sinks.word_list import write_word_list
@@ -83,7 +83,7 @@ def _guess_fields(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a corpus from files, or continue a stopped build."""
-    size, bigrams = options.vocabulary_size or None, not options.no_bigrams
+    size = "default" if options.vocabulary_size is None else options.vocabulary_size or None
     store = build.build_corpus_from_files(
         spark,
         options.corpus,
@@ -92,7 +92,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         bundles_path=options.bundles,
         text_dir=options.text_dir,
         counts_path=options.counts,
-        options=build.BuildOptions(size, bigrams, options.token_pattern),
+        options=build.BuildOptions(size, not options.no_bigrams, options.token_pattern),
         resume=not options.restart,
     )
     for table in _BUILD_SUMMARY:
@@ -101,10 +101,21 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add new documents, and count the texts of unfinished ones."""
-    append.append_from_files(
-        spark, options.corpus, options.catalog, options.bundles, options.text_dir
-    )
+    """Add new documents, with the texts of unfinished ones or with feature counts."""
+    inputs = options.catalog, options.bundles, options.text_dir, options.counts
+    append.append_from_files(spark, options.corpus, *inputs)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take in a delivery: merge its records, learn its words and count unfinished documents."""
+    inputs = options.catalog, options.bundles, options.text_dir
+    store = append.update_from_files(spark, options.corpus, *inputs)
+    _show(store.read("last_update").groupBy("outcome").sum("n_new_texts"))
+
+
+def _learn_topics(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn topics from the stored counts, for requests that limit or group on topic."""
+    topics.learn_topics(spark, options.corpus, options=TopicOptions(options.topics, options.seed))
 
 
 def _load_counts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,7 +149,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer one JSON request for counts, documents or fields."""
     result, groups = requests.respond(Store(spark, options.corpus), options.request)
     if not options.output:
-        _show(result.orderBy(*groups) if groups else result)
+        _show(result.orderBy(*range(1, len(groups) + 1)) if groups else result)
     elif options.format == "tsv":
         tsv.write_result_tsv(result, options.output)
     elif options.format == "json":
@@ -154,6 +165,13 @@ def _answer_logs(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(store.read("requests").groupBy("error").count().orderBy("count", ascending=False))
 
 
+def _route_logs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer every different logged request from the corpus that its database names."""
+    lines = read_lines(spark, options.logs)
+    store = requests.route_logged_requests(dict(options.database), lines, options.output)
+    _show(store.read("series").groupBy("database", "status").count())
+
+
 def _export_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the catalog as tab-separated files."""
     tsv.export_catalog(Corpus.open(spark, options.corpus).catalog, options.output, options.gzip)
@@ -203,12 +221,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_writing_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     add("guess-fields", _guess_fields, "catalog", "fields")
-    building = add("build", _build, "corpus", "catalog", "fields")
-    for command in (building, add("append", _append, "corpus", "catalog")):
+    building, appending, updating = (
+        add(name, run, "corpus", "catalog")
+        for name, run in (("build", _build), ("append", _append), ("update", _update))
+    )
+    for command in (building, appending, updating):
         command.add_argument("--bundles", help="files of lines: filename, tab, text")
         command.add_argument("--text-dir", help="a folder tree with one text per file")
-    building.add_argument("--counts", help="files of lines: filename, n-gram and count")
-    building.add_argument("--vocabulary-size", type=int, default=DEFAULT_SIZE, help="0 keeps all")
+    for command in (building, appending):
+        command.add_argument("--counts", help="files of lines: filename, n-gram and count")
+    building.add_argument("fields", nargs="?", help="field descriptions; guessed if there are none")
+    building.add_argument("--vocabulary-size", type=int, help="0 keeps all, the default for counts")
     building.add_argument("--token-pattern", default=TOKEN_PATTERN, help="a regular expression")
     building.add_argument("--no-bigrams", action="store_true", help="store no word pairs")
     building.add_argument("--restart", action="store_true", help="ignore a stopped build's stages")
@@ -222,6 +245,9 @@ def _add_writing_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command.add_argument("--key", help="by default a TSV's first column, or filename")
     command.add_argument("--fields", help="field descriptions; by default they are guessed")
     add("compact", _compact, "corpus")
+    command = add("learn-topics", _learn_topics, "corpus")
+    command.add_argument("--topics", type=int, default=TopicOptions.n_topics, help="how many")
+    command.add_argument("--seed", type=int, default=TopicOptions.seed)
 
 
 def _add_reading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
@@ -232,6 +258,9 @@ def _add_reading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command.add_argument("--format", choices=["tsv", "json", "parquet"], default="tsv")
 
     add("answer-logs", _answer_logs, "corpus", "logs", "output")
+    command = add("route-logs", _route_logs, "logs", "output")
+    hosted = {"nargs": 2, "action": "append", "required": True, "metavar": ("NAME", "CORPUS")}
+    command.add_argument("--database", **hosted, help="a name in the logs and its corpus's folder")
     add("export-searches", _export_searches, "logs", "output")
     add("export-vocabulary", _export_vocabulary, "corpus", "word_list")
     command = add("export-catalog", _export_catalog, "corpus", "output")

@@ -59,7 +59,10 @@ class Corpus:
         key: str = "filename",
         pattern: str = TOKEN_PATTERN,
     ) -> Corpus:
-        """Query `(key, text)` rows directly, tokenizing them anew for each request."""
+        """Query `(key, text)` rows directly, tokenizing them anew for each request.
+
+        For several requests, pass stored `wordtide.operators.ngrams.tokenized` rows instead.
+        """
         pairs = word_pairs(texts, [key], pattern)
         return cls(documents, unigrams=pairs, bigrams=pairs, key=key)
 
@@ -86,6 +89,7 @@ def current_catalog(store: Store) -> DataFrame:
     """A stored corpus's catalog, with the lengths of what streams have added since it was written.
 
     Streams note their documents in `arrivals` rather than rewrite the catalog for every batch.
+    More rows may always follow, so an arrival never makes a document `completed`.
     """
     catalog = store.read("catalog")
     return add_lengths(catalog, store.read("arrivals")) if "arrivals" in store else catalog

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from wordtide.errors import FieldError
 from wordtide.functions import text
-from wordtide.functions.dates import TIME_AXES
+from wordtide.functions.dates import TIME_AXES, compile_date_format
 
 log = logging.getLogger(__name__)
 
@@ -27,28 +27,31 @@ STORAGE_TYPES = {
     "float": ("double", text.FLOAT),
 }
 
-# Columns of a stored catalog, and keys that have their own meaning in requests.
+# Columns of stored catalogs and of results, and keys that have their own meaning in requests.
 RESERVED_NAMES = frozenset(
-    "filename doc_id line_no completed n_texts nwords nbigrams series_no "
+    "filename doc_id line_no record completed n_texts n_rows n_versions nwords nbigrams "
+    "distinct_words distinct_bigrams max_word_id top_word_id series_no rank_no draw_no search hits "
+    "score word_count text_count total_words total_texts "
     "word hasword unigram bigram bigram1 bigram2 word1 word2 words1 words2 topic".split()
 )
 
 # In requests, a categorical field's name with this ending stands for its values' ranks.
 ID_SUFFIX = "__id"
 
-# Fields become columns, so a longer list is a mistake, such as data used as JSON keys.
-MAX_FIELDS = 2000
+# Descriptions are one small file, so a longer list is a mistake, such as data used as JSON keys.
+MAX_FIELDS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Field:
-    """One catalog field.
+    """One catalog field, with any `name` but `filename`. Tables hold it under its `column`.
 
     `datatype` is its role: `categorical` and `time` fields are public, `searchstring` is the
     label that searches show, and `etc` is only stored. A field that is not `is_unique` holds a
     list. A time field with `derived` (resolution, aggregate) pairs is replaced by one integer
     field for each. `shape` is a regular expression for the text accepted as a value, where the
-    storage type's own is too lenient.
+    storage type's own is too lenient. `date_formats` are further forms in which a date may be
+    written; see `wordtide.functions.dates.parse_date`.
     """
 
     name: str
@@ -57,9 +60,10 @@ class Field:
     is_unique: bool = True
     derived: tuple[tuple[str, str | None], ...] = ()
     shape: str | None = None
+    date_formats: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if not is_usable_name(self.name):
+        if not isinstance(self.name, str) or self.name == "filename":
             raise FieldError(f"{self.name!r} cannot name a field")
         if self.datatype not in DATATYPES:
             raise FieldError(f"field '{self.name}' has the unknown datatype {self.datatype!r}")
@@ -67,6 +71,13 @@ class Field:
             raise FieldError(f"field '{self.name}' has the unknown type {self.storage_type!r}")
         if not isinstance(self.is_unique, bool):
             raise FieldError(f"'unique' must be true or false for field '{self.name}'")
+        for date_format in self.date_formats:
+            compile_date_format(date_format)
+
+    @property
+    def column(self) -> str:
+        """The name of the field's column."""
+        return column_name(self.name)
 
     @property
     def stored_as(self) -> str:
@@ -103,6 +114,7 @@ class Field:
                 entry.get("unique", True),
                 derived,
                 entry.get("shape"),
+                tuple(entry.get("formats") or ()),
             )
         except (AttributeError, KeyError, TypeError) as error:
             raise FieldError(f"unreadable field description: {entry!r}") from error
@@ -119,14 +131,47 @@ class Field:
             entry["derived"] = [{"resolution": r, "aggregate": a} for r, a in self.derived]
         if self.shape:
             entry["shape"] = self.shape
+        if self.date_formats:
+            entry["formats"] = list(self.date_formats)
         return entry
 
 
-def is_usable_name(name: object) -> bool:
-    """Whether `name` can be a Spark column and a request key without quoting or ambiguity."""
-    if not isinstance(name, str) or name.lower() in RESERVED_NAMES:
-        return False
-    return re.fullmatch(f"(?![_*$])[^.`]+(?<!{ID_SUFFIX})", name) is not None
+def column_name(name: str) -> str:
+    """A column name that needs no quoting, and that no other field or built-in column shares.
+
+    Most names stay as they are. In the others, just enough is percent-encoded: `dc.title` becomes
+    `dc%2Etitle`, `topic` becomes `%74opic` and, as Spark ignores case, `Genre` becomes `%47enre`.
+    """
+
+    def is_plain(place: int, character: str) -> bool:
+        if place == 0 and (character in "_*$" or name in RESERVED_NAMES):
+            return False
+        if place == len(name) - 1 and name.endswith(ID_SUFFIX):
+            return False
+        upper = character.upper()
+        return character not in "%.`" and (len(upper) > 1 or upper.lower() == character)
+
+    parts = (c if is_plain(i, c) else f"%{c.encode().hex('%').upper()}" for i, c in enumerate(name))
+    return "".join(parts) or "%"
+
+
+def key_column(name: str) -> str:
+    """The column that a supplement is keyed on: a field's, or one of a document's identifiers."""
+    return name if name in ("filename", "doc_id") else column_name(name)
+
+
+def field_name(column: str) -> str:
+    """The inverse of `column_name`. Any other column keeps its name."""
+    name = "" if column == "%" else unquote(column)
+    return name if column_name(name) == column else column
+
+
+def find_column(name: str, columns: Collection[str]) -> str:
+    """The column that holds the field `name`, or its ids. If there is none, `name` itself."""
+    if column_name(name) in columns:
+        return column_name(name)
+    ranked = column_name(name.removesuffix(ID_SUFFIX))
+    return f"{ranked}{ID_SUFFIX}" if name.endswith(ID_SUFFIX) and ranked in columns else name
 
 
 def catalog_fields(declared: Iterable[Field]) -> list[Field]:
@@ -137,7 +182,7 @@ def catalog_fields(declared: Iterable[Field]) -> list[Field]:
             fields += [Field(name, "time", "integer") for name in field.time_axes()]
         else:
             fields.append(field)
-    repeated = [name for name, n in Counter(f.name.lower() for f in fields).items() if n > 1]
+    repeated = [name for name, n in Counter(f.name for f in fields).items() if n > 1]
     if repeated:
         raise FieldError(f"fields are declared more than once: {', '.join(repeated)}")
     return fields

@@ -5,11 +5,13 @@ Nothing here depends on the session's time zone, locale or parser policy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordtide.errors import FieldError
 from wordtide.functions.constants import constant
 
 MONTH_NAMES = (
@@ -32,21 +34,72 @@ _MONTH_NUMBERS = {
     spelling: number for number, name in enumerate(MONTH_NAMES, 1) for spelling in (name, name[:3])
 }
 
+# The directives of a date format: which part each gives, and the lower-case text that it matches.
+_DIRECTIVES = {
+    "%Y": ("year", _YEAR),
+    "%m": ("month", r"\d\d?"),
+    "%B": ("month", "|".join(MONTH_NAMES)),
+    "%b": ("month", "|".join(name[:3] for name in MONTH_NAMES)),
+    "%d": ("day", r"\d\d?"),
+    "%H": ("hour", r"\d\d"),
+    "%M": ("minute", r"\d\d"),
+    "%S": ("second", r"\d\d"),
+    "%z": ("offset", r"[+-](?:[01]\d|2[0-3]):?[0-5]\d"),
+}
+
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(text: Column | str, formats: Sequence[str] = ()) -> Column:
     """A `timestamp_ntz` from a date string; null for junk and for impossible dates.
 
     The accepted forms are `1893`, `1893-4`, `1893-04-07`, `1893-04-07T06:30[:15][Z]` (with `T` or
     a space), `4/7/1893`, `April 7, 1893` and `7 Apr 1893`. A missing month or day is 1.
+
+    What those leave unread is tried against the further `formats` in order, ignoring case. They
+    use `%Y %m %B %b %d %H %M %S %z` as `strptime` does, so `%b. %d, %Y` reads `Apr. 7, 1893`. An
+    offset is ignored, which keeps the local date and time.
     """
+    further = [_in_format(F.lower(F.trim(text)), *compile_date_format(form)) for form in formats]
+    return F.coalesce(_in_usual_form(text), *further)
+
+
+def compile_date_format(date_format: str) -> tuple[str, str]:
+    """A format's regular expression, and the replacement that puts its parts in ISO order."""
+    pattern, groups = "", {}
+    for piece in re.findall("%?.", date_format, re.DOTALL):
+        if piece in _DIRECTIVES and _DIRECTIVES[piece][0] not in groups:
+            part, shape = _DIRECTIVES[piece]
+            groups[part] = f"${len(groups) + 1}"
+            pattern += f"({shape})"
+        elif piece.startswith("%") and piece != "%%":
+            raise FieldError(f"the date format {date_format!r} has an unknown or repeated {piece}")
+        else:
+            pattern += re.escape(piece[-1].lower())
+    if "year" not in groups:
+        raise FieldError(f"the date format {date_format!r} has no year")
+    parts = {"month": "1", "day": "1", "hour": "0", "minute": "0", "second": "0"} | groups
+    return rf"^{pattern}\z", "{year}-{month}-{day} {hour}:{minute}:{second}".format(**parts)
+
+
+def _in_format(lower: Column, pattern: str, in_order: str) -> Column:
+    reordered = F.regexp_replace(lower, pattern, in_order)
+    iso = _with_month_number(reordered, reordered)
+    return F.when(lower.rlike(pattern), iso).try_cast("timestamp_ntz")
+
+
+def _with_month_number(date: Column, naming: Column) -> Column:
+    """`date` with its letters replaced by the number of the month that `naming` names."""
+    months = constant(_MONTH_NUMBERS, "map<string,string>")
+    month = F.coalesce(F.try_element_at(months, F.regexp_extract(naming, "[a-z]+", 0)), F.lit("0"))
+    return F.regexp_replace(date, "[a-z]+", month)
+
+
+def _in_usual_form(text: Column | str) -> Column:
     trimmed = F.trim(text)
     reordered = lower = F.lower(trimmed)
     for form, rewriting in _OTHER_FORMS.items():
         reordered = F.regexp_replace(reordered, form, rewriting)
-    months = constant(_MONTH_NUMBERS, "map<string,string>")
-    month = F.coalesce(F.try_element_at(months, F.regexp_extract(lower, "[a-z]+", 0)), F.lit("0"))
     iso = F.when(trimmed.rlike(_ISO_DATE), F.replace(trimmed, F.lit("Z"))).when(
-        lower.rlike("|".join(_OTHER_FORMS)), F.regexp_replace(reordered, "[a-z]+", month)
+        lower.rlike("|".join(_OTHER_FORMS)), _with_month_number(reordered, lower)
     )
     return iso.try_cast("timestamp_ntz")
 

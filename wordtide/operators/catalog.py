@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType
 
-from wordtide.fields import STORAGE_TYPES, Field, catalog_fields
+from wordtide.fields import STORAGE_TYPES, Field, catalog_fields, column_name
 from wordtide.functions import json_values
 from wordtide.functions.constants import constant
 from wordtide.functions.dates import TIME_AXES, parse_date, year_as_date_text
@@ -46,12 +46,20 @@ def first_records(records: DataFrame) -> DataFrame:
 
 def prepare_documents(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """`line_no`, `filename` and the catalog fields of each document."""
-    wanted = {"line_no", "filename", *(field.name for field in [*fields, *catalog_fields(fields)])}
-    narrow = records.select(*[name for name in records.columns if name in wanted])
+    named = with_field_columns(records, fields)
+    wanted = {"line_no", "filename", *(f.column for f in [*fields, *catalog_fields(fields)])}
+    narrow = named.select(*[name for name in named.columns if name in wanted])
     return project_fields(first_records(narrow), fields)
 
 
-def project_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def with_field_columns(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Typed records with each field under its column, whether they used that or its name."""
+    present = set(records.columns)
+    renamed = {f.name: f.column for f in fields if f.column not in present and f.name != "line_no"}
+    return records.toDF(*[renamed.get(name, name) for name in records.columns])
+
+
+def project_fields(records: DataFrame, fields: Sequence[Field], key: str = "filename") -> DataFrame:
     """Keep the declared columns of typed records, replacing each date by its time axes.
 
     Axes that the records already hold are kept, a field that they lack is null, and a column of
@@ -59,13 +67,13 @@ def project_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     types = {column.name: column.dataType for column in records.schema}
     dates = {
-        field: _as_date(F.col(field.name), types[field.name])
+        field: _as_date(field, types[field.column])
         for field in fields
-        if field.is_date and field.name in types
+        if field.is_date and field.column in types
     }
     dated = _with_time_axes(records, dates)
-    columns = [_as_declared(dated, field).alias(field.name) for field in catalog_fields(fields)]
-    return dated.select("line_no", "filename", *columns)
+    columns = [_as_declared(dated, field).alias(field.column) for field in catalog_fields(fields)]
+    return dated.select("line_no", key, *columns)
 
 
 def conform_records(parsed: DataFrame, fields: Sequence[Field], coerce: bool = True) -> DataFrame:
@@ -75,7 +83,7 @@ def conform_records(parsed: DataFrame, fields: Sequence[Field], coerce: bool = T
     and a number in a text field becomes text; without `coerce`, both are left out instead. Text
     that does not fit a numeric field is dropped and counted in `DROPPED_VALUES`.
     """
-    dates = {field: _json_date(F.col("record")[field.name]) for field in fields if field.is_date}
+    dates = {field: _json_date(field) for field in fields if field.is_date}
     plain = [field for field in fields if not field.is_date]
     read = with_computed(_with_time_axes(parsed, dates), _texts=_texts_by_field(plain, coerce))
 
@@ -85,8 +93,8 @@ def conform_records(parsed: DataFrame, fields: Sequence[Field], coerce: bool = T
         if _shape(field):
             values = F.array_compact(F.transform(given, _converter(field)))
             dropped += [F.lit(field.name), F.size(given) - F.size(values)]
-        columns[field.name] = (F.get(values, 0) if field.is_unique else values).alias(field.name)
-    ordered = [columns.get(field.name, field.name) for field in catalog_fields(fields)]
+        columns[field.name] = (F.get(values, 0) if field.is_unique else values).alias(field.column)
+    ordered = [columns.get(field.name, field.column) for field in catalog_fields(fields)]
     counts = F.create_map(*dropped).cast("map<string,int>").alias(DROPPED_VALUES)
     return read.select(*[name for name in parsed.columns if name != "record"], *ordered, counts)
 
@@ -132,25 +140,27 @@ def _with_time_axes(records: DataFrame, dates: dict[Field, Column]) -> DataFrame
         return records
     moments = {f"_date_{index}": date for index, date in enumerate(dates.values())}
     axes = {
-        name: TIME_AXES[axis](F.col(moment))
+        column_name(name): TIME_AXES[axis](F.col(moment))
         for moment, field in zip(moments, dates)
         for name, axis in field.time_axes().items()
     }
     return with_computed(records, **moments).withColumns(axes)
 
 
-def _as_date(value: Column, data_type: DataType) -> Column:
+def _as_date(field: Field, data_type: DataType) -> Column:
+    value = F.col(field.column)
     if isinstance(data_type, StringType):
-        return parse_date(value)
+        return parse_date(value, field.date_formats)
     if isinstance(data_type, IntegralType):
         return parse_date(year_as_date_text(value.cast("string")))
     is_moment = data_type.typeName() in ("date", "timestamp", "timestamp_ntz")
     return (value if is_moment else F.lit(None)).cast("timestamp_ntz")
 
 
-def _json_date(value: Column) -> Column:
+def _json_date(field: Field) -> Column:
+    value = F.col("record")[field.name]
     text = F.coalesce(json_values.as_string(value), year_as_date_text(value))
-    return parse_date(text)
+    return parse_date(text, field.date_formats)
 
 
 def _texts_by_field(fields: Sequence[Field], coerce: bool) -> Column:
@@ -185,9 +195,9 @@ def _as_declared(records: DataFrame, field: Field) -> Column:
     """The field's column with its declared type, as a list or not."""
     wanted = STORAGE_TYPES[field.stored_as][0]
     wanted = wanted if field.is_unique else f"array<{wanted}>"
-    if field.name not in records.columns:
+    if field.column not in records.columns:
         return F.lit(None).cast(wanted)
-    value, given = F.col(field.name), records.schema[field.name].dataType
+    value, given = F.col(field.column), records.schema[field.column].dataType
     if given.simpleString() == wanted or (wanted == "bigint" and isinstance(given, IntegralType)):
         return value
     if field.is_unique and isinstance(given, NumericType):

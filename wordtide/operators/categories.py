@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.fields import ID_SUFFIX
+from wordtide.fields import ID_SUFFIX, field_name
 from wordtide.operators.columns import list_columns
 from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import number_rows_within, top_rows_within
@@ -18,7 +18,7 @@ def count_categories(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     entries = []
     for name in fields:
         values = F.array_distinct(name) if name in list_columns(documents) else F.array(name)
-        entries += [F.lit(name), values.cast("array<string>")]
+        entries += [F.lit(field_name(name)), values.cast("array<string>")]
     lists = F.create_map(*entries) if entries else F.lit(None).cast("map<string,array<string>>")
     return (
         documents.select(F.explode(lists).alias("field_name", "values"))
@@ -51,7 +51,8 @@ def top_categories(
 def with_category_ids(catalog: DataFrame, categories: DataFrame, field: str, key: str) -> DataFrame:
     """Add `<field>__id`, so that a limit such as `{"$lte": 10}` picks the ten commonest values."""
     name = f"{field}{ID_SUFFIX}"
-    ids = categories.where(F.col("field_name") == field).select("category", "category_id")
+    own = categories.where(F.col("field_name") == field_name(field))
+    ids = own.select("category", "category_id")
     if field not in list_columns(catalog):
         return look_up(catalog, ids.toDF(field, name), field, "left")
     listed = look_up(catalog.select(key, F.explode(field).alias("category")), ids, "category")

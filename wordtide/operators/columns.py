@@ -14,6 +14,11 @@ def list_columns(frame: DataFrame) -> list[str]:
     return [column.name for column in frame.schema if isinstance(column.dataType, ArrayType)]
 
 
+def by_position(frame: DataFrame) -> DataFrame:
+    """The same rows with plain, distinct column names. A result's own may be any field names."""
+    return frame.toDF(*[f"column_{place}" for place in range(len(frame.columns))])
+
+
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row.
 

@@ -59,6 +59,7 @@ def count(
         compare_limits=compare_limits,
         collation=collation,
         keep_unlisted=keep_unlisted,
+        columns={column for one in _listed(corpus) for column in one.catalog.columns},
     )
     return answer(corpus, request)
 
@@ -69,7 +70,7 @@ def count_named_series(
     """`count` for several sets of limits, told apart by their names in a leading `column`."""
     result = count(corpus, limits=list(series.values()), **request)
     name = F.element_at(F.lit(list(series)), F.col("series_no"))
-    return result.select(name.alias(column), *result.columns[1:])
+    return result.withColumn("series_no", name).toDF(column, *result.columns[1:])
 
 
 def count_spellings(
@@ -99,11 +100,10 @@ def count_spellings(
 def answer(corpus: Corpus | Sequence[Corpus], request: CountRequest) -> DataFrame:
     """Answer a validated request; see `count`."""
     series = ["series_no"] if request.numbers_series else []
-    keys = [*series, *request.groups]
-    counts = base_counts([corpus] if isinstance(corpus, Corpus) else corpus, request)
-    within = series if len(request.series) > 1 else []
-    sized = with_set_sizes(counts, request.measures, within)
-    return sized.select(*keys, *[value_of(measure) for measure in request.measures])
+    counts = base_counts(_listed(corpus), request)
+    sized = _with_set_sizes(counts, request)
+    values = sized.select(*series, *request.groups, *map(value_of, request.measures))
+    return values.toDF(*series, *request.headings, *(m.column for m in request.measures))
 
 
 def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
@@ -137,31 +137,43 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
     return (long.where("_found") if request.groups else long).drop("_found")
 
 
-def with_set_sizes(
-    counts: DataFrame, measures: Sequence[Measure], within: Sequence[str]
-) -> DataFrame:
-    """Add the totals that log-likelihood measures need, taken over rows with equal `within`."""
+def set_sizes(measures: Sequence[Measure]) -> list[Column]:
+    """The aggregates over one series' base counts that its log-likelihood measures need."""
     sizes = {
         f"_size_{name}": measure.set_size(never_zero(F.col(name)))
         for measure in measures
         if measure.set_size
         for name in measure.inputs
     }
-    if not sizes:
-        return counts
     # Reading the same base counts as the result does lets Spark reuse its shuffles for the totals.
-    for name in {name for measure in measures for name in measure.inputs}:
+    for name in sorted({name for measure in measures for name in measure.inputs}) if sizes else ():
         sizes.setdefault(f"_size_{name}", F.sum(name))
-    totals = counts.groupBy(*within).agg(*[size.alias(name) for name, size in sizes.items()])
-    return counts.join(totals, list(within)) if within else with_totals(counts, totals)
+    return [size.alias(name) for name, size in sizes.items()]
 
 
 def value_of(measure: Measure) -> Column:
-    """The measure's result column, computed from the base counts and `with_set_sizes`."""
+    """The measure's result column, computed from the base counts and `set_sizes`."""
     sizes = [f"_size_{name}" for name in measure.inputs] if measure.set_size else []
     return measure.formula(*map(F.col, [*measure.inputs, *sizes])).alias(measure.column)
 
 
+def _listed(corpus: Corpus | Sequence[Corpus]) -> Sequence[Corpus]:
+    return [corpus] if isinstance(corpus, Corpus) else corpus
+
+
+def _with_set_sizes(counts: DataFrame, request: CountRequest) -> DataFrame:
+    """Give each row its series' totals from a subquery. A join would have a few, huge keys."""
+    sizes = set_sizes(request.measures)
+    if not sizes:
+        return counts
+    if len(request.series) == 1:
+        return with_totals(counts, counts.agg(*sizes))
+    totals = counts.groupBy("series_no").agg(F.struct(*sizes).alias("sizes"))
+    by_series = totals.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    sized = counts.withColumn("_sizes", by_series[F.col("series_no")])
+    return sized.select(*counts.columns, "_sizes.*")
+
+
 def _named(prefix: str, selections: Sequence[Selection | None]) -> dict[Selection, str]:
     distinct = dict.fromkeys(selection for selection in selections if selection is not None)
     return {selection: f"{prefix}_{index}" for index, selection in enumerate(distinct)}

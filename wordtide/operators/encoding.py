@@ -15,7 +15,8 @@ from wordtide.functions.logic import any_of
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lookup import Lookup
-from wordtide.operators.ngrams import add_up, word_pairs, words
+from wordtide.operators.ngrams import add_up, tokenized, word_pairs, words
+from wordtide.session import materialize
 from wordtide.store import Store
 
 
@@ -30,27 +31,54 @@ class WordCodec:
         self._vocabulary = Lookup.of(vocabulary.select("word", "word_id"))
         self._pattern = pattern
 
-    def encode_texts(self, texts: DataFrame, bigrams: bool = True) -> dict[str, DataFrame]:
-        """The `unigrams` and `bigrams` of `(doc_id, text)` rows.
+    def encode_texts(
+        self, texts: DataFrame, documents: Lookup, bigrams: bool = True
+    ) -> dict[str, DataFrame]:
+        """`encode_tokens` for `(filename, text)` rows, tokenized once and never shuffled."""
+        return self.encode_tokens(self.tokenize(texts, documents), documents, bigrams)
+
+    def tokenize(self, texts: DataFrame, documents: Lookup) -> DataFrame:
+        """Stored `(filename, tokens)` rows for at least the texts of `documents`."""
+        wanted = documents.join(texts, "filename", "left_semi") if documents.is_small else texts
+        return materialize(tokenized(wanted, pattern=self._pattern), "tokens")
+
+    def encode_tokens(
+        self, tokens: DataFrame, documents: Lookup, bigrams: bool = True
+    ) -> dict[str, DataFrame]:
+        """The `unigrams` and `bigrams` of stored `(filename, tokens)` rows, for `doc_id_lookup`.
 
         Pairs are formed before unknown words are dropped, so the neighbours of an unknown word
         do not become a pair.
         """
-        tables = {"unigrams": self.encode_unigrams(words(texts, ["doc_id"], self._pattern))}
+        if documents.is_small:
+            rows, key = documents.join(tokens, "filename"), "doc_id"
+        else:
+            rows, key = tokens, "filename"
+        tables = {"unigrams": self.encode_unigrams(words(rows, [key]), key)}
         if bigrams:
-            tables["bigrams"] = self.encode_bigrams(word_pairs(texts, ["doc_id"], self._pattern))
-        return tables
-
-    def encode_unigrams(self, counts: DataFrame) -> DataFrame:
-        """Encode and add up `(doc_id, word, freq)` rows, dropping unknown words."""
-        return add_up(self._vocabulary.join(counts, "word"), "doc_id", "word_id")
-
-    def encode_bigrams(self, counts: DataFrame) -> DataFrame:
-        """Encode and add up `(doc_id, word1, word2, freq)` rows whose words are both known."""
+            tables["bigrams"] = self.encode_bigrams(word_pairs(rows, [key]), key)
+        if documents.is_small:
+            return tables
+        # A registry that is too large to broadcast meets only the sums.
+        return {
+            name: documents.join(sums, key, keys_like=tokens).select("doc_id", *sums.columns[1:])
+            for name, sums in tables.items()
+        }
+
+    def encode_unigrams(self, counts: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Encode and add up `(key, word, freq)` rows, dropping unknown words."""
+        return add_up(self._vocabulary.join(counts, "word"), key, "word_id")
+
+    def encode_bigrams(self, counts: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Encode and add up `(key, word1, word2, freq)` rows whose words are both known."""
         known = counts
         for name in ("word1", "word2"):
             known = self._lookup(name).join(known, name, keys_like=counts)
-        return add_up(known, "doc_id", "word1_id", "word2_id")
+        return add_up(known, key, "word1_id", "word2_id")
+
+    def with_word_ids(self, rows: DataFrame, word: str) -> DataFrame:
+        """Add the `word_id` of the column `word`; null for an unknown word."""
+        return self._vocabulary.named(word, "word_id").join(rows, word, "left")
 
     def decode(self, counts: DataFrame) -> DataFrame:
         """Replace each word id by its word, dropping rows with unknown ids."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.logic import all_of
 from wordtide.operators.distribution import union_all
 
 LENGTHS = ("n_texts", "nwords", "nbigrams")
@@ -38,10 +39,15 @@ def uncounted(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"completed": F.lit(False), **zeros})
 
 
-def add_lengths(catalog: DataFrame, measured: DataFrame) -> DataFrame:
-    """Add newly counted lengths to the catalog's, and mark those documents `completed`."""
+def add_lengths(catalog: DataFrame, measured: DataFrame, completes: bool = False) -> DataFrame:
+    """Add newly counted lengths to the catalog's. With `completes`, those documents are done."""
     added = measured.groupBy("doc_id").agg(*[F.sum(name).alias(f"_{name}") for name in LENGTHS])
-    sums = {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in LENGTHS}
-    completed = F.col("completed") | F.isnotnull("_nwords")
-    joined = catalog.join(added, "doc_id", "left")
-    return joined.withColumns({"completed": completed, **sums}).select(*catalog.columns)
+    changed = {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in LENGTHS}
+    if completes:
+        changed["completed"] = F.col("completed") | F.isnotnull("_nwords")
+    return catalog.join(added, "doc_id", "left").withColumns(changed).select(*catalog.columns)
+
+
+def is_untouched() -> Column:
+    """Whether a document is neither completed nor has received anything from a stream or a load."""
+    return all_of([~F.col("completed"), *(F.col(name) == 0 for name in LENGTHS)])

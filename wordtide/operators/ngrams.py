@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import TOKEN_PATTERN, ngrams, tokenize, with_successors
 
 
+def tokenized(
+    texts: DataFrame, keys: Sequence[str] = ("filename",), pattern: str = TOKEN_PATTERN
+) -> DataFrame:
+    """`(*keys, tokens)` for each text. Rows that hold `tokens` in place of a text keep them.
+
+    Storing this takes no shuffle, and lets `words` and `word_pairs` share one tokenizing.
+    """
+    return texts.select(*keys, _tokens(texts, pattern).alias("tokens"))
+
+
 def words(texts: DataFrame, keys: Sequence[str] = (), pattern: str = TOKEN_PATTERN) -> DataFrame:
     """One `(*keys, word, freq)` row per token, with a `freq` of 1."""
-    word = F.explode(tokenize("text", pattern)).alias("word")
+    word = F.explode(_tokens(texts, pattern)).alias("word")
     return texts.select(*keys, word, F.lit(1).cast("bigint").alias("freq"))
 
 
@@ -23,9 +33,8 @@ def word_pairs(
 
     A text's last token has a null `word2`, so one pass serves both unigram and bigram counts.
     """
-    tokens = texts.select(*keys, tokenize("text", pattern).alias("tokens"))
-    pairs = F.inline(with_successors("tokens"))
-    return tokens.select(*keys, pairs, F.lit(1).cast("bigint").alias("freq"))
+    pairs, once = F.inline(with_successors("tokens")), F.lit(1).cast("bigint").alias("freq")
+    return tokenized(texts, keys, pattern).select(*keys, pairs, once)
 
 
 def add_up(counts: DataFrame, *keys: str) -> DataFrame:
@@ -67,3 +76,7 @@ def ngram_counts(texts: DataFrame, sizes: Sequence[int], pattern: str = TOKEN_PA
     grams = runs.select("filename", F.stack(F.lit(len(sizes)), *cells).alias("gram_size", "ngram"))
     whole = grams.where(F.isnotnull("ngram"))
     return whole.groupBy("filename", "gram_size", "ngram").agg(F.count("*").alias("freq"))
+
+
+def _tokens(texts: DataFrame, pattern: str) -> Column:
+    return tokenize("text", pattern) if "text" in texts.columns else F.col("tokens")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wordtide.errors import FieldError
-from wordtide.fields import MAX_FIELDS, Field, catalog_fields, is_usable_name
+from wordtide.fields import MAX_FIELDS, Field, catalog_fields
 from wordtide.functions import json_values
 from wordtide.functions.dates import parse_date
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.catalog import one_per_key
 
-log = logging.getLogger(__name__)
-
 # A field named like a date is a category after all if its values recur this often on average.
 CATEGORY_REPEATS = 3
 
@@ -60,21 +57,18 @@ def infer_fields(parsed: DataFrame, key: str = "filename") -> DataFrame:
 
 
 def collect_fields(descriptions: DataFrame) -> list[Field]:
-    """The fields in a table of descriptions, without those whose names cannot be columns."""
-    rows = descriptions.orderBy("field_name").limit(MAX_FIELDS + 1).collect()
+    """Every field in a table of descriptions. `filename` is implicit, and so not among them."""
+    named = descriptions.where(F.col("field_name") != "filename")
+    rows = named.limit(MAX_FIELDS + 1).collect()
     if len(rows) > MAX_FIELDS:
         raise FieldError(f"a catalog can have at most {MAX_FIELDS} fields")
-    fields: dict[str, Field] = {}
-    for row in map(lambda row: row.asDict(), rows):
-        name = row["field_name"]
-        if not is_usable_name(name) or name.lower() in fields:
-            log.warning("skipping the key %r, which cannot name a field", name)
-            continue
+
+    def as_field(row: dict) -> Field:
         derived = tuple(tuple(pair) for pair in row.get("derived") or () if pair)
-        fields[name.lower()] = Field(
-            name, row["datatype"], row["storage_type"], row["is_unique"], derived
-        )
-    return list(fields.values())
+        role = row["datatype"], row["storage_type"], row["is_unique"]
+        return Field(row["field_name"], *role, derived)
+
+    return sorted((as_field(row.asDict()) for row in rows), key=lambda field: field.name)
 
 
 def profile_fields(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -87,10 +81,9 @@ def profile_fields(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
         if not field.is_public:
             continue
         known = F.lit(None)
-        if field.datatype == "time" and isinstance(
-            documents.schema[field.name].dataType, IntegralType
-        ):
-            known = F.when(F.col(field.name) > 0, F.col(field.name))
+        is_whole = isinstance(documents.schema[field.column].dataType, IntegralType)
+        if field.datatype == "time" and is_whole:
+            known = F.when(F.col(field.column) > 0, F.col(field.column))
         described = (field.name, field.datatype, field.stored_as, field.is_unique)
         known = known.cast("bigint")
         rows.append(F.struct(*map(F.lit, described), F.min(known), F.max(known)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.corpus import Corpus
+from wordtide.fields import find_column
 from wordtide.functions.collation import Collation
 from wordtide.functions.hashing import uniform_hash
 from wordtide.functions.measures import ratio
@@ -30,7 +31,7 @@ def search_documents(
     Each has its catalog fields, `hits`, `nwords`, `score` (hits per 10,000 words) and `rank_no`.
     Without search words there is nothing to rank by, so the documents are a random sample.
     """
-    selection = Selection.from_limits(limits)
+    selection = Selection.from_limits(limits, corpus.catalog.columns)
     tally = DocumentTally(corpus, [selection, _ALL_WORDS], read_collation(collation))
     hits, length = tally.hits(selection), tally.hits(_ALL_WORDS)
     matches = tally.rows.where(tally.includes(selection)).select(
@@ -56,7 +57,7 @@ def sample_documents(
     and Spirakis, 2006). Without search words, every document that passes the limits is a match.
     One seed gives one sample, whatever the partitioning and however often a task is retried.
     """
-    selection = Selection.from_limits(limits)
+    selection = Selection.from_limits(limits, corpus.catalog.columns)
     tally = DocumentTally(corpus, [selection], read_collation(collation))
     matches = tally.rows.where(tally.includes(selection)).select(
         *_fields(corpus), tally.hits(selection).alias("hits")
@@ -77,7 +78,9 @@ def top_documents_by_group(
 
     `searches` maps each line's label, returned as `search`, to its limits.
     """
-    selections = {label: Selection.from_limits(limits) for label, limits in searches.items()}
+    columns = corpus.catalog.columns
+    groups = [find_column(group, columns) for group in groups]
+    selections = {label: Selection.from_limits(one, columns) for label, one in searches.items()}
     wanted = [*selections.values(), _ALL_WORDS]
     tally = DocumentTally(corpus, wanted, read_collation(collation), groups)
     cells = []

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from wordtide.errors import FieldError
 from wordtide.fields import Field
-from wordtide.operators.catalog import DROPPED_VALUES, conform_records, one_per_key
+from wordtide.operators.catalog import (
+    DROPPED_VALUES,
+    conform_records,
+    one_per_key,
+    project_fields,
+    with_field_columns,
+)
 from wordtide.operators.columns import list_columns
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lookup import Lookup, look_up
@@ -22,9 +28,14 @@ def supplement_rows(
 ) -> DataFrame:
     """The key and typed fields of each key's earliest record. Lists become sorted sets."""
     typed = conform_records(one_per_key(records, key), fields, coerce)
-    lists = [field.name for field in fields if not (field.is_unique or field.is_date)]
-    as_sets = typed.withColumns({name: F.sort_array(F.array_distinct(name)) for name in lists})
-    return as_sets.drop("line_no", DROPPED_VALUES)
+    return _with_sets(typed, fields).drop("line_no", DROPPED_VALUES)
+
+
+def typed_supplement_rows(rows: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
+    """`supplement_rows` for a table with `line_no`, the key and one column per field."""
+    named = with_field_columns(rows, fields)
+    keyed = named.where(F.isnotnull(key)).withColumn(key, F.col(key).cast("string"))
+    return _with_sets(project_fields(one_per_key(keyed, key), fields, key), fields).drop("line_no")
 
 
 def repeated_keys(records: DataFrame, key: str) -> DataFrame:
@@ -97,6 +108,12 @@ def follow_chain(documents: DataFrame, cells: DataFrame) -> DataFrame:
     return union_all(levels)
 
 
+def _with_sets(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    lists = [field.column for field in fields if not (field.is_unique or field.is_date)]
+    as_sets = {name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in lists}
+    return rows.withColumns(as_sets)
+
+
 def _gather_per_document(documents: DataFrame, keyed: DataFrame, field: str) -> DataFrame:
     """A supplement keyed on a list field, as one of lists that is keyed on filename."""
     listed = documents.select(

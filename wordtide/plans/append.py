@@ -1,4 +1,4 @@
-"""Growing a stored corpus under its fixed vocabulary."""
+"""Growing a stored corpus. Each job is one commit, so a stopped run loses and doubles nothing."""
 
 from __future__ import annotations
 
@@ -12,13 +12,17 @@ from wordtide.fields import Field
 from wordtide.operators import encoding
 from wordtide.operators.catalog import conform_records, number_documents, prepare_documents
 from wordtide.operators.distribution import union_all
-from wordtide.operators.lengths import add_lengths, measure_documents, uncounted
+from wordtide.operators.lengths import add_lengths, is_untouched, measure_documents, uncounted
 from wordtide.operators.lookup import Lookup
-from wordtide.operators.ngrams import word_frequencies
+from wordtide.operators.ngrams import add_up, tokenized, word_frequencies
 from wordtide.operators.vocabulary import DEFAULT_SIZE, extend_vocabulary, with_match_keys
 from wordtide.plans import layout
-from wordtide.session import materialize
-from wordtide.sources.catalog import accepted, read_catalog, rejected
+from wordtide.plans.metadata import merged_catalog
+from wordtide.session import materialize, scratch_scope
+from wordtide.sources.catalog import accepted, parse_catalog_lines, read_catalog, rejected
+from wordtide.sources.counts import read_feature_counts, with_rejection_reason
+from wordtide.sources.identity import digest_rows
+from wordtide.sources.lines import read_numbered_lines
 from wordtide.sources.texts import read_text_dir, read_text_lines
 from wordtide.store import Store
 
@@ -66,14 +70,31 @@ def import_corpus(
     return store
 
 
-def append_documents(folder: str, records: DataFrame, texts: DataFrame) -> Store:
-    """Register the new filenames of `records`, and count the texts of unfinished documents.
+def append_documents(
+    folder: str,
+    records: DataFrame,
+    texts: DataFrame | None = None,
+    *,
+    feature_counts: DataFrame | None = None,
+) -> Store:
+    """Register the new filenames of `records`, and count a delivery under the fixed vocabulary.
+
+    `texts` complete the documents that have no counts yet, and leave all others as they are. Those
+    with unregistered filenames are reported in the table `unclaimed`.
+
+    The single words of `feature_counts` add to any registered document, as suppliers send long
+    works page by page. Other rows are kept in the table `dropped_counts` with their reason, and
+    `last_append` has each document's `added_words` and `dropped_rows`.
 
-    Completed documents keep their counts whatever `texts` holds. The counts, the lengths and the
-    `completed` marks are one commit, so a stopped run loses nothing and a repeated one adds
-    nothing. Texts with unregistered filenames are reported in the table `unclaimed`.
+    Appending the same delivery again changes no id or count.
     """
-    return _append(Store(texts.sparkSession, folder), records, texts)
+    if (texts is None) == (feature_counts is None):
+        raise RequestError("an append takes either texts or feature counts")
+    store = Store(records.sparkSession, folder)
+    with scratch_scope(store.spark):
+        if feature_counts is None:
+            return _append_texts(store, records, texts)
+        return _append_counts(store, records, feature_counts)
 
 
 def append_from_files(
@@ -82,23 +103,57 @@ def append_from_files(
     catalog_path: str,
     bundles_path: str | None = None,
     text_dir: str | None = None,
+    counts_path: str | None = None,
 ) -> Store:
-    """`append_documents` for a JSON-lines catalog with line bundles, a tree of texts or both.
+    """`append_documents` for a JSON-lines catalog with bundles, a tree of texts or count files.
 
     The delivery's bad lines are kept in the tables `rejected_records` and `skipped_lines`.
     """
+    if bool(bundles_path or text_dir) == bool(counts_path):
+        raise RequestError("an append takes either texts or feature counts")
+    with scratch_scope(spark):
+        store, parsed = Store(spark, folder), read_catalog(spark, catalog_path)
+        store.stage({"rejected_records": rejected(parsed)})
+        records = conform_records(accepted(parsed), layout.declared_fields(store))
+        if counts_path:
+            return _append_counts(store, records, read_feature_counts(spark, counts_path))
+        return _append_texts(store, records, _delivered_texts(store, bundles_path, text_dir))
+
+
+def update_corpus(
+    folder: str,
+    lines: DataFrame,
+    texts: DataFrame,
+    earlier_texts: DataFrame | None = None,
+    vocabulary_size: int = DEFAULT_SIZE,
+) -> Store:
+    """Take in a whole delivery: merge its numbered catalog `lines`, learn its words and count it.
+
+    Records are merged as by `merge_records`, and all `texts` feed the vocabulary. Only documents
+    without counts are counted, from the delivery and from `earlier_texts`, so that a late record
+    claims a text that came before it. No id changes, and updating again changes nothing. The table
+    `last_update` has each document's `outcome` and `n_new_texts`.
+    """
+    store = Store(texts.sparkSession, folder)
+    with scratch_scope(store.spark):
+        return _update(store, lines, texts, earlier_texts, vocabulary_size)
+
+
+def update_from_files(
+    spark: SparkSession,
+    folder: str,
+    catalog_path: str,
+    bundles_path: str | None = None,
+    text_dir: str | None = None,
+    earlier_texts: DataFrame | None = None,
+) -> Store:
+    """`update_corpus` for files. Lines without a tab are kept in the table `skipped_lines`."""
     if not (bundles_path or text_dir):
-        raise RequestError("name the line bundles or the folder of texts to append")
-    store, parsed = Store(spark, folder), read_catalog(spark, catalog_path)
-    texts, set_aside = [], {"rejected_records": rejected(parsed)}
-    if bundles_path:
-        bundled, set_aside["skipped_lines"] = read_text_lines(spark, bundles_path)
-        texts.append(bundled)
-    if text_dir:
-        texts.append(materialize(read_text_dir(spark, text_dir), "single-texts"))
-    store.stage(set_aside)
-    records = conform_records(accepted(parsed), layout.declared_fields(store))
-    return _append(store, records, union_all(texts))
+        raise RequestError("name the line bundles or the folder of texts of the delivery")
+    with scratch_scope(spark):
+        store, lines = Store(spark, folder), read_numbered_lines(spark, catalog_path)
+        texts = _delivered_texts(store, bundles_path, text_dir)
+        return _update(store, lines, texts, earlier_texts, DEFAULT_SIZE)
 
 
 def grow_vocabulary(folder: str, texts: DataFrame, max_size: int = DEFAULT_SIZE) -> Store:
@@ -107,33 +162,121 @@ def grow_vocabulary(folder: str, texts: DataFrame, max_size: int = DEFAULT_SIZE)
     No id changes. Documents that were counted earlier are not searched for the new words.
     """
     store = Store(texts.sparkSession, folder)
+    with scratch_scope(store.spark):
+        store.commit({"vocabulary": _grown_vocabulary(store, texts, max_size)})
+    return store
+
+
+def _delivered_texts(store: Store, bundles_path: str | None, text_dir: str | None) -> DataFrame:
+    texts = []
+    if bundles_path:
+        bundled, skipped = read_text_lines(store.spark, bundles_path)
+        store.stage({"skipped_lines": skipped})
+        texts.append(bundled)
+    if text_dir:
+        texts.append(materialize(read_text_dir(store.spark, text_dir), "single-texts"))
+    return union_all(texts)
+
+
+def _grown_vocabulary(store: Store, texts: DataFrame, max_size: int) -> DataFrame:
     old = with_match_keys(store.read("vocabulary"))
     frequencies = word_frequencies(texts, layout.token_pattern(store))
     extended = extend_vocabulary(old, frequencies, max_size)
-    added = with_match_keys(extended.where("is_new").drop("is_new"))
-    store.commit({"vocabulary": old.unionByName(added)})
-    return store
+    return old.unionByName(with_match_keys(extended.where("is_new").drop("is_new")))
 
 
-def _append(store: Store, records: DataFrame, texts: DataFrame) -> Store:
+def _with_new_documents(store: Store, records: DataFrame) -> DataFrame:
     known = layout.own_records(store)
     new = number_documents(prepare_documents(records, layout.declared_fields(store)), known)
-    catalog = known.unionByName(uncounted(new))
+    return known.unionByName(uncounted(new))
+
+
+def _append_texts(store: Store, records: DataFrame, texts: DataFrame) -> Store:
+    catalog, codec = _with_new_documents(store, records), layout.word_codec(store)
+    pending = _pending(catalog).narrowed_to(texts, "filename")
+    encoded = codec.encode_texts(texts, pending, layout.keeps_bigrams(store))
+    _stage_counted_texts(store, catalog, encoded, texts)
+    store.commit()
+    return store
+
+
+def _update(
+    store: Store, lines: DataFrame, texts: DataFrame, earlier: DataFrame | None, max_size: int
+) -> Store:
+    catalog, outcomes = merged_catalog(store, parse_catalog_lines(lines))
+    catalog = materialize(catalog, "merged-catalog")
+    tokens = offered = materialize(tokenized(texts, pattern=layout.token_pattern(store)), "tokens")
+    store.stage({"vocabulary": _grown_vocabulary(store, tokens, max_size)})
 
-    pending = catalog.where(~F.col("completed"))
-    wanted = encoding.doc_id_lookup(pending).narrowed_to(texts, "filename").join(texts, "filename")
-    encoded = layout.word_codec(store).encode_texts(wanted, layout.keeps_bigrams(store))
+    pending, codec = _pending(catalog), layout.word_codec(store)
+    if earlier is not None:
+        offered = union_all([tokens, earlier])
+        tokens = tokens.union(codec.tokenize(earlier, pending.narrowed_to(earlier, "filename")))
+    encoded = codec.encode_tokens(tokens, pending, layout.keeps_bigrams(store))
+    counted = _stage_counted_texts(store, catalog, encoded, offered)
+
+    report = catalog.select("filename").join(outcomes, "filename", "left")
+    report = report.join(counted.withColumnRenamed("n_rows", "n_new_texts"), "filename", "left")
+    report = report.drop("doc_id").fillna({"outcome": "kept", "n_new_texts": 0})
+    store.commit({"last_update": report})
+    return store
+
+
+def _pending(catalog: DataFrame) -> Lookup:
+    untouched = catalog.where(is_untouched()).select("filename", "doc_id")
+    return Lookup.of(materialize(untouched, "pending-documents"))
+
+
+def _stage_counted_texts(
+    store: Store, catalog: DataFrame, encoded: dict[str, DataFrame], offered: DataFrame
+) -> DataFrame:
+    """Stage new counts and the catalog that they complete; return those documents' `n_rows`."""
     written = store.stage(
-        replace={"offered": encoding.count_by_filename(texts, catalog)},
+        replace={"offered": encoding.count_by_filename(offered, catalog)},
         append={name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()},
     )
-    counted = written["offered"].join(pending, "doc_id", "left_semi")
+    counted = written["offered"].join(catalog.where(is_untouched()), "doc_id", "left_semi")
     reports = {"unclaimed": encoding.unregistered(written["offered"])}
     if "leftovers" in store:
         recounted = Lookup.of(counted.select("doc_id"))
         reports["leftovers"] = recounted.join(store.read("leftovers"), "doc_id", "left_anti")
     measured = measure_documents(written | {"deliveries": counted})
-    layout.stage_catalog(store, add_lengths(catalog, measured), beside=reports)
+    layout.stage_catalog(store, add_lengths(catalog, measured, completes=True), beside=reports)
     store.forget("offered")
+    return counted
+
+
+def _append_counts(store: Store, records: DataFrame, features: DataFrame) -> Store:
+    catalog = _with_new_documents(store, records)
+    taken = store.properties.setdefault("appended", [])
+    delivery = digest_rows(features.select("filename", "ngram", "freq"))
+    reports = {}
+    if delivery not in taken:
+        taken.append(delivery)
+        checked = materialize(_checked_counts(store, catalog, features), "checked-counts")
+        is_kept = F.isnull("reason")
+        unigrams = encoding.sort_for_lookup(add_up(checked.where(is_kept), "doc_id", "word_id"))
+        dropped = checked.where(~is_kept).select("filename", "ngram", "freq", "reason")
+        written = store.stage(append={"unigrams": unigrams, "dropped_counts": dropped})
+        catalog = add_lengths(catalog, measure_documents(written))
+        reports["last_append"] = checked.groupBy("doc_id").agg(
+            F.sum(F.when(is_kept, F.col("freq")).otherwise(0)).alias("added_words"),
+            F.count("reason").alias("dropped_rows"),
+        )
+    layout.stage_catalog(store, catalog, beside=reports)
     store.commit()
     return store
+
+
+def _checked_counts(store: Store, catalog: DataFrame, features: DataFrame) -> DataFrame:
+    """The rows with their `doc_id` and `word_id`, and the `reason` if they cannot be taken."""
+    rows = with_rejection_reason(features).select("filename", "ngram", "freq", "reason")
+    with_words = layout.word_codec(store).with_word_ids(rows, "ngram")
+    registry = Lookup.of(materialize(catalog.select("filename", "doc_id"), "registry"))
+    unknown = (
+        F.when(F.isnull("doc_id"), "unknown_document")
+        .when(F.col("ngram").contains(" "), "several_words")
+        .when(F.isnull("word_id"), "unknown_word")
+    )
+    looked_up = registry.join(with_words, "filename", "left", keys_like=rows)
+    return looked_up.withColumn("reason", F.coalesce("reason", unknown))

@@ -1,8 +1,8 @@
 """Building a stored corpus from texts or from a supplier's word counts.
 
 A build works through its stages in a draft, so the folder's earlier corpus stays readable until
-the new one is whole. A build that was stopped skips the stages it finished. A build that was
-finished is replaced by the next.
+the new one is whole. A build that was stopped skips the stages it finished, provided that its
+inputs are still the same. A build that was finished is replaced by the next.
 """
 
 from __future__ import annotations
@@ -12,20 +12,25 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.errors import RequestError
-from wordtide.fields import Field
+from wordtide.fields import Field, format_fields
+from wordtide.filesystem import Location
 from wordtide.functions.tokens import TOKEN_PATTERN
-from wordtide.operators import catalog, encoding, ngrams
+from wordtide.operators import catalog, encoding, ngrams, profiling
 from wordtide.operators.categories import rank_categories
 from wordtide.operators.distribution import spread, union_all
 from wordtide.operators.lengths import add_lengths, measure_documents, uncounted
 from wordtide.operators.vocabulary import DEFAULT_SIZE, number_words, with_match_keys
 from wordtide.plans import layout
+from wordtide.session import run_together, scratch_scope
 from wordtide.sources import counts
 from wordtide.sources.catalog import accepted, read_catalog, read_fields, rejected
+from wordtide.sources.identity import identify_path, identify_rows
 from wordtide.sources.texts import read_text_dir, read_text_lines
 from wordtide.store import Store
 
@@ -38,12 +43,13 @@ class BuildOptions:
 
     Attributes:
         vocabulary_size: How many of the commonest words to keep; None keeps all. N-grams that
-            hold any other word are dropped.
+            hold any other word are dropped. By default texts keep a million words, and feature
+            counts keep all.
         bigrams: Whether to store word pairs, which phrase searches need.
         token_pattern: The Java regular expression that a token matches.
     """
 
-    vocabulary_size: int | None = DEFAULT_SIZE
+    vocabulary_size: int | Literal["default"] | None = "default"
     bigrams: bool = True
     token_pattern: str = TOKEN_PATTERN
 
@@ -70,16 +76,17 @@ def build_corpus(
         feature_counts: `(filename, ngram, freq)` rows, in place of texts. Unusable ones are kept
             in the table `rejected_counts`.
         options: See `BuildOptions`.
-        resume: Whether to continue a stopped build with the same fields and options. Pass False
-            if the inputs have changed since.
+        resume: Whether to continue a stopped build that had the same inputs, fields and options.
     """
     if (texts is None) == (feature_counts is None):
         raise RequestError("a build takes either texts or feature counts")
-    source = "texts" if feature_counts is None else "feature counts"
-    build = _Build(Store(records.sparkSession, folder), fields, options, [source], resume)
-    if feature_counts is None:
-        return build.from_texts(records, texts)
-    return build.from_feature_counts(records, feature_counts)
+    spark, inputs = records.sparkSession, [records, feature_counts if texts is None else texts]
+    with scratch_scope(spark):
+        sources = run_together(spark, [partial(identify_rows, rows) for rows in inputs])
+        build = _Build(Store(spark, folder), fields, options, sources, resume)
+        if feature_counts is None:
+            return build.from_texts(records, texts)
+        return build.from_feature_counts(records, feature_counts)
 
 
 def build_corpus_from_files(
@@ -87,7 +94,7 @@ def build_corpus_from_files(
     folder: str,
     *,
     catalog_path: str,
-    fields_path: str,
+    fields_path: str | None = None,
     bundles_path: str | None = None,
     text_dir: str | None = None,
     counts_path: str | None = None,
@@ -98,32 +105,34 @@ def build_corpus_from_files(
 
     The catalog is JSON lines. Texts come as line bundles, as a folder tree or both, unless
     `counts_path` holds feature counts instead. Unreadable field descriptions are refused before
-    any work. Bad lines never stop the build; they are kept in the tables `rejected_records` and
-    `skipped_lines`.
+    any work. Without any they are guessed, and written below `<folder>/_descriptions`. Bad lines
+    never stop the build; they are kept in the tables `rejected_records` and `skipped_lines`.
     """
-    fields = read_fields(spark, fields_path)
+    fields = read_fields(spark, fields_path) if fields_path else None
     if bool(bundles_path or text_dir) == bool(counts_path):
         raise RequestError("a build takes either texts or feature counts")
     paths = [catalog_path, bundles_path, text_dir, counts_path]
-    build = _Build(Store(spark, folder), fields, options, paths, resume)
-
-    inputs = {"catalog_lines": lambda: read_catalog(spark, catalog_path)}
-    texts = []
-    if bundles_path:
-        bundled, inputs["skipped_lines"] = read_text_lines(spark, bundles_path)
-        texts.append(bundled)
-    if text_dir:
-        # Small files are slow to open, so they are gathered once and not read in every pass.
-        inputs["single_texts"] = lambda: read_text_dir(spark, text_dir)
-    read = build.stage(**inputs)
-    if text_dir:
-        texts.append(read["single_texts"])
-
-    records = catalog.conform_records(accepted(read["catalog_lines"]), fields)
-    build.stage(rejected_records=rejected(read["catalog_lines"]))
-    if counts_path:
-        return build.from_feature_counts(records, counts.read_feature_counts(spark, counts_path))
-    return build.from_texts(records, union_all(texts))
+    with scratch_scope(spark):
+        sources = run_together(spark, [partial(identify_path, spark, p) for p in paths if p])
+        build = _Build(Store(spark, folder), fields, options, [*paths, *sources], resume)
+
+        inputs = {"catalog_lines": lambda: read_catalog(spark, catalog_path)}
+        texts = []
+        if bundles_path:
+            bundled, inputs["skipped_lines"] = read_text_lines(spark, bundles_path)
+            texts.append(bundled)
+        if text_dir:
+            texts.append(read_text_dir(spark, text_dir))
+        lines = build.stage(**inputs)["catalog_lines"]
+        build.stage(rejected_records=rejected(lines))
+        if fields is None:
+            fields = build.guess_fields(accepted(lines))
+
+        records = catalog.conform_records(accepted(lines), fields)
+        if counts_path:
+            features = counts.read_feature_counts(spark, counts_path)
+            return build.from_feature_counts(records, features)
+        return build.from_texts(records, union_all(texts))
 
 
 def build_catalog(folder: str, records: DataFrame, fields: Sequence[Field]) -> Store:
@@ -138,24 +147,35 @@ def build_catalog(folder: str, records: DataFrame, fields: Sequence[Field]) -> S
 
 
 class _Build:
-    """The stages of one build: ids, then counts, then the catalog with its lengths."""
+    """The stages of one build: tokens, ids, counts, and then the catalog with its lengths."""
 
     def __init__(
         self,
         store: Store,
-        fields: Sequence[Field],
+        fields: Sequence[Field] | None,
         options: BuildOptions,
         sources: Sequence[str | None],
         resume: bool,
     ) -> None:
-        self._store, self._fields, self._options = store, fields, options
-        settings = json.dumps([sources, asdict(options), [field.description() for field in fields]])
-        self._draft = store.draft("build-" + hashlib.sha256(settings.encode()).hexdigest()[:16])
+        self._store, self._options = store, options
+        described = fields and [field.description() for field in fields]
+        settings = json.dumps([sources, asdict(options), described])
+        self._name = hashlib.sha256(settings.encode()).hexdigest()[:16]
+        self._draft = store.draft(f"build-{self._name}")
         if not resume:
             self._draft.forget(*self._draft.tables)
-        layout.declare_fields(self._draft, fields)
+        layout.declare_fields(self._draft, fields or ())
         self._draft.properties["token_pattern"] = options.token_pattern
 
+    def guess_fields(self, records: DataFrame) -> list[Field]:
+        """Declare a field for every key of the JSON records, and write their descriptions."""
+        fields = profiling.collect_fields(profiling.infer_fields(records))
+        layout.declare_fields(self._draft, fields)
+        file = Location(self._store.spark, f"{self._store.root}/_descriptions/{self._name}.json")
+        if not file.exists():
+            file.create_text(format_fields(fields))
+        return fields
+
     def stage(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """These tables as stored, after making those that an earlier attempt did not finish."""
         missing = {name: table for name, table in tables.items() if name not in self._draft}
@@ -165,15 +185,16 @@ class _Build:
         return {name: self._draft.read(name) for name in tables}
 
     def from_texts(self, records: DataFrame, texts: DataFrame) -> Store:
-        """Finish the build with `(filename, text)` rows."""
-        # Tokenizing in each pass costs less than shuffling and storing tokens as strings.
-        words = ngrams.words(texts, pattern=self._options.token_pattern)
-        documents, codec = self._assign_ids(records, words)
-        claimed = encoding.with_doc_ids(texts, documents)
+        """Finish the build with `(filename, text)` rows, which are read once and not shuffled."""
+        tokens = ngrams.tokenized(texts, pattern=self._options.token_pattern)
+        stored = self.stage(tokens=tokens, documents=partial(self._documents, records))
+        tokens, documents = stored["tokens"], stored["documents"]
+        self.stage(vocabulary=partial(self._vocabulary, ngrams.words(tokens), DEFAULT_SIZE))
+        registry, codec = encoding.doc_id_lookup(documents), layout.word_codec(self._draft)
         counted = self._count(
             documents,
-            codec.encode_texts(claimed, self._options.bigrams),
-            deliveries=encoding.count_by_filename(texts, documents),
+            codec.encode_tokens(tokens, registry, self._options.bigrams),
+            deliveries=encoding.count_by_filename(tokens, documents),
         )
         unclaimed = encoding.unregistered(counted["deliveries"])
         return self._publish(documents, counted, unclaimed=unclaimed)
@@ -181,7 +202,9 @@ class _Build:
     def from_feature_counts(self, records: DataFrame, features: DataFrame) -> Store:
         """Finish the build with `(filename, ngram, freq)` rows."""
         words = counts.counted_words(features)
-        documents, codec = self._assign_ids(records, words)
+        vocabulary = partial(self._vocabulary, words, None)
+        stored = self.stage(documents=partial(self._documents, records), vocabulary=vocabulary)
+        documents, codec = stored["documents"], layout.word_codec(self._draft)
         encoded = {"unigrams": codec.encode_unigrams(encoding.with_doc_ids(words, documents))}
         if self._options.bigrams:
             pairs = encoding.with_doc_ids(counts.counted_pairs(features), documents)
@@ -194,18 +217,15 @@ class _Build:
         )
         return self._publish(documents, counted)
 
-    def _assign_ids(
-        self, records: DataFrame, words: DataFrame
-    ) -> tuple[DataFrame, encoding.WordCodec]:
-        def documents() -> DataFrame:
-            return catalog.number_documents(catalog.prepare_documents(records, self._fields))
-
-        def vocabulary() -> DataFrame:
-            numbered = number_words(ngrams.add_up(words, "word"), self._options.vocabulary_size)
-            return with_match_keys(spread(numbered))
+    def _documents(self, records: DataFrame) -> DataFrame:
+        fields = layout.declared_fields(self._draft)
+        return catalog.number_documents(catalog.prepare_documents(records, fields))
 
-        stored = self.stage(documents=documents, vocabulary=vocabulary)
-        return stored["documents"], layout.word_codec(self._draft)
+    def _vocabulary(self, words: DataFrame, default_size: int | None) -> DataFrame:
+        size = self._options.vocabulary_size
+        size = default_size if size == "default" else size
+        numbered = number_words(ngrams.add_up(words, "word"), size)
+        return with_match_keys(spread(numbered))
 
     def _count(
         self, documents: DataFrame, encoded: dict[str, DataFrame], **reports: DataFrame
@@ -217,8 +237,8 @@ class _Build:
     def _publish(
         self, documents: DataFrame, counted: dict[str, DataFrame], **reports: DataFrame
     ) -> Store:
-        measured = add_lengths(uncounted(documents), measure_documents(counted))
+        measured = add_lengths(uncounted(documents), measure_documents(counted), completes=True)
         self._draft.stage({"catalog": measured, **reports})
-        self._draft.forget("catalog_lines", "single_texts", "documents", "deliveries")
+        self._draft.forget("catalog_lines", "tokens", "documents", "deliveries")
         self._store.publish(self._draft)
         return self._store

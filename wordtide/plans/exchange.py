@@ -42,7 +42,7 @@ def write_encoded_counts(
     codec = encoding.WordCodec(vocabulary, pattern)
     deliveries = encoding.count_by_filename(texts, registry)
     tables = {
-        **codec.encode_texts(encoding.with_doc_ids(texts, registry)),
+        **codec.encode_texts(texts, encoding.doc_id_lookup(registry)),
         "encoded": deliveries.where(F.isnotnull("doc_id")).select("doc_id", "filename"),
         "unclaimed": encoding.unregistered(deliveries),
     }

@@ -76,8 +76,8 @@ def stored_fields(store: Store) -> list[Field]:
 
 
 def categorical_names(store: Store) -> list[str]:
-    """The fields that have a category dictionary."""
-    return [field.name for field in stored_fields(store) if field.datatype == "categorical"]
+    """The columns of the fields that have a category dictionary."""
+    return [field.column for field in stored_fields(store) if field.datatype == "categorical"]
 
 
 def token_pattern(store: Store) -> str:
@@ -100,7 +100,7 @@ def own_records(store: Store) -> DataFrame:
     columns = [
         name
         for supplement in supplements(store)
-        for name in (supplement.flag, *(field.name for field in catalog_fields(supplement.fields)))
+        for name in (supplement.flag, *(f.column for f in catalog_fields(supplement.fields)))
     ]
     return current_catalog(store).drop(*columns)
 

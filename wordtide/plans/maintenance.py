@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.corpus import current_catalog
 from wordtide.operators import encoding
@@ -17,17 +16,22 @@ from wordtide.store import Store
 def compact_store(spark: SparkSession, folder: str) -> Store:
     """Merge the many folders that appends and streams leave into one per table.
 
-    Counts are added up and put in word order again. No result changes, but documents that a
-    stream has delivered count as completed from now on.
+    Counts get one row per document and n-gram, in word order. No id, mark or answer changes, so a
+    stream can go on afterwards. The old tables stay in use until the merged ones are all complete.
     """
     store = Store(spark, folder)
     tables = {"catalog": current_catalog(store)} if "arrivals" in store else {}
     store.forget("arrivals")
     tables |= {name: store.read(name) for name in store.tables if len(store.folders(name)) > 1}
-    for name in {"unigrams", "bigrams"}.intersection(tables):
-        merged = add_up(tables[name], "doc_id", *encoding.word_id_columns(tables[name]))
-        tables[name] = encoding.sort_for_lookup(merged)
-    store.commit(tables)
+    compacted = store.properties.setdefault("compacted", {})
+    counts = {name: store.read(name) for name in ("unigrams", "bigrams") if name in store}
+    for name, rows in counts.items():
+        if store.parts(name) != compacted.get(name):
+            merged = add_up(rows, "doc_id", *encoding.word_id_columns(rows))
+            tables[name] = encoding.sort_for_lookup(merged)
+    store.stage(tables)
+    compacted |= {name: store.parts(name) for name in counts}
+    store.commit()
     return store
 
 
@@ -38,15 +42,6 @@ def store_vocabulary(folder: str, vocabulary: DataFrame) -> Store:
     return store
 
 
-def add_topics(folder: str, topic_words: DataFrame) -> Store:
-    """Store `(doc_id, word_id, topic, freq)` counts, so that requests can use `topic`."""
-    store = Store(topic_words.sparkSession, folder)
-    counts = topic_words.where(F.col("freq") > 0)
-    by_word = encoding.sort_for_lookup(add_up(counts, "doc_id", "word_id", "topic"))
-    store.commit({"topic_words": by_word, "topics": add_up(counts, "doc_id", "topic")})
-    return store
-
-
 def summarize_counts(store: Store) -> DataFrame:
     """`summarize_documents` over the stored count tables, for the documents that have counts."""
     stacked = encoding.stack_counts(store)

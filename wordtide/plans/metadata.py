@@ -6,16 +6,16 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.errors import FieldError
-from wordtide.fields import Field, catalog_fields, format_fields
+from wordtide.fields import Field, catalog_fields, format_fields, key_column
 from wordtide.filesystem import Location
 from wordtide.operators import catalog, profiling
 from wordtide.operators.columns import list_columns
 from wordtide.operators.lengths import LENGTHS, uncounted
-from wordtide.operators.supplements import repeated_keys, supplement_rows
+from wordtide.operators.supplements import repeated_keys, supplement_rows, typed_supplement_rows
 from wordtide.plans import layout
 from wordtide.session import materialize
 from wordtide.sources.catalog import accepted, parse_catalog_lines, parse_json_lines, rejected
@@ -57,8 +57,15 @@ def merge_records(folder: str, lines: DataFrame) -> DataFrame:
     lengths, vocabulary and counts stay as they are, so merging again changes nothing.
     """
     store = Store(lines.sparkSession, folder)
+    merged, outcomes = merged_catalog(store, parse_catalog_lines(lines))
+    layout.stage_catalog(store, merged)
+    store.commit()
+    return outcomes
+
+
+def merged_catalog(store: Store, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records and outcomes of `merge_records`, of which only the rejected lines are staged."""
     old = layout.own_records(store)
-    parsed = parse_catalog_lines(lines)
     latest = catalog.one_per_key(accepted(parsed), "filename", F.max_by, line_no=F.min("line_no"))
     typed = catalog.conform_records(latest, layout.declared_fields(store))
     staged = store.stage({"changes": typed, "rejected_records": rejected(parsed)})
@@ -69,13 +76,10 @@ def merge_records(folder: str, lines: DataFrame) -> DataFrame:
     replaced = changes.drop("line_no").join(identity, "filename")
     inserted = uncounted(catalog.number_documents(changes, old))
     kept = old.join(changes, "filename", "left_anti")
-    layout.stage_catalog(
-        store, kept.unionByName(replaced).unionByName(inserted).select(*old.columns)
-    )
-    store.commit()
-    return replaced.select("filename", F.lit("replaced").alias("outcome")).union(
+    outcomes = replaced.select("filename", F.lit("replaced").alias("outcome")).union(
         inserted.select("filename", F.lit("inserted"))
     )
+    return kept.unionByName(replaced).unionByName(inserted).select(*old.columns), outcomes
 
 
 def add_json_metadata(
@@ -88,7 +92,7 @@ def add_json_metadata(
     a supplement of the same name again replaces it. Unusable lines and repeated keys are reported
     in the tables `<name>_rejected` and `<name>_repeated_keys`.
     """
-    return _add_supplement(folder, name, parse_json_lines(lines, key), key, fields)
+    return _add_parsed(folder, name, parse_json_lines(lines, key), key, fields)
 
 
 def add_tsv_metadata(
@@ -104,34 +108,61 @@ def add_tsv_metadata(
     keyed on its first one.
     """
     key = key or first_column_name(lines) or "filename"
-    return _add_supplement(folder, name, parse_tsv_lines(lines, key), key, fields)
+    return _add_parsed(folder, name, parse_tsv_lines(lines, key), key, fields)
+
+
+def add_table_metadata(
+    folder: str, name: str, rows: DataFrame, key: str, fields: Sequence[Field]
+) -> Store:
+    """`add_json_metadata` for a table with `line_no`, `key` and a typed column for each field.
+
+    As with the other forms, a `key` that is multi-valued makes every added field multi-valued: a
+    document gains the distinct values of all its keys.
+    """
+    store, column = _open_for_supplement(rows.sparkSession, folder, name, key), key_column(key)
+    keyed = rows.toDF(*[column if found == key else found for found in rows.columns])
+    unkeyed = keyed.where(F.isnull(column)).select("line_no", F.lit(f"no_{key}").alias("reason"))
+    repeats = repeated_keys(keyed.where(F.isnotnull(column)), column)
+    table = typed_supplement_rows(keyed, column, fields)
+    return _commit_supplement(store, name, key, fields, table, unkeyed, repeats)
 
 
-def _add_supplement(
+def _add_parsed(
     folder: str, name: str, parsed: DataFrame, key: str, fields: Sequence[Field] | None
 ) -> Store:
+    store, column = _open_for_supplement(parsed.sparkSession, folder, name, key), key_column(key)
+    usable, guessed = accepted(parsed, column), fields is None
+    if guessed:
+        fields = profiling.collect_fields(profiling.infer_fields(usable, key))
+    table = supplement_rows(usable, column, fields, coerce=guessed)
+    reports = rejected(parsed), repeated_keys(usable, column)
+    return _commit_supplement(store, name, key, fields, table, *reports)
+
+
+def _open_for_supplement(spark: SparkSession, folder: str, name: str, key: str) -> Store:
     if not re.fullmatch(r"[A-Za-z]\w*", name):
         raise FieldError(f"{name!r} cannot name a supplement; use letters, digits and underscores")
-    store = Store(parsed.sparkSession, folder)
-    documents = store.read("catalog")
-    if key not in documents.columns:
+    store = Store(spark, folder)
+    if key_column(key) not in store.read("catalog").columns:
         raise FieldError(f"the catalog has no field '{key}' to attach to")
+    return store
 
-    usable = accepted(parsed, key)
-    guessed = fields is None
-    if guessed:
-        fields = profiling.collect_fields(profiling.infer_fields(usable, key))
-    rows = supplement_rows(usable, key, fields, coerce=guessed)
+
+def _commit_supplement(
+    store: Store,
+    name: str,
+    key: str,
+    fields: Sequence[Field],
+    table: DataFrame,
+    unusable: DataFrame,
+    repeats: DataFrame,
+) -> Store:
     attached = catalog_fields(fields)
-    if key in list_columns(documents):
+    if key_column(key) in list_columns(store.read("catalog")):
         attached = [replace(field, is_unique=False) for field in attached]
-    supplement = layout.Supplement(name, key, attached)
+    supplement = layout.Supplement(name, key_column(key), attached)
     store.stage(
-        {
-            supplement.table: rows,
-            f"{name}_rejected": rejected(parsed),
-            f"{name}_repeated_keys": repeated_keys(usable, key),
-        }
+        {supplement.table: table, f"{name}_rejected": unusable, f"{name}_repeated_keys": repeats}
     )
     records = layout.own_records(store)
     layout.register_supplement(store, supplement)

@@ -11,18 +11,20 @@ Limits are a mapping whose entries must all hold:
     {"topic": [2, 3]}                       only words given to these topics
 
 A lone value is a list of one, and an empty list is no limit. A limit or group written with a
-leading `*` applies to the search set only.
+leading `*` applies to the search set only. In a corpus that has a field named like one of the
+special keys, such as `topic`, that key means the field.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import product
 from typing import Any, NamedTuple
 
 from wordtide.errors import RequestError
+from wordtide.fields import find_column
 from wordtide.functions.collation import Collation
 from wordtide.functions.measures import TEXT_COUNT, TOTAL_TEXTS, Measure, find_measure
 
@@ -81,12 +83,12 @@ class Selection:
     topic: FieldLimit | None = None
 
     @classmethod
-    def from_limits(cls, limits: object) -> Selection:
-        """Validate a mapping of limits. Stars make no difference here."""
+    def from_limits(cls, limits: object, columns: Collection[str] = ()) -> Selection:
+        """Validate limits on a catalog with these `columns`. Stars make no difference here."""
         metadata, required, topics = [], [], []
         phrases: list[Term] = []
         positions: dict[int, list[str]] = {1: [], 2: []}
-        for starred_key, value in _mapping(limits).items():
+        for starred_key, value in _by_column(limits, columns).items():
             key = starred_key.removeprefix("*")
             if key in _TERM_KEYS:
                 phrases += _terms(value, longest=2)
@@ -122,10 +124,14 @@ class Series(NamedTuple):
 
 @dataclass(frozen=True)
 class CountRequest:
-    """A validated request. `shared_groups` are the groups that split both sets."""
+    """A validated request, in which fields go by their columns.
+
+    `shared_groups` are the groups that split both sets, and `headings` name all groups as asked.
+    """
 
     series: tuple[Series, ...]
     groups: tuple[str, ...]
+    headings: tuple[str, ...]
     shared_groups: tuple[str, ...]
     measures: tuple[Measure, ...]
     collation: Collation
@@ -142,9 +148,11 @@ class CountRequest:
         compare_limits: object = None,
         collation: object = Collation.INSENSITIVE,
         keep_unlisted: bool = False,
+        columns: Collection[str] = (),
     ) -> CountRequest:
-        """Validate the parts of a request; see `wordtide.count` for their meaning."""
-        starred_groups = _names(groups, "groups")
+        """Validate a request to a catalog with these `columns`; see `wordtide.count`."""
+        asked = _names(groups, "groups")
+        starred_groups = [_starred_column(group, columns) for group in asked]
         names = tuple(group.removeprefix("*") for group in starred_groups)
         if len(set(names)) < len(names):
             raise RequestError("a group is named twice")
@@ -152,8 +160,8 @@ class CountRequest:
         compared = any(measure.needs_comparison for measure in chosen)
         series = tuple(
             Series(
-                Selection.from_limits(entry),
-                _comparison(entry, compare_limits) if compared else None,
+                Selection.from_limits(entry, columns),
+                _comparison(entry, compare_limits, columns) if compared else None,
             )
             for entry in _as_list({} if limits is None else limits)
         )
@@ -165,6 +173,7 @@ class CountRequest:
         return cls(
             series,
             names,
+            tuple(name[group.startswith("*") :] for name, group in zip(asked, starred_groups)),
             tuple(group for group in starred_groups if not group.startswith("*")),
             chosen,
             read_collation(collation),
@@ -173,7 +182,7 @@ class CountRequest:
         )
 
     @classmethod
-    def from_json(cls, request: object) -> CountRequest:
+    def from_json(cls, request: object, columns: Collection[str] = ()) -> CountRequest:
         """Validate a request in the form that chart clients send, already decoded from JSON."""
         request = _mapping(request)
         if request.get("method", "data") not in COUNT_METHODS:
@@ -184,6 +193,7 @@ class CountRequest:
             limits=request.get("search_limits"),
             compare_limits=request.get("compare_limits"),
             collation=request.get("words_collation"),
+            columns=columns,
         )
 
     @property
@@ -216,10 +226,26 @@ def read_measures(names: object) -> tuple[Measure, ...]:
     return tuple(dict.fromkeys(found.values()))
 
 
-def _comparison(limits: Mapping[str, Any], explicit: object) -> Selection:
+def _starred_column(key: str, columns: Collection[str]) -> str:
+    """The column for a limit's or group's key, keeping a star that is not part of the name."""
+    column = find_column(key, columns)
+    return f"*{find_column(key[1:], columns)}" if column.startswith("*") else column
+
+
+def _by_column(limits: object, columns: Collection[str]) -> dict[str, Any]:
+    """The same limits, at any depth, keyed by their fields' columns."""
+    keyed = {_starred_column(key, columns): value for key, value in _mapping(limits).items()}
+    for key, value in keyed.items():
+        if key.removeprefix("*").lower() in ("$and", "$or"):
+            keyed[key] = [_by_column(branch, columns) for branch in _as_list(value)]
+    return keyed
+
+
+def _comparison(limits: Mapping[str, Any], explicit: object, columns: Collection[str]) -> Selection:
     """The explicit limits; else the search without its starred limits; else without its words."""
     if explicit is not None:
-        return Selection.from_limits(explicit)
+        return Selection.from_limits(explicit, columns)
+    limits = _by_column(limits, columns)
     dropped = [key for key in limits if key.startswith("*")] or [
         key for key in limits if key in _TERM_KEYS or _POSITION_KEY.fullmatch(key)
     ]

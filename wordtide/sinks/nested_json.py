@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.columns import by_position
+
 
 def nest_result(result: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per value of the first group, with everything below it in `result_json`.
@@ -36,7 +38,9 @@ def write_nested(nested: DataFrame, folder: str) -> None:
 
 def write_result_json(result: DataFrame, groups: Sequence[str], folder: str) -> None:
     """Nest a result and write it as JSON lines."""
-    write_nested(nest_result(result, groups), folder)
+    plain = by_position(result)
+    keys = [plain.columns[result.columns.index(group)] for group in groups]
+    write_nested(nest_result(plain, keys), folder)
 
 
 def _json(value: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.filesystem import Location
 from wordtide.functions.text import single_line
-from wordtide.operators.columns import list_columns
+from wordtide.operators.columns import by_position, list_columns
 from wordtide.session import run_together
 
 # Sorts before Spark's `part-` files, so that the folder's files in name order are the whole text.
@@ -31,6 +31,7 @@ def backslash_escaped(text: Column) -> Column:
 
 def tsv_records(frame: DataFrame, protect: Callable[[Column], Column] = single_line) -> DataFrame:
     """One `line` per row. Null is an empty cell, and `protect` deals with separators in text."""
+    frame = by_position(frame)
     cells = [
         F.coalesce(
             protect(frame[name]) if kind == "string" else frame[name].cast("string"), F.lit("")

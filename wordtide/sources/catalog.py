@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.errors import FieldError
-from wordtide.fields import Field, parse_fields
+from wordtide.fields import Field, key_column, parse_fields
 from wordtide.filesystem import Location
 from wordtide.functions import json_values
 from wordtide.operators.columns import with_computed
@@ -22,7 +22,8 @@ def parse_json_lines(lines: DataFrame, key: str) -> DataFrame:
     has no such string, and otherwise `accepted`.
     """
     parsed = with_computed(lines, record=json_values.parse_object(F.col("line")))
-    return _with_status(parsed.withColumn(key, json_values.as_string(F.col("record")[key])), key)
+    value = json_values.as_string(F.col("record")[key])
+    return _with_status(parsed.withColumn(key_column(key), value), key)
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
@@ -72,5 +73,5 @@ def read_fields(spark: SparkSession, path: str) -> list[Field]:
 
 
 def _with_status(parsed: DataFrame, key: str) -> DataFrame:
-    status = F.when(F.isnull("record"), "malformed").when(F.isnull(key), f"no_{key}")
+    status = F.when(F.isnull("record"), "malformed").when(F.isnull(key_column(key)), f"no_{key}")
     return parsed.withColumn("status", status.otherwise(ACCEPTED))

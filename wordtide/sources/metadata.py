@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.fields import key_column
 from wordtide.operators.lookup import look_up
 from wordtide.sources.catalog import ACCEPTED
 from wordtide.sources.lines import read_numbered_lines
@@ -47,7 +48,7 @@ def parse_tsv_lines(lines: DataFrame, key: str) -> DataFrame:
     return _split_under_headers(lines).select(
         *lines.columns,
         F.map_from_arrays(names, values).alias("record"),
-        key_value.alias(key),
+        key_value.alias(key_column(key)),
         F.nvl2(key_value, F.lit(ACCEPTED), F.lit(f"no_{key}")).alias("status"),
     )
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -49,10 +49,13 @@ class Store:
         """The names of the tables."""
         return sorted(self._tables)
 
+    def parts(self, table: str) -> list[str]:
+        """The Parquet folders that make up `table`, relative to `root`, oldest first."""
+        return list(self._tables[table]["parts"]) if table in self else []
+
     def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up `table`."""
-        parts = self._tables[table]["parts"] if table in self else []
-        return [f"{self.root}/{part}" for part in parts]
+        """The full paths of the table's `parts`."""
+        return [f"{self.root}/{part}" for part in self.parts(table)]
 
     def read(self, table: str) -> DataFrame:
         """The rows of `table`. Later commits do not change the returned DataFrame."""
@@ -79,11 +82,19 @@ class Store:
         written = dict(zip(frames, run_together(self.spark, [partial(write, t) for t in frames])))
         self.forget(*(replace or ()))
         for table, rows in written.items():
-            kept = self._tables[table]["parts"] if table in self else []
             schema = rows.schema.jsonValue()
-            self._tables[table] = {"parts": [*kept, parts[table]], "schema": schema}
+            self._tables[table] = {"parts": [*self.parts(table), parts[table]], "schema": schema}
         return written
 
+    def merge(self, table: str, parts: Sequence[str], order: Sequence[str] = ()) -> None:
+        """Stage the rows of some `parts` as one new part, sorted by the columns in `order`."""
+        schema = self._tables[table]["schema"]
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        rows = reader.parquet(*(f"{self.root}/{part}" for part in parts))
+        self.stage(append={table: rows.orderBy(*order) if order else rows.hint("rebalance")})
+        kept = [part for part in self.parts(table) if part not in parts]
+        self._tables[table] = {"parts": kept, "schema": schema}
+
     def forget(self, *tables: str) -> None:
         """Leave these tables out of the next commit. Their files stay."""
         self._tables = {name: entry for name, entry in self._tables.items() if name not in tables}

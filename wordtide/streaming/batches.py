@@ -5,14 +5,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lookup import look_up
+from wordtide.session import scratch_scope
 from wordtide.store import Store
 
+# The column by which a history is ordered, so that a batch can skip what it does not touch.
+BUCKET = "_bucket"
+
+# So many folders of a stream that were merged equally often are merged into one.
+MERGED_AT = 8
+
+# The columns that readers skip by, in the order in which merged rows are sorted.
+_SKIPPED_BY = (BUCKET, "word_id", "word1_id", "word2_id", "doc_id")
+_MOST_LISTED_BUCKETS = 2000
+
 
 def run_into_store(
     stream: DataFrame,
@@ -27,6 +38,9 @@ def run_into_store(
     noting its own progress; that batch is recognised and skipped. The commit also names the
     stream's checkpoint, so a store that is rebuilt does not inherit the old one's progress.
 
+    The folders that batches append are merged as the stream runs, so their number grows with the
+    logarithm of the batches. A batch's intermediate tables are removed when it ends.
+
     With `every`, such as "5 minutes", the query keeps running. Without it, the query takes what
     has arrived since its last run and ends.
     """
@@ -35,7 +49,13 @@ def run_into_store(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > progress["last_batch"]:
-            stage_batch(batch)
+            before = {table: store.parts(table) for table in store.tables}
+            with scratch_scope(store.spark):
+                stage_batch(batch)
+            for table in store.tables:
+                tiers = progress.setdefault("tiers", {}).setdefault(table, [[]])
+                tiers[0] += [p for p in store.parts(table) if p not in before.get(table, ())]
+                _merge_full_tiers(store, table, tiers)
             progress["last_batch"] = batch_id
             store.commit()
 
@@ -48,15 +68,29 @@ def run_into_store(
     )
 
 
-def recall(history: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of an ever-growing table that share their keys with a stored batch.
+def as_history(rows: DataFrame, bucket: Column) -> DataFrame:
+    """Rows to append to a history, in which `bucket` is a whole number that their keys decide."""
+    return rows.withColumn(BUCKET, bucket).sortWithinPartitions(BUCKET)
+
 
-    While the batch's keys can be broadcast, the history is only scanned and never shuffled.
+def recall(
+    history: DataFrame | None, batch: DataFrame, keys: Sequence[str], bucket: Column
+) -> DataFrame:
+    """The rows of an ever-growing history that share their keys with a stored batch.
+
+    Only the batch's buckets are read. While its keys can be broadcast, nothing is shuffled.
     """
     if history is None:
         return batch.limit(0)
+    buckets = batch.select(bucket.alias(BUCKET)).distinct()
+    listed = [number for (number,) in buckets.limit(_MOST_LISTED_BUCKETS + 1).collect()]
+    if len(listed) <= _MOST_LISTED_BUCKETS:
+        touched = F.col(BUCKET).isin(listed)
+    else:
+        touched = F.col(BUCKET).between(*buckets.agg(F.min(BUCKET), F.max(BUCKET)).first())
     wanted = _keyed(batch, keys).select("_key").distinct()
-    return look_up(_keyed(history, keys), wanted, "_key", "left_semi").drop("_key")
+    found = look_up(_keyed(history.where(touched), keys), wanted, "_key", "left_semi")
+    return found.drop("_key", BUCKET)
 
 
 def unseen(batch: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,6 +108,19 @@ def add_to_totals(
     return rows.groupBy(*groups).agg(*sums)
 
 
+def _merge_full_tiers(store: Store, table: str, tiers: list[list[str]]) -> None:
+    """`tiers[n]` lists the stream's own parts that were merged `n` times. Others are left alone."""
+    for level, tier in enumerate(tiers):
+        tier[:] = [part for part in tier if part in store.parts(table)]
+        if len(tier) >= MERGED_AT:
+            columns = store.read(table).columns
+            store.merge(table, tier, [name for name in _SKIPPED_BY if name in columns])
+            tier.clear()
+            if level + 1 == len(tiers):
+                tiers.append([])
+            tiers[level + 1].append(store.parts(table)[-1])
+
+
 def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inside a struct, null equals null."""
     return rows.withColumn("_key", F.struct(*keys))

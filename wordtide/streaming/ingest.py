@@ -23,6 +23,7 @@ from wordtide.streaming.batches import run_into_store
 def ingest_texts(texts: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Encode a stream of `(filename, text)` rows for documents that are not yet completed.
 
+    Receiving rows does not complete a document, whatever upkeep runs between two batches.
     The table `deliveries` records each batch's filenames; skipped ones have no `doc_id`.
     """
     store = Store(texts.sparkSession, folder)
@@ -31,7 +32,7 @@ def ingest_texts(texts: DataFrame, folder: str, every: str | None = None) -> Str
 
     def stage(batch: DataFrame) -> None:
         documents = pending.narrowed_to(batch, "filename")
-        encoded = codec.encode_texts(documents.join(spread(batch), "filename"), bigrams)
+        encoded = codec.encode_texts(spread(batch), documents, bigrams)
         _stage_counts(store, encoded, deliveries=encoding.count_by_filename(batch, documents.table))
 
     return run_into_store(texts, store, "texts", stage, every)

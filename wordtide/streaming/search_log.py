@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.functions.dates import day_number
 from wordtide.operators.distribution import spread
 from wordtide.session import materialize
 from wordtide.sources.access_log import extract_searches
 from wordtide.store import Store
-from wordtide.streaming.batches import add_to_totals, recall, run_into_store, unseen
+from wordtide.streaming.batches import add_to_totals, as_history, recall, run_into_store, unseen
 
 _GROUPS = ["hour_start", "corpus"]
 _VISITOR = [*_GROUPS, "ip"]
@@ -20,22 +21,24 @@ def track_searches(lines: DataFrame, folder: str, every: str | None = None) -> S
     """Keep `hourly`, a table of `(hour_start, corpus, n_searches, n_clients)`, current in `folder`.
 
     Lines count in their own UTC hour however late they come, and clients are counted exactly. No
-    watermark could bound that state, so it is kept in the table `visitors` instead.
+    watermark could bound that state, so it is kept in the table `visitors` instead, of which a
+    batch reads only the hours that it has lines for.
     """
     store = Store(lines.sparkSession, folder)
+    hour = F.coalesce(24 * day_number(F.col("hour_start")) + F.hour("hour_start"), F.lit(-1))
 
     def stage(batch: DataFrame) -> None:
         past_the_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("time"), F.second("time"))
         searches = extract_searches(spread(batch), limits={})
         hourly = searches.withColumn("hour_start", F.col("time") - past_the_hour)
         visits = materialize(hourly.groupBy(*_VISITOR).count(), "visits")
-        earlier = recall(store.get("visitors"), visits, _VISITOR)
+        earlier = recall(store.get("visitors"), visits, _VISITOR, hour)
         newcomers = unseen(visits, earlier, _VISITOR).select(*_VISITOR)
         increments = visits.select(*_GROUPS, "count", F.lit(0)).union(
             newcomers.select(*_GROUPS, F.lit(0), F.lit(1))
         )
         increments = increments.toDF(*_GROUPS, "n_searches", "n_clients")
         totals = add_to_totals(store.get("hourly"), increments, _GROUPS)
-        store.stage({"hourly": totals}, append={"visitors": newcomers})
+        store.stage({"hourly": totals}, append={"visitors": as_history(newcomers, hour)})
 
     return run_into_store(lines, store, "searches", stage, every)

@@ -17,7 +17,7 @@ from wordtide.operators.lookup import Lookup
 from wordtide.operators.matching import term_keys
 from wordtide.session import materialize
 from wordtide.store import Store
-from wordtide.streaming.batches import add_to_totals, recall, run_into_store, unseen
+from wordtide.streaming.batches import add_to_totals, as_history, recall, run_into_store, unseen
 
 
 def track_words(
@@ -37,17 +37,19 @@ def track_words(
     """
     store = Store(texts.sparkSession, folder)
     keys = sorted(set(term_keys(texts.sparkSession, words, collation).values()))
-    grouped_documents = Lookup.of(documents.select("filename", *groups))
+    grouped_documents = Lookup.of(materialize(documents.select("filename", *groups), "documents"))
+    bucket = F.hash("filename")
 
     def stage(batch: DataFrame) -> None:
         tallies = _tally_texts(spread(batch), keys, collation)
         lookup = grouped_documents.narrowed_to(batch, "filename")
         arrived = materialize(lookup.join(tallies, "filename", keys_like=batch), "arrived-texts")
-        earlier = recall(store.get("seen"), arrived, ["filename"])
+        earlier = recall(store.get("seen"), arrived, ["filename"], bucket)
         fresh = unseen(arrived, earlier, ["filename", "digest"])
         trend = add_to_totals(store.get("trend"), _increments(fresh, earlier, groups), groups)
         rate = ratio(F.col("word_count"), F.col("total_words"), per=1e6)
-        store.stage({"trend": trend.withColumn("words_per_million", rate)}, append={"seen": fresh})
+        seen = as_history(fresh, bucket)
+        store.stage({"trend": trend.withColumn("words_per_million", rate)}, append={"seen": seen})
 
     return run_into_store(texts, store, "trend", stage, every)
 
