@@ -8,13 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import plain
 from tests.support import assert_rows, frame, rows_of, settings
-from wordtide import Corpus, count
+from wordtide import Corpus, CountRequest, answer, count, learn_topics
+from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.models import topic_shares
 from wordtide.models.labels import NaiveBayes, fill_missing_labels, word_weights
 from wordtide.models.topics import TopicOptions, fit_topics
 from wordtide.operators import sketches
 from wordtide.operators.ngrams import add_up
+from wordtide.session import materialize
 from wordtide.store import Store
 
 COUNTS = "filename string, word string, freq long"
@@ -113,19 +116,68 @@ def test_learned_topics_find_the_themes_and_divide_every_count(spark, tmp_path):
         rows_of(add_up(counts, "filename", "word")),
     )
     assert_rows(add_up(store.read("topics"), "filename"), rows_of(add_up(counts, "filename")))
-    assert topic_shares.estimate_shares(counts, store.read("model")).count() == 300
+    assert topic_shares.estimate_shares(counts, store.read("model")).count() == 301
 
     corpus = Corpus(store.read("shares"), topic_words=store.read("topic_words"))
     by_topic = count(corpus, limits={"word": "hapax"}, groups="topic", measures="WordCount")
     assert sum(row.word_count for row in by_topic.collect()) == 3
 
 
-def test_too_little_text_gives_equal_shares(spark, tmp_path):
-    store = fit_topics(
-        frame(spark, COUNTS, [("a", "word", 4)]), str(tmp_path), options=TopicOptions(n_topics=2)
+@pytest.mark.usefixtures("nothing_is_small")
+def test_every_document_and_word_enters_training(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_shares, "MAX_CELLS_IN_TASK", 48)
+    # Each document has twelve words of its own, which only that document can tie to a topic.
+    counts = spark.range(5000 * 48).selectExpr(
+        "string(id DIV 48) AS filename",
+        """if(id % 48 < 12, concat('own', id DIV 48 % 2, '-', id),
+            concat('theme', id DIV 48 % 2, '-', pmod(hash(id), 200))) AS word""",
+        "1L AS freq",
     )
-    assert_rows(store.read("shares"), [("a", 4, [0.5, 0.5], 0)])
-    assert_rows(store.read("topics"), [("a", 0, 2), ("a", 1, 2)])
+    store = fit_topics(counts, str(tmp_path), options=TopicOptions(n_topics=2))
+    leaning = F.col("weights")[0] > 5 * F.col("weights")[1]
+    own = store.read("model").where("word LIKE 'own%'")
+    found = own.groupBy(F.left("word", F.lit(4))).agg(F.count("*"), F.avg(leaning.cast("int")))
+    assert sorted(row[1:] for row in found.collect()) == [
+        (30_000, pytest.approx(share, abs=0.01)) for share in (0, 1)
+    ]
+    assert_rows(store.read("shares").groupBy("top_topic").count(), [(0, 2500), (1, 2500)])
+
+
+@pytest.mark.parametrize("n_rows", [0, 1])
+def test_too_little_text_gives_equal_shares(spark, tmp_path, n_rows):
+    counts = frame(spark, COUNTS, [("a", "word", 4)] * n_rows)
+    store = fit_topics(counts, str(tmp_path), options=TopicOptions(n_topics=2, rounds=1))
+    assert_rows(store.read("shares"), [("a", 4, [0.5, 0.5], 0)] * n_rows)
+    assert_rows(store.read("topics"), [("a", 0, 2), ("a", 1, 2)] * n_rows)
+
+
+def test_a_stored_corpus_learns_topics_and_answers_for_them_in_batches(spark, corpus_folder):
+    def ask(limits, groups, measures="WordCount TextCount WordsRatio", **more):
+        return {"search_limits": limits, "groups": groups, "counttype": measures.split(), **more}
+
+    before = Store(spark, corpus_folder)
+    for seed in (0, 1):
+        store = learn_topics(spark, corpus_folder, options=TopicOptions(3, seed, rounds=1))
+    assert all(store.parts(table) == before.parts(table) for table in before.tables)
+    by_word = add_up(store.read("topic_words"), "doc_id", "word_id")
+    assert_rows(by_word, rows_of(store.read("unigrams")))
+
+    asked = [
+        ask({}, ["year", "*topic"]),
+        ask({"topic": {"$gte": 1}, "author": "Bell"}, ["year"]),
+        ask({"word": ["cats", "dog"], "*topic": [0, "2"]}, [], words_collation="stem"),
+        ask({"topic": {"$ne": 1}}, ["topic", "*unigram"]),
+        ask({"topic": 7}, [], "WordCount"),
+    ]
+    corpus, texts = Corpus.from_store(store), [(json.dumps(request),) for request in asked]
+    batch = materialize(validate_requests(corpus, frame(spark, "request string", texts)), "test")
+    expected = []
+    for row in batch.collect():
+        request = CountRequest.from_json(json.loads(row.request))
+        for cells in answer(corpus, request).collect():
+            split = cells[: len(request.groups)], cells[len(request.groups) :]
+            expected.append((row.request_id, *plain.as_batch_row((1, *split))))
+    assert_rows(answer_requests(corpus, batch), expected)
 
 
 def labelled_documents(spark, label):

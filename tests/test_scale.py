@@ -1,16 +1,19 @@
 """What keeps the jobs working on large, skewed data: plan shapes and the placement of rows."""
 
 import re
+from collections import Counter
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, settings
-from wordtide import count, session
+from tests.support import assert_rows, frame, rows_of, settings
+from wordtide import Corpus, count, session
+from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.operators import ranking
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
-from wordtide.queries import filters, keyness, search, terms, trends
+from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 
 
 @pytest.fixture
@@ -81,6 +84,42 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, data_dir, p
     )
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("query", [builds.build_corpus, text.encode_ngrams, terms.group_by_bigram])
+def test_texts_are_tokenized_once_and_never_joined(spark, data_dir, monkeypatch, query):
+    plans = []
+
+    def watch(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def noted(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noted)
+
+    for action in ("parquet", "text"):
+        watch(DataFrameWriter, action, lambda writer: writer._df)
+    watch(type(spark.range(0)), "collect", lambda rows: rows)
+    query(spark, data_dir).limit(1).collect()
+    (reading,) = [plan for plan in plans if "text:string" in plan]
+    assert reading.count("regexp_extract_all") == 1
+    assert not re.search("Join|hashpartitioning", reading)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_one_parent_or_series_does_not_gather_its_rows_in_one_task(spark):
+    words = spark.range(8000).selectExpr("string(id % 2) filename", "string(id) word", "1L freq")
+    corpus = Corpus(spark.range(2).selectExpr("string(id) AS filename", "id AS half"), words)
+    starred = '{"groups": ["*unigram"], "counttype": ["WordsRatio", "Dunning"]}'
+    batch = validate_requests(corpus, frame(spark, "request string", [(starred,)]))
+    halves = {"limits": [{"*half": 0}, {"*half": 1}], "groups": "unigram", "measures": "Dunning"}
+    batched = answer_requests(corpus, session.materialize(batch, "test"))
+    for result in (batched, count(corpus, **halves)):
+        places = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
+        assert places.total() >= 8000 and max(places.values()) < 0.3 * places.total()
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.corpus import Corpus
+from wordtide.functions.measures import ratio
 from wordtide.operators.counting import count
-from wordtide.operators.encoding import summarize_documents
-from wordtide.plans import append, build
+from wordtide.operators.distribution import union_named
+from wordtide.operators.encoding import stack_counts, summarize_documents
+from wordtide.operators.ngrams import add_up
+from wordtide.plans import append
 from wordtide.plans.maintenance import describe_documents
 from wordtide.plans.metadata import merge_records
-from wordtide.queries.periodicals import FIELDS, table
+from wordtide.plans.requests import find_documents
+from wordtide.queries.periodicals import built_from_counts, built_from_texts, table
 from wordtide.session import scratch_folder
-from wordtide.store import Store
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a corpus from the texts, and describe each of its documents."""
-    return describe_documents(_build_from_texts(spark, data_dir)).select(
+    return describe_documents(built_from_texts(spark, data_dir)).select(
         "filename",
         "doc_id",
         F.col("pub_date_year").alias("year"),
@@ -29,7 +32,7 @@ def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a corpus, reopen it, and chart "railway stations" in any inflection from it alone."""
     return count(
-        Corpus.open(spark, _build_from_texts(spark, data_dir).root),
+        Corpus.open(spark, built_from_texts(spark, data_dir).root),
         limits={"word": "railway stations"},
         groups="pub_date_year",
         measures=["WordCount", "TextCount", "WordsPerMillion"],
@@ -39,14 +42,14 @@ def write_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_from_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a corpus from the supplier's counts, and describe each of its documents."""
-    return describe_documents(_build_from_counts(spark, data_dir)).select(
+    return describe_documents(built_from_counts(spark, data_dir)).select(
         "filename", "doc_id", "nwords", "distinct_words", "top_word_id", "max_word_id"
     )
 
 
 def rebuild_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new and corrected JSON records into a stored corpus, recounting nothing."""
-    folder = _build_from_counts(spark, data_dir).root
+    folder = built_from_counts(spark, data_dir).root
     outcomes = merge_records(folder, table(spark, data_dir, "catalog_lines"))
     merged = Corpus.open(spark, folder).catalog.join(outcomes, "filename", "left")
     return merged.fillna("kept", ["outcome"]).select(
@@ -56,9 +59,7 @@ def rebuild_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the interrupted build and finish it with the texts that it had not completed."""
-    registry, folder = table(spark, data_dir, "text_ids"), scratch_folder(spark, "corpus")
-    words, counts = table(spark, data_dir, "word_list"), table(spark, data_dir, "encoded_counts")
-    append.import_corpus(folder, registry, words, counts)
+    registry, folder = table(spark, data_dir, "text_ids"), _taken_over(spark, data_dir)
     records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
     store = append.append_documents(folder, records, texts)
 
@@ -75,16 +76,41 @@ def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _build_from_texts(spark: SparkSession, data_dir: str) -> Store:
-    records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
-    return build.build_corpus(scratch_folder(spark, "corpus"), records, FIELDS, texts=texts)
-
-
-def _build_from_counts(spark: SparkSession, data_dir: str) -> Store:
-    return build.build_corpus(
-        scratch_folder(spark, "corpus"),
-        table(spark, data_dir, "catalog_records"),
-        FIELDS,
-        feature_counts=table(spark, data_dir, "feature_counts"),
-        options=build.BuildOptions(vocabulary_size=None, bigrams=False),
-    )
+def append_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the interrupted build and add the supplier's counts to what it had stored."""
+    records, features = (table(spark, data_dir, t) for t in ("catalog_records", "feature_counts"))
+    store = append.append_documents(_taken_over(spark, data_dir), records, feature_counts=features)
+    rows = stack_counts(store).unionByName(store.read("leftovers"))
+    stored = summarize_documents(add_up(rows, "doc_id", "word1_id", "word2_id"))
+    documents = store.read("catalog").select("filename", "doc_id")
+    described = documents.join(store.read("last_append"), "doc_id", "left")
+    counts = ["added_words", "dropped_rows", "nwords", "distinct_words"]
+    return described.join(stored, "doc_id", "left").select("filename", "doc_id", *counts).fillna(0)
+
+
+def query_stored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a corpus, and ask it for a word, a phrase, a stem, category ranks and documents."""
+    corpus = Corpus.open(spark, built_from_texts(spark, data_dir).root)
+    commonest = {"word": "war", "genre__id": [1, 3], "subjects__id": {"$lt": 6}}
+    requests = {
+        "word": {"limits": {"word": "Café"}, "groups": "pub_date_year"},
+        "phrase": {"limits": {"word": "steam engine"}, "groups": "genre"},
+        "stem": {"limits": {"word": "connected"}, "groups": "publication", "collation": "stem"},
+        "category_id": {"limits": commonest, "groups": "author__id"},
+    }
+    measures = ["WordCount", "TextCount", "TotalWords", "TotalTexts", "WordsPerMillion"]
+    results = {}
+    for name, request in requests.items():
+        group, *values = (counted := count(corpus, measures=measures, **request)).columns
+        keys = F.lit(1).alias("series_no"), F.col(group).cast("string").alias("group_value")
+        results[name] = counted.select(*keys, *values)
+
+    found = find_documents(corpus, {"search_limits": [{"word": "canal"}, {"word": "free trade"}]})
+    one, rate = F.lit(1).cast("bigint"), ratio(F.col("hits"), F.col("nwords"), per=1e6)
+    as_groups = found.select("series_no", "filename", "hits", one, "nwords", one, rate)
+    return union_named("request", results | {"documents": as_groups.toDF(*results["word"].columns)})
+
+
+def _taken_over(spark: SparkSession, data_dir: str) -> str:
+    left_behind = (table(spark, data_dir, t) for t in ("text_ids", "word_list", "encoded_counts"))
+    return append.import_corpus(scratch_folder(spark, "corpus"), *left_behind).root

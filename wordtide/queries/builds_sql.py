@@ -73,3 +73,22 @@ SELECT filename, doc_id, outcome,
     coalesce(sum(freq) FILTER (word2_id IS NULL), 0)::BIGINT AS nwords,
     coalesce(sum(freq) FILTER (word2_id IS NOT NULL), 0)::BIGINT AS nbigrams
 FROM outcomes LEFT JOIN stored USING (doc_id) GROUP BY ALL"""
+
+APPEND_FEATURE_COUNTS = f"""WITH {REGISTRY},
+delivered AS (
+    SELECT doc_id, word_id, f.freq,
+        coalesce(f.freq > 0 AND word <> '' AND NOT contains(word, ' '), false) AS kept
+    FROM feature_counts f JOIN registry USING (filename) LEFT JOIN word_list ON word = ngram),
+added AS (
+    SELECT doc_id, sum(freq) FILTER (kept) AS words, count(*) FILTER (NOT kept) AS dropped
+    FROM delivered GROUP BY doc_id),
+stored AS (
+    SELECT doc_id, sum(freq) AS total, count(DISTINCT word_id) AS different
+    FROM (
+        SELECT doc_id, word_id, freq FROM delivered WHERE kept
+        UNION ALL SELECT doc_id, word1_id, freq FROM encoded_counts WHERE word2_id IS NULL)
+    GROUP BY doc_id)
+SELECT filename, doc_id, coalesce(words, 0)::BIGINT AS added_words,
+    coalesce(dropped, 0) AS dropped_rows, coalesce(total, 0)::BIGINT AS nwords,
+    coalesce(different, 0) AS distinct_words
+FROM registry LEFT JOIN added USING (doc_id) LEFT JOIN stored USING (doc_id)"""

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.fields import Field
+from wordtide.fields import Field, column_name
 from wordtide.functions.dates import TIME_AXES, parse_date
 from wordtide.operators import catalog, categories, profiling
 from wordtide.operators.columns import as_rows
@@ -27,9 +27,7 @@ def audit_corpus_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_doc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the kept id registry by the catalog's new filenames, and store it."""
-    registry, records = table(spark, data_dir, "text_ids"), table(
-        spark, data_dir, "catalog_records"
-    )
+    registry, records = (table(spark, data_dir, t) for t in ("text_ids", "catalog_records"))
     store = Store(spark, scratch_folder(spark, "registry"))
     store.commit({"registry": catalog.extend_registry(registry, records)})
     return store.read("registry").select("filename", "doc_id", "is_new")
@@ -46,7 +44,7 @@ def conform_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = [replace(field, derived=()) for field in described_fields(spark, data_dir)]
     cells = {}
     for field in fields:
-        values = F.array_compact(F.array(field.name)) if field.is_unique else F.col(field.name)
+        values = F.array_compact(F.array(field.column)) if field.is_unique else F.col(field.column)
         n_bad = F.coalesce(F.col(catalog.DROPPED_VALUES)[field.name], F.lit(0))
         cells[field.name] = (values, n_bad)
     rows = as_rows(cells, "field_name string, field_values array<string>, n_bad int")
@@ -56,7 +54,7 @@ def conform_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the JSON catalog with its dates replaced by integer time fields, and list those."""
     fields = described_fields(spark, data_dir)
-    cells = {name: (F.col(name),) for field in fields for name in field.time_axes()}
+    cells = {name: (F.col(column_name(name)),) for field in fields for name in field.time_axes()}
     rows = as_rows(cells, "derived_field string, derived_value int")
     return _prepared_records(spark, data_dir, fields).select("filename", rows)
 

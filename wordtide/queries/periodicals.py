@@ -11,7 +11,10 @@ from wordtide.functions.dates import parse_date
 from wordtide.operators.catalog import first_records
 from wordtide.operators.distribution import spread
 from wordtide.operators.profiling import collect_fields
+from wordtide.plans.build import BuildOptions, build_corpus
+from wordtide.session import scratch_folder
 from wordtide.sources.counts import ENCODED_COUNTS, FEATURE_COUNTS
+from wordtide.store import Store
 
 SCHEMAS = {
     "texts": "filename string, text string",
@@ -29,6 +32,8 @@ SCHEMAS = {
     "encoded_counts": ENCODED_COUNTS["bigrams"],
     "topic_words": "doc_id bigint, word_id bigint, topic int, freq bigint",
     "access_log": "file_path string, line string",
+    "subject_headings": """line_no bigint, subject string, department string, shelf int,
+        audiences array<string>""",
     "documents": "doc_id bigint, text string, lang string",
 }
 
@@ -86,3 +91,20 @@ def counted_corpus(spark: SparkSession, data_dir: str, catalog: DataFrame | None
 def text_corpus(spark: SparkSession, data_dir: str) -> Corpus:
     """The documents with their readable texts."""
     return Corpus.from_texts(documents(spark, data_dir), table(spark, data_dir, "texts"))
+
+
+def built_from_texts(spark: SparkSession, data_dir: str) -> Store:
+    """A newly stored corpus of the documents and their readable texts."""
+    records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
+    return build_corpus(scratch_folder(spark, "corpus"), records, FIELDS, texts=texts)
+
+
+def built_from_counts(spark: SparkSession, data_dir: str) -> Store:
+    """A newly stored corpus of the documents and the supplier's single words."""
+    return build_corpus(
+        scratch_folder(spark, "corpus"),
+        table(spark, data_dir, "catalog_records"),
+        FIELDS,
+        feature_counts=table(spark, data_dir, "feature_counts"),
+        options=BuildOptions(bigrams=False),
+    )

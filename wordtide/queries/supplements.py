@@ -9,7 +9,7 @@ from wordtide.fields import Field
 from wordtide.operators.counting import count
 from wordtide.operators.supplements import attach, follow_chain, supplement_rows
 from wordtide.plans.build import build_catalog
-from wordtide.plans.metadata import add_json_metadata, add_tsv_metadata
+from wordtide.plans.metadata import add_json_metadata, add_table_metadata, add_tsv_metadata
 from wordtide.queries.periodicals import FIELDS, counted_corpus, documents, table
 from wordtide.session import scratch_folder
 from wordtide.sources.catalog import accepted, parse_json_lines
@@ -26,6 +26,12 @@ AUTHOR_FIELDS = (
     Field("birth_year", "time", "integer", shape=r"\d{1,4}"),
     Field("occupations", is_unique=False),
 )
+HEADING_FIELDS = (
+    Field("subject"),
+    Field("department"),
+    Field("shelf", "etc", "integer"),
+    Field("audiences", is_unique=False),
+)
 
 
 def add_metadata_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +57,20 @@ def add_metadata_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attach_by_multivalued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog, give each document the headings of its subjects, and read them back."""
+    headings = table(spark, data_dir, "subject_headings").withColumn("subjects", F.col("subject"))
+    folder = _stored_catalog(spark, data_dir)
+    store = add_table_metadata(folder, "headings", headings, "subjects", HEADING_FIELDS)
+    return store.read("catalog").select(
+        "filename",
+        F.size("subject").alias("n_matched"),
+        F.col("department").alias("departments"),
+        F.col("shelf").alias("shelves"),
+        "audiences",
+    )
+
+
 def attach_supplement_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that a document gains through tables keyed on each other's fields."""
     return follow_chain(documents(spark, data_dir), parse_cells(_files(spark, data_dir, "%.tsv")))

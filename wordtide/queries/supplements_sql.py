@@ -92,3 +92,14 @@ ATTACH_BY_FIELD = f"""WITH {DOCS}, {CELLS}
 SELECT funding, count(*) AS text_count
 FROM docs LEFT JOIN {_SCANS} USING (filename)
 LEFT JOIN {_first_rows("libraries", "library", "funding")} USING (library) GROUP BY ALL"""
+
+ATTACH_BY_MULTIVALUED = f"""WITH {DOCS},
+headings AS (
+    SELECT * EXCLUDE (line_no) FROM subject_headings
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY subject)),
+listed AS (SELECT filename, unnest(list_append(subjects, NULL)) AS subject FROM docs)
+SELECT filename, count(DISTINCT headings.subject)::INT AS n_matched,
+    list_sort(list_distinct(list(department))) AS departments,
+    list_sort(list_distinct(list(shelf))) AS shelves,
+    list_sort(list_distinct(flatten(list(audiences)))) AS audiences
+FROM listed LEFT JOIN headings ON headings.subject = listed.subject GROUP BY filename"""

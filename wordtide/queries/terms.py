@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.corpus import Corpus
 from wordtide.functions.collation import Collation
 from wordtide.operators.counting import count, count_named_series, count_spellings
 from wordtide.operators.distribution import union_named
-from wordtide.queries.periodicals import counted_corpus, text_corpus
+from wordtide.operators.ngrams import tokenized
+from wordtide.queries.periodicals import counted_corpus, documents, table, text_corpus
+from wordtide.session import materialize
 
 HITS = ["WordCount", "TextCount"]
 
@@ -84,8 +87,8 @@ def group_by_unigram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_by_bigram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency tables of word pairs: by both words, by the first and by the second."""
-    corpus = text_corpus(spark, data_dir)
-    # Tokenizing three times costs less than shuffling every document's pairs to share them.
+    tokens = materialize(tokenized(table(spark, data_dir, "texts")), "tokens")
+    corpus = Corpus.from_texts(documents(spark, data_dir), tokens)
     groupings = {"both": ["bigram1", "bigram2"], "first": ["bigram1"], "second": ["bigram2"]}
     tables = {
         name: count(corpus, groups=groups, measures=HITS, collation="lowercase")

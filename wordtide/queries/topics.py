@@ -12,10 +12,15 @@ from wordtide.models.topics import TopicOptions, fit_topics
 from wordtide.operators.counting import count
 from wordtide.operators.encoding import WordCodec, with_doc_ids
 from wordtide.operators.lookup import look_up
-from wordtide.queries.periodicals import documents, table
+from wordtide.plans.topics import learn_topics
+from wordtide.queries.periodicals import built_from_counts, documents, table
 from wordtide.session import scratch_folder
 from wordtide.sources.counts import counted_words
 
+_IS_ENGLISH = "lower(lang) = 'en'"
+_IS_LONGER_WORD = r"word RLIKE r'^[a-z]{4,}\z'"
+_TWELVE_TOPICS = TopicOptions(n_topics=12, seed=42)
+
 
 def count_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's share of a year's modelled words."""
@@ -46,11 +51,36 @@ def infer_document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store twelve topics from the longer words of the English documents."""
-    english = documents(spark, data_dir).where(F.lower("lang") == "en")
-    words = _lower_case_words(spark, data_dir).where(F.col("word").rlike(r"^[a-z]{4,}\z"))
-    counts = look_up(words, english.select("filename"), "filename")
-    options = TopicOptions(n_topics=12, seed=42)
-    return fit_topics(counts, scratch_folder(spark, "topics"), options=options).read("shares")
+    english = documents(spark, data_dir).where(_IS_ENGLISH).select("filename")
+    counts = look_up(_lower_case_words(spark, data_dir).where(_IS_LONGER_WORD), english, "filename")
+    store = fit_topics(counts, scratch_folder(spark, "topics"), options=_TWELVE_TOPICS)
+    return store.read("shares")
+
+
+def query_learned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a stored corpus twelve topics, and split each genre's words and "railway" among them."""
+    folder = built_from_counts(spark, data_dir).root
+    learn_topics(spark, folder, _IS_ENGLISH, _IS_LONGER_WORD, _TWELVE_TOPICS)
+    given = count(
+        Corpus.open(spark, folder),
+        limits={"word": "railway"},
+        groups=["genre", "topic"],
+        measures=["TotalWords", "WordCount"],
+        collation="lowercase",
+    ).toDF("genre", "topic", "words", "hits")
+    by_topic = F.map_from_entries(F.collect_list(F.struct("topic", F.struct("words", "hits"))))
+    genres = given.groupBy("genre").agg(
+        by_topic.alias("by_topic"),
+        F.sum("words").alias("total_words"),
+        F.sum("hits").alias("total_hits"),
+    )
+    rows = genres.withColumn("topic", F.explode(F.lit(list(range(_TWELVE_TOPICS.n_topics)))))
+    own = F.col("by_topic")[F.col("topic")]
+    words, hits = (F.coalesce(own[name], F.lit(0)).cast("double") for name in ("words", "hits"))
+    return rows.select(
+        *("genre", "topic", words.alias("word_count"), hits.alias("hits")),
+        *("total_words", "total_hits", (words / F.col("total_words")).alias("words_ratio")),
+    )
 
 
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
