@@ -33,7 +33,8 @@ def prose(seed, count):
     """Sentences of invented words, in lines."""
     draw = random.Random(f"marks {seed}")
     marks = draw.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1], k=count)
-    return "".join(word + mark for word, mark in zip(words(seed, count), marks)).strip(" ,.\n") + "."
+    text = "".join(word + mark for word, mark in zip(words(seed, count), marks))
+    return text.strip(" ,.\n") + "."
 
 
 def documents(spark, texts, partitions=3):

@@ -16,7 +16,7 @@ def jaccard(one, other):
 
 def estimates(spark, pairs, minhash=MinHash()):
     rows = frame(spark, "no int, a string, b string", [(n, *pair) for n, pair in enumerate(pairs)])
-    similarity = minhash.similarity(minhash.fingerprint(F.col("a")), minhash.fingerprint(F.col("b")))
+    similarity = minhash.similarity(*(minhash.fingerprint(F.col(name)) for name in "ab"))
     found = rows.repartition(4).select("no", similarity).collect()
     return np.array([value for _, value in sorted(found)])
 

@@ -47,7 +47,8 @@ def test_recall_scores_and_order(spark, make):
         own = found[first : first + 20]
         scores = (vectors * vectors[own[0].query_id]).sum(axis=1)
         scores[own[0].query_id] = -np.inf
-        assert [row.score for row in own] == pytest.approx([scores[row.vec_id] for row in own], 1e-12)
+        exact = [scores[row.vec_id] for row in own]
+        assert [row.score for row in own] == pytest.approx(exact, rel=1e-12)
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         truth = np.argsort(-scores, kind="stable")[:20]
         recalls.append(np.isin(truth, [row.vec_id for row in own]).mean())
@@ -63,7 +64,8 @@ def test_clustered_vectors_need_few_probes(spark):
 
 def test_most_candidates_are_abandoned_early_and_hardly_a_good_one():
     draw = np.random.default_rng(0)
-    vectors = draw.normal(size=(30, 256))[draw.integers(30, size=1500)] + draw.normal(size=(1500, 256)) / 2
+    centres = draw.normal(size=(30, 256))[draw.integers(30, size=1500)]
+    vectors = centres + draw.normal(size=(1500, 256)) / 2
     scan = DimensionScan(np.linalg.qr(draw.normal(size=(256, 256))).Q.astype(np.float32), 10, 3.0)
     laid_out = scan.lay_out(pa.record_batch({"vec_id": range(1500), "embedding": list(vectors)}))
     scores = vectors[:100] @ vectors.T

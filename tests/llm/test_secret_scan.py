@@ -102,7 +102,8 @@ def test_the_tagger_adds_unseen_secrets_and_leaves_clean_text_alone(tagger):
 
 
 def test_spans_do_not_depend_on_the_neighbouring_rows(tagger):
-    texts = ["pwd =", "Zx81Kq04Lm", "", "Bearer", " aZ3kP9qW2xR7mN4vB8cL1dF6gH5j", "-", f"token:{HEX}"]
+    key = "aZ3kP9qW2xR7mN4vB8cL1dF6gH5j"
+    texts = ["pwd =", "Zx81Kq04Lm", "", "Bearer", f" {key}", "-", f"token:{HEX}"]
     together = find_spans(pa.array(texts), tagger)
     alone = [find_spans(pa.array([text]), tagger).get(0) for text in texts]
     assert [together.get(row) for row in range(len(texts))] == alone
@@ -116,7 +117,8 @@ def test_every_row_is_scanned_to_its_end_and_redacted(spark, tagger):
     assert len(scanned) == 3 * len(texts)
     for text, spans in scanned:
         expected = ["assign", "hex", "hex"] if text == texts[-1] else []
-        assert [(span.kind, text[span.start : span.end]) for span in spans] == [(k, HEX) for k in expected]
+        assert [span.kind for span in spans] == expected
+        assert all(text[span.start : span.end] == HEX for span in spans)
 
     redacted = redact_secrets(docs, tagger)
     assert redacted.columns == docs.columns

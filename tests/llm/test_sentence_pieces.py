@@ -81,7 +81,8 @@ def test_any_ids_decode_as_the_library_decodes_them(model):
     codec = PieceCodec(model)
     assert codec.decode(pa.array(lists)).to_pylist() == model.processor.decode(lists)
     unknown = model.processor.decode([0])
-    assert codec.decode(pa.array([None, [], [None, -5, 10**6]])).to_pylist() == ["", "", unknown * 3]
+    odd = pa.array([None, [], [None, -5, 10**6]])
+    assert codec.decode(odd).to_pylist() == ["", "", unknown * 3]
 
 
 def test_every_row_makes_the_round_trip(spark, model, model_path):

@@ -44,7 +44,8 @@ def covered_places(texts, factors):
 
 
 def factor_all(texts, window):
-    rows = pa.record_batch({"doc_id": range(len(texts)), "first_word": [0] * len(texts), "text": texts})
+    places = {"doc_id": range(len(texts)), "first_word": [0] * len(texts)}
+    rows = pa.record_batch(places | {"text": texts})
     return list(ReferenceBlock(rows, window).factor(rows))
 
 

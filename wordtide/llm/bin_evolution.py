@@ -52,7 +52,8 @@ class Island:
             loads = self._loads(packing)
             return len(loads), -int(loads @ loads), packing.tobytes()
 
-        return sorted({packing.tobytes(): packing for packing in packings}.values(), key=rank)[:size]
+        distinct = {packing.tobytes(): packing for packing in packings}
+        return sorted(distinct.values(), key=rank)[:size]
 
     def cross(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """A child of two packings. As a mutation, a few ill-filled bins are dissolved as well."""

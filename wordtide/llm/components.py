@@ -22,6 +22,7 @@ from wordtide.operators.lookup import Lookup, look_up
 from wordtide.session import materialize
 
 LINKS_PER_TASK = 1_000_000
+_OFFERS = "node long, root long, rank long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         n_rounds += 1
         n_tasks = math.ceil(n_links / LINKS_PER_TASK)
         solve = partial(_local_roots, n_rounds)
-        offers = map_partitions(links.repartition(n_tasks), solve, "node long, root long, rank long")
+        offers = map_partitions(links.repartition(n_tasks), solve, _OFFERS)
         best = offers.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
         merges = Lookup.of(materialize(best, "merges"))
         roots = materialize(_follow(merges, roots, "node"), "roots")
@@ -49,7 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     names = roots.groupBy("node").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return materialize(look_up(roots, materialize(names, "names"), "node").drop("node"), "components")
+    named = look_up(roots, materialize(names, "names"), "node")
+    return materialize(named.drop("node"), "components")
 
 
 def _follow(

@@ -51,7 +51,7 @@ class DimensionScan:
     significance: float
 
     def search_shard(self, vectors: pa.RecordBatch, queries: Batches) -> Iterator[Columns]:
-        """`FOUND` rows. All rows are `(vec_id, embedding, lists)`: a query's lists, or a vector's."""
+        """`FOUND` rows from `(vec_id, embedding, lists)`: a query's probes, a vector's list."""
         lists, _ = from_lists(vectors["lists"])
         order = np.lexsort([vectors["vec_id"].to_numpy(), lists])
         shard, lists = self.lay_out(vectors.take(order)), lists[order]
@@ -77,7 +77,7 @@ class DimensionScan:
     def survivors(
         self, queries: ColumnBlocks, asking: np.ndarray, floors: np.ndarray, page: ColumnBlocks
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The pairs of query and vector that pass all tests, and the pair-blocks read on the way."""
+        """The pairs of query and vector that pass all tests, and the blocks read for all pairs."""
         with np.errstate(all="ignore"):
             allowed = 2 - 2 * np.outer(floors / queries.lengths[asking], 1 / page.lengths)
             allowed = allowed.astype(np.float32)
@@ -93,7 +93,8 @@ class DimensionScan:
                 gaps = ours.take(query[part], axis=0) - theirs.take(vector[part], axis=0)
                 distance[part] += np.einsum("ij,ij->i", gaps, gaps)
             alive = np.flatnonzero(~(distance > allowed * limit + _ROUNDING))
-            query, vector, distance, allowed = (a[alive] for a in (query, vector, distance, allowed))
+            query, vector = query[alive], vector[alive]
+            distance, allowed = distance[alive], allowed[alive]
         return query, vector, n_read
 
     def _search(

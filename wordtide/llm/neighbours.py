@@ -105,11 +105,12 @@ class VectorIndex:
             constant(values.tolist(), "array<long>")[F.col("list_no")]
             for values in (layout.list_starts, self.list_sizes)
         )
+        place = starts + F.pmod(F.xxhash64("vec_id"), sizes)
         residents = self.rows.select(
             "vec_id",
             "embedding",
             F.array("list_no").alias("lists"),
-            F.floor((starts + F.pmod(F.xxhash64("vec_id"), sizes)) / layout.shard_rows).alias("block"),
+            F.floor(place / layout.shard_rows).alias("block"),
             F.lit(False).alias("is_visitor"),
         )
         route = partial(layout.route, self.centroids, n_probes, k)
@@ -117,7 +118,8 @@ class VectorIndex:
         visitors = map_partitions(queries, route, schema).withColumn("is_visitor", F.lit(True))
 
         gaussian = np.random.default_rng(self.options.seed).normal(size=(dimension, dimension))
-        scan = DimensionScan(np.linalg.qr(gaussian).Q.astype(np.float32), k, self.options.significance)
+        rotation = np.linalg.qr(gaussian).Q.astype(np.float32)
+        scan = DimensionScan(rotation, k, self.options.significance)
         n_blocks = n_rows // layout.shard_rows + 1
         found = visit_blocks(residents.unionByName(visitors), n_blocks, scan.search_shard, FOUND)
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
@@ -216,7 +218,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def _collect(sample: DataFrame) -> pa.RecordBatch:
     table = sample.toArrow()
-    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+    return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
 def _small_batches(batches: Batches, size: int = _ROWS_AT_ONCE) -> Batches:

@@ -52,7 +52,8 @@ WORDS_LEFT_BY_PASSAGE_CUTS = f"""
         SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS starts
         FROM placed
     ), judged AS (
-        SELECT *, bool_or(starts) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes
+        SELECT *,
+            bool_or(starts) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes
         FROM repeats
     )
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,

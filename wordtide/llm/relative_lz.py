@@ -60,7 +60,8 @@ class ReferenceBlock:
                 # The last window that starts by the boundary, or else the first one after it.
                 hit = max(next_hit, bisect_right(starts, covered) - 1)
                 start = starts[hit]
-                slot, length = self._longest(words, start, words.offsets[row + 1], own_slots[hit], doc_id)
+                rest = range(start, words.offsets[row + 1])
+                slot, length = self._longest(words, rest, own_slots[hit], doc_id)
                 if length < self._window:
                     del starts[hit], own_slots[hit]
                     continue
@@ -69,7 +70,7 @@ class ReferenceBlock:
                 covered = start + length
                 next_hit = bisect_right(starts, covered - self._window)
 
-    def _longest(self, words: Words, start: int, end: int, slot: int, doc_id: int) -> tuple[int, int]:
+    def _longest(self, words: Words, rest: range, slot: int, doc_id: int) -> tuple[int, int]:
         """The slot and length of the longest earlier match, among those with the seed at `slot`.
 
         A binary search on hashes narrows all occurrences at once. The words have the last say.
@@ -77,8 +78,8 @@ class ReferenceBlock:
         last = self._seeds.searchsorted(self._seeds[slot], "right")
         slots = np.arange(slot, slot + self._doc_ids[slot:last].searchsorted(doc_id))
         room = self._words.offsets[self._excerpts[slots] + 1] - self._places[slots]
-        low, high = self._window, int(min(room.max(), end - start))
-        trial, here = high, np.array([start])
+        low, high = self._window, int(min(room.max(), len(rest)))
+        trial, here = high, np.array([rest.start])
         while low < high:
             found = self._words.hash_runs(self._places[slots], np.minimum(room, trial))
             agrees = (found == words.hash_runs(here, trial)) & (room >= trial)
@@ -89,7 +90,8 @@ class ReferenceBlock:
             trial = (low + high + 1) // 2
 
         place = self._places[slots[0]]
-        ours, theirs = words.excerpt(start, start + low), self._words.excerpt(place, place + low)
+        ours = words.excerpt(rest.start, rest.start + low)
+        theirs = self._words.excerpt(place, place + low)
         if ours != theirs:
             pairs = enumerate(zip(ours.split(), theirs.split()))
             low = next((count for count, (one, other) in pairs if one != other), low)

@@ -116,7 +116,8 @@ def _harmless_value(draw: random.Random) -> str:
             f"/{'/'.join(words)}_{number(1, 999)}.txt",
             f"#{_some(draw, _HEX, 6, 8)}",
             f"{_some(draw, string.ascii_uppercase, 2, 4)}-{number(1, 99999)}",
-            "".join(chr(number(0x4E00, 0x9FA0)) for _ in range(number(2, 40))) + str(number(1, 2030)),
+            "".join(chr(number(0x4E00, 0x9FA0)) for _ in range(number(2, 40)))
+            + str(number(1, 2030)),
         ]
     )
 

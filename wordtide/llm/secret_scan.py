@@ -28,7 +28,8 @@ from wordtide.llm.tasks import map_text
 # By kind: a pattern whose last group is the secret, and the fewest characters that it must have.
 PATTERNS = {
     "assign": (
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:(password|passwd|secret|token|api_?key))"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -55,7 +56,8 @@ def fit_secret_tagger(docs: DataFrame, n_examples: int = 6000) -> Crf:
     """
     spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
     start = (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int")
-    excerpts = docs.select("doc_id", F.substr("text", start, F.lit(_EXCERPT_CHARACTERS)).alias("text"))
+    excerpt = F.substr("text", start, F.lit(_EXCERPT_CHARACTERS))
+    excerpts = docs.select("doc_id", excerpt.alias("text"))
     sample = bounded_sample(excerpts, "doc_id", n_examples).toArrow()["text"]
     return train_tagger(sample.drop_null().to_pylist(), n_examples)
 

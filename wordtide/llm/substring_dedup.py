@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +81,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     cut = _with_cuts(docs, window)
     removed = F.col("cut.n_removed")
     kept = cut.where((removed == 0) | (removed < F.col("cut.n_words")))
-    return kept.select(F.col("row").withField("text", F.col("cut.text")).alias("row")).select("row.*")
+    rewritten = F.col("row").withField("text", F.col("cut.text"))
+    return kept.select(rewritten.alias("row")).select("row.*")
 
 
 def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
@@ -96,10 +98,12 @@ def _excerpts(batches: Batches) -> Iterator[Columns]:
     rows, held = [], 0
     for batch in text_batches(batches):
         words = Words(batch["text"])
-        for doc_id, parts, base in zip(*batch.select(["doc_id", "parts"]).to_pydict().values(), words.offsets):
+        doc_ids, wanted = batch["doc_id"].to_pylist(), batch["parts"].to_pylist()
+        for doc_id, parts, base in zip(doc_ids, wanted, words.offsets):
             for block, is_visitor, start, end in (part.values() for part in parts):
-                rows.append((doc_id, block, is_visitor, start, words.excerpt(base + start, base + end)))
-                held += len(rows[-1][-1])
+                excerpt = words.excerpt(base + start, base + end)
+                rows.append((doc_id, block, is_visitor, start, excerpt))
+                held += len(excerpt)
                 if held > TEXT_BYTES_AT_ONCE:
                     yield list(zip(*rows))
                     rows, held = [], 0
@@ -122,12 +126,13 @@ def _cut_batch(batch: pa.RecordBatch) -> pa.StructArray:
     for row, spans in enumerate(batch["spans"].to_pylist()):
         if spans:
             starts = words.starts[words.offsets[row] : words.offsets[row + 1]]
-            texts[row], n_removed[row] = _without(texts[row], starts - words.byte_offsets[row], spans)
+            starts = starts - words.byte_offsets[row]
+            texts[row], n_removed[row] = _without(texts[row], starts, spans)
     columns = pa.array(texts, pa.string()), pa.array(words.counts), pa.array(n_removed, pa.int64())
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
 
 
-def _without(text: bytes, word_starts: list[int], spans: list[dict]) -> tuple[bytes, int]:
+def _without(text: bytes, word_starts: np.ndarray, spans: list[dict]) -> tuple[bytes, int]:
     """The text without the ordered spans and the space after each, and how many words that is."""
     kept, resume, covered, n_removed = [], 0, 0, 0
     for start, length in (span.values() for span in spans):

@@ -44,7 +44,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of `STATISTICS` for each text. Most are shares, and a share of nothing is 0."""
     words = Words(texts)
     kinds = _kind_table().take(words.data)
-    found = _of_bytes(words, kinds) | _of_words(words, kinds) | _of_repeats(words) | _of_lines(words)
+    found = _of_bytes(words, kinds) | _of_words(words, kinds)
+    found |= _of_repeats(words) | _of_lines(words)
     return np.column_stack([found[name] for name in STATISTICS]).astype(np.float32)
 
 
@@ -97,12 +98,12 @@ def _of_lines(words: Words) -> dict[str, np.ndarray]:
     data = words.data
     starts, ends = true_runs((data != ord("\n")) & (data != ord("\r")), words.byte_offsets)
     offsets = np.searchsorted(starts, words.byte_offsets)
-    counts = np.diff(offsets)
+    counts, hashes = np.diff(offsets), hash_slices(data, starts, ends)
     is_finished = np.isin(data[ends - 1], list(b'.?"'))
     return {
         "line_length": _share(words.counts, counts),
         "finished_lines": _share(row_sums(is_finished, offsets), counts),
-        "repeated_lines": _repeated(row_numbers(counts), hash_slices(data, starts, ends), len(counts)),
+        "repeated_lines": _repeated(row_numbers(counts), hashes, len(counts)),
     }
 
 

@@ -65,7 +65,8 @@ def write_warc(pages: DataFrame, folder: str, options: WarcOptions = WarcOptions
     if Location(spark, folder).names():
         raise FileExistsError(folder)
     date = f"{(options.captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    pages = one_per_id(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html")
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
+    pages = one_per_id(pages, "page_id", "html")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(
         "page_id",
@@ -108,13 +109,14 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     )
     read = materialize(read, "warc-records")
     responses = read.where(F.col("record_type") == "response")
-    revisits = read.where(F.col("record_type") == "revisit").select("page_id", "record_type", "holder")
+    revisits = read.where(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
     wanted = materialize(revisits.select("holder").distinct(), "revisited-ids")
     revisited = look_up(responses, wanted, "holder", "left_semi").drop("record_type")
     revisited = materialize(revisited.withColumnRenamed("page_id", "refers_to"), "revisited")
     resolved = look_up(revisits, revisited, "holder", "left")
     described = responses.unionByName(resolved, allowMissingColumns=True)
-    return described.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    payload = "payload_bytes", "payload_digest"
+    return described.select("page_id", *payload, "record_type", "refers_to")
 
 
 def _learn_dictionary(pages: DataFrame, date: str, options: WarcOptions) -> bytes:
@@ -133,7 +135,8 @@ def _mark_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     repeated = materialize(repeated.select("digest", "first.*"), "repeated-payloads")
     is_response = F.isnull("first_id") | (F.col("first_id") == F.col("page_id"))
     marked = look_up(pages, repeated, "digest", "left")
-    return marked.withColumn("payload", F.when(is_response, F.col("payload"))).select(*Capture._fields)
+    stored = marked.withColumn("payload", F.when(is_response, F.col("payload")))
+    return stored.select(*Capture._fields)
 
 
 @dataclass(frozen=True)
