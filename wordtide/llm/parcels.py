@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -49,21 +49,27 @@ def meet_by_key(
     make_entries: Callable[[pa.RecordBatch], np.ndarray],
     meeting: Meeting,
     n_entries: float,
+    then: Meeting | None = None,
 ) -> DataFrame:
-    """The results of `meeting` as rows, for about `n_entries` made from batches of documents."""
+    """The results of `meeting` as rows, for about `n_entries` made from batches of documents.
+
+    With `then`, those results are the entries of a second meeting, whose results are returned.
+    """
     wanted = partitions_for(docs.sparkSession, n_entries, ENTRIES_PER_TASK)
     n_hops = max(1, math.ceil(math.log(wanted, MAX_FAN_OUT)))
     post = _Post(meeting, math.ceil(wanted ** (1 / n_hops)), n_hops, ENTRIES_PER_TASK)
 
+    def from_texts(batches: Batches) -> Iterator[np.ndarray]:
+        return map(make_entries, text_batches(batches))
+
     # In a fixed order, a task that is run again forms the same chunks and so the same parcels.
-    ordered = docs.sortWithinPartitions("doc_id")
-    parcels = map_partitions(ordered, partial(post.send_off, make_entries), _PARCELS)
-    for hop in range(1, n_hops):
-        arrived = parcels.repartitionById(post.n_buckets, "bucket")
-        parcels = map_partitions(arrived, partial(post.pass_on, hop), _PARCELS)
-    result = meeting.result
+    arrived = post.carry(docs.sortWithinPartitions("doc_id"), from_texts)
+    if then is not None:
+        results, post = post.results, replace(post, meeting=then)
+        arrived = post.carry(arrived, results)
+    result = post.meeting.result
     schema = ", ".join(f"`{name}` {_SQL_TYPES[result[name].itemsize]}" for name in result.names)
-    return map_partitions(parcels.repartitionById(post.n_buckets, "bucket"), post.deliver, schema)
+    return map_partitions(arrived, lambda batches: map(_fields, post.results(batches)), schema)
 
 
 @dataclass(frozen=True)
@@ -77,12 +83,16 @@ class _Post:
     def n_buckets(self) -> int:
         return self.fan_out**self.n_hops
 
-    def send_off(
-        self, make_entries: Callable[[pa.RecordBatch], np.ndarray], batches: Batches
-    ) -> Iterator[Columns]:
-        for entries in _chunks(map(make_entries, text_batches(batches)), self.chunk_size):
-            origin = int(mix(entries["key"]).sum()) % self.n_buckets
-            yield self._parcels(entries, origin, hop=0)
+    def carry(self, rows: DataFrame, entries: Callable[[Batches], Iterable]) -> DataFrame:
+        """Parcels of each partition's `entries`, with one partition for each final bucket."""
+
+        def send_off(batches: Batches) -> Iterator[Columns]:
+            for chunk in _chunks(entries(batches), self.chunk_size):
+                yield self._parcels(chunk, int(mix(chunk["key"]).sum()) % self.n_buckets, hop=0)
+
+        for step in (send_off, *(partial(self.pass_on, hop) for hop in range(1, self.n_hops))):
+            rows = map_partitions(rows, step, _PARCELS).repartitionById(self.n_buckets, "bucket")
+        return rows
 
     def pass_on(self, hop: int, batches: Batches) -> Iterator[Columns]:
         contents = []
@@ -93,13 +103,15 @@ class _Post:
         if contents:
             yield self._parcels(_unpack(sorted(contents), self.meeting.entry), here, hop)
 
-    def deliver(self, batches: Batches) -> Iterator[Columns]:
-        contents = []
+    def results(self, batches: Batches) -> Iterator[np.ndarray]:
+        """A bucket's results, in an order that does not depend on how its parcels arrived."""
+        settled, contents = [], []
         for batch in batches:
-            yield _fields(_unpack(_contents(batch, is_settled=True), self.meeting.result))
+            settled += _contents(batch, is_settled=True)
             contents += _contents(batch, is_settled=False)
+        yield from (_unpack([content], self.meeting.result) for content in sorted(settled))
         if contents:
-            yield _fields(self.meeting.settle(_unpack(contents, self.meeting.entry)))
+            yield self.meeting.settle(_unpack(sorted(contents), self.meeting.entry))
 
     def _parcels(self, entries: np.ndarray, here: int, hop: int) -> Columns:
         """Address each entry to the bucket that has this hop's digit from its key."""

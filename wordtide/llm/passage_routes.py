@@ -11,6 +11,7 @@ window one earlier holder is enough. Those are found by hash, in two steps:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -25,6 +26,7 @@ from wordtide.operators.lookup import look_up
 from wordtide.session import materialize
 
 _BYTES_PER_WORD = 5
+_REGION = "struct<doc_id:long, start:int, end:int>"
 
 
 def find_routes(texts: DataFrame, window: int) -> DataFrame:
@@ -34,23 +36,41 @@ def find_routes(texts: DataFrame, window: int) -> DataFrame:
     """
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     n_anchors = (n_bytes or 0) / _BYTES_PER_WORD * min(1, 4 / window)
-    anchors = meet_by_key(texts, partial(_anchors, window), _EarliestHolder(), n_anchors)
-    sides = F.array(
-        F.struct("doc_id", "start", "end"),
-        F.struct(
-            F.col("source_id").alias("doc_id"),
-            F.col("source_start").alias("start"),
-            F.col("source_end").alias("end"),
-        ),
-    )
-    extent = F.min("start").alias("start"), F.max("end").alias("end")
-    regions = materialize(anchors.select(F.inline(sides)).groupBy("doc_id").agg(*extent), "regions")
+    anchors = _route(texts, partial(_anchors, window), n_anchors)
+    own = F.struct("doc_id", "start", "end")
+    sources = F.struct("source_id", "source_start", "source_end").cast(_REGION)
+    sides = anchors.select(F.inline(F.array(own, sources))).groupBy("doc_id")
+    regions = sides.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    regions = materialize(regions, "regions")
 
     (n_windows,) = regions.agg(F.sum(F.col("end") - F.col("start"))).first()
     suspects = look_up(texts, regions, "doc_id")
-    shared = meet_by_key(suspects, partial(_windows, window), _EarliestHolder(), n_windows or 0)
-    source_extent = F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")
-    return materialize(shared.groupBy("doc_id", "source_id").agg(*extent, *source_extent), "routes")
+    return materialize(_route(suspects, partial(_windows, window), n_windows or 0), "routes")
+
+
+def _route(docs: DataFrame, make_entries: Callable, n_entries: float) -> DataFrame:
+    return meet_by_key(docs, make_entries, _EarliestHolder(), n_entries, _OnePerPair()).drop("key")
+
+
+class _OnePerPair:
+    """Merges a pair's routes, which are found in as many buckets as the pair shares keys."""
+
+    entry = result = np.dtype(
+        [(name, "i8") for name in ("key", "doc_id", "source_id")]
+        + [(name, "i4") for name in ("start", "end", "source_start", "source_end")]
+    )
+
+    def thin(self, routes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.settle(routes), routes[:0]
+
+    def settle(self, routes: np.ndarray) -> np.ndarray:
+        routes = routes.take(np.lexsort([routes["source_id"], routes["doc_id"]]))
+        firsts = equal_runs(routes["doc_id"], routes["source_id"])[:-1]
+        merged = routes.take(firsts)
+        for side in ("", "source_"):
+            merged[f"{side}start"] = np.minimum.reduceat(routes[f"{side}start"], firsts)
+            merged[f"{side}end"] = np.maximum.reduceat(routes[f"{side}end"], firsts)
+        return merged
 
 
 class _EarliestHolder:
@@ -61,30 +81,23 @@ class _EarliestHolder:
     """
 
     entry = np.dtype([("key", "i8"), ("doc_id", "i8"), ("start", "i4"), ("count", "i4")])
-    result = np.dtype(
-        [("doc_id", "i8"), ("source_id", "i8")]
-        + [(name, "i4") for name in ("start", "source_start", "end", "source_end")]
-    )
+    result = _OnePerPair.entry
 
     def thin(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         entries = entries.take(np.argsort(entries["key"]))
         runs = equal_runs(entries["key"])
         heads, key = runs[:-1], row_numbers(np.diff(runs))
-        doc_id, start, end = entries["doc_id"], entries["start"], entries["start"] + entries["count"]
-        source = np.minimum.reduceat(doc_id, heads)
+        doc_id, start = entries["doc_id"], entries["start"]
+        end, source = start + entries["count"], np.minimum.reduceat(doc_id, heads)
         later = doc_id != source[key]
         source_start = np.minimum.reduceat(np.where(later, 2**31 - 1, start), heads)
         source_end = np.maximum.reduceat(np.where(later, 0, end), heads)
         onward = entries["key"][heads], source, source_start, source_end - source_start
 
-        rows = np.flatnonzero(later)
-        rows = rows[np.lexsort([source[key[rows]], doc_id[rows]])]
-        pairs = doc_id[rows], source[key[rows]]
-        firsts = equal_runs(*pairs)[:-1]
-        starts = (np.minimum.reduceat(c, firsts) for c in (start[rows], source_start[key[rows]]))
-        ends = (np.maximum.reduceat(c, firsts) for c in (end[rows], source_end[key[rows]]))
-        routes = records(self.result, *(column[firsts] for column in pairs), *starts, *ends)
-        return records(self.entry, *onward), routes
+        key, doc_id = key[later], doc_id[later]
+        ranges = start[later], end[later], source_start[key], source_end[key]
+        routes = records(self.result, mix(doc_id).view(np.int64), doc_id, source[key], *ranges)
+        return records(self.entry, *onward), _OnePerPair().settle(routes)
 
     def settle(self, entries: np.ndarray) -> np.ndarray:
         return self.thin(entries)[1]
