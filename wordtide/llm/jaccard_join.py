@@ -146,7 +146,8 @@ class SegmentIndex:
         )
         pages = materialize(pages.withColumn("page", F.struct("key", "role", "block")), "pages")
         outline = F.collect_list(F.struct("page", "role", "size", "standing")).alias("outline")
-        outlines = materialize(pages.groupBy("key").agg(outline), "outlines")
+        # The outlines are as large as the probes that meet them, so a broadcast would save nothing.
+        outlines = Lookup(materialize(pages.groupBy("key").agg(outline), "outlines"), False)
 
         def is_sought(other: Column) -> Column:
             """Of a member, or of a page by the greatest size and standing on it."""
@@ -165,7 +166,7 @@ class SegmentIndex:
             component = other["standing"]["component_id"].alias("component_id")
             return F.struct(other["doc_id"].alias("doc_id"), component)
 
-        probes = look_up(placed.where(F.col("subset_turn") != NEVER), outlines, "key")
+        probes = outlines.join(placed.where(F.col("subset_turn") != NEVER), "key")
         probes = probes.withColumn("page", F.explode(F.filter("outline", is_sought)["page"]))
         probes = materialize(probes.drop("outline"), "probes")
         pages = pages.select("page", "members")
