@@ -47,4 +47,5 @@ def untidy(docs, *clashing, key="doc_id"):
     """The same rows twice over and once without an id, with extra columns of the given names."""
     without_ids = docs.selectExpr(f"CAST(NULL AS long) AS {key}", f"* EXCEPT ({key})")
     extras = [f"'extra' AS `{name}`" for name in (*clashing, "row", "count", "_salt", "a.b")]
+    extras.append("map('key', 1) AS a_map")
     return docs.union(docs).unionByName(without_ids).selectExpr("*", *extras)

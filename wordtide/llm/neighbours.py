@@ -142,12 +142,14 @@ class VectorIndex:
 
         def best_in_partition(batches: Batches) -> Iterator[Columns]:
             floors = np.full((len(queries), k), -np.inf)
-            for batch in _small_batches(batches):
+            for batch in (some.sort_by("vec_id") for some in _small_batches(batches)):
                 ids, lists = batch["vec_id"].to_numpy(), batch["list_no"].to_numpy()
                 is_other = query_ids[:, None] != ids
                 scores = np.where(is_other, queries @ as_matrix(batch["embedding"]).T, -np.inf)
                 floors = np.partition(np.hstack([floors, scores]), -k, axis=1)[:, -k:]
-                query, row = np.nonzero(is_other & (scores >= floors[:, :1]))
+                ties = is_other & (scores == floors[:, :1])
+                first_ties = ties & (ties.cumsum(axis=1) <= k)
+                query, row = np.nonzero((scores > floors[:, :1]) | first_ties)
                 yield query_ids[query], ids[row], scores[query, row], lists[row]
 
         return _best(map_partitions(self.rows, best_in_partition, f"{FOUND}, list_no int"), k)
