@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.small_library import REQUESTS, expected_rows
 from tests.support import assert_rows, frame, rows_of, settings
-from wordtide import Corpus, count, session
+from wordtide import Corpus, CountRequest, answer, count, session
 from wordtide.batch.answers import answer_requests, validate_requests
-from wordtide.operators import ranking
+from wordtide.operators import ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 
@@ -78,6 +79,17 @@ def test_the_words_are_read_once_and_stay_in_the_jvm(spark, data_dir, plan_of, q
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|title", plan)
 
 
+def test_only_the_chosen_texts_of_a_large_input_are_tokenized(spark, raw_corpus, monkeypatch):
+    monkeypatch.setattr(tallies, "NARROWED_FROM_BYTES", 1)
+    rows = spark.range(100).selectExpr("string(id) AS filename", "id % 10 AS shelf")
+    texts = rows.selectExpr("filename", "if(shelf = 3, 'a b', raise_error('tokenized')) AS text")
+    corpus = Corpus.from_texts(rows, texts)
+    assert_rows(count(corpus, limits={"shelf": 3}, groups=[], measures="WordCount"), [(20,)])
+    for name in ("nested limits", "limit on the grouped list", "explicit comparison"):
+        result = answer(raw_corpus, CountRequest.from_json(REQUESTS[name]))
+        assert_rows(result, expected_rows(REQUESTS[name]))
+
+
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, data_dir, plan_of):
     assert re.search(
         r"WindowGroupLimit .* 5, Partial", plan_of(search.top_documents_per_point(spark, data_dir))

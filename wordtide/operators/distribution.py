@@ -23,6 +23,11 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of the rows, from the sizes of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Give every row the columns of an ungrouped aggregate, as a scalar subquery and not a join."""
     total = totals.select(F.struct("*")).scalar()

@@ -12,7 +12,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from wordtide.functions.constants import constant
 from wordtide.session import materialize
@@ -78,7 +86,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, how)
         pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys)
         # The salt does not depend on the order of rows, so a retried task places them alike.
-        content = [rows[c.name] for c in rows.schema if not isinstance(c.dataType, MapType)]
+        content = [rows[c.name] for c in rows.schema if _can_hash(c.dataType)]
         salt = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *content), pieces))
         copies = F.explode(F.sequence(F.lit(0), pieces - 1))
         salted = rows.withColumn("_salt", salt.otherwise(0))
@@ -106,6 +114,14 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(fingerprint.isin(list(pieces)), listed).otherwise(1)
 
 
+def _can_hash(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_can_hash(part.dataType) for part in data_type)
+    if isinstance(data_type, ArrayType):
+        return _can_hash(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         return sum((_bytes(value[part.name], part.dataType) for part in data_type), _CELL_BYTES)

@@ -3,7 +3,7 @@
 Counts are added up per document before they are shuffled to meet the catalog, so however many
 rows a document has, it arrives as one. When results are split by word or topic, the chosen
 documents are looked up from the counts instead. Selections that read the same table share one
-scan of it.
+scan of it. Where limits choose few documents of a large raw input, only theirs are processed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from wordtide.functions.collation import Collation
 from wordtide.functions.logic import all_of, any_of
 from wordtide.operators.categories import with_category_ids
 from wordtide.operators.columns import list_columns
-from wordtide.operators.distribution import union_all
+from wordtide.operators.distribution import estimated_bytes, union_all
 from wordtide.operators.limits import check_patterns, passes
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.matching import TermMatcher
@@ -45,6 +45,9 @@ class Occurrences:
 
 ALL_WORDS = Occurrences()
 
+# Below this size, a raw input is processed sooner than the chosen documents could be looked up.
+NARROWED_FROM_BYTES = 256 * 2**20
+
 
 class DocumentTally:
     """The catalog joined with each document's hits for some selections.
@@ -80,7 +83,7 @@ class DocumentTally:
             documents = self._selected(catalog.select(*sorted({corpus.key, *fields})), selections)
             rows = self._split_documents(documents, counts_texts)
         else:
-            rows = self._whole_documents(catalog)
+            rows = self._whole_documents(catalog, selections)
 
         self._lists = [name for name in grouped_fields if name in list_columns(catalog)]
         for name in self._lists:
@@ -109,15 +112,17 @@ class DocumentTally:
         held = [F.isnotnull(self._required[Occurrences((term,))]) for term in selection.required]
         return all_of([passes(selection.limits, schema), *held])
 
-    def _whole_documents(self, catalog: DataFrame) -> DataFrame:
+    def _whole_documents(self, catalog: DataFrame, selections: Sequence[Selection]) -> DataFrame:
         if ALL_WORDS in self._counted and "nwords" in catalog.columns:
             self._counted[ALL_WORDS] = "nwords"
         wanted = (*self._counted.items(), *self._required.items())
-        return self._with_sums(catalog, {name: what for what, name in wanted if name != "nwords"})
+        columns = {name: what for what, name in wanted if name != "nwords"}
+        return self._with_sums(catalog, selections, columns)
 
     def _selected(self, catalog: DataFrame, selections: Sequence[Selection]) -> DataFrame:
         """The documents of any selection, stored if finding them takes a scan of the counts."""
-        documents = self._with_sums(catalog, {name: what for what, name in self._required.items()})
+        columns = {name: what for what, name in self._required.items()}
+        documents = self._with_sums(catalog, selections, columns)
         in_any = any_of(self._chooses_document(s, catalog.schema) for s in selections)
         chosen = documents.where(in_any)
         return materialize(chosen, "selected-documents") if self._required else chosen
@@ -133,11 +138,22 @@ class DocumentTally:
             hits = _sum_up(lookup.join(hits, key, "left_semi"), columns)
         return lookup.join(hits, key)
 
-    def _with_sums(self, catalog: DataFrame, columns: Mapping[str, Occurrences]) -> DataFrame:
+    def _with_sums(
+        self,
+        catalog: DataFrame,
+        selections: Sequence[Selection],
+        columns: Mapping[str, Occurrences],
+    ) -> DataFrame:
         if not columns:
             return catalog
-        sums = _sum_up(_scan(self._corpus, columns, [], self._collation), columns)
-        return catalog.join(sums, self._corpus.key, "left")
+        key, hits = self._corpus.key, _scan(self._corpus, columns, [], self._collation)
+        is_limited = self._corpus.vocabulary is None and all(s.limits.parts for s in selections)
+        if is_limited and estimated_bytes(hits) >= NARROWED_FROM_BYTES:
+            in_any = any_of(passes(selection.limits, catalog.schema) for selection in selections)
+            chosen = Lookup.of(materialize(catalog.where(in_any).select(key), "chosen-documents"))
+            # Spark tests a text's key against this join before it computes the text's tokens.
+            hits = chosen.join(hits, key, "left_semi") if chosen.is_small else hits
+        return catalog.join(_sum_up(hits, columns), key, "left")
 
 
 def tally_groups(
