@@ -99,14 +99,19 @@ class SegmentIndex:
         texts = texts_by_id(docs)
         members = _members(texts, similarity)
         is_copy = F.col("doc_id") != F.col("representative")
-        originals = look_up(texts, members.where(is_copy).select("doc_id"), "doc_id", "left_anti")
-        (n_shingles,) = members.where(~is_copy).agg(F.sum("n_shingles")).first()
+        copies = Lookup.of(members.where(is_copy).select("doc_id"))
+        # Copies only leave their representatives open. That costs less than shuffling all texts.
+        counted = copies.join(texts, "doc_id", "left_anti") if copies.is_small else texts
+        sizes = members.where(~is_copy) if copies.is_small else members
+        (n_shingles,) = sizes.agg(F.sum("n_shingles")).first()
         segments_per_shingle = 1.5 * (100 - similarity.percent) / similarity.percent + 0.01
 
         census = Census(similarity)
         n_entries = 2 * segments_per_shingle * (n_shingles or 0)
-        shared = meet_by_key(originals, census.entries, census, n_entries)
-        texts = materialize(look_up(texts, _open_sets(shared), "doc_id"), "open-texts")
+        open_sets = _open_sets(meet_by_key(counted, census.entries, census, n_entries))
+        if not copies.is_small:
+            open_sets = materialize(copies.join(open_sets, "doc_id", "left_anti"), "open-sets")
+        texts = materialize(look_up(texts, open_sets, "doc_id"), "open-texts")
 
         (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
         n_shingles, indexing = (n_bytes or 0) / 5, Indexing(similarity)

@@ -22,18 +22,15 @@ from pyspark.sql import functions as F
 from wordtide.llm.arrays import equal_runs, mix, records, row_numbers
 from wordtide.llm.parcels import meet_by_key
 from wordtide.llm.words import Words
-from wordtide.operators.lookup import look_up
+from wordtide.operators.lookup import Lookup
 from wordtide.session import materialize
 
 _BYTES_PER_WORD = 5
 _REGION = "struct<doc_id:long, start:int, end:int>"
 
 
-def find_routes(texts: DataFrame, window: int) -> DataFrame:
-    """`(doc_id, start, end, source_id, source_start, source_end)` for the pairs worth factoring.
-
-    The ranges are of the first words of windows, and `source_id` is always the smaller id.
-    """
+def find_suspects(texts: DataFrame, window: int) -> DataFrame:
+    """The texts that share an anchor with another, and the `start` and `end` of those windows."""
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     n_anchors = (n_bytes or 0) / _BYTES_PER_WORD * min(1, 4 / window)
     anchors = _route(texts, partial(_anchors, window), n_anchors)
@@ -41,10 +38,18 @@ def find_routes(texts: DataFrame, window: int) -> DataFrame:
     sources = F.struct("source_id", "source_start", "source_end").cast(_REGION)
     sides = anchors.select(F.inline(F.array(own, sources))).groupBy("doc_id")
     regions = sides.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    regions = materialize(regions, "regions")
+    regions = Lookup.of(materialize(regions, "regions"))
+    suspects = regions.join(texts, "doc_id")
+    # Where picking them out takes a shuffle of the texts, it is done only once.
+    return suspects if regions.is_small else materialize(suspects, "suspects")
+
 
-    (n_windows,) = regions.agg(F.sum(F.col("end") - F.col("start"))).first()
-    suspects = look_up(texts, regions, "doc_id")
+def find_routes(suspects: DataFrame, window: int) -> DataFrame:
+    """`(doc_id, source_id, start, end, source_start, source_end)` for the pairs worth factoring.
+
+    The ranges are of the first words of windows, and `source_id` is always the smaller id.
+    """
+    (n_windows,) = suspects.agg(F.sum(F.col("end") - F.col("start"))).first()
     return materialize(_route(suspects, partial(_windows, window), n_windows or 0), "routes")
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.passage_routes import find_routes
+from wordtide.llm.passage_routes import find_routes, find_suspects
 from wordtide.llm.relative_lz import FACTORS, factor_block
 from wordtide.llm.rows import nest, one_per_id, texts_by_id
 from wordtide.llm.tasks import (
@@ -50,8 +50,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    texts = texts_by_id(docs)
-    routes = find_routes(texts, window)
+    suspects = find_suspects(texts_by_id(docs), window)
+    texts, routes = suspects.select("doc_id", "text"), find_routes(suspects, window)
     (n_words,) = routes.agg(F.sum(F.col("source_end") - F.col("source_start") + window)).first()
     n_blocks = partitions_for(docs.sparkSession, n_words or 0, WORDS_PER_BLOCK)
 
