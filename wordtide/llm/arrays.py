@@ -104,3 +104,9 @@ def from_binary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, places, content = filled.buffers()
     offsets = np.frombuffer(places, np.int64)[filled.offset : filled.offset + len(filled) + 1]
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker would keep it between tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordtide.llm.arrays import from_binary, offsets_of, ranges, to_binary, to_lists
+from wordtide.llm.arrays import from_binary, offsets_of, ranges, release_memory, to_binary, to_lists
 
 # Every batch is compared with the whole cache, so batches are larger here than elsewhere.
 ENCODED_AT_ONCE = 4 * 2**20
@@ -65,6 +65,7 @@ class ChunkCache:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._chunks) + np.arange(len(new))
         self._add(distinct.take(new))
+        release_memory()
         return slots
 
     def _add(self, chunks: pa.Array) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from wordtide.llm.arrays import equal_runs, mix
 from wordtide.llm.tasks import Batches, Columns, map_partitions, partitions_for, text_batches
 
-ENTRIES_PER_TASK = 1_000_000
+ENTRIES_PER_TASK = 500_000
 MAX_FAN_OUT = 4096
 
 _PARCELS = "bucket int, is_settled boolean, content binary"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wordtide.llm.arrays import equal_runs, slices_within
+from wordtide.llm.arrays import equal_runs, release_memory, slices_within
 from wordtide.session import ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,6 +39,7 @@ def map_partitions(
         for columns in function(batch for batch in batches if batch.num_rows):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, struct)
 
