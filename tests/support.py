@@ -3,7 +3,6 @@
 import gzip
 import inspect
 import math
-import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
@@ -18,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordtide.filesystem import Location
-from wordtide.queries.periodicals import SCHEMAS
 
 
 def frame(spark, schema, rows):
@@ -57,13 +55,11 @@ def assert_same(actual, expected):
 
 
 def duck(data_dir):
-    """A DuckDB connection with the periodicals tables as views."""
+    """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect(config={"autoinstall_known_extensions": False})
-    for name in SCHEMAS:
-        path = f"{data_dir}/{name}.parquet"
-        connection.read_parquet(
-            f"{path}/*.parquet" if os.path.isdir(path) else path
-        ).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else str(path)
+        connection.read_parquet(files).create_view(path.stem)
     return connection
 
 
