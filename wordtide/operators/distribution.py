@@ -8,11 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Parquet file of up to this size may be one row group, which only one of its splits can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits. Large inputs are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if estimated_bytes(scan) <= _ROW_GROUP_BYTES:
+        n_splits = min(n_splits, len(scan.inputFiles()) or n_splits)
+    return scan.repartition(cores) if n_splits * 2 <= cores else scan
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
