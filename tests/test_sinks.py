@@ -59,6 +59,20 @@ def test_results_nest_by_any_number_of_groups(spark, tmp_path):
     assert json.loads(folder_text(tmp_path / "none")) == [1, 0.5]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_json_object_is_written_by_many_tasks(spark, tmp_path):
+    rows = [("en", f"w{n // 7}", n % 7 or None, n) for n in range(700)] + [("fr", None, 1, 0)]
+    result, folder = frame(spark, "lang string, word string, year int, n long", rows), tmp_path / "a"
+    nested_json.write_result_json(result, ["lang", "word", "year"], str(folder), rows_per_line=10)
+    *english, french = folder_text(folder).splitlines()
+    expected = {}
+    for _, word, year, n in rows[:-1]:
+        expected.setdefault(word, {})[json.dumps(year)] = [n]
+    assert json.loads("\n".join(english)) == {"en": expected}
+    assert french == '{"fr":{"null":{"1":[0]}}}'
+    assert len(english) == 70 and len(list(folder.glob("part-*"))) > 4
+
+
 def test_word_lists_keep_every_word(spark, tmp_path):
     words = ['"', "\\", "\\N", "\\t", "\t", "a\\\n\\\\", "NULL", " ", "﻿", "\x00"]
     rows = [(number, word, 5) for number, word in enumerate(words, 1)]

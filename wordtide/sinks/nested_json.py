@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.columns import by_position
+from wordtide.operators.ranking import number_rows_within
+
+ROWS_PER_LINE = 100_000
 
 
 def nest_result(result: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -16,11 +19,10 @@ def nest_result(result: DataFrame, groups: Sequence[str]) -> DataFrame:
     Each further group is a level of keys in ascending order, with null last as `"null"`. A leaf
     is the list of the other columns. Without groups the result is one row holding that list.
 
-    A row holds all result rows of its key, so the group with the most values should come first.
+    A row holds all result rows of its key, so the further groups must have few values, as years
+    do. `write_result_json` has no such limit.
     """
-    measures = [_json(F.col(name)) for name in result.columns if name not in groups]
-    leaf = F.format_string("[%s]", F.concat_ws(",", *measures))
-    nested = result.select(*groups, leaf.alias("result_json"))
+    nested = _leaves(result, groups)
     for depth in range(len(groups) - 1, 0, -1):
         key = F.col(groups[depth])
         members = F.collect_list(F.struct(key.isNull(), key, _member(key).alias("_text")))
@@ -36,17 +38,68 @@ def write_nested(nested: DataFrame, folder: str) -> None:
     nested.select(line).write.text(folder)
 
 
-def write_result_json(result: DataFrame, groups: Sequence[str], folder: str) -> None:
-    """Nest a result and write it as JSON lines."""
+def write_result_json(
+    result: DataFrame, groups: Sequence[str], folder: str, rows_per_line: int = ROWS_PER_LINE
+) -> None:
+    """Write a result of any size to a new folder, one JSON object per value of the first group.
+
+    An object takes one line. If it has more than `rows_per_line` result rows it goes on in the next
+    lines, and maybe in the next file by name, so that no task holds it whole.
+    """
+    if rows_per_line < 1:
+        raise ValueError("rows_per_line must be at least 1")
     plain = by_position(result)
     keys = [plain.columns[result.columns.index(group)] for group in groups]
-    write_nested(nest_result(plain, keys), folder)
+    leaves = _leaves(plain, keys)
+    if len(keys) < 2:
+        write_nested(leaves, folder)
+    else:
+        _bounded_lines(leaves, keys, rows_per_line).write.text(folder)
+
+
+def _leaves(result: DataFrame, groups: Sequence[str]) -> DataFrame:
+    measures = [_json(F.col(name)) for name in result.columns if name not in groups]
+    leaf = F.format_string("[%s]", F.concat_ws(",", *measures))
+    return result.select(*groups, leaf.alias("result_json"))
+
+
+def _bounded_lines(leaves: DataFrame, groups: Sequence[str], rows_per_line: int) -> DataFrame:
+    """Each row writes its leaf and the text up to the next one, so a line can end after any row."""
+    order, place = [F.asc_nulls_last(group) for group in groups[1:]], F.col("place")
+    keyed = leaves.withColumn("outer", F.struct(groups[0]))
+    rows = number_rows_within(keyed, "outer", order, "place")
+    successors = rows.select("outer", (place - 1).alias("place"), F.struct(*groups).alias("next"))
+    opening = F.when(place == 1, F.concat(F.lit("{"), _path([F.col(name) for name in groups])))
+    text = F.concat_ws("", opening, "result_json", _way_to_next(groups)).alias("text")
+    line = F.array_join(F.sort_array(F.collect_list(F.struct(place, text)))["text"], "")
+    return (
+        rows.join(successors, ["outer", "place"], "left")
+        .groupBy("outer", F.floor((place - 1) / rows_per_line).alias("line_no"))
+        .agg(line.alias("line"))
+        .orderBy("outer", "line_no")
+        .select("line")
+    )
+
+
+def _way_to_next(groups: Sequence[str]) -> Column:
+    """Close the objects that the row `next` is not in, and open those that it is."""
+    keys = [F.col("next")[name] for name in groups]
+    way = F.when(F.isnull("next"), "}" * len(groups))
+    for depth in range(1, len(groups) - 1):
+        turn = F.concat(F.lit("}" * (len(groups) - 1 - depth) + ","), _path(keys[depth:]))
+        way = way.when(~keys[depth].eqNullSafe(F.col(groups[depth])), turn)
+    return way.otherwise(F.concat(F.lit(","), _path(keys[-1:])))
 
 
 def _json(value: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(value)), r"(?s)^\[(.*)\]\z", 1)
 
 
+def _path(keys: Sequence[Column]) -> Column:
+    """`"a":{"b":{"c":` for three keys."""
+    names = (_json(F.coalesce(key.cast("string"), F.lit("null"))) for key in keys)
+    return F.concat(F.concat_ws(":{", *names), F.lit(":"))
+
+
 def _member(key: Column) -> Column:
-    name = _json(F.coalesce(key.cast("string"), F.lit("null")))
-    return F.concat(name, F.lit(":"), "result_json")
+    return F.concat(_path([key]), "result_json")
