@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,19 @@ from wordtide.corpus import Corpus
 from wordtide.functions.collation import Collation
 from wordtide.functions.logic import any_of
 from wordtide.functions.measures import BASE_COUNTS, Measure, never_zero
+from wordtide.operators.columns import list_columns
 from wordtide.operators.distribution import union_all, with_totals
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.matching import expand_terms
 from wordtide.operators.ngrams import add_up
 from wordtide.operators.tallies import catalog_with, tally_groups
-from wordtide.request import CountRequest, Selection
+from wordtide.request import TOPIC, WORD_GROUPS, CountRequest, Selection
 from wordtide.session import materialize
 
 LimitMapping = Mapping[str, Any]
+Names = Mapping[Selection, str]
+
+_UNITS = ("words", "texts")
 
 
 def count(
@@ -112,22 +117,18 @@ def base_counts(corpora: Sequence[Corpus], request: CountRequest) -> DataFrame:
     Corpora are added up by field value and word, never by id. A group appears if either set is
     found in it; with a starred group, if the search set is.
     """
-
-    def tally(names: Mapping[Selection, str], groups: Sequence[str]) -> DataFrame:
-        parts = [tally_groups(corpus, request, names, groups) for corpus in corpora]
-        if len(parts) == 1:
-            return parts[0]
-        sums = [F.sum(name).alias(name) for name in parts[0].columns if name not in groups]
-        return union_all(parts).groupBy(*groups).agg(*sums)
-
     searches = _named("_search", [series.search for series in request.series])
     comparisons = _named("_comparison", [series.comparison for series in request.series])
-    if request.has_starred_group and comparisons:
-        parents = tally(comparisons, request.shared_groups)
-        wide = _with_parents(tally(searches, request.groups), parents, request.shared_groups)
-    else:
+    if not (request.has_starred_group and comparisons):
         searches = comparisons = comparisons | searches
-        wide = tally(searches, request.groups)
+        wide = _tally(corpora, request, searches, request.groups)
+    elif all(_children_add_up(corpus, request) for corpus in corpora):
+        children, parents = _roll_up(corpora, request, searches, comparisons)
+        wide = _with_parents(children, parents, request.shared_groups, is_stored=True)
+    else:
+        parents = _tally(corpora, request, comparisons, request.shared_groups)
+        children = _tally(corpora, request, searches, request.groups)
+        wide = _with_parents(children, parents, request.shared_groups, is_stored=False)
 
     rows = [
         _series_row(request, number, searches[series.search], comparisons.get(series.comparison))
@@ -179,7 +180,57 @@ def _named(prefix: str, selections: Sequence[Selection | None]) -> dict[Selectio
     return {selection: f"{prefix}_{index}" for index, selection in enumerate(distinct)}
 
 
-def _with_parents(children: DataFrame, parents: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _tally(
+    corpora: Sequence[Corpus], request: CountRequest, names: Names, groups: Sequence[str]
+) -> DataFrame:
+    parts = [tally_groups(corpus, request, names, groups) for corpus in corpora]
+    return parts[0] if len(parts) == 1 else _sum_by(union_all(parts), groups)
+
+
+def _sum_by(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in tallies.columns if name not in groups]
+    return tallies.groupBy(*groups).agg(*sums)
+
+
+def _children_add_up(corpus: Corpus, request: CountRequest) -> bool:
+    """Whether summing the starred groups gives their parents, and saves a scan of raw counts.
+
+    The values of a list overlap, so they never do. Among word groups it pays only where all words
+    of the compared documents are split anyway.
+    """
+    if corpus.vocabulary is not None or "nwords" in corpus.catalog.columns:
+        return False
+    splits = {group for group in request.groups if group in WORD_GROUPS or group == TOPIC}
+    starred_fields = set(request.groups).difference(request.shared_groups, splits)
+    if starred_fields.intersection(list_columns(catalog_with(corpus, starred_fields))):
+        return False
+    is_whole = all(one == other == Selection(one.limits) for one, other in request.series)
+    return not splits or (splits == {"unigram"} and is_whole)
+
+
+def _roll_up(
+    corpora: Sequence[Corpus], request: CountRequest, searches: Names, comparisons: Names
+) -> tuple[DataFrame, DataFrame]:
+    """The stored tallies of the search sets, and those of their parents, from one scan."""
+    both, shared = comparisons | searches, request.shared_groups
+    split = materialize(_tally(corpora, request, both, request.groups), "children")
+
+    def tallies(names: Names) -> list[Column]:
+        pairs = [(f"{both[s]}_{unit}", f"{names[s]}_{unit}") for s in names for unit in _UNITS]
+        return [F.col(column).alias(name) for column, name in pairs]
+
+    parts = split.select(*shared, *tallies(comparisons))
+    if request.counts_texts and "unigram" in set(request.groups).difference(shared):
+        # A document lies under each of its words, so documents are counted in the catalog alone.
+        bare = [replace(one, catalog=one.catalog.withColumn("nwords", F.lit(0))) for one in corpora]
+        words = parts.drop(*(f"{name}_texts" for name in comparisons.values()))
+        parts = union_all([words, _tally(bare, request, comparisons, shared)])
+    return split.select(*request.groups, *tallies(searches)), _sum_by(parts, shared)
+
+
+def _with_parents(
+    children: DataFrame, parents: DataFrame, groups: Sequence[str], is_stored: bool
+) -> DataFrame:
     """Give each row its parent group's tallies. One parent may have most of the rows."""
     if not groups:
         return with_totals(children, parents)
@@ -187,14 +238,14 @@ def _with_parents(children: DataFrame, parents: DataFrame, groups: Sequence[str]
     key = F.struct(*groups)
     lookup = Lookup.of(materialize(parents.withColumn("_parent", key).drop(*groups), "parents"))
     keyed = children.withColumn("_parent", key)
-    rows = keyed if lookup.is_small else materialize(keyed, "children")
+    rows = keyed if lookup.is_small or is_stored else materialize(keyed, "children")
     return lookup.join(rows, "_parent", "left").drop("_parent")
 
 
 def _series_row(request: CountRequest, number: int, search: str, comparison: str | None) -> Column:
     """One series' base counts, picked from the tallies with these names."""
     sides = [search, comparison] if comparison else [search]
-    tallies = [f"{side}_{unit}" for side in sides for unit in ("words", "texts")]
+    tallies = [f"{side}_{unit}" for side in sides for unit in _UNITS]
     counts = [F.coalesce(tally, F.lit(0)).alias(name) for tally, name in zip(tallies, BASE_COUNTS)]
     deciding = [search] if request.has_starred_group else sides
     found = any_of(F.isnotnull(f"{side}_words") for side in deciding)

@@ -120,12 +120,11 @@ class DocumentTally:
         return self._with_sums(catalog, selections, columns)
 
     def _selected(self, catalog: DataFrame, selections: Sequence[Selection]) -> DataFrame:
-        """The documents of any selection, stored if finding them takes a scan of the counts."""
+        """The documents of any selection, stored so that measuring and joining them is cheap."""
         columns = {name: what for what, name in self._required.items()}
         documents = self._with_sums(catalog, selections, columns)
         in_any = any_of(self._chooses_document(s, catalog.schema) for s in selections)
-        chosen = documents.where(in_any)
-        return materialize(chosen, "selected-documents") if self._required else chosen
+        return materialize(documents.where(in_any), "selected-documents")
 
     def _split_documents(self, documents: DataFrame, counts_texts: bool) -> DataFrame:
         """Broadcast documents filter the hits before any shuffle; otherwise sums come first."""
