@@ -113,6 +113,14 @@ REQUESTS = {
     "starred limit": _request({"word": "cat", "*author": "Ames"}, "year", _ALL_COUNTS),
     "starred group": _request({}, "*author year", f"{_ALL_COUNTS} TextPercent"),
     "starred words": _request({"word": ["cat", "dog"]}, "tags *unigram", "WordsPerMillion TFIDF"),
+    "every word starred": _request({}, "tags *unigram", f"{_ALL_COUNTS} TFIDF"),
+    "everything starred": _request([{}, {"year": 1900}], "*unigram *author", _ALL_COUNTS),
+    "a field starred under words": _request({}, "unigram *year", _ALL_COUNTS),
+    "a word's share of its parent": _request({"word": "cat"}, "*author tags", _ALL_COUNTS),
+    "either range": _request(
+        {"$or": [{"year": {"$gt": 1880, "$lte": "1900"}}, {"issue": {"$gte": -3, "$lt": 7.6}}]},
+        "year issue",
+    ),
     "explicit comparison": _request(
         {"word": "cat", "year": 1880}, "issue", _RATES, compare_limits={"word": "dog", "year": 1910}
     ),

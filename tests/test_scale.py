@@ -1,5 +1,6 @@
 """What keeps the jobs working on large, skewed data: plan shapes and the placement of rows."""
 
+import json
 import re
 from collections import Counter
 from unittest import mock
@@ -12,6 +13,7 @@ from tests.small_library import REQUESTS, expected_rows
 from tests.support import assert_rows, frame, rows_of, settings
 from wordtide import Corpus, CountRequest, answer, count, session
 from wordtide.batch.answers import answer_requests, validate_requests
+from wordtide.batch.scopes import Scopes
 from wordtide.operators import ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
@@ -96,9 +98,9 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, data_dir, p
     )
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize("query", [builds.build_corpus, text.encode_ngrams, terms.group_by_bigram])
-def test_texts_are_tokenized_once_and_never_joined(spark, data_dir, monkeypatch, query):
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plan of everything that the test writes or collects."""
     plans = []
 
     def watch(owner, action, frame_of):
@@ -113,12 +115,47 @@ def test_texts_are_tokenized_once_and_never_joined(spark, data_dir, monkeypatch,
     for action in ("parquet", "text"):
         watch(DataFrameWriter, action, lambda writer: writer._df)
     watch(type(spark.range(0)), "collect", lambda rows: rows)
+    return plans
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("query", [builds.build_corpus, text.encode_ngrams, terms.group_by_bigram])
+def test_texts_are_tokenized_once_and_never_joined(spark, data_dir, plans, query):
     query(spark, data_dir).limit(1).collect()
     (reading,) = [plan for plan in plans if "text:string" in plan]
     assert reading.count("regexp_extract_all") == 1
     assert not re.search("Join|hashpartitioning", reading)
 
 
+@pytest.mark.parametrize("query", [keyness.tfidf, trends.word_year_table])
+def test_starred_words_and_their_parents_share_a_scan(spark, data_dir, plans, query):
+    query(spark, data_dir).limit(1).collect()
+    assert "".join(plans).count("ngram:string") == 1
+
+
+def test_the_catalog_is_prepared_once_for_a_word_table(spark, data_dir, plans):
+    keyness.dunning_texts(spark, data_dir).limit(1).collect()
+    assert sum("pub_date:string" in plan for plan in plans) == 1
+
+
+def test_a_batched_limit_meets_few_cells_beyond_its_own(spark):
+    catalog = spark.range(-2000, 2000).selectExpr("string(id) filename", "id AS day", "1L nwords")
+    covered = [
+        (1, {"day": -7}),
+        (100, {"day": {"$gte": -50, "$lt": 50}}),
+        (12, {"$or": [{"day": [3, "900"]}, {"day": {"$gt": 1000, "$lte": 1010}}]}),
+        (2, {"$and": [{"day": {"$ne": 5}}, {"filename": ["4", "5", 6]}]}),
+    ]
+    asked = [{"search_limits": one, "groups": [], "counttype": "TextCount"} for _, one in covered]
+    texts = frame(spark, "request string", [(json.dumps(request),) for request in asked])
+    sides = validate_requests(Corpus(catalog), texts).select(F.inline("sides"))
+    scopes = Scopes(session.materialize(sides.select("scope.*"), "test"), Corpus(catalog))
+    members = dict(scopes.members().groupBy("scope_id").count().collect())
+    met = dict(scopes.candidates().groupBy("scope_id").count().collect())
+    assert sorted(members.values()) == sorted(size for size, _ in covered)
+    assert all(met[scope] <= 3 * size for scope, size in members.items())
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_one_parent_or_series_does_not_gather_its_rows_in_one_task(spark):
     words = spark.range(8000).selectExpr("string(id % 2) filename", "string(id) word", "1L freq")

@@ -4,6 +4,7 @@
 requests in a server's logs. Here the requests stay rows:
 
     flatten    validates each request and splits its series into search and comparison *sides*
+    anchors    turns listed values and ranges into join keys
     scopes     finds which documents each different set of metadata limits covers
     postings   finds where each different term occurs, in one scan per count table
     sides      joins the two into the base counts of each different side
