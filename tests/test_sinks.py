@@ -62,7 +62,8 @@ def test_results_nest_by_any_number_of_groups(spark, tmp_path):
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_large_json_object_is_written_by_many_tasks(spark, tmp_path):
     rows = [("en", f"w{n // 7}", n % 7 or None, n) for n in range(700)] + [("fr", None, 1, 0)]
-    result, folder = frame(spark, "lang string, word string, year int, n long", rows), tmp_path / "a"
+    result = frame(spark, "lang string, word string, year int, n long", rows)
+    folder = tmp_path / "result"
     nested_json.write_result_json(result, ["lang", "word", "year"], str(folder), rows_per_line=10)
     *english, french = folder_text(folder).splitlines()
     expected = {}
