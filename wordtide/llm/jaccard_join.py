@@ -6,8 +6,8 @@
 4. Candidates are verified on their actual shingles. Indexed texts stay in blocks of bounded size,
    and a text travels once to each block that holds any of its candidates.
 
-`pigeonhole` explains steps 2 and 3. Nothing is capped or sampled, and hashes only choose what to
-verify, short of a collision among the 64-bit shingle hashes of one pair.
+`pigeonhole` explains steps 2 and 3, and `verification` step 4. Nothing is capped or sampled, and
+hashes only choose what to verify, short of a collision among one pair's 64-bit shingle hashes.
 
 In every function, rows without a `doc_id` are left out, and of rows that repeat one the greatest
 text is the document. A null text is empty, and no documents give no rows.
@@ -15,9 +15,8 @@ text is the document. A null text is empty, and no documents give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,14 +26,8 @@ from wordtide.llm.components import connected_components
 from wordtide.llm.parcels import meet_by_key
 from wordtide.llm.pigeonhole import DELETION, GUEST, NEVER, POSTINGS, Census, Indexing, Similarity
 from wordtide.llm.rows import nest, one_per_id, texts_by_id
-from wordtide.llm.tasks import (
-    Batches,
-    Columns,
-    map_partitions,
-    map_text,
-    partitions_for,
-    visit_blocks,
-)
+from wordtide.llm.tasks import map_partitions, map_text, partitions_for, visit_blocks
+from wordtide.llm.verification import verify
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.session import materialize
 
@@ -220,7 +213,7 @@ class SegmentIndex:
         rows = rows.withColumns(
             {"text": F.col("text").cast("binary"), "is_visitor": F.isnotnull("partners")}
         )
-        compare = partial(_compare, self.similarity)
+        compare = partial(verify, self.similarity)
         links = visit_blocks(rows, self.n_blocks, compare, "a long, b long, similarity double")
         return materialize(links, "links")
 
@@ -255,27 +248,3 @@ def _open_sets(shared: DataFrame) -> DataFrame:
 def _tie_breaker() -> Column:
     """Makes equally popular sets agree on one hub in all their lists."""
     return F.xxhash64("doc_id") / 2.0**90
-
-
-def _compare(similarity: Similarity, hosts: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
-    """Verify each visitor's partners, up to one link for each component among them."""
-    row_of = {doc_id: row for row, doc_id in enumerate(hosts["doc_id"].to_pylist())}
-
-    @cache
-    def set_of(doc_id: int) -> set[bytes]:
-        return similarity.shingles(hosts["text"][row_of[doc_id]].as_py())
-
-    for batch in visitors:
-        links = []
-        visits = zip(batch["doc_id"].to_pylist(), batch["text"], batch["partners"])
-        for doc_id, text, partners in visits:
-            own, reached = similarity.shingles(text.as_py()), set()
-            for partner_id, component in (partner.values() for partner in partners.as_py()):
-                if component not in reached:
-                    common = len(own & set_of(partner_id))
-                    union = len(own) + len(set_of(partner_id)) - common
-                    if 100 * common >= similarity.percent * union:
-                        links.append((*sorted([doc_id, partner_id]), common / union))
-                        reached.add(component)
-        if links:
-            yield list(zip(*links))

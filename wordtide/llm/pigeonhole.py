@@ -64,6 +64,10 @@ class Similarity:
         shifted = (words[place:] for place in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted)))
 
+    def links(self, n_common: int, size: int, other_size: int) -> bool:
+        """Whether two sets of these sizes link if they have so many shingles in common."""
+        return 100 * n_common >= self.percent * (size + other_size - n_common)
+
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sets of many texts: the 64-bit hashes of all their shingles, and each set's size."""
         words = Words(pc.ascii_lower(texts))
