@@ -13,6 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tests.llm.test_pii import PATTERNS, pattern_spans
 from tests.support import assert_same
 from wordtide.llm import queries, queries_sql
 from wordtide.llm.bin_evolution import lower_bound
@@ -23,6 +24,8 @@ STATEMENTS = {
     queries.archive_pages: queries_sql.ARCHIVED_PAYLOADS,
     queries.group_near_duplicates: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.cut_passages: queries_sql.WORDS_LEFT_BY_PASSAGE_CUTS,
+    queries.mine_phrases: queries_sql.COHESIVE_PHRASES,
+    queries.search_benchmark: queries_sql.BEST_LEXICAL_MATCHES,
 }
 OTHERS = (
     queries.piece_round_trip,
@@ -31,6 +34,7 @@ OTHERS = (
     queries.pack_sequences,
     queries.export_token_ids,
     queries.search_embeddings,
+    queries.scan_personal_data,
 )
 
 
@@ -63,7 +67,7 @@ def checksum(ids):
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_a_job_equals_its_sql(results, data_dir, job):
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "benchmark"):
             connection.register(name, pq.read_table(os.path.join(data_dir, f"{name}.parquet")))
         expected = connection.sql(STATEMENTS[job])
         assert list(results[job][0].asDict()) == expected.columns
@@ -104,6 +108,14 @@ def test_secrets(results, texts):
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_personal_data(results, texts):
+    for row, text in zip(results[queries.scan_personal_data], texts.values(), strict=True):
+        spans = pattern_spans(text)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = [[span[0] for span in spans].count(kind) for kind in PATTERNS]
+        assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_packing_is_whole_and_tight(results, texts):
     rows, ids = results[queries.pack_sequences], token_ids(texts, queries.BYTE_VOCABULARY, 0)
     assert all(r.ids_crc32 == checksum(ids[r.doc_id][r.start :][: r.length]) for r in rows)

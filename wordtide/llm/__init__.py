@@ -4,13 +4,16 @@
     jaccard_join      find every group of near duplicates, exactly
     substring_dedup   cut passages that an earlier document holds
     secret_scan       find and redact credentials
+    pii               find and redact personal data
     packing           fill sequences of a fixed length
     fingerprints      compact MinHash sketches
     sentence_pieces   SentencePiece encoding and decoding
     token_files       token ids as Parquet
     warc              dictionary-compressed web archives
     neighbours        approximate nearest neighbours
+    lexical_search    rank documents for text queries, exactly
+    collocations      mine each language's cohesive phrases
 
 Documents are rows with an integer `doc_id` and a `text`. The rest of the library does not depend
-on this subpackage, which also needs `tokenizers`, `sentencepiece` and `zstandard`.
+on this subpackage, which also needs `tokenizers`, `sentencepiece`, `zstandard` and `pyahocorasick`.
 """

@@ -1,15 +1,20 @@
-"""Ready-made jobs over the tables `documents`, `labels`, `pages` and `embeddings`.
+"""Ready-made jobs over the tables `documents`, `labels`, `pages`, `embeddings` and `benchmark`.
 
-Each applies one operator to a whole table, and reports on every row.
+Each applies one operator to a whole table. The jobs that look at one text at a time (encoding it,
+scoring it, or scanning it for secrets or personal data) report on every row, even one with a null
+or repeated id, and phrase mining counts every row. The others take one row for each id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import quality
+from wordtide.llm import lexical_search, pii, quality
 from wordtide.llm.additive_model import AdditiveModel
+from wordtide.llm.collocations import mine_collocations
 from wordtide.llm.jaccard_join import near_duplicate_groups
 from wordtide.llm.neighbours import nearest_neighbours
 from wordtide.llm.packing import pack_documents
@@ -67,21 +72,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, with the number and a digest of those that the patterns found."""
     docs = table(spark, data_dir, "documents")
-    spans = secret_spans(F.col("text"), fit_secret_tagger(docs))
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
-
-    def listed(some: Column) -> Column:
-        texts = F.transform(some, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
-        return F.array_join(texts, ",")
-
-    return docs.select("doc_id", spans.alias("spans")).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
-        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    return _span_report(docs, secret_spans(F.col("text"), fit_secret_tagger(docs)), PATTERNS)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +107,37 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to each one whose id is divisible by 20."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two or three words."""
+    return mine_collocations(table(spark, data_dir, "documents"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs, items = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    index = lexical_search.build_index(docs, scratch_folder(spark, "lexical-index"))
+    return lexical_search.search(index, items, k=50)
+
+
+def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with the number and a digest of those of the base kinds."""
+    docs = table(spark, data_dir, "documents")
+    return _span_report(docs, pii.pii_spans(F.col("text")), pii.BASE_KINDS)
+
+
+def _span_report(docs: DataFrame, spans: Column, base_kinds: Collection[str]) -> DataFrame:
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(some: Column) -> Column:
+        texts = F.transform(some, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
+        return F.array_join(texts, ",")
+
+    return docs.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

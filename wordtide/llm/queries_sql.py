@@ -59,3 +59,58 @@ WORDS_LEFT_BY_PASSAGE_CUTS = f"""
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
         sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
     FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+COHESIVE_PHRASES = rf"""
+    WITH clauses AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+            unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+        FROM documents
+    ), occurrences AS (
+        SELECT lang, unnest(flatten([
+            [array_to_string(words[i:i + more], ' ') FOR i IN range(1, len(words) + 1 - more)]
+            FOR more IN [0, 1, 2]])) AS phrase
+        FROM clauses
+    ), counts AS (
+        SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+        FROM occurrences GROUP BY lang, phrase HAVING f >= 10
+    ), cuts AS (
+        SELECT *, unnest(range(1, len(words))) AS k FROM counts
+    ), scored AS (
+        SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r, k, x.phrase AS head, y.phrase AS tail,
+            (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+        FROM cuts c
+        JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(c.words[:k], ' ')
+        JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(c.words[k + 1:], ' ')
+    ), absorbed AS (
+        SELECT lang, head AS phrase FROM scored WHERE 100 * a >= 50 * l
+        UNION SELECT lang, tail FROM scored WHERE 100 * a >= 50 * r
+    ), weakest AS (
+        SELECT * FROM scored ANTI JOIN absorbed USING (lang, phrase)
+        QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM weakest JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM clauses GROUP BY lang)
+        USING (lang)
+    QUALIFY rank <= 2000"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BEST_LEXICAL_MATCHES = f"""
+    WITH postings AS (
+        SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+            count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY doc_id, term
+    ), totals AS (
+        SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+    ), scores AS (
+        SELECT item_id, doc_id, sum(
+            floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms)))
+        )::BIGINT AS score
+        FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+        JOIN postings USING (term), totals GROUP BY ALL
+    )
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+        doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 50"""
