@@ -36,24 +36,22 @@ def plain_collocations(rows, max_words=3, min_count=10, top=2000):
     candidates = {key: a for key, a in f.items() if " " in key[1] and a >= min_count}
     found = defaultdict(list)
     for (lang, phrase), a in candidates.items():
-        around = [n for (of, p), n in candidates.items() if of == lang and p != phrase
-                  if f" {phrase} " in f" {p} "]
-        if not any(100 * n >= 50 * a for n in around):
+        others = {p: n for (of, p), n in candidates.items() if of == lang and p != phrase}
+        if not any(100 * n >= 50 * a for p, n in others.items() if f" {phrase} " in f" {p} "):
             words = phrase.split(" ")
             parts = [(" ".join(words[:k]), " ".join(words[k:])) for k in range(1, len(words))]
             cuts = [(f[lang, head], f[lang, tail]) for head, tail in parts]
-            score, _, *sides = min((10**6 * a * a // (x * y), k, x, y) for k, (x, y) in enumerate(cuts))
-            found[lang].append((phrase, a, *sides, f[lang, ""], score))
-    return [
-        (lang, rank, *row)
-        for lang, own in found.items()
-        for rank, row in enumerate(sorted(own, key=lambda r: (-r[5], -r[1], r[0].encode()))[:top], 1)
-    ]
+            scores = [10**6 * a * a // (x * y) for x, y in cuts]
+            weakest = scores.index(min(scores))
+            found[lang].append((phrase, a, *cuts[weakest], f[lang, ""], scores[weakest]))
+    for own in found.values():
+        own.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
+    return [(lang, rank, *row) for lang in found for rank, row in enumerate(found[lang][:top], 1)]
 
 
 def chatter(seed, n_words):
     draw = random.Random(seed)
-    stock = ["the", "The", "of", "a", "new york", "ad hoc", "É", "é", "𝒳", "￿", "x y z", ",", "\n"]
+    stock = "the|The|of|a|new york|ad hoc|É|é|𝒳|ｚ|x y z|,|\n".split("|")
     return " ".join(draw.choices(stock, k=n_words))
 
 
@@ -63,7 +61,7 @@ def texts_of(spark, rows):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.tuples(st.sampled_from(["", "e n"]), st.none() | st.text("aB é\t.\n", max_size=30))),
+    st.lists(st.tuples(st.sampled_from(["", "e n"]), st.none() | st.text("aB é\t.\n"))),
     st.integers(1, 4),
     st.sampled_from([1, 5, 1000]),
 )
@@ -125,7 +123,8 @@ def test_collocations_equal_plain_counting(spark, options):
 def test_repeated_rows_count_and_other_columns_are_not_read(spark):
     rows = [("en", "no no no no no no"), ("en", None), ("en", "to be or not " * 400_000)]
     docs = frame(spark, DOCUMENTS, [(n, *row) for n, row in enumerate(rows)])
-    tripled = [(*row[:3], *(3 * n for n in row[3:7]), row[7]) for row in plain_collocations(rows, 3, 4)]
+    once = plain_collocations(rows, min_count=4)
+    tripled = [(*row[:3], *(3 * n for n in row[3:7]), row[7]) for row in once]
     assert_rows(mine_collocations(untidy(docs, "root", "phrase", "a", "rank")), tripled)
 
 

@@ -25,7 +25,8 @@ def terms_of(text):
 
 def plain_search(texts, queries, k=50, saturation=20, percent=50):
     held = {n: terms for n, terms in enumerate(map(terms_of, texts)) if terms}
-    df, total = Counter(t for ts in held.values() for t in ts), sum(map(Counter.total, held.values()))
+    df = Counter(term for terms in held.values() for term in terms)
+    total = sum(terms.total() for terms in held.values())
 
     def score(asked, terms):
         norm = 100 - percent + percent * terms.total() * len(held) // total

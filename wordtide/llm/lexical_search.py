@@ -116,7 +116,7 @@ def search(index: LexicalIndex, queries: DataFrame, k: int = 50, key: str = "ite
             written.append(f"{folder}/{number}")
             _best_matches(index.documents, QueryBlock.of(block), k).write.parquet(written[-1])
     matches = spark.read.schema(schema).parquet(*written)
-    return matches.select("query_id", "rank", "doc_id", "score").toDF(key, "rank", "doc_id", "score")
+    return matches.select(F.col("query_id").alias(key), "rank", "doc_id", "score")
 
 
 class _Postings(NamedTuple):
@@ -152,7 +152,8 @@ def _tally(tokens: pa.DictionaryArray, rows: np.ndarray) -> _Postings:
 def _merge(first: _Postings, second: _Postings) -> _Postings:
     terms = pa.concat_arrays([first.terms, second.terms]).dictionary_encode()
     places = terms.indices.to_numpy()[np.append(first.places, second.places + len(first.terms))]
-    pairs, merged = np.unique(np.append(first.rows, second.rows) << 32 | places, return_inverse=True)
+    rows = np.append(first.rows, second.rows)
+    pairs, merged = np.unique(rows << 32 | places, return_inverse=True)
     counts = np.bincount(merged, np.append(first.counts, second.counts)).astype(np.int64)
     return _Postings(terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)
 

@@ -76,7 +76,8 @@ COHESIVE_PHRASES = rf"""
     ), cuts AS (
         SELECT *, unnest(range(1, len(words))) AS k FROM counts
     ), scored AS (
-        SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r, k, x.phrase AS head, y.phrase AS tail,
+        SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r, k,
+            x.phrase AS head, y.phrase AS tail,
             (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
         FROM cuts c
         JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(c.words[:k], ' ')
@@ -111,6 +112,7 @@ BEST_LEXICAL_MATCHES = f"""
         FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
         JOIN postings USING (term), totals GROUP BY ALL
     )
-    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    SELECT item_id,
+        row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
         doc_id, score
     FROM scores WHERE score > 0 QUALIFY rank <= 50"""
