@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lookup import look_up
-from wordtide.session import scratch_scope
+from wordtide.session import materialize, scratch_scope
 from wordtide.store import Store
 
 # The column by which a history is ordered, so that a batch can skip what it does not touch.
@@ -31,6 +31,7 @@ def run_into_store(
     name: str,
     stage_batch: Callable[[DataFrame], None],
     every: str | None = None,
+    has_state: bool = False,
 ) -> StreamingQuery:
     """Start a query that lets `stage_batch` stage each batch's changes, and commits them.
 
@@ -43,15 +44,21 @@ def run_into_store(
 
     With `every`, such as "5 minutes", the query keeps running. Without it, the query takes what
     has arrived since its last run and ends.
+
+    If the stream `has_state`, Spark saves that while it computes a batch. So each batch is then
+    computed exactly once, whole, and also when it is a replay.
     """
     fresh = {"checkpoint": f"_streams/{name}-{uuid.uuid4().hex[:12]}", "last_batch": -1}
     progress = store.properties.setdefault("streams", {}).setdefault(name, fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > progress["last_batch"]:
-            before = {table: store.parts(table) for table in store.tables}
-            with scratch_scope(store.spark):
+        is_new = batch_id > progress["last_batch"]
+        before = {table: store.parts(table) for table in store.tables}
+        with scratch_scope(store.spark):
+            batch = materialize(batch, name) if has_state else batch
+            if is_new:
                 stage_batch(batch)
+        if is_new:
             for table in store.tables:
                 tiers = progress.setdefault("tiers", {}).setdefault(table, [[]])
                 tiers[0] += [p for p in store.parts(table) if p not in before.get(table, ())]

@@ -12,12 +12,14 @@ from wordtide.functions.collation import Collation
 from wordtide.functions.measures import ratio
 from wordtide.functions.tokens import tokenize
 from wordtide.operators.columns import with_computed
-from wordtide.operators.distribution import spread
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.matching import term_keys
 from wordtide.session import materialize
 from wordtide.store import Store
-from wordtide.streaming.batches import add_to_totals, as_history, recall, run_into_store, unseen
+from wordtide.streaming.batches import add_to_totals, run_into_store
+from wordtide.streaming.state import first_arrivals, state_on_disk
+
+_COUNTS = ("word_count", "text_count", "total_words")
 
 
 def track_words(
@@ -33,47 +35,35 @@ def track_words(
 
     It has `word_count`, `text_count`, `total_words` and `words_per_million` for each combination
     of the documents' single-valued `groups`. A text that is sent again is ignored, however much
-    later: the table `seen` remembers a digest of each, so no state grows in executor memory.
+    later. Spark's state store remembers a digest of each, and a batch looks up only its own.
     """
-    store = Store(texts.sparkSession, folder)
-    keys = sorted(set(term_keys(texts.sparkSession, words, collation).values()))
+    spark = texts.sparkSession
+    store, keys = Store(spark, folder), sorted(set(term_keys(spark, words, collation).values()))
     grouped_documents = Lookup.of(materialize(documents.select("filename", *groups), "documents"))
-    bucket = F.hash("filename")
 
-    def stage(batch: DataFrame) -> None:
-        tallies = _tally_texts(spread(batch), keys, collation)
-        lookup = grouped_documents.narrowed_to(batch, "filename")
-        arrived = materialize(lookup.join(tallies, "filename", keys_like=batch), "arrived-texts")
-        earlier = recall(store.get("seen"), arrived, ["filename"], bucket)
-        fresh = unseen(arrived, earlier, ["filename", "digest"])
-        trend = add_to_totals(store.get("trend"), _increments(fresh, earlier, groups), groups)
+    def stage(fresh: DataFrame) -> None:
+        grouped = grouped_documents.narrowed_to(fresh, "filename").join(fresh, "filename")
+        trend = add_to_totals(store.get("trend"), grouped.select(*groups, *_COUNTS), groups)
         rate = ratio(F.col("word_count"), F.col("total_words"), per=1e6)
-        seen = as_history(fresh, bucket)
-        store.stage({"trend": trend.withColumn("words_per_million", rate)}, append={"seen": seen})
-
-    return run_into_store(texts, store, "trend", stage, every)
+        store.stage({"trend": trend.withColumn("words_per_million", rate)})
 
+    increments = _increments(texts, keys, collation)
+    fresh = first_arrivals(increments, ["filename", "_digest", "text_count"]).drop("_digest")
+    with state_on_disk(spark):
+        return run_into_store(fresh, store, "trend", stage, every, has_state=True)
 
-def _tally_texts(texts: DataFrame, keys: Sequence[str], collation: Collation) -> DataFrame:
-    """One short row per different text, so that no text is shuffled."""
-    matching = F.filter("tokens", lambda token: collation.key(token).isin(keys))
-    return (
-        with_computed(texts, tokens=tokenize("text"))
-        .select(
-            "filename",
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.size(matching).alias("hits"),
-            F.size("tokens").alias("n_tokens"),
-        )
-        .distinct()
-    )
 
+def _increments(texts: DataFrame, keys: Sequence[str], collation: Collation) -> DataFrame:
+    """What each text adds if it is new and, if it has hits, what its document adds the first time.
 
-def _increments(fresh: DataFrame, earlier: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """What new texts add to the trend. A document adds to `text_count` with its first hit only."""
-    has_hits = F.col("hits") > 0
-    holders = fresh.where(has_hits).select("filename", *groups).distinct()
-    first_hits = unseen(holders, earlier.where(has_hits), ["filename"])
-    words = fresh.select(*groups, "hits", F.lit(0), "n_tokens")
-    texts = first_hits.select(*groups, F.lit(0), F.lit(1), F.lit(0))
-    return words.union(texts).toDF(*groups, "word_count", "text_count", "total_words")
+    These rows are short, so no text is shuffled.
+    """
+    tallies = with_computed(
+        with_computed(texts, _tokens=tokenize("text")),
+        _hits=F.size(F.filter("_tokens", lambda token: collation.key(token).isin(keys))),
+    )
+    of_text = "(unhex(sha2(text, 256)), _hits, 0, size(_tokens))"
+    of_document = "if(_hits > 0, (binary(NULL), 0, 1, 0), NULL)"
+    row_type = f"struct<_digest:binary,{','.join(f'{name}:int' for name in _COUNTS)}>"
+    rows = F.array(*(F.expr(row).cast(row_type) for row in (of_text, of_document)))
+    return tallies.select("filename", F.inline(F.array_compact(rows)))
