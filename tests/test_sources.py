@@ -6,7 +6,6 @@ from datetime import datetime
 from urllib.parse import quote
 
 import pytest
-from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, evaluate, settings, write_files
@@ -64,7 +63,7 @@ def test_only_texts_lose_the_replacement_character(spark, tmp_path):
 def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
     monkeypatch.setattr(tree, "ENTRIES_PER_BATCH", 10)
     root = write_files(tmp_path, {f"flat/{number}": "x" for number in range(25)})
-    assert list(map(len, tree.list_folder(fs.LocalFileSystem(), root, "flat"))) == [10, 10, 5]
+    assert list(map(len, tree.list_folder(root, "flat"))) == [10, 10, 5]
 
 
 def test_a_folder_tree_loses_no_file(spark, tmp_path):

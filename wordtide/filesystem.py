@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +24,24 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether this existing place is a file."""
+        return self._system.getFileStatus(self._path).isFile()
+
+    def is_mounted(self) -> bool:
+        """Whether the operating system itself can open this place."""
+        return self.uri().startswith("file:")
+
+    def modified(self) -> int:
+        """When this file last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def beside(self, path: str) -> Location:
+        """Another place on the same file system, without the cost of looking that up again."""
+        other = copy(self)
+        other._path = self._make_path(path)
+        return other
+
     def uri(self) -> str:
         """The absolute, percent-encoded address, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
@@ -34,6 +56,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def entries(self) -> JavaObject:
+        """Hadoop's iterator over this folder, which fetches a page at a time."""
+        return self._system.listStatusIterator(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -48,6 +74,15 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def create(self) -> Iterator[JavaObject]:
+        """A Java stream into a new file."""
+        stream = self._system.create(self._path, False)
+        try:
+            yield stream
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """`create_bytes`, in UTF-8."""
         self.create_bytes(text.encode())
@@ -57,11 +92,8 @@ class Location:
         if self.exists():
             raise FileExistsError(self._path.toString())
         draft = self._make_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
+        with self.beside(draft.toString()).create() as stream:
             stream.write(bytearray(content))
-        finally:
-            stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
