@@ -145,6 +145,11 @@ def test_a_batched_limit_meets_few_cells_beyond_its_own(spark):
         (100, {"day": {"$gte": -50, "$lt": 50}}),
         (12, {"$or": [{"day": [3, "900"]}, {"day": {"$gt": 1000, "$lte": 1010}}]}),
         (2, {"$and": [{"day": {"$ne": 5}}, {"filename": ["4", "5", 6]}]}),
+        (10, {"day": {"$gte": 1990}}),
+        (5, {"day": {"$lt": -1994, "$ne": -2000}}),
+        (9, {"filename": {"$grep": r"^\D\d$"}}),
+        (11, {"filename": {"$gte": "99"}}),
+        (20, {"$or": [{"day": {"$gt": 1989}}, {"filename": {"$grep": "^177.$"}}]}),
     ]
     asked = [{"search_limits": one, "groups": [], "counttype": "TextCount"} for _, one in covered]
     texts = frame(spark, "request string", [(json.dumps(request),) for request in asked])
@@ -156,6 +161,18 @@ def test_a_batched_limit_meets_few_cells_beyond_its_own(spark):
     assert all(met[scope] <= 3 * size for scope, size in members.items())
 
 
+def test_a_batched_negation_meets_only_the_cells_that_pass_it(spark):
+    catalog = spark.range(2000).selectExpr(
+        "string(id) AS filename", "if(id < 1990, 'news', if(id < 1995, 'verse', NULL)) AS genre"
+    )
+    corpus = Corpus(catalog.withColumn("nwords", F.lit(1)))
+    limits = {"genre": {"$ne": "News"}}
+    asked = json.dumps({"search_limits": limits, "groups": "filename", "counttype": "TextCount"})
+    sides = validate_requests(corpus, frame(spark, "request string", [(asked,)]))
+    scopes = session.materialize(sides.select(F.inline("sides")).select("scope.*"), "test")
+    assert Scopes(scopes, corpus).candidates().count() == 10
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_one_parent_or_series_does_not_gather_its_rows_in_one_task(spark):
     words = spark.range(8000).selectExpr("string(id % 2) filename", "string(id) word", "1L freq")
