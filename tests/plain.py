@@ -2,6 +2,7 @@
 
 import math
 import operator
+import unicodedata
 from collections import defaultdict
 from functools import cache
 from itertools import product
@@ -26,6 +27,11 @@ def fold(word):
     return word.lower().translate(_ACCENTS)
 
 
+def without_accents(word):
+    decomposed = unicodedata.normalize("NFD", word.lower())
+    return regex.sub("[\u0300-\u036f]", "", decomposed).replace("ς", "σ")
+
+
 @cache
 def stem(word):
     letters = word.lower().replace("'s", "")
@@ -233,7 +239,8 @@ def _measure_of(name, counts, all_counts):
 
 def answer(documents, request):
     """`(series_no, group values, measure values)` for a JSON request over dicts with `texts`."""
-    key = KEYS[request.get("words_collation", "Case_Insensitive")]
+    keys = KEYS | {"any_accent": without_accents}
+    key = keys[request.get("words_collation", "Case_Insensitive")]
     groups = [group.lstrip("*") for group in request["groups"]]
     shared = [group for group in request["groups"] if group in groups]
     rows = []

@@ -97,6 +97,10 @@ REQUESTS = {
     "exact": _request({"word": "Cat"}, "year", words_collation="Case_Sensitive"),
     "accents kept": _request({"word": "CAFÉ"}, "year", words_collation="lowercase"),
     "accents folded": _request({"unigram": "CAFÉ"}, "unigram"),
+    "any accent": _request(
+        {"word": "ČAFÉ", "hasword": "ţhe"}, "year", _ALL_COUNTS, words_collation="any_accent"
+    ),
+    "pairs in any accent": _request({"word1": "thě"}, "bigram2", words_collation="any_accent"),
     "other scripts": _request({"word": ["ᎾᏍᎩ", "كَتَبَ", "\\", '"']}, "unigram"),
     "stems": _request({"word": ["cats", "saws"]}, "year", _ALL_COUNTS, words_collation="stem"),
     "by stem": _request({"year": 1900}, "unigram", words_collation="stem"),

@@ -70,6 +70,36 @@ def assert_matches_sql(result, sql, data_dir):
         assert_rows(result, expected.fetchall())
 
 
+def plan_nodes(node):
+    """A physical plan's nodes from the top, those inside its adaptive stages too."""
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        children = [node.executedPlan()]
+    elif node.nodeName().endswith("QueryStage"):
+        children = [node.plan()]
+    else:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+    for child in children:
+        yield from plan_nodes(child)
+
+
+def executed_nodes(result):
+    """Run a DataFrame and return the nodes of the plan that it ended up with."""
+    result.collect()
+    return list(plan_nodes(result._jdf.queryExecution().executedPlan()))
+
+
+def scans_table(node, table):
+    """Whether a node reads files of the stored table with this name."""
+    is_scan = node.nodeName().startswith("Scan parquet")
+    return is_scan and f"/{table}/" in node.relation().location().rootPaths().mkString(" ")
+
+
+def scan_metric(nodes, table, metric):
+    """The sum of a metric, such as `numOutputRows`, over the scans of a stored table."""
+    return sum(node.metrics().apply(metric).value() for node in nodes if scans_table(node, table))
+
+
 def run_cases_together(request, test, compute):
     """Futures of `compute(**parameters)` for the selected cases of a test, by case id.
 

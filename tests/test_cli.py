@@ -66,6 +66,8 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
     assert "|7 " in run("query @corpus", json.dumps(REQUEST))
     run("export-catalog @corpus @export --gzip")
     assert folder_text(tmp_path / "export" / "catalog").count("\n") == 3
+    assert "|1          |NULL       |2 " in run("merge @merged @corpus @corpus")
+    assert "2 documents" in run("withdraw @merged", '{"script": "cherokee"}')
 
 
 @pytest.mark.parametrize(
@@ -75,6 +77,9 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
         (["query", "@", '{"groups": [], "counttype": "WordCount"}', "--output", "@"], "exists"),
         (["merge-records", "@", "@/missing"], "does not exist"),
         (["fields", "@/missing"], "has no table"),
+        (["withdraw", "@", '{"filename": []}'], "cannot be empty"),
+        (["merge", "@", "@"], "none of them"),
+        (["update-topics", "@"], "no topic model"),
     ],
 )
 def test_a_mistake_ends_with_one_line_that_names_it(built_folder, capsys, arguments, message):

@@ -150,7 +150,7 @@ def test_spellings_are_counted_under_each_collation(corpus):
     result = count_spellings(corpus, ["Cat", "zzqx"], [], list(Collation))
     expected = []
     for name, spellings in {
-        "Case_Sensitive": 1, "lowercase": 2, "Case_Insensitive": 2, "stem": 4
+        "Case_Sensitive": 1, "lowercase": 2, "Case_Insensitive": 2, "stem": 4, "any_accent": 2
     }.items():
         request = {**REQUESTS["totals"], "search_limits": {"word": "Cat"}, "words_collation": name}
         expected += [("Cat", name, *counts, spellings) for counts in expected_rows(request)]

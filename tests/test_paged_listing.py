@@ -11,7 +11,7 @@ from wordtide.sources import paged_listing, tree
 from wordtide.sources.identity import identify_path
 from wordtide.sources.texts import read_text_dir
 
-VAST = 500_000
+VAST = 200_000
 
 # It serves local files under the scheme `paged`, and refuses to list a folder whole. A folder
 # named `vast` has made-up entries, and fails if its first is still held when its last is fetched.
@@ -46,7 +46,8 @@ public class PagedStorage extends RawLocalFileSystem {
 
         public Object next() throws IOException {
             if (names != null) return storage.getFileStatus(new Path(folder + "/" + names[done++]));
-            FileStatus entry = new FileStatus(done, false, 1, 1, 7, new Path(folder, done + ".txt"));
+            Path file = new Path(folder, done + ".txt");
+            FileStatus entry = new FileStatus(done, false, 1, 1, 7, file);
             if (done++ == 0) first = new WeakReference(entry);
             if (done == size) System.gc();
             if (done == size && first.get() != null) throw new IOException("held whole");

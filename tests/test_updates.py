@@ -112,6 +112,18 @@ def test_an_update_counts_only_unfinished_documents(spark, tmp_path):
     assert contents(update()) == contents(store)
 
 
+@pytest.mark.parametrize("built, asked, size", [(3, {}, 3), (3, {"vocabulary_size": None}, 5)])
+def test_an_update_keeps_to_the_size_that_the_vocabulary_was_built_with(
+    spark, tmp_path, built, asked, size
+):
+    folder, texts = str(tmp_path / "corpus"), frame(spark, TEXTS, [("a", "v w")])
+    build.build_corpus(folder, records(spark, "a"), [], texts=texts, options=BuildOptions(built))
+    root = write_files(tmp_path, {"catalog": '{"filename": "b"}', "bundle": "b\tx y z"})
+    store = append.update_from_files(spark, folder, f"{root}/catalog", f"{root}/bundle", **asked)
+    assert store.read("vocabulary").count() == size
+    assert layout.vocabulary_size(Store(spark, folder)) == asked.get("vocabulary_size", built)
+
+
 AWKWARD_NAMES = ["topic", "_id", "dc.title", "Genre", "genre", "completed", "line_no", "*x", ""]
 
 

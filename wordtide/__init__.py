@@ -8,13 +8,15 @@ from wordtide.operators.counting import answer, count
 from wordtide.operators.search import sample_documents, search_documents
 from wordtide.plans.append import append_documents, update_corpus
 from wordtide.plans.build import BuildOptions, build_corpus, build_corpus_from_files
+from wordtide.plans.merge import merge_corpora
 from wordtide.plans.metadata import (
     add_json_metadata,
     add_table_metadata,
     add_tsv_metadata,
     merge_records,
 )
-from wordtide.plans.topics import learn_topics
+from wordtide.plans.topics import add_topics, learn_topics
+from wordtide.plans.withdraw import withdraw_documents
 from wordtide.request import CountRequest
 from wordtide.session import create_session
 
@@ -29,6 +31,7 @@ __all__ = [
     "StoreError",
     "add_json_metadata",
     "add_table_metadata",
+    "add_topics",
     "add_tsv_metadata",
     "answer",
     "append_documents",
@@ -37,8 +40,10 @@ __all__ = [
     "count",
     "create_session",
     "learn_topics",
+    "merge_corpora",
     "merge_records",
     "sample_documents",
     "search_documents",
     "update_corpus",
+    "withdraw_documents",
 ]

@@ -16,6 +16,8 @@ from wordtide.errors import FieldError, RequestError, StoreError
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.models.topics import TopicOptions
 from wordtide.plans import append, build, exchange, maintenance, metadata, requests, topics
+from wordtide.plans.merge import merge_corpora
+from wordtide.plans.withdraw import withdraw_documents
 from wordtide.session import create_session
 from wordtide.sinks import nested_json, tsv
 from wordtide.sinks.word_list import write_word_list
@@ -92,7 +94,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         bundles_path=options.bundles,
         text_dir=options.text_dir,
         counts_path=options.counts,
-        options=build.BuildOptions(size, not options.no_bigrams, options.token_pattern),
+        options=build.BuildOptions(
+            size, not options.no_bigrams, options.token_pattern, not options.no_document_lookup
+        ),
         resume=not options.restart,
     )
     for table in _BUILD_SUMMARY:
@@ -109,10 +113,28 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> None:
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take in a delivery: merge its records, learn its words and count unfinished documents."""
     inputs = options.catalog, options.bundles, options.text_dir
-    store = append.update_from_files(spark, options.corpus, *inputs)
+    size = "unchanged" if options.vocabulary_size is None else options.vocabulary_size or None
+    store = append.update_from_files(spark, options.corpus, *inputs, vocabulary_size=size)
     _show(store.read("last_update").groupBy("outcome").sum("n_new_texts"))
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge stored corpora into one, in which the first keeps its ids."""
+    origins = merge_corpora(spark, options.corpora, options.output).read("origins")
+    _show(origins.groupBy("record_from", "counts_from").count().orderBy(1, 2))
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove the documents that match JSON limits, with all their counts."""
+    withdrawn = withdraw_documents(spark, options.corpus, options.limits).get("withdrawn")
+    print(f"withdrawn so far: {0 if withdrawn is None else withdrawn.count()} documents")
+
+
+def _update_topics(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Re-estimate the topic model from the stored topic counts, appended ones included."""
+    topics.update_topic_model(spark, options.corpus)
+
+
 def _learn_topics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Learn topics from the stored counts, for requests that limit or group on topic."""
     topics.learn_topics(spark, options.corpus, options=TopicOptions(options.topics, options.seed))
@@ -234,6 +256,10 @@ def _add_writing_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     building.add_argument("--vocabulary-size", type=int, help="0 keeps all, the default for counts")
     building.add_argument("--token-pattern", default=TOKEN_PATTERN, help="a regular expression")
     building.add_argument("--no-bigrams", action="store_true", help="store no word pairs")
+    building.add_argument(
+        "--no-document-lookup", action="store_true", help="store single words in word order only"
+    )
+    updating.add_argument("--vocabulary-size", type=int, help="0 keeps all; by default as built")
     building.add_argument("--restart", action="store_true", help="ignore a stopped build's stages")
 
     command = add("load-counts", _load_counts, "corpus", "delivery")
@@ -245,6 +271,10 @@ def _add_writing_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command.add_argument("--key", help="by default a TSV's first column, or filename")
     command.add_argument("--fields", help="field descriptions; by default they are guessed")
     add("compact", _compact, "corpus")
+    add("merge", _merge, "output").add_argument("corpora", nargs="+", help="folders, in order")
+    command = add("withdraw", _withdraw, "corpus")
+    command.add_argument("limits", type=_json_argument, help="search limits as JSON")
+    add("update-topics", _update_topics, "corpus")
     command = add("learn-topics", _learn_topics, "corpus")
     command.add_argument("--topics", type=int, default=TopicOptions.n_topics, help="how many")
     command.add_argument("--seed", type=int, default=TopicOptions.seed)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide import placement
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.lengths import add_lengths
 from wordtide.operators.ngrams import word_pairs
@@ -28,6 +31,8 @@ class Corpus:
         vocabulary: `(word_id, word)`, for count tables that hold `word_id`, `word1_id` and
             `word2_id` in place of words.
         categories: The dictionaries behind the `<field>__id` fields.
+        n_buckets: Into how many buckets by `key` the catalog is stored, if it is.
+        words_of: Gives the `unigrams` of at least some stored documents, reading few others.
     """
 
     catalog: DataFrame
@@ -38,6 +43,8 @@ class Corpus:
     vocabulary: DataFrame | None = None
     categories: DataFrame | None = None
     key: str = "filename"
+    n_buckets: int | None = None
+    words_of: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Corpus:
@@ -49,7 +56,9 @@ class Corpus:
         """The corpus held by an open store."""
         optional = ("unigrams", "bigrams", "topic_words", "topics", "vocabulary", "categories")
         tables = {name: store.get(name) for name in optional}
-        return cls(current_catalog(store), key="doc_id", **tables)
+        if placement.BY_DOCUMENT in store:
+            tables["words_of"] = partial(placement.words_of, store.snapshot())
+        return cls(current_catalog(store), key="doc_id", n_buckets=_n_buckets(store), **tables)
 
     @classmethod
     def from_texts(
@@ -91,5 +100,11 @@ def current_catalog(store: Store) -> DataFrame:
     Streams note their documents in `arrivals` rather than rewrite the catalog for every batch.
     More rows may always follow, so an arrival never makes a document `completed`.
     """
-    catalog = store.read("catalog")
-    return add_lengths(catalog, store.read("arrivals")) if "arrivals" in store else catalog
+    catalog = store.read_for_joins("catalog")
+    if "arrivals" not in store:
+        return catalog
+    return add_lengths(catalog, store.read("arrivals"), n_buckets=_n_buckets(store))
+
+
+def _n_buckets(store: Store) -> int | None:
+    return (buckets := store.buckets("catalog")) and buckets.number

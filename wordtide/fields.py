@@ -6,7 +6,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -188,6 +188,34 @@ def catalog_fields(declared: Iterable[Field]) -> list[Field]:
     return fields
 
 
+def common_fields(descriptions: Iterable[Sequence[Field]]) -> list[Field]:
+    """Descriptions under which the records of several catalogs fit into one.
+
+    A field keeps the role that it is first given. It is a list if it is one anywhere, and text if
+    its types differ. A date gets every axis that any catalog derives from it.
+    """
+    declared = [field for fields in descriptions for field in fields]
+    stored: dict[str, Field] = {}
+    for field in (own for one in declared for own in catalog_fields([one])):
+        first = stored.setdefault(field.name, field)
+        if STORAGE_TYPES[first.stored_as][0] != STORAGE_TYPES[field.stored_as][0]:
+            role = "categorical" if first.datatype == "time" else first.datatype
+            first = replace(first, datatype=role, storage_type="text", shape=None)
+        stored[field.name] = replace(first, is_unique=first.is_unique and field.is_unique)
+
+    dates: dict[str, Field] = {}
+    for field in (one for one in declared if one.is_date and one.name not in stored):
+        first, axes = dates.get(field.name, field), field.time_axes()
+        intact = [axes[own.name] for own in catalog_fields([field]) if stored[own.name] == own]
+        derived = (*(first.derived if field.name in dates else ()), *intact)
+        formats = (*first.date_formats, *field.date_formats)
+        dates[field.name] = replace(
+            first, derived=tuple(dict.fromkeys(derived)), date_formats=tuple(dict.fromkeys(formats))
+        )
+    date_of = {name: date for date in dates.values() for name in date.time_axes()}
+    return list(dict.fromkeys(date_of.get(name, field) for name, field in stored.items()))
+
+
 def parse_fields(content: str) -> list[Field]:
     """The fields in a JSON array of descriptions."""
     try:

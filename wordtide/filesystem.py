@@ -42,6 +42,10 @@ class Location:
         other._path = self._make_path(path)
         return other
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's readers and writers take it."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The absolute, percent-encoded address, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()

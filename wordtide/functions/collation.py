@@ -22,6 +22,20 @@ def fold(word: Column | str) -> Column:
     return F.when(is_ascii, lower).otherwise(F.translate(lower, ACCENTED, UNACCENTED))
 
 
+def without_accents(word: Column | str) -> Column:
+    """The word in lower case, decomposed, without the marks U+0300 to U+036F, and with ς as σ.
+
+    Letters that no decomposition reaches stay apart, such as `ø`, `ł` and `ß`, and so do the vowel
+    signs of other scripts. Spark's own accent-insensitive collations would merge those too, and
+    give no key to store. So only the decomposition is taken from the ICU library that Spark ships.
+    """
+    lower = F.lower(word)
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    decomposed = F.reflect(normalizer, F.lit("decompose"), lower, F.lit(False))
+    bare = F.translate(F.regexp_replace(decomposed, r"[\u0300-\u036F]", ""), "ς", "σ")
+    return F.when(F.length(word) != F.octet_length(word), bare).otherwise(lower)
+
+
 def stem(word: Column | str) -> Column:
     """The Porter stem, ignoring case and `'s`. Words with other characters are only folded."""
     letters = F.replace(F.lower(word), F.lit("'s"))
@@ -51,6 +65,7 @@ class Collation(Enum):
     LOWERCASE = "lowercase"
     INSENSITIVE = "Case_Insensitive"
     STEM = "stem"
+    ANY_ACCENT = "any_accent"
 
     @classmethod
     def _missing_(cls, value: object) -> Collation | None:
@@ -67,6 +82,8 @@ class Collation(Enum):
             return word
         if self is Collation.LOWERCASE:
             return F.lower(word)
+        if self is Collation.ANY_ACCENT:
+            return without_accents(word)
         return fold(word) if self is Collation.INSENSITIVE else stem(word)
 
     @property
@@ -77,4 +94,5 @@ class Collation(Enum):
             Collation.LOWERCASE: "word_lower",
             Collation.INSENSITIVE: "word_fold",
             Collation.STEM: "stem",
+            Collation.ANY_ACCENT: "word_bare",
         }[self]

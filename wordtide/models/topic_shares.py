@@ -72,6 +72,16 @@ def estimate_shares(
     return shares.union(_solve_across_tasks(rows, key, n_topics, iterations))
 
 
+def divide_exactly(counts: DataFrame, shares: DataFrame, model: DataFrame, key: str) -> DataFrame:
+    """Split each `freq` of model words in exact fractions by `topic`, a place of the weights."""
+    rows = Lookup.of(model).join(look_up(counts, shares, key), "word", keys_like=counts)
+    rows = rows.withColumn("odds", F.zip_with("shares", "weights", lambda s, weight: s * weight))
+    scale = F.col("freq") / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
+    names = [name for name in counts.columns if name != "freq"]
+    listed = rows.select(*names, scale.alias("scale"), "odds").select("*", F.posexplode("odds"))
+    return listed.select(*names, F.col("pos").alias("topic"), F.expr("scale * col AS freq"))
+
+
 def equal_shares(n_topics: int) -> Column:
     """The shares of a document about which nothing is known."""
     return F.array_repeat(F.lit(1 / n_topics), n_topics)

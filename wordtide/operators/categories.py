@@ -40,6 +40,18 @@ def rank_categories(documents: DataFrame, fields: Sequence[str], min_share: floa
     return number_rows_within(counts, "field_name", _commonest_first(), "category_id")
 
 
+def changed_counts(added: DataFrame, removed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """By how much these documents' coming and going changes `count_categories`, where it does."""
+    lost = count_categories(removed, fields).withColumn("n_docs", -F.col("n_docs"))
+    return _added_up(count_categories(added, fields).union(lost))
+
+
+def rank_changed_categories(ranked: DataFrame, changes: DataFrame) -> DataFrame:
+    """`rank_categories` after `changed_counts`, from the dictionaries and not the documents."""
+    counts = _added_up(ranked.select(*changes.columns).union(changes))
+    return number_rows_within(counts, "field_name", _commonest_first(), "category_id")
+
+
 def top_categories(
     documents: DataFrame, fields: Sequence[str], more_than: int = 20, limit: int = 500
 ) -> DataFrame:
@@ -60,5 +72,10 @@ def with_category_ids(catalog: DataFrame, categories: DataFrame, field: str, key
     return catalog.join(per_document, key, "left")
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    sums = counts.groupBy("field_name", "category").agg(F.sum("n_docs").alias("n_docs"))
+    return sums.where(F.col("n_docs") != 0)
+
+
 def _commonest_first() -> list[Column]:
     return [F.desc("n_docs"), F.asc("category")]

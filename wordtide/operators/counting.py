@@ -16,7 +16,7 @@ from wordtide.functions.measures import BASE_COUNTS, Measure, never_zero
 from wordtide.operators.columns import list_columns
 from wordtide.operators.distribution import union_all, with_totals
 from wordtide.operators.lookup import Lookup, look_up
-from wordtide.operators.matching import expand_terms
+from wordtide.operators.matching import MAX_LISTED_SPELLINGS, expand_terms
 from wordtide.operators.ngrams import add_up
 from wordtide.operators.tallies import catalog_with, tally_groups
 from wordtide.request import TOPIC, WORD_GROUPS, CountRequest, Selection
@@ -91,7 +91,11 @@ def count_spellings(
         matches = expand_terms(spelled, words, collations)
     else:
         spellings = expand_terms(corpus.vocabulary, words, collations).drop("freq")
-        matches = look_up(corpus.unigrams, spellings, "word_id")
+        spellings, counts = materialize(spellings, "spellings"), corpus.unigrams
+        listed = spellings.select("word_id").limit(MAX_LISTED_SPELLINGS + 1).collect()
+        if len(listed) <= MAX_LISTED_SPELLINGS:
+            counts = counts.where(F.col("word_id").isin([word_id for (word_id,) in listed]))
+        matches = look_up(counts, spellings, "word_id")
     search = ["term", "words_collation"]
     documents = catalog_with(corpus, set(groups)).select(corpus.key, *groups)
     found = add_up(matches, *search, corpus.key, "word").join(documents, corpus.key)

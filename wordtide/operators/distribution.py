@@ -28,6 +28,15 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
 
 
+def in_partitions(sums: DataFrame, key: str, number: int | None) -> DataFrame:
+    """Rows that were just grouped by `key`, in the partitions of a table with `number` buckets.
+
+    Spark would otherwise shuffle whichever side has fewer partitions, even the bucketed one.
+    """
+    shuffled_into = int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sums if number in (None, shuffled_into) else sums.repartition(number, key)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's guess at the size of the rows, from the sizes of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -134,14 +134,6 @@ def unregistered(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.isnull("doc_id")).select("filename", "n_rows")
 
 
-def sort_for_lookup(counts: DataFrame) -> DataFrame:
-    """Order encoded counts by word, so that a search skips nearly all of the written files.
-
-    The document id is part of the range, which spreads the commonest words over many files.
-    """
-    return counts.orderBy(*word_id_columns(counts), "doc_id")
-
-
 def stack_counts(tables: Mapping[str, DataFrame] | Store) -> DataFrame:
     """Both count tables as `(doc_id, word1_id, word2_id, freq)`; unigrams have no `word2_id`."""
     unigrams, bigrams = tables.get("unigrams"), tables.get("bigrams")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.logic import all_of
-from wordtide.operators.distribution import union_all
+from wordtide.operators.distribution import in_partitions, union_all
 
 LENGTHS = ("n_texts", "nwords", "nbigrams")
 
@@ -39,9 +39,12 @@ def uncounted(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"completed": F.lit(False), **zeros})
 
 
-def add_lengths(catalog: DataFrame, measured: DataFrame, completes: bool = False) -> DataFrame:
+def add_lengths(
+    catalog: DataFrame, measured: DataFrame, completes: bool = False, n_buckets: int | None = None
+) -> DataFrame:
     """Add newly counted lengths to the catalog's. With `completes`, those documents are done."""
     added = measured.groupBy("doc_id").agg(*[F.sum(name).alias(f"_{name}") for name in LENGTHS])
+    added = in_partitions(added, "doc_id", n_buckets)
     changed = {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in LENGTHS}
     if completes:
         changed["completed"] = F.col("completed") | F.isnotnull("_nwords")

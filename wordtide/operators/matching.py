@@ -148,5 +148,9 @@ def expand_terms(
     no_match = F.lit(None).cast("struct<term:string,words_collation:string>")
     matched = F.inline(F.array_compact(F.array(no_match, *matches)))
     # The test looks at folded words, so it also passes the spellings of the stricter collations.
-    similar = vocabulary.where(may_have_stem("word", keys[Collation.STEM].values()))
-    return with_match_keys(similar, collations).select(matched, *vocabulary.columns)
+    is_similar = may_have_stem("word", keys[Collation.STEM].values())
+    if Collation.ANY_ACCENT in keys:
+        is_similar |= F.lower("word").isin(list(keys[Collation.ANY_ACCENT].values()))
+        is_similar |= F.length("word") != F.octet_length("word")
+    similar = with_match_keys(vocabulary.where(is_similar), collations)
+    return similar.select(matched, *vocabulary.columns)

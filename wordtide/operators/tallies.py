@@ -3,7 +3,8 @@
 Counts are added up per document before they are shuffled to meet the catalog, so however many
 rows a document has, it arrives as one. When results are split by word or topic, the chosen
 documents are looked up from the counts instead. Selections that read the same table share one
-scan of it. Where limits choose few documents of a large raw input, only theirs are processed.
+scan of it. Where limits choose few documents of a large raw input, only theirs are processed, and a
+stored corpus reads a word table from the ranges of its documents.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from wordtide.functions.collation import Collation
 from wordtide.functions.logic import all_of, any_of
 from wordtide.operators.categories import with_category_ids
 from wordtide.operators.columns import list_columns
-from wordtide.operators.distribution import estimated_bytes, union_all
+from wordtide.operators.distribution import estimated_bytes, in_partitions, union_all
 from wordtide.operators.limits import check_patterns, passes
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.matching import TermMatcher
@@ -81,6 +82,8 @@ class DocumentTally:
         catalog = catalog_with(corpus, fields)
         if self._splits:
             documents = self._selected(catalog.select(*sorted({corpus.key, *fields})), selections)
+            if corpus.words_of and self._is_word_table(selections):
+                self._corpus = replace(corpus, unigrams=corpus.words_of(documents))
             rows = self._split_documents(documents, counts_texts)
         else:
             rows = self._whole_documents(catalog, selections)
@@ -112,6 +115,11 @@ class DocumentTally:
         held = [F.isnotnull(self._required[Occurrences((term,))]) for term in selection.required]
         return all_of([passes(selection.limits, schema), *held])
 
+    def _is_word_table(self, selections: Sequence[Selection]) -> bool:
+        """Whether all words of some documents are wanted, which the order by word cannot find."""
+        is_limited = all(selection.limits.parts or selection.required for selection in selections)
+        return is_limited and self._splits == ["unigram"] and ALL_WORDS in self._counted
+
     def _whole_documents(self, catalog: DataFrame, selections: Sequence[Selection]) -> DataFrame:
         if ALL_WORDS in self._counted and "nwords" in catalog.columns:
             self._counted[ALL_WORDS] = "nwords"
@@ -152,7 +160,8 @@ class DocumentTally:
             chosen = Lookup.of(materialize(catalog.where(in_any).select(key), "chosen-documents"))
             # Spark tests a text's key against this join before it computes the text's tokens.
             hits = chosen.join(hits, key, "left_semi") if chosen.is_small else hits
-        return catalog.join(_sum_up(hits, columns), key, "left")
+        sums = in_partitions(_sum_up(hits, columns), key, self._corpus.n_buckets)
+        return catalog.join(sums, key, "left")
 
 
 def tally_groups(

@@ -27,9 +27,9 @@ def number_words(frequencies: DataFrame, max_size: int | None = None, after: int
 
 
 def extend_vocabulary(
-    vocabulary: DataFrame, frequencies: DataFrame, max_size: int = DEFAULT_SIZE
+    vocabulary: DataFrame, frequencies: DataFrame, max_size: int | None = DEFAULT_SIZE
 ) -> DataFrame:
-    """Add the commonest unknown words until the vocabulary holds `max_size`.
+    """Add the commonest unknown words until the vocabulary holds `max_size`; None adds all.
 
     Old words keep their ids, and new ids start above the largest of them, so stored counts stay
     valid. In the result `freq` comes from `frequencies` alone, and `is_new` marks the additions.
@@ -38,7 +38,8 @@ def extend_vocabulary(
     size, largest_id = vocabulary.agg(F.count("*"), F.max("word_id")).first()
     known = vocabulary.select("word_id", "word").join(frequencies, "word", "left")
     unknown = frequencies.join(vocabulary, "word", "left_anti")
-    added = number_words(unknown, max(max_size - size, 0), after=largest_id or 0)
+    room = None if max_size is None else max(max_size - size, 0)
+    added = number_words(unknown, room, after=largest_id or 0)
     return added.withColumn("is_new", F.lit(True)).unionByName(
         known.fillna(0, ["freq"]).withColumn("is_new", F.lit(False))
     )

@@ -1,23 +1,38 @@
-"""Growing a stored corpus. Each job is one commit, so a stopped run loses and doubles nothing."""
+"""Growing a stored corpus. Each job is one commit, so a stopped run loses and doubles nothing.
+
+New counts go to new folders, and get topics if the corpus has a model. Of the catalog, only the
+slices that hold a changed document are written again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide import placement
+from wordtide.corpus import current_catalog
 from wordtide.errors import RequestError
 from wordtide.fields import Field
 from wordtide.operators import encoding
 from wordtide.operators.catalog import conform_records, number_documents, prepare_documents
 from wordtide.operators.distribution import union_all
-from wordtide.operators.lengths import add_lengths, is_untouched, measure_documents, uncounted
+from wordtide.operators.lengths import (
+    LENGTHS,
+    add_lengths,
+    is_untouched,
+    measure_documents,
+    uncounted,
+)
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.ngrams import add_up, tokenized, word_frequencies
-from wordtide.operators.vocabulary import DEFAULT_SIZE, extend_vocabulary, with_match_keys
+from wordtide.operators.vocabulary import extend_vocabulary, with_match_keys
 from wordtide.plans import layout
-from wordtide.plans.metadata import merged_catalog
+from wordtide.plans.changes import stage_changes
+from wordtide.plans.metadata import changed_records, outcomes_of
+from wordtide.plans.topics import extend_topics
 from wordtide.session import materialize, scratch_scope
 from wordtide.sources.catalog import accepted, parse_catalog_lines, read_catalog, rejected
 from wordtide.sources.counts import read_feature_counts, with_rejection_reason
@@ -26,6 +41,9 @@ from wordtide.sources.lines import read_numbered_lines
 from wordtide.sources.texts import read_text_dir, read_text_lines
 from wordtide.store import Store
 
+# How many words a vocabulary may grow to: a number, None for any, or as many as it might so far.
+VocabularySize = int | None | Literal["unchanged"]
+
 
 def import_corpus(
     folder: str,
@@ -34,6 +52,7 @@ def import_corpus(
     counts: DataFrame | None = None,
     records: DataFrame | None = None,
     fields: Sequence[Field] = (),
+    by_document: bool = True,
 ) -> Store:
     """Store what another build left behind as a corpus, keeping all of its ids.
 
@@ -46,10 +65,15 @@ def import_corpus(
             `append_documents` can clear without rewriting any finished counts.
         records: Catalog records for the registered filenames.
         fields: The descriptions of the records' columns.
+        by_document: See `BuildOptions`.
     """
     store = Store(registry.sparkSession, folder)
     draft = store.draft("import")
     layout.declare_fields(draft, fields)
+    size, least, largest = registry.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
+    # Another system's ids may lie far apart, and a range is to hold about as many documents.
+    spacing = max(1, (largest - least) // size) if size else 1
+    placement.declare(draft, by_document, placement.IDS_PER_RANGE * spacing)
     entries = registry.select("doc_id", "filename", F.col("completed").alias("_completed"))
     if records is not None:
         described = prepare_documents(records, fields).drop("line_no")
@@ -60,12 +84,12 @@ def import_corpus(
     if counts is not None:
         finished = Lookup.of(registry.where("completed").select("doc_id"))
         kept = encoding.split_counts(finished.join(counts, "doc_id", "left_semi"))
-        tables |= {name: encoding.sort_for_lookup(rows) for name, rows in kept.items()}
+        tables |= placement.arrange_all(draft, kept)
         tables["leftovers"] = finished.join(counts, "doc_id", "left_anti")
     written = draft.stage(tables)
     if counts is not None:
         catalog = add_lengths(catalog, measure_documents(written))
-    layout.stage_catalog(draft, catalog)
+    layout.stage_catalog(draft, catalog, beside=placement.copies(draft, written))
     store.publish(draft)
     return store
 
@@ -125,7 +149,7 @@ def update_corpus(
     lines: DataFrame,
     texts: DataFrame,
     earlier_texts: DataFrame | None = None,
-    vocabulary_size: int = DEFAULT_SIZE,
+    vocabulary_size: VocabularySize = "unchanged",
 ) -> Store:
     """Take in a whole delivery: merge its numbered catalog `lines`, learn its words and count it.
 
@@ -133,6 +157,8 @@ def update_corpus(
     without counts are counted, from the delivery and from `earlier_texts`, so that a late record
     claims a text that came before it. No id changes, and updating again changes nothing. The table
     `last_update` has each document's `outcome` and `n_new_texts`.
+
+    The vocabulary keeps to the size that it was built with, unless `vocabulary_size` sets another.
     """
     store = Store(texts.sparkSession, folder)
     with scratch_scope(store.spark):
@@ -146,6 +172,7 @@ def update_from_files(
     bundles_path: str | None = None,
     text_dir: str | None = None,
     earlier_texts: DataFrame | None = None,
+    vocabulary_size: VocabularySize = "unchanged",
 ) -> Store:
     """`update_corpus` for files. Lines without a tab are kept in the table `skipped_lines`."""
     if not (bundles_path or text_dir):
@@ -153,10 +180,10 @@ def update_from_files(
     with scratch_scope(spark):
         store, lines = Store(spark, folder), read_numbered_lines(spark, catalog_path)
         texts = _delivered_texts(store, bundles_path, text_dir)
-        return _update(store, lines, texts, earlier_texts, DEFAULT_SIZE)
+        return _update(store, lines, texts, earlier_texts, vocabulary_size)
 
 
-def grow_vocabulary(folder: str, texts: DataFrame, max_size: int = DEFAULT_SIZE) -> Store:
+def grow_vocabulary(folder: str, texts: DataFrame, max_size: VocabularySize = "unchanged") -> Store:
     """Add the new words of `texts` to the corpus's vocabulary, before appending those texts.
 
     No id changes. Documents that were counted earlier are not searched for the new words.
@@ -178,96 +205,121 @@ def _delivered_texts(store: Store, bundles_path: str | None, text_dir: str | Non
     return union_all(texts)
 
 
-def _grown_vocabulary(store: Store, texts: DataFrame, max_size: int) -> DataFrame:
+def _grown_vocabulary(store: Store, texts: DataFrame, max_size: VocabularySize) -> DataFrame:
+    if max_size != "unchanged":
+        store.properties["vocabulary_size"] = max_size
     old = with_match_keys(store.read("vocabulary"))
     frequencies = word_frequencies(texts, layout.token_pattern(store))
-    extended = extend_vocabulary(old, frequencies, max_size)
+    extended = extend_vocabulary(old, frequencies, layout.vocabulary_size(store))
     return old.unionByName(with_match_keys(extended.where("is_new").drop("is_new")))
 
 
-def _with_new_documents(store: Store, records: DataFrame) -> DataFrame:
-    known = layout.own_records(store)
-    new = number_documents(prepare_documents(records, layout.declared_fields(store)), known)
-    return known.unionByName(uncounted(new))
+def _new_documents(store: Store, records: DataFrame) -> DataFrame:
+    documents = prepare_documents(records, layout.declared_fields(store))
+    return uncounted(number_documents(documents, layout.registry(store)))
+
+
+def _progress(store: Store, new: DataFrame) -> DataFrame:
+    """The ids and lengths of the stored and the `new` documents, without their fields."""
+    columns = ("filename", "doc_id", "completed", *LENGTHS)
+    return current_catalog(store).select(*columns).union(new.select(*columns))
 
 
 def _append_texts(store: Store, records: DataFrame, texts: DataFrame) -> Store:
-    catalog, codec = _with_new_documents(store, records), layout.word_codec(store)
-    pending = _pending(catalog).narrowed_to(texts, "filename")
+    new, codec = _new_documents(store, records), layout.word_codec(store)
+    documents = _progress(store, new)
+    pending = _pending(documents).narrowed_to(texts, "filename")
     encoded = codec.encode_texts(texts, pending, layout.keeps_bigrams(store))
-    _stage_counted_texts(store, catalog, encoded, texts)
+    _stage_counted_texts(store, new, documents, encoded, texts)
     store.commit()
     return store
 
 
 def _update(
-    store: Store, lines: DataFrame, texts: DataFrame, earlier: DataFrame | None, max_size: int
+    store: Store,
+    lines: DataFrame,
+    texts: DataFrame,
+    earlier: DataFrame | None,
+    max_size: VocabularySize,
 ) -> Store:
-    catalog, outcomes = merged_catalog(store, parse_catalog_lines(lines))
-    catalog = materialize(catalog, "merged-catalog")
+    replaced, inserted = changed_records(store, parse_catalog_lines(lines))
+    documents = _progress(store, inserted)
     tokens = offered = materialize(tokenized(texts, pattern=layout.token_pattern(store)), "tokens")
     store.stage({"vocabulary": _grown_vocabulary(store, tokens, max_size)})
 
-    pending, codec = _pending(catalog), layout.word_codec(store)
+    pending, codec = _pending(documents), layout.word_codec(store)
     if earlier is not None:
         offered = union_all([tokens, earlier])
         tokens = tokens.union(codec.tokenize(earlier, pending.narrowed_to(earlier, "filename")))
     encoded = codec.encode_tokens(tokens, pending, layout.keeps_bigrams(store))
-    counted = _stage_counted_texts(store, catalog, encoded, offered)
+    records = replaced.unionByName(inserted)
+    counted = _stage_counted_texts(store, records, documents, encoded, offered)
 
-    report = catalog.select("filename").join(outcomes, "filename", "left")
+    report = documents.select("filename").join(outcomes_of(replaced, inserted), "filename", "left")
     report = report.join(counted.withColumnRenamed("n_rows", "n_new_texts"), "filename", "left")
     report = report.drop("doc_id").fillna({"outcome": "kept", "n_new_texts": 0})
     store.commit({"last_update": report})
     return store
 
 
-def _pending(catalog: DataFrame) -> Lookup:
-    untouched = catalog.where(is_untouched()).select("filename", "doc_id")
+def _pending(documents: DataFrame) -> Lookup:
+    untouched = documents.where(is_untouched()).select("filename", "doc_id")
     return Lookup.of(materialize(untouched, "pending-documents"))
 
 
 def _stage_counted_texts(
-    store: Store, catalog: DataFrame, encoded: dict[str, DataFrame], offered: DataFrame
+    store: Store,
+    records: DataFrame,
+    documents: DataFrame,
+    encoded: dict[str, DataFrame],
+    offered: DataFrame,
 ) -> DataFrame:
-    """Stage new counts and the catalog that they complete; return those documents' `n_rows`."""
+    """Stage changed `records` and new counts; return the completed documents' `n_rows`."""
     written = store.stage(
-        replace={"offered": encoding.count_by_filename(offered, catalog)},
-        append={name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()},
+        replace={"offered": encoding.count_by_filename(offered, documents)},
+        append=placement.arrange_all(store, encoded),
     )
-    counted = written["offered"].join(catalog.where(is_untouched()), "doc_id", "left_semi")
+    counted = written["offered"].join(documents.where(is_untouched()), "doc_id", "left_semi")
+    counted = materialize(counted, "counted-documents")
     reports = {"unclaimed": encoding.unregistered(written["offered"])}
     if "leftovers" in store:
         recounted = Lookup.of(counted.select("doc_id"))
         reports["leftovers"] = recounted.join(store.read("leftovers"), "doc_id", "left_anti")
-    measured = measure_documents(written | {"deliveries": counted})
-    layout.stage_catalog(store, add_lengths(catalog, measured, completes=True), beside=reports)
+    store.stage(reports, append=placement.copies(store, written))
     store.forget("offered")
+    lengths = measure_documents(written | {"deliveries": counted})
+    stage_changes(store, records, lengths=lengths, completes=True)
+    extend_topics(store, written["unigrams"], recounted=counted)
     return counted
 
 
 def _append_counts(store: Store, records: DataFrame, features: DataFrame) -> Store:
-    catalog = _with_new_documents(store, records)
-    taken = store.properties.setdefault("appended", [])
+    new, taken = _new_documents(store, records), store.properties.setdefault("appended", [])
     delivery = digest_rows(features.select("filename", "ngram", "freq"))
-    reports = {}
-    if delivery not in taken:
+    if delivery in taken:
+        stage_changes(store, new)
+    else:
         taken.append(delivery)
-        checked = materialize(_checked_counts(store, catalog, features), "checked-counts")
-        is_kept = F.isnull("reason")
-        unigrams = encoding.sort_for_lookup(add_up(checked.where(is_kept), "doc_id", "word_id"))
-        dropped = checked.where(~is_kept).select("filename", "ngram", "freq", "reason")
-        written = store.stage(append={"unigrams": unigrams, "dropped_counts": dropped})
-        catalog = add_lengths(catalog, measure_documents(written))
-        reports["last_append"] = checked.groupBy("doc_id").agg(
-            F.sum(F.when(is_kept, F.col("freq")).otherwise(0)).alias("added_words"),
-            F.count("reason").alias("dropped_rows"),
-        )
-    layout.stage_catalog(store, catalog, beside=reports)
+        checked = _checked_counts(store, _progress(store, new), features)
+        _stage_checked_counts(store, new, materialize(checked, "checked-counts"))
     store.commit()
     return store
 
 
+def _stage_checked_counts(store: Store, new: DataFrame, checked: DataFrame) -> None:
+    is_kept = F.isnull("reason")
+    counts = {"unigrams": add_up(checked.where(is_kept), "doc_id", "word_id")}
+    dropped = checked.where(~is_kept).select("filename", "ngram", "freq", "reason")
+    written = store.stage(append=placement.arrange_all(store, counts) | {"dropped_counts": dropped})
+    report = checked.groupBy("doc_id").agg(
+        F.sum(F.when(is_kept, F.col("freq")).otherwise(0)).alias("added_words"),
+        F.count("reason").alias("dropped_rows"),
+    )
+    store.stage({"last_append": report}, append=placement.copies(store, written))
+    stage_changes(store, new, lengths=measure_documents(written))
+    extend_topics(store, written["unigrams"])
+
+
 def _checked_counts(store: Store, catalog: DataFrame, features: DataFrame) -> DataFrame:
     """The rows with their `doc_id` and `word_id`, and the `reason` if they cannot be taken."""
     rows = with_rejection_reason(features).select("filename", "ngram", "freq", "reason")

@@ -17,6 +17,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide import placement
 from wordtide.errors import RequestError
 from wordtide.fields import Field, format_fields
 from wordtide.filesystem import Location
@@ -44,14 +45,19 @@ class BuildOptions:
     Attributes:
         vocabulary_size: How many of the commonest words to keep; None keeps all. N-grams that
             hold any other word are dropped. By default texts keep a million words, and feature
-            counts keep all.
+            counts keep all. Later updates keep to the same size.
         bigrams: Whether to store word pairs, which phrase searches need.
         token_pattern: The Java regular expression that a token matches.
+        by_document: Whether to keep a second copy of the unigrams, from which the word table of
+            a few documents is read without scanning the others. It changes no answer.
+        ids_per_range: How many consecutive documents share a folder of that copy.
     """
 
     vocabulary_size: int | Literal["default"] | None = "default"
     bigrams: bool = True
     token_pattern: str = TOKEN_PATTERN
+    by_document: bool = True
+    ids_per_range: int = placement.IDS_PER_RANGE
 
 
 def build_corpus(
@@ -166,6 +172,7 @@ class _Build:
             self._draft.forget(*self._draft.tables)
         layout.declare_fields(self._draft, fields or ())
         self._draft.properties["token_pattern"] = options.token_pattern
+        placement.declare(self._draft, options.by_document, options.ids_per_range)
 
     def guess_fields(self, records: DataFrame) -> list[Field]:
         """Declare a field for every key of the JSON records, and write their descriptions."""
@@ -189,7 +196,8 @@ class _Build:
         tokens = ngrams.tokenized(texts, pattern=self._options.token_pattern)
         stored = self.stage(tokens=tokens, documents=partial(self._documents, records))
         tokens, documents = stored["tokens"], stored["documents"]
-        self.stage(vocabulary=partial(self._vocabulary, ngrams.words(tokens), DEFAULT_SIZE))
+        self._limit_vocabulary(DEFAULT_SIZE)
+        self.stage(vocabulary=partial(self._vocabulary, ngrams.words(tokens)))
         registry, codec = encoding.doc_id_lookup(documents), layout.word_codec(self._draft)
         counted = self._count(
             documents,
@@ -202,7 +210,8 @@ class _Build:
     def from_feature_counts(self, records: DataFrame, features: DataFrame) -> Store:
         """Finish the build with `(filename, ngram, freq)` rows."""
         words = counts.counted_words(features)
-        vocabulary = partial(self._vocabulary, words, None)
+        self._limit_vocabulary(None)
+        vocabulary = partial(self._vocabulary, words)
         stored = self.stage(documents=partial(self._documents, records), vocabulary=vocabulary)
         documents, codec = stored["documents"], layout.word_codec(self._draft)
         encoded = {"unigrams": codec.encode_unigrams(encoding.with_doc_ids(words, documents))}
@@ -221,16 +230,18 @@ class _Build:
         fields = layout.declared_fields(self._draft)
         return catalog.number_documents(catalog.prepare_documents(records, fields))
 
-    def _vocabulary(self, words: DataFrame, default_size: int | None) -> DataFrame:
+    def _limit_vocabulary(self, default_size: int | None) -> None:
         size = self._options.vocabulary_size
-        size = default_size if size == "default" else size
-        numbered = number_words(ngrams.add_up(words, "word"), size)
+        self._draft.properties["vocabulary_size"] = default_size if size == "default" else size
+
+    def _vocabulary(self, words: DataFrame) -> DataFrame:
+        numbered = number_words(ngrams.add_up(words, "word"), layout.vocabulary_size(self._draft))
         return with_match_keys(spread(numbered))
 
     def _count(
         self, documents: DataFrame, encoded: dict[str, DataFrame], **reports: DataFrame
     ) -> dict[str, DataFrame]:
-        tables = {name: encoding.sort_for_lookup(rows) for name, rows in encoded.items()}
+        tables = placement.arrange_all(self._draft, encoded)
         names = layout.categorical_names(self._draft)
         return self.stage(**tables, **reports, categories=lambda: rank_categories(documents, names))
 
@@ -238,7 +249,9 @@ class _Build:
         self, documents: DataFrame, counted: dict[str, DataFrame], **reports: DataFrame
     ) -> Store:
         measured = add_lengths(uncounted(documents), measure_documents(counted), completes=True)
-        self._draft.stage({"catalog": measured, **reports})
+        arranged = placement.whole_catalog(self._draft, measured, documents.count())
+        copies = placement.copies(self._draft, counted)
+        self._draft.stage({"catalog": arranged, **copies, **reports})
         self._draft.forget("catalog_lines", "tokens", "documents", "deliveries")
         self._store.publish(self._draft)
         return self._store

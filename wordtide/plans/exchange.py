@@ -12,14 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide import placement
 from wordtide.filesystem import Location
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators import encoding
 from wordtide.operators.distribution import union_all
-from wordtide.operators.lengths import measure_documents, uncounted
+from wordtide.operators.lengths import uncounted
 from wordtide.operators.lookup import look_up
 from wordtide.operators.ngrams import add_up
 from wordtide.plans import layout
+from wordtide.plans.arrivals import stage_arrivals
 from wordtide.session import materialize
 from wordtide.sinks.tsv import write_tsv_tables
 from wordtide.sources.counts import ENCODED_COUNTS
@@ -76,15 +78,17 @@ def load_encoded_counts(
     )
     name = "load-" + hashlib.sha256(Location(spark, delivery).uri().encode()).hexdigest()[:16]
     target = store.draft(name) if replace else store
+    placement.declare(target, **placement.declared(store))
 
     def load(batch: DataFrame) -> None:
-        written = target.stage(append=_sort_out(batch, paths, catalog, codec))
-        target.stage(append={"arrivals": measure_documents(written)})
+        counts, rejected = _sort_out(batch, paths, catalog, codec)
+        stage_arrivals(target, counts, shuffle=True, rejected_lines=rejected)
 
     run_into_store(lines, target, name, load).awaitTermination()
     if replace:
-        store.forget("unigrams", "bigrams", "arrivals", "rejected_lines")
-        store.stage({"catalog": uncounted(catalog)})
+        store.forget("unigrams", "bigrams", placement.BY_DOCUMENT, "arrivals", "rejected_lines")
+        emptied = placement.whole_catalog(store, uncounted(catalog), catalog.count())
+        store.stage({"catalog": emptied})
         store.publish(target, keep_others=True)
     return store
 
@@ -101,20 +105,19 @@ def decode_counts(store: Store) -> DataFrame:
 
 def _sort_out(
     lines: DataFrame, tables: Iterable[str], registry: DataFrame, codec: encoding.WordCodec
-) -> dict[str, DataFrame]:
-    """The sound counts among `(table, line)` rows by table, and the `rejected_lines`."""
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The sound counts among `(table, line)` rows by table, and the rejected lines."""
     is_in = {table: F.col("table") == table for table in tables}
     parsed = {t: split_cells(lines.where(is_in[t]), ENCODED_COUNTS[t]) for t in is_in}
     checked = union_all(codec.check(rows, registry) for rows in parsed.values())
     is_sound = F.isnull("reason")
     checked = materialize(checked.withColumn("line", F.when(~is_sound, F.col("line"))), "checked")
 
-    outputs = {"rejected_lines": checked.where(~is_sound).select("line", "freq", "reason")}
+    counts = {}
     for table, rows in parsed.items():
         sound = checked.where(is_sound & is_in[table])
-        summed = add_up(sound, "doc_id", *encoding.word_id_columns(rows))
-        outputs[table] = encoding.sort_for_lookup(summed)
-    return outputs
+        counts[table] = add_up(sound, "doc_id", *encoding.word_id_columns(rows))
+    return counts, checked.where(~is_sound).select("line", "freq", "reason")
 
 
 def _count_folders(spark: SparkSession, delivery: str) -> dict[str, str]:

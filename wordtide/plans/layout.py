@@ -1,13 +1,15 @@
-"""What a stored corpus holds, and the one way its catalog is written.
+"""What a stored corpus holds, and how its whole catalog is written.
 
     catalog      doc_id, filename, the fields, completed, n_texts, nwords, nbigrams
     vocabulary   word_id, word, freq and the match keys
-    unigrams     doc_id, word_id, freq, ordered by word
-    bigrams      doc_id, word1_id, word2_id, freq, ordered by word
+    unigrams     doc_id, word_id, freq
+    bigrams      doc_id, word1_id, word2_id, freq
     categories   field_name, category, n_docs, category_id
+    withdrawn    filename, doc_id
 
 Beside them lie the supplements and whatever a job set aside. The store's properties hold the
-declared `fields`, the `supplements` and the `token_pattern`.
+declared `fields`, the `supplements`, the `token_pattern` and the `vocabulary_size`. See
+`wordtide.placement` for the order of the rows, and `changes` for writing part of the catalog.
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wordtide import placement
 from wordtide.corpus import current_catalog
 from wordtide.fields import Field, catalog_fields
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.categories import rank_categories
 from wordtide.operators.encoding import WordCodec
 from wordtide.operators.supplements import attach
+from wordtide.operators.vocabulary import DEFAULT_SIZE
 from wordtide.store import Store, Tables
+from wordtide.tables import Arranged
 
 
 @dataclass(frozen=True)
@@ -69,10 +74,15 @@ def supplements(store: Store) -> list[Supplement]:
     ]
 
 
+def described_fields(store: Store) -> list[Field]:
+    """The declared fields, and then those of the supplements."""
+    added = [field for supplement in supplements(store) for field in supplement.fields]
+    return [*declared_fields(store), *added]
+
+
 def stored_fields(store: Store) -> list[Field]:
     """All fields of the stored catalog: declared, derived and supplemented."""
-    added = [field for supplement in supplements(store) for field in supplement.fields]
-    return catalog_fields([*declared_fields(store), *added])
+    return catalog_fields(described_fields(store))
 
 
 def categorical_names(store: Store) -> list[str]:
@@ -85,6 +95,17 @@ def token_pattern(store: Store) -> str:
     return store.properties.get("token_pattern", TOKEN_PATTERN)
 
 
+def vocabulary_size(store: Store) -> int | None:
+    """How many words the vocabulary may grow to; None if any number."""
+    return store.properties.get("vocabulary_size", DEFAULT_SIZE)
+
+
+def registry(store: Store) -> DataFrame:
+    """Every `(filename, doc_id)` that was ever given out, to withdrawn documents too."""
+    known = store.read("catalog").select("filename", "doc_id")
+    return known.unionByName(store.read("withdrawn")) if "withdrawn" in store else known
+
+
 def word_codec(store: Store) -> WordCodec:
     """The encoder for the corpus's vocabulary and token pattern."""
     return WordCodec(store.read("vocabulary"), token_pattern(store))
@@ -105,15 +126,23 @@ def own_records(store: Store) -> DataFrame:
     return current_catalog(store).drop(*columns)
 
 
+def supplemented(store: Store, records: DataFrame) -> DataFrame:
+    """Records with all supplements attached anew, so a corrected author brings their traits."""
+    for supplement in supplements(store):
+        records = attach(records, store.read(supplement.table), supplement.key, supplement.flag)
+    return records
+
+
 def stage_catalog(store: Store, records: DataFrame, beside: Tables | None = None) -> None:
-    """Stage changed `own_records` as the catalog, with its supplements and category dictionaries.
+    """Stage `own_records` as the whole catalog, with its supplements and category dictionaries.
 
-    Supplements are attached anew, so a corrected author brings that author's traits along. The
-    tables in `beside` are written at the same time.
+    The tables in `beside` are written at the same time.
     """
-    for supplement in supplements(store):
-        records = attach(records, store.read(supplement.table), supplement.key, supplement.flag)
-    catalog = store.stage({"catalog": records, **(beside or {})})["catalog"]
+
+    def arranged() -> Arranged:
+        return placement.whole_catalog(store, supplemented(store, records), records.count())
+
+    catalog = store.stage({"catalog": arranged, **(beside or {})})["catalog"]
     store.forget("arrivals", "categories")
     if names := categorical_names(store):
         store.stage({"categories": rank_categories(catalog, names)})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide import placement
 from wordtide.corpus import current_catalog
 from wordtide.operators import encoding
 from wordtide.operators.ngrams import add_up
@@ -16,22 +17,26 @@ from wordtide.store import Store
 def compact_store(spark: SparkSession, folder: str) -> Store:
     """Merge the many folders that appends and streams leave into one per table.
 
-    Counts get one row per document and n-gram, in word order. No id, mark or answer changes, so a
-    stream can go on afterwards. The old tables stay in use until the merged ones are all complete.
+    Counts get one row per document and n-gram, in word order, and the catalog as many buckets as
+    it has come to need. No id, mark or answer changes, so a stream can go on afterwards. The old
+    tables stay in use until the merged ones are all complete.
     """
     store = Store(spark, folder)
-    tables = {"catalog": current_catalog(store)} if "arrivals" in store else {}
-    store.forget("arrivals")
-    tables |= {name: store.read(name) for name in store.tables if len(store.folders(name)) > 1}
+    scattered = set(store.tables) - {"catalog", "arrivals", placement.BY_DOCUMENT}
+    merged = {name: store.read(name) for name in scattered if len(store.parts(name)) > 1}
     compacted = store.properties.setdefault("compacted", {})
     counts = {name: store.read(name) for name in ("unigrams", "bigrams") if name in store}
     for name, rows in counts.items():
         if store.parts(name) != compacted.get(name):
-            merged = add_up(rows, "doc_id", *encoding.word_id_columns(rows))
-            tables[name] = encoding.sort_for_lookup(merged)
-    store.stage(tables)
+            merged[name] = add_up(rows, "doc_id", *encoding.word_id_columns(rows))
+    tables = placement.arrange_all(store, merged)
+    if "arrivals" in store or len(store.parts("catalog")) > 1:
+        size = store.read("catalog").count()
+        tables["catalog"] = placement.whole_catalog(store, current_catalog(store), size)
+    written = store.stage(tables)
+    store.forget("arrivals")
     compacted |= {name: store.parts(name) for name in counts}
-    store.commit()
+    store.commit(placement.copies(store, written))
     return store
 
 

@@ -14,9 +14,11 @@ from wordtide.fields import Field, catalog_fields, format_fields, key_column
 from wordtide.filesystem import Location
 from wordtide.operators import catalog, profiling
 from wordtide.operators.columns import list_columns
+from wordtide.operators.distribution import union_named
 from wordtide.operators.lengths import LENGTHS, uncounted
 from wordtide.operators.supplements import repeated_keys, supplement_rows, typed_supplement_rows
 from wordtide.plans import layout
+from wordtide.plans.changes import stage_changes
 from wordtide.session import materialize
 from wordtide.sources.catalog import accepted, parse_catalog_lines, parse_json_lines, rejected
 from wordtide.sources.metadata import first_column_name, parse_tsv_lines
@@ -54,32 +56,33 @@ def merge_records(folder: str, lines: DataFrame) -> DataFrame:
     """Upsert numbered JSON lines into a corpus's catalog; return each `filename`'s `outcome`.
 
     A filename's last line replaces its whole record, and unknown filenames get new ids. Ids,
-    lengths, vocabulary and counts stay as they are, so merging again changes nothing.
+    lengths, vocabulary and counts stay as they are, so merging again changes nothing. Lines for
+    withdrawn documents are ignored.
     """
     store = Store(lines.sparkSession, folder)
-    merged, outcomes = merged_catalog(store, parse_catalog_lines(lines))
-    layout.stage_catalog(store, merged)
+    replaced, inserted = changed_records(store, parse_catalog_lines(lines))
+    stage_changes(store, replaced.unionByName(inserted))
     store.commit()
-    return outcomes
+    return outcomes_of(replaced, inserted)
 
 
-def merged_catalog(store: Store, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records and outcomes of `merge_records`, of which only the rejected lines are staged."""
-    old = layout.own_records(store)
+def changed_records(store: Store, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalog rows that `merge_records` replaces and inserts. Rejected lines are staged."""
     latest = catalog.one_per_key(accepted(parsed), "filename", F.max_by, line_no=F.min("line_no"))
     typed = catalog.conform_records(latest, layout.declared_fields(store))
     staged = store.stage({"changes": typed, "rejected_records": rejected(parsed)})
     changes = staged["changes"].drop(catalog.DROPPED_VALUES)
     store.forget("changes")
 
-    identity = old.select("filename", "doc_id", "completed", *LENGTHS)
+    identity = store.read("catalog").select("filename", "doc_id", "completed", *LENGTHS)
     replaced = changes.drop("line_no").join(identity, "filename")
-    inserted = uncounted(catalog.number_documents(changes, old))
-    kept = old.join(changes, "filename", "left_anti")
-    outcomes = replaced.select("filename", F.lit("replaced").alias("outcome")).union(
-        inserted.select("filename", F.lit("inserted"))
-    )
-    return kept.unionByName(replaced).unionByName(inserted).select(*old.columns), outcomes
+    return replaced, uncounted(catalog.number_documents(changes, layout.registry(store)))
+
+
+def outcomes_of(replaced: DataFrame, inserted: DataFrame) -> DataFrame:
+    """`(filename, outcome)` for the results of `changed_records`."""
+    changed = {"replaced": replaced.select("filename"), "inserted": inserted.select("filename")}
+    return union_named("outcome", changed).select("filename", "outcome")
 
 
 def add_json_metadata(

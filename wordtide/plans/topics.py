@@ -1,51 +1,171 @@
-"""Giving a stored corpus topics, so that requests can limit and group on `topic`."""
+"""Giving a stored corpus topics, so that requests can limit and group on `topic`.
+
+    topic_words   doc_id, word_id, topic, freq
+    topics        doc_id, topic, freq
+    topic_model   a `word_id`, or a lower-cased `word` for all its spellings, with its weights
+
+The model is kept, so that counts which arrive later get their topics too. That is the expectation
+step of incremental EM (Neal and Hinton, 1998), for the new documents alone. The model changes only
+when `update_topic_model` takes the maximisation step, for which the stored counts are sufficient.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide import placement
+from wordtide.corpus import current_catalog
+from wordtide.errors import StoreError
+from wordtide.functions.constants import constant
+from wordtide.models.topic_shares import divide_exactly, estimate_shares, model_from_counts
 from wordtide.models.topics import TopicOptions, divide_counts, learn_model
-from wordtide.operators.encoding import sort_for_lookup
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.ngrams import add_up
+from wordtide.plans.changes import stage_removal
 from wordtide.session import materialize, scratch_scope
 from wordtide.store import Store
 
+_COUNT_TABLES = ("topic_words", "topics")
+
+
+@dataclass(frozen=True)
+class _Rule:
+    """How new counts are divided among topics, as kept in the store's properties.
+
+    Attributes:
+        topics: The topic at each place of the model's weights.
+        refinements: How often a document's shares are refined before the division that is kept.
+        documents: The condition on the catalog under which a document has topics.
+        seed: Seeds a division into whole numbers. Without one, counts are divided exactly.
+    """
+
+    topics: list[int]
+    refinements: int
+    documents: str = "true"
+    seed: int | None = None
 
-def add_topics(folder: str, topic_words: DataFrame) -> Store:
-    """Store another model's `(doc_id, word_id, topic, freq)` counts, in place of earlier ones."""
-    return _commit_topics(Store(topic_words.sparkSession, folder), topic_words)
+
+def add_topics(folder: str, topic_words: DataFrame, rounds: int = 10) -> Store:
+    """Store another model's `(doc_id, word_id, topic, freq)` counts, in place of earlier ones.
+
+    Rows with an unknown id or without a positive count are left out, and the rest give the model.
+    A later document's words are divided among its topics in `rounds` rounds, of which the last is
+    kept in exact fractions. So these topic counts, and answers from them, are doubles.
+    """
+    store = Store(topic_words.sparkSession, folder)
+    with scratch_scope(store.spark):
+        known = topic_words.where(F.col("freq") > 0)
+        for table, key in (("catalog", "doc_id"), ("vocabulary", "word_id")):
+            ids = Lookup.of(store.read(table).select(key))
+            known = ids.join(known, key, "left_semi", keys_like=topic_words)
+        store.forget(*_COUNT_TABLES)
+        by_word = _stage_counts(store, known.withColumn("freq", F.col("freq").cast("double")))
+        model, topics = model_from_counts(by_word.withColumnRenamed("word_id", "word"))
+        store.properties["topics"] = asdict(_Rule(topics, refinements=rounds - 1))
+        store.commit({"topic_model": model.withColumnRenamed("word", "word_id")})
+    return store
 
 
 def learn_topics(
     spark: SparkSession,
     folder: str,
-    documents: Column | str = "true",
-    words: Column | str = "true",
+    documents: str = "true",
+    words: str = "true",
     options: TopicOptions = TopicOptions(),
 ) -> Store:
     """Learn topics from the corpus's own counts, and store them in place of earlier ones.
 
-    `documents` is a condition on the catalog, and `words` one on the lower-cased `word`. All
-    spellings of a word share its weights, which are kept in the table `topic_model`.
+    `documents` is a SQL condition on the catalog, which later documents must meet too, and `words`
+    one on the lower-cased `word`. Topic counts are whole numbers that add up to the word counts.
     """
     store = Store(spark, folder)
-    unigrams, chosen = store.read("unigrams"), store.read("catalog").where(documents)
-    spellings = store.read("vocabulary").select("word_id", F.lower("word").alias("word"))
+    unigrams, chosen = store.read("unigrams"), current_catalog(store).where(documents)
     with scratch_scope(spark):
         kept = look_up(unigrams, chosen.select("doc_id"), "doc_id")
-        kept = Lookup.of(spellings.where(words)).join(kept, "word_id", keys_like=unigrams)
+        kept = Lookup.of(_spellings(store).where(words)).join(kept, "word_id", keys_like=unigrams)
         kept = materialize(kept.where(F.col("freq") > 0), "kept-counts")
         counts = materialize(add_up(kept, "doc_id", "word"), "topic-input")
         model, shares = learn_model(counts, "doc_id", options)
-        written = store.stage({"topic_model": model, "topic_shares": shares})
-        learned = written["topic_shares"], written["topic_model"]
-        return _commit_topics(store, divide_counts(kept, *learned, "doc_id", options))
+        model = store.stage({"topic_model": model})["topic_model"]
+        store.forget(*_COUNT_TABLES)
+        divided = divide_counts(kept, materialize(shares, "shares"), model, "doc_id", options)
+        _stage_counts(store, divided)
+        rule = _Rule(list(range(options.n_topics)), options.iterations, documents, options.seed)
+        store.properties["topics"] = asdict(rule)
+        store.commit()
+    return store
+
 
+def update_topic_model(spark: SparkSession, folder: str) -> Store:
+    """Re-estimate the model from all stored topic counts, for the documents that are yet to come.
 
-def _commit_topics(store: Store, topic_words: DataFrame) -> Store:
-    sums = add_up(topic_words.where(F.col("freq") > 0), "doc_id", "word_id", "topic")
-    by_word = store.stage({"topic_words": sort_for_lookup(sums)})["topic_words"]
-    store.commit({"topics": add_up(by_word, "doc_id", "topic")})
+    No document is solved again and no count changes, so no answer does either.
+    """
+    store = Store(spark, folder)
+    rule = _rule(store)
+    with scratch_scope(spark):
+        model, topics = model_from_counts(_with_model_words(store, store.read("topic_words")))
+        store.properties["topics"] = asdict(replace(rule, topics=topics))
+        store.commit({"topic_model": model.toDF(*store.read("topic_model").columns)})
     return store
+
+
+def stored_topics(store: Store) -> list[int]:
+    """The topics of the corpus's model."""
+    return _rule(store).topics
+
+
+def extend_topics(store: Store, unigrams: DataFrame, recounted: DataFrame | None = None) -> None:
+    """Stage the topic counts of stored, new `unigrams`, if the corpus has a model.
+
+    They add to a document's earlier topic counts, except for the `recounted` documents, whose
+    earlier ones go. Words that the model does not know get none.
+    """
+    if "topics" not in store.properties:
+        return
+    if recounted is not None:
+        ids = materialize(recounted.select("doc_id"), "recounted")
+        # The small table tells whether the large one needs to be searched at all.
+        if placement.slices_holding(store, "topics", Lookup.of(ids)):
+            stage_removal(store, _COUNT_TABLES, ids)
+
+    rule, model = _rule(store), store.read("topic_model").toDF("word", "weights")
+    if rule.documents != _Rule.documents:
+        chosen = Lookup(current_catalog(store).where(rule.documents).select("doc_id"), False)
+        unigrams = chosen.narrowed_to(unigrams, "doc_id").join(unigrams, "doc_id", "left_semi")
+    counts = materialize(_with_model_words(store, unigrams), "new-counts")
+    shares = materialize(estimate_shares(counts, model, "doc_id", rule.refinements), "shares")
+    if rule.seed is None:
+        divided = divide_exactly(counts, shares, model, "doc_id")
+    else:
+        options = TopicOptions(len(rule.topics), rule.seed)
+        divided = divide_counts(counts, shares, model, "doc_id", options)
+    topic = constant(rule.topics, "array<int>")[F.col("topic")]
+    _stage_counts(store, divided.withColumn("topic", topic))
+
+
+def _rule(store: Store) -> _Rule:
+    if "topics" not in store.properties:
+        raise StoreError(f"{store.root} has no topic model")
+    return _Rule(**store.properties["topics"])
+
+
+def _spellings(store: Store) -> DataFrame:
+    return store.read("vocabulary").select("word_id", F.lower("word").alias("word"))
+
+
+def _with_model_words(store: Store, counts: DataFrame) -> DataFrame:
+    """Add `word`: what the model knows each `word_id` by."""
+    if "word_id" in store.read("topic_model", []).columns:
+        return counts.withColumn("word", F.col("word_id"))
+    return look_up(counts, _spellings(store), "word_id")
+
+
+def _stage_counts(store: Store, topic_words: DataFrame) -> DataFrame:
+    sums = {"topic_words": add_up(topic_words, "doc_id", "word_id", "topic").where("freq > 0")}
+    by_word = store.stage(append=placement.arrange_all(store, sums))["topic_words"]
+    store.stage(append={"topics": add_up(by_word, "doc_id", "topic")})
+    return by_word

@@ -11,12 +11,18 @@ from wordtide.operators.counting import count
 from wordtide.operators.distribution import union_named
 from wordtide.operators.encoding import stack_counts, summarize_documents
 from wordtide.operators.ngrams import add_up
-from wordtide.plans import append
-from wordtide.plans.maintenance import describe_documents
+from wordtide.operators.tallies import catalog_with
+from wordtide.plans import append, layout, withdraw
+from wordtide.plans.maintenance import describe_documents, summarize_counts
 from wordtide.plans.metadata import merge_records
 from wordtide.plans.requests import find_documents
-from wordtide.queries.periodicals import built_from_counts, built_from_texts, table
-from wordtide.session import scratch_folder
+from wordtide.queries.periodicals import (
+    append_outcomes,
+    built_from_counts,
+    built_from_texts,
+    table,
+    taken_over,
+)
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,27 +65,21 @@ def rebuild_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the interrupted build and finish it with the texts that it had not completed."""
-    registry, folder = table(spark, data_dir, "text_ids"), _taken_over(spark, data_dir)
     records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
-    store = append.append_documents(folder, records, texts)
-
-    finished_before = registry.select("doc_id", F.col("completed").alias("finished_before"))
-    outcome = F.when(F.col("finished_before"), "kept").when(F.col("completed"), "added")
-    catalog, leftovers = store.read("catalog"), summarize_documents(store.read("leftovers"))
+    store = append.append_documents(taken_over(spark, data_dir), records, texts)
+    catalog = append_outcomes(spark, data_dir, store)
+    leftovers = summarize_documents(store.read("leftovers"))
     stored = [
         (catalog[n] + F.coalesce(leftovers[n], F.lit(0))).alias(n) for n in ("nwords", "nbigrams")
     ]
-    return (
-        catalog.join(finished_before, "doc_id", "left")
-        .join(leftovers, "doc_id", "left")
-        .select("filename", "doc_id", outcome.otherwise("waiting").alias("outcome"), *stored)
-    )
+    described = catalog.join(leftovers, "doc_id", "left")
+    return described.select("filename", "doc_id", "outcome", *stored)
 
 
 def append_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the interrupted build and add the supplier's counts to what it had stored."""
     records, features = (table(spark, data_dir, t) for t in ("catalog_records", "feature_counts"))
-    store = append.append_documents(_taken_over(spark, data_dir), records, feature_counts=features)
+    store = append.append_documents(taken_over(spark, data_dir), records, feature_counts=features)
     rows = stack_counts(store).unionByName(store.read("leftovers"))
     stored = summarize_documents(add_up(rows, "doc_id", "word1_id", "word2_id"))
     documents = store.read("catalog").select("filename", "doc_id")
@@ -111,6 +111,34 @@ def query_stored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_named("request", results | {"documents": as_groups.toDF(*results["word"].columns)})
 
 
-def _taken_over(spark: SparkSession, data_dir: str) -> str:
-    left_behind = (table(spark, data_dir, t) for t in ("text_ids", "word_list", "encoded_counts"))
-    return append.import_corpus(scratch_folder(spark, "corpus"), *left_behind).root
+def stored_word_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a corpus, compare two authors word by word, and list the words of their documents."""
+    corpus = Corpus.open(spark, built_from_texts(spark, data_dir).root)
+    one, other = "vanaboba, dalur", "wiloharu, hihis"
+    authors = count(
+        corpus,
+        limits={"author": one},
+        compare_limits={"author": other},
+        groups="unigram",
+        measures=["WordCount", "TotalWords", "Dunning"],
+    )
+    documents = count(
+        corpus,
+        limits={"author": [one, other]},
+        groups=["filename", "*unigram"],
+        measures=["WordCount", "TotalWords", "WordsPerMillion"],
+    )
+    return union_named("request", {"documents": documents, "authors": authors})
+
+
+def withdraw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the advertisements and all from 1930 on, and describe what is left of each id."""
+    limits = {"$or": [{"genre": "advertisement"}, {"pub_date_year": {"$gte": 1930}}]}
+    store = withdraw.withdraw_documents(spark, built_from_texts(spark, data_dir).root, limits)
+    kept = catalog_with(Corpus.from_store(store), {"author__id"}).select(
+        "doc_id", F.lit("kept").alias("outcome"), F.col("author__id").alias("author_id")
+    )
+    left = summarize_counts(store).select("doc_id", "nwords", "nbigrams", "max_word_id")
+    described = layout.registry(store).join(kept, "doc_id", "left").join(left, "doc_id", "left")
+    filled = described.fillna({"outcome": "withdrawn", "nwords": 0, "nbigrams": 0})
+    return filled.select("filename", "doc_id", *filled.columns[2:])

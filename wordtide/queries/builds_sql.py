@@ -1,10 +1,12 @@
 """The results of `builds` in DuckDB SQL."""
 
 from wordtide.queries.catalog_sql import REGISTRY
+from wordtide.queries.keyness_sql import scored
 from wordtide.queries.periodicals_sql import (
     COUNTED,
     JSON_LINES,
     TOKENIZED,
+    folded,
     grouped,
     json_date_text,
     json_joined,
@@ -92,3 +94,30 @@ SELECT filename, doc_id, coalesce(words, 0)::BIGINT AS added_words,
     coalesce(dropped, 0) AS dropped_rows, coalesce(total, 0)::BIGINT AS nwords,
     coalesce(different, 0) AS distinct_words
 FROM registry LEFT JOIN added USING (doc_id) LEFT JOIN stored USING (doc_id)"""
+
+STORED_WORD_TABLES = f"""WITH {TOKENIZED}, {vocabulary()},
+used AS (
+    SELECT filename, lower(author) = 'vanaboba, dalur' AS is_first, {folded("word")} AS unigram
+    FROM docs JOIN words USING (filename) SEMI JOIN vocabulary USING (word)
+    WHERE lower(author) IN ('vanaboba, dalur', 'wiloharu, hihis')),
+compared AS (
+    SELECT unigram, count(*) FILTER (is_first) AS word_count,
+        count(*) FILTER (NOT is_first) AS total_words
+    FROM used GROUP BY unigram)
+SELECT 'documents' AS request, filename, unigram, count(*) AS word_count,
+    (sum(count(*)) OVER (PARTITION BY filename))::BIGINT AS total_words,
+    1000000 * word_count / total_words AS words_per_million, NULL::DOUBLE AS dunning
+FROM used GROUP BY filename, unigram
+UNION ALL
+SELECT 'authors', NULL, unigram, word_count, total_words, NULL, dunning FROM {scored("compared")}"""
+
+WITHDRAW_DOCUMENTS = f"""WITH {TOKENIZED},
+kept AS (
+    SELECT built.*, author FROM ({BUILD_CORPUS}) built JOIN docs USING (filename)
+    WHERE (lower(genre) = 'advertisement' OR docs.year >= 1930) IS NOT TRUE),
+authors AS (
+    SELECT author, row_number() OVER (ORDER BY count(*) DESC, author) AS author_id
+    FROM kept WHERE author IS NOT NULL GROUP BY author)
+SELECT filename, position AS doc_id, if(kept.doc_id IS NULL, 'withdrawn', 'kept') AS outcome,
+    author_id, coalesce(nwords, 0) AS nwords, coalesce(nbigrams, 0) AS nbigrams, max_word_id
+FROM docs LEFT JOIN kept USING (filename) LEFT JOIN authors ON authors.author = kept.author"""

@@ -7,7 +7,8 @@ _SCORE = """if(a / c < b / d, -2, 2)
     * (a * ln(a / (c * ((a + b) / (c + d)))) + b * ln(b / (d * ((a + b) / (c + d)))))"""
 
 
-def _scored(rows: str, a: str = "word_count", b: str = "total_words", size: str = "fsum") -> str:
+def scored(rows: str, a: str = "word_count", b: str = "total_words", size: str = "fsum") -> str:
+    """The rows with `dunning`, the signed log-likelihood of the counts `a` against `b`."""
     return f"""(SELECT *, {_SCORE} AS dunning FROM (
     SELECT *, {size}(a) OVER () AS c, {size}(b) OVER () AS d FROM (
         SELECT *, greatest({a}::DOUBLE, 0.1) AS a, greatest({b}::DOUBLE, 0.1) AS b FROM {rows})))"""
@@ -23,17 +24,17 @@ FROM {words_within("genre")}"""
 
 DUNNING_WORDS = f"""WITH {COUNTED}
 SELECT unigram, word_count, total_words, dunning
-FROM {_scored(two_sets(_UNIGRAM, "lower(genre) = 'fiction'", "lower(genre) = 'news'"))}"""
+FROM {scored(two_sets(_UNIGRAM, "lower(genre) = 'fiction'", "lower(genre) = 'news'"))}"""
 
 DUNNING_TEXTS = f"""WITH {COUNTED}
 SELECT unigram, text_count, total_texts, dunning AS dunning_texts
-FROM {_scored(two_sets(_UNIGRAM, *_PERIODS), "text_count", "total_texts", "max")}"""
+FROM {scored(two_sets(_UNIGRAM, *_PERIODS), "text_count", "total_texts", "max")}"""
 
 COOCCURRING_WORDS = f"""WITH {COUNTED},
 marked AS (SELECT *, bool_or(lower(word) = 'fever') OVER (PARTITION BY filename) AS near FROM words)
 SELECT unigram, word_count, text_count, total_words, total_texts,
     100 * text_count / total_texts AS text_percent, dunning
-FROM {_scored(two_sets(_UNIGRAM, "near", "true", "marked"))}"""
+FROM {scored(two_sets(_UNIGRAM, "near", "true", "marked"))}"""
 
 DISTINCTIVE_WORDS_BY_PUBLICATION = f"""WITH {COUNTED},
 inside AS (
@@ -58,5 +59,5 @@ SELECT bigram1, bigram2, if(dunning > 0, 'rising', 'falling') AS direction,
     row_number() OVER (PARTITION BY dunning > 0 ORDER BY abs(dunning) DESC, bigram1, bigram2)
         AS rank_no,
     word_count, total_words, dunning
-FROM {_scored(two_sets("lower(word1) AS bigram1, lower(word2) AS bigram2", *_PERIODS, "pairs"))}
+FROM {scored(two_sets("lower(word1) AS bigram1, lower(word2) AS bigram2", *_PERIODS, "pairs"))}
 WHERE dunning <> 0 QUALIFY rank_no <= 100"""

@@ -11,6 +11,7 @@ from wordtide.functions.dates import parse_date
 from wordtide.operators.catalog import first_records
 from wordtide.operators.distribution import spread
 from wordtide.operators.profiling import collect_fields
+from wordtide.plans.append import import_corpus
 from wordtide.plans.build import BuildOptions, build_corpus
 from wordtide.session import scratch_folder
 from wordtide.sources.counts import ENCODED_COUNTS, FEATURE_COUNTS
@@ -108,3 +109,17 @@ def built_from_counts(spark: SparkSession, data_dir: str) -> Store:
         feature_counts=table(spark, data_dir, "feature_counts"),
         options=BuildOptions(bigrams=False),
     )
+
+
+def taken_over(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a newly stored corpus of what the interrupted build left behind."""
+    left_behind = (table(spark, data_dir, t) for t in ("text_ids", "word_list", "encoded_counts"))
+    return import_corpus(scratch_folder(spark, "corpus"), *left_behind).root
+
+
+def append_outcomes(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+    """That corpus's catalog after an append, with an `outcome` of `kept`, `added` or `waiting`."""
+    before = table(spark, data_dir, "text_ids").selectExpr("doc_id", "completed AS was_completed")
+    outcome = F.when(F.col("was_completed"), "kept").when(F.col("completed"), "added")
+    compared = store.read("catalog").join(before, "doc_id", "left")
+    return compared.withColumn("outcome", outcome.otherwise("waiting")).drop("was_completed")

@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.corpus import Corpus
+from wordtide.functions.constants import constant
 from wordtide.models.labels import fill_missing_labels
 from wordtide.models.topic_shares import estimate_shares, list_shares, model_from_counts
 from wordtide.models.topics import TopicOptions, fit_topics
 from wordtide.operators.counting import count
 from wordtide.operators.encoding import WordCodec, with_doc_ids
 from wordtide.operators.lookup import look_up
-from wordtide.plans.topics import learn_topics
-from wordtide.queries.periodicals import built_from_counts, documents, table
+from wordtide.plans.append import append_documents
+from wordtide.plans.topics import add_topics, learn_topics, stored_topics
+from wordtide.queries.periodicals import (
+    append_outcomes,
+    built_from_counts,
+    documents,
+    table,
+    taken_over,
+)
 from wordtide.session import scratch_folder
 from wordtide.sources.counts import counted_words
+from wordtide.store import Store
 
 _IS_ENGLISH = "lower(lang) = 'en'"
 _IS_LONGER_WORD = r"word RLIKE r'^[a-z]{4,}\z'"
@@ -61,26 +70,18 @@ def query_learned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a stored corpus twelve topics, and split each genre's words and "railway" among them."""
     folder = built_from_counts(spark, data_dir).root
     learn_topics(spark, folder, _IS_ENGLISH, _IS_LONGER_WORD, _TWELVE_TOPICS)
-    given = count(
-        Corpus.open(spark, folder),
-        limits={"word": "railway"},
-        groups=["genre", "topic"],
-        measures=["TotalWords", "WordCount"],
-        collation="lowercase",
-    ).toDF("genre", "topic", "words", "hits")
-    by_topic = F.map_from_entries(F.collect_list(F.struct("topic", F.struct("words", "hits"))))
-    genres = given.groupBy("genre").agg(
-        by_topic.alias("by_topic"),
-        F.sum("words").alias("total_words"),
-        F.sum("hits").alias("total_hits"),
-    )
-    rows = genres.withColumn("topic", F.explode(F.lit(list(range(_TWELVE_TOPICS.n_topics)))))
-    own = F.col("by_topic")[F.col("topic")]
-    words, hits = (F.coalesce(own[name], F.lit(0)).cast("double") for name in ("words", "hits"))
-    return rows.select(
-        *("genre", "topic", words.alias("word_count"), hits.alias("hits")),
-        *("total_words", "total_hits", (words / F.col("total_words")).alias("words_ratio")),
-    )
+    rows = _railway_by_topic(Store(spark, folder), "genre")
+    return rows.withColumn("words_ratio", F.col("word_count") / F.col("total_words"))
+
+
+def append_with_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish the interrupted build under its supplied topics, and split each document by topic."""
+    folder = add_topics(taken_over(spark, data_dir), table(spark, data_dir, "topic_words")).root
+    records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
+    store = Store(spark, append_documents(folder, records, texts).root)
+    outcomes = append_outcomes(spark, data_dir, store).select("doc_id", "filename", "outcome")
+    described = _railway_by_topic(store, "doc_id").join(outcomes, "doc_id")
+    return described.select("filename", "topic", "outcome", "word_count", "hits")
 
 
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,28 @@ def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("predictions").select("filename", "split", "label", "predicted")
 
 
+def _railway_by_topic(store: Store, group: str) -> DataFrame:
+    """Each group's words and hits of "railway" in every topic, with zeros, and in all of them."""
+    given = count(
+        Corpus.from_store(store),
+        limits={"word": "railway"},
+        groups=[group, "topic"],
+        measures=["TotalWords", "WordCount"],
+        collation="lowercase",
+    ).toDF(group, "topic", "words", "hits")
+    by_topic = F.map_from_entries(F.collect_list(F.struct("topic", F.struct("words", "hits"))))
+    groups = given.groupBy(group).agg(
+        by_topic.alias("by_topic"),
+        F.sum("words").alias("total_words"),
+        F.sum("hits").alias("total_hits"),
+    )
+    rows = groups.withColumn("topic", F.explode(constant(stored_topics(store), "array<int>")))
+    own = F.col("by_topic")[F.col("topic")]
+    words, hits = (F.coalesce(own[name], F.lit(0)).cast("double") for name in ("words", "hits"))
+    counts = words.alias("word_count"), hits.alias("hits"), "total_words", "total_hits"
+    return rows.select(group, "topic", *counts)
+
+
 def _topic_corpus(spark: SparkSession, data_dir: str, topic_words: DataFrame) -> Corpus:
     registered = with_doc_ids(documents(spark, data_dir), table(spark, data_dir, "text_ids"))
     return Corpus.from_topic_counts(registered, topic_words)

@@ -1,6 +1,7 @@
 """The results of `topics` in DuckDB SQL. Learned models are tested by their accuracy instead."""
 
-from wordtide.queries.periodicals_sql import COUNTED, DOCS
+from wordtide.queries.builds_sql import APPEND_DOCUMENTS
+from wordtide.queries.periodicals_sql import COUNTED, DOCS, text_words
 from wordtide.queries.terms_sql import HITS
 
 COUNT_BY_TOPIC = f"""WITH {DOCS}
@@ -29,10 +30,12 @@ _ITERATIONS = ",\n".join(
     for step in range(1, 11)
 )
 
-INFER_DOCUMENT_TOPICS = f"""WITH {COUNTED},
-given AS (
+
+def _solved(topic_words: str, counts: str) -> str:
+    """The `model` of some topic counts, and `shares1` to `shares10` for some word counts."""
+    return f"""given AS (
     SELECT word, topic, sum(t.freq) AS n
-    FROM topic_words t JOIN word_list USING (word_id) WHERE t.freq > 0 GROUP BY ALL),
+    FROM {topic_words} t JOIN word_list USING (word_id) WHERE t.freq > 0 GROUP BY ALL),
 model AS (
     SELECT word, topic,
         (coalesce(n, 0) + 0.01) / (total + 0.01 * (SELECT count(DISTINCT word) FROM given)) AS p
@@ -41,10 +44,31 @@ model AS (
     JOIN (SELECT topic, sum(n) AS total FROM given GROUP BY topic) USING (topic)
     LEFT JOIN given USING (word, topic)),
 kept AS MATERIALIZED (
-    SELECT * FROM (
-        SELECT filename, word, sum(freq) AS freq
-        FROM words SEMI JOIN docs USING (filename) GROUP BY ALL)
+    SELECT * FROM (SELECT filename, word, sum(freq) AS freq FROM {counts} GROUP BY ALL)
     JOIN model USING (word)),
 shares0 AS (SELECT DISTINCT filename, topic, 1::DOUBLE AS share FROM kept),
-{_ITERATIONS}
+{_ITERATIONS}"""
+
+
+INFER_DOCUMENT_TOPICS = f"""WITH {COUNTED},
+{_solved("topic_words", "words SEMI JOIN docs USING (filename)")}
 SELECT * FROM shares10"""
+
+APPEND_WITH_TOPICS = f"""WITH outcomes AS ({APPEND_DOCUMENTS}),
+added AS (SELECT * FROM texts JOIN outcomes USING (filename) WHERE outcome = 'added'),
+supplied AS (SELECT * FROM topic_words SEMI JOIN text_ids USING (doc_id) WHERE freq > 0),
+{text_words("added")}, {_solved("supplied", "words")},
+stored AS (
+    SELECT filename, word, topic,
+        freq * share * p / sum(share * p) OVER (PARTITION BY filename, word) AS part
+    FROM kept JOIN shares9 USING (filename, topic)
+    UNION ALL
+    SELECT filename, word, topic, supplied.freq
+    FROM supplied JOIN word_list USING (word_id) JOIN outcomes USING (doc_id)
+    WHERE outcome <> 'added'),
+cells AS (
+    SELECT filename, outcome, unnest((SELECT list(DISTINCT topic) FROM given)) AS topic
+    FROM outcomes SEMI JOIN stored USING (filename))
+SELECT filename, topic, outcome, coalesce(sum(part), 0) AS word_count,
+    coalesce(sum(part) FILTER (lower(word) = 'railway'), 0) AS hits
+FROM cells LEFT JOIN stored USING (filename, topic) GROUP BY ALL"""

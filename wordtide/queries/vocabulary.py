@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.functions.collation import Collation
 from wordtide.operators import matching, vocabulary
 from wordtide.operators.distribution import spread
 from wordtide.operators.ngrams import add_up, word_frequencies
@@ -51,9 +52,10 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings that five search terms would match under each collation."""
+    """The spellings that five search terms would match under each of four collations."""
     terms = ["Café", "war", "Rôle", "trading", "zzqx"]
-    return matching.expand_terms(_supplier_frequencies(spark, data_dir), terms)
+    collations = [Collation.EXACT, Collation.LOWERCASE, Collation.INSENSITIVE, Collation.STEM]
+    return matching.expand_terms(_supplier_frequencies(spark, data_dir), terms, collations)
 
 
 def _supplier_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,29 +4,33 @@ Spark writes every table to a new folder. A commit then adds one small JSON file
 folders making up each table. Nothing is overwritten or deleted, so a job that stops half-way
 leaves the last commit intact, and readers are never disturbed by a writer.
 
-    <root>/<table>/<random name>/part-*.parquet
+    <root>/<table>/<random name>/[<range>/]part-*.parquet
     <root>/_commits/<number>.json
 
-One job writes to a store at a time.
+What one write adds to a table is a *part*, and each of its folders with files a *slice*. One job
+writes to a store at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from copy import copy, deepcopy
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.errors import StoreError
 from wordtide.filesystem import Location
-from wordtide.session import run_together, write_table
+from wordtide.session import run_together
+from wordtide.tables import RANGE, Arranged, Buckets, read_bucketed
 
 # A table may be given as a function, so that the jobs that prepare it run beside other writes.
-Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
+Tables = Mapping[str, DataFrame | Arranged | Callable[[], DataFrame | Arranged]]
 
 
 class Store:
@@ -49,51 +53,72 @@ class Store:
         """The names of the tables."""
         return sorted(self._tables)
 
-    def parts(self, table: str) -> list[str]:
+    def slices(self, table: str) -> list[str]:
         """The Parquet folders that make up `table`, relative to `root`, oldest first."""
         return list(self._tables[table]["parts"]) if table in self else []
 
+    def parts(self, table: str) -> list[str]:
+        """The folder of each write that the table's `slices` come from."""
+        return list(dict.fromkeys(name.partition(f"/{RANGE}=")[0] for name in self.slices(table)))
+
     def folders(self, table: str) -> list[str]:
         """The full paths of the table's `parts`."""
         return [f"{self.root}/{part}" for part in self.parts(table)]
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of `table`. Later commits do not change the returned DataFrame."""
-        if table not in self:
-            raise StoreError(f"{self.root} has no table '{table}'")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(table))
+    def buckets(self, table: str) -> Buckets | None:
+        """How the table is bucketed, if it is."""
+        found = self._tables.get(table, {}).get("buckets")
+        return found and Buckets(*found)
+
+    def read(self, table: str, slices: Sequence[str] | None = None) -> DataFrame:
+        """The rows of `table`, or of some `slices`. Later commits do not change the DataFrame."""
+        paths = [f"{self.root}/{s}" for s in (self.slices(table) if slices is None else slices)]
+        if not paths:
+            return self.spark.createDataFrame([], self._schema(table)).limit(0)
+        return self.spark.read.schema(self._schema(table)).parquet(*paths)
+
+    def read_for_joins(self, table: str) -> DataFrame:
+        """`read`, but a join on the column of the table's `buckets` does not shuffle it."""
+        if not (self.buckets(table) and self.slices(table)):
+            return self.read(table)
+        root, schema = Location(self.spark, self.root).qualified(), self._schema(table)
+        return read_bucketed(self.spark, root, self.slices(table), schema, self.buckets(table))
+
+    def slice_name(self, table: str) -> Column:
+        """The slice that each row of `read(table)` comes from."""
+        folder_and_file = rf"/({table}/\w+(/{RANGE}=[^/]+)?)/[^/]+$"
+        return F.regexp_extract("_metadata.file_path", folder_and_file, 1)
 
     def get(self, table: str) -> DataFrame | None:
         """The rows of `table`, or None if there is no such table."""
         return self.read(table) if table in self else None
 
     def stage(
-        self, replace: Tables | None = None, append: Tables | None = None
+        self,
+        replace: Tables | None = None,
+        append: Tables | None = None,
+        instead_of: Collection[str] = (),
     ) -> dict[str, DataFrame]:
-        """Write tables that only this object sees until `commit`; return the rows just written."""
-        frames = {**(replace or {}), **(append or {})}
-        parts = {table: f"{table}/{uuid.uuid4().hex[:16]}" for table in frames}
+        """Write tables that only this object sees until `commit`; return the rows just written.
 
-        def write(table: str) -> DataFrame:
-            frame = frames[table]
-            return write_table(frame() if callable(frame) else frame, f"{self.root}/{parts[table]}")
+        What is appended takes the place of its table's slices among `instead_of`.
+        """
+        frames, left_out = {**(replace or {}), **(append or {})}, set(instead_of)
+
+        def write(table: str) -> tuple[Arranged, list[str]]:
+            frame = frames[table]() if callable(frames[table]) else frames[table]
+            arranged = frame if isinstance(frame, Arranged) else Arranged(frame)
+            return arranged, arranged.write(self.root, f"{table}/{uuid.uuid4().hex[:16]}")
 
         written = dict(zip(frames, run_together(self.spark, [partial(write, t) for t in frames])))
         self.forget(*(replace or ()))
-        for table, rows in written.items():
-            schema = rows.schema.jsonValue()
-            self._tables[table] = {"parts": [*self.parts(table), parts[table]], "schema": schema}
-        return written
-
-    def merge(self, table: str, parts: Sequence[str], order: Sequence[str] = ()) -> None:
-        """Stage the rows of some `parts` as one new part, sorted by the columns in `order`."""
-        schema = self._tables[table]["schema"]
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        rows = reader.parquet(*(f"{self.root}/{part}" for part in parts))
-        self.stage(append={table: rows.orderBy(*order) if order else rows.hint("rebalance")})
-        kept = [part for part in self.parts(table) if part not in parts]
-        self._tables[table] = {"parts": kept, "schema": schema}
+        for table, (arranged, slices) in written.items():
+            self._tables[table] = {
+                "parts": [name for name in self.slices(table) if name not in left_out] + slices,
+                "schema": arranged.rows.drop(RANGE).schema.jsonValue(),
+                "buckets": arranged.buckets,
+            }
+        return {table: self.read(table, slices) for table, (_, slices) in written.items()}
 
     def forget(self, *tables: str) -> None:
         """Leave these tables out of the next commit. Their files stay."""
@@ -109,6 +134,12 @@ class Store:
             raise StoreError(f"another job changed {self.root}; run this one again") from error
         self.version += 1
 
+    def snapshot(self) -> Store:
+        """The store as it is now, for reading, whatever this object stages later."""
+        frozen = copy(self)
+        frozen._tables, frozen.properties = dict(self._tables), deepcopy(self.properties)
+        return frozen
+
     def draft(self, name: str) -> Store:
         """A private store for a long job's stages, found again by `name` until the next commit."""
         return Store(self.spark, self.root, f"_drafts/{self.version}-{name}")
@@ -125,12 +156,20 @@ class Store:
         Jobs and readers that are still running, or waiting to be resumed, may need them.
         """
         tables = [name for name in Location(self.spark, self.root).names() if name[0] not in "_."]
+        parts = {part for table in tables for part in self.parts(table)}
+        slices = {name for table in tables for name in self.slices(table)}
         found = {
-            f"{self.root}/{table}/{part}"
-            for table in tables
-            for part in Location(self.spark, f"{self.root}/{table}").names()
+            f"{folder}/{name}"
+            for folder in (*tables, *(parts - slices))
+            for name in Location(self.spark, f"{self.root}/{folder}").names()
+            if folder in tables or name.startswith(RANGE)
         }
-        return sorted(found.difference(*(self.folders(table) for table in tables)))
+        return sorted(f"{self.root}/{name}" for name in found - parts - slices)
+
+    def _schema(self, table: str) -> StructType:
+        if table not in self:
+            raise StoreError(f"{self.root} has no table '{table}'")
+        return StructType.fromJson(self._tables[table]["schema"]).toNullable()
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self._log}/{version:08d}.json")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide import placement
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lookup import look_up
 from wordtide.session import materialize, scratch_scope
@@ -20,8 +21,6 @@ BUCKET = "_bucket"
 # So many folders of a stream that were merged equally often are merged into one.
 MERGED_AT = 8
 
-# The columns that readers skip by, in the order in which merged rows are sorted.
-_SKIPPED_BY = (BUCKET, "word_id", "word1_id", "word2_id", "doc_id")
 _MOST_LISTED_BUCKETS = 2000
 
 
@@ -120,8 +119,11 @@ def _merge_full_tiers(store: Store, table: str, tiers: list[list[str]]) -> None:
     for level, tier in enumerate(tiers):
         tier[:] = [part for part in tier if part in store.parts(table)]
         if len(tier) >= MERGED_AT:
-            columns = store.read(table).columns
-            store.merge(table, tier, [name for name in _SKIPPED_BY if name in columns])
+            slices = [name for name in store.slices(table) if name.startswith(tuple(tier))]
+            rows = store.read(table, slices)
+            is_history = BUCKET in rows.columns
+            merged = rows.orderBy(BUCKET) if is_history else placement.arrange(store, table, rows)
+            store.stage(append={table: merged}, instead_of=slices)
             tier.clear()
             if level + 1 == len(tiers):
                 tiers.append([])

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators import encoding
 from wordtide.operators.distribution import spread
-from wordtide.operators.lengths import measure_documents
 from wordtide.plans import layout
+from wordtide.plans.arrivals import stage_arrivals
 from wordtide.sources.counts import counted_words
 from wordtide.store import Store
 from wordtide.streaming.batches import run_into_store
@@ -33,7 +33,8 @@ def ingest_texts(texts: DataFrame, folder: str, every: str | None = None) -> Str
     def stage(batch: DataFrame) -> None:
         documents = pending.narrowed_to(batch, "filename")
         encoded = codec.encode_texts(spread(batch), documents, bigrams)
-        _stage_counts(store, encoded, deliveries=encoding.count_by_filename(batch, documents.table))
+        deliveries = encoding.count_by_filename(batch, documents.table)
+        stage_arrivals(store, encoded, deliveries=deliveries)
 
     return run_into_store(texts, store, "texts", stage, every)
 
@@ -50,15 +51,6 @@ def ingest_feature_counts(
 
     def stage(batch: DataFrame) -> None:
         words = registry.narrowed_to(batch, "filename").join(counted_words(batch), "filename")
-        _stage_counts(store, {"unigrams": codec.encode_unigrams(words)})
+        stage_arrivals(store, {"unigrams": codec.encode_unigrams(words)})
 
     return run_into_store(features, store, "feature_counts", stage, every)
-
-
-def _stage_counts(store: Store, encoded: dict[str, DataFrame], **reports: DataFrame) -> None:
-    tables = {
-        name: rows.sortWithinPartitions(*encoding.word_id_columns(rows), "doc_id")
-        for name, rows in encoded.items()
-    }
-    written = store.stage(append=tables | reports)
-    store.stage(append={"arrivals": measure_documents(written)})
