@@ -22,7 +22,6 @@ from wordtide import (
 )
 from wordtide.operators.categories import rank_categories
 from wordtide.plans import layout
-from wordtide.store import Store
 
 
 def test_withdrawn_documents_leave_every_table_and_every_answer(spark, corpus_folder):

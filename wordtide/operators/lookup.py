@@ -48,12 +48,15 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        """Measure `table` by reading it, so it should be stored or cheap to compute."""
+    def of(cls, table: DataFrame, share: float = 1) -> Lookup:
+        """Measure `table` by reading it, so it should be stored or cheap to compute.
+
+        A job with many lookups bounds their sum by giving each a `share` of the limit.
+        """
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
         row_bytes = sum(_bytes(table[column.name], column.dataType) for column in table.schema)
         (size,) = table.agg(F.sum(F.lit(row_bytes))).first()
-        return cls(table, (size or 0) <= limit)
+        return cls(table, (size or 0) <= share * limit)
 
     def named(self, *names: str) -> Lookup:
         """The same table with these column names."""
@@ -95,10 +98,10 @@ class Lookup:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", share: float = 1
 ) -> DataFrame:
     """Join a `Lookup` that is needed only once."""
-    return Lookup.of(table).join(rows, on, how)
+    return Lookup.of(table, share).join(rows, on, how)
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
