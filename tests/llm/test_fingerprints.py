@@ -1,7 +1,10 @@
-"""Fingerprints against the exact Jaccard similarity of shingle sets."""
+"""Fingerprints against a plain version, and the exact Jaccard similarity of shingle sets."""
+
+import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, untidy, words
@@ -36,6 +39,44 @@ def test_estimates_are_unbiased_however_many_bins_are_empty(spark, minhash, spre
     assert 0 <= found.min() and found.max() <= 1
 
 
+def spark_hash(*values):
+    """Spark's `xxhash64`, unsigned: each value's bytes are hashed with the hash so far as seed."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(bytes(memoryview(value)), state)
+    return state
+
+
+def plain_fingerprint(text, n_bins, bits):
+    hashes = [np.uint64(spark_hash(word)) for word in text.lower().encode().split()]
+    seed, minima = np.int32(0), {}
+    for first in range(max(1, len(hashes) - 4)):
+        value = spark_hash(seed, *hashes[first : first + 5]) >> 2
+        number = value * n_bins >> 62
+        minima[number] = min(value, minima.get(number, value))
+    draw = random.Random(0)
+    listed = [[int(draw.random() * n_bins) for _ in range(n_bins)] for _ in range(16)]
+
+    def filled(own):
+        def rank(other):
+            return (spark_hash(seed, np.int32(own), np.int64(other)) ^ 2**63) // n_bins
+
+        probes = [*(turn[own] for turn in listed), *sorted(range(n_bins), key=rank)]
+        lender = next(number for number in probes if number in minima)
+        return minima.get(own) or spark_hash(np.int64(minima[lender]), np.int32(own))
+
+    packed = "".join(f"{filled(number) % 2**bits:0{bits}b}" for number in range(n_bins))
+    return f"{int(packed, 2):0{len(packed) // 4}x}"
+
+
+@pytest.mark.parametrize("n_bins, bits", [(64, 1), (128, 8)])
+def test_bins_densification_and_packed_bits_equal_a_plain_version(spark, n_bins, bits):
+    texts = ["", "One two", *(prose(size, size) for size in (5, 9, 40, 900))]
+    printed = to_hex(MinHash(n_bins, bits).fingerprint(F.col("text")))
+    found = dict(documents(spark, texts).select("text", printed).collect())
+    assert found == {text: plain_fingerprint(text, n_bins, bits) for text in texts}
+
+
 def test_equal_texts_agree_and_the_end_of_a_long_text_counts(spark):
     long = prose(1, 60_000)
     pairs = [(None, ""), ("", " \n"), ("A  b\tC", "a b c"), (long, long), ("", "word")]

@@ -1,5 +1,7 @@
 """The additive model on known functions, and the classifier on held-out documents."""
 
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,6 +25,32 @@ def junk(seed):
 TEXTS = [junk(n) if n % 4 == 0 else prose(n, 20 + n) for n in range(300)]
 
 
+def test_boosting_on_histograms_equals_a_plain_search_over_all_trees():
+    draw = np.random.default_rng(3)
+    values = draw.normal(size=(300, 2))
+    labels = (values[:, 0] + values.prod(axis=1) + draw.normal(size=300) > 0).astype(float)
+    settings = Boosting(bins=6, pair_bins=4, n_pairs=1, rounds=3, pair_rounds=2, learning_rate=0.5)
+    model = AdditiveModel.fit(values, labels, settings)
+
+    def trees(term):
+        """Each possible tree, as every row's leaf."""
+        axes = zip(term.features, term.edges)
+        sides = [[values[:, feature] > cut for cut in (*cuts, np.inf)] for feature, cuts in axes]
+        choices = product(*sides) if len(sides) > 1 else combinations_with_replacement(sides[0], 2)
+        return [2 * first + second for first, second in choices]
+
+    def newton_steps(leaves, probability):
+        gradient = np.bincount(leaves, labels - probability)
+        return (gradient / (np.bincount(leaves, probability * (1 - probability)) + 2))[leaves]
+
+    log_odds = np.full(300, model.intercept)
+    for term in [*model.terms[:2] * 3, *model.terms[2:] * 2]:
+        probability = 1 / (1 + np.exp(-log_odds))
+        steps = [newton_steps(leaves, probability) for leaves in trees(term)]
+        log_odds += 0.5 * max(steps, key=lambda step: step @ (labels - probability))
+    assert model.probabilities(values) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_pairs_learn_what_single_features_cannot():
     values = np.random.default_rng(0).uniform(-1, 1, (6000, 4))
     labels = ((values[:, 1] > 0) ^ (values[:, 3] > 0)).astype(float)
