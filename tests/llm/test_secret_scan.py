@@ -5,7 +5,9 @@ Every credential in this file is made up for the test.
 
 import itertools
 import random
+import re
 import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, untidy
-from wordtide.llm.crf import OUTSIDE, TAGS, Crf
+from tests.llm.written_secrets import FILES
+from wordtide.llm import secret_scan
+from wordtide.llm.crf import OUTSIDE, TAGS, Crf, tagged_spans
+from wordtide.llm.secret_features import KIND_STARTS, Tokens
 from wordtide.llm.secret_scan import (
     find_spans,
     fit_secret_tagger,
@@ -21,6 +26,7 @@ from wordtide.llm.secret_scan import (
     redact_secrets,
     secret_spans,
 )
+from wordtide.llm.secret_training import labelled_tokens, plant_line
 
 HEX = "0123456789abcdef" * 2
 
@@ -101,6 +107,65 @@ def test_the_tagger_adds_unseen_secrets_and_leaves_clean_text_alone(tagger):
     assert find_spans(pa.array(clean), tagger) == {}
 
 
+def marked_and_found(marked, tagger):
+    """The places of the secrets between « and », of all spans, and of the tagger's own."""
+    places = enumerate(re.finditer("«.*?»", marked))
+    secrets = {(match.start() - 2 * n, match.end() - 2 * n - 2) for n, match in places}
+    spans = find_spans(pa.array([re.sub("[«»]", "", marked)]), tagger).get(0, [])
+    return secrets, {span[1:] for span in spans}, {s[1:] for s in spans if s.kind == "tagged"}
+
+
+@pytest.mark.parametrize(
+    "marked",
+    [
+        'password = "«p@ssw0rd!2024»"',
+        'password = "«Summer2024$xY&9»"',
+        "password: «abcdef@Gh12%34»",
+        "The token is Windows10 compatible.",
+        "x = Infinity\n# ========\nwritten on 4-Oct-1995, see /TR/xhtml1/DTD/",
+    ],
+)
+def test_passwords_with_symbols_are_found_whole_and_lookalikes_are_not(tagger, marked):
+    for text in (marked, f"{prose(1, 80)}\n{marked}\n{prose(2, 80)}"):
+        secrets, _, tagged = marked_and_found(text, tagger)
+        assert tagged == secrets
+
+
+def test_precision_and_recall_on_files_written_by_hand(tagger):
+    results = [marked_and_found(marked, tagger) for marked in FILES]
+    is_found = [secret in spans for secrets, spans, _ in results for secret in secrets]
+    is_right = [span in secrets for secrets, _, tagged in results for span in tagged]
+    assert len(is_found) > 20 and np.mean(is_found) >= 0.9 and np.mean(is_right) >= 0.9
+
+
+def test_a_spans_confidence_weighs_its_tagging_against_none():
+    draw = np.random.default_rng(2)
+    crf, emissions = Crf(np.empty(0), draw.normal(size=(3, 3))), draw.normal(size=(5, 3))
+    tags = np.array([0, 1, 2, 2, 0])
+    odds = np.exp([chain_score(emissions, crf.transitions, own) for own in (tags, 0 * tags)])
+    found = crf.confidences(emissions, tags, *tagged_spans(tags, np.array([0, 5])))
+    assert found == pytest.approx([odds[0] / odds.sum()])
+
+
+def test_lessons_have_the_file_features_of_the_whole_text():
+    example = plant_line(prose(0, 600) + "\nA=(B);" * 900, [], random.Random(1))
+    (rows,) = labelled_tokens([example], context=5)
+    *_, of_file = Tokens(pa.array([example.text])).features()
+    *_, of_prose = Tokens(pa.array([prose(0, 600)])).features()
+    assert len(rows) < 60 and set(rows[:, -2] + KIND_STARTS[-1]) <= set(of_file) - set(of_prose)
+
+
+def test_no_secret_is_lost_between_the_stretches_of_a_long_text(tagger, monkeypatch):
+    monkeypatch.setattr(secret_scan, "STRETCH", 20_011)
+    text = "".join(f"{prose(n % 50, n % 9 + 1)}\npwd = 'Ab#{n}x!Q9z'\n" for n in range(20_000))
+    tracemalloc.start()
+    spans = find_spans(pa.array([text]), tagger)[0]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [text[span.start : span.end] for span in spans] == re.findall("'(.*)'", text)
+    assert peak < 12 * len(text)
+
+
 def test_spans_do_not_depend_on_the_neighbouring_rows(tagger):
     key = "aZ3kP9qW2xR7mN4vB8cL1dF6gH5j"
     texts = ["pwd =", "Zx81Kq04Lm", "", "Bearer", f" {key}", "-", f"token:{HEX}"]

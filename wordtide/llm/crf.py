@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wordtide.llm.arrays import true_runs
+from wordtide.llm.arrays import offsets_of, ranges, true_runs
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
@@ -32,7 +32,7 @@ class Crf:
     def fit(cls, features: np.ndarray, tags: np.ndarray, n_features: int, epochs: int = 4) -> Crf:
         """Maximise the likelihood of a stream of tagged tokens, cut into chains, with AdaGrad."""
         n_chains = len(tags) // _CHAIN_LENGTH
-        is_used = np.bincount(features.ravel(), minlength=n_features) > 0
+        is_used = sum(np.bincount(kind, minlength=n_features) for kind in features) > 0
         compact, n_used = (np.cumsum(is_used) - 1).astype(np.int32), int(is_used.sum())
         model = cls(np.zeros((n_used, len(TAGS))), np.zeros((len(TAGS), len(TAGS))))
         parameters = model.weights, model.transitions
@@ -104,6 +104,18 @@ class Crf:
             current[:n] = came_from[starts[:n] + step, current[:n]]
         return tags
 
+    def confidences(
+        self, emissions: np.ndarray, tags: np.ndarray, first: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        """The probability of each span's tags, against leaving all its tokens outside."""
+        steps = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        tokens, heads = ranges(first, end - first), offsets_of(end - first)[:-1]
+        own, before = tags[tokens], tags[tokens - 1]
+        before[heads] = OUTSIDE
+        gains = emissions[tokens, own] - emissions[tokens, OUTSIDE] + steps[before, own]
+        log_odds = np.add.reduceat(gains, heads) + steps[tags[end - 1], OUTSIDE]
+        return np.exp(-np.logaddexp(0, -log_odds))
+
     def _may_be_in_a_span(self, emissions: np.ndarray) -> np.ndarray:
         """Whether some stretch around a token could, at best, outscore leaving it all outside."""
         steps = self.transitions - self.transitions[OUTSIDE, OUTSIDE]

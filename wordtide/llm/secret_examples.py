@@ -1,125 +1,221 @@
 """Lines to teach the secret tagger with. Every value in them is drawn at random, and none is real.
 
 Labelled secrets cannot be gathered safely, and those in one corpus have few forms. So random values
-in common forms are planted in real text, beside harmless values that look a little like them.
+in common forms are planted in real text, beside code, markup and prose that look somewhat alike.
 """
 
 from __future__ import annotations
 
+import calendar
 import random
 import string
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
+_SYMBOLS = "!@#$%^&*_-+~?"
+_LOOKALIKES = {"a": "@4", "e": "3", "i": "1!", "o": "0", "s": "$5", "t": "7"}
 
 # How the keys of widely used services start.
 _PREFIXES = "ghp_ gho_ glpat- sk- sk_live_ rk_live_ xoxb- xoxp- AIza npm_ hf_ pypi-".split()
-_SECRET_NAMES = """password passwd pwd passphrase secret token api_key apikey access_key secret_key
-    private_key client_secret auth_token credential credentials signing_key session_key""".split()
+_PASSWORD_NAMES = "password password passwd pwd pass passphrase secret".split()
+_KEY_NAMES = """secret token api_key apikey access_key secret_key private_key client_secret
+    auth_token credential credentials signing_key session_key""".split()
 _PLAIN_NAMES = """name user host port path version id url email date timeout mode title region size
-    license author file type order_id max_tokens key_length password_hint""".split()
+    license author file type order_id max_tokens key_length password_hint key token encoding format
+    pattern label model""".split()
+_DIGEST_NAMES = "commit checksum sha256 etag hash request_id".split()
 _SCOPES = ["", "", "", "db_", "app_", "smtp_", "admin_", "service_"]
-_WORDS = """data main report value index client table server update image north garden window
-    builder request handler factory manager default example message internal""".split()
+_NOUNS = """data main report value index client table server update image north garden window
+    builder request handler factory manager default example message internal winter orange silver
+    bridge rocket pepper castle river config stream buffer thread context length schema""".split()
+_WORDS = _NOUNS + "get set is to of in the and for with http xml utf str html".split()
 
 _ASSIGNMENTS = (
     "{name}={value}",
     "{name} = {value}",
     "{name}: {value}",
     '{name} = "{value}"',
+    '{name}="{value}"',
     "{name} = '{value}';",
     '"{name}": "{value}",',
+    "'{name}' => '{value}',",
+    "{word}({name}='{value}')",
+    '{word}["{name}"] = "{value}"',
     "export {name}={value}",
     "--{name} {value}",
     "<{name}>{value}</{name}>",
     "the {name} is {value}",
-    "https://{word}.example.com/v1?{name}={value}&page=2",
+    "my {name} is {value}.",
+    "{word}=1;{name}={value};",
 )
 _KEY_LINES = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
+    "https://{word}.example.com/v1?{name}={value}&page=2",
     'connect("{value}")',
     "{value}",
     "{value}.",
 )
-_PASSWORD_LINES = ("postgres://{word}:{value}@db.example.com:5432/{word}",)
+_LOGIN_LINES = (
+    "postgres://{word}:{value}@db.example.com:5432/{word}",
+    '{word}_url = "amqp://{word}:{value}@{word}"',
+)
 _HARMLESS_LINES = (
     "{value}",
     "{value},",
     "({value})",
+    '"{value}"',
+    "'{value}',",
     "see {value}.",
-    "the {secret_name} is {word}",
-    "a {secret_name} {word} {word}",
-    "forgot your {secret_name}? {word}",
-    "the bearer of the {word}",
+    "# {word} {value} {word}",
     "{word}... {value}?!",
     "if {name} == {value}:",
     '{word}({name}=["{value}"], {word}={{"{word}": -1}})',
     "{name}: Optional[{value}] = None",
+    '<{word} {name}="{value}"/>',
+    "return {word}.{name}(r'{value}', {word})",
+)
+_ABOUT_SECRETS = (
+    "the {name} is {word}",
+    "a {name} {word} {word}",
+    "forgot your {name}? {word}",
+    "the bearer of the {word}",
+    "{name}: {title} {word} {word}.",
+    "{word} {name}. {title}{number} {word}",
+    "if {name} != {code}:",
+    "def {word}({name}, {code}):",
+    "{name} = {code}",
+    "{name}={code},",
+    '{name} = {code}("{upper}")',
+    "{name} = {code}['{upper}']",
+    "{name}: str = None",
+)
+_PLACEHOLDERS = (
+    *("${{{upper}}}", "${upper}", "%{upper}%", "{{{{{word}}}}}", "<{word}-{word}>", "%({word})s"),
+    *("{{{word}}}", "********", "xxxxxxxx", "...", "", "%s", "null", "true", "/run/{word}/{word}"),
 )
 
 
 def draw_line(draw: random.Random) -> tuple[str, str, str]:
-    """A line as (before, secret, after). Half of the lines are harmless, with an empty secret."""
-    secret_name = _styled(draw, draw.choice(_SCOPES) + draw.choice(_SECRET_NAMES))
-    word = draw.choice(_WORDS)
-    if draw.random() < 0.5:
+    """A line as (before, secret, after). Most lines are harmless, with an empty secret."""
+    kind, is_password = draw.random(), draw.random() < 0.5
+    name = draw.choice(_SCOPES) + draw.choice(_PASSWORD_NAMES if is_password else _KEY_NAMES)
+    parts = {
+        "name": _styled(draw, name),
+        "upper": name.upper(),
+        "word": draw.choice(_WORDS),
+        "title": draw.choice(_WORDS).title(),
+        "number": draw.randint(1, 2030),
+        "code": _expression(draw),
+    }
+    if kind < 0.45:
         line = draw.choice(draw.choice([_ASSIGNMENTS, _HARMLESS_LINES]))
-        name, value = _styled(draw, draw.choice(_PLAIN_NAMES)), _harmless_value(draw)
-        return line.format(name=name, secret_name=secret_name, word=word, value=value), "", ""
-    if draw.random() < 0.7:
-        line, secret = draw.choice(draw.choice([_ASSIGNMENTS, _KEY_LINES])), _key(draw)
+        parts |= {"name": _styled(draw, draw.choice(_PLAIN_NAMES)), "value": _harmless_value(draw)}
+    elif kind < 0.47:
+        line, parts["name"] = draw.choice(_ASSIGNMENTS), _styled(draw, draw.choice(_DIGEST_NAMES))
+        parts["value"] = _some(draw, draw.choice([_HEX, _HEX.upper(), _ALPHANUMERIC]), 7, 64)
+    elif kind < 0.65:
+        line = draw.choice(draw.choice([_ASSIGNMENTS, _ABOUT_SECRETS]))
+        parts["value"] = draw.choice(_PLACEHOLDERS).format(**parts)
     else:
-        line, secret = draw.choice(_ASSIGNMENTS + 2 * _PASSWORD_LINES), _password(draw)
-    before, after = (part.format(name=secret_name, word=word) for part in line.split("{value}"))
-    return before, secret, after
+        line, secret = _secret_line(draw, is_password)
+        before, after = (part.format(**parts) for part in line.split("{value}"))
+        return before, secret, after
+    return line.format(**parts), "", ""
+
+
+def draw_filler(draw: random.Random) -> str:
+    """A few words to stand between two lines in prose."""
+    return f" {' '.join(draw.choices(_WORDS, k=draw.randint(1, 6)))} "
+
+
+def _secret_line(draw: random.Random, is_password: bool) -> tuple[str, str]:
+    line = draw.choice(_ASSIGNMENTS)
+    is_quoted = '"{value}"' in line or "'{value}'" in line
+    if is_quoted and draw.random() < 0.15:
+        anything = _ALPHANUMERIC + _SYMBOLS + "()[]<>=:;,./|"
+        return line, _some(draw, anything, *((8, 24) if is_password else (20, 50)))
+    if not is_password or draw.random() < 0.1:
+        return draw.choice([line, draw.choice(_KEY_LINES)]), _key(draw)
+    if draw.random() < 0.1:
+        return draw.choice(_LOGIN_LINES), _password(draw).replace("@", "")
+    if is_quoted and draw.random() < 0.15:
+        return line, "".join(draw.sample(_NOUNS, 2))
+    return line, _password(draw)
 
 
 def _key(draw: random.Random) -> str:
     url_safe = _ALPHANUMERIC + "-_"
-    return draw.choice(
-        [
-            draw.choice(_PREFIXES) + _some(draw, _ALPHANUMERIC, 20, 48),
-            draw.choice(_PREFIXES) + _some(draw, url_safe, 24, 48),
-            _some(draw, _ALPHANUMERIC, 24, 64),
-            _some(draw, _ALPHANUMERIC + "+/", 32, 64) + "=" * draw.randint(0, 2),
-            _some(draw, _HEX.upper(), 32, 64),
-            ".".join(start + _some(draw, url_safe, 20, 50) for start in ("eyJ", "eyJ", "")),
-        ]
+    forms = (
+        lambda: draw.choice(_PREFIXES) + _some(draw, _ALPHANUMERIC, 20, 48),
+        lambda: draw.choice(_PREFIXES) + _some(draw, url_safe, 24, 48),
+        lambda: _some(draw, _ALPHANUMERIC, 20, 64),
+        lambda: _some(draw, _ALPHANUMERIC + "+/", 32, 64) + "=" * draw.randint(0, 2),
+        lambda: _some(draw, draw.choice([_HEX.upper(), _ALPHANUMERIC.lower()]), 32, 64),
+        lambda: ".".join(start + _some(draw, url_safe, 20, 50) for start in ("eyJ", "eyJ", "")),
     )
+    return draw.choice(forms)()
 
 
 def _password(draw: random.Random) -> str:
-    digits = _some(draw, string.digits, 1, 4)
-    return draw.choice(
-        [
-            _some(draw, _ALPHANUMERIC, 4, 9) + digits + _some(draw, _ALPHANUMERIC, 3, 8),
-            draw.choice(_WORDS).title() + draw.choice(["", "", "_", "!", "#"]) + digits,
-        ]
+    """A value with at least one digit or symbol, as password rules ask."""
+    word = draw.choice([str.title, str.lower])(draw.choice(_NOUNS))
+    digits, symbols = _some(draw, string.digits, 1, 4), _some(draw, _SYMBOLS, 0, 2)
+    disguised = "".join(draw.choice(_LOOKALIKES.get(letter, "") + letter) for letter in word)
+    tail = draw.choice(["", "", _some(draw, _ALPHANUMERIC + 2 * _SYMBOLS, 1, 6)])
+    forms = (
+        _some(draw, _ALPHANUMERIC, 4, 9) + digits + _some(draw, _ALPHANUMERIC, 3, 8),
+        draw.choice(_ALPHANUMERIC) + _some(draw, _ALPHANUMERIC + _SYMBOLS, 6, 16) + digits + tail,
+        word + symbols + digits + tail,
+        word + draw.choice(["", draw.choice(_WORDS).title()]) + digits + symbols + tail,
+        disguised + symbols + digits,
     )
+    return draw.choice(forms).rstrip("?")
 
 
 def _harmless_value(draw: random.Random) -> str:
     words, number = draw.choices(_WORDS, k=draw.randint(2, 5)), draw.randint
-    return draw.choice(
-        [
-            words[0],
-            _styled(draw, "_".join(words)) + draw.choice(["", "2", "64"]),
-            _some(draw, string.digits, 1, 19),
-            "-".join(_some(draw, _HEX, size, size) for size in (8, 4, 4, 4, 12)),
-            draw.choice("-. ").join(_some(draw, string.digits, 2, 4) for _ in words),
-            f"+{number(1, 99)} ({number(100, 999)}) {number(100, 999)}-{number(1000, 9999)}",
-            f"{number(1990, 2030)}-{number(1, 12):02}-{number(1, 28):02}T{number(10, 23)}:30:00Z",
-            f"v{number(0, 9)}.{number(0, 30)}.{number(0, 9)}-rc{number(1, 4)}",
-            f"{words[0]}.{words[1]}{number(1, 9999)}@{words[-1]}.example",
-            f"https://www.{words[0]}.example/{number(1990, 2030)}/{'-'.join(words)}.html",
-            f"/{'/'.join(words)}_{number(1, 999)}.txt",
-            f"#{_some(draw, _HEX, 6, 8)}",
-            f"{_some(draw, string.ascii_uppercase, 2, 4)}-{number(1, 99999)}",
-            "".join(chr(number(0x4E00, 0x9FA0)) for _ in range(number(2, 40)))
-            + str(number(1, 2030)),
-        ]
+    cased = [draw.choice([word, word, word.title(), word[:3].upper()]) for word in words]
+    numbered = [word + draw.choice(["", "", str(number(1, 64))]) for word in cased]
+    year, month = number(1990, 2030), calendar.Month(number(1, 12)).name[:3].title()
+    alphabets = string.ascii_lowercase, string.ascii_uppercase, string.digits, "abcdef", "+/", "_-"
+    forms = (
+        lambda: cased[0],
+        lambda: cased[0] + draw.choice(["", "-", "_"]) + str(draw.choice([number(1, 99), year])),
+        lambda: _styled(draw, "_".join(words)) + draw.choice(["", "2", "64"]),
+        lambda: draw.choice(["", "_", "-", ".", "/"]).join(numbered),
+        lambda: draw.choice(["_", "__", "--", "/", "./"]) + draw.choice("_-/").join(numbered),
+        lambda: _expression(draw) + draw.choice(["()", "[0]", "*2+1", "%8", "&0x7F", "**-1"]),
+        lambda: _some(draw, string.digits, 1, 40),
+        lambda: f"{draw.random() * 10 ** number(-30, 30)}",
+        lambda: "0x" + _some(draw, draw.choice([_HEX, _HEX.upper()]), 2, 16),
+        lambda: "".join(f"\\x{_some(draw, _HEX, 2, 2)}" for _ in range(number(1, 8))),
+        lambda: "-".join(_some(draw, _HEX, size, size) for size in (8, 4, 4, 4, 12)),
+        lambda: ":".join(_some(draw, _HEX, 0, 4) for _ in range(number(3, 8))),
+        lambda: draw.choice("-. ").join(_some(draw, string.digits, 2, 4) for _ in words),
+        lambda: f"+{number(1, 99)} ({number(100, 999)}) {number(100, 999)}-{number(1000, 9999)}",
+        lambda: f"{year}-{number(1, 12):02}-{number(1, 28):02}T{number(10, 23)}:30:00Z",
+        lambda: draw.choice("-/ ").join([str(number(1, 28)), month, str(year)]),
+        lambda: f"{words[0]}-v{number(0, 9)}.{number(0, 30)}.{number(0, 9)}-rc{number(1, 4)}",
+        lambda: f"{words[0]}.{words[1]}{number(1, 9999)}@{numbered[-1].lower()}.example",
+        lambda: f"https://www.{words[0]}.example/{year}/{draw.choice('-/').join(numbered)}.html",
+        lambda: f"http://{words[0]}:{number(80, 9999)}/{words[1]}?{words[-1]}={numbered[0]}#top",
+        lambda: f"/{'/'.join(words)}_{number(1, 999)}.txt",
+        lambda: f"#{_some(draw, _HEX, 6, 8)}",
+        lambda: f"{_some(draw, string.ascii_uppercase, 2, 4)}-{number(1, 99999)}",
+        lambda: "".join(draw.sample(alphabets, number(1, 4))),
+        lambda: _some(draw, string.punctuation, 1, 2) * number(1, 12),
+        lambda: draw.choice("==-+*#_") * number(2, 30),
+        lambda: _some(draw, string.punctuation + "sdwAZ09", 2, 16),
+        lambda: "".join(chr(number(0x4E00, 0x9FA0)) for _ in range(number(2, 40))) + str(year),
     )
+    return draw.choice(forms)()
+
+
+def _expression(draw: random.Random) -> str:
+    """A name as programs write it, such as `self.client_data`."""
+    name = _styled(draw, "_".join(draw.choices(_WORDS, k=draw.randint(1, 3)))).replace("-", "")
+    return draw.choice(["", "", "self.", f"{draw.choice(_WORDS)}.", "base64."]) + name
 
 
 def _styled(draw: random.Random, name: str) -> str:

@@ -3,6 +3,9 @@
 A token is a run of letters and digits, or one ASCII mark. Tokens that touch and are letters, digits
 or connectors form a *string*, such as an identifier or a key. A token is described by its own shape
 and its string's, by the words and marks around that string, and by the kind of file it is in.
+
+A password may hold symbols, so tokens also form *values*: all that touches between two delimiters,
+or all between the quotes that follow a cue such as "password". A token has its value's traits too.
 """
 
 from __future__ import annotations
@@ -13,12 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from wordtide.llm.arrays import from_binary, mix, row_sums
+from wordtide.llm.arrays import from_binary, mix, ranges, row_sums
 from wordtide.llm.words import hash_slices
 
 _HASH_BITS = 15
-_N_KINDS = 13
+_N_KINDS = 18
 N_FEATURES = _N_KINDS << _HASH_BITS
+KIND_STARTS = np.arange(_N_KINDS, dtype=np.int32) << _HASH_BITS
 
 _LOWER, _UPPER, _DIGIT, _WIDE, _NOT_HEX, _CONNECTOR, _GAP, _LINE_END = (1 << n for n in range(8))
 _WORD = _LOWER | _UPPER | _DIGIT | _WIDE
@@ -39,6 +43,28 @@ _TRAITS_OF_BYTE = np.array(
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _LENGTH_CLASS = np.digitize(np.arange(40), [3, 6, 9, 13, 17, 24, 32])
 
+# The endings of names that announce a password, a key, or something random that is no secret.
+_PASSWORD, _KEY, _DIGEST, _LINK, _LOGIN = range(1, 6)
+_CUES = {
+    _PASSWORD: "password passwd passphrase passcode pwd pass pw secret",
+    _KEY: "token key apikey credential credentials auth bearer basic",
+    _DIGEST: "commit checksum digest hash md5 sha1 sha256 sha512 etag id uuid",
+    _LINK: "is was to",
+}
+_CUE_ENDINGS = {word[-8:].encode(): cue for cue, words in _CUES.items() for word in words.split()}
+_CUE_TAILS = np.array([int.from_bytes(ending[-2:], "little") for ending in _CUE_ENDINGS], np.uint64)
+
+
+def _among(characters: str) -> np.ndarray:
+    return np.array([chr(byte) in characters for byte in range(256)])
+
+
+_IS_QUOTE = _among("\"'`")
+_IS_DELIMITER = _among("\"'`=:,;()<>[]{}|\\")
+_IS_VOWEL = _among("aeiouAEIOU")
+_SYMBOL_CLASS = _among("!@#$%^&*~?") + 2 * _among("./") + 4 * _IS_DELIMITER
+_JOINT_CLASS = _among("=:>") + 2 * _among(".?!;,)")
+
 
 class Tokens:
     """A column of texts, whose tokens are numbered through all of them, as in `Words`."""
@@ -84,7 +110,8 @@ class Tokens:
         # Shapes.
         yield np.where(is_word, _shape(traits, lengths), mark) * 16 + gap_before * 4 + gap_after
         yield of_string(string_shape)
-        restlessness = 8 * np.add.reduceat(self._switches(), heads) // string_lengths
+        switches = self._switches()
+        restlessness = 8 * np.add.reduceat(switches, heads) // string_lengths
         yield of_string(restlessness * 8 + _LENGTH_CLASS.take(string_lengths, mode="clip"))
         first_bytes = self.starts[heads]
         prefix = hash_slices(self.data, first_bytes, first_bytes + np.minimum(string_lengths, 3))
@@ -104,11 +131,89 @@ class Tokens:
         yield of_string(cue[heads] + mix(self._of_last_word(cue, is_word)[heads]))
         yield of_string(cue[heads] + mix(string_shape & _DIGIT | (marks_before[heads] > 0)))
 
+        # Values.
+        yield from self._value_descriptions(traits, mark, gap_before, switches)
+
         # The file: prose, markup or code, by its marks, its capitals and the length of its lines.
         shares = (~is_word, traits & _WORD == _UPPER, traits & _LINE_END > 0)
         grades = [self._grade(share) * 3**place for place, share in enumerate(shares)]
         yield np.repeat(sum(grades), self._counts) * 2 + (string_shape[own_string] & _DIGIT > 0)
 
+    def _value_descriptions(
+        self, traits: np.ndarray, mark: np.ndarray, gap_before: np.ndarray, switches: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        cue, joint = self._announcements(mark, gap_before)
+        chunk, previous_mark = np.cumsum(gap_before > 0), self._previous(mark)
+        schemes = (mark == ord("/")) & (previous_mark == ord(":")) & (self._next(mark) == ord("/"))
+        in_url = np.isin(chunk, chunk[schemes])
+        delimits = self._delimiters(mark, chunk, in_url, may_quote=(cue > 0) & ~in_url)
+        leads = delimits | self._previous(delimits) | (gap_before > 0)
+        heads, own_value = np.flatnonzero(leads), np.cumsum(leads) - 1
+        role = leads.astype(np.uint8) + delimits
+
+        def of_value(*columns: np.ndarray) -> np.ndarray:
+            combined = sum(column.astype(np.int64) << 8 * n for n, column in enumerate(columns))
+            return mix(combined)[own_value] * 4 + role
+
+        lengths = np.add.reduceat(self.ends - self.starts, heads)
+        size = _LENGTH_CLASS.take(lengths, mode="clip")
+        letters = np.bitwise_or.reduceat(traits, heads) & _WORD
+        symbols = np.bitwise_or.reduceat(_SYMBOL_CLASS.take(mark), heads)
+        follower = np.roll(np.where(gap_before[heads] > 0, 0, mark[heads]), -1)
+        is_login = in_url[heads] & (previous_mark[heads] == ord(":")) & (follower == ord("@"))
+        cue, is_quoted = np.where(is_login, _LOGIN, cue[heads]), _IS_QUOTE[previous_mark[heads]]
+        n_vowels = np.add.reduceat(_IS_VOWEL.take(self.data), self.starts[heads], dtype=np.int32)
+        restlessness = 8 * np.add.reduceat(switches, heads) // lengths
+
+        yield of_value(letters, symbols, size)
+        yield of_value(restlessness, 10 * n_vowels // lengths, size // 2, letters & _DIGIT)
+        yield of_value(cue, joint[heads], is_quoted, size > 1)
+        yield of_value(cue, letters & (_DIGIT | _LOWER), symbols, is_quoted, (size + 1) // 3)
+        yield of_value(cue, mark[heads], follower)
+
+    def _announcements(self, mark: np.ndarray, gap_before: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The cue that the last word before each token gives, and how the two are joined."""
+        is_word, own = mark == 0, self._cues()
+        cue = self._of_last_word(own, is_word)
+        is_linked = cue == _LINK
+        cue = np.where(is_linked, self._of_last_word(cue, is_word), cue) % _LINK
+        marks = self._previous(_JOINT_CLASS.take(mark)) | 2 * (gap_before > 1)
+        places = np.arange(len(mark))
+        after_word = np.maximum.accumulate(places * self._previous(is_word, at_start=True))
+        assigns, stops = (
+            np.maximum.accumulate(np.where(marks & bit, places, -1)) >= after_word for bit in (1, 2)
+        )
+        return np.where(stops, 0, cue), 2 * is_linked + assigns
+
+    def _cues(self) -> np.ndarray:
+        """What each token announces. A short ending must be the whole word or start a capital."""
+        padded = np.concatenate([np.zeros(8, np.uint8), _FOLDED.take(self.data)])
+        tails = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))[self.ends]
+        possible = np.flatnonzero(np.isin(tails >> 48, _CUE_TAILS, kind="table"))
+        cues, tails = np.zeros(len(tails), np.uint8), tails[possible]
+        for ending, cue in _CUE_ENDINGS.items():
+            found = possible[tails >> 8 * (8 - len(ending)) == int.from_bytes(ending, "little")]
+            spare = self.ends[found] - len(ending) - self.starts[found]
+            is_capital = self._traits[self.starts[found] + spare] & _UPPER > 0
+            cues[found[(spare == 0) | (spare > 0) & (is_capital | (len(ending) > 4))]] = cue
+        return cues
+
+    def _delimiters(
+        self, mark: np.ndarray, chunk: np.ndarray, in_url: np.ndarray, may_quote: np.ndarray
+    ) -> np.ndarray:
+        """Which marks end a value: brackets and the like, and what structures URLs or sentences."""
+        before_parameter = _among("&?").take(mark) & (self._next(self._next(mark)) == ord("="))
+        ends_sentence = _among(".?").take(mark) & (self._next(chunk) != chunk)
+        structures_url = in_url & _among("/@&?").take(mark)
+        quotes = np.flatnonzero(_IS_QUOTE.take(mark))
+        opens, closes = quotes[:-1], quotes[1:]
+        paired = may_quote[opens] & (mark[opens] == mark[closes]) & (chunk[opens] == chunk[closes])
+        # The quote that closes a name, as in "password":"x", opens nothing.
+        paired &= (self._previous(mark)[opens] > 0) | (self._previous(chunk)[opens] != chunk[opens])
+        delimits = _IS_DELIMITER.take(mark) | before_parameter | ends_sentence | structures_url
+        delimits[ranges(opens[paired] + 1, (closes - opens - 1)[paired])] = False
+        return delimits
+
     def _switches(self) -> np.ndarray:
         """How often each token changes between lower case, upper case and digits."""
         kinds = self._traits & (_LOWER | _UPPER | _DIGIT)

@@ -9,8 +9,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import cycle, islice
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, tagged_spans
+from wordtide.llm.crf import Crf, tagged_spans
 from wordtide.llm.rows import bounded_sample
-from wordtide.llm.secret_examples import draw_line
-from wordtide.llm.secret_features import N_FEATURES, Tokens
-from wordtide.llm.tasks import map_text
+from wordtide.llm.secret_features import Tokens
+from wordtide.llm.secret_training import labelled_tokens, plant_line, train_tagger
+from wordtide.llm.tasks import Batches, Columns, map_partitions, map_text, text_batches
 
 # By kind: a pattern whose last group is the secret, and the fewest characters that it must have.
 PATTERNS = {
@@ -37,8 +36,13 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "tagged")
 
-_SHORTEST_TAGGED = 6
-_EXCERPT_CHARACTERS = 400
+# How probable the tagger must find a span, against no secret there, for it to be reported.
+CONFIDENCE = 0.9
+
+# The tagger reads a longer text in stretches of about so many characters, which end at white space.
+STRETCH = 2**19
+_LEAD_IN = 200
+_LINES_PER_EXAMPLE = 3
 
 
 class Span(NamedTuple):
@@ -49,58 +53,50 @@ class Span(NamedTuple):
     end: int
 
 
-def fit_secret_tagger(docs: DataFrame, n_examples: int = 6000) -> Crf:
-    """A tagger taught on one short excerpt from each of at most `n_examples` documents.
+def fit_secret_tagger(docs: DataFrame, n_examples: int = 6000, context: int = 24) -> Crf:
+    """A tagger taught on made-up lines, planted in the whole texts of up to `n_examples` documents.
 
-    The excerpts show it the corpus's ordinary text. With no documents it learns without them.
+    Each gives the tokens of its line and `context` on either side as labelled rows, which show the
+    corpus's ordinary text. Three times as many lines form small files of code and settings. With
+    no documents it learns from those alone. What the patterns match in a real text is not labelled.
     """
-    spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
-    start = (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int")
-    excerpt = F.substr("text", start, F.lit(_EXCERPT_CHARACTERS))
-    excerpts = docs.select("doc_id", excerpt.alias("text"))
-    sample = bounded_sample(excerpts, "doc_id", n_examples).toArrow()["text"]
-    return train_tagger(sample.drop_null().to_pylist(), n_examples)
-
-
-def train_tagger(excerpts: Sequence[str], n_examples: int) -> Crf:
-    """Plant a made-up line in each excerpt. Its secret and the patterns' spans are the labels."""
-    draw, texts, labels = random.Random(0), [], []
-    for excerpt in islice(cycle(excerpts or [""]), n_examples):
-        # One example in ten stands alone, as in a file of settings.
-        words = excerpt.split(" ")[1:-1] if draw.random() < 0.9 else []
-        cut, (before, secret, after) = draw.randint(0, len(words)), draw_line(draw)
-        head = " ".join(words[:cut]) + draw.choice(" \n") + before
-        text = head + secret + after + draw.choice(" \n") + " ".join(words[cut:])
-        planted = [Span("tagged", len(head), len(head) + len(secret))] if secret else []
-        texts.append(text)
-        labels.append([*pattern_spans(text), *planted])
-
-    tokens = Tokens(pa.array(texts, pa.string()))
-    tags = np.full(len(tokens.starts), OUTSIDE)
-    for text, spans, base in zip(texts, labels, tokens.byte_offsets):
-        for span in spans:
-            first = np.searchsorted(tokens.ends, base + len(text[: span.start].encode()), "right")
-            end = np.searchsorted(tokens.starts, base + len(text[: span.end].encode()))
-            tags[first], tags[first + 1 : end] = BEGIN, INSIDE
-    features = np.stack([kind.astype(np.int32) for kind in tokens.features()])
-    return Crf.fit(features, tags, N_FEATURES)
-
-
-def secret_spans(text: Column, tagger: Crf) -> Column:
+
+    def plant(batches: Batches) -> Iterator[Columns]:
+        for batch in text_batches(batches, STRETCH):
+            examples = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                draw = random.Random(doc_id)
+                start, _, end = draw.choice(list(_stretches(text)))
+                matched = [span[1:] for span in pattern_spans(text[start:end])]
+                examples.append(plant_line(text[start:end], matched, draw))
+            yield batch["doc_id"], [rows.tobytes() for rows in labelled_tokens(examples, context)]
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    chosen = F.broadcast(bounded_sample(texts.select("doc_id"), "doc_id", n_examples))
+    sampled = texts.join(chosen, "doc_id", "left_semi")
+    labelled = map_partitions(sampled, plant, "id long, rows binary")
+    sample = labelled.orderBy("id", "rows").limit(n_examples).toArrow()["rows"]
+    return train_tagger(sample.to_pylist(), _LINES_PER_EXAMPLE * n_examples)
+
+
+def secret_spans(text: Column, tagger: Crf, confidence: float = CONFIDENCE) -> Column:
     """The secrets in a whole text as `(kind, start, end)`, by start and then in order of `KINDS`.
 
-    Spans of different kinds may overlap. A null or empty text has none.
+    Spans of different kinds may overlap. A null or empty text has none. A very long one is tagged a
+    stretch at a time, to its end. Rows are treated one by one, so repeated ones are all reported.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     def scan(texts: pa.Array) -> pa.Array:
-        found = find_spans(texts, tagger)
+        found = find_spans(texts, tagger, confidence)
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span_type))
 
-    return map_text(text, scan, "array<struct<kind:string, start:long, end:long>>")
+    return map_text(text, scan, "array<struct<kind:string, start:long, end:long>>", STRETCH)
 
 
-def redact_secrets(docs: DataFrame, tagger: Crf, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, tagger: Crf, mask: str = "[SECRET]", confidence: float = CONFIDENCE
+) -> DataFrame:
     """Every row, with each secret in `text` replaced by `mask`. Overlapping ones share a mask.
 
     Texts without secrets, null ones too, and all other columns stay as they are.
@@ -108,21 +104,26 @@ def redact_secrets(docs: DataFrame, tagger: Crf, mask: str = "[SECRET]") -> Data
 
     def redact(texts: pa.Array) -> pa.Array:
         redacted = [None] * len(texts)
-        for row, spans in find_spans(texts, tagger).items():
+        for row, spans in find_spans(texts, tagger, confidence).items():
             redacted[row] = mask.join(_between(texts[row].as_py(), spans))
         return pa.array(redacted, pa.string())
 
-    return docs.withColumn("text", F.coalesce(map_text(F.col("text"), redact, "string"), "text"))
+    redacted = map_text(F.col("text"), redact, "string", STRETCH)
+    return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def find_spans(texts: pa.Array, tagger: Crf) -> dict[int, list[Span]]:
+def find_spans(
+    texts: pa.Array, tagger: Crf, confidence: float = CONFIDENCE
+) -> dict[int, list[Span]]:
     """The ordered spans of each text that has any, by its row number."""
     any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_pylist()
     found = defaultdict(list, {row: list(pattern_spans(texts[row].as_py())) for row in suspects})
-    for row, span in _tagged(texts, tagger):
-        if span.end - span.start >= _SHORTEST_TAGGED:
-            found[row].append(span)
+    is_long = pc.greater(pc.binary_length(texts), STRETCH)
+    for row, span in _tagged(pc.if_else(is_long, "", texts), tagger, confidence):
+        found[row].append(span)
+    for row in pc.indices_nonzero(is_long).to_pylist():
+        found[row] += _tagged_in_stretches(texts[row].as_py(), tagger, confidence)
     return {row: _without_repeats(spans) for row, spans in found.items() if spans}
 
 
@@ -135,10 +136,29 @@ def pattern_spans(text: str) -> Iterator[Span]:
                 yield Span(kind, start, end)
 
 
-def _tagged(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, Span]]:
+def _stretches(text: str) -> Iterator[tuple[int, int, int]]:
+    """Where each stretch's lead-in starts, where the stretch itself does, and where it ends."""
+    rest_of_word, end = re.compile(r"\S*", re.ASCII).match, None
+    while end != len(text):
+        start = end or 0
+        end = rest_of_word(text, start + STRETCH).end()
+        yield max(0, start - _LEAD_IN), start, end
+
+
+def _tagged_in_stretches(text: str, tagger: Crf, confidence: float) -> Iterator[Span]:
+    for lead_in, start, end in _stretches(text):
+        for _, span in _tagged(pa.array([text[lead_in:end]]), tagger, confidence):
+            if lead_in + span.end > start:
+                yield Span(span.kind, max(start, lead_in + span.start), lead_in + span.end)
+
+
+def _tagged(texts: pa.Array, tagger: Crf, confidence: float) -> Iterator[tuple[int, Span]]:
     tokens = Tokens(texts)
-    tags = tagger.decode(tagger.emissions(tokens.features()), tokens.offsets)
-    first, end = tagged_spans(tags, tokens.offsets)
+    emissions = tagger.emissions(tokens.features())
+    tags = tagger.decode(emissions, tokens.offsets)
+    spans = tagged_spans(tags, tokens.offsets)
+    is_sure = tagger.confidences(emissions, tags, *spans) >= confidence
+    first, end = (places[is_sure] for places in spans)
     rows = np.searchsorted(tokens.offsets, first, "right") - 1
     continuations = np.flatnonzero(tokens.data & 0xC0 == 0x80)
     bases, starts, ends = (
