@@ -1,6 +1,7 @@
 """Factoring against a plain table of all windows."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import AWKWARD_TEXTS, documents, untidy, words
 from tests.support import assert_rows, assert_same
+from wordtide.llm import relative_lz, substring_dedup
 from wordtide.llm.relative_lz import ReferenceBlock
 from wordtide.llm.substring_dedup import (
     cut_repeated_passages,
@@ -77,6 +79,42 @@ def test_factors_cover_exactly_the_repeated_windows(documents_words, window):
     assert covered_places(texts, factor_all(texts, window)) == removed_places(texts, window)
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.text("ab", max_size=30), max_size=5), st.integers(1, 4))
+def test_the_suffix_array_finds_the_longest_earlier_match(letters, window):
+    letters = ["abaabb", *letters]
+    texts = list(map(" ".join, letters))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(relative_lz, "_COMPARED_ONE_BY_ONE", 0)
+        factors = factor_all(texts, window)
+    assert covered_places(texts, factors) == removed_places(texts, window)
+    for doc_id, start, length, *_ in factors:
+        longer = f"{letters[doc_id]}$"[start : start + length + 1]
+        assert not any(longer in earlier for earlier in letters[:doc_id])
+
+
+def test_two_large_tables_of_zeros_are_factored_in_seconds():
+    n_rows = 10_000
+    tables = ["".join(f"{'0 ' * 60}{name}{row}\n" for row in range(n_rows)) for name in "ab"]
+    began = time.process_time()
+    factors = factor_all(tables, 50)
+    assert time.process_time() - began < 20
+    assert [factor[:3] for factor in factors] == [(1, 61 * row, 60) for row in range(n_rows)]
+
+
+def test_an_anthology_sends_each_block_only_the_passages_from_it(spark, monkeypatch):
+    sources = [" ".join(words(n, 60)) for n in range(300)]
+    anthology, visit_blocks, shipped = "\n".join(sources), substring_dedup.visit_blocks, []
+
+    def measuring(excerpts, *rest):
+        shipped.extend(len(row.text) for row in excerpts.where("is_visitor").collect())
+        return visit_blocks(excerpts, *rest)
+
+    monkeypatch.setattr(substring_dedup, "visit_blocks", measuring)
+    assert repeated_spans(documents(spark, [*sources, anthology])).count() == 300
+    assert sum(shipped) <= len(anthology.encode())
+
+
 def test_colliding_hashes_remove_nothing(monkeypatch):
     monkeypatch.setattr(Words, "hash_runs", lambda _, first, __: np.zeros(len(first), np.uint64))
     assert factor_all(["a b c d", "e f g h i", "a b c x"], 3) == [(2, 0, 3, 0, 0)]

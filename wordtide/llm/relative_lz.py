@@ -8,8 +8,9 @@ boundary the straddling windows are looked up too, and the last one found starts
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from wordtide.llm.words import Words
 
 FACTORS = "doc_id long, start int, length int, source_id long, source_start int"
 
+# A window with more occurrences than this, as in a table, is looked up in a suffix array.
+_COMPARED_ONE_BY_ONE = 16
+
 
 def factor_block(window: int, references: pa.RecordBatch, targets: Batches) -> Iterator[Columns]:
     """The `FACTORS` of excerpts `(doc_id, first_word, text)` against those of earlier documents."""
@@ -73,26 +77,69 @@ class ReferenceBlock:
     def _longest(self, words: Words, rest: range, slot: int, doc_id: int) -> tuple[int, int]:
         """The slot and length of the longest earlier match, among those with the seed at `slot`.
 
-        A binary search on hashes narrows all occurrences at once. The words have the last say.
+        Matches are measured on the words' hashes. The words themselves have the last say.
         """
+        wanted = words.hashes[rest.start : rest.stop]
         last = self._seeds.searchsorted(self._seeds[slot], "right")
-        slots = np.arange(slot, slot + self._doc_ids[slot:last].searchsorted(doc_id))
-        room = self._words.offsets[self._excerpts[slots] + 1] - self._places[slots]
-        low, high = self._window, int(min(room.max(), len(rest)))
-        trial, here = high, np.array([rest.start])
-        while low < high:
-            found = self._words.hash_runs(self._places[slots], np.minimum(room, trial))
-            agrees = (found == words.hash_runs(here, trial)) & (room >= trial)
-            if agrees.any():
-                low, slots, room = trial, slots[agrees], room[agrees]
-            else:
-                high = trial - 1
-            trial = (low + high + 1) // 2
-
-        place = self._places[slots[0]]
-        ours = words.excerpt(rest.start, rest.start + low)
-        theirs = self._words.excerpt(place, place + low)
+        slots = range(slot, slot + self._doc_ids[slot:last].searchsorted(doc_id))
+        if len(slots) > _COMPARED_ONE_BY_ONE:
+            slots = self._neighbours(self._suffix_order[slot:last], wanted, doc_id)
+        lengths = [_common_prefix(wanted, self._suffix(one)) for one in slots]
+        length = max(lengths)
+        best = slots[lengths.index(length)]
+        if length < self._window:
+            return best, length
+
+        place = self._places[best]
+        ours = words.excerpt(rest.start, rest.start + length)
+        theirs = self._words.excerpt(place, place + length)
         if ours != theirs:
             pairs = enumerate(zip(ours.split(), theirs.split()))
-            low = next((count for count, (one, other) in pairs if one != other), low)
-        return slots[0], low
+            length = next((count for count, (one, other) in pairs if one != other), length)
+        return best, length
+
+    def _neighbours(self, ordered: np.ndarray, wanted: np.ndarray, doc_id: int) -> list[int]:
+        """Of the earlier ones among slots in suffix order, the nearest on each side of `wanted`."""
+
+        def is_not_below(slot: int) -> bool:
+            suffix = self._suffix(slot)
+            n = _common_prefix(wanted, suffix)
+            return n == len(wanted) or (n < len(suffix) and suffix[n] > wanted[n])
+
+        middle, nearest = bisect_left(ordered, True, key=is_not_below), []
+        for outwards in (ordered[:middle][::-1], ordered[middle:]):
+            steps = _first(len(outwards), lambda part: self._doc_ids[outwards[part]] < doc_id)
+            nearest += outwards[steps : steps + 1].tolist()
+        return nearest
+
+    def _suffix(self, slot: int) -> np.ndarray:
+        end = self._words.offsets[self._excerpts[slot] + 1]
+        return self._words.hashes[self._places[slot] : end]
+
+    @cached_property
+    def _suffix_order(self) -> np.ndarray:
+        """The slots by seed and then by all the words from there on, found by prefix doubling."""
+        words = self._words
+        room = np.repeat(words.offsets[1:], words.counts) - np.arange(len(words.starts))
+        keys, n_ranks, reach = words.hashes, 0, 1
+        while len((ranked := np.unique(keys, return_inverse=True))[0]) > n_ranks:
+            n_ranks, ranks = len(ranked[0]), ranked[1] + 1
+            keys = ranks * (n_ranks + 1) + np.where(room > reach, np.roll(ranks, -reach), 0)
+            reach *= 2
+        return np.lexsort([ranks[self._places], self._seeds])
+
+
+def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
+    return _first(min(len(one), len(other)), lambda part: one[part] != other[part])
+
+
+def _first(size: int, test: Callable[[slice], np.ndarray]) -> int:
+    """The first place below `size` that passes, or `size`, in time that follows the answer."""
+    start = 0
+    while start < size:
+        end = min(size, 4 * start + 128)
+        passes = test(slice(start, end))
+        if passes[found := int(passes.argmax())]:
+            return start + found
+        start = end
+    return size

@@ -4,11 +4,13 @@ A word goes if it lies in a window of consecutive words that a document with a s
 holds, word for word. Windows are judged on the input, and repeats within one document stay.
 
 Source documents are dealt into reference blocks of bounded size. `passage_routes` finds the blocks
-that can give a document a long factor, the document's relevant part is sent to each, and
-`relative_lz` factors it there. No word is removed on the strength of a hash alone.
+that can give a document a long factor, the passages concerned are sent to each, and
+`relative_lz` factors them there. No word is removed on the strength of a hash alone.
 
 In every function, rows without a `doc_id` are left out, and of rows that repeat one the greatest
-text is the document. A null text has no words, and no documents give no rows.
+text is the document. A null text has no words, and no documents give no rows. A very long text
+takes about linear time however it repeats itself, and a task holds some tens of bytes for each of
+its bytes.
 """
 
 from __future__ import annotations
@@ -59,12 +61,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     targets = routes.select("doc_id", block, F.lit(True).alias("is_visitor"), "start", "end")
     sources = routes.select("source_id", block, F.lit(False), "source_start", "source_end")
     extent = F.min("start").alias("start"), (F.max("end") + window - 1).alias("end")
-    parts = targets.union(sources).groupBy("doc_id", "block", "is_visitor").agg(*extent)
-    listed = F.collect_list(F.struct("block", "is_visitor", "start", "end")).alias("parts")
-    wanted = look_up(texts, materialize(parts.groupBy("doc_id").agg(listed), "parts"), "doc_id")
+    # Parts that start within one window overlap, so merging them here already adds no word.
+    nearby = F.floor(F.col("start") / window)
+    parts = targets.union(sources).groupBy("doc_id", "block", "is_visitor", nearby).agg(*extent)
+    listed = F.sort_array(F.collect_list(F.struct("block", "is_visitor", "start", "end")))
+    parts = materialize(parts.groupBy("doc_id").agg(listed.alias("parts")), "parts")
 
     schema = "doc_id long, block int, is_visitor boolean, first_word int, text binary"
-    excerpts = map_partitions(wanted, _excerpts, schema)
+    excerpts = map_partitions(look_up(texts, parts, "doc_id"), _excerpts, schema)
     return visit_blocks(excerpts, n_blocks, partial(factor_block, window), FACTORS)
 
 
@@ -100,7 +104,7 @@ def _excerpts(batches: Batches) -> Iterator[Columns]:
         words = Words(batch["text"])
         doc_ids, wanted = batch["doc_id"].to_pylist(), batch["parts"].to_pylist()
         for doc_id, parts, base in zip(doc_ids, wanted, words.offsets):
-            for block, is_visitor, start, end in (part.values() for part in parts):
+            for block, is_visitor, start, end in _without_overlaps(parts):
                 excerpt = words.excerpt(base + start, base + end)
                 rows.append((doc_id, block, is_visitor, start, excerpt))
                 held += len(excerpt)
@@ -111,6 +115,17 @@ def _excerpts(batches: Batches) -> Iterator[Columns]:
         yield list(zip(*rows))
 
 
+def _without_overlaps(parts: list[dict]) -> list[list]:
+    """Ordered parts, merged where they overlap on the same side of one block."""
+    merged = []
+    for *side, start, end in (part.values() for part in parts):
+        if merged and merged[-1][:2] == side and start <= merged[-1][3]:
+            merged[-1][3] = max(merged[-1][3], end)
+        else:
+            merged.append([*side, start, end])
+    return merged
+
+
 def _cut(text: Column, spans: Column) -> Column:
     def cut_all(marked: pa.StructArray) -> pa.Array:
         batches = text_batches([pa.RecordBatch.from_struct_array(marked)])
