@@ -107,19 +107,39 @@ def test_groups_are_the_components_of_all_links(spark, nothing_is_small):
     assert_rows(near_duplicate_groups(docs), expected)
 
 
-def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
-    draw, original = random.Random(1), words("crowd", 150)
-    crowd = [" ".join(edited(draw, original, 2)) for _ in range(500)]
-    fringe = [" ".join(edited(draw, original, 5)) for _ in range(15)]
-    unrelated = [" ".join(words(n, 150)) for n in range(50)]
-    texts = [*fringe, *crowd, *[" ".join(original)] * 100, *unrelated]
-    verify, n_candidates = SegmentIndex._verify, []
+@pytest.fixture
+def n_candidates(monkeypatch):
+    """The number of pairs in each verification."""
+    verify, counts = SegmentIndex._verify, []
 
     def counting(index, visits, hosts):
-        n_candidates.append(sum(len(row.partners) for row in visits.collect()))
+        counts.append(sum(len(row.partners) for row in visits.collect()))
         return verify(index, visits, hosts)
 
     monkeypatch.setattr(SegmentIndex, "_verify", counting)
+    return counts
+
+
+def test_pages_from_one_template_are_not_all_candidates_for_each_other(spark, n_candidates):
+    draw, template = random.Random(2), words("template", 300)
+
+    def page():
+        blanks = draw.sample(range(300), 10)
+        return [f"{draw.random()}" if n in blanks else word for n, word in enumerate(template)]
+
+    pages = [page() for _ in range(500)]
+    texts = [" ".join(own) for own in pages + [edited(draw, own, 6) for own in pages[:20]]]
+    names = smallest_reachable(range(len(texts)), list(all_links(texts)))
+    assert_rows(near_duplicate_groups(documents(spark, texts)).drop("n_shingles"), names.items())
+    assert len(set(names.values())) < len(texts) and n_candidates[-1] < len(texts)
+
+
+def test_a_crowd_of_near_copies_costs_linear_work(spark, n_candidates):
+    draw, original = random.Random(1), words("crowd", 150)
+    crowd = [" ".join(edited(draw, original, 2)) for _ in range(500)]
+    fringe = [" ".join(edited(draw, original, 5)) for _ in range(15)]
+    unrelated = [" ".join(words(n, 150)) for n in range(50)]
+    texts = [*fringe, *crowd, *[" ".join(original)] * 100, *unrelated]
     docs = untidy(documents(spark, texts), "representative")
     kept = drop_near_duplicates(docs)
     names = smallest_reachable(range(len(texts)), list(all_links(texts)))

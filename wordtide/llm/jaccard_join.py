@@ -3,6 +3,7 @@
 1. Equal texts are represented by the smallest of their ids.
 2. A census of segment subsets rules out the sets that cannot have a partner.
 3. The rest are indexed with their one-deletion neighbourhoods, and choose their cheapest probes.
+   A pair is not even listed if either set has too many shingles that no other set holds.
 4. Candidates are verified on their actual shingles. Indexed texts stay in blocks of bounded size,
    and a text travels once to each block that holds any of its candidates.
 
@@ -10,7 +11,8 @@
 hashes only choose what to verify, short of a collision among one pair's 64-bit shingle hashes.
 
 In every function, rows without a `doc_id` are left out, and of rows that repeat one the greatest
-text is the document. A null text is empty, and no documents give no rows.
+text is the document. A null text is empty, and no documents give no rows. A very long text is taken
+whole, and a task that verifies it holds some tens of bytes for each of its bytes.
 """
 
 from __future__ import annotations
@@ -24,7 +26,16 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.components import connected_components
 from wordtide.llm.parcels import meet_by_key
-from wordtide.llm.pigeonhole import DELETION, GUEST, NEVER, POSTINGS, Census, Indexing, Similarity
+from wordtide.llm.pigeonhole import (
+    DELETION,
+    GUEST,
+    NEVER,
+    POSTINGS,
+    Census,
+    Indexing,
+    OwnShingles,
+    Similarity,
+)
 from wordtide.llm.rows import nest, one_per_id, texts_by_id
 from wordtide.llm.tasks import map_partitions, map_text, partitions_for, visit_blocks
 from wordtide.llm.verification import verify
@@ -34,6 +45,10 @@ from wordtide.session import materialize
 SHINGLES_PER_BLOCK = 300_000
 _SHINGLES_KEPT_TOGETHER = SHINGLES_PER_BLOCK // 4
 
+# Three lookups spare a shuffle of all texts. The ten others share one broadcast limit.
+_NARROW_SHARE = 1 / 10
+_look_up_narrow = partial(look_up, share=_NARROW_SHARE)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """`(doc_id, n_shingles, component_id)`: the smallest id that links lead to, or a row's own.
@@ -49,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     if not further.isEmpty():
         components = connected_components(links.union(further))
     names = components.select(F.col("doc_id").alias("representative"), "component_id")
-    placed = look_up(index.members, names, "representative", "left")
+    placed = _look_up_narrow(index.members, names, "representative", "left")
     component = F.coalesce("component_id", "representative").alias("component_id")
     return placed.select("doc_id", "n_shingles", component)
 
@@ -121,7 +136,7 @@ class SegmentIndex:
         hub = F.max_by("doc_id", F.col("popularity") + _tie_breaker())
         hubs = probes.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("n"))
         hubs = materialize(hubs.where(F.col("n") > 1).drop("n"), "hubs")
-        pairs = look_up(probes.select("key", "doc_id"), hubs, "key")
+        pairs = _look_up_narrow(probes.select("key", "doc_id"), hubs, "key")
         pairs = pairs.where(F.col("doc_id") != F.col("hub")).select("hub", "doc_id").distinct()
         partner = F.struct("doc_id", F.col("doc_id").alias("component_id"))
         by_block = pairs.groupBy("hub", self._block("doc_id"))
@@ -135,20 +150,23 @@ class SegmentIndex:
         Both sets of a pair would find it, so only the one in the smaller component looks. The
         members of a large group therefore make no candidates at all.
         """
-        placed, standing = self._standings(components), F.col("standing")
-        housed = look_up(placed, self._blocks_by_neighbourhood(placed), "doc_id")
+        placed = self._with_largest_partner(self._standings(components))
+        standing, least = F.col("standing"), F.col("size").alias("least_size")
+        member = F.struct("doc_id", "role", "size", least, "largest_partner", standing)
+        housed = _look_up_narrow(placed, self._blocks_by_neighbourhood(placed), "doc_id")
         pages = housed.groupBy("key", "role", "block").agg(
-            F.collect_list(F.struct("doc_id", "role", "size", standing)).alias("members"),
-            F.max("size").alias("size"),
-            F.max(standing).alias("standing"),
+            F.collect_list(member).alias("members"),
+            F.min("size").alias("least_size"),
+            *(F.max(name).alias(name) for name in ("size", "largest_partner", "standing")),
         )
         pages = materialize(pages.withColumn("page", F.struct("key", "role", "block")), "pages")
-        outline = F.collect_list(F.struct("page", "role", "size", "standing")).alias("outline")
+        extremes = F.struct("page", "role", "size", "least_size", "largest_partner", "standing")
+        outline = F.collect_list(extremes).alias("outline")
         # The outlines are as large as the probes that meet them, so a broadcast would save nothing.
         outlines = Lookup(materialize(pages.groupBy("key").agg(outline), "outlines"), False)
 
         def is_sought(other: Column) -> Column:
-            """Of a member, or of a page by the greatest size and standing on it."""
+            """Of a member, or of a page by the extremes of its members."""
             turn = F.when(other["role"] < DELETION, F.col("subset_turn"))
             turn = turn.otherwise(F.col("deletion_turn")).cast("long")
             sizes, percent = (F.col("size").cast("long"), other["size"]), self.similarity.percent
@@ -158,6 +176,8 @@ class SegmentIndex:
                 & (turn != NEVER)
                 & (turn * (100 + percent) <= sum(sizes) * (100 - percent))
                 & (percent * sizes[0] <= 100 * sizes[1].cast("long"))
+                & (other["least_size"] <= F.col("largest_partner"))
+                & (F.col("size") <= other["largest_partner"])
             )
 
         def as_partner(other: Column) -> Column:
@@ -181,13 +201,28 @@ class SegmentIndex:
         if components is None:
             return postings.withColumn("standing", alone)
         standing = F.struct(F.col("component_size").alias("n"), "component_id").alias("standing")
-        placed = look_up(postings, components.select("doc_id", standing), "doc_id", "left")
+        placed = _look_up_narrow(postings, components.select("doc_id", standing), "doc_id", "left")
         placed = placed.withColumn("standing", F.coalesce("standing", alone))
         name = F.col("standing.component_id")
         mixed = placed.groupBy("key").agg((F.min(name) < F.max(name)).alias("is_mixed"))
-        lookup = Lookup.of(materialize(mixed.where("is_mixed").select("key"), "mixed-keys"))
+        keys = materialize(mixed.where("is_mixed").select("key"), "mixed-keys")
+        lookup = Lookup.of(keys, _NARROW_SHARE)
         return materialize(lookup.join(placed, "key", "left_semi", postings), "mixed-lists")
 
+    def _with_largest_partner(self, placed: DataFrame) -> DataFrame:
+        """Add the size of the largest set that each could link with, by the shingles it shares."""
+        sets = materialize(placed.select("doc_id", "size").distinct(), "listed-sets")
+        (n_shingles,), counting = sets.agg(F.sum("size")).first(), OwnShingles(self.similarity)
+        texts = _look_up_narrow(self.texts, sets.select("doc_id"), "doc_id", "left_semi")
+        own = meet_by_key(texts, counting.entries, counting, n_shingles or 0)
+        sets = sets.join(own.groupBy("doc_id").agg(F.sum("n_own").alias("n_own")), "doc_id", "left")
+        percent = self.similarity.percent
+        largest = f"{100 + percent} * (size - coalesce(n_own, 0)) DIV {percent} - size"
+        bounds = sets.selectExpr("doc_id", f"{largest} AS largest_partner", "size")
+        hopeful = bounds.where(f"100 * largest_partner >= {percent}L * size").drop("size")
+        bounded = _look_up_narrow(placed, materialize(hopeful, "bounds"), "doc_id")
+        return materialize(bounded, "bounded-lists")
+
     def _blocks_by_neighbourhood(self, placed: DataFrame) -> DataFrame:
         """`(doc_id, block)`, with each set beside the largest component in the lists it probes.
 
@@ -197,10 +232,11 @@ class SegmentIndex:
         highest = materialize(placed.groupBy("key").agg(F.max("standing").alias("top")), "tops")
         sought = F.when(F.col("subset_turn") != NEVER, F.col("top")).otherwise(F.col("standing"))
         per_set = F.max(sought)["component_id"].alias("home"), F.max("size").alias("size")
-        homes = look_up(placed, highest, "key").groupBy("doc_id").agg(*per_set)
+        homes = _look_up_narrow(placed, highest, "key").groupBy("doc_id").agg(*per_set)
         homes = materialize(homes, "homes")
         n_parts = F.ceil(F.sum("size") / _SHINGLES_KEPT_TOGETHER).alias("n_parts")
-        divided = look_up(homes, materialize(homes.groupBy("home").agg(n_parts), "parts"), "home")
+        parts = materialize(homes.groupBy("home").agg(n_parts), "parts")
+        divided = _look_up_narrow(homes, parts, "home")
         part = F.pmod(F.xxhash64("doc_id"), "n_parts")
         return divided.select("doc_id", self._block("home", part))
 
@@ -214,8 +250,8 @@ class SegmentIndex:
             {"text": F.col("text").cast("binary"), "is_visitor": F.isnotnull("partners")}
         )
         compare = partial(verify, self.similarity)
-        links = visit_blocks(rows, self.n_blocks, compare, "a long, b long, similarity double")
-        return materialize(links, "links")
+        schema = "a long, b long, similarity double"
+        return materialize(visit_blocks(rows, self.n_blocks, compare, schema), "links")
 
     def _block(self, *keys: Column | str) -> Column:
         return F.pmod(F.xxhash64(*keys), F.lit(self.n_blocks)).cast("int").alias("block")
@@ -227,7 +263,7 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sized = materialize(texts.select("doc_id", size.alias("n_shingles"), digest), "set-sizes")
     groups = sized.where(F.col("n_shingles") > 0).groupBy("digest")
     copies = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    placed = look_up(sized, materialize(copies.drop("n"), "copies"), "digest", "left")
+    placed = _look_up_narrow(sized, materialize(copies.drop("n"), "copies"), "digest", "left")
     representative = F.coalesce("first", "doc_id").alias("representative")
     return materialize(placed.select("doc_id", "n_shingles", representative), "members")
 

@@ -234,6 +234,36 @@ class Indexing:
         return results[(same + near > 0) & (entries["role"] < _WITNESS)]
 
 
+@dataclass(frozen=True)
+class OwnShingles:
+    """Counts the shingles that each set shares with no other, by meeting on them.
+
+    Pages made from one template share most segments, so their probes find each other. But what is
+    filled in is each page's own, and what remains bounds its overlap with every other page.
+    """
+
+    similarity: Similarity
+    entry = np.dtype([("key", "i8"), ("doc_id", "i8"), ("is_shared", "i1")])
+    result = np.dtype([("doc_id", "i8"), ("n_own", "i4")])
+
+    def entries(self, docs: pa.RecordBatch) -> np.ndarray:
+        """The shingles of `(doc_id, text)`."""
+        hashes, sizes = self.similarity.hashed_sets(docs["text"])
+        owners = docs["doc_id"].to_numpy().repeat(sizes)
+        return records(self.entry, hashes.view(np.int64), owners, 0)
+
+    def thin(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, firsts, counts = np.unique(entries["key"], return_index=True, return_counts=True)
+        onward = entries.take(firsts)
+        onward["is_shared"] |= counts > 1
+        return onward, np.empty(0, self.result)
+
+    def settle(self, entries: np.ndarray) -> np.ndarray:
+        merged, _ = self.thin(entries)
+        owners = merged["doc_id"][merged["is_shared"] == 0]
+        return records(self.result, *np.unique(owners, return_counts=True))
+
+
 def cheapest_turns(first: np.ndarray, second: np.ndarray, n_segments: np.ndarray) -> np.ndarray:
     """The turns of each segment's two steps within its set, chosen greedily by their costs.
 
