@@ -9,7 +9,7 @@ import pytest
 from tests.llm.samples import untidy
 from tests.support import assert_rows, frame
 from wordtide.llm.dimension_scan import DimensionScan
-from wordtide.llm.neighbours import VectorIndex, nearest_neighbours
+from wordtide.llm.neighbours import SearchOptions, VectorIndex, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -62,6 +62,38 @@ def test_clustered_vectors_need_few_probes(spark):
     assert index.probes_needed(table, 20) <= len(index.centroids) / 10
 
 
+def test_the_lists_follow_the_table_beyond_what_one_sample_can_fit(spark):
+    vectors = clustered(np.random.default_rng(0))
+    table = as_table(spark, vectors)
+    index = VectorIndex.build(table, SearchOptions(sample_values=128 * 48))
+    assert 55 <= len(index.centroids) <= 75 and index.list_sizes.sum() == 4000
+    queries = table.where("vec_id < 200")
+    assert (n_probes := index.probes_needed(queries, 20)) <= len(index.centroids) / 5
+    scores = vectors[:200] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = {(q, n) for q, own in enumerate(np.argsort(-scores)[:, :20].tolist()) for n in own}
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, 20, n_probes).collect()}
+    assert len(found & truth) >= 0.93 * len(truth)
+
+
+def test_a_shard_returns_only_what_reaches_the_threshold_from_elsewhere():
+    def rows(embeddings, **more):
+        ids, lists = range(len(embeddings)), [[0]] * len(embeddings)
+        return pa.record_batch({"vec_id": ids, "embedding": embeddings, "lists": lists, **more})
+
+    shard = rows([[float(n), 1.0] for n in range(10)])
+    scan = DimensionScan(np.eye(2, dtype=np.float32), k=5, significance=3.0)
+    ((_, found, _),) = scan.search_shard(shard, iter([rows([[1.0, 0.0]], floor=[8.0])]))
+    assert found.tolist() == [9, 8]
+
+
+def test_each_length_of_vectors_is_searched_on_its_own(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.0], [3.0, 1.0], [1.0, 1.0, 1.0], [0.0, 0.0, 5.0]]
+    table = frame(spark, SCHEMA, list(enumerate(vectors)))
+    found = nearest_neighbours(table, table.where("vec_id % 3 = 0"))
+    assert_rows(found, [(0, 1, 2, 3.0), (0, 2, 1, 2.0), (3, 1, 4, 5.0)])
+
+
 def test_most_candidates_are_abandoned_early_and_hardly_a_good_one():
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(30, 256))[draw.integers(30, size=1500)]

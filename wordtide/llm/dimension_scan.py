@@ -51,7 +51,10 @@ class DimensionScan:
     significance: float
 
     def search_shard(self, vectors: pa.RecordBatch, queries: Batches) -> Iterator[Columns]:
-        """`FOUND` rows from `(vec_id, embedding, lists)`: a query's probes, a vector's list."""
+        """`FOUND` rows from `(vec_id, embedding, lists)`: a query's probes, a vector's list.
+
+        A query also has a `floor`: a score that it is known to reach `k` times elsewhere.
+        """
         lists, _ = from_lists(vectors["lists"])
         order = np.lexsort([vectors["vec_id"].to_numpy(), lists])
         shard, lists = self.lay_out(vectors.take(order)), lists[order]
@@ -64,7 +67,8 @@ class DimensionScan:
         for batch in queries:
             for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
                 some = batch.slice(start, _QUERIES_AT_ONCE)
-                yield self._search(self.lay_out(some), _turns(some, lists[runs[:-1]]), shard, pages)
+                turns, best = _turns(some, lists[runs[:-1]]), _Best(some["floor"], self.k)
+                yield self._search(self.lay_out(some), turns, best, shard, pages)
 
     def lay_out(self, rows: pa.RecordBatch) -> ColumnBlocks:
         """Rotate the vectors, and store each block of columns on its own."""
@@ -98,9 +102,13 @@ class DimensionScan:
         return query, vector, n_read
 
     def _search(
-        self, queries: ColumnBlocks, turns: np.ndarray, shard: ColumnBlocks, pages: list
+        self,
+        queries: ColumnBlocks,
+        turns: np.ndarray,
+        best: _Best,
+        shard: ColumnBlocks,
+        pages: list,
     ) -> Columns:
-        best = _Best(len(queries.ids), self.k)
         # Every query reads its most promising list first, to start with a tight threshold.
         for turn in (1, 2):
             for place, rows in pages:
@@ -149,12 +157,12 @@ class ColumnBlocks:
 
 
 class _Best:
-    """Each query's best so far, by score and then by smaller id."""
+    """Each query's best so far, by score and then by smaller id. Stand-ins hold its floor."""
 
-    def __init__(self, n_queries: int, k: int) -> None:
-        self.scores = np.full((n_queries, k), -np.inf)
-        self.ids = np.full((n_queries, k), np.iinfo(np.int64).max)
-        self.is_real = np.zeros((n_queries, k), bool)
+    def __init__(self, floors: pa.Array, k: int) -> None:
+        self.scores = np.repeat(floors.to_numpy()[:, None], k, axis=1)
+        self.ids = np.full(self.scores.shape, np.iinfo(np.int64).max)
+        self.is_real = np.zeros(self.scores.shape, bool)
 
     def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         touched, n_offers = np.unique(query, return_counts=True)

@@ -4,6 +4,9 @@ Every vector is put in the list of its nearest centroid. Lists are laid end to e
 shards of equal size, so a crowded list just spans more shards. A query visits the shards of the
 lists that it probes. How many lists that takes is measured against brute force, not assumed: a few
 for clustered vectors, most of them for vectors without any structure.
+
+A query searches its nearest list first. The `k`th score found there is the threshold with which it
+enters all its other lists, in whatever shards they lie.
 """
 
 from __future__ import annotations
@@ -19,27 +22,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.constants import constant
-from wordtide.llm.arrays import equal_runs, offsets_of, ranges, to_lists
+from wordtide.functions.hashing import uniform_hash
+from wordtide.llm.arrays import equal_runs, mix, offsets_of, ranges, to_lists
 from wordtide.llm.dimension_scan import FOUND, DimensionScan, as_matrix, directions
 from wordtide.llm.rows import bounded_sample, one_per_id
-from wordtide.llm.tasks import Batches, Columns, map_partitions, partitions_for, visit_blocks
+from wordtide.llm.tasks import (
+    Batches,
+    Columns,
+    each_group,
+    map_partitions,
+    partitions_for,
+    visit_blocks,
+)
+from wordtide.operators.distribution import spread_by, union_all
 from wordtide.operators.ranking import top_rows_within
 from wordtide.session import materialize
 
 _ROWS_AT_ONCE = 1024
+_CELLS_AT_ONCE = 2**22
+_SAMPLED_PER_LIST = 16
 
 
 @dataclass(frozen=True)
 class SearchOptions:
     """How the index is fitted and searched.
 
-    Centroids are fitted on a sample of at most `sample_values` numbers. The number of probes is
-    set so that they hold `list_recall` of the true neighbours of at most `calibration_queries`.
+    There are as many lists as the square root of the rows, with centroids of at most about
+    `centroid_values` numbers in all. Those are fitted on a sample of at most `sample_values`
+    numbers or, where that is too little, on one such sample for each cell of a first fit. The
+    number of probes is set so that they hold `list_recall` of the true neighbours of at most
+    `calibration_queries`.
     """
 
     list_recall: float = 0.97
     significance: float = 3.0
     sample_values: int = 2**21
+    centroid_values: int = 2**25
     calibration_queries: int = 256
     seed: int = 0
 
@@ -52,15 +70,20 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. A score is the exact inner product in double
     precision, ties go to the smaller `vec_id`, and a query never finds the row with its own id.
 
-    Rows take no part if they lack an id, or if the vector is null, zero, holds a null or non-finite
-    number, or is not of the commonest length. Of rows that repeat an id the greatest vector counts.
-    Other columns are ignored, and an empty table on either side gives no rows.
+    Rows take no part if they lack an id, or if the vector is null, zero, or holds a null or
+    non-finite number. Vectors of different lengths have no inner product, so each length is indexed
+    and searched on its own. Of rows that repeat an id the greatest vector counts. Other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    index = VectorIndex.build(vectors, options)
-    queries = _usable(queries).where(F.size("embedding") == index.centroids.shape[1])
-    return index.search(queries, k, index.probes_needed(queries, k))
+    vectors, queries, length = _usable(vectors), _usable(queries), F.size("embedding")
+    results = []
+    for (dimension,) in sorted(queries.select(length).distinct().collect()) or [(1,)]:
+        index = VectorIndex.build(vectors.where(length == dimension), options)
+        asking = queries.where(length == dimension)
+        results.append(index.search(asking, k, index.probes_needed(asking, k)))
+    return union_all(results)
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,20 +97,28 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, options: SearchOptions = SearchOptions()) -> VectorIndex:
-        """Fit centroids on a sample, and index every usable row."""
-        vectors = _usable(vectors)
-        lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-        dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("embedding") == dimension)
+        """Fit centroids on samples, and index all `(vec_id, embedding)` rows.
+
+        Ids must be unique, and vectors finite, not zero and equally long.
+        """
+        lengths = vectors.groupBy(F.size("embedding")).count().limit(2).collect()
+        if len(lengths) > 1:
+            raise ValueError("an index holds vectors of one length")
+        dimension, n_rows = lengths[0] if lengths else (1, 0)
         n_sampled = max(1, options.sample_values // dimension)
         sample = _collect(bounded_sample(vectors, "vec_id", n_sampled, options.seed))
         centroids = np.ones((1, 1), np.float32)
         if n_rows:
-            n_lists = max(1, min(math.isqrt(n_rows), sample.num_rows // 16))
-            centroids = _fit_centroids(as_matrix(sample["embedding"]), n_lists, options.seed)
+            n_lists = min(math.isqrt(n_rows), options.centroid_values // dimension)
+            n_cells = max(1, min(n_lists, sample.num_rows // _SAMPLED_PER_LIST))
+            centroids = _fit_centroids(as_matrix(sample["embedding"]), n_cells, options.seed)
+            if n_cells < n_lists and sample.num_rows < n_rows:
+                share = _SAMPLED_PER_LIST * n_lists / n_rows
+                wider = vectors.where(uniform_hash(options.seed, "vec_id") < share)
+                centroids = _divide_cells(wider, sample, centroids, n_lists, options.seed)
 
         def assign(batches: Batches) -> Iterator[Columns]:
-            for batch in _small_batches(batches):
+            for batch in _small_batches(batches, _CELLS_AT_ONCE // len(centroids)):
                 yield *batch.columns, _affinities(batch, centroids).argmax(axis=1)
 
         schema = f"{vectors.schema.toNullable().toDDL()}, list_no int"
@@ -98,6 +129,16 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
         """Scan each query's `n_probes` nearest lists, and more if those hold too few vectors."""
+        best = _best(self._scan(queries.withColumn("floor", F.lit(-math.inf)), k, None), k)
+        if n_probes > 1:
+            nearest = materialize(best, "nearest-lists")
+            floors = nearest.where(F.col("rank") == k).selectExpr("query_id vec_id", "score floor")
+            further = self._scan(queries.join(floors, "vec_id"), k, n_probes)
+            best = _best(nearest.drop("rank").unionByName(further), k)
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def _scan(self, queries: DataFrame, k: int, n_probes: int | None) -> DataFrame:
+        """What reaches each query's `floor` in its first lists, or in the rest of `n_probes`."""
         n_rows, dimension = int(self.list_sizes.sum()), self.centroids.shape[1]
         n_shards = partitions_for(self.rows.sparkSession, n_rows * dimension, 2**22)
         layout = _Layout(offsets_of(self.list_sizes), max(1024, math.ceil(n_rows / n_shards)))
@@ -109,6 +150,7 @@ class VectorIndex:
         residents = self.rows.select(
             "vec_id",
             "embedding",
+            F.lit(None).cast("double").alias("floor"),
             F.array("list_no").alias("lists"),
             F.floor(place / layout.shard_rows).alias("block"),
             F.lit(False).alias("is_visitor"),
@@ -121,8 +163,8 @@ class VectorIndex:
         rotation = np.linalg.qr(gaussian).Q.astype(np.float32)
         scan = DimensionScan(rotation, k, self.options.significance)
         n_blocks = n_rows // layout.shard_rows + 1
-        found = visit_blocks(residents.unionByName(visitors), n_blocks, scan.search_shard, FOUND)
-        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+        rows = residents.unionByName(visitors)
+        return visit_blocks(rows, n_blocks, scan.search_shard, FOUND)
 
     def probes_needed(self, queries: DataFrame, k: int) -> int:
         """How many lists hold the wanted share of a query sample's true neighbours."""
@@ -161,19 +203,23 @@ class _Layout:
     shard_rows: int
 
     def route(
-        self, centroids: np.ndarray, n_probes: int, k: int, queries: Batches
+        self, centroids: np.ndarray, n_probes: int | None, k: int, queries: Batches
     ) -> Iterator[Columns]:
-        """Each query once for each shard that it visits, with its lists there in probing order."""
+        """Each query once for each shard that it visits, with its lists there in probing order.
+
+        Without `n_probes` these are its first lists: as many as it takes to hold over `k` vectors.
+        """
         sizes = np.diff(self.list_starts)
         first_shard = self.list_starts[:-1] // self.shard_rows
         last_shard = (self.list_starts[1:] - 1) // self.shard_rows
         n_shards = np.where(sizes > 0, last_shard - first_shard + 1, 0)
-        most_visits = int(np.sort(n_shards)[-n_probes:].sum())
-        at_once = max(1, 2**22 // max(1, most_visits * centroids.shape[1]))
-        for batch in _small_batches(queries, min(at_once, _ROWS_AT_ONCE)):
+        most_visits = int(np.sort(n_shards)[-(n_probes or 1) :].sum())
+        at_once = _CELLS_AT_ONCE // max(len(centroids), most_visits * centroids.shape[1])
+        for batch in _small_batches(queries, at_once):
             order = _probe_order(batch, centroids)
             n_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            query, turn = np.nonzero((np.arange(len(sizes)) < n_probes) | (n_before <= k))
+            is_further = (n_before > k) & (np.arange(len(sizes)) < (n_probes or 0))
+            query, turn = np.nonzero(is_further if n_probes else n_before <= k)
             lists = order[query, turn]
             shard = ranges(first_shard[lists], n_shards[lists])
             query, lists = query.repeat(n_shards[lists]), lists.repeat(n_shards[lists])
@@ -206,6 +252,37 @@ def _fit_centroids(sample: np.ndarray, n_lists: int, seed: int, n_rounds: int =
     return centroids
 
 
+def _divide_cells(
+    wider: DataFrame, sample: pa.RecordBatch, cells: np.ndarray, n_lists: int, seed: int
+) -> np.ndarray:
+    """About `n_lists` centroids, fitted side by side on each cell's part of a `wider` sample.
+
+    The first `sample` tells which cells are so crowded that their part must be cut into several.
+    """
+
+    def cell_of(rows: pa.RecordBatch) -> np.ndarray:
+        nearest = [_affinities(some, cells).argmax(axis=1) for some in _small_batches([rows])]
+        return np.concatenate(nearest)
+
+    shares = np.bincount(cell_of(sample), minlength=len(cells)) / sample.num_rows
+    n_parts = np.floor(shares * n_lists / len(cells)).astype(np.int64) + 1
+
+    def deal(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            cell, draw = cell_of(batch), mix(batch["vec_id"].to_numpy()).view(np.int64)
+            yield *batch.columns, offsets_of(n_parts)[cell] + draw % n_parts[cell]
+
+    def fit(batches: Batches) -> Iterator[Columns]:
+        for part in each_group(batches, "part"):
+            size = max(1, round(part.num_rows / _SAMPLED_PER_LIST))
+            yield [list(_fit_centroids(as_matrix(part["embedding"]), size, seed))]
+
+    dealt = map_partitions(wider, deal, f"{wider.schema.toNullable().toDDL()}, part long")
+    by_part = spread_by(dealt, "part").sortWithinPartitions("part", "vec_id")
+    fitted = _collect(map_partitions(by_part, fit, "centroid array<float>"))
+    return np.unique(as_matrix(fitted["centroid"]).astype(np.float32), axis=0)
+
+
 def _affinities(rows: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:
     return directions(as_matrix(rows["embedding"]))[0] @ centroids.T
 
@@ -224,4 +301,5 @@ def _collect(sample: DataFrame) -> pa.RecordBatch:
 
 
 def _small_batches(batches: Batches, size: int = _ROWS_AT_ONCE) -> Batches:
+    size = max(1, min(size, _ROWS_AT_ONCE))
     return (batch.slice(at, size) for batch in batches for at in range(0, batch.num_rows, size))
