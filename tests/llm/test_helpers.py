@@ -11,7 +11,7 @@ from tests.llm.samples import AWKWARD_TEXTS, documents, prose
 from tests.support import assert_rows, frame
 from wordtide.llm import chunk_cache
 from wordtide.llm.rows import bounded_sample, one_per_id
-from wordtide.llm.tasks import each_group
+from wordtide.llm.tasks import each_group, visit_blocks
 from wordtide.llm.tokenizing import load_encoder, vocabulary_path
 from wordtide.llm.words import Words
 
@@ -37,6 +37,21 @@ def test_groups_are_put_together_across_batches(keys, batch_rows):
     assert groups == [[key] * keys.count(key) for key in sorted(set(keys))]
 
 
+def test_the_visitors_of_a_crowded_block_are_dealt_to_several_tasks(spark):
+    def count_guests(residents, visitors):
+        yield [residents["id"].to_pylist()], [sum(batch.num_rows for batch in visitors)]
+
+    block = "int(if(id >= 40 AND id % 3 = 0, 7, id % 20)) AS block"
+    rows = spark.range(6040).selectExpr("id", block, "id >= 40 AS is_visitor")
+    schema = "residents array<long>, n_visitors long"
+    tasks = visit_blocks(rows, rows.where("is_visitor"), 20, count_guests, schema).collect()
+    assert {frozenset(task.residents) for task in tasks} == {
+        frozenset([n, n + 20]) for n in range(20)
+    }
+    sizes = [task.n_visitors for task in tasks]
+    assert sum(sizes) == 6000 and max(sizes) < 700
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     path = vocabulary_path(name)

@@ -251,7 +251,7 @@ class SegmentIndex:
         )
         compare = partial(verify, self.similarity)
         schema = "a long, b long, similarity double"
-        return materialize(visit_blocks(rows, self.n_blocks, compare, schema), "links")
+        return materialize(visit_blocks(rows, visits, self.n_blocks, compare, schema), "links")
 
     def _block(self, *keys: Column | str) -> Column:
         return F.pmod(F.xxhash64(*keys), F.lit(self.n_blocks)).cast("int").alias("block")

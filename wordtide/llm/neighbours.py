@@ -164,7 +164,7 @@ class VectorIndex:
         scan = DimensionScan(rotation, k, self.options.significance)
         n_blocks = n_rows // layout.shard_rows + 1
         rows = residents.unionByName(visitors)
-        return visit_blocks(rows, n_blocks, scan.search_shard, FOUND)
+        return visit_blocks(rows, visitors, n_blocks, scan.search_shard, FOUND)
 
     def probes_needed(self, queries: DataFrame, k: int) -> int:
         """How many lists hold the wanted share of a query sample's true neighbours."""

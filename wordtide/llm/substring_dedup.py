@@ -66,10 +66,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     parts = targets.union(sources).groupBy("doc_id", "block", "is_visitor", nearby).agg(*extent)
     listed = F.sort_array(F.collect_list(F.struct("block", "is_visitor", "start", "end")))
     parts = materialize(parts.groupBy("doc_id").agg(listed.alias("parts")), "parts")
+    visited = F.array_distinct(F.filter("parts", lambda part: part["is_visitor"])["block"])
+    visits = parts.select(F.explode(visited).alias("block"))
 
     schema = "doc_id long, block int, is_visitor boolean, first_word int, text binary"
     excerpts = map_partitions(look_up(texts, parts, "doc_id"), _excerpts, schema)
-    return visit_blocks(excerpts, n_blocks, partial(factor_block, window), FACTORS)
+    return visit_blocks(excerpts, visits, n_blocks, partial(factor_block, window), FACTORS)
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wordtide.llm.arrays import equal_runs, release_memory, slices_within
+from wordtide.functions.constants import constant
+from wordtide.llm.arrays import equal_runs, offsets_of, release_memory, slices_within
 from wordtide.session import ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,6 +24,9 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 TEXT_BYTES_AT_ONCE = 2**20
 _ROW_BYTES = 16
 
+# Fewer visitors than this are not worth another copy of their block.
+_FEWEST_VISITORS = 64
+
 # Spark's default of 64 MiB is held several times over, on both sides and outside the JVM's heap.
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 
@@ -91,6 +95,7 @@ def each_group(batches: Batches, key: str) -> Batches:
 
 def visit_blocks(
     rows: DataFrame,
+    visits: DataFrame,
     n_blocks: int,
     visit: Callable[[pa.RecordBatch, Batches], Iterable[Columns]],
     schema: str,
@@ -99,6 +104,9 @@ def visit_blocks(
 
     A block's residents are held in memory, so the caller bounds them. Its visitors, the rows with
     `is_visitor`, stream past and may be any number. A block without both is skipped.
+
+    `visits` is a cheaper table with the `block` of each visitor. By its counts, a crowded block's
+    visitors are dealt, by their first column, to several tasks that each get all the residents.
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
@@ -110,7 +118,8 @@ def visit_blocks(
                 held, residents = pa.concat_batches(residents), []
                 yield from visit(held, _followed_by(batch[first_visitor:], batches))
 
-    placed = rows.repartitionById(n_blocks, F.col("block").cast("int"))
+    rows, n_tasks = _split_crowded_blocks(rows, visits, n_blocks)
+    placed = rows.repartitionById(n_tasks, F.col("block").cast("int"))
     return map_partitions(placed.sortWithinPartitions("is_visitor"), run, schema)
 
 
@@ -119,6 +128,23 @@ def partitions_for(spark: SparkSession, amount: float, per_task: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_task))
 
 
+def _split_crowded_blocks(rows: DataFrame, visits: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The rows in more than `n` blocks, so that none has over twice the mean of the visitors."""
+    counts = dict(visits.groupBy("block").count().collect())
+    share = max(_FEWEST_VISITORS, math.ceil(2 * sum(counts.values()) / n))
+    added_before = offsets_of([(counts.get(block, 1) - 1) // share for block in range(n)]).tolist()
+    if not added_before[-1]:
+        return rows, n
+    listed, block = constant(added_before, "array<int>"), F.col("block").cast("int")
+    n_added = listed[block + 1] - listed[block]
+    dealt = F.array(F.pmod(F.hash(rows.columns[0]), n_added + 1))
+    pieces = F.when(F.col("is_visitor"), dealt).otherwise(F.sequence(F.lit(0), n_added))
+    piece = F.col("piece")
+    number = F.when(piece < n_added, n + listed[block] + piece).otherwise(block)
+    split = rows.withColumn("piece", F.explode(pieces)).withColumn("block", number)
+    return split.drop("piece"), n + added_before[-1]
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the code, and make Arrow batches small unless the session has its own limit."""
     ship_library(spark)
