@@ -41,6 +41,7 @@ def stem(word):
 
 
 KEYS = {"Case_Sensitive": str, "lowercase": str.lower, "Case_Insensitive": fold, "stem": stem}
+EVERY_KEY = KEYS | {"any_accent": without_accents}
 
 # Porter's steps 2 to 4: the measure that the stem must exceed, and the suffix rules.
 _SUFFIX_STEPS = [
@@ -239,8 +240,7 @@ def _measure_of(name, counts, all_counts):
 
 def answer(documents, request):
     """`(series_no, group values, measure values)` for a JSON request over dicts with `texts`."""
-    keys = KEYS | {"any_accent": without_accents}
-    key = keys[request.get("words_collation", "Case_Insensitive")]
+    key = EVERY_KEY[request.get("words_collation", "Case_Insensitive")]
     groups = [group.lstrip("*") for group in request["groups"]]
     shared = [group for group in request["groups"] if group in groups]
     rows = []

@@ -69,7 +69,7 @@ def test_terms_expand_to_every_spelling_with_their_key(spark):
     expected = [
         (term, name, word, 1)
         for term in terms
-        for name, key in plain.KEYS.items()
+        for name, key in plain.EVERY_KEY.items()
         for word in words
         if key(word) == key(term)
     ]
