@@ -227,14 +227,17 @@ class SegmentIndex:
         """`(doc_id, block)`, with each set beside the largest component in the lists it probes.
 
         A set just outside a large group has much of the group for candidates. Kept together, they
-        take it one visit for some hundreds, where blocks by id would take one visit for each.
+        take it one visit for some hundreds, where blocks by id would take one visit for each. No
+        more are kept together than a task's fair share, so that one group cannot idle the cluster.
         """
         highest = materialize(placed.groupBy("key").agg(F.max("standing").alias("top")), "tops")
         sought = F.when(F.col("subset_turn") != NEVER, F.col("top")).otherwise(F.col("standing"))
         per_set = F.max(sought)["component_id"].alias("home"), F.max("size").alias("size")
         homes = _look_up_narrow(placed, highest, "key").groupBy("doc_id").agg(*per_set)
         homes = materialize(homes, "homes")
-        n_parts = F.ceil(F.sum("size") / _SHINGLES_KEPT_TOGETHER).alias("n_parts")
+        n_shingles = homes.agg(F.sum("size")).first()[0] or 1
+        n_tasks = partitions_for(homes.sparkSession, n_shingles, _SHINGLES_KEPT_TOGETHER)
+        n_parts = F.ceil(F.sum("size") / (n_shingles / n_tasks)).alias("n_parts")
         parts = materialize(homes.groupBy("home").agg(n_parts), "parts")
         divided = _look_up_narrow(homes, parts, "home")
         part = F.pmod(F.xxhash64("doc_id"), "n_parts")
