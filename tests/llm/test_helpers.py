@@ -9,7 +9,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose
 from tests.support import assert_rows, frame
-from wordtide.llm import chunk_cache
+from wordtide.llm import chunk_cache, tasks
 from wordtide.llm.rows import bounded_sample, one_per_id
 from wordtide.llm.tasks import each_group, visit_blocks
 from wordtide.llm.tokenizing import load_encoder, vocabulary_path
@@ -67,6 +67,16 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     settings(deadline=None, database=None)(given(st.lists(TRICKY, min_size=5))(check))()
 
 
+def test_a_worker_keeps_an_encoder_only_while_its_tasks_use_it():
+    load = tasks.kept_while_used(lambda path: object())
+    first = load("path")
+    tasks._end_task()
+    assert load("path") is first
+    tasks._end_task()
+    tasks._end_task()
+    assert load("path") is not first
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

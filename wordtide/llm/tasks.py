@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, wraps
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from wordtide.functions.constants import constant
 from wordtide.llm.arrays import equal_runs, offsets_of, release_memory, slices_within
 from wordtide.session import ship_library
 
+T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -30,6 +33,8 @@ _FEWEST_VISITORS = 64
 # Spark's default of 64 MiB is held several times over, on both sides and outside the JVM's heap.
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 
+_used_in_this_task: dict[Callable, bool] = {}
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
@@ -43,11 +48,23 @@ def map_partitions(
         for columns in function(batch for batch in batches if batch.num_rows):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
-        release_memory()
+        _end_task()
 
     return rows.mapInArrow(run, struct)
 
 
+def kept_while_used(load: Callable[[str], T]) -> Callable[[str], T]:
+    """Keep the last result in a Python worker, until `map_partitions` runs a task without it."""
+    cached = lru_cache(maxsize=1)(load)
+
+    @wraps(load)
+    def use(path: str) -> T:
+        _used_in_this_task[cached] = True
+        return cached(path)
+
+    return use
+
+
 def map_column(column: Column, function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column that `function` computes from Arrow arrays of another."""
     _prepare(SparkSession.active())
@@ -145,6 +162,14 @@ def _split_crowded_blocks(rows: DataFrame, visits: DataFrame, n: int) -> tuple[D
     return split.drop("piece"), n + added_before[-1]
 
 
+def _end_task() -> None:
+    for cached, was_used in _used_in_this_task.items():
+        if not was_used:
+            cached.cache_clear()
+        _used_in_this_task[cached] = False
+    release_memory()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the code, and make Arrow batches small unless the session has its own limit."""
     ship_library(spark)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from tokenizers import Tokenizer
 
 from wordtide.llm.arrays import from_lists
 from wordtide.llm.chunk_cache import ChunkCache
-from wordtide.llm.tasks import map_column
+from wordtide.llm.tasks import kept_while_used, map_column
 from wordtide.llm.words import is_blank
 
 # The steps of a vocabulary file that split a text wherever `_between_words` cuts it.
@@ -42,12 +41,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def load_encoder(path: str) -> ChunkCache:
     """An encoder with the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     Nothing is truncated or padded. A tokenizer that is not known to work word by word gets whole
-    texts, which is slower. The encoder and its cache last as long as the Python worker.
+    texts, which is slower. The encoder and its cache last while tasks keep using them.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     definition = Path(path).read_text(encoding="utf-8")
