@@ -11,7 +11,7 @@ from wordtide.sources import paged_listing, tree
 from wordtide.sources.identity import identify_path
 from wordtide.sources.texts import read_text_dir
 
-VAST = 200_000
+VAST = 500_000
 
 # It serves local files under the scheme `paged`, and refuses to list a folder whole. A folder
 # named `vast` has made-up entries, and fails if its first is still held when its last is fetched.
