@@ -131,6 +131,35 @@ def test_passwords_with_symbols_are_found_whole_and_lookalikes_are_not(tagger, m
         assert tagged == secrets
 
 
+@pytest.mark.parametrize(
+    "marked",
+    [
+        'password = "«correct horse battery staple»"',
+        "ssh_passphrase: '«my old dog has fleas»'",
+        '{"user": "kim", "password": "«Blue Monday 1983!»", "note": "call me later"}',
+        'the wifi password is "«purple monkey dishwasher»" for now',
+        '"forgot_password": "Forgot your password?",',
+        '"wrong_password": "That does not look right.",',
+        'title = "correct horse battery staple"',
+        'getpass("Password: ") or ask("who is there")',
+        "the secret's keeper and the butler's wife",
+        'password = "left open\nand closed a line later"',
+    ],
+)
+def test_quoted_passphrases_are_found_whole_and_messages_are_not(tagger, marked):
+    for text in (marked, f"{prose(1, 80)}\n{marked}\n{prose(2, 80)}"):
+        secrets, _, tagged = marked_and_found(text, tagger)
+        assert tagged == secrets
+
+
+def test_a_passphrase_across_two_stretches_is_one_span(tagger, monkeypatch):
+    marked = f'{prose(3, 60)}\npassphrase = "«seven green bottles on a wall»"\n{prose(4, 20)}'
+    for stretch in range(marked.index("«") - 3, marked.index("»") + 3):
+        monkeypatch.setattr(secret_scan, "STRETCH", stretch)
+        secrets, _, tagged = marked_and_found(marked, tagger)
+        assert tagged == secrets
+
+
 def test_precision_and_recall_on_files_written_by_hand(tagger):
     results = [marked_and_found(marked, tagger) for marked in FILES]
     is_found = [secret in spans for secrets, spans, _ in results for secret in secrets]

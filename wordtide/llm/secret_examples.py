@@ -48,6 +48,7 @@ _ASSIGNMENTS = (
     "my {name} is {value}.",
     "{word}=1;{name}={value};",
 )
+_QUOTED_ASSIGNMENTS = [line for line in _ASSIGNMENTS if '"{value}"' in line or "'{value}'" in line]
 _KEY_LINES = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
@@ -108,7 +109,13 @@ def draw_line(draw: random.Random) -> tuple[str, str, str]:
         "number": draw.randint(1, 2030),
         "code": _expression(draw),
     }
-    if kind < 0.45:
+    if is_password and draw.random() < 0.12:
+        line = draw.choice([*_QUOTED_ASSIGNMENTS, 'the {name} is "{value}"', "--{name} '{value}'"])
+        before, after = (part.format(**parts) for part in line.split("{value}"))
+        if kind < 0.6:
+            return before, _passphrase(draw), after
+        parts["value"] = _message(draw)
+    elif kind < 0.45:
         line = draw.choice(draw.choice([_ASSIGNMENTS, _HARMLESS_LINES]))
         parts |= {"name": _styled(draw, draw.choice(_PLAIN_NAMES)), "value": _harmless_value(draw)}
     elif kind < 0.47:
@@ -131,7 +138,7 @@ def draw_filler(draw: random.Random) -> str:
 
 def _secret_line(draw: random.Random, is_password: bool) -> tuple[str, str]:
     line = draw.choice(_ASSIGNMENTS)
-    is_quoted = '"{value}"' in line or "'{value}'" in line
+    is_quoted = line in _QUOTED_ASSIGNMENTS
     if is_quoted and draw.random() < 0.15:
         anything = _ALPHANUMERIC + _SYMBOLS + "()[]<>=:;,./|"
         return line, _some(draw, anything, *((8, 24) if is_password else (20, 50)))
@@ -173,6 +180,26 @@ def _password(draw: random.Random) -> str:
     return draw.choice(forms).rstrip("?")
 
 
+def _passphrase(draw: random.Random) -> str:
+    """Several words, in lower case unless a number is among them."""
+    words = _any_words(draw, 2, 7)
+    if draw.random() < 0.3:
+        words = [draw.choice([word, word.title()]) for word in words]
+        words[draw.randrange(len(words))] += draw.choice(["", " "]) + str(draw.randint(1, 2030))
+    return " ".join(words) + draw.choice(["", "", "", draw.choice(_SYMBOLS)])
+
+
+def _message(draw: random.Random) -> str:
+    """A label or a sentence, as files of translations hold under names such as `password`."""
+    return " ".join(_any_words(draw, 2, 9)).capitalize() + draw.choice(["", "", ".", "?", "!"])
+
+
+def _any_words(draw: random.Random, least: int, most: int) -> list[str]:
+    """Listed and invented words, so that a phrase is not known by its vocabulary."""
+    choices = (lambda: draw.choice(_WORDS), lambda: _some(draw, "etaoinshrdlucmfwgpb", 1, 9))
+    return [draw.choice(choices)() for _ in range(draw.randint(least, most))]
+
+
 def _harmless_value(draw: random.Random) -> str:
     words, number = draw.choices(_WORDS, k=draw.randint(2, 5)), draw.randint
     cased = [draw.choice([word, word, word.title(), word[:3].upper()]) for word in words]
@@ -181,6 +208,7 @@ def _harmless_value(draw: random.Random) -> str:
     alphabets = string.ascii_lowercase, string.ascii_uppercase, string.digits, "abcdef", "+/", "_-"
     forms = (
         lambda: cased[0],
+        lambda: " ".join(_any_words(draw, 2, 6)),
         lambda: cased[0] + draw.choice(["", "-", "_"]) + str(draw.choice([number(1, 99), year])),
         lambda: _styled(draw, "_".join(words)) + draw.choice(["", "2", "64"]),
         lambda: draw.choice(["", "_", "-", ".", "/"]).join(numbered),

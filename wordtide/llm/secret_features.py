@@ -5,7 +5,8 @@ or connectors form a *string*, such as an identifier or a key. A token is descri
 and its string's, by the words and marks around that string, and by the kind of file it is in.
 
 A password may hold symbols, so tokens also form *values*: all that touches between two delimiters,
-or all between the quotes that follow a cue such as "password". A token has its value's traits too.
+or all between the quotes that follow a cue such as "password". Those may hold several words of one
+line, as a passphrase does. A token has its value's traits too.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from wordtide.llm.arrays import from_binary, mix, ranges, row_sums
+from wordtide.llm.arrays import from_binary, mix, offsets_of, ranges, row_sums
 from wordtide.llm.words import hash_slices
 
 _HASH_BITS = 15
-_N_KINDS = 18
+_N_KINDS = 19
 N_FEATURES = _N_KINDS << _HASH_BITS
 KIND_STARTS = np.arange(_N_KINDS, dtype=np.int32) << _HASH_BITS
 
@@ -142,12 +143,14 @@ class Tokens:
     def _value_descriptions(
         self, traits: np.ndarray, mark: np.ndarray, gap_before: np.ndarray, switches: np.ndarray
     ) -> Iterator[np.ndarray]:
-        cue, joint = self._announcements(mark, gap_before)
+        own_cue = self._cues()
+        cue, joint = self._announcements(own_cue, mark, gap_before)
         chunk, previous_mark = np.cumsum(gap_before > 0), self._previous(mark)
         schemes = (mark == ord("/")) & (previous_mark == ord(":")) & (self._next(mark) == ord("/"))
         in_url = np.isin(chunk, chunk[schemes])
         delimits = self._delimiters(mark, chunk, in_url, may_quote=(cue > 0) & ~in_url)
-        leads = delimits | self._previous(delimits) | (gap_before > 0)
+        in_phrase = self._phrases(mark, gap_before, own_cue, may_quote=cue == _PASSWORD)
+        leads = delimits | self._previous(delimits) | (gap_before > 0) & ~in_phrase
         heads, own_value = np.flatnonzero(leads), np.cumsum(leads) - 1
         role = leads.astype(np.uint8) + delimits
 
@@ -161,19 +164,25 @@ class Tokens:
         symbols = np.bitwise_or.reduceat(_SYMBOL_CLASS.take(mark), heads)
         follower = np.roll(np.where(gap_before[heads] > 0, 0, mark[heads]), -1)
         is_login = in_url[heads] & (previous_mark[heads] == ord(":")) & (follower == ord("@"))
-        cue, is_quoted = np.where(is_login, _LOGIN, cue[heads]), _IS_QUOTE[previous_mark[heads]]
+        cue, is_phrase = np.where(is_login, _LOGIN, cue[heads]), in_phrase[heads]
+        quoting = _IS_QUOTE[previous_mark[heads]] + 2 * is_phrase
         n_vowels = np.add.reduceat(_IS_VOWEL.take(self.data), self.starts[heads], dtype=np.int32)
         restlessness = 8 * np.add.reduceat(switches, heads) // lengths
 
-        yield of_value(letters, symbols, size)
+        yield of_value(letters, symbols, size, is_phrase)
         yield of_value(restlessness, 10 * n_vowels // lengths, size // 2, letters & _DIGIT)
-        yield of_value(cue, joint[heads], is_quoted, size > 1)
-        yield of_value(cue, letters & (_DIGIT | _LOWER), symbols, is_quoted, (size + 1) // 3)
+        yield of_value(cue, joint[heads], quoting, size > 1)
+        yield of_value(cue, letters & (_DIGIT | _LOWER), symbols, quoting, (size + 1) // 3)
         yield of_value(cue, mark[heads], follower)
+        # Labels and messages are written as sentences, and passphrases seldom are.
+        opening = self._traits[self.starts[heads]] & _WORD
+        yield of_value(is_phrase * opening, is_phrase * (letters & _DIGIT))
 
-    def _announcements(self, mark: np.ndarray, gap_before: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _announcements(
+        self, own: np.ndarray, mark: np.ndarray, gap_before: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The cue that the last word before each token gives, and how the two are joined."""
-        is_word, own = mark == 0, self._cues()
+        is_word = mark == 0
         cue = self._of_last_word(own, is_word)
         is_linked = cue == _LINK
         cue = np.where(is_linked, self._of_last_word(cue, is_word), cue) % _LINK
@@ -214,6 +223,23 @@ class Tokens:
         delimits[ranges(opens[paired] + 1, (closes - opens - 1)[paired])] = False
         return delimits
 
+    def _phrases(
+        self, mark: np.ndarray, gap_before: np.ndarray, own_cue: np.ndarray, may_quote: np.ndarray
+    ) -> np.ndarray:
+        """Which tokens lie in quotes around several words, with no delimiter or cue among them."""
+        is_break = _IS_DELIMITER.take(mark) | (gap_before > 1) | (own_cue == _PASSWORD)
+        breaks = np.flatnonzero(is_break)
+        opens, closes = breaks[:-1], breaks[1:]
+        paired = may_quote[opens] & _IS_QUOTE[mark[opens]] & (mark[opens] == mark[closes])
+        paired &= (gap_before[opens + 1] == 0) & (gap_before[closes] == 0)
+        # A quote that touches a word on its outside is an apostrophe, or belongs to another pair.
+        paired &= (gap_before[opens] > 0) | (mark[opens - 1] > 0)
+        opens, sizes = opens[paired], (closes - opens - 1)[paired]
+        inside = ranges(opens + 1, sizes)
+        in_phrase = np.zeros(len(mark), bool)
+        in_phrase[inside] = np.repeat(row_sums(gap_before[inside], offsets_of(sizes)) > 0, sizes)
+        return in_phrase
+
     def _switches(self) -> np.ndarray:
         """How often each token changes between lower case, upper case and digits."""
         kinds = self._traits & (_LOWER | _UPPER | _DIGIT)

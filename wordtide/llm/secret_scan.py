@@ -149,7 +149,7 @@ def _tagged_in_stretches(text: str, tagger: Crf, confidence: float) -> Iterator[
     for lead_in, start, end in _stretches(text):
         for _, span in _tagged(pa.array([text[lead_in:end]]), tagger, confidence):
             if lead_in + span.end > start:
-                yield Span(span.kind, max(start, lead_in + span.start), lead_in + span.end)
+                yield Span(span.kind, lead_in + span.start, lead_in + span.end)
 
 
 def _tagged(texts: pa.Array, tagger: Crf, confidence: float) -> Iterator[tuple[int, Span]]:
@@ -170,9 +170,9 @@ def _tagged(texts: pa.Array, tagger: Crf, confidence: float) -> Iterator[tuple[i
 
 
 def _without_repeats(spans: list[Span]) -> list[Span]:
-    """In order, without the tagged spans that a pattern's span already covers."""
+    """In order, without the tagged spans that an earlier span already covers."""
     kept, covered = [], 0
-    for span in sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))):
+    for span in sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), -span.end)):
         if span.kind in PATTERNS or span.end > covered:
             kept.append(span)
             covered = max(covered, span.end)
