@@ -8,12 +8,12 @@ import pytest
 from tests import small_library
 from tests.small_library import DOCUMENTS
 from tests.support import assert_rows, frame, rows_of, stopping_at_commit
-from wordtide import Corpus, add_topics, append_documents, count, learn_topics
+from wordtide import Corpus, add_topics, append_documents, cli, count, learn_topics
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.models.topics import TopicOptions
 from wordtide.operators.ngrams import add_up
 from wordtide.plans.append import import_corpus
-from wordtide.plans.topics import update_topic_model
+from wordtide.plans.topics import model_drift, update_topic_model
 from wordtide.session import materialize
 from wordtide.store import Store
 from wordtide.streaming.ingest import ingest_texts
@@ -88,6 +88,23 @@ def test_appended_documents_get_topics_under_the_unchanged_model(spark, folder):
     assert updated.slices("topic_words") == store.slices("topic_words")
 
 
+def test_drift_is_the_divergence_of_two_models_with_other_words_and_topics(spark, folder, capsys):
+    before = Store(spark, folder)
+    assert cli.main(["update-topics", folder]) == 0
+    assert "|3|0.0|" in capsys.readouterr().out.replace(" ", "")
+
+    other = frame(spark, "doc_id long, word_id long, topic int, freq long", [(1, 4, 3, 2)])
+    drift = model_drift(before, add_topics(folder, other))
+    old = {
+        (WORDS[place + 1], topic): weight
+        for place, weights in enumerate(plain_model(SUPPLIED).tolist())
+        for topic, weight in zip(TOPICS, weights)
+    }
+    gone = [(*key, weight, 0.0, weight / 2) for key, weight in old.items()]
+    assert_rows(drift, [*gone, ("unmodelled", 3, 0.0, 1.0, 0.5), ("unmodelled", 8, 0.0, 0.0, 0.0)])
+    assert_rows(drift.groupBy("topic").sum("drift"), [(3, 1.0), (8, 0.5)])
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_streamed_texts_and_supplied_counts_add_to_the_topic_counts(spark, folder, tmp_path):
     frame(spark, DELIVERY, [(1, "idle", "war ship")]).write.parquet(str(tmp_path / "in"))

@@ -31,6 +31,7 @@ _ARGUMENTS = {
     "corpus": "the corpus's folder",
     "catalog": "a JSON-lines catalog: a file or a folder",
     "fields": "a JSON file of field descriptions",
+    "field": "the name of a field in the catalog",
     "delivery": "a folder that holds unigrams/ and bigrams/",
     "name": "the supplement's name",
     "files": "the supplement: a file or a folder",
@@ -83,6 +84,12 @@ def _guess_fields(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(metadata.describe_catalog(read_numbered_lines(spark, options.catalog), options.fields))
 
 
+def _audit_dates(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the commonest ways in which a catalog writes a date, and how many can be read."""
+    shapes = metadata.describe_dates(read_numbered_lines(spark, options.catalog), options.field)
+    _show(shapes.orderBy("n_records", ascending=False))
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a corpus from files, or continue a stopped build."""
     size = "default" if options.vocabulary_size is None else options.vocabulary_size or None
@@ -131,8 +138,10 @@ def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _update_topics(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Re-estimate the topic model from the stored topic counts, appended ones included."""
-    topics.update_topic_model(spark, options.corpus)
+    """Re-estimate the topic model from the stored topic counts, and show how far topics moved."""
+    before = Store(spark, options.corpus)
+    drift = topics.model_drift(before, topics.update_topic_model(spark, options.corpus))
+    _show(drift.groupBy("topic").sum("drift").orderBy("topic"))
 
 
 def _learn_topics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -243,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_writing_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     add("guess-fields", _guess_fields, "catalog", "fields")
+    add("audit-dates", _audit_dates, "catalog", "field")
     building, appending, updating = (
         add(name, run, "corpus", "catalog")
         for name, run in (("build", _build), ("append", _append), ("update", _update))

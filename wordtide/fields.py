@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from wordtide.errors import FieldError
 from wordtide.functions import text
 from wordtide.functions.dates import TIME_AXES, compile_date_format
+from wordtide.functions.free_dates import DATE_ORDERS
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ class Field:
     list. A time field with `derived` (resolution, aggregate) pairs is replaced by one integer
     field for each. `shape` is a regular expression for the text accepted as a value, where the
     storage type's own is too lenient. `date_formats` are further forms in which a date may be
-    written; see `wordtide.functions.dates.parse_date`.
+    written, and `free_form` admits undeclared ones; see `wordtide.functions.dates.parse_date`.
     """
 
     name: str
@@ -61,6 +62,7 @@ class Field:
     derived: tuple[tuple[str, str | None], ...] = ()
     shape: str | None = None
     date_formats: tuple[str, ...] = ()
+    free_form: str | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.name, str) or self.name == "filename":
@@ -71,6 +73,8 @@ class Field:
             raise FieldError(f"field '{self.name}' has the unknown type {self.storage_type!r}")
         if not isinstance(self.is_unique, bool):
             raise FieldError(f"'unique' must be true or false for field '{self.name}'")
+        if self.free_form not in (None, *DATE_ORDERS):
+            raise FieldError(f"'free_form' must be one of {DATE_ORDERS} for field '{self.name}'")
         for date_format in self.date_formats:
             compile_date_format(date_format)
 
@@ -115,6 +119,7 @@ class Field:
                 derived,
                 entry.get("shape"),
                 tuple(entry.get("formats") or ()),
+                entry.get("free_form"),
             )
         except (AttributeError, KeyError, TypeError) as error:
             raise FieldError(f"unreadable field description: {entry!r}") from error
@@ -133,6 +138,8 @@ class Field:
             entry["shape"] = self.shape
         if self.date_formats:
             entry["formats"] = list(self.date_formats)
+        if self.free_form:
+            entry["free_form"] = self.free_form
         return entry
 
 
@@ -210,7 +217,10 @@ def common_fields(descriptions: Iterable[Sequence[Field]]) -> list[Field]:
         derived = (*(first.derived if field.name in dates else ()), *intact)
         formats = (*first.date_formats, *field.date_formats)
         dates[field.name] = replace(
-            first, derived=tuple(dict.fromkeys(derived)), date_formats=tuple(dict.fromkeys(formats))
+            first,
+            derived=tuple(dict.fromkeys(derived)),
+            date_formats=tuple(dict.fromkeys(formats)),
+            free_form=first.free_form or field.free_form,
         )
     date_of = {name: date for date in dates.values() for name in date.time_axes()}
     return list(dict.fromkeys(date_of.get(name, field) for name, field in stored.items()))

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.errors import FieldError
 from wordtide.functions.constants import constant
-
-MONTH_NAMES = (
-    "january february march april may june july august september october november december"
-).split()
+from wordtide.functions.free_dates import MONTH_NAMES, parse_free_form
 
 # The day number of 1970-01-01, counting from year zero.
 EPOCH_DAY_NUMBER = 719528
@@ -48,7 +45,9 @@ _DIRECTIVES = {
 }
 
 
-def parse_date(text: Column | str, formats: Sequence[str] = ()) -> Column:
+def parse_date(
+    text: Column | str, formats: Sequence[str] = (), free_form: str | None = None
+) -> Column:
     """A `timestamp_ntz` from a date string; null for junk and for impossible dates.
 
     The accepted forms are `1893`, `1893-4`, `1893-04-07`, `1893-04-07T06:30[:15][Z]` (with `T` or
@@ -57,8 +56,13 @@ def parse_date(text: Column | str, formats: Sequence[str] = ()) -> Column:
     What those leave unread is tried against the further `formats` in order, ignoring case. They
     use `%Y %m %B %b %d %H %M %S %z` as `strptime` does, so `%b. %d, %Y` reads `Apr. 7, 1893`. An
     offset is ignored, which keeps the local date and time.
+
+    With `free_form`, which is `month_first` or `day_first`, the `formats` come first, and all else
+    is left to `wordtide.functions.free_dates.parse_free_form` with that order.
     """
     further = [_in_format(F.lower(F.trim(text)), *compile_date_format(form)) for form in formats]
+    if free_form:
+        return F.coalesce(*further, parse_free_form(text, free_form))
     return F.coalesce(_in_usual_form(text), *further)
 
 

@@ -114,6 +114,12 @@ def list_elements(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ).where(F.isnotnull("element"))
 
 
+def date_text(name: str) -> Column:
+    """The date that the `record` map holds under `name`, as text. A whole number is a year."""
+    value = F.col("record")[name]
+    return F.coalesce(json_values.as_string(value), year_as_date_text(value))
+
+
 def number_documents(documents: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """The documents that the registry lacks, with a `doc_id` in place of their `line_no`.
 
@@ -150,7 +156,7 @@ def _with_time_axes(records: DataFrame, dates: dict[Field, Column]) -> DataFrame
 def _as_date(field: Field, data_type: DataType) -> Column:
     value = F.col(field.column)
     if isinstance(data_type, StringType):
-        return parse_date(value, field.date_formats)
+        return parse_date(value, field.date_formats, field.free_form)
     if isinstance(data_type, IntegralType):
         return parse_date(year_as_date_text(value.cast("string")))
     is_moment = data_type.typeName() in ("date", "timestamp", "timestamp_ntz")
@@ -158,9 +164,7 @@ def _as_date(field: Field, data_type: DataType) -> Column:
 
 
 def _json_date(field: Field) -> Column:
-    value = F.col("record")[field.name]
-    text = F.coalesce(json_values.as_string(value), year_as_date_text(value))
-    return parse_date(text, field.date_formats)
+    return parse_date(date_text(field.name), field.date_formats, field.free_form)
 
 
 def _texts_by_field(fields: Sequence[Field], coerce: bool) -> Column:

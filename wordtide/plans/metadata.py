@@ -14,6 +14,7 @@ from wordtide.fields import Field, catalog_fields, format_fields, key_column
 from wordtide.filesystem import Location
 from wordtide.operators import catalog, profiling
 from wordtide.operators.columns import list_columns
+from wordtide.operators.date_audit import audit_dates
 from wordtide.operators.distribution import union_named
 from wordtide.operators.lengths import LENGTHS, uncounted
 from wordtide.operators.supplements import repeated_keys, supplement_rows, typed_supplement_rows
@@ -38,6 +39,11 @@ def describe_catalog(lines: DataFrame, path: str) -> DataFrame:
     return guesses
 
 
+def describe_dates(lines: DataFrame, name: str) -> DataFrame:
+    """`audit_dates` for the field `name` of a JSON-lines catalog's accepted records."""
+    return audit_dates(accepted(parse_catalog_lines(lines)), catalog.date_text(name))
+
+
 def prepare_catalog(folder: str, lines: DataFrame, fields: Sequence[Field]) -> Store:
     """Turn numbered JSON lines into typed `records` that a build accepts, one per filename.
 

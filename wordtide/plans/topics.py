@@ -102,7 +102,8 @@ def learn_topics(
 def update_topic_model(spark: SparkSession, folder: str) -> Store:
     """Re-estimate the model from all stored topic counts, for the documents that are yet to come.
 
-    No document is solved again and no count changes, so no answer does either.
+    No document is solved again and no count changes, so no answer does either. A word or a topic
+    that has no counts left, as after a withdrawal, leaves the model.
     """
     store = Store(spark, folder)
     rule = _rule(store)
@@ -113,6 +114,22 @@ def update_topic_model(spark: SparkSession, folder: str) -> Store:
     return store
 
 
+def model_drift(before: Store, after: Store) -> DataFrame:
+    """How a corpus's model moved between two commits, word by word and topic by topic.
+
+    The rows are `(word, topic, weight_before, weight, drift)`, with a weight of 0 where a model
+    lacks the word or the topic. A topic's drifts add up to the Jensen-Shannon divergence of its two
+    versions, in bits: 0 if nothing moved, and 1 if they share no word. A topic that drifts far no
+    longer means what it did in the stored counts, which is the sign to learn the topics again.
+    """
+    models = _weights_by_topic(before, "old").join(_weights_by_topic(after, "new"), "word", "full")
+    topics = constant(sorted({*stored_topics(before), *stored_topics(after)}), "array<int>")
+    old, new = (F.coalesce(F.col(side)[F.col("topic")], F.lit(0.0)) for side in ("old", "new"))
+    bits = [F.when(own > 0, own * F.log2(2 * own / (old + new))).otherwise(0) for own in (old, new)]
+    columns = old.alias("weight_before"), new.alias("weight"), (sum(bits) / 2).alias("drift")
+    return models.withColumn("topic", F.explode(topics)).select("word", "topic", *columns)
+
+
 def stored_topics(store: Store) -> list[int]:
     """The topics of the corpus's model."""
     return _rule(store).topics
@@ -153,6 +170,15 @@ def _rule(store: Store) -> _Rule:
     return _Rule(**store.properties["topics"])
 
 
+def _weights_by_topic(store: Store, name: str) -> DataFrame:
+    """Each of the model's words, spelled out, with a map from topic to weight."""
+    model = store.read("topic_model")
+    if "word_id" in model.columns:
+        model = model.join(store.read("vocabulary").select("word_id", "word"), "word_id")
+    topics = constant(stored_topics(store), "array<int>")
+    return model.select("word", F.map_from_arrays(topics, "weights").alias(name))
+
+
 def _spellings(store: Store) -> DataFrame:
     return store.read("vocabulary").select("word_id", F.lower("word").alias("word"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordtide.fields import Field, column_name
 from wordtide.functions.dates import TIME_AXES, parse_date
-from wordtide.operators import catalog, categories, profiling
+from wordtide.operators import catalog, categories, date_audit, profiling
 from wordtide.operators.columns import as_rows
 from wordtide.plans import metadata
 from wordtide.queries.periodicals import CATEGORIES, described_fields, documents, table
@@ -89,6 +89,11 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("line_no", parse_date("pub_date").alias("parsed"))
 
 
+def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the publication dates, with how many are readable and in which order."""
+    return date_audit.audit_dates(table(spark, data_dir, "catalog_records"), "pub_date")
+
+
 def date_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's year, month, week and day on absolute axes."""
     return _on_time_axes(spark, data_dir, (axis for axis in TIME_AXES if axis[1] is None))

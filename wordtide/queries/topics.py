@@ -14,7 +14,13 @@ from wordtide.operators.counting import count
 from wordtide.operators.encoding import WordCodec, with_doc_ids
 from wordtide.operators.lookup import look_up
 from wordtide.plans.append import append_documents
-from wordtide.plans.topics import add_topics, learn_topics, stored_topics
+from wordtide.plans.topics import (
+    add_topics,
+    learn_topics,
+    model_drift,
+    stored_topics,
+    update_topic_model,
+)
 from wordtide.queries.periodicals import (
     append_outcomes,
     built_from_counts,
@@ -76,14 +82,18 @@ def query_learned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_with_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the interrupted build under its supplied topics, and split each document by topic."""
-    folder = add_topics(taken_over(spark, data_dir), table(spark, data_dir, "topic_words")).root
-    records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
-    store = Store(spark, append_documents(folder, records, texts).root)
+    store = _appended_under_supplied_topics(spark, data_dir)
     outcomes = append_outcomes(spark, data_dir, store).select("doc_id", "filename", "outcome")
     described = _railway_by_topic(store, "doc_id").join(outcomes, "doc_id")
     return described.select("filename", "topic", "outcome", "word_count", "hits")
 
 
+def refresh_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-estimate the supplied model after that append, and show how each word's weights moved."""
+    before = _appended_under_supplied_topics(spark, data_dir)
+    return model_drift(before, update_topic_model(spark, before.root))
+
+
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn genre from words, test it on every fifth record, and predict it for all documents."""
     label = F.nullif(F.lower(F.trim("genre")), F.lit(""))
@@ -97,6 +107,12 @@ def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("predictions").select("filename", "split", "label", "predicted")
 
 
+def _appended_under_supplied_topics(spark: SparkSession, data_dir: str) -> Store:
+    folder = add_topics(taken_over(spark, data_dir), table(spark, data_dir, "topic_words")).root
+    records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
+    return Store(spark, append_documents(folder, records, texts).root)
+
+
 def _railway_by_topic(store: Store, group: str) -> DataFrame:
     """Each group's words and hits of "railway" in every topic, with zeros, and in all of them."""
     given = count(

@@ -54,7 +54,7 @@ INFER_DOCUMENT_TOPICS = f"""WITH {COUNTED},
 {_solved("topic_words", "words SEMI JOIN docs USING (filename)")}
 SELECT * FROM shares10"""
 
-APPEND_WITH_TOPICS = f"""WITH outcomes AS ({APPEND_DOCUMENTS}),
+_APPENDED = f"""outcomes AS ({APPEND_DOCUMENTS}),
 added AS (SELECT * FROM texts JOIN outcomes USING (filename) WHERE outcome = 'added'),
 supplied AS (SELECT * FROM topic_words SEMI JOIN text_ids USING (doc_id) WHERE freq > 0),
 {text_words("added")}, {_solved("supplied", "words")},
@@ -65,10 +65,25 @@ stored AS (
     UNION ALL
     SELECT filename, word, topic, supplied.freq
     FROM supplied JOIN word_list USING (word_id) JOIN outcomes USING (doc_id)
-    WHERE outcome <> 'added'),
+    WHERE outcome <> 'added')"""
+
+APPEND_WITH_TOPICS = f"""WITH {_APPENDED},
 cells AS (
     SELECT filename, outcome, unnest((SELECT list(DISTINCT topic) FROM given)) AS topic
     FROM outcomes SEMI JOIN stored USING (filename))
 SELECT filename, topic, outcome, coalesce(sum(part), 0) AS word_count,
     coalesce(sum(part) FILTER (lower(word) = 'railway'), 0) AS hits
 FROM cells LEFT JOIN stored USING (filename, topic) GROUP BY ALL"""
+
+REFRESH_TOPIC_MODEL = f"""WITH {_APPENDED},
+masses AS (
+    SELECT word, topic, coalesce(sum(part), 0) + 0.01 AS mass
+    FROM model LEFT JOIN stored USING (word, topic)
+    WHERE word IN (SELECT word FROM stored) AND topic IN (SELECT topic FROM stored) GROUP BY ALL),
+refreshed AS (
+    SELECT word, topic, p AS weight_before,
+        coalesce(mass / sum(mass) OVER (PARTITION BY topic), 0) AS weight
+    FROM model LEFT JOIN masses USING (word, topic))
+SELECT *, (weight_before * log2(2 * weight_before / (weight_before + weight))
+    + if(weight > 0, weight * log2(2 * weight / (weight_before + weight)), 0)) / 2 AS drift
+FROM refreshed"""
