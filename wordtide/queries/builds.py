@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.corpus import Corpus
 from wordtide.functions.measures import ratio
-from wordtide.operators.counting import count
+from wordtide.operators.counting import count, count_named_series
 from wordtide.operators.distribution import union_named
 from wordtide.operators.encoding import stack_counts, summarize_documents
 from wordtide.operators.ngrams import add_up
@@ -23,6 +23,7 @@ from wordtide.queries.periodicals import (
     table,
     taken_over,
 )
+from wordtide.store import Store
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,20 @@ def rebuild_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge those records, and show each category's count and id before and after.
+
+    Saved requests that name a `<field>__id` can be carried over by it. A value that came or went
+    has a count of 0 and no id on the other side.
+    """
+    before = built_from_counts(spark, data_dir)
+    merge_records(before.root, table(spark, data_dir, "catalog_lines"))
+    earlier = {name: f"{name}_before" for name in ("n_docs", "category_id")}
+    old = before.read("categories").withColumnsRenamed(earlier)
+    new = Store(spark, before.root).read("categories")
+    return old.join(new, ["field_name", "category"], "full").fillna(0, ["n_docs_before", "n_docs"])
+
+
 def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the interrupted build and finish it with the texts that it had not completed."""
     records, texts = table(spark, data_dir, "catalog_records"), table(spark, data_dir, "texts")
@@ -131,6 +146,18 @@ def stored_word_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_named("request", {"documents": documents, "authors": authors})
 
 
+def stored_word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a corpus, and count each genre's pairs that end in "railway", and that start so."""
+    return count_named_series(
+        Corpus.open(spark, built_from_texts(spark, data_dir).root),
+        "side",
+        {"before": {"word2": "railway"}, "after": {"word1": "railway"}},
+        groups=["genre", "bigram1", "bigram2"],
+        measures=["WordCount", "TextCount"],
+        collation="lowercase",
+    )
+
+
 def withdraw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the advertisements and all from 1930 on, and describe what is left of each id."""
     limits = {"$or": [{"genre": "advertisement"}, {"pub_date_year": {"$gte": 1930}}]}

@@ -1,15 +1,18 @@
 """The results of `builds` in DuckDB SQL."""
 
-from wordtide.queries.catalog_sql import REGISTRY
+from wordtide.queries.catalog_sql import REGISTRY, ranked_categories
 from wordtide.queries.keyness_sql import scored
 from wordtide.queries.periodicals_sql import (
     COUNTED,
+    DOCS,
     JSON_LINES,
     TOKENIZED,
     folded,
     grouped,
     json_date_text,
+    json_elements,
     json_joined,
+    json_text,
     member,
     vocabulary,
     with_date,
@@ -59,6 +62,21 @@ SELECT filename, (SELECT count(*) FROM docs) + row_number() OVER (ORDER BY first
     'inserted', genre, year, 0
 FROM changes ANTI JOIN stored USING (filename)"""
 
+_SINGLE_VALUED = ("author", "publication", "genre", "lang", "issue")
+
+UPDATE_CATEGORY_RANKS = f"""WITH {DOCS}, {JSON_LINES},
+changes AS (
+    SELECT filename, {", ".join(f"{json_joined(member(n))} AS {n}" for n in _SINGLE_VALUED)},
+        [{json_text("e")} FOR e IN {json_elements(member("subjects"))}] AS subjects
+    FROM accepted QUALIFY line_no = max(line_no) OVER (PARTITION BY filename)),
+merged AS (
+    SELECT * FROM changes UNION ALL BY NAME SELECT * FROM docs ANTI JOIN changes USING (filename))
+SELECT field_name, category,
+    coalesce(earlier.n_docs, 0) AS n_docs_before, earlier.category_id AS category_id_before,
+    coalesce(later.n_docs, 0) AS n_docs, later.category_id
+FROM {ranked_categories("docs")} earlier
+FULL JOIN {ranked_categories("merged")} later USING (field_name, category)"""
+
 APPEND_DOCUMENTS = f"""WITH {REGISTRY},
 outcomes AS (
     SELECT filename, doc_id, CASE WHEN completed THEN 'kept'
@@ -111,6 +129,17 @@ FROM used GROUP BY filename, unigram
 UNION ALL
 SELECT 'authors', NULL, unigram, word_count, total_words, NULL, dunning FROM {scored("compared")}"""
 
+STORED_WORD_NEIGHBOURS = f"""WITH {TOKENIZED}, {vocabulary()},
+kept AS (
+    SELECT filename, genre, lower(word1) AS bigram1, lower(word2) AS bigram2
+    FROM docs JOIN pairs USING (filename)
+    JOIN vocabulary a ON a.word = word1 JOIN vocabulary b ON b.word = word2)
+SELECT side, genre, bigram1, bigram2, count(*) AS word_count, count(DISTINCT filename) AS text_count
+FROM (
+    SELECT 'before' AS side, * FROM kept WHERE bigram2 = 'railway'
+    UNION ALL SELECT 'after', * FROM kept WHERE bigram1 = 'railway')
+GROUP BY ALL"""
+
 WITHDRAW_DOCUMENTS = f"""WITH {TOKENIZED},
 kept AS (
     SELECT built.*, author FROM ({BUILD_CORPUS}) built JOIN docs USING (filename)

@@ -122,15 +122,20 @@ FROM (
     FROM (SELECT *, {json_elements("value")} AS items FROM declared WHERE NOT is_unique))
 WHERE element IS NOT NULL"""
 
-_CATEGORIES = f"""{DOCS},
-held AS (
-    SELECT filename, field_name, category
-    FROM docs UNPIVOT (category FOR field_name IN (author, publication, genre, lang, issue))
-    UNION SELECT filename, 'subjects', unnest(subjects) FROM docs),
-categories AS (
+
+def ranked_categories(docs: str) -> str:
+    """The category dictionaries of some documents."""
+    return f"""(
     SELECT field_name, category, count(*) AS n_docs,
         row_number() OVER (PARTITION BY field_name ORDER BY count(*) DESC, category) AS category_id
-    FROM held WHERE category IS NOT NULL GROUP BY field_name, category)"""
+    FROM (
+        SELECT filename, field_name, category
+        FROM {docs} UNPIVOT (category FOR field_name IN (author, publication, genre, lang, issue))
+        UNION SELECT filename, 'subjects', unnest(subjects) FROM {docs})
+    WHERE category IS NOT NULL GROUP BY field_name, category)"""
+
+
+_CATEGORIES = f"{DOCS}, categories AS {ranked_categories('docs')}"
 
 RANK_CATEGORIES = f"WITH {_CATEGORIES} SELECT * FROM categories"
 
