@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, untidy
 from tests.support import assert_rows
 from wordtide.llm import pii
-from wordtide.llm.pii import BASE_KINDS, find_spans, pii_spans, redact_pii
+from wordtide.llm.pii import BASE_KINDS, KINDS, find_spans, pii_spans, redact_pii
 
 
 def digits_of(text):
@@ -83,6 +83,7 @@ def test_the_base_spans_are_those_of_the_patterns(text, window):
         ("at 221B Old Mill Road, near", [("street_address", "221B Old Mill Road")]),
         ("9 West 42nd St. is shut", [("street_address", "9 West 42nd St")]),
         ("Phone: (555) 010-0199. 12 more", [("local_phone", "(555) 010-0199")]),
+        ("ring (555) 010-0199 soon", [("local_phone", "(555) 010-0199")]),
         ('<a href="tel:555-0100">', [("local_phone", "555-0100")]),
         ("to GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("DE89370400440532013000", [("iban", "DE89370400440532013000")]),
@@ -96,6 +97,33 @@ def test_each_kind_is_found_with_its_boundaries(text, expected):
     assert found_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    "address",
+    [
+        "12 Old Mill Street",
+        "12 Court Road",
+        "5 Earls Court Road",
+        "1840 Harbor Avenue NW, Port Alder, DC 20599",
+        "7B Tanner Street, Little Marsh NW9 6ZZ",
+        "12 Elm Court, Apt. 4B",
+        "350 9th Ave., Suite 200\nSt. Alder, NY 10999-0110",
+        "88 Birch Way #3, Lakeside, ON K1Z 0B9",
+    ],
+)
+def test_an_address_reaches_to_its_flat_town_and_postcode(address):
+    assert found_in(f"Write to {address}. Thank You, Ann") == [("street_address", address)]
+
+
+def test_no_anchor_hides_a_longer_one_that_starts_alike():
+    for street in KINDS["street_address"][0]:
+        address = f"4 Elm{street.title()}, Flat 2"
+        assert found_in(f"at {address} now") == [("street_address", address)]
+    values = {"local_phone": "555-0100", "account": "12345678", "post_box": "41"}
+    for kind, value in values.items():
+        for cue in (anchor for anchor in KINDS[kind][0] if "0" not in anchor):
+            assert found_in(f"{cue.title()}: {value}, thanks") == [(kind, value)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -103,6 +131,8 @@ def test_each_kind_is_found_with_its_boundaries(text, expected):
         "https://example.org/a?b=1 version 1.2.3 costs 1 000 000 or +5 on 2024-03-07",
         "By one account 1914-1918 was worse; the hotel 5550100; Wall Street; 3 men cross the Road",
         "DE00370400440532013000, SSN 000-12-3456, routing 123456789, passport control, [at] noon",
+        "In 1929 Wall Street fell; 9 Supreme Court judges; 3 First Place, Top Prize; 2 Old Stories",
+        "a telephone box, a PO box for letters, pages (123) 456-7890 and (555) 010-01999",
         prose(1, 5000),
         *filter(None, AWKWARD_TEXTS),
     ],
@@ -113,7 +143,11 @@ def test_harmless_text_is_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["7", "1 ", "1.", "@", "a@", "+1", "ab:", "::", "a[at]", "PASSPORT-", " St", "tel no "]
+    "unit",
+    [
+        *("7", "1 ", "1.", "@", "a@", "+1", "ab:", "::", "a[at]", "PASSPORT-", " St", "tel no "),
+        *("1 Elm Court ", "A" * 5000 + " Way ", "telephon"),
+    ],
 )
 def test_anchors_without_end_take_linear_time(unit):
     began = time.process_time()

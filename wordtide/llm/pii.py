@@ -21,7 +21,7 @@ from wordtide.llm import pii_parsers as parse
 from wordtide.llm.tasks import map_text
 
 _HEX = "0abcdef"
-_STREETS = "street st avenue ave road rd boulevard blvd lane drive terrace".split()
+_STREETS = parse.STREETS + parse.DOUBTFUL_STREETS
 
 # By kind: its anchors, in lower case and with 0 for any digit, and its parser.
 KINDS: dict[str, tuple[Sequence[str], parse.Parser]] = {
@@ -34,9 +34,13 @@ KINDS: dict[str, tuple[Sequence[str], parse.Parser]] = {
     "ipv6": (["::", *(f"{a}{b}{c}:{d}" for a, b, c, d in product(_HEX, repeat=4))], parse.ipv6),
     "mac": ([f":{a}{b}:" for a, b in product(_HEX, repeat=2)], parse.hardware_address),
     "street_address": ([f" {street}" for street in _STREETS], parse.street_address),
+    "post_box": (
+        ["p.o. box", "p. o. box", "po box", "post office box"],
+        parse.after_cue(parse.read_code, parse.has_digits(1, 8)),
+    ),
     "local_phone": (
-        ["tel", "sms", "phone", "telephone", "mobile", "fax"],
-        parse.after_cue(parse.read_dialled, parse.has_digits(7, 15)),
+        ["tel", "sms", "phone", "telephone", "mobile", "fax", "(000) 000-0000", "(000)000-0000"],
+        parse.local_phone,
     ),
     "iban": ([f"{country.lower()}00" for country in parse.IBAN_LENGTHS], parse.iban),
     "account": (

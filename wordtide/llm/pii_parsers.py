@@ -2,7 +2,8 @@
 
 A parser takes `(text, start, end, floor)`: the text with one ASCII character per code point, the
 anchor's place, and the place before which it may not look. It returns the stretch that it has dealt
-with and whether that is valid. No stretch is parsed twice, so a scan takes linear time.
+with and whether that is valid. No stretch is parsed twice, so a scan takes linear time. An anchor
+that is only part of a word deals with nothing, since that word may be a longer anchor.
 """
 
 from __future__ import annotations
@@ -31,6 +32,21 @@ IBAN_LENGTHS = {
 # Words that may stand between a cue and its identifier, as in "account number is".
 _FILLERS = ("number", "no", "nr", "num", "id", "is", "was")
 
+# Kinds of street. The second lot are common in other names, as in "Supreme Court".
+STREETS = "street st avenue ave road rd boulevard blvd lane drive terrace crescent parkway".split()
+DOUBTFUL_STREETS = "court ct place pl square way close circle highway gardens dr ln".split()
+
+# What may follow a street, in this order: a quarter, a flat or suite, and a town with its postcode
+# as written in the United States, Britain or Canada.
+_QUARTER = re.compile(r"\.? [NS][EW]\b")
+_UNIT = re.compile(r"\.?,? (?:(?:Apt|Apartment|Flat|Suite|Ste|Unit|Room)\.? |#)\d{1,5}[A-Z]?\b")
+_TOWN = re.compile(
+    r"\.?(?:,?\s{1,2}[A-Z][A-Za-z.'-]{1,24}){1,4}?,?\s{1,2}"
+    r"(?:[A-Z]{2} \d{5}(?:-\d{4})?|[A-Z]{1,2}\d[A-Z\d]? \d[A-Z]{2}|[A-Z]\d[A-Z] \d[A-Z]\d)\b"
+)
+# A number that its preposition shows to be a year, as in "in 1929 Wall Street fell".
+_ENDS_IN_YEAR = re.compile(r"(?i)\b(?:in|since|until|by|during|the) (?:1[5-9]|20)\d\d\Z").search
+
 
 class _Run:
     """The extent of a run of certain characters, in either direction from a place."""
@@ -144,19 +160,31 @@ def iban(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def street_address(text: str, start: int, end: int, floor: int) -> Parsed:
-    """A house number and up to three capitalized or ordinal words before a kind of street."""
-    place = start + 1
-    if text[place].isupper() and _stands_alone(text, place, end):
-        for n_names in range(4):
-            if not text.endswith(" ", floor, place):
-                break
-            first = _WORD.start(text, place - 1, floor)
-            word, place = text[first : place - 1], first
-            if n_names and len(word) <= 6 and word.rstrip("ABCDabcd").isdigit():
-                return first, end, True
-            if not (word.istitle() or word[:-2].isdigit() and word[-2:].isalpha()):
-                break
-    return start, end, False
+    """From the house number before a kind of street to any flat, town and postcode after it.
+
+    A doubtful kind of street, or a number that reads as a year, needs one of the latter. A failed
+    try deals with nothing, since its word may name the street, as in "12 Court Road". It looks back
+    over four words at most, so the time stays linear.
+    """
+    kind = text[start + 1 : end]
+    if not (kind[0].isupper() and _stands_alone(text, start + 1, end)):
+        return floor, floor, False
+    if not (number := _house_number(text, start + 1, floor)):
+        return floor, floor, False
+    last = end
+    for part in (_QUARTER, _UNIT, _TOWN):
+        if found := part.match(text, last):
+            last = found.end()
+    is_year = _ENDS_IN_YEAR(text, max(0, number.start - len("during ")), number.stop)
+    is_sure = last > end or not (is_year or kind.lower() in DOUBTFUL_STREETS)
+    return (number.start, last, True) if is_sure else (floor, floor, False)
+
+
+def local_phone(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A number after a cue, or a North American one that its bracketed area code gives away."""
+    if text[start] == "(":
+        return start, end, text[start + 1] >= "2" and _stands_alone(text, start, end)
+    return after_cue(read_dialled, has_digits(7, 15))(text, start, end, floor)
 
 
 def after_cue(read: Callable[[str, int], str], is_valid: Callable[[str], bool]) -> Parser:
@@ -164,7 +192,7 @@ def after_cue(read: Callable[[str, int], str], is_valid: Callable[[str], bool])
 
     def parse(text: str, start: int, end: int, floor: int) -> Parsed:
         if not _stands_alone(text, start, end):
-            return start, end, False
+            return floor, floor, False
         first = _GAP.end(text, end)
         while text[first : (word_end := _LETTERS.end(text, first))].lower() in _FILLERS:
             first = _GAP.end(text, word_end)
@@ -220,6 +248,20 @@ def _chain(text: str, place: int, part: _Run, joints: str, most: int = -1) -> tu
     return last, n_parts
 
 
+def _house_number(text: str, place: int, floor: int) -> range | None:
+    """Where the number stands that one to three capitalized or ordinal words part from `place`."""
+    for n_names in range(4):
+        if not text.endswith(" ", floor, place):
+            break
+        first = _WORD.start(text, place - 1, floor)
+        word, place = text[first : place - 1], first
+        if n_names and len(word) <= 6 and word.rstrip("ABCDabcd").isdigit():
+            return range(first, first + len(word))
+        if not (word.istitle() or word[:-2].isdigit() and word[-2:].isalpha()):
+            break
+    return None
+
+
 def _colon_hex(text: str, start: int, end: int, floor: int) -> Parsed:
     """The hexadecimal groups around an anchor, without a label before or a stop after them."""
     first, last = _COLON_HEX.start(text, start, floor), _COLON_HEX.end(text, end)
