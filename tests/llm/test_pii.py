@@ -84,6 +84,7 @@ def test_the_base_spans_are_those_of_the_patterns(text, window):
         ("9 West 42nd St. is shut", [("street_address", "9 West 42nd St")]),
         ("Phone: (555) 010-0199. 12 more", [("local_phone", "(555) 010-0199")]),
         ("ring (555) 010-0199 soon", [("local_phone", "(555) 010-0199")]),
+        ("ring +1 (555) 010-0199 soon", [("phone", "+1 (555) 010-0199")]),
         ('<a href="tel:555-0100">', [("local_phone", "555-0100")]),
         ("to GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("DE89370400440532013000", [("iban", "DE89370400440532013000")]),

@@ -46,6 +46,7 @@ _TOWN = re.compile(
 )
 # A number that its preposition shows to be a year, as in "in 1929 Wall Street fell".
 _ENDS_IN_YEAR = re.compile(r"(?i)\b(?:in|since|until|by|during|the) (?:1[5-9]|20)\d\d\Z").search
+_ENDS_IN_COUNTRY_CODE = re.compile(r"\+\d{1,3}[ .-]?\Z").search
 
 
 class _Run:
@@ -183,7 +184,8 @@ def street_address(text: str, start: int, end: int, floor: int) -> Parsed:
 def local_phone(text: str, start: int, end: int, floor: int) -> Parsed:
     """A number after a cue, or a North American one that its bracketed area code gives away."""
     if text[start] == "(":
-        return start, end, text[start + 1] >= "2" and _stands_alone(text, start, end)
+        is_local = not _ENDS_IN_COUNTRY_CODE(text, max(0, start - len("+000 ")), start)
+        return start, end, is_local and text[start + 1] >= "2" and _stands_alone(text, start, end)
     return after_cue(read_dialled, has_digits(7, 15))(text, start, end, floor)
 
 
