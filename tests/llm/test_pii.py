@@ -1,5 +1,6 @@
 """Anchor expansion against whole-text patterns. All personal data here is made up for the tests."""
 
+import random
 import re
 import time
 import tracemalloc
@@ -51,6 +52,7 @@ FRAGMENTS = [
     *"@@..  --++()_%:0127aZé𝒳٣\n",
     *("a.b", "255", "256", "0000", "1.2", "10.0.0.1", "4111 1111 1111 1111", "+1 555", "0" * 11),
     *("::", "://", "tel ", " St", "[at]", "[dot]", "DE00", "ab:cd", "SSN ", "passport "),
+    *("\u00a0", "＠", "４", "＋", "–", "'", "/", "%40", "Weg 1, 10999 A"),
 ]
 
 
@@ -71,7 +73,7 @@ def test_the_base_spans_are_those_of_the_patterns(text, window):
         ("a@b.c@d.e.f x@y", [("email", "a@b.c")]),
         ("a@b.c_d@e.f", [("email", "a@b.c"), ("email", "_d@e.f")]),
         ("300.1.2.3.4.5.6.7.8", [("ip", "4.5.6.7")]),
-        ("1 4111 1111 1111 1111", []),
+        ("1 4111 1111 1111 1111", [("card_variant", "4111 1111 1111 1111")]),
         ("+0000 0000 0000.", [("phone", "+0000 0000 0000"), ("card", "0000 0000 0000")]),
         ("1.2.3.4@a.b", [("email", "1.2.3.4@a.b"), ("ip", "1.2.3.4")]),
         ("Ask ann [AT] example [dot] org.", [("spelled_email", "ann [AT] example [dot] org")]),
@@ -87,6 +89,13 @@ def test_the_base_spans_are_those_of_the_patterns(text, window):
         ("ring +1 (555) 010-0199 soon", [("phone", "+1 (555) 010-0199")]),
         ('<a href="tel:555-0100">', [("local_phone", "555-0100")]),
         ("to GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("call 415-555-0132 now", [("local_phone", "415-555-0132")]),
+        ("call +1 415-555-0132 now", [("phone", "+1 415-555-0132")]),
+        ("de89 3704 0044 0532 0130 00", [("iban", "de89 3704 0044 0532 0130 00")]),
+        ("账号DE89370400440532013000或", [("iban", "DE89370400440532013000")]),
+        ("请联系ann@example.org谢谢", [("email", "ann@example.org")]),
+        ("to = f'ann@example.org'", [("email", "ann@example.org")]),
+        ("her address—ann@example.org¹—is new", [("email", "ann@example.org")]),
         ("DE89370400440532013000", [("iban", "DE89370400440532013000")]),
         ("My account number is 12-345678.", [("account", "12-345678")]),
         ("ABA routing no. 123456780", [("routing", "123456780")]),
@@ -115,6 +124,39 @@ def test_an_address_reaches_to_its_flat_town_and_postcode(address):
     assert found_in(f"Write to {address}. Thank You, Ann") == [("street_address", address)]
 
 
+@pytest.mark.parametrize(
+    "kind, marked",
+    [
+        ("email_variant", "write to <müller@example.de>, <josé@example.org> or <ann@köln.example>"),
+        ("email_variant", "<иван@пример.рф> and <jose\u0301@example.org> and <ann＠example.org>"),
+        ("email_variant", "<pat.o'brien@example.org> or <d’arcy@example.org>"),
+        ("email_variant", "/join?mail=<ann%2Bnews%40example.org>&x=1 <bo&#64;example.org>"),
+        ("card_variant", "<4111 1111 1111 1111> 12/25, or <3782-822463-10005> 1234"),
+        ("card_variant", "<4111 1111 1111 1111> 1225 123 and <4111111111111111> 2025 12"),
+        ("card_variant", "<4111 1111 1111 1111> <5555 5555 5555 4444> <4111111111111111>"),
+        ("card_variant", "<4111\u00a01111\u00a01111\u00a01111>"),
+        ("card_variant", "<４１１１–１１１１–１１１１–１１１１>"),
+        ("phone_variant", "<+44 20 7946 0958> (2024). Or <+44 (0)20 7946 0958>. 2024 was good"),
+        ("phone_variant", "<+1 415 555 0132> - 020 7946 0958, <+44 20 7946 0958> 2024-03-07"),
+        ("phone_variant", "<+49 30/5550123> or <+33\u202f1\u202f99\u202f00\u202f67\u202f89>"),
+        ("continental_address", "an <Mühlenstraße 12a, 10999 Altdorf>, <Alter Weg 3\n8999 Ürk>"),
+        ("continental_address", "au <12 rue de l'Écluse, 75999 Valmont>, merci"),
+        ("continental_address", "<Calle del Olmo, 7, 28999 Ávila> o <Via Verdi 1 00999 Borgo>"),
+    ],
+)
+def test_what_the_base_kinds_would_leave_readable_is_found_whole(kind, marked):
+    found = found_in(re.sub("[<>]", "", marked))
+    assert [datum for own, datum in found if own == kind] == re.findall("<([^>]*)>", marked)
+
+
+def test_tables_of_numbers_gain_next_to_no_spans():
+    draw = random.Random(0)
+    rows = [" ".join(f"{draw.randrange(10_000):04d}" for _ in range(8)) for _ in range(2000)]
+    rows += [" ".join(f"{draw.uniform(-9, 9):+.16f}" for _ in range(3)) for _ in range(2000)]
+    added = [span for span in find_spans("\n".join(rows)) if span[0] not in BASE_KINDS]
+    assert len(added) < len(rows) / 400
+
+
 def test_no_anchor_hides_a_longer_one_that_starts_alike():
     for street in KINDS["street_address"][0]:
         address = f"4 Elm{street.title()}, Flat 2"
@@ -134,6 +176,8 @@ def test_no_anchor_hides_a_longer_one_that_starts_alike():
         "DE00370400440532013000, SSN 000-12-3456, routing 123456789, passport control, [at] noon",
         "In 1929 Wall Street fell; 9 Supreme Court judges; 3 First Place, Top Prize; 2 Old Stories",
         "a telephone box, a PO box for letters, pages (123) 456-7890 and (555) 010-01999",
+        "left-pad%401.3.0, a%20b.html, up +5 03/07/2024, part 100-200-3000 or A-415-555-0132",
+        "first place 12, 1984 Olympics; sent via Rome, 1850 Edition; 2 rue the day, 1999 Prince",
         prose(1, 5000),
         *filter(None, AWKWARD_TEXTS),
     ],
@@ -148,6 +192,7 @@ def test_harmless_text_is_left_alone(text):
     [
         *("7", "1 ", "1.", "@", "a@", "+1", "ab:", "::", "a[at]", "PASSPORT-", " St", "tel no "),
         *("1 Elm Court ", "A" * 5000 + " Way ", "telephon"),
+        *("a%40", "a%20", "é@", "4111 ", "+1 2/", "Aa Bb 1234 ", "4111111111111111 "),
     ],
 )
 def test_anchors_without_end_take_linear_time(unit):
@@ -173,6 +218,11 @@ def test_every_row_gets_its_spans_in_code_points(spark):
     assert docs.limit(0).select(pii_spans(F.col("text"))).isEmpty()
 
 
+def test_a_variant_is_masked_whole_under_its_base_kind(spark):
+    docs = documents(spark, ["müller@example.de paid by 4111 1111 1111 1111 12/25"])
+    assert_rows(redact_pii(docs).select("text"), [("[EMAIL] paid by [CARD] 12/25",)])
+
+
 def test_redacting_changes_only_the_spans(spark):
     texts = ["é 1.2.3.4@a.b or 192.0.2.7, SSN 123-45-6789", "plain", None]
     docs = untidy(documents(spark, texts), "kind")

@@ -3,10 +3,14 @@
 One pass of an Aho-Corasick automaton finds every anchor: at-signs, the end of a URL's scheme,
 shapes of digits, and words that announce an identifier. Only there does a parser look at the text,
 to find the datum's boundaries and to validate it.
+
+The base kinds are defined on ASCII alone. All others see each character as the ASCII one that it
+stands for, so that accents, no-break spaces and full-width digits hide nothing.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from functools import cache
@@ -21,25 +25,33 @@ from wordtide.llm import pii_parsers as parse
 from wordtide.llm.tasks import map_text
 
 _HEX = "0abcdef"
+_AREA_CODES = ("(000) 000-0000", "(000)000-0000", "000-000-0000")
 _STREETS = parse.STREETS + parse.DOUBTFUL_STREETS
 
-# By kind: its anchors, in lower case and with 0 for any digit, and its parser.
+# By kind: its anchors, in which case is ignored and a digit stands for any, and its parser.
 KINDS: dict[str, tuple[Sequence[str], parse.Parser]] = {
     "email": (["@"], parse.email),
     "ip": (["0.0"], parse.ip),
     "card": (["0 0", "0-0", "0" * 12], parse.card),
     "phone": (["+0"], parse.phone),
+    "email_variant": (parse.AT_SIGNS, parse.email_variant),
+    "card_variant": (["0000 0000", "0000-0000", "0" * 14], parse.card_variant),
+    "phone_variant": (["+0"], parse.phone_variant),
     "spelled_email": (parse.SPELLED_AT, parse.spelled_email),
     "url_login": (["://"], parse.url_login),
     "ipv6": (["::", *(f"{a}{b}{c}:{d}" for a, b, c, d in product(_HEX, repeat=4))], parse.ipv6),
     "mac": ([f":{a}{b}:" for a, b in product(_HEX, repeat=2)], parse.hardware_address),
     "street_address": ([f" {street}" for street in _STREETS], parse.street_address),
+    "continental_address": (
+        [f"{gap}{postcode} " for gap, postcode in product(" \n", ("0000", "00000"))],
+        parse.continental_address,
+    ),
     "post_box": (
         ["p.o. box", "p. o. box", "po box", "post office box"],
         parse.after_cue(parse.read_code, parse.has_digits(1, 8)),
     ),
     "local_phone": (
-        ["tel", "sms", "phone", "telephone", "mobile", "fax", "(000) 000-0000", "(000)000-0000"],
+        ["tel", "sms", "phone", "telephone", "mobile", "fax", *_AREA_CODES],
         parse.local_phone,
     ),
     "iban": ([f"{country.lower()}00" for country in parse.IBAN_LENGTHS], parse.iban),
@@ -57,6 +69,8 @@ KINDS: dict[str, tuple[Sequence[str], parse.Parser]] = {
 
 # The kinds that need no context. The others are found besides them, and never change them.
 BASE_KINDS = ("email", "ip", "card", "phone")
+# A variant of a base kind is reported only where that kind leaves some of it uncovered.
+_VARIANT = "_variant"
 
 # The automaton reads this many characters at a time, at four bytes each.
 WINDOW = 2**20
@@ -93,7 +107,7 @@ def redact_pii(docs: DataFrame, kinds: Collection[str] = tuple(KINDS)) -> DataFr
         pieces, covered = [], 0
         for kind, start, end in find_spans(text, chosen):
             if start >= covered:
-                pieces += [text[covered:start], f"[{kind.upper()}]"]
+                pieces += [text[covered:start], f"[{kind.removesuffix(_VARIANT).upper()}]"]
             covered = max(covered, end)
         return "".join([*pieces, text[covered:]]) if pieces else None
 
@@ -105,14 +119,47 @@ def redact_pii(docs: DataFrame, kinds: Collection[str] = tuple(KINDS)) -> DataFr
 
 def find_spans(text: str, kinds: tuple[str, ...] = tuple(KINDS)) -> list[tuple[str, int, int]]:
     """The spans of one text; see `pii_spans`."""
-    plain = text if text.isascii() else text.encode("ascii", "replace").decode()
+    strict = folded = text
+    if not text.isascii():
+        strict, folded = text.encode("ascii", "replace").decode(), text.translate(_stand_ins())
     parsers, floors, found = [KINDS[kind][1] for kind in kinds], [0] * len(kinds), []
-    for number, start, end in _anchors(plain, kinds):
-        if start >= floors[number]:
-            first, floors[number], is_valid = parsers[number](plain, start, end, floors[number])
+    for number, start, end in _anchors(folded, kinds):
+        seen = strict if kinds[number] in BASE_KINDS else folded
+        if start >= floors[number] and "?" not in seen[start:end]:
+            first, floors[number], is_valid = parsers[number](seen, start, end, floors[number])
             if is_valid:
                 found.append((first, number, floors[number]))
-    return [(kinds[number], start, end) for start, number, end in sorted(found)]
+
+    spans, covered = [], {}
+    for start, number, end in sorted(found):
+        if end > covered.get(kinds[number].removesuffix(_VARIANT), 0):
+            spans.append((kinds[number], start, end))
+            covered[kinds[number]] = end
+    return spans
+
+
+class _StandIns(dict):
+    """The ASCII character for each code point, worked out when it is first met.
+
+    Scripts without case may also be without spaces, so their letters are taken to end a word.
+    """
+
+    def __missing__(self, point: int) -> str:
+        character = chr(point)
+        category, bare = unicodedata.category(character), unicodedata.normalize("NFKD", character)
+        is_one_sign = len(bare) == 1 and not bare.isalnum()
+        if category == "Nd":
+            self[point] = str(unicodedata.decimal(character))
+        elif bare[0].isascii() and (category in ("Ll", "Lu") or is_one_sign):
+            self[point] = bare[0]
+        else:
+            self[point] = {"Ll": "x", "Lu": "X", "Mn": "x", "Pd": "-"}.get(category, "?")
+        return self[point]
+
+
+@cache
+def _stand_ins() -> _StandIns:
+    return _StandIns(str.maketrans({"ß": "s", "’": "'", "—": "?"}))
 
 
 def _anchors(plain: str, kinds: tuple[str, ...]) -> Iterator[tuple[int, int, int]]:
@@ -131,7 +178,7 @@ def _automaton(kinds: tuple[str, ...]) -> ahocorasick.Automaton:
     served = defaultdict(list)
     for number, kind in enumerate(kinds):
         for anchor in KINDS[kind][0]:
-            served[anchor].append(number)
+            served[anchor.encode().translate(_TO_SHAPES).decode()].append(number)
     automaton = ahocorasick.Automaton()
     for anchor, numbers in served.items():
         automaton.add_word(anchor, (len(anchor), numbers))

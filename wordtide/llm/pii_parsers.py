@@ -19,6 +19,8 @@ Parser = Callable[[str, int, int, int], Parsed]
 # The ways of disguising an address's at-sign and dots.
 SPELLED_AT = ("[at]", "(at)", "{at}")
 SPELLED_DOT = ("[dot]", "(dot)", "{dot}")
+# The at-sign as such, in URLs, in HTML and in JSON.
+AT_SIGNS = ("@", "%40", "&#64;", "&#064;", "&#x40;", "&commat;", "\\u0040")
 
 # The length of an IBAN in each country of the Single Euro Payments Area.
 IBAN_LENGTHS = {
@@ -48,6 +50,33 @@ _TOWN = re.compile(
 _ENDS_IN_YEAR = re.compile(r"(?i)\b(?:in|since|until|by|during|the) (?:1[5-9]|20)\d\d\Z").search
 _ENDS_IN_COUNTRY_CODE = re.compile(r"\+\d{1,3}[ .-]?\Z").search
 
+# A street and its house number, as written in German, in French, and in Spanish or Italian.
+_NAME, _HOUSE = r"[A-Z][A-Za-z'-]{1,30}", r"\d{1,4}[A-Za-z]?"
+_NAMES = rf"(?: (?:[a-z]{{1,5}} ){{0,2}}(?:[dl]')?{_NAME}){{1,4}}"
+_ENDS_IN_STREET = re.compile(
+    rf"\b(?:{_NAME} ?(?i:strass?e|str\.|weg|platz|gasse|allee) {_HOUSE}"
+    rf"|{_HOUSE},? (?i:rue|avenue|boulevard|place|chemin|impasse|quai){_NAMES}"
+    rf"|(?i:calle|avenida|plaza|paseo|via|viale|piazza|corso){_NAMES},? {_HOUSE}),?\r?\Z"
+).search
+_LONGEST_STREET = 80
+_TOWN_NAME = re.compile(_NAME).match
+
+# A card number written whole, or grouped as on the card.
+_PRINTED_CARD = re.compile(
+    r"(?<![\w.])(?:\d{14,19}|\d{4}([ -])(?:\d{6}\1\d{4,5}|\d{4}\1\d{4}\1\d{4}))\b"
+).match
+# The first digits and the lengths of Visa; Mastercard, JCB, Discover and UnionPay; Amex; Diners.
+_IS_ISSUED = re.compile(
+    r"4\d{15}(\d{3})?|(5[1-5]|2[2-7]|35|6[025])\d{14}|3[47]\d{13}|3[068]\d{12}"
+).fullmatch
+_IS_EXPIRY = re.compile(r"(0[1-9]|1[0-2])[1-4]\d").fullmatch
+
+# Only an area code stands in brackets, and other groups have one character between them.
+_INTERNATIONAL = re.compile(
+    r"(?<!\w)\+[1-9]\d*+\)?(?:[ .-]?\(\d{1,4}\)\d*+)?(?:[ ./-]\d++)*+(?<=\d)\b"
+).match
+_NORTH_AMERICAN = re.compile(r"(?<![\w./-])[2-9]\d\d-[2-9]\d\d-\d{4}(?![\w-])").match
+
 
 class _Run:
     """The extent of a run of certain characters, in either direction from a place."""
@@ -106,6 +135,49 @@ def phone(text: str, start: int, end: int, floor: int) -> Parsed:
     return start, start + 1 + len(number), 9 <= len(_digits_of(number)) <= 15
 
 
+def email_variant(text: str, start: int, end: int, floor: int) -> Parsed:
+    """An address whose at-sign may be escaped, and whose mailbox may hold an apostrophe."""
+    if text[start:end].lower() not in AT_SIGNS:
+        return floor, floor, False
+    first, last, is_valid = email(text, start, end, floor)
+    if not (is_valid and text[text.rindex(".", end, last) + 1 : last].isalpha()):
+        return start, end, False
+    # An apostrophe that another one closes is a quotation mark.
+    if text.endswith("'", floor, first) and not text.startswith("'", last):
+        if (name_start := _MAILBOX.start(text, first - 1, floor)) < first - 1:
+            first = name_start
+    return first, last, True
+
+
+def card_variant(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A known issuer's number among other digits, such as its expiry date or a second card.
+
+    Groups of four in a longer row of such groups are a table, unless the others are a card too.
+    """
+    if not (found := _issued_card(text, start)):
+        return floor, floor, False
+    last, joint = found.end(), found[1]
+    if joint and text.endswith(joint, floor, start):
+        if _DIGITS.start(text, start - 1, max(floor, start - 6)) == start - 5:
+            return floor, floor, False
+    if joint and text.startswith(joint, last) and _DIGITS.end(text, last + 1) == last + 5:
+        if not (_IS_EXPIRY(text, last + 1, last + 5) or _issued_card(text, last + 1)):
+            return floor, floor, False
+    return start, last, True
+
+
+def phone_variant(text: str, start: int, end: int, floor: int) -> Parsed:
+    """An international number with a slash in it, or with a date or another number after it."""
+    if not (found := _INTERNATIONAL(text, start)):
+        return start, end, False
+    number = found[0]
+    if len(_digits_of(number)) > 15 and "." not in number:
+        number = number.rpartition(" ")[0]
+    if 9 <= len(_digits_of(number)) <= 15 and number.count("/") < 2:
+        return start, start + len(number), True
+    return start, end, False
+
+
 def spelled_email(text: str, start: int, end: int, floor: int) -> Parsed:
     """An address written like `ann [at] example [dot] org`."""
     before = start - text.endswith(" ", floor, start)
@@ -150,9 +222,13 @@ def hardware_address(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def iban(text: str, start: int, end: int, floor: int) -> Parsed:
-    """A country, two check digits and an account, written whole or in groups of four."""
-    length = IBAN_LENGTHS.get(text[start : start + 2], 0)
-    last = start + length + ((length - 1) // 4 if text.startswith(" ", end) else 0)
+    """A country, two check digits and an account, written whole or in groups of four.
+
+    Only grouped ones may be in lower case, since a hexadecimal digest can look like the others.
+    """
+    country, is_grouped = text[start : start + 2], text.startswith(" ", end)
+    length = IBAN_LENGTHS.get(country.upper() if is_grouped else country, 0)
+    last = start + length + ((length - 1) // 4 if is_grouped else 0)
     code = text[start:last].replace(" ", "")
     if not (length and len(code) == length and code.isalnum() and _stands_alone(text, start, last)):
         return start, end, False
@@ -181,12 +257,22 @@ def street_address(text: str, start: int, end: int, floor: int) -> Parsed:
     return (number.start, last, True) if is_sure else (floor, floor, False)
 
 
+def continental_address(text: str, start: int, end: int, floor: int) -> Parsed:
+    """The street and house number before a postcode, and the town after it."""
+    town = _TOWN_NAME(text, end)
+    street = town and _ENDS_IN_STREET(text, max(floor, start - _LONGEST_STREET), start)
+    return (street.start(), town.end(), True) if street else (floor, floor, False)
+
+
 def local_phone(text: str, start: int, end: int, floor: int) -> Parsed:
-    """A number after a cue, or a North American one that its bracketed area code gives away."""
+    """A number after a cue, or a North American one that its brackets or hyphens give away."""
+    if text[start].isalpha():
+        return after_cue(read_dialled, has_digits(7, 15))(text, start, end, floor)
+    if _ENDS_IN_COUNTRY_CODE(text, max(0, start - len("+000 ")), start):
+        return start, end, False
     if text[start] == "(":
-        is_local = not _ENDS_IN_COUNTRY_CODE(text, max(0, start - len("+000 ")), start)
-        return start, end, is_local and text[start + 1] >= "2" and _stands_alone(text, start, end)
-    return after_cue(read_dialled, has_digits(7, 15))(text, start, end, floor)
+        return start, end, text[start + 1] >= "2" and _stands_alone(text, start, end)
+    return start, end, bool(_NORTH_AMERICAN(text, start))
 
 
 def after_cue(read: Callable[[str, int], str], is_valid: Callable[[str], bool]) -> Parser:
@@ -264,6 +350,12 @@ def _house_number(text: str, place: int, floor: int) -> range | None:
     return None
 
 
+def _issued_card(text: str, place: int) -> re.Match | None:
+    found = _PRINTED_CARD(text, place)
+    number = _digits_of(found[0]) if found else ""
+    return found if _IS_ISSUED(number) and _passes_luhn(number) else None
+
+
 def _colon_hex(text: str, start: int, end: int, floor: int) -> Parsed:
     """The hexadecimal groups around an anchor, without a label before or a stop after them."""
     first, last = _COLON_HEX.start(text, start, floor), _COLON_HEX.end(text, end)
