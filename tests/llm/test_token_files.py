@@ -59,6 +59,14 @@ def test_selective_reads(spark, tmp_path, nothing_is_small, path, ids):
     assert "EqualTo(doc_id,6)" in plan and "ids#" not in plan
 
 
+def test_the_number_of_files_follows_the_bytes_of_text(spark, tmp_path, path):
+    docs = documents(spark, ["five " * 20] * 240)
+    write_token_files(docs, str(tmp_path), path, 1, Layout(text_bytes_per_file=2000))
+    assert len(list((tmp_path / "documents").glob("*.parquet"))) == 12
+    rows = sorted(read_token_files(spark, str(tmp_path)).collect())
+    assert [row.start for row in rows] == [n * rows[0].n_tokens for n in range(240)]
+
+
 def test_no_documents_read_as_empty(spark, tmp_path, path):
     write_token_files(documents(spark, []), str(tmp_path), path, 1)
     assert read_token_files(spark, str(tmp_path)).collect() == []

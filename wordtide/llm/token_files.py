@@ -24,7 +24,7 @@ from wordtide.filesystem import Location
 from wordtide.functions.constants import constant
 from wordtide.llm.chunk_cache import ENCODED_AT_ONCE
 from wordtide.llm.rows import texts_by_id
-from wordtide.llm.tasks import Batches, Columns, map_partitions, text_batches
+from wordtide.llm.tasks import Batches, Columns, map_partitions, partitions_for, text_batches
 from wordtide.llm.tokenizing import load_encoder
 
 _ENCODED = "doc_id long, start_in_shard long, end_in_shard long, ids array<int>"
@@ -32,13 +32,18 @@ _ENCODED = "doc_id long, start_in_shard long, end_in_shard long, ids array<int>"
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are stored. A dictionary suits text; deltas suit ids that are close to sorted."""
+    """How ids are stored. A dictionary suits text; deltas suit ids that are close to sorted.
+
+    There is a file for each of the session's shuffle partitions, or more where one would encode
+    over `text_bytes_per_file` on average.
+    """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     row_group_bytes: int = 16 * 2**20
     page_bytes: int = 256 * 2**10
     page_rows: int = 256
     compression: str = "zstd"
+    text_bytes_per_file: int = 256 * 2**20
 
     def options(self) -> dict[str, str | int | bool]:
         """The settings of Spark's Parquet writer."""
@@ -74,12 +79,14 @@ def write_token_files(
             yield batch["doc_id"], places[:-1], places[1:], ids
             written = places[-1]
 
+    spark, texts = docs.sparkSession, texts_by_id(docs)
+    (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    n_files = partitions_for(spark, n_bytes or 0, layout.text_bytes_per_file)
     # Sorting the texts, and not their ids, spares the sampling of ranges a second encoding.
-    ordered = texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id")
     encoded = map_partitions(ordered, encode, _ENCODED).withColumn("shard", F.spark_partition_id())
     encoded.write.options(**layout.options()).parquet(f"{folder}/documents")
 
-    spark = docs.sparkSession
     sizes = dict(_documents(spark, folder).groupBy("shard").agg(F.max("end_in_shard")).collect())
     starts = accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
     Location(spark, f"{folder}/shards.json").create_text(json.dumps({"starts": list(starts)}))
