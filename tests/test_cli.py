@@ -68,6 +68,8 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
     assert folder_text(tmp_path / "export" / "catalog").count("\n") == 3
     assert "|1          |NULL       |2 " in run("merge @merged @corpus @corpus")
     assert "2 documents" in run("withdraw @merged", '{"script": "cherokee"}')
+    assert "3 documents" in run("withdraw --defer @merged", '{"doc_id": {"$gt": 0}}')
+    assert "/unpurged/" in run("purge @merged")
 
 
 @pytest.mark.parametrize(
@@ -79,6 +81,7 @@ def test_a_corpus_from_delivery_to_export(spark, tmp_path, capsys):
         (["fields", "@/missing"], "has no table"),
         (["withdraw", "@", '{"filename": []}'], "cannot be empty"),
         (["merge", "@", "@"], "none of them"),
+        (["index", "@", "trigrams"], "can be stored by document"),
         (["update-topics", "@"], "no topic model"),
     ],
 )

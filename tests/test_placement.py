@@ -22,9 +22,9 @@ from tests.support import (
     scans_table,
     settings,
 )
-from wordtide import BuildOptions, Corpus, Field, build_corpus, count, placement
+from wordtide import BuildOptions, Corpus, Field, add_topics, build_corpus, count, placement
 from wordtide.operators.categories import rank_categories
-from wordtide.placement import BY_DOCUMENT
+from wordtide.placement import BY_DOCUMENT, COPIES
 from wordtide.plans import append, changes, maintenance, metadata
 from wordtide.plans.withdraw import withdraw_documents
 from wordtide.store import Store
@@ -97,6 +97,47 @@ def test_appended_and_streamed_documents_are_looked_up_alike(spark, folder, tmp_
         assert_rows(next(sums), rows_of(next(sums)))
 
 
+def test_an_authors_pairs_and_topic_words_are_read_from_their_ranges(spark, folder, shelves):
+    add_topics(folder, shelves.read("unigrams").selectExpr("*", "int(word_id % 3) AS topic"))
+    corpus = Corpus.from_store(maintenance.index_by_document(spark, folder, list(COPIES)))
+    for table, groups in (("bigrams", "bigram1 bigram2"), ("topic_words", "topic unigram")):
+        request = {"limits": {"author": "a7"}, "groups": groups.split(), "measures": "WordCount"}
+        nodes = executed_nodes(found := count(corpus, **request))
+        assert 0 < scan_metric(nodes, COPIES[table], "numOutputRows") <= 3 * PER_RANGE * N_WORDS
+        assert scan_metric(nodes, table, "numFiles") == 0
+        assert_rows(found, rows_of(count(replace(corpus, words_of=None), **request)))
+
+    slimmed = maintenance.index_by_document(spark, folder, ["unigrams"])
+    assert set(COPIES.values()) & set(slimmed.tables) == {BY_DOCUMENT}
+    assert slimmed.slices(BY_DOCUMENT) == shelves.slices(BY_DOCUMENT)
+
+
+def test_every_change_keeps_all_copies_equal_to_their_tables(spark, tmp_path):
+    def assert_copies_are_equal(store):
+        for table, copy in COPIES.items():
+            assert rows_of(store.read(copy)) == rows_of(store.read(table)) != []
+
+    folder, options = str(tmp_path / "corpus"), BuildOptions(by_document=tuple(COPIES))
+    records = frame(spark, RECORDS, [(n, name, "Ames") for n, name in enumerate("abcd")])
+    texts = frame(spark, TEXTS, [("a", "x y"), ("b", "y y x")])
+    build_corpus(folder, records, [Field("author")], texts=texts, options=options)
+    for topic in (0, 1):
+        columns = "id AS doc_id", "1L AS word_id", f"{topic} AS topic", "id AS freq"
+        add_topics(folder, spark.range(1, 4).selectExpr(*columns))
+    assert_copies_are_equal(
+        append.append_documents(folder, records, frame(spark, TEXTS, [("c", "x y y")]))
+    )
+    frame(spark, TEXTS, [("d", "y x")]).write.parquet(str(tmp_path / "in"))
+    arriving = spark.readStream.schema(TEXTS).parquet(str(tmp_path / "in"))
+    ingest_texts(arriving, folder).awaitTermination()
+    assert_copies_are_equal(withdraw_documents(spark, folder, {"filename": "a"}))
+    withdraw_documents(spark, folder, {"filename": "d"}, defer=True)
+    assert_copies_are_equal(store := maintenance.compact_store(spark, folder))
+    for table in (*COPIES, "topics", "catalog"):
+        assert_rows(store.read(table).select("doc_id").distinct(), [(2,), (3,)])
+    assert changes.UNPURGED not in store
+
+
 def test_the_copy_by_document_can_be_left_out(spark, tmp_path):
     records, texts = frame(spark, RECORDS, [(1, "a", "Ames")]), frame(spark, TEXTS, [("a", "x X")])
     options = BuildOptions(by_document=False)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import small_library
 from tests.small_library import DOCUMENTS, FIELDS, assert_answers_like, expected_rows
 from tests.support import assert_rows, frame, numbered_lines, stopping_at_commit
-from wordtide import Corpus, Field
+from wordtide import Corpus, Field, StoreError
 from wordtide.filesystem import Location
 from wordtide.plans import maintenance, metadata
 from wordtide.plans.append import append_documents, import_corpus
@@ -92,6 +92,16 @@ def test_streamed_texts_give_the_answers_of_a_build(spark, run_interrupted, empt
     )
 
 
+def test_texts_sent_again_can_be_counted_once(spark, run_interrupted, empty_corpus, tmp_path):
+    # Each row comes twice in every batch.
+    rows = [row for row in small_library.text_rows() for _ in range(6)]
+    run_interrupted(lambda texts: ingest_texts(texts, empty_corpus, skip_repeats=True), TEXTS, rows)
+    once = [{**d, "texts": list(dict.fromkeys(d["texts"]))} for d in DOCUMENTS]
+    assert_answers_like(Corpus.open(spark, empty_corpus), once)
+    with pytest.raises(StoreError, match="remembers earlier rows"):
+        ingest_texts(spark.readStream.schema(TEXTS).parquet(str(tmp_path / "in")), empty_corpus)
+
+
 def test_upkeep_between_batches_loses_no_later_row(spark, tmp_path, folder):
     registry = frame(spark, "doc_id long, filename string, completed boolean", [(1, "a", False)])
     vocabulary = frame(spark, "word_id long, word string, freq long", [(7, "x", 0)])

@@ -6,7 +6,7 @@ import pytest
 
 from tests import plain, small_library
 from tests.small_library import DOCUMENTS, REQUESTS, assert_answers_like, expected_rows
-from tests.support import assert_rows, numbered_lines, rows_of, stopping_at_commit
+from tests.support import assert_rows, frame, numbered_lines, rows_of, stopping_at_commit
 from wordtide import (
     Corpus,
     CountRequest,
@@ -18,10 +18,17 @@ from wordtide import (
     append_documents,
     count,
     merge_records,
+    purge_withdrawn,
     withdraw_documents,
 )
+from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.operators.categories import rank_categories
 from wordtide.plans import layout
+from wordtide.plans.changes import UNPURGED
+from wordtide.plans.maintenance import summarize_counts
+from wordtide.plans.topics import stored_topics, update_topic_model
+from wordtide.session import materialize
+from wordtide.store import Store
 
 
 def test_withdrawn_documents_leave_every_table_and_every_answer(spark, corpus_folder):
@@ -52,6 +59,39 @@ def test_withdrawn_documents_leave_every_table_and_every_answer(spark, corpus_fo
     assert withdraw_documents(spark, corpus_folder, limits).version == store.version
 
 
+def test_deferred_withdrawals_change_every_answer_and_no_count_table(spark, corpus_folder):
+    own_topics = Store(spark, corpus_folder).read("unigrams").selectExpr("*", "int(doc_id) topic")
+    before = add_topics(corpus_folder, own_topics)
+    for limits in ({"author": "ames"}, {"year": {"$gte": 1910}}):
+        deferred = withdraw_documents(spark, corpus_folder, limits, defer=True)
+    kept = [d for d in DOCUMENTS if d["author"] not in ("Ames", "AMES") and d["year"] != 1910]
+    counts = ("unigrams", "words_by_document", "bigrams", "topic_words", "topics")
+    assert all(deferred.slices(table) == before.slices(table) for table in counts)
+    corpus, request = Corpus.from_store(deferred), REQUESTS["by first word"]
+    assert_answers_like(corpus, kept)
+    assert_rows(answer(corpus, CountRequest.from_json(request)), expected_rows(request, kept))
+    topics = stored_topics(update_topic_model(spark, corpus_folder))
+
+    with stopping_at_commit(1):
+        purge_withdrawn(spark, corpus_folder)
+    purged = withdraw_documents(spark, corpus_folder, limits)
+    assert UNPURGED not in purged
+    assert all(purged.read(t).join(purged.read("withdrawn"), "doc_id").isEmpty() for t in counts)
+    assert_rows(purged.read("topics").select("topic"), [(topic,) for topic in topics])
+    assert_rows(summarize_counts(deferred), rows_of(summarize_counts(purged)))
+    assert purge_withdrawn(spark, corpus_folder).version == purged.version
+
+
+def test_a_batch_of_requests_sees_no_document_whose_purge_is_deferred(spark, corpus_folder):
+    store = withdraw_documents(spark, corpus_folder, {"author": "ames"}, defer=True)
+    kept = [d for d in DOCUMENTS if d["author"] not in ("Ames", "AMES")]
+    request = {"search_limits": {"word": "cat"}, "groups": [], "counttype": "WordsPerMillion"}
+    corpus = Corpus.from_store(store)
+    batch = frame(spark, "request string", [(json.dumps(request),)])
+    answers = answer_requests(corpus, materialize(validate_requests(corpus, batch), "requests"))
+    assert_rows(answers.selectExpr("measure_values[0]"), expected_rows(request, kept))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_documents_can_be_withdrawn_for_what_they_say(spark, corpus_folder):
     withdraw_documents(spark, corpus_folder, {"word": "Cat"}, collation="Case_Sensitive")

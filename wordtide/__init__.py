@@ -8,6 +8,7 @@ from wordtide.operators.counting import answer, count
 from wordtide.operators.search import sample_documents, search_documents
 from wordtide.plans.append import append_documents, update_corpus
 from wordtide.plans.build import BuildOptions, build_corpus, build_corpus_from_files
+from wordtide.plans.maintenance import index_by_document
 from wordtide.plans.merge import merge_corpora
 from wordtide.plans.metadata import (
     add_json_metadata,
@@ -16,7 +17,7 @@ from wordtide.plans.metadata import (
     merge_records,
 )
 from wordtide.plans.topics import add_topics, learn_topics
-from wordtide.plans.withdraw import withdraw_documents
+from wordtide.plans.withdraw import purge_withdrawn, withdraw_documents
 from wordtide.request import CountRequest
 from wordtide.session import create_session
 
@@ -39,9 +40,11 @@ __all__ = [
     "build_corpus_from_files",
     "count",
     "create_session",
+    "index_by_document",
     "learn_topics",
     "merge_corpora",
     "merge_records",
+    "purge_withdrawn",
     "sample_documents",
     "search_documents",
     "update_corpus",

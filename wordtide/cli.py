@@ -17,7 +17,7 @@ from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.models.topics import TopicOptions
 from wordtide.plans import append, build, exchange, maintenance, metadata, requests, topics
 from wordtide.plans.merge import merge_corpora
-from wordtide.plans.withdraw import withdraw_documents
+from wordtide.plans.withdraw import purge_withdrawn, withdraw_documents
 from wordtide.session import create_session
 from wordtide.sinks import nested_json, tsv
 from wordtide.sinks.word_list import write_word_list
@@ -133,10 +133,21 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
     """Remove the documents that match JSON limits, with all their counts."""
-    withdrawn = withdraw_documents(spark, options.corpus, options.limits).get("withdrawn")
+    store = withdraw_documents(spark, options.corpus, options.limits, defer=options.defer)
+    withdrawn = store.get("withdrawn")
     print(f"withdrawn so far: {0 if withdrawn is None else withdrawn.count()} documents")
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove the counts of deferred withdrawals, and list the folders that are no longer used."""
+    print(*purge_withdrawn(spark, options.corpus).unused_folders(), sep="\n")
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a copy by document of just the named count tables."""
+    maintenance.index_by_document(spark, options.corpus, options.tables)
+
+
 def _update_topics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Re-estimate the topic model from the stored topic counts, and show how far topics moved."""
     before = Store(spark, options.corpus)
@@ -284,6 +295,10 @@ def _add_writing_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     add("merge", _merge, "output").add_argument("corpora", nargs="+", help="folders, in order")
     command = add("withdraw", _withdraw, "corpus")
     command.add_argument("limits", type=_json_argument, help="search limits as JSON")
+    command.add_argument("--defer", action="store_true", help="leave the counts to a later purge")
+    add("purge", _purge, "corpus")
+    command = add("index", _index, "corpus")
+    command.add_argument("tables", nargs="+", help="any of unigrams, bigrams and topic_words")
     add("update-topics", _update_topics, "corpus")
     command = add("learn-topics", _learn_topics, "corpus")
     command.add_argument("--topics", type=int, default=TopicOptions.n_topics, help="how many")

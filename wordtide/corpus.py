@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,7 +32,8 @@ class Corpus:
             `word2_id` in place of words.
         categories: The dictionaries behind the `<field>__id` fields.
         n_buckets: Into how many buckets by `key` the catalog is stored, if it is.
-        words_of: Gives the `unigrams` of at least some stored documents, reading few others.
+        words_of: Narrows those of the named count tables that allow it to at least some stored
+            documents, so that few others are read.
     """
 
     catalog: DataFrame
@@ -44,7 +45,7 @@ class Corpus:
     categories: DataFrame | None = None
     key: str = "filename"
     n_buckets: int | None = None
-    words_of: Callable[[DataFrame], DataFrame] | None = None
+    words_of: Callable[[DataFrame, Collection[str]], dict[str, DataFrame]] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Corpus:
@@ -56,8 +57,7 @@ class Corpus:
         """The corpus held by an open store."""
         optional = ("unigrams", "bigrams", "topic_words", "topics", "vocabulary", "categories")
         tables = {name: store.get(name) for name in optional}
-        if placement.BY_DOCUMENT in store:
-            tables["words_of"] = partial(placement.words_of, store.snapshot())
+        tables["words_of"] = partial(placement.words_of, store.snapshot())
         return cls(current_catalog(store), key="doc_id", n_buckets=_n_buckets(store), **tables)
 
     @classmethod

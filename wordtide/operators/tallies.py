@@ -4,7 +4,7 @@ Counts are added up per document before they are shuffled to meet the catalog, s
 rows a document has, it arrives as one. When results are split by word or topic, the chosen
 documents are looked up from the counts instead. Selections that read the same table share one
 scan of it. Where limits choose few documents of a large raw input, only theirs are processed, and a
-stored corpus reads a word table from the ranges of its documents.
+stored corpus reads a table of words, pairs or topic words from the ranges of its documents.
 """
 
 from __future__ import annotations
@@ -82,8 +82,8 @@ class DocumentTally:
         catalog = catalog_with(corpus, fields)
         if self._splits:
             documents = self._selected(catalog.select(*sorted({corpus.key, *fields})), selections)
-            if corpus.words_of and self._is_word_table(selections):
-                self._corpus = replace(corpus, unigrams=corpus.words_of(documents))
+            if corpus.words_of and all(s.limits.parts or s.required for s in selections):
+                self._corpus = replace(corpus, **corpus.words_of(documents, self._read_whole()))
             rows = self._split_documents(documents, counts_texts)
         else:
             rows = self._whole_documents(catalog, selections)
@@ -115,10 +115,10 @@ class DocumentTally:
         held = [F.isnotnull(self._required[Occurrences((term,))]) for term in selection.required]
         return all_of([passes(selection.limits, schema), *held])
 
-    def _is_word_table(self, selections: Sequence[Selection]) -> bool:
-        """Whether all words of some documents are wanted, which the order by word cannot find."""
-        is_limited = all(selection.limits.parts or selection.required for selection in selections)
-        return is_limited and self._splits == ["unigram"] and ALL_WORDS in self._counted
+    def _read_whole(self) -> set[str]:
+        """The count tables of which all words are wanted, so that their order by word is no use."""
+        unnamed = [what for what in self._counted if not what.terms]
+        return {_source_name(self._corpus, what, self._splits) for what in unnamed}
 
     def _whole_documents(self, catalog: DataFrame, selections: Sequence[Selection]) -> DataFrame:
         if ALL_WORDS in self._counted and "nwords" in catalog.columns:
@@ -236,15 +236,18 @@ def _gram_size(what: Occurrences, splits: Sequence[str]) -> int:
     return max([0, *sizes, *map(len, what.terms)])
 
 
-def _source(corpus: Corpus, what: Occurrences, splits: Sequence[str]) -> DataFrame:
+def _source_name(corpus: Corpus, what: Occurrences, splits: Sequence[str]) -> str:
     """The smallest table that can tell these occurrences apart."""
     size = _gram_size(what, splits)
     if what.topic is None and TOPIC not in splits:
-        name = "bigrams" if size == 2 else "unigrams"
-    elif size == 2:
+        return "bigrams" if size == 2 else "unigrams"
+    if size == 2:
         raise RequestError("topics are assigned to single words, not to word pairs")
-    else:
-        name = "topic_words" if size == 1 or corpus.topics is None else "topics"
+    return "topic_words" if size == 1 or corpus.topics is None else "topics"
+
+
+def _source(corpus: Corpus, what: Occurrences, splits: Sequence[str]) -> DataFrame:
+    name = _source_name(corpus, what, splits)
     table = getattr(corpus, name)
     if table is None:
         raise RequestError(f"the corpus has no table of {name.replace('_', ' ')}")

@@ -4,7 +4,8 @@
     bigrams           files by first word, and their rows by second word: a search by the first
                       reads a few files, and one by the second a row group of each
     words_by_document the unigrams again, with a folder for each range of document ids: a word
-                      table reads the ranges of its documents
+                      table reads the ranges of its documents. Pairs and topic words can have
+                      such a copy too
     catalog           a folder for each range of ids, so that a change rewrites only its own, and
                       within it buckets by id, so that a join with counts never shuffles it
 """
@@ -12,11 +13,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.errors import RequestError
 from wordtide.functions.logic import any_of
 from wordtide.operators.encoding import word_id_columns
 from wordtide.operators.lookup import Lookup
@@ -24,6 +26,12 @@ from wordtide.store import Store
 from wordtide.tables import RANGE, Arranged, Buckets, range_of
 
 BY_DOCUMENT = "words_by_document"
+# The count tables that can have a copy by document, and the names of those copies.
+COPIES = {
+    "unigrams": BY_DOCUMENT,
+    "bigrams": "pairs_by_document",
+    "topic_words": "topic_words_by_document",
+}
 IDS_PER_RANGE = 32_768
 DOCUMENTS_PER_BUCKET = 1_000_000
 ROW_GROUP_BYTES = 4 * 2**20
@@ -33,8 +41,14 @@ _FEWEST_BUCKETS = 8
 _MOST_PUSHED_SPANS = 32
 
 
-def declare(store: Store, by_document: bool = True, ids_per_range: int = IDS_PER_RANGE) -> None:
-    """Record how a new corpus is laid out."""
+def declare(
+    store: Store, by_document: bool | Collection[str] = True, ids_per_range: int = IDS_PER_RANGE
+) -> None:
+    """Record how a corpus is laid out. `by_document` names tables; True is the unigrams."""
+    if not isinstance(by_document, bool):
+        if not set(by_document) <= set(COPIES):
+            raise RequestError(f"only {', '.join(COPIES)} can be stored by document")
+        by_document = sorted(set(by_document))
     store.properties["placement"] = {"by_document": by_document, "ids_per_range": ids_per_range}
 
 
@@ -43,6 +57,17 @@ def declared(store: Store) -> dict:
     return store.properties.get("placement", {"by_document": False, "ids_per_range": IDS_PER_RANGE})
 
 
+def copied_tables(store: Store) -> list[str]:
+    """The count tables whose rows are also stored by document, as soon as there are any."""
+    by_document = declared(store)["by_document"]
+    return ["unigrams"] if by_document is True else by_document or []
+
+
+def with_copies(store: Store, tables: Collection[str]) -> list[str]:
+    """The tables, and those of their copies that the store has."""
+    return [*tables, *(COPIES[table] for table in tables if COPIES.get(table) in store)]
+
+
 def arrange(store: Store, table: str, rows: DataFrame, shuffle: bool = True) -> Arranged:
     """Rows to add to a table, in its order. Without `shuffle`, counts stay in their partitions.
 
@@ -52,7 +77,7 @@ def arrange(store: Store, table: str, rows: DataFrame, shuffle: bool = True) ->
         return _in_buckets(store, rows, store.buckets(table))
     if not (words := word_id_columns(rows)) or "doc_id" not in rows.columns:
         return Arranged(rows.hint("rebalance") if shuffle else rows)
-    if table == BY_DOCUMENT:
+    if table in COPIES.values():
         rows = rows.withColumn(RANGE, _range(store)).orderBy(RANGE, "doc_id", *words)
     else:
         rows = rows.repartitionByRange(*words, "doc_id") if shuffle else rows
@@ -75,18 +100,17 @@ def whole_catalog(store: Store, rows: DataFrame, n_documents: int) -> Arranged:
 
 def copies(store: Store, written: Mapping[str, DataFrame]) -> dict[str, Arranged]:
     """What must be stored along with the counts that were just `written`."""
-    if "unigrams" not in written or not declared(store)["by_document"]:
-        return {}
-    return {BY_DOCUMENT: arrange(store, BY_DOCUMENT, written["unigrams"])}
+    copied = {COPIES[table]: written[table] for table in copied_tables(store) if table in written}
+    return arrange_all(store, copied)
 
 
-def words_of(store: Store, documents: DataFrame) -> DataFrame:
-    """The unigrams of at least the stored `documents`. Other ranges are not even listed."""
-    spans = _spans(store, BY_DOCUMENT, documents)
-    rows = store.read(BY_DOCUMENT, [s for s in store.slices(BY_DOCUMENT) if range_of(s) in spans])
-    if len(spans) > _MOST_PUSHED_SPANS:
-        return rows
-    return rows.where(any_of(F.col("doc_id").between(*span) for span in spans.values()))
+def words_of(store: Store, documents: DataFrame, tables: Collection[str]) -> dict[str, DataFrame]:
+    """The rows of at least the stored `documents`, for those of the tables that have a copy.
+
+    Other ranges are not even listed.
+    """
+    copied = [table for table in tables if COPIES.get(table) in store]
+    return {table: _ranges_of(store, COPIES[table], documents) for table in copied}
 
 
 def slices_holding(store: Store, table: str, keys: Lookup) -> list[str]:
@@ -102,6 +126,14 @@ def slices_holding(store: Store, table: str, keys: Lookup) -> list[str]:
     return sorted(name for (name,) in holding.collect())
 
 
+def _ranges_of(store: Store, copy: str, documents: DataFrame) -> DataFrame:
+    spans = _spans(store, copy, documents)
+    rows = store.read(copy, [name for name in store.slices(copy) if range_of(name) in spans])
+    if len(spans) > _MOST_PUSHED_SPANS:
+        return rows
+    return rows.where(any_of(F.col("doc_id").between(*span) for span in spans.values()))
+
+
 def _spans(store: Store, table: str, documents: DataFrame) -> dict[int, list[int]]:
     """The least and the greatest of the documents' ids in each of the table's ranges."""
     by_range = documents.groupBy(_range(store, store.buckets(table)))

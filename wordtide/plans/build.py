@@ -49,14 +49,15 @@ class BuildOptions:
         bigrams: Whether to store word pairs, which phrase searches need.
         token_pattern: The Java regular expression that a token matches.
         by_document: Whether to keep a second copy of the unigrams, from which the word table of
-            a few documents is read without scanning the others. It changes no answer.
+            a few documents is read without scanning the others. It changes no answer. It may also
+            name the tables to copy; see `wordtide.plans.maintenance.index_by_document`.
         ids_per_range: How many consecutive documents share a folder of that copy.
     """
 
     vocabulary_size: int | Literal["default"] | None = "default"
     bigrams: bool = True
     token_pattern: str = TOKEN_PATTERN
-    by_document: bool = True
+    by_document: bool | tuple[str, ...] = True
     ids_per_range: int = placement.IDS_PER_RANGE
 
 

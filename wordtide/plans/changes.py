@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from wordtide import placement
 from wordtide.operators.categories import changed_counts, rank_changed_categories
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lengths import add_lengths
-from wordtide.operators.lookup import Lookup
+from wordtide.operators.lookup import Lookup, look_up
 from wordtide.plans import layout
 from wordtide.session import materialize, run_together
 from wordtide.store import Store
@@ -23,6 +23,9 @@ from wordtide.tables import range_of
 # A range of the catalog that has gathered so many slices is rewritten with the next change.
 MOST_SLICES = 8
 
+# The table of the withdrawn documents that have left the catalog, but no other table yet.
+UNPURGED = "unpurged"
+
 
 def stage_changes(
     store: Store,
@@ -93,5 +96,25 @@ def stage_removal(store: Store, tables: Iterable[str], documents: DataFrame) ->
     store.stage(append=arranged, instead_of=rewritten)
 
 
+def stage_purge(
+    store: Store, leaving: DataFrame | None = None, spared: Collection[str] = ()
+) -> None:
+    """Stage the tables without the rows of `UNPURGED` documents, nor of stored ones now `leaving`.
+
+    The caller answers for the `spared` tables, as when it rewrites them anyway.
+    """
+    if documents := [rows for rows in (store.get(UNPURGED), leaving) if rows is not None]:
+        store.forget(UNPURGED)
+        tables = set(store.tables) - {"catalog", "withdrawn", *spared}
+        stage_removal(store, tables, union_all(documents))
+
+
+def without_withdrawn(store: Store, counts: DataFrame) -> DataFrame:
+    """Stored counts as a purge would leave them, for jobs that do not join them to the catalog."""
+    if UNPURGED not in store:
+        return counts
+    return look_up(counts, store.read(UNPURGED).select("doc_id"), "doc_id", "left_anti")
+
+
 def _ids_of(*tables: DataFrame | None) -> DataFrame:
     return union_all(table.select("doc_id") for table in tables if table is not None)

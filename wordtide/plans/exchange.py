@@ -86,7 +86,7 @@ def load_encoded_counts(
 
     run_into_store(lines, target, name, load).awaitTermination()
     if replace:
-        store.forget("unigrams", "bigrams", placement.BY_DOCUMENT, "arrivals", "rejected_lines")
+        store.forget(*placement.with_copies(store, ENCODED_COUNTS), "arrivals", "rejected_lines")
         emptied = placement.whole_catalog(store, uncounted(catalog), catalog.count())
         store.stage({"catalog": emptied})
         store.publish(target, keep_others=True)

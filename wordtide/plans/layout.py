@@ -6,6 +6,7 @@
     bigrams      doc_id, word1_id, word2_id, freq
     categories   field_name, category, n_docs, category_id
     withdrawn    filename, doc_id
+    unpurged     the same, for those whose counts are still stored
 
 Beside them lie the supplements and whatever a job set aside. The store's properties hold the
 declared `fields`, the `supplements`, the `token_pattern` and the `vocabulary_size`. See

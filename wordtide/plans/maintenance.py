@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide import placement
@@ -11,6 +13,7 @@ from wordtide.operators.ngrams import add_up
 from wordtide.operators.profiling import profile_fields
 from wordtide.operators.vocabulary import with_match_keys
 from wordtide.plans import layout
+from wordtide.plans.changes import UNPURGED, stage_purge, without_withdrawn
 from wordtide.store import Store
 
 
@@ -19,16 +22,19 @@ def compact_store(spark: SparkSession, folder: str) -> Store:
 
     Counts get one row per document and n-gram, in word order, and the catalog as many buckets as
     it has come to need. No id, mark or answer changes, so a stream can go on afterwards. The old
-    tables stay in use until the merged ones are all complete.
+    tables stay in use until the merged ones are all complete. Deferred withdrawals are purged in
+    the same pass over the counts.
     """
     store = Store(spark, folder)
-    scattered = set(store.tables) - {"catalog", "arrivals", placement.BY_DOCUMENT}
-    merged = {name: store.read(name) for name in scattered if len(store.parts(name)) > 1}
-    compacted = store.properties.setdefault("compacted", {})
+    merged, compacted = {}, store.properties.setdefault("compacted", {})
     counts = {name: store.read(name) for name in ("unigrams", "bigrams") if name in store}
     for name, rows in counts.items():
-        if store.parts(name) != compacted.get(name):
-            merged[name] = add_up(rows, "doc_id", *encoding.word_id_columns(rows))
+        if store.parts(name) != compacted.get(name) or UNPURGED in store:
+            kept = without_withdrawn(store, rows)
+            merged[name] = add_up(kept, "doc_id", *encoding.word_id_columns(rows))
+    stage_purge(store, spared=placement.with_copies(store, counts))
+    others = set(store.tables) - {"catalog", "arrivals", *counts, *placement.COPIES.values()}
+    merged |= {name: store.read(name) for name in others if len(store.parts(name)) > 1}
     tables = placement.arrange_all(store, merged)
     if "arrivals" in store or len(store.parts("catalog")) > 1:
         size = store.read("catalog").count()
@@ -40,6 +46,21 @@ def compact_store(spark: SparkSession, folder: str) -> Store:
     return store
 
 
+def index_by_document(spark: SparkSession, folder: str, tables: Collection[str]) -> Store:
+    """Keep a copy by document of just these among `unigrams`, `bigrams` and `topic_words`.
+
+    A request that lists all words, pairs or topic words of a few documents then reads only their
+    ranges. Each copy takes about as much space as its table, and changes no answer. Missing ones
+    are written from the stored counts, and every later job keeps them up to date.
+    """
+    store = Store(spark, folder)
+    placement.declare(store, tables, placement.declared(store)["ids_per_range"])
+    store.forget(*(copy for table, copy in placement.COPIES.items() if table not in tables))
+    missing = [name for name in tables if name in store and placement.COPIES[name] not in store]
+    store.commit(placement.copies(store, {name: store.read(name) for name in missing}))
+    return store
+
+
 def store_vocabulary(folder: str, vocabulary: DataFrame) -> Store:
     """Store a vocabulary with all its match keys, so that no search has to compute stems."""
     store = Store(vocabulary.sparkSession, folder)
@@ -49,7 +70,7 @@ def store_vocabulary(folder: str, vocabulary: DataFrame) -> Store:
 
 def summarize_counts(store: Store) -> DataFrame:
     """`summarize_documents` over the stored count tables, for the documents that have counts."""
-    stacked = encoding.stack_counts(store)
+    stacked = without_withdrawn(store, encoding.stack_counts(store))
     if len(store.folders("unigrams")) > 1:
         stacked = add_up(stacked, "doc_id", "word1_id", "word2_id")
     return encoding.summarize_documents(stacked)

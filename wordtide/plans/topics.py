@@ -24,7 +24,7 @@ from wordtide.models.topic_shares import divide_exactly, estimate_shares, model_
 from wordtide.models.topics import TopicOptions, divide_counts, learn_model
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.operators.ngrams import add_up
-from wordtide.plans.changes import stage_removal
+from wordtide.plans.changes import stage_removal, without_withdrawn
 from wordtide.session import materialize, scratch_scope
 from wordtide.store import Store
 
@@ -61,7 +61,7 @@ def add_topics(folder: str, topic_words: DataFrame, rounds: int = 10) -> Store:
         for table, key in (("catalog", "doc_id"), ("vocabulary", "word_id")):
             ids = Lookup.of(store.read(table).select(key))
             known = ids.join(known, key, "left_semi", keys_like=topic_words)
-        store.forget(*_COUNT_TABLES)
+        store.forget(*placement.with_copies(store, _COUNT_TABLES))
         by_word = _stage_counts(store, known.withColumn("freq", F.col("freq").cast("double")))
         model, topics = model_from_counts(by_word.withColumnRenamed("word_id", "word"))
         store.properties["topics"] = asdict(_Rule(topics, refinements=rounds - 1))
@@ -90,7 +90,7 @@ def learn_topics(
         counts = materialize(add_up(kept, "doc_id", "word"), "topic-input")
         model, shares = learn_model(counts, "doc_id", options)
         model = store.stage({"topic_model": model})["topic_model"]
-        store.forget(*_COUNT_TABLES)
+        store.forget(*placement.with_copies(store, _COUNT_TABLES))
         divided = divide_counts(kept, materialize(shares, "shares"), model, "doc_id", options)
         _stage_counts(store, divided)
         rule = _Rule(list(range(options.n_topics)), options.iterations, documents, options.seed)
@@ -108,7 +108,8 @@ def update_topic_model(spark: SparkSession, folder: str) -> Store:
     store = Store(spark, folder)
     rule = _rule(store)
     with scratch_scope(spark):
-        model, topics = model_from_counts(_with_model_words(store, store.read("topic_words")))
+        counts = without_withdrawn(store, store.read("topic_words"))
+        model, topics = model_from_counts(_with_model_words(store, counts))
         store.properties["topics"] = asdict(replace(rule, topics=topics))
         store.commit({"topic_model": model.toDF(*store.read("topic_model").columns)})
     return store
@@ -147,7 +148,7 @@ def extend_topics(store: Store, unigrams: DataFrame, recounted: DataFrame | None
         ids = materialize(recounted.select("doc_id"), "recounted")
         # The small table tells whether the large one needs to be searched at all.
         if placement.slices_holding(store, "topics", Lookup.of(ids)):
-            stage_removal(store, _COUNT_TABLES, ids)
+            stage_removal(store, placement.with_copies(store, _COUNT_TABLES), ids)
 
     rule, model = _rule(store), store.read("topic_model").toDF("word", "weights")
     if rule.documents != _Rule.documents:
@@ -192,6 +193,7 @@ def _with_model_words(store: Store, counts: DataFrame) -> DataFrame:
 
 def _stage_counts(store: Store, topic_words: DataFrame) -> DataFrame:
     sums = {"topic_words": add_up(topic_words, "doc_id", "word_id", "topic").where("freq > 0")}
-    by_word = store.stage(append=placement.arrange_all(store, sums))["topic_words"]
-    store.stage(append={"topics": add_up(by_word, "doc_id", "topic")})
-    return by_word
+    written = store.stage(append=placement.arrange_all(store, sums))
+    by_topic = add_up(written["topic_words"], "doc_id", "topic")
+    store.stage(append={"topics": by_topic, **placement.copies(store, written)})
+    return written["topic_words"]

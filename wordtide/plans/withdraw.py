@@ -11,7 +11,7 @@ from wordtide.corpus import Corpus
 from wordtide.errors import RequestError
 from wordtide.functions.collation import Collation
 from wordtide.operators.tallies import DocumentTally
-from wordtide.plans.changes import stage_changes, stage_removal
+from wordtide.plans.changes import UNPURGED, stage_changes, stage_purge
 from wordtide.request import Selection, read_collation
 from wordtide.session import materialize, scratch_scope
 from wordtide.store import Store
@@ -22,14 +22,19 @@ def withdraw_documents(
     folder: str,
     limits: Mapping[str, Any],
     collation: Collation | str = Collation.INSENSITIVE,
+    defer: bool = False,
 ) -> Store:
     """Remove the documents that a search with these `limits` finds, in one commit.
 
     They lose their records and their rows in every other table, and the category dictionaries
     follow. The table `withdrawn` keeps each one's `filename` and `doc_id`, so that the id is never
     given out again and no later delivery brings the document back. The vocabulary stays as it is.
-    Where nothing matches, nothing is written. Replaced files stay for readers of earlier commits,
-    until a retention job expires `Store.unused_folders`.
+    Where nothing is left to remove, nothing is written. Replaced files stay for readers of earlier
+    commits, until a retention job expires `Store.unused_folders`.
+
+    Counts lie in word order, so removing even one document's may rewrite them all. With `defer`,
+    only the catalog changes. That takes the documents out of every answer at once, but their other
+    rows stay stored until `purge_withdrawn`, a compaction or a withdrawal that is not deferred.
 
     Raises:
         RequestError: If the limits are or hold an empty list or object. In a search that is no
@@ -44,10 +49,23 @@ def withdraw_documents(
         tally = DocumentTally(corpus, [selection], read_collation(collation))
         matches = tally.rows.where(tally.includes(selection)).select("filename", "doc_id")
         leaving = materialize(matches, "withdrawn")
-        if not leaving.isEmpty():
-            stage_removal(store, set(store.tables) - {"catalog", "withdrawn"}, leaving)
-            stage_changes(store, removed=leaving)
-            store.commit(append={"withdrawn": leaving})
+        if leaving.isEmpty():
+            return store if defer else purge_withdrawn(spark, folder)
+        if defer:
+            store.stage(append={UNPURGED: leaving})
+        else:
+            stage_purge(store, leaving)
+        stage_changes(store, removed=leaving)
+        store.commit(append={"withdrawn": leaving})
+    return store
+
+
+def purge_withdrawn(spark: SparkSession, folder: str) -> Store:
+    """Remove what all deferred withdrawals left stored, in one pass and one commit, if any did."""
+    store = Store(spark, folder)
+    if UNPURGED in store:
+        stage_purge(store)
+        store.commit()
     return store
 
 

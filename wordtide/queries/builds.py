@@ -13,7 +13,7 @@ from wordtide.operators.encoding import stack_counts, summarize_documents
 from wordtide.operators.ngrams import add_up
 from wordtide.operators.tallies import catalog_with
 from wordtide.plans import append, layout, withdraw
-from wordtide.plans.maintenance import describe_documents, summarize_counts
+from wordtide.plans.maintenance import describe_documents, index_by_document, summarize_counts
 from wordtide.plans.metadata import merge_records
 from wordtide.plans.requests import find_documents
 from wordtide.queries.periodicals import (
@@ -146,6 +146,18 @@ def stored_word_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_named("request", {"documents": documents, "authors": authors})
 
 
+def stored_phrase_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index a stored corpus's pairs by document, and compare two authors phrase by phrase."""
+    folder = built_from_texts(spark, data_dir).root
+    return count(
+        Corpus.from_store(index_by_document(spark, folder, ["unigrams", "bigrams"])),
+        limits={"author": "vanaboba, dalur"},
+        compare_limits={"author": "wiloharu, hihis"},
+        groups=["bigram1", "bigram2"],
+        measures=["WordCount", "TotalWords", "Dunning"],
+    )
+
+
 def stored_word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a corpus, and count each genre's pairs that end in "railway", and that start so."""
     return count_named_series(
@@ -169,3 +181,20 @@ def withdraw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     described = layout.registry(store).join(kept, "doc_id", "left").join(left, "doc_id", "left")
     filled = described.fillna({"outcome": "withdrawn", "nwords": 0, "nbigrams": 0})
     return filled.select("filename", "doc_id", *filled.columns[2:])
+
+
+def purge_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw those documents on two notices, and purge the counts of both in one pass.
+
+    Each id has the words that were stored under it before the purge, and those that are left.
+    """
+    folder = built_from_texts(spark, data_dir).root
+    for limits in ({"genre": "advertisement"}, {"pub_date_year": {"$gte": 1930}}):
+        deferred = withdraw.withdraw_documents(spark, folder, limits, defer=True)
+    purged = withdraw.purge_withdrawn(spark, folder)
+    kept = purged.read("catalog").select("filename", "doc_id")
+    described = union_named("outcome", {"kept": kept, "withdrawn": purged.read("withdrawn")})
+    for name, store in (("nwords_before", deferred), ("nwords", purged)):
+        lengths = add_up(store.read("unigrams"), "doc_id").withColumnRenamed("freq", name)
+        described = described.join(lengths, "doc_id", "left")
+    return described.select("filename", "doc_id", "outcome", "nwords_before", "nwords").fillna(0)

@@ -129,6 +129,16 @@ FROM used GROUP BY filename, unigram
 UNION ALL
 SELECT 'authors', NULL, unigram, word_count, total_words, NULL, dunning FROM {scored("compared")}"""
 
+STORED_PHRASE_TABLES = f"""WITH {TOKENIZED}, {vocabulary()},
+compared AS (
+    SELECT {folded("word1")} AS bigram1, {folded("word2")} AS bigram2,
+        count(*) FILTER (lower(author) = 'vanaboba, dalur') AS word_count,
+        count(*) FILTER (lower(author) = 'wiloharu, hihis') AS total_words
+    FROM docs JOIN pairs USING (filename)
+    JOIN vocabulary a ON a.word = word1 JOIN vocabulary b ON b.word = word2
+    WHERE lower(author) IN ('vanaboba, dalur', 'wiloharu, hihis') GROUP BY ALL)
+SELECT bigram1, bigram2, word_count, total_words, dunning FROM {scored("compared")}"""
+
 STORED_WORD_NEIGHBOURS = f"""WITH {TOKENIZED}, {vocabulary()},
 kept AS (
     SELECT filename, genre, lower(word1) AS bigram1, lower(word2) AS bigram2
@@ -150,3 +160,9 @@ authors AS (
 SELECT filename, position AS doc_id, if(kept.doc_id IS NULL, 'withdrawn', 'kept') AS outcome,
     author_id, coalesce(nwords, 0) AS nwords, coalesce(nbigrams, 0) AS nbigrams, max_word_id
 FROM docs LEFT JOIN kept USING (filename) LEFT JOIN authors ON authors.author = kept.author"""
+
+PURGE_WITHDRAWALS = f"""WITH {DOCS}
+SELECT filename, doc_id,
+    if(lower(genre) = 'advertisement' OR docs.year >= 1930, 'withdrawn', 'kept') AS outcome,
+    built.nwords AS nwords_before, if(outcome = 'kept', built.nwords, 0) AS nwords
+FROM ({BUILD_CORPUS}) built JOIN docs USING (filename)"""

@@ -24,6 +24,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "nwords", "nbigrams", "distinct_words")
 
 
+def stream_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`stream_ingest` for a supplier who sends some texts again, which then count only once."""
+    texts, folder = stream(spark, data_dir, "texts"), _corpus_without_counts(spark, data_dir)
+    ingest_texts(texts, folder, skip_repeats=True).awaitTermination()
+    counted = summarize_counts(Store(spark, folder))
+    return counted.select("doc_id", "nwords", "nbigrams", "distinct_words")
+
+
 def stream_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode arriving word counts under the kept ids, and describe each document that got any."""
     folder = _corpus_without_counts(spark, data_dir)

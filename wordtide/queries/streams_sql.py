@@ -11,14 +11,19 @@ from wordtide.queries.periodicals_sql import (
     member,
     text_words,
 )
-from wordtide.queries.text_sql import ENCODED
+from wordtide.queries.text_sql import ENCODED, ENCODED_WORDS
 
-STREAM_INGEST = f"""WITH {ENCODED}
+_DISTINCT_TEXT_WORDS = text_words("(SELECT DISTINCT * FROM texts)")
+_PENDING_SUMMARIES = """
 SELECT doc_id, (sum(freq) FILTER (word2_id IS NULL))::BIGINT AS nwords,
     coalesce(sum(freq) FILTER (word2_id IS NOT NULL), 0)::BIGINT AS nbigrams,
     count(*) FILTER (word2_id IS NULL) AS distinct_words
 FROM encoded JOIN text_ids USING (doc_id) WHERE NOT completed GROUP BY doc_id"""
 
+STREAM_INGEST = f"WITH {ENCODED} {_PENDING_SUMMARIES}"
+
+STREAM_DISTINCT_TEXTS = f"WITH {_DISTINCT_TEXT_WORDS}, {ENCODED_WORDS} {_PENDING_SUMMARIES}"
+
 STREAM_FEATURE_COUNTS = f"""WITH {SUPPLIED_WORDS}
 SELECT doc_id, sum(n)::BIGINT AS nwords, count(*) AS distinct_words,
     first(word_id ORDER BY n DESC, word_id) AS top_word_id
@@ -27,7 +32,7 @@ FROM (
     FROM words JOIN text_ids USING (filename) JOIN word_list USING (word) GROUP BY ALL)
 GROUP BY doc_id"""
 
-STREAM_WORD_TREND = f"""WITH {DOCS}, {text_words("(SELECT DISTINCT * FROM texts)")}
+STREAM_WORD_TREND = f"""WITH {DOCS}, {_DISTINCT_TEXT_WORDS}
 SELECT year, word_count, text_count, total_words, {PER_MILLION}
 FROM {grouped("year", "lower(word) = 'telegraph'", "filename IN (SELECT filename FROM texts)")}"""
 

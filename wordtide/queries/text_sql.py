@@ -28,8 +28,7 @@ SELECT filename, count(word) AS n_tokens, count(word_id) AS nwords,
     {rate("nwords", "n_tokens")} AS coverage
 FROM docs LEFT JOIN words USING (filename) LEFT JOIN vocabulary USING (word) GROUP BY filename"""
 
-ENCODED = f"""{text_words()},
-encoded AS (
+ENCODED_WORDS = """encoded AS (
     SELECT doc_id, word_id AS word1_id, NULL::BIGINT AS word2_id, count(*) AS freq
     FROM words JOIN text_ids USING (filename) JOIN word_list USING (word) GROUP BY ALL
     UNION ALL
@@ -37,4 +36,6 @@ encoded AS (
     FROM pairs JOIN text_ids USING (filename)
     JOIN word_list a ON a.word = word1 JOIN word_list b ON b.word = word2 GROUP BY ALL)"""
 
+ENCODED = f"{text_words()},\n{ENCODED_WORDS}"
+
 ENCODE_NGRAMS = f"WITH {ENCODED} SELECT * FROM encoded"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide import placement
+from wordtide.errors import StoreError
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lookup import look_up
 from wordtide.session import materialize, scratch_scope
@@ -46,9 +47,14 @@ def run_into_store(
 
     If the stream `has_state`, Spark saves that while it computes a batch. So each batch is then
     computed exactly once, whole, and also when it is a replay.
+
+    Raises:
+        StoreError: If the stream has run before, and did not have state as it has now.
     """
     fresh = {"checkpoint": f"_streams/{name}-{uuid.uuid4().hex[:12]}", "last_batch": -1}
     progress = store.properties.setdefault("streams", {}).setdefault(name, fresh)
+    if progress.setdefault("has_state", has_state) != has_state:
+        raise StoreError(f"the stream '{name}' cannot change whether it remembers earlier rows")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         is_new = batch_id > progress["last_batch"]

@@ -18,13 +18,21 @@ from wordtide.plans.arrivals import stage_arrivals
 from wordtide.sources.counts import counted_words
 from wordtide.store import Store
 from wordtide.streaming.batches import run_into_store
+from wordtide.streaming.state import first_arrivals, state_on_disk
 
 
-def ingest_texts(texts: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def ingest_texts(
+    texts: DataFrame, folder: str, every: str | None = None, skip_repeats: bool = False
+) -> StreamingQuery:
     """Encode a stream of `(filename, text)` rows for documents that are not yet completed.
 
     Receiving rows does not complete a document, whatever upkeep runs between two batches.
     The table `deliveries` records each batch's filenames; skipped ones have no `doc_id`.
+
+    For a source that may deliver a row more than once, `skip_repeats` ignores a text that this
+    stream has had under the same filename, however long ago. Spark's state store remembers a digest
+    of each, and a batch looks up only its own, for one shuffle of its texts. The choice is fixed by
+    the corpus's first batch.
     """
     store = Store(texts.sparkSession, folder)
     pending = encoding.doc_id_lookup(store.read("catalog").where(~F.col("completed")))
@@ -36,7 +44,12 @@ def ingest_texts(texts: DataFrame, folder: str, every: str | None = None) -> Str
         deliveries = encoding.count_by_filename(batch, documents.table)
         stage_arrivals(store, encoded, deliveries=deliveries)
 
-    return run_into_store(texts, store, "texts", stage, every)
+    if not skip_repeats:
+        return run_into_store(texts, store, "texts", stage, every)
+    digested = texts.select("filename", "text", F.unhex(F.sha2("text", 256)).alias("_digest"))
+    fresh = first_arrivals(digested, ["filename", "_digest"]).drop("_digest")
+    with state_on_disk(store.spark):
+        return run_into_store(fresh, store, "texts", stage, every, has_state=True)
 
 
 def ingest_feature_counts(
