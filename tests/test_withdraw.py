@@ -85,11 +85,15 @@ def test_deferred_withdrawals_change_every_answer_and_no_count_table(spark, corp
 def test_a_batch_of_requests_sees_no_document_whose_purge_is_deferred(spark, corpus_folder):
     store = withdraw_documents(spark, corpus_folder, {"author": "ames"}, defer=True)
     kept = [d for d in DOCUMENTS if d["author"] not in ("Ames", "AMES")]
-    request = {"search_limits": {"word": "cat"}, "groups": [], "counttype": "WordsPerMillion"}
+    requests = [
+        {"search_limits": {"word": "cat"}, "groups": [], "counttype": ["WordsPerMillion"]},
+        {"search_limits": {}, "groups": ["unigram"], "counttype": ["WordCount"]},
+    ]
     corpus = Corpus.from_store(store)
-    batch = frame(spark, "request string", [(json.dumps(request),)])
+    batch = frame(spark, "request string", [(json.dumps(request),) for request in requests])
     answers = answer_requests(corpus, materialize(validate_requests(corpus, batch), "requests"))
-    assert_rows(answers.selectExpr("measure_values[0]"), expected_rows(request, kept))
+    expected = [(float(row[-1]),) for request in requests for row in expected_rows(request, kept)]
+    assert_rows(answers.selectExpr("measure_values[0]"), expected)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
