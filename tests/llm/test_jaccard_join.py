@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import AWKWARD_TEXTS, documents, untidy, words
 from tests.support import assert_rows, frame
@@ -161,3 +162,28 @@ def test_components_that_span_many_tasks(spark, monkeypatch):
     sizes = {name: list(names.values()).count(name) for name in set(names.values())}
     found = connected_components(frame(spark, "a long, b long", links))
     assert_rows(found, [(node, name, sizes[name]) for node, name in names.items()])
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """The number of rows in each table that the test broadcasts."""
+    sizes, broadcast = [], F.broadcast
+
+    def noted(table):
+        sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", noted)
+    return sizes
+
+
+def triplets(spark):
+    """Ids from -300 to 299, of which every three are a text, its copy and a near copy."""
+    texts = {n: words(str(n // 3), 30) + ["end"] * (n % 3 // 2) for n in range(-300, 300)}
+    return frame(spark, "doc_id long, text string", [(n, " ".join(t)) for n, t in texts.items()])
+
+
+def test_grouping_broadcasts_only_a_bit_for_each_document(spark, broadcast_rows):
+    groups = near_duplicate_groups(triplets(spark)).select("doc_id", "component_id")
+    assert_rows(groups, [(n, n - n % 3) for n in range(-300, 300)])
+    assert max(broadcast_rows) <= 10
