@@ -187,3 +187,9 @@ def test_grouping_broadcasts_only_a_bit_for_each_document(spark, broadcast_rows)
     groups = near_duplicate_groups(triplets(spark)).select("doc_id", "component_id")
     assert_rows(groups, [(n, n - n % 3) for n in range(-300, 300)])
     assert max(broadcast_rows) <= 10
+
+
+def test_dropping_broadcasts_only_a_bit_for_each_document(spark, broadcast_rows):
+    kept = drop_near_duplicates(triplets(spark)).select("doc_id")
+    assert_rows(kept, [(n,) for n in range(-300, 300, 3)])
+    assert max(broadcast_rows) <= 10
