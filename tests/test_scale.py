@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.small_library import REQUESTS, expected_rows
 from tests.support import assert_rows, frame, rows_of, settings
 from wordtide import Corpus, CountRequest, answer, count, session
+from wordtide.batch import sides as batch_sides
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.batch.scopes import Scopes
 from wordtide.operators import ranking, tallies
@@ -186,6 +187,27 @@ def test_one_parent_or_series_does_not_gather_its_rows_in_one_task(spark):
         assert places.total() >= 8000 and max(places.values()) < 0.3 * places.total()
 
 
+def test_alternative_terms_are_counted_without_a_row_for_their_documents(spark, monkeypatch):
+    sizes = []
+
+    def noted(rows, label):
+        stored = session.materialize(rows, label)
+        sizes.append(stored.count() if label == "cells" else 0)
+        return stored
+
+    monkeypatch.setattr(batch_sides, "materialize", noted)
+    n = 3000 * spark.sparkContext.defaultParallelism
+    catalog = spark.range(n).selectExpr("string(id) AS filename", "id", "9L AS nwords")
+    divisors = catalog.withColumn("word", F.explode(F.lit([2, 3, 5]))).where("id % word = 0")
+    corpus = Corpus(catalog, divisors.selectExpr("filename", "string(word)", "2L AS freq"))
+    limits, measures = {"word": ["2", "3", "5"]}, ["WordCount", "TextCount"]
+    asked = json.dumps({"search_limits": limits, "groups": [], "counttype": measures})
+    batch = validate_requests(corpus, frame(spark, "request string", [(asked,)]))
+    (row,) = answer_requests(corpus, session.materialize(batch, "test")).collect()
+    assert row.measure_values == [2 * 31 * n / 30, 22 * n / 30]
+    assert max(sizes) <= n / 1000
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

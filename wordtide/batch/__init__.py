@@ -7,7 +7,8 @@ requests in a server's logs. Here the requests stay rows:
     anchors    turns listed values and ranges into join keys
     scopes     finds which documents each different set of metadata limits covers
     postings   finds where each different term occurs, in one scan per count table
-    sides      joins the two into the base counts of each different side
+    sides      joins the two into the base counts of each different side, with `combinations`
+               for the terms that must meet document by document
     answers    pairs up each request's sides and derives its measures
     routing    does all that for each of several corpora
 
