@@ -98,7 +98,7 @@ def test_secrets(results, texts):
     ]
     for row, text in zip(results[queries.scan_secrets], texts.values(), strict=True):
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, least) in enumerate(rules)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least

@@ -90,6 +90,12 @@ def test_patterns_by_hand(text, spans):
     assert list(pattern_spans(text)) == spans
 
 
+def test_a_whole_match_starts_at_the_name_but_is_judged_by_its_value(tagger):
+    texts = pa.array([f'é😀 token = "{HEX}"', "password = abc"])
+    assert find_spans(texts, tagger, whole_matches=True)[0] == [("assign", 3, 44), ("hex", 12, 44)]
+    assert list(pattern_spans(texts[1].as_py(), whole_matches=True)) == []
+
+
 def test_the_tagger_adds_unseen_secrets_and_leaves_clean_text_alone(tagger):
     draw = random.Random("unseen")
     lines = ["curl -H 'Authorization: Bearer {}'", "use {} to log in", "MASTER_KEY={}", "pin := {}"]

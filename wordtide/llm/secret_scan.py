@@ -79,16 +79,19 @@ def fit_secret_tagger(docs: DataFrame, n_examples: int = 6000, context: int = 24
     return train_tagger(sample.to_pylist(), _LINES_PER_EXAMPLE * n_examples)
 
 
-def secret_spans(text: Column, tagger: Crf, confidence: float = CONFIDENCE) -> Column:
+def secret_spans(
+    text: Column, tagger: Crf, confidence: float = CONFIDENCE, whole_matches: bool = False
+) -> Column:
     """The secrets in a whole text as `(kind, start, end)`, by start and then in order of `KINDS`.
 
     Spans of different kinds may overlap. A null or empty text has none. A very long one is tagged a
     stretch at a time, to its end. Rows are treated one by one, so repeated ones are all reported.
+    An assignment's span is its value; with `whole_matches` it starts at the name before the value.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     def scan(texts: pa.Array) -> pa.Array:
-        found = find_spans(texts, tagger, confidence)
+        found = find_spans(texts, tagger, confidence, whole_matches)
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span_type))
 
     return map_text(text, scan, "array<struct<kind:string, start:long, end:long>>", STRETCH)
@@ -113,12 +116,13 @@ def redact_secrets(
 
 
 def find_spans(
-    texts: pa.Array, tagger: Crf, confidence: float = CONFIDENCE
+    texts: pa.Array, tagger: Crf, confidence: float = CONFIDENCE, whole_matches: bool = False
 ) -> dict[int, list[Span]]:
     """The ordered spans of each text that has any, by its row number."""
     any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_pylist()
-    found = defaultdict(list, {row: list(pattern_spans(texts[row].as_py())) for row in suspects})
+    matched = {row: list(pattern_spans(texts[row].as_py(), whole_matches)) for row in suspects}
+    found = defaultdict(list, matched)
     is_long = pc.greater(pc.binary_length(texts), STRETCH)
     for row, span in _tagged(pc.if_else(is_long, "", texts), tagger, confidence):
         found[row].append(span)
@@ -127,13 +131,13 @@ def find_spans(
     return {row: _without_repeats(spans) for row, spans in found.items() if spans}
 
 
-def pattern_spans(text: str) -> Iterator[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> Iterator[Span]:
     """For each kind, those of its leftmost non-overlapping matches that are long enough."""
     for kind, (pattern, least) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(match.lastindex)
             if end - start >= least:
-                yield Span(kind, start, end)
+                yield Span(kind, match.start() if whole_matches else start, end)
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int, int]]:
