@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.small_library import REQUESTS, expected_rows
 from tests.support import assert_rows, frame, rows_of, settings
-from wordtide import Corpus, CountRequest, answer, count, session
+from wordtide import Corpus, CountRequest, answer, build_corpus, count, session
 from wordtide.batch import sides as batch_sides
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.batch.scopes import Scopes
-from wordtide.operators import ranking, tallies
+from wordtide.operators import distribution, ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 
@@ -208,6 +208,30 @@ def test_alternative_terms_are_counted_without_a_row_for_their_documents(spark,
     assert max(sizes) <= n / 1000
 
 
+def numbered_texts(spark):
+    """Stored texts of 50 different words, each of which comes twice."""
+    words = "transform(sequence(0, 99), n -> string((id * 7 + n % 50) % 900))"
+    columns = "id AS line_no", "string(id) AS filename", f"concat_ws(' ', {words}) AS text"
+    return session.materialize(spark.range(400, numPartitions=1).selectExpr(*columns), "test")
+
+
+def with_small_tasks(monkeypatch, rows):
+    """Let the rows be three times as many as one task for each core may add up."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_task = distribution.estimated_bytes(rows) / (3 * cores)
+    monkeypatch.setattr(distribution, "BYTES_PER_SUMMING_TASK", per_task)
+    return cores
+
+
+def test_a_large_build_adds_up_its_counts_in_more_tasks(spark, tmp_path, monkeypatch):
+    texts = numbered_texts(spark)
+    cores = with_small_tasks(monkeypatch, texts)
+    store = build_corpus(str(tmp_path), texts.drop("text"), [], texts=texts.drop("line_no"))
+    assert_rows(store.read("unigrams").groupBy("freq").count(), [(2, 400 * 50)])
+    assert_rows(store.read("bigrams").groupBy("freq").count(), [(1, 400), (2, 400 * 49)])
+    assert len(store.read("bigrams").inputFiles()) > cores
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 # A Parquet file of up to this size may be one row group, which only one of its splits can read.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# So many bytes of compressed texts, tokens or counts make a little over a million rows.
+BYTES_PER_SUMMING_TASK = 4 * 2**20
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits. Large inputs are not shuffled."""
@@ -42,6 +47,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def summing_tasks(rows: DataFrame) -> int | None:
+    """How many tasks must share the rows for each to hold its sums, if more than there are cores.
+
+    Where most rows have a key of their own, as a document's word pairs do, adding them up before
+    the shuffle saves nothing, and takes memory for all that a split of the input expands to.
+    """
+    if rows.isStreaming:
+        return None
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size())]
+    n_tasks = math.ceil(sum(n for n in sizes if n < _UNKNOWN_BYTES) / BYTES_PER_SUMMING_TASK)
+    return n_tasks if n_tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows shuffled by `keys` to their `summing_tasks`, if they need any."""
+    n_tasks = summing_tasks(rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Give every row the columns of an ungrouped aggregate, as a scalar subquery and not a join."""
     total = totals.select(F.struct("*")).scalar()

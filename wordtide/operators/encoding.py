@@ -15,7 +15,7 @@ from wordtide.functions.logic import any_of
 from wordtide.functions.tokens import TOKEN_PATTERN
 from wordtide.operators.distribution import union_all
 from wordtide.operators.lookup import Lookup
-from wordtide.operators.ngrams import add_up, tokenized, word_pairs, words
+from wordtide.operators.ngrams import add_up_sparse, tokenized, word_pairs, words
 from wordtide.session import materialize
 from wordtide.store import Store
 
@@ -23,13 +23,15 @@ from wordtide.store import Store
 class WordCodec:
     """Translates between words and ids under one vocabulary.
 
-    A vocabulary of the usual size is broadcast, so tokens become integers, and are added up, before
-    anything is shuffled.
+    A vocabulary of the usual size is broadcast, so tokens become integers before anything is
+    shuffled. Unless `summed`, encoded rows may repeat, for a caller that adds them up itself.
     """
 
-    def __init__(self, vocabulary: DataFrame, pattern: str = TOKEN_PATTERN) -> None:
+    def __init__(
+        self, vocabulary: DataFrame, pattern: str = TOKEN_PATTERN, summed: bool = True
+    ) -> None:
         self._vocabulary = Lookup.of(vocabulary.select("word", "word_id"))
-        self._pattern = pattern
+        self._pattern, self._summed = pattern, summed
 
     def encode_texts(
         self, texts: DataFrame, documents: Lookup, bigrams: bool = True
@@ -59,7 +61,7 @@ class WordCodec:
             tables["bigrams"] = self.encode_bigrams(word_pairs(rows, [key]), key)
         if documents.is_small:
             return tables
-        # A registry that is too large to broadcast meets only the sums.
+        # A registry that is too large to broadcast meets only the encoded rows.
         return {
             name: documents.join(sums, key, keys_like=tokens).select("doc_id", *sums.columns[1:])
             for name, sums in tables.items()
@@ -67,14 +69,14 @@ class WordCodec:
 
     def encode_unigrams(self, counts: DataFrame, key: str = "doc_id") -> DataFrame:
         """Encode and add up `(key, word, freq)` rows, dropping unknown words."""
-        return add_up(self._vocabulary.join(counts, "word"), key, "word_id")
+        return self._counts(self._vocabulary.join(counts, "word"), key, "word_id")
 
     def encode_bigrams(self, counts: DataFrame, key: str = "doc_id") -> DataFrame:
         """Encode and add up `(key, word1, word2, freq)` rows whose words are both known."""
         known = counts
         for name in ("word1", "word2"):
             known = self._lookup(name).join(known, name, keys_like=counts)
-        return add_up(known, key, "word1_id", "word2_id")
+        return self._counts(known, key, "word1_id", "word2_id")
 
     def with_word_ids(self, rows: DataFrame, word: str) -> DataFrame:
         """Add the `word_id` of the column `word`; null for an unknown word."""
@@ -98,6 +100,9 @@ class WordCodec:
         )
         return looked_up.select(*counts.columns, reason.alias("reason"))
 
+    def _counts(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return add_up_sparse(rows, *keys) if self._summed else rows.select(*keys, "freq")
+
     def _with_words(self, counts: DataFrame, how: str) -> DataFrame:
         spelled = counts
         for name in word_id_columns(counts):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import TOKEN_PATTERN, ngrams, tokenize, with_successors
+from wordtide.operators.distribution import dealt_by
 
 
 def tokenized(
@@ -42,6 +43,11 @@ def add_up(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("freq").alias("freq"))
 
 
+def add_up_sparse(counts: DataFrame, *keys: str) -> DataFrame:
+    """`add_up` in bounded memory, for keys that seldom repeat, such as a document and a word."""
+    return add_up(dealt_by(counts.select(*keys, "freq"), *keys), *keys)
+
+
 def word_frequencies(texts: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
     """`(word, freq)` over all texts."""
     return add_up(words(texts, pattern=pattern), "word")

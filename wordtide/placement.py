@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from wordtide.errors import RequestError
 from wordtide.functions.logic import any_of
+from wordtide.operators.distribution import summing_tasks
 from wordtide.operators.encoding import word_id_columns
 from wordtide.operators.lookup import Lookup
+from wordtide.operators.ngrams import add_up
 from wordtide.store import Store
 from wordtide.tables import RANGE, Arranged, Buckets, range_of
 
@@ -92,6 +94,18 @@ def arrange_all(
     return {table: arrange(store, table, rows, shuffle) for table, rows in tables.items()}
 
 
+def arrange_sums(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, Arranged]:
+    """`arrange_all` for n-grams that may repeat, which the same shuffle serves to add up."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        words, n_tasks = word_id_columns(rows), summing_tasks(rows)
+        ranges = [n_tasks, *words, "doc_id"] if n_tasks else [*words, "doc_id"]
+        placed = rows.select("doc_id", *words, "freq").repartitionByRange(*ranges)
+        return add_up(placed, "doc_id", *words)
+
+    return arrange_all(store, {name: summed(rows) for name, rows in tables.items()}, shuffle=False)
+
+
 def whole_catalog(store: Store, rows: DataFrame, n_documents: int) -> Arranged:
     """A catalog that replaces the stored one, in as many buckets as its size calls for."""
     number = max(_FEWEST_BUCKETS, math.ceil(n_documents / DOCUMENTS_PER_BUCKET))

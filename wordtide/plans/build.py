@@ -199,7 +199,8 @@ class _Build:
         tokens, documents = stored["tokens"], stored["documents"]
         self._limit_vocabulary(DEFAULT_SIZE)
         self.stage(vocabulary=partial(self._vocabulary, ngrams.words(tokens)))
-        registry, codec = encoding.doc_id_lookup(documents), layout.word_codec(self._draft)
+        registry = encoding.doc_id_lookup(documents)
+        codec = layout.word_codec(self._draft, summed=False)
         counted = self._count(
             documents,
             codec.encode_tokens(tokens, registry, self._options.bigrams),
@@ -214,7 +215,7 @@ class _Build:
         self._limit_vocabulary(None)
         vocabulary = partial(self._vocabulary, words)
         stored = self.stage(documents=partial(self._documents, records), vocabulary=vocabulary)
-        documents, codec = stored["documents"], layout.word_codec(self._draft)
+        documents, codec = stored["documents"], layout.word_codec(self._draft, summed=False)
         encoded = {"unigrams": codec.encode_unigrams(encoding.with_doc_ids(words, documents))}
         if self._options.bigrams:
             pairs = encoding.with_doc_ids(counts.counted_pairs(features), documents)
@@ -242,7 +243,7 @@ class _Build:
     def _count(
         self, documents: DataFrame, encoded: dict[str, DataFrame], **reports: DataFrame
     ) -> dict[str, DataFrame]:
-        tables = placement.arrange_all(self._draft, encoded)
+        tables = placement.arrange_sums(self._draft, encoded)
         names = layout.categorical_names(self._draft)
         return self.stage(**tables, **reports, categories=lambda: rank_categories(documents, names))
 

@@ -107,9 +107,9 @@ def registry(store: Store) -> DataFrame:
     return known.unionByName(store.read("withdrawn")) if "withdrawn" in store else known
 
 
-def word_codec(store: Store) -> WordCodec:
+def word_codec(store: Store, summed: bool = True) -> WordCodec:
     """The encoder for the corpus's vocabulary and token pattern."""
-    return WordCodec(store.read("vocabulary"), token_pattern(store))
+    return WordCodec(store.read("vocabulary"), token_pattern(store), summed)
 
 
 def keeps_bigrams(store: Store) -> bool:
