@@ -14,6 +14,7 @@ from tests.support import assert_rows, frame, rows_of, settings
 from wordtide import Corpus, CountRequest, answer, build_corpus, count, session
 from wordtide.batch import sides as batch_sides
 from wordtide.batch.answers import answer_requests, validate_requests
+from wordtide.batch.postings import find_postings
 from wordtide.batch.scopes import Scopes
 from wordtide.operators import distribution, ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
@@ -232,6 +233,15 @@ def test_a_large_build_adds_up_its_counts_in_more_tasks(spark, tmp_path, monkeyp
     assert len(store.read("bigrams").inputFiles()) > cores
 
 
+def test_the_postings_of_a_large_corpus_are_added_up_in_more_tasks(spark, monkeypatch):
+    texts = numbered_texts(spark)
+    cores = with_small_tasks(monkeypatch, texts)
+    lookups = frame(spark, "lookup string", [(f"lowercase m- {word}",) for word in range(900)])
+    postings = find_postings(Corpus.from_texts(texts.select("filename"), texts), lookups)
+    assert_rows(postings.groupBy("hits").count(), [(2, 400 * 50)])
+    assert postings.rdd.getNumPartitions() >= 3 * cores
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)
