@@ -16,7 +16,7 @@ from wordtide.batch import sides as batch_sides
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.batch.postings import find_postings
 from wordtide.batch.scopes import Scopes
-from wordtide.operators import distribution, ranking, tallies
+from wordtide.operators import distribution, ngrams, ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 
@@ -242,6 +242,16 @@ def test_the_postings_of_a_large_corpus_are_added_up_in_more_tasks(spark, monkey
     assert postings.rdd.getNumPartitions() >= 3 * cores
 
 
+def test_only_the_ngrams_of_very_long_documents_are_shuffled(spark, plan_of, monkeypatch):
+    texts = frame(spark, "filename string, text string", [("a", "x y"), *[("b", "x y z")] * 9])
+    expected = [("a", 2, "x y", 1), ("b", 2, "x y", 9), ("b", 2, "y z", 9), ("b", 3, "x y z", 9)]
+    for per_task, is_shuffled in ((1000, False), (20, True)):
+        monkeypatch.setattr(ngrams, "GRAM_BYTES_PER_TASK", per_task)
+        counted = ngrams.ngram_counts(texts, [2, 3])
+        assert bool(re.search(r"hashpartitioning\(.*ngram", plan_of(counted))) == is_shuffled
+        assert_rows(counted, expected)
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

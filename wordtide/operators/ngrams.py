@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.tokens import TOKEN_PATTERN, ngrams, tokenize, with_successors
-from wordtide.operators.distribution import dealt_by
+from wordtide.operators.distribution import dealt_by, union_all
+from wordtide.operators.lookup import Lookup
+from wordtide.session import materialize
+
+# A task counts the n-grams of about so many bytes of text, over all sizes together.
+GRAM_BYTES_PER_TASK = 4 * 2**20
 
 
 def tokenized(
@@ -68,9 +74,26 @@ def unigram_counts(texts: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
 
 
 def ngram_counts(texts: DataFrame, sizes: Sequence[int], pattern: str = TOKEN_PATTERN) -> DataFrame:
-    """`(filename, gram_size, ngram, freq)`, where spaces join an n-gram's words."""
+    """`(filename, gram_size, ngram, freq)`, where spaces join an n-gram's words.
+
+    N-grams take many times the space of their text, so the texts are shuffled by filename and
+    counted where they arrive. Only a filename with too much text for one task is counted in
+    several, whose sums are then shuffled.
+    """
     sizes = sorted(set(sizes))
-    named = texts.where(F.col("filename") != "")
+    named, per_task = texts.where(F.col("filename") != ""), GRAM_BYTES_PER_TASK / len(sizes)
+    lengths = named.groupBy("filename").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
+    lengths = materialize(lengths, "text-lengths")
+    n_bytes = lengths.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / per_task))
+    long = Lookup.of(lengths.where(F.col("n_bytes") > per_task).select("filename"))
+    parts = [long.join(named, "filename", "left_anti").repartition(n_tasks, "filename")]
+    if not long.table.isEmpty():
+        parts.append(long.join(named, "filename", "left_semi").repartition(n_tasks))
+    return union_all(_count_ngrams(part, sizes, pattern) for part in parts)
+
+
+def _count_ngrams(named: DataFrame, sizes: Sequence[int], pattern: str) -> DataFrame:
     # With padding, the longest runs start at every token, and their prefixes are the shorter ones.
     padding = F.array_repeat(F.lit(None).cast("string"), sizes[-1] - sizes[0])
     tokens = named.select("filename", F.concat(tokenize("text", pattern), padding).alias("tokens"))
