@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import assert_rows, frame, rows_of, settings
+from tests.support import assert_rows, executed_nodes, frame, rows_of, settings
 from wordtide import Corpus, CountRequest, answer, count, learn_topics
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.models import topic_shares
 from wordtide.models.labels import NaiveBayes, fill_missing_labels, word_weights
 from wordtide.models.topics import TopicOptions, fit_topics
 from wordtide.operators import sketches
+from wordtide.operators.lookup import BROADCAST_LIMIT
 from wordtide.operators.ngrams import add_up
 from wordtide.session import materialize
 from wordtide.store import Store
@@ -101,6 +102,18 @@ def test_topic_shares_equal_a_plain_calculation(spark, monkeypatch, cells_in_tas
         assert_rows(topic_shares.list_shares(shares, topics), expected)
 
 
+def test_weights_are_not_sorted_and_a_partly_broadcast_model_gives_the_same_shares(spark):
+    counts = materialize(frame(spark, COUNTS, planted_counts()[1:]), "test")
+    supplied = counts.withColumn("topic", F.pmod(F.hash("filename"), F.lit(3)))
+    model, topics = topic_shares.model_from_counts(supplied.where("word != 'hapax'"))
+    shares = topic_shares.estimate_shares(counts, model)
+    sorts = [node for node in executed_nodes(shares) if node.nodeName() == "Sort"]
+    assert sorts and not any("weights" in node.output().toString() for node in sorts)
+    with settings(spark, {BROADCAST_LIMIT: "10000"}):
+        partly = topic_shares.list_shares(topic_shares.estimate_shares(counts, model), topics)
+    assert_rows(partly, rows_of(topic_shares.list_shares(shares, topics)))
+
+
 def test_learned_topics_find_the_themes_and_divide_every_count(spark, tmp_path):
     counts = frame(spark, COUNTS, planted_counts())
     store = fit_topics(counts, str(tmp_path), options=TopicOptions(n_topics=6, seed=1))

@@ -7,16 +7,18 @@ to share times weight, and the shares become the fractions received.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.constants import constant
-from wordtide.operators.lookup import Lookup, look_up
-from wordtide.operators.ngrams import add_up
+from wordtide.operators.distribution import sorted_before_joins, summing_tasks
+from wordtide.operators.lookup import Lookup, broadcast_limit, look_up
+from wordtide.operators.ngrams import add_up, add_up_sparse
+from wordtide.operators.ranking import top_rows
 from wordtide.session import materialize, ship_library
 
 MAX_TOPICS = 10_000
@@ -58,7 +60,7 @@ def estimate_shares(
     n_words, n_topics = model.agg(F.count("*"), F.max(F.size("weights"))).first()
     longest = MAX_CELLS_IN_TASK // (n_topics or 1)
     lookup = Lookup.of(model)
-    known = add_up(lookup.join(counts, "word", "left_semi"), key, "word")
+    known = add_up_sparse(lookup.join(counts, "word", "left_semi"), key, "word")
     if n_words <= longest:
         return _solve_in_tasks(known, lookup, key, iterations)
 
@@ -82,6 +84,33 @@ def divide_exactly(counts: DataFrame, shares: DataFrame, model: DataFrame, key:
     return listed.select(*names, F.col("pos").alias("topic"), F.expr("scale * col AS freq"))
 
 
+def with_weights(
+    counts: DataFrame, model: Lookup, shuffle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`shuffle(counts)` in its order, with the `weights` of each word; unknown words are left out.
+
+    Weights are many times larger than a count, so they are joined on after the shuffle. Of a model
+    that is too large to broadcast, only the rarer words take theirs along.
+    """
+    if model.is_small:
+        return model.join(shuffle(counts), "word")
+    (n_topics,) = model.table.select(F.size("weights")).first()
+    n_common = n_common_words(counts.sparkSession, n_topics)
+    most_used = top_rows(counts.groupBy("word").count(), [F.desc("count"), "word"], n_common)
+    common = materialize(model.table.join(most_used, "word", "left_semi"), "common-weights")
+    words = Lookup(common.select("word"), is_small=True)
+    rare = words.join(counts, "word", "left_anti").join(model.table, "word")
+    rows = words.join(counts, "word", "left_semi").unionByName(rare, allowMissingColumns=True)
+    late = Lookup(common.withColumnRenamed("weights", "_common"), is_small=True)
+    rows = late.join(shuffle(rows), "word", "left")
+    return rows.withColumn("weights", F.coalesce("weights", "_common")).drop("_common")
+
+
+def n_common_words(spark: SparkSession, n_topics: int) -> int:
+    """How many of a model's words take about a quarter of the broadcast limit."""
+    return broadcast_limit(spark) // (64 * (n_topics + 4))
+
+
 def equal_shares(n_topics: int) -> Column:
     """The shares of a document about which nothing is known."""
     return F.array_repeat(F.lit(1 / n_topics), n_topics)
@@ -133,12 +162,12 @@ def _solve_in_tasks(known: DataFrame, model: Lookup, key: str, iterations: int)
             shares, _ = solve_documents(rows, key, iterations)
             yield pa.record_batch({key: rows[key].unique(), "shares": pa.array(list(shares))})
 
+    def gather(rows: DataFrame) -> DataFrame:
+        n_tasks = summing_tasks(known) or rows.sparkSession.sparkContext.defaultParallelism
+        return sorted_before_joins(rows.repartition(n_tasks, key), key)
+
     ship_library(known.sparkSession)
-    if model.is_small:
-        rows = model.join(known.repartition(key), "word")
-    else:
-        rows = model.join(known, "word").repartition(key)
-    by_document = rows.select(key, "freq", "weights").sortWithinPartitions(key)
+    by_document = with_weights(known, model, gather).select(key, "freq", "weights")
     schema = f"{key} {dict(known.dtypes)[key]}, shares array<double>"
     return by_document.mapInArrow(solve, schema)
 

@@ -67,6 +67,14 @@ def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
 
 
+def sorted_before_joins(rows: DataFrame, first: str, *others: str) -> DataFrame:
+    """Each partition sorted while its rows are narrow, for hash joins that will widen them.
+
+    The optimizer drops a sort that feeds a join, but never one that feeds a generator.
+    """
+    return rows.sortWithinPartitions(first, *others).withColumn(first, F.explode(F.array(first)))
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Give every row the columns of an ungrouped aggregate, as a scalar subquery and not a join."""
     total = totals.select(F.struct("*")).scalar()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -53,7 +53,7 @@ class Lookup:
 
         A job with many lookups bounds their sum by giving each a `share` of the limit.
         """
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+        limit = broadcast_limit(table.sparkSession)
         row_bytes = sum(_bytes(table[column.name], column.dataType) for column in table.schema)
         (size,) = table.agg(F.sum(F.lit(row_bytes))).first()
         return cls(table, (size or 0) <= share * limit)
@@ -102,6 +102,11 @@ class Lookup:
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's bound on the measured bytes of a broadcast table."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", share: float = 1
 ) -> DataFrame:
