@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.support import assert_rows, executed_nodes, frame, rows_of, settings
 from wordtide import Corpus, CountRequest, answer, count, learn_topics
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.models import topic_shares
+from wordtide.models import topics as training
 from wordtide.models.labels import NaiveBayes, fill_missing_labels, word_weights
 from wordtide.models.topics import TopicOptions, fit_topics
 from wordtide.operators import sketches
@@ -156,6 +158,28 @@ def test_every_document_and_word_enters_training(spark, tmp_path, monkeypatch):
     assert_rows(store.read("shares").groupBy("top_topic").count(), [(0, 2500), (1, 2500)])
 
 
+def test_a_round_shuffles_only_the_weights_of_rare_words(spark, monkeypatch):
+    counts = materialize(add_up(frame(spark, COUNTS, planted_counts()), "filename", "word"), "test")
+    options, shuffled = TopicOptions(n_topics=3, rounds=1), []
+
+    def noted(rows, label):
+        if label == "topic-counts":
+            exchanges = [node for node in executed_nodes(rows) if node.nodeName() == "Exchange"]
+            wide = [n for n in exchanges if re.search("weights|given|freq", n.output().toString())]
+            shuffled.extend(n.metrics().apply("shuffleRecordsWritten").value() for n in wide)
+        return materialize(rows, label)
+
+    def learned():
+        _, shares = training.learn_model(counts, "filename", options)
+        return topic_shares.list_shares(shares, [0, 1, 2])
+
+    expected = rows_of(learned())
+    monkeypatch.setattr(training, "materialize", noted)
+    with settings(spark, {BROADCAST_LIMIT: "15000"}):
+        assert_rows(learned(), expected)
+    assert 0 < max(shuffled) < 0.6 * counts.count()
+
+
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_too_little_text_gives_equal_shares(spark, tmp_path, n_rows):
     counts = frame(spark, COUNTS, [("a", "word", 4)] * n_rows)

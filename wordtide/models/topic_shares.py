@@ -137,29 +137,30 @@ def whole_documents(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.
 
 
 def solve_documents(
-    rows: pa.RecordBatch, key: str, iterations: int
+    weights: np.ndarray, freq: np.ndarray, sizes: np.ndarray, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For `(key, freq, weights)` rows: each document's shares, and each row's `freq` by topic."""
-    document = rows[key].dictionary_encode().indices.to_numpy()
-    starts, freq = np.flatnonzero(np.diff(document, prepend=-1)), rows["freq"].to_numpy()
-    weights = rows["weights"].flatten().to_numpy().reshape(len(freq), -1)
-    shares = np.full((len(starts), weights.shape[1]), 1 / weights.shape[1])
+    """The shares of documents with `sizes` consecutive rows, and each row's `freq` by topic."""
+    weights, starts = np.ascontiguousarray(weights.T), np.cumsum(sizes) - sizes
+    shares = np.full((len(weights), len(sizes)), 1 / len(weights))
 
     def divided() -> np.ndarray:
-        odds = weights * shares[document]
-        odds *= (freq / np.einsum("wt->w", odds))[:, None]
+        odds = shares.repeat(sizes, axis=1)
+        odds *= weights
+        odds *= freq / odds.sum(axis=0)
         return odds
 
     for _ in range(iterations):
-        shares = np.add.reduceat(divided(), starts)
-        shares /= shares.sum(axis=1, keepdims=True)
-    return shares, divided()
+        shares = np.add.reduceat(divided(), starts, axis=1)
+        shares /= shares.sum(axis=0)
+    return shares.T, divided().T
 
 
 def _solve_in_tasks(known: DataFrame, model: Lookup, key: str, iterations: int) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_documents(batches, key):
-            shares, _ = solve_documents(rows, key, iterations)
+            sizes = np.bincount(rows[key].dictionary_encode().indices.to_numpy())
+            weights = rows["weights"].flatten().to_numpy().reshape(len(rows), -1)
+            shares, _ = solve_documents(weights, rows["freq"].to_numpy(), sizes, iterations)
             yield pa.record_batch({key: rows[key].unique(), "shares": pa.array(list(shares))})
 
     def gather(rows: DataFrame) -> DataFrame:

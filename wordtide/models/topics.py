@@ -2,7 +2,9 @@
 
 The model is that of probabilistic latent semantic analysis (Hofmann 1999), and stays a distributed
 table throughout. Each round estimates all documents' shares under the current model, and adds up
-the occurrences that this gives to each word and topic.
+the occurrences that this gives to each word and topic. The documents are stored once, in buckets,
+and never move again: the weights of the commonest words are broadcast, and those of the many rare
+ones are shuffled to the few documents that hold them.
 
 Nothing is left out of training, but counts are weighted. A word weighs less the closer it comes to
 being in every document or in only one, and neither a repeated word nor a long document weighs in
@@ -11,8 +13,9 @@ full proportion, so that the few enormous ones cannot claim topics for themselve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +25,22 @@ from pyspark.sql import functions as F
 from wordtide.functions.hashing import uniform_hash
 from wordtide.models import topic_shares
 from wordtide.operators.columns import with_computed
-from wordtide.operators.distribution import spread_by
 from wordtide.operators.lookup import Lookup, look_up
-from wordtide.operators.ngrams import add_up
-from wordtide.session import materialize, scratch_scope, ship_library
+from wordtide.operators.ngrams import add_up, add_up_sparse
+from wordtide.operators.ranking import number_rows
+from wordtide.session import materialize, materialize_in_buckets, scratch_scope, ship_library
 from wordtide.store import Store
+from wordtide.tables import Buckets
 
 # A word in this many documents has a quarter of the weight that its rarity alone would give it.
 _FEW_DOCUMENTS = 5
 # At most this share of a word's weight follows the evidence, so that no topic is ever ruled out.
 _MOST_TRUST = 0.99
 
+# In words times topics: a task's share of the documents, and what fits in a processor's cache.
+_CELLS_PER_BUCKET, _CELLS_AT_ONCE = 12_000_000, 50_000
+_MOST_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class TopicOptions:
@@ -63,7 +71,7 @@ def fit_topics(
     """
     store = Store(counts.sparkSession, folder)
     with scratch_scope(store.spark):
-        counts = materialize(add_up(counts, key, "word"), "topic-input")
+        counts = materialize(add_up_sparse(counts, key, "word"), "topic-input")
         written = store.stage(dict(zip(("model", "shares"), learn_model(counts, key, options))))
         divided = divide_counts(counts, written["shares"], written["model"], key, options)
         topic_words = store.stage({"topic_words": divided})["topic_words"]
@@ -77,11 +85,12 @@ def learn_model(counts: DataFrame, key: str, options: TopicOptions) -> tuple[Dat
     lengths = counts.groupBy(key).agg(*sizes)
     lengths = materialize(lengths, "topic-lengths")
     n_holding = F.count("*")
-    rarity = F.ln((lengths.count() + 1) / n_holding)
+    n_documents, n_entries = lengths.agg(F.count("*"), F.sum("n")).first()
+    rarity = F.ln((n_documents + 1) / n_holding)
     worth = (rarity * _evidence(n_holding)).alias("worth")
     words = counts.groupBy("word").agg(worth, n_holding.alias("uses"))
-    words = materialize(words, "topic-vocabulary")
-    parts = materialize(_weighted_parts(counts, lengths, words, key, options), "topic-documents")
+    words = number_rows(words, [F.desc("uses"), "word"], "word_no", after=-1)
+    parts = _Parts(_weighted(counts, lengths, words, key, options), key, n_entries or 0, options)
 
     topics = range(options.n_topics)
     mass = F.col("worth") * F.col("uses")
@@ -89,17 +98,17 @@ def learn_model(counts: DataFrame, key: str, options: TopicOptions) -> tuple[Dat
     # While training, a rare word stays near neutral. It would only echo its own documents' shares.
     trust = _MOST_TRUST * _evidence(F.col("uses"))
     by_word = words.withColumn("given", F.array(*first))
-    model = Lookup.of(_as_model(by_word, trust, options))
     for _ in range(options.rounds):
-        by_word = materialize(_expected_counts(parts, model, "word", options), "topic-counts")
-        model = replace(model, table=_as_model(by_word, trust, options))
+        by_word = parts.expected_counts(_as_model(by_word, trust, options), "word_no")
+    by_document = parts.expected_counts(_as_model(by_word, trust, options), key)
 
     total = F.aggregate("given", F.lit(0.0), lambda a, b: a + b)
     shares = F.transform("given", lambda part: part / total).alias("shares")
-    described = lengths.join(_expected_counts(parts, model, key, options), key)
+    described = lengths.join(by_document, key)
     top_topic = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
     described = described.select(key, "modelled_words", shares)
     learned = _as_model(by_word, F.lit(_MOST_TRUST), options)
+    learned = words.select("word_no", "word").join(learned, "word_no").drop("word_no")
     return learned, described.withColumn("top_topic", top_topic)
 
 
@@ -125,55 +134,128 @@ def divide_counts(
                 {**kept, "topic": topic.astype("int32"), "freq": per_topic[row, topic]}
             )
 
-    with_shares = look_up(counts, shares.select(key, "shares"), key)
-    rows = Lookup.of(model).join(with_shares, "word", keys_like=counts)
+    def with_shares(rows: DataFrame) -> DataFrame:
+        return Lookup.of(shares.select(key, "shares")).join(rows, key, keys_like=counts)
+
+    rows = topic_shares.with_weights(counts, Lookup.of(model), with_shares)
     rows = rows.withColumn("offset", uniform_hash(options.seed, *names))
     schema = f"{counts.select(*names).schema.toNullable().toDDL()}, topic int, freq long"
     return rows.mapInArrow(divide, schema)
 
 
-def _weighted_parts(
+def _weighted(
     counts: DataFrame, lengths: DataFrame, words: DataFrame, key: str, options: TopicOptions
 ) -> DataFrame:
-    """`(key, part, entries)`. A document with too many words for one task has several parts."""
+    """`(key, part, word_no, freq)`. A document with too many words for a task has several parts."""
     sized = look_up(counts, lengths.select(key, "n"), key)
     rows = Lookup.of(words.drop("uses")).join(sized, "word", keys_like=counts)
     n_parts = F.ceil(F.col("n") * options.n_topics / topic_shares.MAX_CELLS_IN_TASK)
     part = F.xxhash64(key, F.pmod(F.xxhash64(key, "word"), n_parts))
     weight = F.log2(F.col("freq") + 1) * F.col("worth") / F.sqrt("n")
-    entries = F.sort_array(F.collect_list(F.struct("word", weight.alias("freq")))).alias("entries")
-    return spread_by(rows.groupBy(key, part.alias("part")).agg(entries), "part")
-
-
-def _expected_counts(parts: DataFrame, model: Lookup, by: str, options: TopicOptions) -> DataFrame:
-    """`(by, uses, given)`: the weight that the model gives each topic, by word or by document."""
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in topic_shares.whole_documents(batches, "part"):
-            _, given = topic_shares.solve_documents(rows, "part", options.iterations)
-            names = rows[by].dictionary_encode()
-            sums = [np.bincount(names.indices.to_numpy(), column) for column in (None, *given.T)]
-            yield pa.record_batch([names.dictionary, *sums], [by, "uses", *columns])
-
-    ship_library(parts.sparkSession)
-    rows = model.join(parts.select("*", F.inline("entries")).drop("entries"), "word")
-    if not model.is_small:
-        rows = rows.repartition("part").sortWithinPartitions("part")
-    columns = [f"topic_{topic}" for topic in range(options.n_topics)]
-    schema = f"{by} {dict(rows.dtypes)[by]}, uses long, {' double, '.join(columns)} double"
-    sums = rows.select(by, "part", "freq", "weights").mapInArrow(expect, schema).groupBy(by)
-    return sums.agg(F.sum("uses").alias("uses"), F.array(*map(F.sum, columns)).alias("given"))
+    return rows.select(key, part.alias("part"), "word_no", weight.alias("freq"))
+
+
+class _Parts:
+    """The `_weighted` words of every part of a document, stored for any number of rounds."""
+
+    def __init__(self, rows: DataFrame, key: str, n_rows: int, options: TopicOptions) -> None:
+        spark, self._options = rows.sparkSession, options
+        self._n_common = topic_shares.n_common_words(spark, options.n_topics)
+        wanted = min(math.ceil(n_rows * options.n_topics / _CELLS_PER_BUCKET), _MOST_BUCKETS)
+        self._buckets = Buckets(max(spark.sparkContext.defaultParallelism, wanted), "part")
+        entries = F.sort_array(F.collect_list(F.struct("word_no", "freq"))).alias("entries")
+        parts = rows.repartition(*self._buckets).groupBy("part", key).agg(entries)
+        parts = parts.selectExpr(key, "part", "entries.word_no AS words", "entries.freq AS freqs")
+        self._parts = materialize_in_buckets(parts, self._buckets, "topic-documents")
+        held = self._parts.select("part", F.explode("words").alias("word_no"))
+        rare = materialize(held.where(F.col("word_no") >= self._n_common), "rare-words")
+        self._rare = None if rare.isEmpty() else rare
+        ship_library(spark)
+
+    def expected_counts(self, model: DataFrame, by: str) -> DataFrame:
+        """Stored `(by, uses, given)`: what the model gives each topic, by word or by document."""
+        options, by_word = self._options, by == "word_no"
+        listed = model.where(F.col("word_no") < self._n_common).toArrow()
+        numbers = listed["word_no"].to_numpy()
+        matrix = np.zeros((numbers.max(initial=-1) + 1, options.n_topics))
+        weights = listed["weights"].combine_chunks().flatten().to_numpy()
+        matrix[numbers] = weights.reshape(-1, options.n_topics)
+        common = model.sparkSession.sparkContext.broadcast(matrix)
+        columns = [f"topic_{topic}" for topic in range(options.n_topics)]
+
+        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            solved = _solved(batches, common.value, options)
+            sums = _word_sums(solved, common.value.shape) if by_word else _part_sums(solved, by)
+            for names, uses, given in sums:
+                yield pa.record_batch([names, uses, *given.T], [by, "uses", *columns])
+
+        rows = self._with_rare_weights(model)
+        kind = "long" if by_word else dict(rows.dtypes)[by]
+        schema = f"{by} {kind}, uses long, {' double, '.join(columns)} double"
+        totals = F.sum("uses").alias("uses"), F.array(*map(F.sum, columns)).alias("given")
+        sums = materialize(rows.mapInArrow(expect, schema).groupBy(by).agg(*totals), "topic-counts")
+        common.destroy()
+        return sums
+
+    def _with_rare_weights(self, model: DataFrame) -> DataFrame:
+        """Add `rare`: the weights of a part's words that are not broadcast, end to end."""
+        if self._rare is None:
+            return self._parts.withColumn("rare", F.array().cast("array<double>"))
+        weighed = self._rare.join(model, "word_no").repartition(*self._buckets)
+        listed = F.sort_array(F.collect_list(F.struct("word_no", "weights")))
+        by_part = weighed.groupBy("part").agg(F.flatten(listed["weights"]).alias("rare"))
+        parts = self._parts.join(by_part.hint("shuffle_hash"), "part", "left")
+        return parts.withColumn("rare", F.coalesce("rare", F.array()))
+
+
+def _solved(
+    batches: Iterator[pa.RecordBatch], common: np.ndarray, options: TopicOptions
+) -> Iterator[tuple]:
+    """A few parts at a time, with their sizes, their words and each word's weight by topic."""
+    for batch in filter(len, batches):
+        all_sizes = batch["words"].value_lengths().to_numpy().astype(np.int64)
+        turn = np.cumsum(all_sizes) * options.n_topics // _CELLS_AT_ONCE
+        starts = np.flatnonzero(np.diff(turn, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            parts, sizes = batch[start:end], all_sizes[start:end]
+            words, freq, rare = (parts[n].flatten().to_numpy() for n in ("words", "freqs", "rare"))
+            weights, is_common = np.empty((len(words), options.n_topics)), words < len(common)
+            weights[is_common] = common[words[is_common]]
+            weights[~is_common] = rare.reshape(-1, options.n_topics)
+            _, given = topic_shares.solve_documents(weights, freq, sizes, options.iterations)
+            yield parts, sizes, words, given
+
+
+def _word_sums(solved: Iterator[tuple], shape: tuple[int, int]) -> Iterator[tuple]:
+    """`(words, uses, given)`. The common words are added up over the whole task."""
+    uses, totals = np.zeros(shape[0], np.int64), np.zeros(shape, order="F")
+    for _, _, words, given in solved:
+        is_common = words < len(uses)
+        common, rare = words[is_common], words[~is_common]
+        np.add.at(uses, common, 1)
+        for total, own in zip(totals.T, given.T):
+            np.add.at(total, common, own[is_common])
+        if len(rare):
+            yield rare, np.ones_like(rare), given[~is_common]
+    if len(used := np.flatnonzero(uses)):
+        yield used, uses[used], totals[used]
+
+
+def _part_sums(solved: Iterator[tuple], key: str) -> Iterator[tuple]:
+    """`(keys, uses, given)` for each part."""
+    for parts, sizes, _, given in solved:
+        yield parts[key], sizes, np.add.reduceat(given, np.cumsum(sizes) - sizes)
 
 
 def _as_model(by_word: DataFrame, trust: Column, options: TopicOptions) -> DataFrame:
-    """`(word, weights)` from stored `given` weights, of which all but `trust` is spread evenly."""
+    """`(word_no, weights)` from stored `given` weights, of which all but `trust` is spread evenly."""
     even = F.aggregate("given", F.lit(0.0), lambda a, b: a + b) / options.n_topics
     rows = with_computed(by_word, trust=trust, spread=(1 - trust) * even)
     given = [F.get("given", topic) for topic in range(options.n_topics)]
     smoothed = [weight * F.col("trust") + F.col("spread") for weight in given]
     totals = rows.agg(*map(F.sum, smoothed)).first()
     weights = [weight / (total or 1.0) for weight, total in zip(smoothed, totals)]
-    return rows.select("word", F.array(*weights).alias("weights"))
+    return rows.select("word_no", F.array(*weights).alias("weights"))
 
 
 def _evidence(n_documents: Column) -> Column:

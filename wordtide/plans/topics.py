@@ -23,7 +23,7 @@ from wordtide.functions.constants import constant
 from wordtide.models.topic_shares import divide_exactly, estimate_shares, model_from_counts
 from wordtide.models.topics import TopicOptions, divide_counts, learn_model
 from wordtide.operators.lookup import Lookup, look_up
-from wordtide.operators.ngrams import add_up
+from wordtide.operators.ngrams import add_up, add_up_sparse
 from wordtide.plans.changes import stage_removal, without_withdrawn
 from wordtide.session import materialize, scratch_scope
 from wordtide.store import Store
@@ -87,7 +87,7 @@ def learn_topics(
         kept = look_up(unigrams, chosen.select("doc_id"), "doc_id")
         kept = Lookup.of(_spellings(store).where(words)).join(kept, "word_id", keys_like=unigrams)
         kept = materialize(kept.where(F.col("freq") > 0), "kept-counts")
-        counts = materialize(add_up(kept, "doc_id", "word"), "topic-input")
+        counts = materialize(add_up_sparse(kept, "doc_id", "word"), "topic-input")
         model, shares = learn_model(counts, "doc_id", options)
         model = store.stage({"topic_model": model})["topic_model"]
         store.forget(*placement.with_copies(store, _COUNT_TABLES))

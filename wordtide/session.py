@@ -19,6 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.filesystem import Location
+from wordtide.tables import Arranged, Buckets, read_bucketed
 
 T = TypeVar("T")
 
@@ -73,6 +74,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return written
 
 
+def materialize_in_buckets(frame: DataFrame, buckets: Buckets, label: str) -> DataFrame:
+    """`materialize`, so that joins on the column of the `buckets` never shuffle the table."""
+    path = scratch_folder(frame.sparkSession, label)
+    folders = Arranged(frame, buckets=buckets).write(path, "rows")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    root = Location(frame.sparkSession, path).qualified()
+    return read_bucketed(frame.sparkSession, root, folders, frame.schema, buckets)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Once this block has succeeded, remove the tables that `materialize` made within it."""
