@@ -116,6 +116,18 @@ def test_weights_are_not_sorted_and_a_partly_broadcast_model_gives_the_same_shar
     assert_rows(partly, rows_of(topic_shares.list_shares(shares, topics)))
 
 
+def test_exact_fractions_come_added_up_and_in_word_order(spark):
+    counts = frame(spark, COUNTS, [("y", "b", 4), ("x", "b", 1), ("y", "a", 8), ("x", "b", 3)])
+    shares = frame(spark, "filename string, shares array<double>", [(n, [0.5, 0.5]) for n in "xy"])
+    model = frame(spark, "word string, weights array<double>", [(w, [0.25, 0.75]) for w in "ab"])
+    divided = topic_shares.divide_exactly(counts, shares, model, "filename")
+    assert [(row.word, row.filename, row.topic, row.freq) for row in divided.collect()] == [
+        (word, name, topic, freq * weight)
+        for word, name, freq in [("a", "y", 8), ("b", "x", 4), ("b", "y", 4)]
+        for topic, weight in enumerate([0.25, 0.75])
+    ]
+
+
 def test_learned_topics_find_the_themes_and_divide_every_count(spark, tmp_path):
     counts = frame(spark, COUNTS, planted_counts())
     store = fit_topics(counts, str(tmp_path), options=TopicOptions(n_topics=6, seed=1))

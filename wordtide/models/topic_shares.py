@@ -25,6 +25,7 @@ MAX_TOPICS = 10_000
 
 # The largest words-by-topics matrix that a document may have to be solved inside one task.
 MAX_CELLS_IN_TASK = 2_000_000
+DIVIDED_ROWS_PER_TASK = 16_000_000
 
 
 def model_from_counts(
@@ -75,11 +76,24 @@ def estimate_shares(
 
 
 def divide_exactly(counts: DataFrame, shares: DataFrame, model: DataFrame, key: str) -> DataFrame:
-    """Split each `freq` of model words in exact fractions by `topic`, a place of the weights."""
-    rows = Lookup.of(model).join(look_up(counts, shares, key), "word", keys_like=counts)
+    """Split each `freq` of model words in exact fractions by `topic`, a place of the weights.
+
+    That makes a row of each stored count for every topic, so repeats are added up beforehand, and
+    each partition is sorted beforehand too: by the columns other than `key`, and then by `key`.
+    """
+    names = [name for name in counts.columns if name != "freq"]
+    n_cells = counts.count() * (model.agg(F.max(F.size("weights"))).first()[0] or 0)
+    busy = min(counts.sparkSession.sparkContext.defaultParallelism, n_cells // MAX_CELLS_IN_TASK)
+    n_tasks = max(busy, n_cells // DIVIDED_ROWS_PER_TASK + 1)
+
+    def with_shares(rows: DataFrame) -> DataFrame:
+        sums = add_up(rows.repartition(n_tasks, key), *(c for c in rows.columns if c != "freq"))
+        ordered = sorted_before_joins(sums, *(name for name in names if name != key), key)
+        return ordered.join(shares.repartition(n_tasks, key).hint("shuffle_hash"), key)
+
+    rows = with_weights(counts, Lookup.of(model), with_shares)
     rows = rows.withColumn("odds", F.zip_with("shares", "weights", lambda s, weight: s * weight))
     scale = F.col("freq") / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
-    names = [name for name in counts.columns if name != "freq"]
     listed = rows.select(*names, scale.alias("scale"), "odds").select("*", F.posexplode("odds"))
     return listed.select(*names, F.col("pos").alias("topic"), F.expr("scale * col AS freq"))
 

@@ -84,7 +84,12 @@ def arrange(store: Store, table: str, rows: DataFrame, shuffle: bool = True) ->
     else:
         rows = rows.repartitionByRange(*words, "doc_id") if shuffle else rows
         rows = rows.sortWithinPartitions(*reversed(words), "doc_id")
-    return Arranged(rows, {"parquet.block.size": ROW_GROUP_BYTES})
+    return as_sorted(rows)
+
+
+def as_sorted(counts: DataFrame) -> Arranged:
+    """Counts whose partitions are already sorted, in row groups small enough to be skipped."""
+    return Arranged(counts, {"parquet.block.size": ROW_GROUP_BYTES})
 
 
 def arrange_all(

@@ -162,7 +162,7 @@ def extend_topics(store: Store, unigrams: DataFrame, recounted: DataFrame | None
         options = TopicOptions(len(rule.topics), rule.seed)
         divided = divide_counts(counts, shares, model, "doc_id", options)
     topic = constant(rule.topics, "array<int>")[F.col("topic")]
-    _stage_counts(store, divided.withColumn("topic", topic))
+    _stage_counts(store, divided.withColumn("topic", topic), in_order=rule.seed is None)
 
 
 def _rule(store: Store) -> _Rule:
@@ -191,9 +191,16 @@ def _with_model_words(store: Store, counts: DataFrame) -> DataFrame:
     return look_up(counts, _spellings(store), "word_id")
 
 
-def _stage_counts(store: Store, topic_words: DataFrame) -> DataFrame:
-    sums = {"topic_words": add_up(topic_words, "doc_id", "word_id", "topic").where("freq > 0")}
-    written = store.stage(append=placement.arrange_all(store, sums))
+def _stage_counts(store: Store, topic_words: DataFrame, in_order: bool = False) -> DataFrame:
+    """Rows that are `in_order` do not repeat, and are sorted by word within their partitions."""
+    keys = "doc_id", "word_id", "topic"
+    if in_order:
+        sums = placement.as_sorted(topic_words.select(*keys, "freq").where("freq > 0"))
+    else:
+        sums = placement.arrange(
+            store, "topic_words", add_up_sparse(topic_words, *keys).where("freq > 0")
+        )
+    written = store.stage(append={"topic_words": sums})
     by_topic = add_up(written["topic_words"], "doc_id", "topic")
     store.stage(append={"topics": by_topic, **placement.copies(store, written)})
     return written["topic_words"]
