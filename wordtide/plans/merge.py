@@ -61,7 +61,7 @@ def merge_corpora(spark: SparkSession, folders: Sequence[str], output: str) -> S
         )
         origins = materialize(_origins(draft, stores, documents), "origins")
         translated = _counts(stores, documents, words, origins)
-        counts = draft.stage(placement.arrange_all(draft, translated))
+        counts = draft.stage(placement.arrange_sums(draft, translated))
 
         catalog = _records(draft, stores, documents, origins)
         if counts:
@@ -132,7 +132,7 @@ def _origins(draft: Store, stores: Sequence[Store], documents: DataFrame) -> Dat
 def _counts(
     stores: Sequence[Store], documents: DataFrame, words: DataFrame, origins: DataFrame
 ) -> dict[str, DataFrame]:
-    """The count tables under the merged ids, with each document's rows from one input."""
+    """The count rows under the merged ids, yet to be added up; a document's are from one input."""
     chosen = origins.select("doc_id", F.col("counts_from").alias("_source"))
     counted = documents.join(chosen, chosen.columns).select(*_ENTRY, "doc_id")
     doc_ids = Lookup.of(materialize(counted, "counted-documents"))
@@ -145,7 +145,7 @@ def _counts(
                 ids = (doc_ids if key == "doc_id" else word_ids).named("_source", key, "_new_id")
                 rows = ids.join(rows, ["_source", key], keys_like=stored)
                 rows = rows.drop(key).withColumnRenamed("_new_id", key)
-            tables[table] = add_up(rows, *keys)
+            tables[table] = rows.select(*keys, "freq")
     return tables
 
 
