@@ -18,6 +18,7 @@ from wordtide.batch.postings import find_postings
 from wordtide.batch.scopes import Scopes
 from wordtide.operators import distribution, ngrams, ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
+from wordtide.plans.maintenance import compact_store
 from wordtide.plans.merge import merge_corpora
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 
@@ -262,6 +263,11 @@ def test_a_merge_shuffles_the_pairs_once(spark, built_folder, tmp_path, plans):
     assert shuffles_of_pairs(plans) == 1
 
 
+def test_a_compaction_shuffles_the_pairs_once(spark, corpus_folder, plans):
+    compact_store(spark, corpus_folder)
+    assert shuffles_of_pairs(plans) == 1
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

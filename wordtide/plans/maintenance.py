@@ -26,16 +26,15 @@ def compact_store(spark: SparkSession, folder: str) -> Store:
     the same pass over the counts.
     """
     store = Store(spark, folder)
-    merged, compacted = {}, store.properties.setdefault("compacted", {})
+    kept, compacted = {}, store.properties.setdefault("compacted", {})
     counts = {name: store.read(name) for name in ("unigrams", "bigrams") if name in store}
     for name, rows in counts.items():
         if store.parts(name) != compacted.get(name) or UNPURGED in store:
-            kept = without_withdrawn(store, rows)
-            merged[name] = add_up(kept, "doc_id", *encoding.word_id_columns(rows))
+            kept[name] = without_withdrawn(store, rows)
     stage_purge(store, spared=placement.with_copies(store, counts))
     others = set(store.tables) - {"catalog", "arrivals", *counts, *placement.COPIES.values()}
-    merged |= {name: store.read(name) for name in others if len(store.parts(name)) > 1}
-    tables = placement.arrange_all(store, merged)
+    merged = {name: store.read(name) for name in others if len(store.parts(name)) > 1}
+    tables = placement.arrange_sums(store, kept) | placement.arrange_all(store, merged)
     if "arrivals" in store or len(store.parts("catalog")) > 1:
         size = store.read("catalog").count()
         tables["catalog"] = placement.whole_catalog(store, current_catalog(store), size)
