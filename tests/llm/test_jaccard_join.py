@@ -149,6 +149,22 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, n_candidates):
     assert sum(n_candidates) < 20 * len(crowd)
 
 
+def test_one_outsider_does_not_bring_along_all_postings_of_a_crowd(spark, monkeypatch):
+    bound, shares = SegmentIndex._largest_partners, []
+
+    def noted(index, placed):
+        shares.append(placed.count() / index.postings.count())
+        return bound(index, placed)
+
+    monkeypatch.setattr(SegmentIndex, "_largest_partners", noted)
+    original = words("crowd", 300)
+    texts = [" ".join([*original, f"copy{n}"]) for n in range(200)]
+    texts.append(" ".join(original[:265] + words("outsider", 35)))
+    names = smallest_reachable(range(len(texts)), list(all_links(texts)))
+    assert_rows(near_duplicate_groups(documents(spark, texts)).drop("n_shingles"), names.items())
+    assert set(names.values()) == {0, 200} and shares[0] < 0.05
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
