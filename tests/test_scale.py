@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.small_library import REQUESTS, expected_rows
 from tests.support import assert_rows, frame, rows_of, settings
 from wordtide import Corpus, CountRequest, answer, build_corpus, count, session
+from wordtide.batch import answers as batch_answers
 from wordtide.batch import sides as batch_sides
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.batch.postings import find_postings
@@ -268,6 +269,34 @@ def test_a_compaction_shuffles_the_pairs_once(spark, corpus_folder, plans):
     assert shuffles_of_pairs(plans) == 1
 
 
+def test_a_common_denominator_is_repeated_by_many_tasks_and_never_stored(spark, monkeypatch):
+    join, joined, sizes = batch_answers._for_each_user, [], []
+
+    def noted_join(counted, users):
+        joined.append(join(counted, users))
+        return joined[-1]
+
+    def noted_table(rows, label):
+        stored = session.materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(batch_answers, "_for_each_user", noted_join)
+    monkeypatch.setattr(batch_answers, "materialize", noted_table)
+    monkeypatch.setattr(batch_answers, "USERS_PER_PIECE", 5)
+    catalog = spark.range(200).selectExpr("string(id) filename", "id % 2 AS half", "4L nwords")
+    corpus = Corpus(catalog, catalog.selectExpr("filename", "filename AS word", "3L AS freq"))
+    common = {"groups": "half", "counttype": ["WordCount", "TotalWords"]}
+    asked = [(json.dumps({"search_limits": {"word": str(n)}, **common}),) for n in range(200)]
+    batch = validate_requests(corpus, frame(spark, "request string", asked))
+    answers = answer_requests(corpus, session.materialize(batch, "test"))
+    expected = [([half], [hits, 400.0]) for half in "01" for hits in (0.0, 3.0)] * 100
+    assert sorted(row[2:] for row in answers.collect()) == sorted(expected)
+    places = joined[0].where("NOT is_search").select(F.spark_partition_id()).collect()
+    assert len(set(places)) > min(spark.sparkContext.defaultParallelism, 8) // 2
+    assert max(sizes) < len(asked)
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)
