@@ -17,10 +17,12 @@ from wordtide.batch import sides as batch_sides
 from wordtide.batch.answers import answer_requests, validate_requests
 from wordtide.batch.postings import find_postings
 from wordtide.batch.scopes import Scopes
+from wordtide.models.topics import TopicOptions
 from wordtide.operators import distribution, ngrams, ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.plans.maintenance import compact_store
 from wordtide.plans.merge import merge_corpora
+from wordtide.plans.topics import learn_topics
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 
 
@@ -297,6 +299,16 @@ def test_a_common_denominator_is_repeated_by_many_tasks_and_never_stored(spark,
     assert max(sizes) < len(asked)
 
 
+def shuffles_of_topic_words(plans):
+    (summing,) = [plan for plan in plans if re.search(r"keys=\[doc_id\S+ word_id\S+ topic", plan)]
+    return len(re.findall(r"Exchange \w+partitioning", summing))
+
+
+def test_learned_topic_counts_are_shuffled_once(spark, corpus_folder, plans):
+    learn_topics(spark, corpus_folder, options=TopicOptions(n_topics=2, rounds=1))
+    assert shuffles_of_topic_words(plans) == 1
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

@@ -100,13 +100,12 @@ def arrange_all(
 
 
 def arrange_sums(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, Arranged]:
-    """`arrange_all` for n-grams that may repeat, which the same shuffle serves to add up."""
+    """`arrange_all` for counts that may repeat, which the same shuffle serves to add up."""
 
     def summed(rows: DataFrame) -> DataFrame:
-        words, n_tasks = word_id_columns(rows), summing_tasks(rows)
-        ranges = [n_tasks, *words, "doc_id"] if n_tasks else [*words, "doc_id"]
-        placed = rows.select("doc_id", *words, "freq").repartitionByRange(*ranges)
-        return add_up(placed, "doc_id", *words)
+        words = word_id_columns(rows)
+        keys = ["doc_id", *words, *({"topic"} & set(rows.columns))]
+        return add_up(_in_ranges(rows.select(*keys, "freq"), *words, "doc_id"), *keys)
 
     return arrange_all(store, {name: summed(rows) for name, rows in tables.items()}, shuffle=False)
 
@@ -145,6 +144,12 @@ def slices_holding(store: Store, table: str, keys: Lookup) -> list[str]:
     return sorted(name for (name,) in holding.collect())
 
 
+def _in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows shuffled into so many ranges of the keys that a task can hold any one of them."""
+    n_tasks = summing_tasks(rows)
+    return rows.repartitionByRange(n_tasks, *keys) if n_tasks else rows.repartitionByRange(*keys)
+
+
 def _ranges_of(store: Store, copy: str, documents: DataFrame) -> DataFrame:
     spans = _spans(store, copy, documents)
     rows = store.read(copy, [name for name in store.slices(copy) if range_of(name) in spans])

@@ -92,7 +92,7 @@ def learn_topics(
         model = store.stage({"topic_model": model})["topic_model"]
         store.forget(*placement.with_copies(store, _COUNT_TABLES))
         divided = divide_counts(kept, materialize(shares, "shares"), model, "doc_id", options)
-        _stage_counts(store, divided)
+        _stage_counts(store, _summed(store, materialize(divided, "divided-counts")), in_order=True)
         rule = _Rule(list(range(options.n_topics)), options.iterations, documents, options.seed)
         store.properties["topics"] = asdict(rule)
         store.commit()
@@ -191,6 +191,11 @@ def _with_model_words(store: Store, counts: DataFrame) -> DataFrame:
     return look_up(counts, _spellings(store), "word_id")
 
 
+def _summed(store: Store, topic_words: DataFrame) -> DataFrame:
+    """Topic counts added up and sorted in one shuffle. They are read twice, so should be stored."""
+    return placement.arrange_sums(store, {"topic_words": topic_words})["topic_words"].rows
+
+
 def _stage_counts(store: Store, topic_words: DataFrame, in_order: bool = False) -> DataFrame:
     """Rows that are `in_order` do not repeat, and are sorted by word within their partitions."""
     keys = "doc_id", "word_id", "topic"
