@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.small_library import REQUESTS, expected_rows
+from tests.small_library import REQUESTS, expected_rows, records
 from tests.support import assert_rows, frame, rows_of, settings
 from wordtide import Corpus, CountRequest, answer, build_corpus, count, session
 from wordtide.batch import answers as batch_answers
@@ -20,9 +20,10 @@ from wordtide.batch.scopes import Scopes
 from wordtide.models.topics import TopicOptions
 from wordtide.operators import distribution, ngrams, ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
+from wordtide.plans.append import append_documents
 from wordtide.plans.maintenance import compact_store
 from wordtide.plans.merge import merge_corpora
-from wordtide.plans.topics import learn_topics
+from wordtide.plans.topics import add_topics, learn_topics
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 
 
@@ -309,6 +310,15 @@ def test_learned_topic_counts_are_shuffled_once(spark, corpus_folder, plans):
     assert shuffles_of_topic_words(plans) == 1
 
 
+def test_supplied_topics_and_appended_pairs_are_shuffled_once(spark, corpus_folder, plans):
+    supplied = frame(spark, "doc_id long, word_id long, topic int, freq long", [(1, 1, 0, 2)] * 2)
+    assert_rows(add_topics(corpus_folder, supplied).read("topic_words"), [(1, 1, 0, 4.0)])
+    assert shuffles_of_topic_words(plans) == 1
+    new = frame(spark, "line_no long, filename string, text string", [(1, "new", "the cats")])
+    append_documents(corpus_folder, records(spark).unionByName(new.drop("text"), True), new)
+    assert shuffles_of_pairs(plans) == 1
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

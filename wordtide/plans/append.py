@@ -226,7 +226,7 @@ def _progress(store: Store, new: DataFrame) -> DataFrame:
 
 
 def _append_texts(store: Store, records: DataFrame, texts: DataFrame) -> Store:
-    new, codec = _new_documents(store, records), layout.word_codec(store)
+    new, codec = _new_documents(store, records), layout.word_codec(store, summed=False)
     documents = _progress(store, new)
     pending = _pending(documents).narrowed_to(texts, "filename")
     encoded = codec.encode_texts(texts, pending, layout.keeps_bigrams(store))
@@ -247,7 +247,7 @@ def _update(
     tokens = offered = materialize(tokenized(texts, pattern=layout.token_pattern(store)), "tokens")
     store.stage({"vocabulary": _grown_vocabulary(store, tokens, max_size)})
 
-    pending, codec = _pending(documents), layout.word_codec(store)
+    pending, codec = _pending(documents), layout.word_codec(store, summed=False)
     if earlier is not None:
         offered = union_all([tokens, earlier])
         tokens = tokens.union(codec.tokenize(earlier, pending.narrowed_to(earlier, "filename")))
@@ -277,7 +277,7 @@ def _stage_counted_texts(
     """Stage changed `records` and new counts; return the completed documents' `n_rows`."""
     written = store.stage(
         replace={"offered": encoding.count_by_filename(offered, documents)},
-        append=placement.arrange_all(store, encoded),
+        append=placement.arrange_sums(store, encoded),
     )
     counted = written["offered"].join(documents.where(is_untouched()), "doc_id", "left_semi")
     counted = materialize(counted, "counted-documents")

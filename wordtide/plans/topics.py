@@ -62,7 +62,8 @@ def add_topics(folder: str, topic_words: DataFrame, rounds: int = 10) -> Store:
             ids = Lookup.of(store.read(table).select(key))
             known = ids.join(known, key, "left_semi", keys_like=topic_words)
         store.forget(*placement.with_copies(store, _COUNT_TABLES))
-        by_word = _stage_counts(store, known.withColumn("freq", F.col("freq").cast("double")))
+        known = known.withColumn("freq", F.col("freq").cast("double"))
+        by_word = _stage_counts(store, _summed(store, known))
         model, topics = model_from_counts(by_word.withColumnRenamed("word_id", "word"))
         store.properties["topics"] = asdict(_Rule(topics, refinements=rounds - 1))
         store.commit({"topic_model": model.withColumnRenamed("word", "word_id")})
@@ -92,7 +93,7 @@ def learn_topics(
         model = store.stage({"topic_model": model})["topic_model"]
         store.forget(*placement.with_copies(store, _COUNT_TABLES))
         divided = divide_counts(kept, materialize(shares, "shares"), model, "doc_id", options)
-        _stage_counts(store, _summed(store, materialize(divided, "divided-counts")), in_order=True)
+        _stage_counts(store, _summed(store, materialize(divided, "divided-counts")))
         rule = _Rule(list(range(options.n_topics)), options.iterations, documents, options.seed)
         store.properties["topics"] = asdict(rule)
         store.commit()
@@ -161,8 +162,9 @@ def extend_topics(store: Store, unigrams: DataFrame, recounted: DataFrame | None
     else:
         options = TopicOptions(len(rule.topics), rule.seed)
         divided = divide_counts(counts, shares, model, "doc_id", options)
+        divided = _summed(store, materialize(divided, "divided-counts"))
     topic = constant(rule.topics, "array<int>")[F.col("topic")]
-    _stage_counts(store, divided.withColumn("topic", topic), in_order=rule.seed is None)
+    _stage_counts(store, divided.withColumn("topic", topic))
 
 
 def _rule(store: Store) -> _Rule:
@@ -196,15 +198,10 @@ def _summed(store: Store, topic_words: DataFrame) -> DataFrame:
     return placement.arrange_sums(store, {"topic_words": topic_words})["topic_words"].rows
 
 
-def _stage_counts(store: Store, topic_words: DataFrame, in_order: bool = False) -> DataFrame:
-    """Rows that are `in_order` do not repeat, and are sorted by word within their partitions."""
-    keys = "doc_id", "word_id", "topic"
-    if in_order:
-        sums = placement.as_sorted(topic_words.select(*keys, "freq").where("freq > 0"))
-    else:
-        sums = placement.arrange(
-            store, "topic_words", add_up_sparse(topic_words, *keys).where("freq > 0")
-        )
+def _stage_counts(store: Store, topic_words: DataFrame) -> DataFrame:
+    """Stage rows that do not repeat, and are sorted by word within their partitions."""
+    rows = topic_words.select("doc_id", "word_id", "topic", "freq")
+    sums = placement.as_sorted(rows.where("freq > 0"))
     written = store.stage(append={"topic_words": sums})
     by_topic = add_up(written["topic_words"], "doc_id", "topic")
     store.stage(append={"topics": by_topic, **placement.copies(store, written)})
