@@ -21,10 +21,11 @@ from wordtide.models.topics import TopicOptions
 from wordtide.operators import distribution, ngrams, ranking, tallies
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.plans.append import append_documents
-from wordtide.plans.maintenance import compact_store
+from wordtide.plans.maintenance import compact_store, summarize_counts
 from wordtide.plans.merge import merge_corpora
 from wordtide.plans.topics import add_topics, learn_topics
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
+from wordtide.store import Store
 
 
 @pytest.fixture
@@ -319,6 +320,17 @@ def test_supplied_topics_and_appended_pairs_are_shuffled_once(spark, corpus_fold
     assert shuffles_of_pairs(plans) == 1
 
 
+def test_the_lengths_of_an_updated_corpus_take_no_shuffle_of_its_counts(spark, tmp_path, plans):
+    store = Store(spark, str(tmp_path))
+    for part in ([(1, 7, 2), (1, 8, 3)], [(1, 7, 2), (2, 9, 1)]):
+        rows = frame(spark, "doc_id long, word_id long, freq long", part)
+        store.commit(append={"unigrams": rows})
+    summary = summarize_counts(store)
+    assert_rows(summary.select("doc_id", "nwords", "max_word_id"), [(1, 7, 8), (2, 1, 9)])
+    assert not re.search(r"Exchange \w+\(.*word", plans[-1])
+    assert_rows(summary, [(1, 7, 0, 2, 0, 8, 7), (2, 1, 0, 1, 0, 9, 9)])
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide import placement
 from wordtide.corpus import current_catalog
 from wordtide.operators import encoding
-from wordtide.operators.ngrams import add_up
+from wordtide.operators.ngrams import add_up_sparse
 from wordtide.operators.profiling import profile_fields
 from wordtide.operators.vocabulary import with_match_keys
 from wordtide.plans import layout
@@ -68,11 +68,19 @@ def store_vocabulary(folder: str, vocabulary: DataFrame) -> Store:
 
 
 def summarize_counts(store: Store) -> DataFrame:
-    """`summarize_documents` over the stored count tables, for the documents that have counts."""
+    """`summarize_documents` over the stored count tables, for the documents that have counts.
+
+    An n-gram may be stored in several parts. Only three columns need its rows added up first, which
+    shuffles all counts, and Spark leaves their join out for a caller that reads none of them.
+    """
     stacked = without_withdrawn(store, encoding.stack_counts(store))
-    if len(store.folders("unigrams")) > 1:
-        stacked = add_up(stacked, "doc_id", "word1_id", "word2_id")
-    return encoding.summarize_documents(stacked)
+    summary = encoding.summarize_documents(stacked)
+    if len(store.folders("unigrams")) <= 1:
+        return summary
+    by_ngram = "distinct_words", "distinct_bigrams", "top_word_id"
+    summed = encoding.summarize_documents(add_up_sparse(stacked, "doc_id", "word1_id", "word2_id"))
+    joined = summary.drop(*by_ngram).join(summed.select("doc_id", *by_ngram), "doc_id", "left")
+    return joined.select(*summary.columns)
 
 
 def describe_documents(store: Store) -> DataFrame:
