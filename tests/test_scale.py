@@ -24,6 +24,7 @@ from wordtide.plans.append import append_documents
 from wordtide.plans.maintenance import compact_store, summarize_counts
 from wordtide.plans.merge import merge_corpora
 from wordtide.plans.topics import add_topics, learn_topics
+from wordtide.plans.withdraw import purge_withdrawn, withdraw_documents
 from wordtide.queries import builds, filters, keyness, search, terms, text, trends
 from wordtide.store import Store
 
@@ -331,6 +332,20 @@ def test_the_lengths_of_an_updated_corpus_take_no_shuffle_of_its_counts(spark, t
     assert_rows(summary, [(1, 7, 0, 2, 0, 8, 7), (2, 1, 0, 1, 0, 9, 9)])
 
 
+@pytest.fixture
+def numbered_store(spark, tmp_path):
+    texts = numbered_texts(spark)
+    return build_corpus(str(tmp_path), texts.drop("text"), [], texts=texts.drop("line_no"))
+
+
+def test_a_large_purge_sorts_what_is_left_in_more_tasks(spark, numbered_store, monkeypatch):
+    withdraw_documents(spark, numbered_store.root, {"filename": "0"}, defer=True)
+    cores = with_small_tasks(monkeypatch, numbered_store.read("bigrams"))
+    left = purge_withdrawn(spark, numbered_store.root).read("bigrams")
+    assert_rows(left, rows_of(numbered_store.read("bigrams").where("doc_id != 1")))
+    assert len(left.inputFiles()) >= 3 * cores
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

@@ -82,7 +82,7 @@ def arrange(store: Store, table: str, rows: DataFrame, shuffle: bool = True) ->
     if table in COPIES.values():
         rows = rows.withColumn(RANGE, _range(store)).orderBy(RANGE, "doc_id", *words)
     else:
-        rows = rows.repartitionByRange(*words, "doc_id") if shuffle else rows
+        rows = _in_ranges(rows, *words, "doc_id") if shuffle else rows
         rows = rows.sortWithinPartitions(*reversed(words), "doc_id")
     return as_sorted(rows)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordtide import placement
 from wordtide.operators.categories import changed_counts, rank_changed_categories
-from wordtide.operators.distribution import union_all
+from wordtide.operators.distribution import summing_tasks, union_all
 from wordtide.operators.lengths import add_lengths
 from wordtide.operators.lookup import Lookup, look_up
 from wordtide.plans import layout
@@ -91,8 +91,10 @@ def stage_removal(store: Store, tables: Iterable[str], documents: DataFrame) ->
             rows = store.read(table, slices)
             kept[table] = lookup.join(rows, lookup.table.columns, "left_anti").select(*rows.columns)
             rewritten += slices
-    # Past a broadcast join, rows are still in the files' ranges of words.
-    arranged = placement.arrange_all(store, kept, shuffle=not measured.is_small)
+    # Past a broadcast join, rows are still in the files' ranges of words. But one split of a large
+    # table packs many files, whose rows are too many for a task to sort.
+    is_large = not measured.is_small or any(map(summing_tasks, kept.values()))
+    arranged = placement.arrange_all(store, kept, shuffle=is_large)
     store.stage(append=arranged, instead_of=rewritten)
 
 
