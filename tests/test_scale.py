@@ -19,6 +19,7 @@ from wordtide.batch.postings import find_postings
 from wordtide.batch.scopes import Scopes
 from wordtide.models.topics import TopicOptions
 from wordtide.operators import distribution, ngrams, ranking, tallies
+from wordtide.operators.encoding import WordCodec
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.plans.append import append_documents
 from wordtide.plans.maintenance import compact_store, summarize_counts
@@ -346,6 +347,21 @@ def test_a_large_purge_sorts_what_is_left_in_more_tasks(spark, numbered_store, m
     assert len(left.inputFiles()) >= 3 * cores
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_registry_meets_texts_and_not_their_words(spark, plans, monkeypatch):
+    texts = numbered_texts(spark)
+    tokens = session.materialize(ngrams.tokenized(texts), "test")
+    cores = with_small_tasks(monkeypatch, tokens)
+    codec = WordCodec(spark.range(900).selectExpr("string(id) word", "id word_id"), summed=False)
+    registry = Lookup.of(texts.where("line_no < 300").selectExpr("filename", "line_no doc_id"))
+    pairs = codec.encode_tokens(tokens, registry)["bigrams"]
+    assert_rows(ngrams.add_up(pairs, "doc_id"), [(doc_id, 99) for doc_id in range(300)])
+    (joining,) = [plan for plan in plans if "Join [filename" in plan]
+    assert "explode(tokens" not in joining
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", joining)
+    assert len(shuffles) == 2 and min(map(int, shuffles)) >= 3 * cores
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.logic import any_of
 from wordtide.functions.tokens import TOKEN_PATTERN
-from wordtide.operators.distribution import union_all
+from wordtide.operators.distribution import summing_tasks, union_all
 from wordtide.operators.lookup import Lookup
 from wordtide.operators.ngrams import add_up_sparse, tokenized, word_pairs, words
 from wordtide.session import materialize
@@ -36,7 +36,7 @@ class WordCodec:
     def encode_texts(
         self, texts: DataFrame, documents: Lookup, bigrams: bool = True
     ) -> dict[str, DataFrame]:
-        """`encode_tokens` for `(filename, text)` rows, tokenized once and never shuffled."""
+        """`encode_tokens` for `(filename, text)` rows, which are tokenized once."""
         return self.encode_tokens(self.tokenize(texts, documents), documents, bigrams)
 
     def tokenize(self, texts: DataFrame, documents: Lookup) -> DataFrame:
@@ -50,22 +50,16 @@ class WordCodec:
         """The `unigrams` and `bigrams` of stored `(filename, tokens)` rows, for `doc_id_lookup`.
 
         Pairs are formed before unknown words are dropped, so the neighbours of an unknown word
-        do not become a pair.
+        do not become a pair. A registry that is too large to broadcast is joined once, while a text
+        is still one row, in as many tasks as the tokens' size calls for.
         """
-        if documents.is_small:
-            rows, key = documents.join(tokens, "filename"), "doc_id"
-        else:
-            rows, key = tokens, "filename"
-        tables = {"unigrams": self.encode_unigrams(words(rows, [key]), key)}
+        rows = documents.join(tokens, "filename", n_tasks=summing_tasks(tokens))
+        if not documents.is_small:
+            rows = materialize(rows.select("doc_id", "tokens"), "registered-tokens")
+        tables = {"unigrams": self.encode_unigrams(words(rows, ["doc_id"]))}
         if bigrams:
-            tables["bigrams"] = self.encode_bigrams(word_pairs(rows, [key]), key)
-        if documents.is_small:
-            return tables
-        # A registry that is too large to broadcast meets only the encoded rows.
-        return {
-            name: documents.join(sums, key, keys_like=tokens).select("doc_id", *sums.columns[1:])
-            for name, sums in tables.items()
-        }
+            tables["bigrams"] = self.encode_bigrams(word_pairs(rows, ["doc_id"]))
+        return tables
 
     def encode_unigrams(self, counts: DataFrame, key: str = "doc_id") -> DataFrame:
         """Encode and add up `(key, word, freq)` rows, dropping unknown words."""
