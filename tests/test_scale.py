@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.small_library import REQUESTS, expected_rows, records
 from tests.support import assert_rows, frame, rows_of, settings
-from wordtide import Corpus, CountRequest, answer, build_corpus, count, session
+from wordtide import Corpus, CountRequest, answer, build_corpus, count, placement, session
 from wordtide.batch import answers as batch_answers
 from wordtide.batch import sides as batch_sides
 from wordtide.batch.answers import answer_requests, validate_requests
@@ -362,6 +362,14 @@ def test_a_large_registry_meets_texts_and_not_their_words(spark, plans, monkeypa
     assert len(shuffles) == 2 and min(map(int, shuffles)) >= 3 * cores
 
 
+def test_a_large_copy_by_document_is_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
+    texts, cores = numbered_texts(spark), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(placement, "summing_tasks", lambda rows: 2 * cores + 9)
+    store = build_corpus(str(tmp_path), texts.drop("text"), [], texts=texts.drop("line_no"))
+    assert_rows(store.read("words_by_document"), rows_of(store.read("unigrams")))
+    assert len(store.read("words_by_document").inputFiles()) == 2 * cores + 9
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)

@@ -80,7 +80,8 @@ def arrange(store: Store, table: str, rows: DataFrame, shuffle: bool = True) ->
     if not (words := word_id_columns(rows)) or "doc_id" not in rows.columns:
         return Arranged(rows.hint("rebalance") if shuffle else rows)
     if table in COPIES.values():
-        rows = rows.withColumn(RANGE, _range(store)).orderBy(RANGE, "doc_id", *words)
+        rows, order = rows.withColumn(RANGE, _range(store)), [RANGE, "doc_id", *words]
+        rows = _in_ranges(rows, *order).sortWithinPartitions(*order)
     else:
         rows = _in_ranges(rows, *words, "doc_id") if shuffle else rows
         rows = rows.sortWithinPartitions(*reversed(words), "doc_id")
