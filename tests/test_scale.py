@@ -22,7 +22,7 @@ from wordtide.operators import distribution, ngrams, ranking, tallies
 from wordtide.operators.encoding import WordCodec
 from wordtide.operators.lookup import BROADCAST_LIMIT, Lookup
 from wordtide.plans.append import append_documents
-from wordtide.plans.maintenance import compact_store, summarize_counts
+from wordtide.plans.maintenance import compact_store, index_by_document, summarize_counts
 from wordtide.plans.merge import merge_corpora
 from wordtide.plans.topics import add_topics, learn_topics
 from wordtide.plans.withdraw import purge_withdrawn, withdraw_documents
@@ -370,6 +370,13 @@ def test_a_large_copy_by_document_is_sorted_in_more_tasks(spark, tmp_path, monke
     assert len(store.read("words_by_document").inputFiles()) == 2 * cores + 9
 
 
+def test_many_pairs_are_indexed_by_document_in_more_tasks(spark, numbered_store, monkeypatch):
+    cores = with_small_tasks(monkeypatch, numbered_store.read("bigrams"))
+    copy = index_by_document(spark, numbered_store.root, ["bigrams"]).read("pairs_by_document")
+    assert_rows(copy, rows_of(numbered_store.read("bigrams")))
+    assert len(copy.inputFiles()) >= 3 * cores
+
+
 def skewed_rows(spark, n=60_000):
     """Rows of which half share one key, and a tenth have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 997)
